@@ -1,0 +1,101 @@
+"""Jobs that replay the alert rules over the structured feed, and follow up on the alerts."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailwatch.functions.times import DAY, stretches
+from trailwatch.operators import alerts
+from trailwatch.operators.alerts import ALERT_RULES, DEFAULT_SCHEDULE, AlertRule, Schedule
+from trailwatch.operators.outbox import Outbox
+from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs
+from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.sources import feeds, schemas
+from trailwatch.sources.scratch import output_folder
+from trailwatch.sources.store import StoredTable
+
+
+def scheduled_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    rules: Sequence[AlertRule] = ALERT_RULES,
+    every: timedelta = DEFAULT_SCHEDULE.every,
+    lookback: timedelta = DEFAULT_SCHEDULE.lookback,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Replay the alert schedule over the whole feed into an alert table, which it replaces."""
+    inputs = Inputs(spark, data_dir)
+    matches = alerts.rule_matches(inputs.structured, inputs.profiles, rules, policy)
+    table = StoredTable(spark, output_folder(spark, out, "alerts"))
+    table.replace(alerts.evaluate_alerts(matches, Schedule(every, lookback)))
+    return table.read()
+
+
+def alert_outbox(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Give every receiver of every fired alert one message in the outbox, and return the outbox.
+
+    The last day's alerts are handed over first, so that they do not wait for the backlog.
+    """
+    folder = output_folder(spark, out, "outbox")
+    fired = scheduled_alerts(spark, data_dir, out=f"{folder}/alerts", policy=policy)
+    routes = Inputs(spark, data_dir).read(schemas.ALERT_ROUTES)
+    outbox = Outbox(spark, f"{folder}/messages")
+    for delivery in reversed(stretches([as_of - DAY], "window_start")):
+        outbox.deliver(fired.where(delivery), routes)
+    return outbox.read()
+
+
+def alert_cases(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Fold each user's overlapping alerts into cases, so that one incident is one item of work."""
+    inputs = Inputs(spark, data_dir)
+    matches = alerts.rule_matches(inputs.structured, inputs.profiles, policy=policy)
+    return alerts.alert_cases(alerts.evaluate_alerts(matches))
+
+
+def alert_row_hits(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Show the events behind the five rules that alert on a single event."""
+    inputs = Inputs(spark, data_dir)
+    return alerts.rule_matches(inputs.structured, inputs.profiles, alerts.ROW_RULES, policy).select(
+        "rule_name",
+        "severity",
+        "record_id",
+        "event_time",
+        "user_name",
+        "database_name",
+        "object_name",
+        "action_name",
+        "statement",
+    )
+
+
+def alert_burst_hits(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Show the bursts behind the two rules that count: failed logins and query volume."""
+    events = Inputs(spark, data_dir).structured
+    return alerts.burst_hits(alerts.rule_matches(events, None, alerts.COUNTING_RULES, policy))
+
+
+def alerts_missed_by_delay(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Find the hits that scheduled alerting misses because their rows arrive too late."""
+    inputs = Inputs(spark, data_dir)
+    events = feeds.structured_events(inputs.read(schemas.DB_AUDIT_LOG), keep=["received_at"])
+    return alerts.missed_by_delay(alerts.rule_matches(events, inputs.profiles, policy=policy))

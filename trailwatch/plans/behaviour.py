@@ -1,0 +1,133 @@
+"""Jobs that learn what is normal, and measure how well the rules and thresholds fit it."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailwatch.functions.times import DAY, HOUR, WEEK, since, within
+from trailwatch.operators import baselines, learning, peers, series, tuning
+from trailwatch.operators.enrichment import flag_content
+from trailwatch.plans.inputs import DEFAULT_AS_OF, REPORTING_PERIOD, Inputs
+from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.sources.scratch import output_folder
+from trailwatch.sources.store import StoredTable
+
+
+def user_volume_periods(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    span: timedelta = 90 * DAY,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Detect the rhythm, such as a weekly one, in each user's daily number of queries."""
+    return series.user_volume_periods(Inputs(spark, data_dir).labelled, as_of, policy, span)
+
+
+def user_daily_baseline(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    span: timedelta = 90 * DAY,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Learn each user's usual number of queries per day, and flag the days that depart from it."""
+    history = Inputs(spark, data_dir).labelled
+    return series.daily_baseline(history, ["user_name"], as_of, span, policy).drop("period")
+
+
+def daily_volume_baseline(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    span: timedelta = REPORTING_PERIOD,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Learn the whole estate's usual number of queries per day, and flag the outlying days."""
+    return series.daily_baseline(Inputs(spark, data_dir).labelled, [], as_of, span, policy)
+
+
+def peer_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Set each user's last week against that of the others in the same role."""
+    inputs = Inputs(spark, data_dir)
+    last_week = flag_content(inputs.events.where(within(WEEK, as_of)), policy)
+    return peers.peer_comparison(last_week, inputs.profiles)
+
+
+def learned_peer_groups(spark: SparkSession, data_dir: str, *, groups: int = 8) -> DataFrame:
+    """Group users by the schemas that they really work in, to show who is unlike their role."""
+    inputs = Inputs(spark, data_dir)
+    return peers.learned_peer_groups(inputs.structured, inputs.profiles, groups=groups)
+
+
+def learned_anomaly_score(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    scored: timedelta = 2 * WEEK,
+    train: bool = True,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Learn from the analysts' earlier labels which events are anomalies, and score the latest.
+
+    The weights are stored in ``out``. With ``train`` off, the stored ones are used as they are.
+    """
+    inputs = Inputs(spark, data_dir)
+    split = as_of - scored
+    # Signals look at the whole hour around an event, so scoring alone needs that hour too.
+    history = inputs.labelled if train else inputs.labelled.where(since(split - HOUR))
+    features = learning.event_features(history, inputs.profiles, policy)
+    weights = StoredTable(spark, output_folder(spark, out, "anomaly_model"))
+    if train:
+        weights.replace(learning.train_weights(features.where(~since(split))))
+    return learning.score_with_weights(features.where(since(split)), weights.read())
+
+
+def stored_label_drift(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Measure how far the history's stored labels agree with what today's rules would say."""
+    inputs = Inputs(spark, data_dir)
+    baseline = inputs.baseline(as_of, policy)
+    return tuning.stored_label_drift(inputs.labelled, inputs.profiles, baseline, policy)
+
+
+def first_access_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Replay 30 days of first-time-access detection, to see what a longer baseline would save."""
+    return baselines.first_access_backtest(Inputs(spark, data_dir).events, as_of, policy)
+
+
+def role_volume_thresholds(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Estimate each role's usual five-minute query volume, for tuning the volume alert."""
+    inputs = Inputs(spark, data_dir)
+    return tuning.role_volume_thresholds(inputs.structured, inputs.profiles, policy)
+
+
+def approx_object_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many users and addresses touch each object, by week and overall."""
+    return tuning.approx_object_audience(Inputs(spark, data_dir).events)

@@ -1,0 +1,210 @@
+"""Jobs that collect evidence and have a language model explain it. See ``trailwatch.models``."""
+
+from __future__ import annotations
+
+import logging
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trailwatch.functions.signals import worst_first
+from trailwatch.functions.times import as_utc
+from trailwatch.models import Model, template_stand_in, unreliable_stand_in
+from trailwatch.operators import evidence, explanations
+from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs
+from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.sources.markdown import save_report
+from trailwatch.sources.scratch import materialize, output_folder
+from trailwatch.sources.store import StoredTable
+
+logger = logging.getLogger(__name__)
+
+
+def scored_evidence(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+    limit: int = 25,
+) -> DataFrame:
+    """Pick the last day's strongest evidence, by a score that needs no baseline."""
+    return _candidates(Inputs(spark, data_dir), as_of, policy).orderBy(*worst_first()).limit(limit)
+
+
+def privileged_summary(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Sum up what each privileged user did in the last day."""
+    inputs = Inputs(spark, data_dir)
+    return evidence.privileged_summary(inputs.structured, inputs.profiles, as_of)
+
+
+def sensitive_evidence(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+    limit: int = 50,
+) -> DataFrame:
+    """Collect the last day's newest accesses to sensitive customer data."""
+    return evidence.sensitive_evidence(Inputs(spark, data_dir).structured, as_of, policy, limit)
+
+
+def user_evidence(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, limit: int = 20
+) -> DataFrame:
+    """Collect every user's newest events of the last day, as the context of an anomaly."""
+    return evidence.user_evidence(Inputs(spark, data_dir).structured, as_of, limit=limit)
+
+
+def evidence_bundles(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+    max_chars: int = evidence.MAX_BUNDLE_CHARS,
+) -> DataFrame:
+    """Pack each user's strongest evidence into one JSON array that fits a model request."""
+    candidates = _candidates(Inputs(spark, data_dir), as_of, policy)
+    return evidence.evidence_bundles(candidates, ["user_name"], max_chars)
+
+
+def explain_batch(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: Model = unreliable_stand_in,
+    out: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+    concurrency: int | None = None,
+) -> DataFrame:
+    """Ask the model for all four kinds of text on every user's bundle, and store the exchange.
+
+    A failed call is tried once more; after that its error is kept in its row.
+    """
+    bundles = evidence_bundles(spark, data_dir, as_of=as_of, policy=policy).withColumns(
+        {"subject": F.col("user_name"), "kind": F.explode(F.lit(list(explanations.REPORT_KINDS)))}
+    )
+    answers = _ask_and_store(bundles, model, output_folder(spark, out, "answers"), concurrency)
+    return answers.select(
+        "user_name",
+        "kind",
+        "max_tokens",
+        "system_prompt",
+        "user_prompt",
+        "attempts",
+        "answer",
+        "error_text",
+    )
+
+
+def model_explanations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: Model = template_stand_in,
+    out: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+    concurrency: int | None = None,
+) -> DataFrame:
+    """Have the model explain the day's anomalies, cases and overall picture, citing the evidence.
+
+    Literals are masked before statements leave the cluster. A text that cites nothing, or cites a
+    record that it was not given, is withheld from ``explanation`` and only kept in ``out``.
+    """
+    candidates = _candidates(Inputs(spark, data_dir), as_of, policy)
+    masked = candidates.withColumn("statement", explanations.mask_literals())
+    folder = output_folder(spark, out, "explanations")
+    answers = _ask_and_store(explanations.report_bundles(masked), model, folder, concurrency)
+    return explanations.check_citations(answers).select(
+        "kind",
+        "subject",
+        "total_rows",
+        "kept_rows",
+        "top_score",
+        F.when(F.col("is_grounded"), F.col("answer")).alias("explanation"),
+        "is_grounded",
+        "cited_records",
+        "invented_records",
+        "attempts",
+        "error_text",
+    )
+
+
+def explanation_drift_check(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: Model = template_stand_in,
+    out: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    tolerance: float = 0.05,
+    concurrency: int | None = None,
+) -> DataFrame:
+    """Grade the model on the history's labelled anomalies, with the labels withheld.
+
+    It reports, per detection, how often the model agrees with the analysts and how often it cites
+    records that do not exist. Drift is a fall in agreement since the last run stored in ``out``.
+    """
+    folder = output_folder(spark, out, "drift_check")
+    cases = explanations.blind_cases(Inputs(spark, data_dir).labelled, policy)
+    answers = _ask_and_store(cases, model, f"{folder}/answers", concurrency)
+    grades = StoredTable(spark, f"{folder}/grades")
+    earlier = grades.read() if grades.exists() else None
+    grades.replace(explanations.flag_drift(explanations.grade_diagnoses(answers), earlier, tolerance))
+    return grades.read()
+
+
+def risk_summary_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: Model | None = None,
+    out: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    limit: int = 20,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Collect the latest stored and live anomalies, and have the worst summed up in a report.
+
+    It returns all the evidence, with ``in_report`` marking what the model sees. If there is no
+    model or no evidence, or the model fails twice, the earlier report stays the latest.
+    """
+    inputs = Inputs(spark, data_dir)
+    found = materialize(evidence.merged_evidence(inputs.labelled, inputs.structured, as_of, policy))
+    worst = found.orderBy(*worst_first(), "origin").limit(limit)
+    if model is not None and (summary := _summarise(worst, model)):
+        heading = f"# Database risk summary as of {as_utc(as_of):%Y-%m-%d %H:%M} UTC"
+        save_report(spark, output_folder(spark, out, "risk_summary"), f"{heading}\n\n{summary}\n")
+    return worst.withColumn("in_report", F.lit(True)).unionByName(
+        found.exceptAll(worst).withColumn("in_report", F.lit(False))
+    )
+
+
+def _candidates(inputs: Inputs, as_of: datetime, policy: Policy) -> DataFrame:
+    return evidence.evidence_candidates(inputs.structured, inputs.profiles, as_of, policy)
+
+
+def _ask_and_store(
+    bundles: DataFrame, model: Model, path: str, concurrency: int | None
+) -> DataFrame:
+    table = StoredTable(bundles.sparkSession, path)
+    prompts = explanations.explanation_prompts(bundles)
+    table.replace(explanations.call_model(prompts, model, concurrency))
+    return table.read()
+
+
+def _summarise(worst: DataFrame, model: Model) -> str | None:
+    topic = {"kind": F.lit("daily_summary"), "subject": F.lit(explanations.WHOLE_ESTATE)}
+    bundle = evidence.evidence_bundles(worst.withColumns(topic), list(topic))
+    prompt = explanations.explanation_prompts(bundle)
+    reply = explanations.call_model(prompt, model, concurrency=1).first()
+    if reply and reply.error_text:
+        logger.warning("The model failed, so the earlier report stands: %s", reply.error_text)
+    return reply.answer if reply else None

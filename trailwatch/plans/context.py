@@ -1,0 +1,55 @@
+"""Jobs that bring in an identity service and other security tools. Both tables are optional."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailwatch.operators import identity
+from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs
+from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.sources import schemas
+
+
+def identity_context(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """List the last day's risky database users, with the identity service's view of them."""
+    inputs = Inputs(spark, data_dir)
+    principals = identity.risky_principals(inputs.structured, as_of, policy)
+    activity = inputs.table(schemas.IDENTITY_ACTIVITY).read_or_empty()
+    return identity.identity_context(principals, activity, as_of)
+
+
+def identity_priority_ranking(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, limit: int = 50
+) -> DataFrame:
+    """Rank the users to whom the identity service gave the highest priority in the last week."""
+    activity = Inputs(spark, data_dir).table(schemas.IDENTITY_ACTIVITY).read_or_empty()
+    return identity.identity_priority_ranking(activity, as_of, limit)
+
+
+def external_alert_feed(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """List the last week's named alerts from other security tools."""
+    alerts = Inputs(spark, data_dir).table(schemas.SECURITY_ALERTS).read_or_empty()
+    return identity.external_alert_feed(alerts, as_of)
+
+
+def external_alert_correlation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Link the last day's risky database users to the other tools' alerts that name them."""
+    principals = identity.risky_principals(Inputs(spark, data_dir).structured, as_of, policy)
+    feed = external_alert_feed(spark, data_dir, as_of=as_of)
+    return identity.correlate_external_alerts(principals, feed)

@@ -1,0 +1,182 @@
+"""Jobs that give the tables behind the operations dashboard and the executive workbook.
+
+Where a job takes ``start``, it reports on the events from then on; the default is 30 days back.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailwatch.functions.times import since
+from trailwatch.operators import panels, reports, watchlists
+from trailwatch.operators.enrichment import classify_risk, flag_content
+from trailwatch.operators.profiles import with_profile
+from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs, period_start
+from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.sources import schemas
+from trailwatch.sources.scratch import output_folder
+from trailwatch.sources.store import StoredTable
+
+_SERIOUS_CATEGORIES = (
+    "SensitiveDataAccess",
+    "PermissionChange",
+    "BreakGlass",
+    "SegregationOfDuties",
+)
+
+
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Refresh the dashboard's ten count panels, each stored in a partition of its own."""
+    inputs = Inputs(spark, data_dir)
+    classified = classify_risk(flag_content(inputs.events, policy), policy)
+    counts = panels.count_panels(with_profile(classified, inputs.profiles), panels.dashboard_panels())
+    ordered = counts.select(
+        "panel",
+        "bucket_start",
+        "source_type",
+        "user_name",
+        "object_name",
+        "is_privileged_user",
+        "day_of_week",
+        "hour_of_day",
+        "events",
+    )
+    return _store_panels(ordered, output_folder(spark, out, "dashboard"))
+
+
+def workbook_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    start: datetime | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Refresh the workbook's tiles, timeline and user split, each in a partition of its own."""
+    inputs = Inputs(spark, data_dir)
+    events = _workbook_events(inputs, period_start(as_of, start))
+    counts = panels.workbook_panels(events, inputs.profiles, policy)
+    return _store_panels(counts, output_folder(spark, out, "workbook"))
+
+
+def user_activity_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    start: datetime | None = None,
+    limit: int = 20,
+) -> DataFrame:
+    """Rank the busiest users, with their breadth of objects and whether they are privileged."""
+    inputs = Inputs(spark, data_dir)
+    events = _workbook_events(inputs, period_start(as_of, start))
+    return reports.user_activity_ranking(events, inputs.profiles, limit)
+
+
+def high_risk_log(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """List the permission changes, schema changes and financial deletes of all feeds."""
+    return reports.high_risk_log(Inputs(spark, data_dir).events, policy)
+
+
+def review_table(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY, limit: int = 500
+) -> DataFrame:
+    """Show the newest events: who did what, when, from where, and whether it needs a look."""
+    inputs = Inputs(spark, data_dir)
+    return reports.review_table(inputs.events, inputs.profiles, policy, limit)
+
+
+def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the users, detections and databases that the workbook lets a reader choose from."""
+    return reports.filter_options(Inputs(spark, data_dir).history)
+
+
+def sensitive_access_log(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    start: datetime | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    limit: int = 100,
+) -> DataFrame:
+    """Show the history's newest accesses to the customer table or its watched fields."""
+    history = Inputs(spark, data_dir).labelled.where(since(period_start(as_of, start)))
+    return reports.sensitive_access_log(history, policy, limit)
+
+
+def top_stored_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    start: datetime | None = None,
+    limit: int = 25,
+) -> DataFrame:
+    """Show the anomalies to which the analysts gave the highest scores."""
+    history = Inputs(spark, data_dir).labelled.where(since(period_start(as_of, start)))
+    return reports.top_anomalies(history, limit).drop("source_type")
+
+
+def investigation_view(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    start: datetime | None = None,
+    users: Sequence[str] | None = None,
+    sources: Sequence[str] | None = ("History", "AzureSQL"),
+    categories: Sequence[str] | None = _SERIOUS_CATEGORIES,
+    databases: Sequence[str] | None = ("ledger", "cards", "lending"),
+    detections: Sequence[str] | None = None,
+    only_anomalies: bool = True,
+    limit: int = 500,
+) -> DataFrame:
+    """Drill into the labelled history, worst first. A filter set to None excludes nothing.
+
+    It opens on the serious anomalies in the core banking databases.
+    """
+    return reports.investigation_view(
+        Inputs(spark, data_dir).labelled.where(since(period_start(as_of, start))),
+        users=users,
+        sources=sources,
+        categories=categories,
+        databases=databases,
+        detections=detections,
+        only_anomalies=only_anomalies,
+        limit=limit,
+    )
+
+
+def catalog_exposure(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    start: datetime | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Tell the owner of each catalogued object how much it was touched, by how many, and when."""
+    inputs = Inputs(spark, data_dir)
+    events = inputs.events.where(since(period_start(as_of, start)))
+    catalog = inputs.read(schemas.SENSITIVE_CATALOG)
+    return watchlists.catalog_exposure(events, inputs.profiles, catalog, policy)
+
+
+def _workbook_events(inputs: Inputs, start: datetime) -> DataFrame:
+    live = inputs.structured if inputs.table(schemas.DB_AUDIT_LOG).exists else None
+    return panels.history_with_live(inputs.labelled, live).where(since(start))
+
+
+def _store_panels(counts: DataFrame, path: str) -> DataFrame:
+    table = StoredTable(counts.sparkSession, path, "panel")
+    table.replace(counts)
+    return table.read()

@@ -1,0 +1,280 @@
+"""Jobs that run one detection, or the whole catalogue, over the structured feed."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trailwatch.functions.times import DAY, Horizon, as_utc
+from trailwatch.operators import baselines, bursts, catalogue, rules, series, watchlists
+from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs
+from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.sources import schemas
+from trailwatch.sources.markdown import write_sections
+from trailwatch.sources.scratch import output_folder
+from trailwatch.sources.store import StoredTable
+
+
+def all_findings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Run all sixteen detections into one stored table, replacing those of the same as-of time."""
+    findings = _findings(Inputs(spark, data_dir), as_of, policy)
+    return _store_run(findings, output_folder(spark, out, "findings"), as_of)
+
+
+def daily_risk_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+    limit: int = 5,
+) -> DataFrame:
+    """Rank each day's riskiest users and objects by their findings."""
+    return catalogue.daily_risk_ranking(_findings(Inputs(spark, data_dir), as_of, policy), limit)
+
+
+def investigation_notes_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Add a note per detection and user to the notes log, and write them up in Markdown.
+
+    The log keeps the notes of every as-of time, each once. No language model is involved.
+    """
+    folder = output_folder(spark, out, "notes")
+    notes = catalogue.investigation_notes(_findings(Inputs(spark, data_dir), as_of, policy))
+    stored = _store_run(notes, f"{folder}/log", as_of)
+    write_sections(stored, f"{folder}/reports")
+    return stored
+
+
+def high_risk_statements(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Find statements that destroy data or change privileges."""
+    return _run_row_detector(Inputs(spark, data_dir), rules.HIGH_RISK_STATEMENTS, policy)
+
+
+def broad_risk_statements(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Find risky statements with a wider net, which takes every DELETE and ALTER."""
+    return _run_row_detector(Inputs(spark, data_dir), rules.BROAD_RISK_STATEMENTS, policy)
+
+
+def unprivileged_sensitive_access(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Find users and applications in standard roles who touch sensitive tables."""
+    return _run_row_detector(Inputs(spark, data_dir), rules.UNPRIVILEGED_SENSITIVE_ACCESS, policy)
+
+
+def break_glass_mentions(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Find the emergency account's events, and other users' statements that name it."""
+    return _run_row_detector(Inputs(spark, data_dir), rules.BREAK_GLASS_MENTIONS, policy)
+
+
+def break_glass_activity(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Find what the emergency account itself did."""
+    return _run_row_detector(Inputs(spark, data_dir), rules.BREAK_GLASS_ACTIVITY, policy)
+
+
+def permission_escalation(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Find grants, and changes to permissions or to the members of roles."""
+    return _run_row_detector(Inputs(spark, data_dir), rules.PERMISSION_ESCALATION, policy)
+
+
+def schema_tampering(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Find changes to the structure of tables, and to users and logins."""
+    return _run_row_detector(Inputs(spark, data_dir), rules.SCHEMA_TAMPERING, policy)
+
+
+def outside_working_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find events before the start or from the end of the user's own working hours.
+
+    The test is literal, so a shift that starts after it ends flags every hour.
+    """
+    return _run_row_detector(Inputs(spark, data_dir), rules.OUTSIDE_WORKING_HOURS, DEFAULT_POLICY)
+
+
+def out_of_role_access(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Find accesses to sensitive objects outside the schemas that the user's profile allows."""
+    return _run_row_detector(Inputs(spark, data_dir), rules.OUT_OF_ROLE_ACCESS, policy)
+
+
+def cross_domain_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find users who touch objects or fields that their role is barred from."""
+    inputs = Inputs(spark, data_dir)
+    forbidden = inputs.read(schemas.FORBIDDEN_TERMS)
+    return watchlists.cross_domain_access(inputs.structured, inputs.profiles, forbidden)
+
+
+def sensitive_access_attempts(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """List front-line users' attempts on sensitive tables, and whether each was allowed."""
+    inputs = Inputs(spark, data_dir)
+    return rules.sensitive_access_attempts(inputs.structured, inputs.profiles, policy)
+
+
+def admin_after_hours_access(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Find administrators who read customers' private data outside business hours."""
+    inputs = Inputs(spark, data_dir)
+    return rules.admin_after_hours_access(inputs.structured, inputs.profiles, policy)
+
+
+def financial_deletes(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Find attempts to delete from the tables that record money movement."""
+    return rules.financial_deletes(Inputs(spark, data_dir).structured, policy)
+
+
+def analyst_off_limits_access(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Find fraud analysts in staff data, and payments analysts in screening data."""
+    inputs = Inputs(spark, data_dir)
+    return rules.analyst_off_limits_access(inputs.structured, inputs.profiles, policy)
+
+
+def failed_login_bursts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    policy: Policy = DEFAULT_POLICY,
+    minimum: int = bursts.FAILED_LOGIN_MINIMUM,
+) -> DataFrame:
+    """Find password guessing: many failed logins by a user on a database in five minutes."""
+    return bursts.failed_login_bursts(Inputs(spark, data_dir).structured, policy, minimum=minimum)
+
+
+def query_volume_spikes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    policy: Policy = DEFAULT_POLICY,
+    minimum: int = bursts.QUERY_SPIKE_MINIMUM,
+) -> DataFrame:
+    """Find bulk extraction: many queries by a user in five minutes, and the rows they affected."""
+    return bursts.query_volume_spikes(Inputs(spark, data_dir).structured, policy, minimum=minimum)
+
+
+def object_enumeration(
+    spark: SparkSession, data_dir: str, *, minimum: int = bursts.ENUMERATION_MINIMUM
+) -> DataFrame:
+    """Find reconnaissance: a user going through many different objects in five minutes."""
+    return bursts.object_enumeration(Inputs(spark, data_dir).structured, minimum=minimum)
+
+
+def vip_field_spikes(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Score the reads of customers' watched fields per user, object and ten minutes."""
+    return bursts.vip_field_spikes(Inputs(spark, data_dir).structured, policy)
+
+
+def vip_lookup_counts(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Count each user's look-ups of VIP customers per ten minutes."""
+    return bursts.vip_lookup_counts(Inputs(spark, data_dir).structured, policy)
+
+
+def concurrent_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find accounts that are used from several addresses or applications within five minutes."""
+    return bursts.concurrent_clients(Inputs(spark, data_dir).structured)
+
+
+def sensitive_object_anomaly(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Find the last day's accesses to customer data that the user's week before does not hold."""
+    events = Inputs(spark, data_dir).structured
+    return baselines.sensitive_object_anomaly(events, Horizon(as_of), policy)
+
+
+def admin_unusual_objects(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Find administrators in business data that they did not touch in the week before."""
+    inputs = Inputs(spark, data_dir)
+    horizon = Horizon(as_of)
+    return baselines.admin_unusual_objects(inputs.structured, inputs.profiles, horizon, policy)
+
+
+def first_time_access(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    recent: timedelta = 2 * DAY,
+    lookback: timedelta = 90 * DAY,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Find first-time accesses to customer data in the history, against a long baseline."""
+    horizon = Horizon(as_of, recent, lookback)
+    return baselines.first_time_access(Inputs(spark, data_dir).labelled, horizon, policy)
+
+
+def query_volume_anomaly(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Find the last day's quarter-hours in which a user ran far more queries than is their way."""
+    return series.query_volume_anomaly(Inputs(spark, data_dir).structured, as_of, policy)
+
+
+def _findings(inputs: Inputs, as_of: datetime, policy: Policy) -> DataFrame:
+    forbidden = inputs.read(schemas.FORBIDDEN_TERMS)
+    return catalogue.all_findings(inputs.structured, inputs.profiles, forbidden, as_of, policy)
+
+
+def _run_row_detector(inputs: Inputs, detector: rules.RowDetector, policy: Policy) -> DataFrame:
+    profiles = inputs.profiles if detector.rule.profile_test else None
+    findings = rules.row_findings(inputs.structured, [detector], profiles, policy)
+    return findings.drop("detector", "layer")
+
+
+def _store_run(rows: DataFrame, path: str, as_of: datetime) -> DataFrame:
+    """Store the rows beside those of other as-of times, and read them back."""
+    run = f"{as_utc(as_of):%Y%m%dT%H%M%SZ}"
+    table = StoredTable(rows.sparkSession, path, "as_of")
+    table.replace(rows.withColumn("as_of", F.lit(run)), [run])
+    return table.read([run]).drop("as_of")

@@ -1,0 +1,127 @@
+"""Jobs that normalise the feeds and build the unified audit table."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailwatch.functions.times import since, utc_date
+from trailwatch.operators import reports
+from trailwatch.operators.enrichment import FLAG_COLUMNS, UNIFIED_COLUMNS
+from trailwatch.operators.profiles import policy_rows
+from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs, period_start
+from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.sources import schemas
+from trailwatch.sources.store import StoredTable
+from trailwatch.sources.validation import source_coverage
+
+_EVENT_KEY = ("record_id", "source_type", "event_time", "user_name", "object_name")
+_FEEDS = (
+    schemas.DB_AUDIT_LOG,
+    schemas.HOST_EVENT_LOG,
+    schemas.AUDIT_HISTORY,
+    schemas.IDENTITY_ACTIVITY,
+    schemas.SECURITY_ALERTS,
+    schemas.SECURITY_INCIDENTS,
+)
+
+
+def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every feed against its schema, and report how many rows and days it holds."""
+    inputs = Inputs(spark, data_dir)
+    return source_coverage([inputs.table(schema) for schema in _FEEDS])
+
+
+def structured_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the managed databases' audit feed into the common event schema."""
+    return Inputs(spark, data_dir).structured
+
+
+def host_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the audit records in the database hosts' event log into the common event schema."""
+    return Inputs(spark, data_dir).host
+
+
+def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the events of the structured feed, the host log and the history in one table."""
+    return Inputs(spark, data_dir).events
+
+
+def labelled_history(
+    spark: SparkSession, data_dir: str, *, view: str = "labelled_history"
+) -> DataFrame:
+    """Offer the history to SQL users as a view with plain names and the analysts' labels."""
+    labelled = Inputs(spark, data_dir).labelled
+    labelled.createOrReplaceTempView(view)
+    return labelled
+
+
+def policy_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the policy in force: roles, hours, privilege, schema scope and sensitive objects."""
+    inputs = Inputs(spark, data_dir)
+    return policy_rows(inputs.profiles, inputs.read(schemas.SENSITIVE_CATALOG))
+
+
+def event_signals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Give every event the six flags that its score is made of."""
+    inputs = Inputs(spark, data_dir)
+    return inputs.enriched(inputs.events, as_of, policy).select(*_EVENT_KEY, *FLAG_COLUMNS)
+
+
+def event_labels(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Give every event its risk category and its most urgent detection."""
+    inputs = Inputs(spark, data_dir)
+    enriched = inputs.enriched(inputs.events, as_of, policy)
+    return enriched.select(*_EVENT_KEY, "risk_category", "detection_name")
+
+
+def unified_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+    view: str = "unified_audit",
+    out: str | None = None,
+) -> DataFrame:
+    """Build the table of all events, flagged, labelled, scored and explained, as a SQL view.
+
+    With ``out``, the table is stored there by event day, and the view reads the stored rows.
+    Running again replaces both.
+    """
+    inputs = Inputs(spark, data_dir)
+    unified = inputs.enriched(inputs.events, as_of, policy).select(*UNIFIED_COLUMNS)
+    if out:
+        table = StoredTable(spark, out, "event_date")
+        table.replace(unified.withColumn("event_date", utc_date()))
+        unified = table.read()
+    unified.createOrReplaceTempView(view)
+    return unified.drop("event_date")
+
+
+def top_suspicious_events(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    start: datetime | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    limit: int = 25,
+) -> DataFrame:
+    """From the raw feeds, rank the most suspicious events of the last 30 days and say why."""
+    inputs = Inputs(spark, data_dir)
+    in_period = inputs.events.where(since(period_start(as_of, start)))
+    return reports.top_anomalies(inputs.enriched(in_period, as_of, policy), limit)

@@ -1,0 +1,121 @@
+"""Jobs for threat hunters and investigators."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailwatch.functions.times import DAY, HOUR, WEEK, Horizon
+from trailwatch.operators import baselines, bursts, graphs, hunting
+from trailwatch.operators.enrichment import flag_content
+from trailwatch.operators.hunting import Search
+from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs
+from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.sources.scratch import output_folder
+from trailwatch.sources.store import StoredTable
+
+
+def hunting_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Run the four event-level hunts over all feeds, and store each in a partition of its own."""
+    inputs = Inputs(spark, data_dir)
+    enriched = inputs.enriched(inputs.events, as_of, policy)
+    table = StoredTable(spark, output_folder(spark, out, "hunts"), "hunt")
+    table.replace(hunting.hunting_sweep(enriched, Horizon(as_of), policy))
+    return table.read()
+
+
+def search_events(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    searches: Mapping[str, Search] | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Look events up in the unified table, by your own searches or five everyday ones."""
+    inputs = Inputs(spark, data_dir)
+    enriched = inputs.enriched(inputs.events, as_of, policy)
+    return hunting.run_searches(enriched, searches or _everyday_searches(as_of, policy)).select(
+        "search_name",
+        "record_id",
+        "source_type",
+        "event_time",
+        "user_name",
+        "object_name",
+        "action_name",
+        "risk_category",
+        "detection_name",
+        "anomaly_score",
+        "statement",
+    )
+
+
+def user_footprints(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Profile each user over all feeds: volume, breadth, sensitive and late work, addresses."""
+    inputs = Inputs(spark, data_dir)
+    return hunting.user_footprints(flag_content(inputs.events, policy), inputs.profiles)
+
+
+def rare_objects(spark: SparkSession, data_dir: str, *, max_users: int = 2) -> DataFrame:
+    """Find the objects that hardly anybody ever touches."""
+    return hunting.rare_objects(Inputs(spark, data_dir).events, max_users)
+
+
+def client_ip_fanout(spark: SparkSession, data_dir: str, *, minimum: int = 2) -> DataFrame:
+    """Find accounts that are used from several addresses, and so may be shared."""
+    return hunting.client_ip_fanout(Inputs(spark, data_dir).events, minimum)
+
+
+def statement_bursts(spark: SparkSession, data_dir: str, *, minimum: int = 20) -> DataFrame:
+    """Find minutes in which one user causes many events, over all feeds."""
+    return bursts.statement_bursts(Inputs(spark, data_dir).events, minimum)
+
+
+def new_client_addresses(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """List the addresses that a user came from in the last day, but not in the week before."""
+    return baselines.new_client_addresses(Inputs(spark, data_dir).events, Horizon(as_of))
+
+
+def grant_chain_reach(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Trace how far access has spread from the emergency account through chains of grants."""
+    return graphs.grant_chain_reach(Inputs(spark, data_dir).structured, policy)
+
+
+def shared_address_groups(
+    spark: SparkSession, data_dir: str, *, gateway_users: int = 10
+) -> DataFrame:
+    """Group the accounts that shared client addresses connect, as leads on account sharing."""
+    return graphs.shared_address_groups(Inputs(spark, data_dir).structured, gateway_users)
+
+
+def _everyday_searches(as_of: datetime, policy: Policy) -> dict[str, Search]:
+    return {
+        "last_hour": Search(after=as_of - HOUR, until=as_of),
+        "wire_deletes": Search(terms=[("statement", ["DELETE"]), ("statement", ["WireTransfers"])]),
+        "emergency_week": Search(after=as_of - WEEK, until=as_of, users=policy.break_glass_accounts),
+        "sanctions_grants": Search(
+            keywords=["GRANT", "REVOKE"], terms=[("statement", ["SanctionsScreening"])]
+        ),
+        "worst_two_days": Search(
+            after=as_of - 2 * DAY,
+            until=as_of,
+            detections=["Permission escalation", "Out-of-role data access"],
+            order="score",
+            limit=50,
+        ),
+    }

@@ -1,0 +1,112 @@
+"""Jobs that load, top up and trim the stored logs."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trailwatch.functions.times import DAY, WEEK, stretches
+from trailwatch.operators.baselines import merge_access_delivery
+from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs
+from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.sources import feeds, schemas
+from trailwatch.sources.event_log import RETENTION, EventLog
+from trailwatch.sources.scratch import output_folder
+from trailwatch.sources.store import Batch, StoredTable
+from trailwatch.sources.uploads import RECORD_COLUMNS, HistoryLog, load_report, upload_records
+
+logger = logging.getLogger(__name__)
+
+
+def history_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    force: bool = False,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Load the backfill uploads into the history log, and return the log.
+
+    Bad uploads are set aside with a reason. Unless forced, the load is skipped if the log was
+    filled in the last 80 days. No upload is ever loaded twice.
+    """
+    log = HistoryLog(spark, output_folder(spark, out, "history"), policy)
+    if not log.backfill(_uploads(Inputs(spark, data_dir), "backfill"), as_of, force):
+        logger.warning("The history log was loaded recently, so the backfill was skipped")
+    return log.records.read().select(*RECORD_COLUMNS)
+
+
+def history_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    dry_run: bool = False,
+    run_id: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Append the refresh uploads to the history log, and report the rows added per day.
+
+    A log that does not exist yet starts as the history table. Nothing is de-duplicated, so give
+    a run that may be retried a ``run_id``: each id loads once. A dry run writes nothing.
+    """
+    inputs = Inputs(spark, data_dir)
+    uploads = _uploads(inputs, "refresh")
+    log = HistoryLog(spark, output_folder(spark, out, "history"), policy)
+    is_new_log = not log.records.exists()
+    before = inputs.history if is_new_log else log.records.read()
+    batch = Batch(f"refresh {run_id}") if run_id else None
+    if batch and log.records.holds(batch):
+        uploads = uploads.limit(0)
+    if not dry_run:
+        if is_new_log:
+            log.adopt(before)
+        log.load(uploads, batch)
+    return load_report(before, upload_records(uploads, policy))
+
+
+def retention_purge(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    retention: timedelta = RETENTION,
+) -> DataFrame:
+    """Take expired events out of the stored audit log, and count what went and what stayed.
+
+    A log that does not exist yet is first filled from the feeds. The feeds are never changed.
+    """
+    log = EventLog(spark, output_folder(spark, out, "audit_log"))
+    if not log.table.exists():
+        log.append(Inputs(spark, data_dir).events)
+    return log.purge(as_of, retention)
+
+
+def access_baseline_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    cutoffs: Sequence[datetime] = (DEFAULT_AS_OF - WEEK, DEFAULT_AS_OF - DAY),
+) -> DataFrame:
+    """Keep the table of who has touched which object current, delivery by delivery.
+
+    The ``cutoffs`` divide the feed, by time of receipt, into deliveries numbered from 1. A
+    delivery that the table already holds is passed over.
+    """
+    log = Inputs(spark, data_dir).read(schemas.DB_AUDIT_LOG)
+    table = StoredTable(spark, output_folder(spark, out, "access_baseline"))
+    for number, received in enumerate(stretches(cutoffs, "received_at"), start=1):
+        merge_access_delivery(table, feeds.structured_events(log.where(received)), number)
+    return table.read()
+
+
+def _uploads(inputs: Inputs, load_kind: str) -> DataFrame:
+    return inputs.read(schemas.HISTORY_UPLOADS).where(F.col("load_kind") == load_kind)

@@ -1,0 +1,97 @@
+"""Streaming jobs. Each resumes where an earlier run with the same ``out`` stopped.
+
+By default a job catches up with its input and returns what it has stored. With ``every``, it
+keeps polling for new files until it is stopped. ``files_per_batch`` bounds a micro-batch.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailwatch.functions.times import as_utc
+from trailwatch.operators.alerts import rule_matches
+from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs
+from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.sources import feeds, schemas
+from trailwatch.sources.event_log import EventLog
+from trailwatch.sources.host_log import host_log_events
+from trailwatch.sources.scratch import output_folder
+from trailwatch.streaming.alerts import AlertStream
+from trailwatch.streaming.enumeration import EnumerationStream
+from trailwatch.streaming.ingest import start_ingest
+from trailwatch.streaming.scoring import ScoringStream
+
+
+def stream_audit_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    every: timedelta | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Collect the structured feed and the host log into one stored log, divided by event day."""
+    inputs = Inputs(spark, data_dir)
+    host_log = inputs.table(schemas.HOST_EVENT_LOG).stream(files_per_batch)
+    live = [_live_events(inputs, files_per_batch), host_log_events(host_log, inputs.action_codes)]
+    log = EventLog(spark, output_folder(spark, out, "audit_log"))
+    start_ingest(live, log, every).awaitTermination()
+    return log.read()
+
+
+def stream_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    every: timedelta | None = None,
+    files_per_batch: int | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Run the alert rules on the live feed, and keep the table of fired alerts current."""
+    inputs = Inputs(spark, data_dir)
+    matches = rule_matches(_live_events(inputs, files_per_batch), inputs.profiles, policy=policy)
+    stream = AlertStream(spark, output_folder(spark, out, "live_alerts"))
+    stream.start(matches, every).awaitTermination()
+    return stream.read()
+
+
+def stream_event_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    every: timedelta | None = None,
+    files_per_batch: int | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Score live events as they come, and store those that raise a detection.
+
+    Profiles and baseline are prepared once per as-of time, and stay fixed across restarts.
+    """
+    inputs = Inputs(spark, data_dir)
+    stream = ScoringStream(spark, output_folder(spark, out, "live_scores"), policy)
+    stream.prepare(inputs.profiles, inputs.baseline(as_of, policy), as_utc(as_of).isoformat())
+    stream.start(_live_events(inputs, files_per_batch), every).awaitTermination()
+    return stream.read()
+
+
+def stream_object_enumeration(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    every: timedelta | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Watch the live feed for users who go through many objects, counting late rows too."""
+    stream = EnumerationStream(spark, output_folder(spark, out, "live_enumeration"))
+    stream.start(_live_events(Inputs(spark, data_dir), files_per_batch), every).awaitTermination()
+    return stream.read()
+
+
+def _live_events(inputs: Inputs, files_per_batch: int | None) -> DataFrame:
+    return feeds.structured_events(inputs.table(schemas.DB_AUDIT_LOG).stream(files_per_batch))
