@@ -1,8 +1,8 @@
 """A second, independent statement of what the jobs return, as DuckDB SQL for the tests.
 
 Each file holds one query over the input tables, with the default policy and as-of time. A query
-may use other files as tables by naming them in a line ``-- uses: a, b``. Columns of prose, which
-SQL could only repeat, are left out and named in a line ``-- omits: a, b``.
+may select from other files by their names. Columns of prose or of estimates, which SQL cannot fix,
+are left out and named in a line ``-- omits: a, b``.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ def names() -> list[str]:
 
 def query(name: str) -> str:
     """The query as one statement, with everything that it uses in a WITH clause."""
-    uses, pending = {}, [name]
+    known, uses, pending = set(names()), {}, [name]
     while pending:
         current = pending.pop()
-        uses[current] = _declared(current, "uses")
+        uses[current] = sorted(known & set(re.findall(r"(?:FROM|JOIN) (\w+)", _text(current))))
         pending += [used for used in uses[current] if used not in uses]
     tables = (f"{each} AS (\n{_text(each)})" for each in TopologicalSorter(uses).static_order())
     return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM {name}"
@@ -32,7 +32,8 @@ def query(name: str) -> str:
 
 def omitted_columns(name: str) -> list[str]:
     """The columns of the job that its query leaves out."""
-    return _declared(name, "omits")
+    line = re.search(r"^-- omits: (.+)$", _text(name), re.MULTILINE)
+    return line.group(1).split(", ") if line else []
 
 
 def states_all_columns(name: str) -> bool:
@@ -40,10 +41,5 @@ def states_all_columns(name: str) -> bool:
     return name in names() and not omitted_columns(name)
 
 
-def _declared(name: str, heading: str) -> list[str]:
-    line = re.search(rf"^-- {heading}: (.+)$", _text(name), re.MULTILINE)
-    return line.group(1).split(", ") if line else []
-
-
 def _text(name: str) -> str:
     return (_FILES / f"{name}.sql").read_text(encoding="utf-8")

@@ -1,0 +1,2 @@
+-- The events of all three feeds.
+SELECT * EXCLUDE (feed) FROM feed_events

@@ -1,0 +1,9 @@
+-- Events outside the user's own working hours.
+-- omits: reason, recommended_action
+SELECT record_id, event_time, user_name, database_name, object_name, statement,
+       hour(event_time)::INTEGER AS hour_of_day, start_hour, end_hour,
+       'After-hours behavioural anomaly' AS detection_name,
+       'BehaviorAnomaly' AS risk_category,
+       55 AS anomaly_score
+FROM profiled_events
+WHERE hour_of_day < start_hour OR hour_of_day >= end_hour

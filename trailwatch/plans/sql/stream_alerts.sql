@@ -1,0 +1,2 @@
+-- The stored alerts once the feed is used up.
+SELECT * FROM scheduled_alerts
