@@ -42,6 +42,14 @@ def policy_file(path: str) -> Policy:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def importable(name: str) -> object:
+    """The object that a name such as ``package.module:function`` stands for."""
+    try:
+        return resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 # How an argument is given, by its annotation. Those of other types are for Python callers only.
 _OPTIONS = {
     "str": {},
@@ -53,7 +61,7 @@ _OPTIONS = {
     "Sequence[str]": {"nargs": "*", "metavar": "VALUE"},
     "Sequence[datetime]": {"type": moment, "nargs": "+", "metavar": "TIME"},
     "Policy": {"type": policy_file, "metavar": "JSON_FILE"},
-    "Model": {"type": resolve_name, "metavar": "MODULE:FUNCTION"},
+    "Model": {"type": importable, "metavar": "MODULE:FUNCTION"},
 }
 
 

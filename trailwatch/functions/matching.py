@@ -11,39 +11,35 @@ Both ignore ASCII case, and neither parses SQL, so comments and literals count.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trailwatch.functions.columns import ColumnOrName, column
 
-_TERM_START, _TERM_END = r"(?<!\p{Alnum})", r"(?!\p{Alnum})"
-_KEYWORD_START, _KEYWORD_END = r"(?<!\w)", r"(?!\w)"
+_TERM_START, _TERM_END = r"\P{Alnum}", r"(?!\p{Alnum})"
+_KEYWORD_START, _KEYWORD_END = r"\W", r"(?!\w)"
 
 
 def has_term(text: ColumnOrName, terms: Iterable[str]) -> Column:
     """Whether the text holds any of the terms. Terms are plain text; an empty one never matches."""
-    terms = [term for term in terms if term]
-    return _search(text, terms, _TERM_START + _any_literal(terms) + _TERM_END)
+    return _padded(text).rlike(_TERM_START + _any_of(terms) + _TERM_END)
 
 
 def has_prefix(text: ColumnOrName, prefixes: Iterable[str]) -> Column:
     """Like ``has_term``, but anything may follow: ``hr.`` is in ``hr.Rosters``."""
-    prefixes = [prefix for prefix in prefixes if prefix]
-    return _search(text, prefixes, _TERM_START + _any_literal(prefixes))
+    return _padded(text).rlike(_TERM_START + _any_of(prefixes))
 
 
 def has_substring(text: ColumnOrName, parts: Iterable[str]) -> Column:
     """Whether the text holds any of the parts, even inside a word."""
-    parts = [part for part in parts if part]
-    return _search(text, parts, _any_literal(parts))
+    return column(text).rlike(_any_of(parts))
 
 
 def has_keyword(text: ColumnOrName, keywords: Iterable[str]) -> Column:
     """Whether the text holds any of the keywords."""
-    keywords = _tidy(keywords)
-    return _search(text, keywords, _KEYWORD_START + _any_keyword(keywords) + _KEYWORD_END)
+    return _padded(text).rlike(_KEYWORD_START + _any_keyword(keywords) + _KEYWORD_END)
 
 
 def keywords_in(text: ColumnOrName, vocabulary: Iterable[str]) -> Column:
@@ -52,18 +48,17 @@ def keywords_in(text: ColumnOrName, vocabulary: Iterable[str]) -> Column:
     For keywords of the vocabulary, ``has_keyword`` answers the same on the result as on the text.
     So a long statement is searched once, however many keyword lists are tested.
     """
-    keywords = sorted(_tidy(vocabulary), key=len, reverse=True)
-    if not keywords:
-        return F.lit("")
+    longest_first = sorted(vocabulary, key=lambda keyword: len(keyword.split()), reverse=True)
     # Capturing inside a look-ahead also finds keywords that overlap.
-    pattern = f"{_opening(keywords)}{_KEYWORD_START}(?=({_any_keyword(keywords)}){_KEYWORD_END})"
-    return F.array_join(F.regexp_extract_all(text, F.lit(pattern), 1), ";")
+    pattern = f"{_KEYWORD_START}(?=({_any_keyword(longest_first)}){_KEYWORD_END})"
+    return F.array_join(F.regexp_extract_all(_padded(text), F.lit(pattern), 1), ";")
 
 
 def term_pattern(terms: ColumnOrName) -> Column:
     """A pattern for ``regexp_like`` that finds any term of an array column of non-empty terms."""
     escaped = F.transform(terms, lambda term: F.regexp_replace(term, r"\p{Punct}", r"\\$0"))
-    return F.concat(F.lit(_TERM_START + "(?i:"), F.array_join(escaped, "|"), F.lit(")" + _TERM_END))
+    choices = F.array_join(escaped, "|")
+    return F.concat(F.lit(f"(?:^|{_TERM_START})(?i:"), choices, F.lit(f"){_TERM_END}"))
 
 
 def words(text: ColumnOrName) -> Column:
@@ -81,31 +76,25 @@ def first_word(term: ColumnOrName) -> Column:
     return F.lower(F.regexp_extract(term, r"\p{Alnum}+", 0))
 
 
-def _tidy(keywords: Iterable[str]) -> list[str]:
-    return [" ".join(keyword.split()) for keyword in keywords if keyword.strip()]
+def _padded(text: ColumnOrName) -> Column:
+    """With a space in front, every word follows a separator, and a pattern can start with one.
 
-
-def _any_literal(literals: Sequence[str]) -> str:
-    return "(?i:" + "|".join(map(re.escape, literals)) + ")"
-
-
-def _any_keyword(keywords: Sequence[str]) -> str:
-    spaced = (r"\s++".join(map(re.escape, keyword.split())) for keyword in keywords)
-    return "(?i:" + "|".join(spaced) + ")"
+    That makes a search about three times as fast as a look-behind does.
+    """
+    return F.concat(F.lit(" "), text)
 
 
-def _opening(sought: Sequence[str]) -> str:
-    """A look-ahead for the first three letters, which halves the cost of a search that fails."""
-    places = zip(*(word.split(" ")[0][:3] for word in sought))
-    letters = ("".join(sorted({*place, *"".join(place).swapcase()})) for place in places)
-    return "(?=" + "".join(f"[{re.escape(choice)}]" for choice in letters) + ")"
+def _any_keyword(keywords: Iterable[str]) -> str:
+    return _any_of((" ".join(keyword.split()) for keyword in keywords), space=r"\s++")
 
 
-def _search(text: ColumnOrName, sought: Sequence[str], pattern: str) -> Column:
-    if not sought:
-        return F.lit(False)
-    found = column(text).rlike(_opening(sought) + pattern)
-    if len(sought) == 1 and sought[0].isascii():
-        # One substring test is cheaper still, and spares most rows the regular expression.
-        return F.lower(text).contains(sought[0].split(" ")[0].lower()) & found
-    return found
+def _any_of(literals: Iterable[str], space: str = " ") -> str:
+    """A pattern for any of the literals, which first rules most words out by their opening."""
+    split = [literal.split(" ") for literal in literals if literal]
+    if not split:
+        return "(?!)"
+    places = ("".join(place) for place in zip(*(parts[0][:3] for parts in split)))
+    letters = ("".join(sorted(set(place + place.swapcase()))) for place in places)
+    opening = "".join(f"[{re.escape(choice)}]" for choice in letters)
+    choices = "|".join(space.join(map(re.escape, parts)) for parts in split)
+    return f"(?={opening})(?i:{choices})"

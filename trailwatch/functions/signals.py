@@ -27,7 +27,12 @@ def says(keywords: Sequence[str]) -> Column:
 
 def touches(terms: Sequence[str]) -> Column:
     """Whether the object's name or the statement has any of the terms."""
-    return has_term("object_name", terms) | has_term("statement", terms)
+    return has_term(F.concat_ws("\n", "object_name", "statement"), terms)
+
+
+def mentions(terms: Sequence[str]) -> Column:
+    """Whether the action's name or the statement has any of the terms."""
+    return has_term(F.concat_ws("\n", "action_name", "statement"), terms)
 
 
 def reads_customer_data(policy: Policy, terms: Sequence[str]) -> Column:
@@ -55,6 +60,12 @@ def is_failed_login(policy: Policy) -> Column:
     return F.col("action_name").isin(*policy.failed_login_actions)
 
 
+def is_suspicious_delete(policy: Policy) -> Column:
+    """Whether the object records money movement and the statement has DELETE, even as a term."""
+    is_financial = has_term("object_name", policy.financial_objects)
+    return is_financial & has_term("statement", policy.delete_keywords)
+
+
 def is_anomaly() -> Column:
     """Whether a labelled event carries the name of a detection."""
     return ~F.col("detection_name").isin("", NO_DETECTION)

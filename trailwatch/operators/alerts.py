@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from math import gcd
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailwatch.functions.columns import switch
@@ -21,6 +21,8 @@ from trailwatch.functions.signals import (
 )
 from trailwatch.functions.times import MINUTE, bucket_start, interval, micros
 from trailwatch.operators import bursts
+from trailwatch.operators.grouping import top_per_group
+from trailwatch.operators.joins import lookup
 from trailwatch.operators.rules import (
     BREAK_GLASS_MENTIONS,
     PERMISSION_ESCALATION,
@@ -182,6 +184,44 @@ def missed_by_delay(matches: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -
     )
 
 
+def missed_by_bucketing(matches: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
+    """Bursts that reach a counting rule's minimum, but are split over two buckets that do not.
+
+    Counts alone rule out nearly all pairs of buckets. Single events are fetched only for the rest,
+    each of which by definition holds fewer than twice the minimum.
+    """
+    keys = ["rule_name", "user_name", "boundary"]
+    sides = F.explode(F.array("slot", F.col("slot") + F.lit(schedule.bucket)))
+    minimum = F.col("minimum")
+    suspects = (
+        tally(matches, schedule)
+        .withColumn("boundary", sides)
+        .groupBy(*keys, "minimum")
+        .agg(F.sum("events").alias("both"), F.max("events").alias("larger"))
+        .where((F.col("both") >= minimum) & (F.col("larger") < minimum))
+        .select(*keys)
+    )
+    near_boundaries = matches.withColumn("slot", schedule.slot()).withColumn("boundary", sides)
+    span = (
+        Window.partitionBy(*keys)
+        .orderBy(F.unix_micros("event_time"))
+        .rangeBetween(0, micros(schedule.bucket) - 1)
+    )
+    spans = lookup(near_boundaries, suspects, keys, "left_semi").withColumns(
+        {"events": F.count("*").over(span), "last_event": F.max("event_time").over(span)}
+    )
+    fullest = top_per_group(spans, keys, [F.desc("events"), "event_time"], 1)
+    return fullest.where(F.col("events") >= minimum).select(
+        "rule_name",
+        "severity",
+        "user_name",
+        "boundary",
+        F.col("event_time").alias("first_event"),
+        "last_event",
+        "events",
+    )
+
+
 def alert_cases(alerts: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
     """One case per chain of a user's alerts whose windows overlap or touch."""
     return (

@@ -64,7 +64,7 @@ def sensitive_object_anomaly(
             horizon,
         )
         .select(*SUBJECT_COLUMNS)
-        .withColumns(SENSITIVE_OBJECT_ANOMALY.verdict())
+        .transform(SENSITIVE_OBJECT_ANOMALY.report)
     )
 
 
@@ -77,7 +77,7 @@ def admin_unusual_objects(
         with_profile(_not_in_baseline(watched, watched, horizon), profiles)
         .where(is_administrator(policy))
         .select(*SUBJECT_COLUMNS)
-        .withColumns(ADMIN_UNUSUAL_OBJECTS.verdict())
+        .transform(ADMIN_UNUSUAL_OBJECTS.report)
     )
 
 

@@ -61,16 +61,25 @@ def failed_login_bursts(
 ) -> DataFrame:
     """Buckets in which a user failed to log in to one database at least ``minimum`` times."""
     keys = ["event_time", "user_name", "database_name"]
-    failures = events.where(is_failed_login(policy)).withColumn("event_time", bucket_start(bucket))
+    messages = (
+        events.where(is_failed_login(policy))
+        .withColumn("event_time", bucket_start(bucket))
+        .groupBy(*keys, "statement")
+        .count()
+    )
+    copies = F.array_repeat("statement", F.least("count", F.lit(samples)).cast("int"))
+    sample = F.slice(F.sort_array(F.flatten(F.collect_list(copies))), 1, samples)
     sampled = (
-        top_per_group(failures, keys, ["statement"], samples)
+        top_per_group(messages, keys, ["statement"], samples)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("statement")).alias("sample_statements"))
+        .agg(sample.alias("sample_statements"))
     )
     return (
-        _count(failures, keys, "failed_logins", minimum)
+        messages.groupBy(*keys)
+        .agg(F.sum("count").alias("failed_logins"))
+        .where(F.col("failed_logins") >= minimum)
         .join(sampled, keys)
-        .withColumns(FAILED_LOGIN_BURSTS.verdict())
+        .transform(FAILED_LOGIN_BURSTS.report)
     )
 
 
@@ -110,7 +119,7 @@ def object_enumeration(
             limit=15,
         )
         .where(F.col("distinct_objects") >= minimum)
-        .withColumns(OBJECT_ENUMERATION.verdict(F.col("distinct_objects")))
+        .transform(OBJECT_ENUMERATION.report, bonus=F.col("distinct_objects"))
     )
 
 
@@ -127,7 +136,7 @@ def vip_field_spikes(
         .groupBy("event_time", "user_name", "database_name", "object_name")
         .agg(F.count("*").alias("hits"), F.min("statement").alias("statement"))
         .where(F.col("hits") >= minimum)
-        .withColumns(VIP_FIELD_SPIKES.verdict(F.col("hits")))
+        .transform(VIP_FIELD_SPIKES.report, bonus=F.col("hits"))
     )
 
 

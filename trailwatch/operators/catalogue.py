@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch.functions.columns import fill_in
+from trailwatch.functions.signals import is_failed_login, touches
 from trailwatch.functions.times import Horizon, utc_date
 from trailwatch.operators import baselines, bursts, rules, series, watchlists
-from trailwatch.operators.findings import SUBJECT_COLUMNS, VERDICT_COLUMNS, Detector
-from trailwatch.operators.grouping import top_per_group
+from trailwatch.operators.findings import (
+    BEHAVIOUR_LAYER,
+    RULE_LAYER,
+    SUBJECT_COLUMNS,
+    VERDICT_COLUMNS,
+)
+from trailwatch.operators.grouping import top_per_group, union_all
 from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.sources.scratch import materialize
 
 FINDING_COLUMNS = ("detector", "layer", *SUBJECT_COLUMNS, *VERDICT_COLUMNS)
 
@@ -39,28 +45,41 @@ def all_findings(
     """Every finding of every detector, with ``FINDING_COLUMNS``. One event can give several.
 
     A finding about a time bucket has no ``record_id``, and holds its samples as a JSON array.
+
+    Statements are read twice: once by all nine row detectors together, and once to set aside the
+    small share of the events that five more detectors look at.
     """
+    is_watched = (
+        is_failed_login(policy)
+        | touches([*policy.customer_objects, *policy.unusual_for_admins])
+        | watchlists.may_touch(forbidden, "forbidden_term")
+    )
+    watched = materialize(events.where(is_watched).select(*SUBJECT_COLUMNS, "action_name"))
     horizon = Horizon(as_of)
-    logins = bursts.failed_login_bursts(events, policy)
+    logins = bursts.failed_login_bursts(watched, policy)
     tours = bursts.object_enumeration(events)
     separate = {
-        bursts.FAILED_LOGIN_BURSTS: logins.withColumn("statement", F.to_json("sample_statements")),
         bursts.OBJECT_ENUMERATION: tours.withColumn("object_name", F.to_json("objects")),
-        bursts.VIP_FIELD_SPIKES: bursts.vip_field_spikes(events, policy),
         series.QUERY_VOLUME_ANOMALY: series.query_volume_anomaly(events, as_of, policy),
+        bursts.FAILED_LOGIN_BURSTS: logins.withColumn("statement", F.to_json("sample_statements")),
+        bursts.VIP_FIELD_SPIKES: bursts.vip_field_spikes(watched, policy),
         baselines.SENSITIVE_OBJECT_ANOMALY: baselines.sensitive_object_anomaly(
-            events, horizon, policy
+            watched, horizon, policy
         ),
         baselines.ADMIN_UNUSUAL_OBJECTS: baselines.admin_unusual_objects(
-            events, profiles, horizon, policy
+            watched, profiles, horizon, policy
+        ),
+        watchlists.CROSS_DOMAIN_ACCESS: watchlists.cross_domain_access(
+            watched, profiles, forbidden
         ),
-        watchlists.CROSS_DOMAIN_ACCESS: watchlists.cross_domain_access(events, profiles, forbidden),
     }
-    return reduce(
-        DataFrame.unionByName,
-        (_as_findings(found, detector) for detector, found in separate.items()),
-        rules.row_findings(events, rules.ROW_DETECTORS, profiles, policy).select(*FINDING_COLUMNS),
-    )
+    row_findings = rules.row_findings(events, rules.ROW_DETECTORS, profiles, policy)
+    named = (found.withColumn("detector", F.lit(each.name)) for each, found in separate.items())
+    findings = union_all([row_findings, *named])
+    detectors = (*rules.ROW_DETECTORS, *separate)
+    fixed_rules = [each.name for each in detectors if each.layer == RULE_LAYER]
+    layer = F.when(F.col("detector").isin(fixed_rules), RULE_LAYER).otherwise(BEHAVIOUR_LAYER)
+    return findings.withColumn("layer", layer).select(*FINDING_COLUMNS).fillna("")
 
 
 def daily_risk_ranking(findings: DataFrame, limit: int = 5) -> DataFrame:
@@ -115,17 +134,6 @@ def investigation_notes(findings: DataFrame) -> DataFrame:
     )
 
 
-def _as_findings(found: DataFrame, detector: Detector) -> DataFrame:
-    stand_ins = {
-        "detector": F.lit(detector.name),
-        "layer": F.lit(detector.layer),
-        "record_id": F.lit(None).cast("long"),
-    }
-    absent = [name for name in FINDING_COLUMNS if name not in found.columns]
-    completed = found.withColumns({name: stand_ins.get(name, F.lit("")) for name in absent})
-    return completed.select(*FINDING_COLUMNS)
-
-
 def _with_single_objects(findings: DataFrame) -> DataFrame:
     """The findings with ``object_name`` blanked where it holds a list of objects."""
     is_list = F.col("detector") == bursts.OBJECT_ENUMERATION.name

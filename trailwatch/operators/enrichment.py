@@ -16,6 +16,8 @@ from trailwatch.functions.signals import (
     NO_DETECTION,
     is_after_hours,
     is_break_glass,
+    is_suspicious_delete,
+    mentions,
     says,
     statement_keywords,
     touches,
@@ -44,6 +46,8 @@ UNIFIED_COLUMNS = (
     "raw_record",
 )
 
+CHANGE_CATEGORIES = ("PermissionChange", "SchemaChange")
+
 # The phrase for each flag, in the order in which an explanation lists them.
 _PHRASES = {
     "is_privileged_user": "privileged user",
@@ -109,22 +113,24 @@ def flag_new_object(flagged: DataFrame, baseline: DataFrame) -> DataFrame:
     )
 
 
-def classify_risk(flagged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Add ``risk_category``: the first that applies. Needs only ``flag_content``."""
+def leading_categories(policy: Policy) -> list[tuple[Column, str]]:
+    """The categories that outrank all others, in order. They need only the ``keywords``."""
+    permissions = has_term("action_name", policy.permission_actions)
+    structure = has_term("action_name", policy.schema_actions)
+    return [
+        (says(policy.permission_keywords) | permissions, "PermissionChange"),
+        (is_break_glass(policy), "BreakGlass"),
+        (says(policy.schema_keywords) | structure, "SchemaChange"),
+    ]
 
-    def action_has(terms: Sequence[str]) -> Column:
-        return has_term("action_name", terms)
 
+def classify_risk(flagged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Add ``risk_category``: the first that applies. Needs only ``flag_content``."""
     ladder = [
-        (
-            says(policy.permission_keywords) | action_has(policy.permission_actions),
-            "PermissionChange",
-        ),
-        (F.col("is_break_glass"), "BreakGlass"),
-        (says(policy.schema_keywords) | action_has(policy.schema_actions), "SchemaChange"),
+        *leading_categories(policy),
         (F.col("is_sensitive_object"), "SensitiveDataAccess"),
         (says(policy.modification_keywords), "DataModification"),
-        (action_has(["LOGIN"]) | has_term("statement", ["LOGIN"]), "Authentication"),
+        (mentions(["LOGIN"]), "Authentication"),
     ]
     return flagged.withColumn("risk_category", first_match(ladder, "Normal"))
 
@@ -139,11 +145,7 @@ def severe_detections(policy: Policy) -> list[tuple[Column, str]]:
             "DBA after-hours sensitive access",
         ),
         (has_role(policy.front_line_roles) & sensitive, "Normal user accessing sensitive table"),
-        (
-            has_term("object_name", policy.financial_objects)
-            & has_term("statement", policy.delete_keywords),
-            "Suspicious DELETE on financial object",
-        ),
+        (is_suspicious_delete(policy), "Suspicious DELETE on financial object"),
     ]
 
 

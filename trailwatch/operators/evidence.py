@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from trailwatch.functions.columns import first_match
 from trailwatch.functions.documents import json_object
-from trailwatch.functions.matching import has_term
+from trailwatch.functions.matching import has_keyword, has_term
 from trailwatch.functions.signals import (
     NO_DETECTION,
     is_break_glass,
+    is_suspicious_delete,
     newest_first,
     reads_customer_data,
     says,
@@ -42,48 +44,44 @@ def excerpt(length: int = _EXCERPT_CHARS) -> Column:
     return F.substring("statement", 1, length).alias("statement")
 
 
-def quick_scores(profiled: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Label and score events that carry a role and a privilege, with no need for a baseline."""
-    sensitive = F.col("is_sensitive_object")
+def evidence_candidates(
+    events: DataFrame, profiles: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The last day's noteworthy events as ``EVIDENCE_FIELDS``, scored without any baseline."""
+    is_noteworthy = (
+        is_break_glass(policy)
+        | touches(policy.restricted_objects)
+        | has_keyword("statement", [*policy.evidence_keywords, *policy.grant_keywords])
+        | is_suspicious_delete(policy)
+    )
     grants = says(policy.grant_keywords)
     detections = [
         *severe_detections(policy),
         (grants, "Permission escalation"),
         (F.col("is_high_risk_statement"), "High-risk statement"),
-        (sensitive, "Sensitive object access"),
     ]
     categories = [
         (grants | says(policy.revoke_keywords), "PermissionChange"),
         (F.col("is_break_glass"), "BreakGlass"),
-        (sensitive, "SensitiveDataAccess"),
+        (F.col("is_sensitive_object"), "SensitiveDataAccess"),
         (says(policy.modification_keywords), "DataModification"),
     ]
-    labelled = (
-        flag_content(profiled, policy)
-        .withColumns(
-            {
-                "is_sensitive_object": touches(policy.restricted_objects),
-                "is_high_risk_statement": says(policy.evidence_keywords),
-            }
-        )
-        .withColumns(
-            {
-                "detection_name": first_match(detections, NO_DETECTION),
-                "risk_category": first_match(categories, "Normal"),
-            }
-        )
+    narrower = replace(
+        policy,
+        sensitive_objects=policy.restricted_objects,
+        high_risk_keywords=policy.evidence_keywords,
     )
-    return score_events(labelled, policy, ["is_outside_expected_role", "is_new_object_for_user"])
-
-
-def evidence_candidates(
-    events: DataFrame, profiles: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """The last day's events to which ``quick_scores`` gives a detection, as ``EVIDENCE_FIELDS``."""
     return (
-        quick_scores(with_profile(events.where(within(DAY, as_of)), profiles), policy)
-        .where(F.col("detection_name") != NO_DETECTION)
-        .select(*EVENT_FIELDS, excerpt(), *LABEL_FIELDS)
+        flag_content(events.where(within(DAY, as_of) & is_noteworthy), narrower)
+        .transform(with_profile, profiles)
+        .transform(score_events, policy, ["is_outside_expected_role", "is_new_object_for_user"])
+        .select(
+            *EVENT_FIELDS,
+            excerpt(),
+            first_match(categories, "Normal").alias("risk_category"),
+            first_match(detections, "Sensitive object access").alias("detection_name"),
+            "anomaly_score",
+        )
     )
 
 

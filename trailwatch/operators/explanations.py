@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from trailwatch import models
-from trailwatch.functions.columns import fill_in, switch, text_or_empty
+from trailwatch.functions.columns import ColumnOrName, fill_in, switch, text_or_empty
+from trailwatch.functions.documents import json_object
 from trailwatch.functions.matching import has_term
 from trailwatch.functions.signals import is_after_hours, is_anomaly, is_break_glass
 from trailwatch.functions.times import MINUTE, bucket_start
@@ -46,6 +48,7 @@ _TASKS = {
     "diagnosis": "Explain this event, and name the one detection that fits it best out of: "
     + "; ".join(DIAGNOSES),
 }
+_REPLY = pa.struct({"attempts": pa.int32(), "answer": pa.string(), "error_text": pa.string()})
 _MAX_TOKENS = 900
 _SHORTER = {"narrative": 700}
 
@@ -70,10 +73,10 @@ def call_model(
     action on the result calls the model anew, so store it and read it back.
     """
 
-    @F.pandas_udf("attempts int, answer string, error_text string")
-    def replies(requests: pd.DataFrame) -> pd.DataFrame:
-        answered = [models.ask(model, models.Request(**row)) for row in requests.to_dict("records")]
-        return pd.DataFrame(answered, columns=models.Reply._fields)
+    @F.arrow_udf(from_arrow_type(_REPLY))
+    def replies(requests: pa.Array) -> pa.Array:
+        answered = [models.ask(model, models.Request(**row)) for row in requests.to_pylist()]
+        return pa.array(answered, _REPLY)
 
     request = F.struct(*(name for name in models.Request._fields if name != "attempt"))
     tasks = concurrency or prompts.sparkSession.sparkContext.defaultParallelism
@@ -91,14 +94,15 @@ def check_citations(answers: DataFrame) -> DataFrame:
     """
     cited = F.regexp_extract_all(text_or_empty("answer"), F.lit(r"(?i)\brecord\s+(-?\d+)"), 1)
     supplied = F.from_json("bundle", "array<struct<record_id: string>>")["record_id"]
+    is_grounded = (F.size("cited_records") > 0) & (F.size("invented_records") == 0)
     return (
         answers.withColumn("cited_records", F.array_distinct(cited))
         .withColumn("invented_records", F.array_except("cited_records", supplied))
-        .withColumn("is_grounded", (F.size("cited_records") > 0) & (F.size("invented_records") == 0))
+        .withColumn("is_grounded", is_grounded)
     )
 
 
-def mask_literals(statement: str = "statement") -> Column:
+def mask_literals(statement: ColumnOrName = "statement") -> Column:
     """The statement with quoted text and long numbers hidden, since they can be customer data."""
     unquoted = F.regexp_replace(statement, r"'(?:[^']++|'')*+(?:'|\z)", "'?'")
     return F.regexp_replace(unquoted, r"(?<!\w)\d{5,}+(?!\w)", "?")
@@ -129,25 +133,26 @@ def blind_cases(labelled: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
         .agg(F.count("*").alias("events_in_5_minutes"), F.bool_or(is_anomaly()).alias("wanted"))
         .where("wanted")
     )
-    context = {
-        "action_name": F.col("action_name"),
-        "statement": excerpt(),
-        "is_privileged_user": F.col("is_privileged_user"),
-        "is_after_hours": is_after_hours(policy),
-        "is_break_glass": is_break_glass(policy),
-        "events_in_5_minutes": F.col("events_in_5_minutes"),
-    }
-    cases = lookup(events.where(is_anomaly()), pace, ["user_name", "bucket"]).select(
-        F.lit("diagnosis").alias("kind"),
-        fill_in("Event {record_id}").alias("subject"),
-        F.col("detection_name").alias("known_detection"),
-        "anomaly_score",
+    shown = json_object(
         *EVENT_FIELDS,
-        *(value.alias(name) for name, value in context.items()),
+        "action_name",
+        mask_literals(excerpt()).alias("statement"),
+        "is_privileged_user",
+        is_after_hours(policy).alias("is_after_hours"),
+        is_break_glass(policy).alias("is_break_glass"),
+        "events_in_5_minutes",
+    )
+    return (
+        lookup(events.where(is_anomaly()), pace, ["user_name", "bucket"])
+        .select(
+            F.lit("diagnosis").alias("kind"),
+            fill_in("Event {record_id}").alias("subject"),
+            F.col("detection_name").alias("known_detection"),
+            F.lit(1).alias("total_rows"),
+            fill_in("[{item}]", item=shown).alias("bundle"),
+        )
+        .distinct()
     )
-    masked = cases.withColumn("statement", mask_literals()).distinct()
-    keys = ["kind", "subject", "known_detection"]
-    return evidence_bundles(masked, keys, fields=[*EVENT_FIELDS, *context])
 
 
 def grade_diagnoses(answers: DataFrame) -> DataFrame:
@@ -176,5 +181,5 @@ def flag_drift(grades: DataFrame, earlier: DataFrame | None, tolerance: float =
     """Mark the detections whose agreement fell by more than the tolerance since earlier grades."""
     earlier = grades.limit(0) if earlier is None else earlier
     before = earlier.select("known_detection", F.col("agreement").alias("earlier_agreement"))
-    fall = F.zeroifnull(F.col("earlier_agreement") - F.col("agreement"))
-    return grades.join(before, "known_detection", "left").withColumn("has_drifted", fall > tolerance)
+    has_fallen = F.zeroifnull(F.col("earlier_agreement") - F.col("agreement")) > tolerance
+    return grades.join(before, "known_detection", "left").withColumn("has_drifted", has_fallen)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch.functions.columns import fill_in
@@ -48,12 +49,18 @@ class Detector:
             return F.lit(self.base_score)
         return F.least(bonus + self.base_score, F.lit(_MAX_SCORE)).cast("int")
 
-    def verdict(self, bonus: Column | None = None) -> dict[str, Column]:
-        """The ``VERDICT_COLUMNS``, for ``withColumns``."""
-        return {
-            "detection_name": F.lit(self.detection_name),
-            "risk_category": F.lit(self.risk_category),
-            "anomaly_score": self.score(bonus),
-            "reason": fill_in(self.reason),
-            "recommended_action": F.lit(self.recommended_action),
-        }
+    def verdict(self, bonus: Column | None = None) -> Column:
+        """The ``VERDICT_COLUMNS`` as one struct."""
+        values = (
+            F.lit(self.detection_name),
+            F.lit(self.risk_category),
+            self.score(bonus),
+            fill_in(self.reason),
+            F.lit(self.recommended_action),
+        )
+        return F.named_struct(*chain.from_iterable(zip(map(F.lit, VERDICT_COLUMNS), values)))
+
+    def report(self, rows: DataFrame, bonus: Column | None = None) -> DataFrame:
+        """The rows as findings, with the ``VERDICT_COLUMNS`` added."""
+        judged = rows.withColumn("verdict", self.verdict(bonus))
+        return judged.select("*", "verdict.*").drop("verdict")

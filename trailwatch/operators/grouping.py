@@ -1,8 +1,9 @@
-"""Groupings that stay within bounds when one group holds a large share of the rows."""
+"""Grouping, ranking and stacking rows, within bounds even if one group holds a large share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,5 +68,10 @@ def tag_rows(rows: DataFrame, tests: Mapping[str, Column], tag_as: str) -> DataF
     return rows.select(F.explode(tags).alias(tag_as), "*").where(F.isnotnull(tag_as))
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, matched by column name. Columns that a table lacks are null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def _smallest(values: Column, limit: int) -> Column:
     return F.slice(F.sort_array(values), 1, limit)

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from trailwatch.functions.matching import has_keyword, has_term
 from trailwatch.functions.signals import newest_first, worst_first
 from trailwatch.functions.times import Horizon, instant
-from trailwatch.operators.grouping import count_and_list, tag_rows
+from trailwatch.operators.enrichment import CHANGE_CATEGORIES
+from trailwatch.operators.grouping import count_and_list, tag_rows, union_all
 from trailwatch.operators.profiles import has_role, is_outside_scope, with_profile
 from trailwatch.policy import DEFAULT_POLICY, Policy
 
-CHANGE_CATEGORIES = ("PermissionChange", "SchemaChange")
-
 _ORDERS = {"time": newest_first, "score": worst_first}
 
 
@@ -117,8 +116,8 @@ class Search:
     order: Literal["time", "score"] | None = None
     limit: int | None = None
 
-    def test(self) -> Column:
-        """All filters as one condition."""
+    def event_test(self) -> Column:
+        """The filters that need no labels, and so can be applied before enrichment."""
         tests = []
         if self.after is not None:
             tests.append(F.col("event_time") > instant(self.after))
@@ -126,8 +125,6 @@ class Search:
             tests.append(F.col("event_time") <= instant(self.until))
         if self.users is not None:
             tests.append(F.col("user_name").isin(list(self.users)))
-        if self.detections is not None:
-            tests.append(F.col("detection_name").isin(list(self.detections)))
         tests += [has_term(name, terms) for name, terms in self.terms]
         if self.keywords is not None:
             tests.append(has_keyword("statement", self.keywords))
@@ -138,20 +135,17 @@ class Search:
 
 def search_events(events: DataFrame, search: Search) -> DataFrame:
     """The events that the search finds, in its order and up to its limit."""
-    found = events.where(search.test())
+    found = events.where(search.event_test())
+    if search.detections is not None:
+        found = found.where(F.col("detection_name").isin(list(search.detections)))
     if search.order or search.limit is not None:
         found = found.orderBy(*_ORDERS[search.order or "time"]())
     return found if search.limit is None else found.limit(search.limit)
 
 
 def run_searches(events: DataFrame, searches: Mapping[str, Search]) -> DataFrame:
-    """The results of several searches, named in ``search_name``. Unlimited ones share a scan."""
-    unlimited = {name: each.test() for name, each in searches.items() if each.limit is None}
-    results = [
+    """The results of several searches, named in ``search_name``."""
+    return union_all(
         search_events(events, search).select(F.lit(name).alias("search_name"), "*")
         for name, search in searches.items()
-        if name not in unlimited
-    ]
-    if unlimited:
-        results.append(tag_rows(events, unlimited, "search_name"))
-    return reduce(DataFrame.unionByName, results)
+    )

@@ -35,7 +35,7 @@ def event_features(
     """
     label = F.col("detection_name") if "detection_name" in events.columns else F.lit("")
     is_anomaly = first_match([(label == NO_DETECTION, False), (label != "", True)])
-    signals = (F.coalesce(test, F.lit(False)).alias(name) for name, test in _signals(policy).items())
+    signals = (test.eqNullSafe(True).alias(name) for name, test in _signals(policy).items())
     records = materialize(
         flag_profile(flag_content(events.withColumn("is_anomaly", is_anomaly), policy), profiles)
         .select(*_EVENT_COLUMNS, bucket_start(HOUR).alias("hour"), *signals)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trailwatch.functions.times import utc_date
 from trailwatch.operators.alerts import ALERT_COLUMNS, ALERT_KEY
@@ -14,6 +15,11 @@ from trailwatch.sources.store import StoredTable
 MESSAGE_KEY = (*ALERT_KEY, "address")
 MESSAGE_COLUMNS = (*ALERT_COLUMNS, "address", "route_id", "receiver_name")
 
+_STORED = """
+    rule_name string, severity int, user_name string, window_start timestamp, window_end timestamp,
+    hits bigint, address string, route_id bigint, receiver_name string, alert_date date
+"""
+
 
 def route_alerts(alerts: DataFrame, routes: DataFrame) -> DataFrame:
     """One message per alert and address. Of several routes to an address, the lowest id wins.
@@ -48,14 +54,15 @@ class Outbox:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, "alert_date")
+        self.table.create(StructType.fromDDL(_STORED))
 
     def deliver(self, alerts: DataFrame, routes: DataFrame) -> None:
         """Add the messages that the outbox lacks. Only the days of these alerts are looked at."""
-        latest = alerts.groupBy(*ALERT_COLUMNS[:-1]).agg(F.max("hits").alias("hits"))
+        each_once = alerts.groupBy(*ALERT_KEY, "severity", "window_end")
+        delivery = materialize(each_once.agg(F.max("hits").alias("hits")))
         day = utc_date("window_start").alias("alert_date")
-        delivery = materialize(latest)
         messages = route_alerts(delivery, routes)
-        if self.table.exists():
+        if self.table.partitions():
             earlier = self.table.read(self.table.partitions_in(delivery.select(day)))
             messages = messages.join(earlier, list(MESSAGE_KEY), "left_anti")
         self.table.append(messages.select(*MESSAGE_COLUMNS, day))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trailwatch.functions.columns import ColumnOrName, column, switch
 from trailwatch.functions.matching import has_term
-from trailwatch.functions.signals import is_anomaly, is_break_glass
+from trailwatch.functions.signals import is_anomaly, is_break_glass, mentions
 from trailwatch.functions.times import MINUTE, bucket_start, utc_date, utc_day_of_week, utc_hour
 from trailwatch.operators.grouping import tag_rows, top_per_group
 from trailwatch.operators.profiles import user_class, with_profile
@@ -50,9 +50,7 @@ def dashboard_panels() -> dict[str, Panel]:
     target = {"object_name": "object_name"}
     quarter_hour = {"bucket_start": bucket_start(15 * MINUTE)}
     privileged = F.col("is_privileged_user")
-    failed_login = (F.col("risk_category") == "Authentication") & (
-        has_term("action_name", ["FAILED"]) | has_term("statement", ["FAILED"])
-    )
+    failed_login = (F.col("risk_category") == "Authentication") & mentions(["FAILED"])
     return {
         "timeline": Panel(quarter_hour),
         "sources": Panel({"source_type": "source_type"}),

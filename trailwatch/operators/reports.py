@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailwatch.functions.columns import first_match
 from trailwatch.functions.matching import has_term
 from trailwatch.functions.signals import (
     is_anomaly,
@@ -19,22 +20,27 @@ from trailwatch.functions.signals import (
     says,
     worst_first,
 )
-from trailwatch.operators.enrichment import classify_risk, flag_content
+from trailwatch.operators.enrichment import (
+    CHANGE_CATEGORIES,
+    classify_risk,
+    flag_content,
+    leading_categories,
+)
 from trailwatch.operators.findings import SUBJECT_COLUMNS
-from trailwatch.operators.grouping import tag_rows
-from trailwatch.operators.hunting import CHANGE_CATEGORIES
 from trailwatch.operators.profiles import user_class, with_profile
+from trailwatch.operators.rules import Rule, match_rules
 from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.sources.scratch import materialize
+
+_HIGH_RISK = Rule(
+    lambda policy: first_match(leading_categories(policy)).isin(*CHANGE_CATEGORIES)
+    | (says(policy.delete_keywords) & has_term("object_name", policy.financial_objects))
+)
 
 
 def high_risk_log(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """All permission changes, schema changes and deletes on financial tables."""
-    is_listed = F.col("risk_category").isin(*CHANGE_CATEGORIES) | (
-        says(policy.delete_keywords) & has_term("object_name", policy.financial_objects)
-    )
-    # Unlike a filter, a tag is not pushed below the flags, where each use would search anew.
-    classified = classify_risk(flag_content(events, policy), policy)
-    return tag_rows(classified, {"listed": is_listed}, "tag").select(
+    return match_rules(events, {"high_risk": _HIGH_RISK}, policy=policy).select(
         "record_id",
         "event_time",
         "source_type",
@@ -50,7 +56,8 @@ def review_table(
     events: DataFrame, profiles: DataFrame, policy: Policy = DEFAULT_POLICY, limit: int = 500
 ) -> DataFrame:
     """The newest events, each with a ``verdict``. Only these few are flagged and classified."""
-    newest = events.orderBy(*newest_first()).limit(limit)
+    # Left in one plan, the flags would sink below the limit and turn the top-k into a full sort.
+    newest = materialize(events.drop("raw_record").orderBy(*newest_first()).limit(limit))
     is_routine = (F.col("risk_category") == "Normal") & ~F.col("is_after_hours")
     return (
         with_profile(classify_risk(flag_content(newest, policy), policy), profiles)
@@ -69,6 +76,7 @@ def review_table(
             "statement",
         )
         .orderBy(*newest_first())
+        .limit(limit)
     )
 
 
@@ -90,10 +98,9 @@ def filter_options(history: DataFrame) -> DataFrame:
 
 def user_activity_ranking(events: DataFrame, profiles: DataFrame, limit: int = 20) -> DataFrame:
     """The busiest named users, with their breadth of objects and their class."""
-    totals = (
-        events.where(F.col("user_name") != "")
-        .groupBy("user_name")
-        .agg(F.count("*").alias("events"), F.count_distinct("object_name").alias("distinct_objects"))
+    by_user = events.where(F.col("user_name") != "").groupBy("user_name")
+    totals = by_user.agg(
+        F.count("*").alias("events"), F.count_distinct("object_name").alias("distinct_objects")
     )
     return (
         with_profile(totals, profiles)

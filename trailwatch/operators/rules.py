@@ -23,7 +23,6 @@ from trailwatch.operators.findings import (
     BEHAVIOUR_LAYER,
     RULE_LAYER,
     SUBJECT_COLUMNS,
-    VERDICT_COLUMNS,
     Detector,
 )
 from trailwatch.operators.grouping import tag_rows
@@ -79,19 +78,14 @@ def row_findings(
     profiles: DataFrame | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """One finding per event and detector that it sets off, with its ``detector`` and ``layer``."""
+    """One finding per event and detector that it sets off, named in ``detector``."""
     hits = match_rules(events, {each.name: each.rule for each in detectors}, profiles, policy)
     details = {name: value for each in detectors for name, value in each.details().items()}
-    verdicts = {each.name: each.verdict() for each in detectors}
-    return hits.withColumns(details).select(
-        F.col("rule_name").alias("detector"),
-        switch("rule_name", {each.name: each.layer for each in detectors}).alias("layer"),
-        *SUBJECT_COLUMNS,
-        *details,
-        *(
-            switch("rule_name", {name: verdicts[name][part] for name in verdicts}).alias(part)
-            for part in VERDICT_COLUMNS
-        ),
+    verdict = switch("rule_name", {each.name: each.verdict() for each in detectors})
+    return (
+        hits.withColumns(details)
+        .withColumns({"detector": F.col("rule_name"), "verdict": verdict})
+        .select("detector", *SUBJECT_COLUMNS, *details, "verdict.*")
     )
 
 

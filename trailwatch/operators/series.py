@@ -44,6 +44,9 @@ QUERY_VOLUME_ANOMALY = Detector(
 def count_series(events: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
     """For each key with events on the grid, ``counts``: one number per slot, zeros included."""
     slots = events.where(grid.covers()).groupBy(*by, grid.slot().alias("slot")).count()
+    if by:
+        # Series are few bytes but much arithmetic, so they must not be coalesced by size.
+        slots = slots.repartition(events.sparkSession.sparkContext.defaultParallelism, *by)
     counts = using(
         F.map_from_entries(F.collect_list(F.struct("slot", "count"))),
         lambda seen: F.transform(
@@ -88,19 +91,18 @@ def decompose_anomalies(
     else:
         series = series.withColumn("period", F.lit(min(period, points)))
     keys = [name for name in series.columns if name not in ("counts", "total")]
-    counts = F.col("counts")
+    counts, fit = F.col("counts"), _TRENDS[trend]
 
     baselines = using(
         _season(points),
-        lambda season: vectors.add(season, _TRENDS[trend](vectors.subtract(counts, season), points)),
+        lambda season: vectors.add(season, fit(vectors.subtract(counts, season), points)),
     )
     residuals = vectors.subtract(counts, F.col("baselines"))
+    each_point = F.posexplode(F.arrays_zip("counts", "baselines")).alias("slot", "point")
     slots = (
         series.withColumn("baselines", baselines)
         .withColumn("fences", F.array(*(vectors.quantile(residuals, share) for share in _FENCES)))
-        .select(
-            *keys, "fences", F.posexplode(F.arrays_zip("counts", "baselines")).alias("slot", "point")
-        )
+        .select(*keys, "fences", each_point)
     )
 
     low, high = F.col("fences")[0], F.col("fences")[1]
@@ -173,7 +175,7 @@ def query_volume_anomaly(
             "score",
             summary.alias("statement"),
         )
-        .withColumns(QUERY_VOLUME_ANOMALY.verdict(10 * F.col("score")))
+        .transform(QUERY_VOLUME_ANOMALY.report, bonus=10 * F.col("score"))
     )
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailwatch.functions.times import utc_week_start
+from trailwatch.functions.times import micros, utc_date, utc_week_start
 from trailwatch.operators.bursts import QUERY_SPIKE_MINIMUM, query_volume_spikes
 from trailwatch.operators.enrichment import enrich
+from trailwatch.operators.grouping import union_all
 from trailwatch.operators.profiles import with_profile
 from trailwatch.policy import DEFAULT_POLICY, Policy
 
@@ -25,7 +29,6 @@ def role_volume_thresholds(
 ) -> DataFrame:
     """Per role, quantiles of its users' five-minute query counts, and how often they alert."""
     count = F.col("query_count")
-    quantiles = F.percentile_approx(count, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         with_profile(query_volume_spikes(events, policy, minimum=1), profiles)
         .where(F.isnotnull("role_name"))
@@ -34,7 +37,7 @@ def role_volume_thresholds(
             F.count("*").alias("buckets"),
             F.count_if(count >= threshold).alias("alerting_buckets"),
             F.max(count).alias("max_count"),
-            *(quantiles[i].alias(name) for i, name in enumerate(_QUANTILES)),
+            *(value.alias(name) for name, value in _quantiles(count).items()),
         )
     )
 
@@ -70,6 +73,27 @@ def approx_object_audience(events: DataFrame) -> DataFrame:
     )
 
 
+def feed_delays(feeds: Mapping[str, DataFrame], allowed: timedelta) -> DataFrame:
+    """Per raw feed and day, how long its rows took to arrive, and how many took too long.
+
+    An early row arrived before its own time, which points to a clock that is wrong.
+    """
+    waited = F.unix_micros("received_at") - F.unix_micros("time_generated")
+    delay = F.col("delay")
+    return (
+        union_all(feed.withColumn("feed", F.lit(name)) for name, feed in feeds.items())
+        .withColumn("delay", waited / micros(timedelta(seconds=1)))
+        .groupBy("feed", utc_date("time_generated").alias("event_date"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(delay < 0).alias("early_rows"),
+            F.count_if(delay > allowed.total_seconds()).alias("late_rows"),
+            F.max(delay).alias("max_seconds"),
+            *(value.alias(f"{name}_seconds") for name, value in _quantiles(delay).items()),
+        )
+    )
+
+
 def stored_label_drift(
     labelled: DataFrame, profiles: DataFrame, baseline: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -86,3 +110,8 @@ def stored_label_drift(
             F.avg("anomaly_score").alias("mean_computed_score"),
         )
     )
+
+
+def _quantiles(values: Column) -> dict[str, Column]:
+    estimates = F.percentile_approx(values, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    return {name: estimates[i] for i, name in enumerate(_QUANTILES)}

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch.functions.matching import first_word, term_pattern, words
-from trailwatch.functions.signals import is_after_hours
+from trailwatch.functions.signals import is_after_hours, touches
 from trailwatch.operators.findings import BEHAVIOUR_LAYER, SUBJECT_COLUMNS, Detector
 from trailwatch.operators.joins import lookup
 from trailwatch.operators.profiles import with_profile
 from trailwatch.policy import DEFAULT_POLICY, Policy
 
+_MAX_TERMS_IN_PATTERN = 200
+
 CROSS_DOMAIN_ACCESS = Detector(
     name="cross_domain_access",
     layer=BEHAVIOUR_LAYER,
@@ -23,14 +25,24 @@ CROSS_DOMAIN_ACCESS = Detector(
 )
 
 
+def may_touch(table: DataFrame, term: str) -> Column:
+    """A quick test that every event with one of the table's terms passes.
+
+    It spares a join most events. If the table is too long for one pattern, all events pass.
+    """
+    terms = [text for (text,) in table.select(term).take(_MAX_TERMS_IN_PATTERN + 1)]
+    return touches(terms) if len(terms) <= _MAX_TERMS_IN_PATTERN else F.lit(True)
+
+
 def cross_domain_access(events: DataFrame, profiles: DataFrame, forbidden: DataFrame) -> DataFrame:
     """One finding per event and row of ``forbidden`` that bars the user's role from its term."""
     terms = _searchable(forbidden, "forbidden_term", "role_name", "term_id", "label")
+    candidates = events.where(may_touch(forbidden, "forbidden_term"))
     return (
-        lookup(with_profile(events, profiles), terms, ["role_name"], "inner")
+        lookup(with_profile(candidates, profiles), terms, ["role_name"], "inner")
         .where(F.lower(_searched_text()).contains(F.col("word")) & _has_pattern())
         .select(*SUBJECT_COLUMNS, "term_id", "label")
-        .withColumns(CROSS_DOMAIN_ACCESS.verdict())
+        .transform(CROSS_DOMAIN_ACCESS.report)
     )
 
 
@@ -41,7 +53,8 @@ def catalog_exposure(
 
     Events meet catalogue rows through a shared word, so a longer catalogue adds no work per event.
     """
-    event_words = events.withColumn("word", F.explode(words(_searched_text())))
+    candidates = events.where(may_touch(catalog, "object_name"))
+    event_words = candidates.withColumn("word", F.explode(words(_searched_text())))
     per_user = (
         lookup(event_words, _searchable(catalog, "object_name", "catalog_id"), ["word"], "inner")
         .where(_has_pattern())

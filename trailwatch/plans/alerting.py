@@ -99,3 +99,12 @@ def alerts_missed_by_delay(
     inputs = Inputs(spark, data_dir)
     events = feeds.structured_events(inputs.read(schemas.DB_AUDIT_LOG), keep=["received_at"])
     return alerts.missed_by_delay(alerts.rule_matches(events, inputs.profiles, policy=policy))
+
+
+def alerts_missed_by_bucketing(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Find the bursts that the counting rules miss because a bucket boundary splits them."""
+    events = Inputs(spark, data_dir).structured
+    matches = alerts.rule_matches(events, None, alerts.COUNTING_RULES, policy)
+    return alerts.missed_by_bucketing(matches)

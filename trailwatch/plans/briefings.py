@@ -155,10 +155,11 @@ def explanation_drift_check(
     folder = output_folder(spark, out, "drift_check")
     cases = explanations.blind_cases(Inputs(spark, data_dir).labelled, policy)
     answers = _ask_and_store(cases, model, f"{folder}/answers", concurrency)
-    grades = StoredTable(spark, f"{folder}/grades")
-    earlier = grades.read() if grades.exists() else None
-    grades.replace(explanations.flag_drift(explanations.grade_diagnoses(answers), earlier, tolerance))
-    return grades.read()
+    grades = explanations.grade_diagnoses(answers)
+    table = StoredTable(spark, f"{folder}/grades")
+    earlier = table.read() if table.exists() else None
+    table.replace(explanations.flag_drift(grades, earlier, tolerance))
+    return table.read()
 
 
 def risk_summary_run(

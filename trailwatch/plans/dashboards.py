@@ -34,8 +34,8 @@ def dashboard_refresh(
     """Refresh the dashboard's ten count panels, each stored in a partition of its own."""
     inputs = Inputs(spark, data_dir)
     classified = classify_risk(flag_content(inputs.events, policy), policy)
-    counts = panels.count_panels(with_profile(classified, inputs.profiles), panels.dashboard_panels())
-    ordered = counts.select(
+    profiled = with_profile(classified, inputs.profiles)
+    counts = panels.count_panels(profiled, panels.dashboard_panels()).select(
         "panel",
         "bucket_start",
         "source_type",
@@ -46,7 +46,7 @@ def dashboard_refresh(
         "hour_of_day",
         "events",
     )
-    return _store_panels(ordered, output_folder(spark, out, "dashboard"))
+    return _store_panels(counts, output_folder(spark, out, "dashboard"))
 
 
 def workbook_refresh(
@@ -172,7 +172,7 @@ def catalog_exposure(
 
 
 def _workbook_events(inputs: Inputs, start: datetime) -> DataFrame:
-    live = inputs.structured if inputs.table(schemas.DB_AUDIT_LOG).exists else None
+    live = inputs.structured if inputs.has(schemas.DB_AUDIT_LOG) else None
     return panels.history_with_live(inputs.labelled, live).where(since(start))
 
 

@@ -24,9 +24,13 @@ def all_findings(
     out: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
+    all_feeds: bool = False,
 ) -> DataFrame:
-    """Run all sixteen detections into one stored table, replacing those of the same as-of time."""
-    findings = _findings(Inputs(spark, data_dir), as_of, policy)
+    """Run all sixteen detections into one stored table, replacing those of the same as-of time.
+
+    With ``all_feeds``, the host log and the history are searched too.
+    """
+    findings = _findings(Inputs(spark, data_dir), as_of, policy, all_feeds)
     return _store_run(findings, output_folder(spark, out, "findings"), as_of)
 
 
@@ -261,15 +265,17 @@ def query_volume_anomaly(
     return series.query_volume_anomaly(Inputs(spark, data_dir).structured, as_of, policy)
 
 
-def _findings(inputs: Inputs, as_of: datetime, policy: Policy) -> DataFrame:
+def _findings(
+    inputs: Inputs, as_of: datetime, policy: Policy, all_feeds: bool = False
+) -> DataFrame:
+    events = inputs.events if all_feeds else inputs.structured
     forbidden = inputs.read(schemas.FORBIDDEN_TERMS)
-    return catalogue.all_findings(inputs.structured, inputs.profiles, forbidden, as_of, policy)
+    return catalogue.all_findings(events, inputs.profiles, forbidden, as_of, policy)
 
 
 def _run_row_detector(inputs: Inputs, detector: rules.RowDetector, policy: Policy) -> DataFrame:
     profiles = inputs.profiles if detector.rule.profile_test else None
-    findings = rules.row_findings(inputs.structured, [detector], profiles, policy)
-    return findings.drop("detector", "layer")
+    return rules.row_findings(inputs.structured, [detector], profiles, policy).drop("detector")
 
 
 def _store_run(rows: DataFrame, path: str, as_of: datetime) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailwatch.functions.times import since, utc_date
-from trailwatch.operators import reports
+from trailwatch.functions.times import MINUTE, since, utc_date
+from trailwatch.operators import reports, tuning
 from trailwatch.operators.enrichment import FLAG_COLUMNS, UNIFIED_COLUMNS
 from trailwatch.operators.profiles import policy_rows
 from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs, period_start
@@ -33,6 +33,15 @@ def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_coverage([inputs.table(schema) for schema in _FEEDS])
 
 
+def feed_delays(
+    spark: SparkSession, data_dir: str, *, allowed: timedelta = 5 * MINUTE
+) -> DataFrame:
+    """Measure each day how long the live feeds' rows take to arrive, to set look-backs by."""
+    inputs = Inputs(spark, data_dir)
+    live = (schemas.DB_AUDIT_LOG, schemas.HOST_EVENT_LOG)
+    return tuning.feed_delays({feed.name: inputs.read(feed) for feed in live}, allowed)
+
+
 def structured_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the managed databases' audit feed into the common event schema."""
     return Inputs(spark, data_dir).structured

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trailwatch.functions.times import DAY, HOUR, WEEK, Horizon
 from trailwatch.operators import baselines, bursts, graphs, hunting
-from trailwatch.operators.enrichment import flag_content
+from trailwatch.operators.enrichment import UNIFIED_COLUMNS, flag_content
 from trailwatch.operators.hunting import Search
 from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs
 from trailwatch.policy import DEFAULT_POLICY, Policy
-from trailwatch.sources.scratch import output_folder
+from trailwatch.sources.scratch import materialize, output_folder
 from trailwatch.sources.store import StoredTable
 
 
@@ -41,10 +43,15 @@ def search_events(
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Look events up in the unified table, by your own searches or five everyday ones."""
+    """Look events up in the unified table, by your own searches or five everyday ones.
+
+    The feeds are searched once for all searches, and only what may be a result is enriched.
+    """
     inputs = Inputs(spark, data_dir)
-    enriched = inputs.enriched(inputs.events, as_of, policy)
-    return hunting.run_searches(enriched, searches or _everyday_searches(as_of, policy)).select(
+    searches = searches or _everyday_searches(as_of, policy)
+    candidates = inputs.events.where(reduce(or_, map(Search.event_test, searches.values())))
+    unified = materialize(inputs.enriched(candidates, as_of, policy).select(*UNIFIED_COLUMNS))
+    return hunting.run_searches(unified, searches).select(
         "search_name",
         "record_id",
         "source_type",
@@ -107,7 +114,9 @@ def _everyday_searches(as_of: datetime, policy: Policy) -> dict[str, Search]:
     return {
         "last_hour": Search(after=as_of - HOUR, until=as_of),
         "wire_deletes": Search(terms=[("statement", ["DELETE"]), ("statement", ["WireTransfers"])]),
-        "emergency_week": Search(after=as_of - WEEK, until=as_of, users=policy.break_glass_accounts),
+        "emergency_week": Search(
+            after=as_of - WEEK, until=as_of, users=policy.break_glass_accounts
+        ),
         "sanctions_grants": Search(
             keywords=["GRANT", "REVOKE"], terms=[("statement", ["SanctionsScreening"])]
         ),

@@ -36,6 +36,10 @@ class Inputs:
         """The table of that schema."""
         return InputTable(self._spark, self._data_dir, schema)
 
+    def has(self, schema: schemas.TableSchema) -> bool:
+        """Whether the folder holds the table."""
+        return self.table(schema).exists
+
     def read(self, schema: schemas.TableSchema) -> DataFrame:
         """The rows of a table that must be there."""
         return self.table(schema).read()
@@ -69,9 +73,9 @@ class Inputs:
     def events(self) -> DataFrame:
         """The events of all three feeds, or of those that are present."""
         return feeds.union_events(
-            self.structured if self.table(schemas.DB_AUDIT_LOG).exists else None,
-            self.host if self.table(schemas.HOST_EVENT_LOG).exists else None,
-            feeds.history_events(self.history) if self.table(schemas.AUDIT_HISTORY).exists else None,
+            self.structured if self.has(schemas.DB_AUDIT_LOG) else None,
+            self.host if self.has(schemas.HOST_EVENT_LOG) else None,
+            feeds.history_events(self.history) if self.has(schemas.AUDIT_HISTORY) else None,
         )
 
     @cached_property

@@ -7,6 +7,8 @@ WITH watched AS (
 SELECT record_id, event_time, user_name, object_name, statement
 FROM watched
 ANTI JOIN (
-    SELECT user_name, object_name FROM watched WHERE event_time BETWEEN '2025-01-01' AND '2025-03-30'
+    SELECT user_name, object_name
+    FROM watched
+    WHERE event_time BETWEEN '2025-01-01' AND '2025-03-30'
 ) USING (user_name, object_name)
 WHERE event_time > '2025-03-30' AND event_time <= '2025-04-01'

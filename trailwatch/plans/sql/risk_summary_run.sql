@@ -1,7 +1,8 @@
 -- The evidence for the daily summary, with its worst 20 rows marked.
 SELECT *,
-       row_number() OVER (ORDER BY anomaly_score DESC NULLS LAST, event_time DESC, record_id, origin)
-           <= 20 AS in_report
+       row_number() OVER (
+           ORDER BY anomaly_score DESC NULLS LAST, event_time DESC, record_id, origin
+       ) <= 20 AS in_report
 FROM (
     SELECT 'history' AS origin, record_id, event_time, user_name, database_name, object_name,
            client_ip, left(statement, 300) AS statement, risk_category, detection_name,

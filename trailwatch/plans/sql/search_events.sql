@@ -10,7 +10,8 @@ FROM (
       AND regexp_matches(statement, '(?i)(^|[^a-z0-9])WireTransfers($|[^a-z0-9])')
     UNION ALL
     SELECT 'emergency_week', * FROM unified_audit
-    WHERE event_time > '2025-03-25' AND event_time <= '2025-04-01' AND user_name = 'breakglass_admin'
+    WHERE event_time > '2025-03-25' AND event_time <= '2025-04-01'
+      AND user_name = 'breakglass_admin'
     UNION ALL
     SELECT 'sanctions_grants', * FROM unified_audit
     WHERE regexp_matches(statement, '(?i)\b(GRANT|REVOKE)\b')

@@ -1,0 +1,4 @@
+-- The messages of the alerts whose windows have closed, if the feed comes as one delivery.
+SELECT *
+FROM alert_outbox
+WHERE window_end <= (SELECT max(event_time) FROM structured_events) - INTERVAL 10 MINUTES

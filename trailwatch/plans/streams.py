@@ -10,15 +10,16 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailwatch.functions.times import as_utc
+from trailwatch.functions.times import MINUTE, as_utc
 from trailwatch.operators.alerts import rule_matches
+from trailwatch.operators.outbox import Outbox
 from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources import feeds, schemas
 from trailwatch.sources.event_log import EventLog
 from trailwatch.sources.host_log import host_log_events
 from trailwatch.sources.scratch import output_folder
-from trailwatch.streaming.alerts import AlertStream
+from trailwatch.streaming.alerts import AlertStream, final_alerts, start_deliveries
 from trailwatch.streaming.enumeration import EnumerationStream
 from trailwatch.streaming.ingest import start_ingest
 from trailwatch.streaming.scoring import ScoringStream
@@ -58,6 +59,28 @@ def stream_alerts(
     return stream.read()
 
 
+def stream_alert_outbox(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    every: timedelta | None = None,
+    files_per_batch: int | None = None,
+    lateness: timedelta = 10 * MINUTE,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Put each live alert in the outbox, with its final count, once its window has closed.
+
+    A window closes when the feed has moved ``lateness`` past its end; later rows are not counted.
+    """
+    inputs = Inputs(spark, data_dir)
+    live = _live_events(inputs, files_per_batch)
+    closed = final_alerts(live, inputs.profiles, lateness, policy=policy)
+    outbox = Outbox(spark, output_folder(spark, out, "live_outbox"))
+    start_deliveries(closed, inputs.read(schemas.ALERT_ROUTES), outbox, every).awaitTermination()
+    return outbox.read()
+
+
 def stream_event_scoring(
     spark: SparkSession,
     data_dir: str,

@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column doubles the time that a plan takes to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # ICU's case tables take seconds to load in every executor; the JVM's own do the same job.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,13 @@ class EventLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, "event_date")
 
+    def create(self, events: DataFrame) -> None:
+        """Make the log for events of this shape, so that it can be read before any has come."""
+        self.table.create(_dated(events).schema)
+
     def append(self, events: DataFrame, batch: Batch | None = None) -> None:
         """Store each event under its own day, however late it comes."""
-        self.table.append(events.withColumn("event_date", utc_date()), batch)
+        self.table.append(_dated(events), batch)
 
     def read(self, start: datetime | None = None) -> DataFrame:
         """The events, or those from ``start`` on, for which no earlier day is even listed."""
@@ -38,10 +42,16 @@ class EventLog:
         """
         before = self.table.read()
         cutoff = as_utc(as_of) - retention
-        last_day = str((cutoff - timedelta(microseconds=1)).date())
-        if expiring := [day for day in self.table.partitions() if day <= last_day]:
-            self.table.replace(self.table.read([last_day]).where(since(cutoff)), expiring)
+        first_day = str(cutoff.date())
+        self.table.drop([day for day in self.table.partitions() if day < first_day])
+        straddling = self.table.read([first_day])
+        if cutoff.time() != time.min and not straddling.where(~since(cutoff)).isEmpty():
+            self.table.replace(straddling.where(since(cutoff)), [first_day])
         return before.groupBy("source_type", "event_date").agg(
             F.count_if(since(cutoff)).alias("rows_kept"),
             F.count_if(~since(cutoff)).alias("rows_removed"),
         )
+
+
+def _dated(events: DataFrame) -> DataFrame:
+    return events.withColumn("event_date", utc_date())

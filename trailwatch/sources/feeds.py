@@ -5,30 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailwatch.functions.columns import text_or_empty
 from trailwatch.sources.schemas import AUDIT_HISTORY, DB_AUDIT_LOG, EVENT_COLUMNS, TableSchema
 
-# The values of source_type for the three feeds.
-STRUCTURED_SOURCE = "AzureSQL"
-HOST_SOURCE = "SqlServerVM"
-HISTORY_SOURCE = "History"
+# When a history row happened, or failing that, when it was loaded.
+HISTORY_TIME = "coalesce(event_time_t, time_generated)"
 
 
 def structured_events(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One event per row of the structured feed, with ``succeeded`` and ``affected_rows``.
 
-    Older exports name the server in ``logical_server_name_s``. ``keep`` passes further columns on.
+    ``keep`` passes further columns on.
     """
-    server = "server_name" if "server_name" in log.columns else "logical_server_name_s"
-    return _with_optional_columns(log, DB_AUDIT_LOG).select(
+    return _complete(log, DB_AUDIT_LOG).selectExpr(
         "record_id",
-        F.lit(STRUCTURED_SOURCE).alias("source_type"),
-        F.col("time_generated").alias("event_time"),
+        "'AzureSQL' AS source_type",
+        "time_generated AS event_time",
         *_texts(
-            server_name=server,
+            server_name="server_name",
             database_name="database_name",
             user_name="server_principal_name",
             client_ip="client_ip",
@@ -45,30 +41,25 @@ def structured_events(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def history_time() -> Column:
-    """When a history row happened, or failing that, when it was loaded."""
-    return F.coalesce("event_time_t", "time_generated")
-
-
 def history_events(history: DataFrame) -> DataFrame:
     """One event per history row, without the stored labels."""
-    return _complete_history(history).select(
-        *_history_event_columns(history_time()), *_texts(raw_record="statement_s")
+    return _complete(history, AUDIT_HISTORY).selectExpr(
+        *_history_event_columns(HISTORY_TIME), *_texts(raw_record="statement_s")
     )
 
 
 def labelled_history(history: DataFrame) -> DataFrame:
     """The history rows that have an event time, under plain names, with their stored labels."""
     return (
-        _complete_history(history)
-        .where(F.isnotnull("event_time_t"))
-        .select(
-            *_history_event_columns(F.col("event_time_t")),
+        _complete(history, AUDIT_HISTORY)
+        .where("event_time_t IS NOT NULL")
+        .selectExpr(
+            *_history_event_columns("event_time_t"),
             *_texts(risk_category="risk_category_s", detection_name="detection_name_s"),
-            F.col("is_privileged_user_b").alias("is_privileged_user"),
-            F.col("is_sensitive_object_b").alias("is_sensitive_object"),
-            F.col("is_after_hours_b").alias("is_after_hours"),
-            F.col("anomaly_score_d").try_cast("int").alias("anomaly_score"),
+            "is_privileged_user_b AS is_privileged_user",
+            "is_sensitive_object_b AS is_sensitive_object",
+            "is_after_hours_b AS is_after_hours",
+            "try_cast(anomaly_score_d AS int) AS anomaly_score",
             *_texts(behavior_explanation="behavior_explanation_s"),
         )
     )
@@ -76,33 +67,31 @@ def labelled_history(history: DataFrame) -> DataFrame:
 
 def union_events(*feeds: DataFrame | None) -> DataFrame:
     """All events of the feeds that are present, repeats included."""
-    present = [feed.select(*EVENT_COLUMNS) for feed in feeds if feed is not None]
+    present = [feed.selectExpr(*EVENT_COLUMNS) for feed in feeds if feed is not None]
     if not present:
         raise ValueError("none of the audit feeds is present")
     return reduce(DataFrame.unionByName, present)
 
 
-def _texts(**origins: str) -> list[Column]:
-    return [text_or_empty(origin).alias(name) for name, origin in origins.items()]
+def _texts(**origins: str) -> list[str]:
+    return [f"coalesce({origin}, '') AS {name}" for name, origin in origins.items()]
 
 
-def _with_optional_columns(table: DataFrame, schema: TableSchema) -> DataFrame:
-    absent = sorted(set(schema.optional) - set(table.columns))
+def _complete(table: DataFrame, schema: TableSchema) -> DataFrame:
+    """The table with a stand-in, or else null, for each optional column that it lacks."""
+    absent = set(schema.optional) - set(table.columns)
+    if not absent:
+        return table
     nulls = {name: F.lit(None).cast(schema.columns[name]) for name in absent}
-    return table.withColumns(nulls) if nulls else table
-
+    stand_ins = {name: F.expr(value) for name, value in schema.stand_ins.items() if name in absent}
+    return table.withColumns(nulls).withColumns(stand_ins)
 
-def _complete_history(history: DataFrame) -> DataFrame:
-    if "source_type_s" not in history.columns:
-        history = history.withColumn("source_type_s", F.lit(HISTORY_SOURCE))
-    return _with_optional_columns(history, AUDIT_HISTORY)
 
-
-def _history_event_columns(event_time: Column) -> list[Column]:
+def _history_event_columns(event_time: str) -> list[str]:
     return [
-        F.col("record_id"),
+        "record_id",
         *_texts(source_type="source_type_s"),
-        event_time.alias("event_time"),
+        f"{event_time} AS event_time",
         *_texts(
             server_name="server_name_s",
             database_name="database_name_s",

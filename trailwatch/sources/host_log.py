@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from trailwatch.functions.columns import text_or_empty
 from trailwatch.functions.matching import has_term
 from trailwatch.operators.joins import lookup
-from trailwatch.sources.feeds import HOST_SOURCE
 from trailwatch.sources.schemas import EVENT_COLUMNS
 
 # What marks an entry as an audit record: the program that wrote it or a word, and a field name.
@@ -44,12 +43,12 @@ def host_log_events(log: DataFrame, action_codes: DataFrame) -> DataFrame:
 
     records = log.where(is_audit_record).select(
         "record_id",
-        F.lit(HOST_SOURCE).alias("source_type"),
+        F.lit("SqlServerVM").alias("source_type"),
         F.col("time_generated").alias("event_time"),
         text_or_empty("computer").alias("server_name"),
         text.alias("raw_record"),
         F.regexp_extract(text, statement_field, 1).alias("statement"),
-        F.array_join(F.split(text, statement_field, 2), "statement:").alias("other_fields"),
+        F.regexp_replace(text, statement_field + "(?s)(.*)", "statement:$2").alias("other_fields"),
     )
     parsed = records.withColumns({name: _value(*field) for name, field in _FIELDS.items()})
     names = action_codes.groupBy("action_code").agg(F.min("action_name").alias("action_name"))

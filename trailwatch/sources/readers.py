@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from trailwatch.sources.files import Folder
 from trailwatch.sources.schemas import TableSchema
@@ -18,10 +19,13 @@ FORMAT_OPTIONS = {
         "mode": "FAILFAST",
         "timeZone": "UTC",
         "header": "true",
+        "enforceSchema": "false",
         "multiLine": "true",
         "escape": '"',
     },
 }
+# What Spark fills a column with in the rows of a Parquet file that does not have it.
+_ABSENT = "(this file has no such column)"
 
 
 class InputTable:
@@ -82,15 +86,22 @@ class InputTable:
             raise FileNotFoundError(f"no table {self.schema.name} in {self._folder.path}")
         # CSV columns are matched by position, so there the schema follows the header.
         header = self._stated_columns() if self._format == "csv" else None
-        table = reader.load(
-            self._folder / name,
-            self._format,
-            self.schema.ddl(header or None),
-            **FORMAT_OPTIONS[self._format],
-            **({"enforceSchema": "false"} if header else {}),
-        )
-        absent = [name for name in self.schema.replaceable if self._lacks(name)]
-        return table.drop(*absent) if absent else table
+        columns = StructType.fromDDL(self.schema.ddl(header or None))
+        if self._format == "parquet":
+            for replaceable in self.schema.stand_ins:
+                columns[replaceable].metadata = {"EXISTS_DEFAULT": f"'{_ABSENT}'"}
+        reader = reader.options(**FORMAT_OPTIONS[self._format])
+        return self._with_stand_ins(reader.load(self._folder / name, self._format, columns))
+
+    def _with_stand_ins(self, table: DataFrame) -> DataFrame:
+        """Tell an absent column from a null. For Parquet this is decided file by file."""
+        for name, stand_in in self.schema.stand_ins.items():
+            if self._format == "parquet":
+                filled = F.expr(f"if({name} = '{_ABSENT}', {stand_in}, {name})")
+                table = table.withColumn(name, filled)
+            elif self._format == "json" and self._no_line_has(name):
+                table = table.withColumn(name, F.expr(stand_in))
+        return table
 
     def _stated_columns(self) -> dict[str, str]:
         """The columns in a Parquet footer or CSV header; none if there are no files yet."""
@@ -103,11 +114,7 @@ class InputTable:
             return {}
         return {name.lower(): kind for name, kind in stated.dtypes}
 
-    def _lacks(self, name: str) -> bool:
-        """Whether there are files, and they do not have the column."""
-        if self._format != "json":
-            stored = self._stated_columns()
-            return bool(stored) and name not in stored
+    def _no_line_has(self, name: str) -> bool:
         lines = self.spark.read.text(self._folder / self._name)
         with_key = lines.where(F.array_contains(F.json_object_keys("value"), name))
         return with_key.isEmpty() and not lines.isEmpty()

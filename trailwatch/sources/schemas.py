@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 EVENT_COLUMNS = (
     "record_id",
@@ -26,14 +26,14 @@ EVENT_COLUMNS = (
 class TableSchema:
     """An input table: its name and the types of its columns.
 
-    Files may lack the ``optional`` columns, which then read as null. The ``replaceable`` ones
-    among them have a stand-in that differs from null, so readers leave them out when absent.
+    Files may lack the ``optional`` columns. These then read as null, or as their SQL expression
+    in ``stand_ins``.
     """
 
     name: str
     columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
-    replaceable: tuple[str, ...] = ()
+    stand_ins: Mapping[str, str] = field(default_factory=dict)
 
     def ddl(self, names: Iterable[str] | None = None) -> str:
         """The schema for a reader, optionally of these columns; undeclared ones are strings."""
@@ -62,7 +62,7 @@ DB_AUDIT_LOG = TableSchema(
         "affected_rows": "bigint",
     },
     optional=("server_name", "logical_server_name_s", "affected_rows"),
-    replaceable=("server_name",),
+    stand_ins={"server_name": "logical_server_name_s"},
 )
 
 HOST_EVENT_LOG = TableSchema(
@@ -103,7 +103,7 @@ AUDIT_HISTORY = TableSchema(
     "audit_history",
     {"record_id": "bigint", "time_generated": "timestamp", **HISTORY_FIELDS},
     optional=tuple(HISTORY_FIELDS),
-    replaceable=("source_type_s",),
+    stand_ins={"source_type_s": "'History'"},
 )
 
 HISTORY_UPLOADS = TableSchema(

@@ -39,4 +39,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size, which it derives from the sizes of the files read."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _size(rows._jdf.queryExecution().optimizedPlan())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are computed from."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_size(inputs.apply(i)) for i in range(inputs.size()))
+
+
+def _size(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

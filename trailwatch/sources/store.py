@@ -11,7 +11,7 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailwatch.sources.files import Folder
-from trailwatch.sources.scratch import estimated_bytes
+from trailwatch.sources.scratch import input_bytes
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SMALL_WRITE_BYTES = 32 << 20
@@ -46,12 +46,15 @@ class _Version:
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
 
-    def folders_of(self, partitions: Iterable[object] | None) -> list[str]:
+    def folders_of(self, partitions: Sequence[object] | None) -> list[str]:
         if partitions is None:
             return self.folders
         wanted = {NULL_PARTITION if value is None else str(value) for value in partitions}
         return [folder for folder in self.folders if _partition_of(folder) in wanted]
 
+    def folders_besides(self, partitions: Sequence[object] | None) -> list[str]:
+        return sorted(set(self.folders) - set(self.folders_of(partitions)))
+
 
 class StoredTable:
     """A Parquet table in a folder, optionally divided by one date or text column."""
@@ -67,7 +70,7 @@ class StoredTable:
             raise ValueError(f"the table in {path} is not divided by {partition_by}")
 
     def exists(self) -> bool:
-        """Whether any write has been completed."""
+        """Whether the table has been created or written to."""
         return self._current().number > 0
 
     def holds(self, batch: Batch) -> bool:
@@ -78,7 +81,7 @@ class StoredTable:
         """The values of the dividing column, as text and in order."""
         return sorted({_partition_of(folder) for folder in self._current().folders})
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+    def read(self, partitions: Sequence[object] | None = None) -> DataFrame:
         """The rows as they are now, of all partitions or of the given ones."""
         version = self._current()
         if not version.number:
@@ -90,6 +93,11 @@ class StoredTable:
             reader = reader.option("basePath", self._data.path)
         return reader.parquet(*paths).select(*schema.names)
 
+    def create(self, schema: StructType) -> None:
+        """Make the table, empty, unless it exists. The first write would do so too."""
+        if not self.exists():
+            self._commit(_Version(schema=schema.jsonValue()), [])
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add the rows."""
         self.replace(rows, partitions=(), batch=batch)
@@ -97,32 +105,37 @@ class StoredTable:
     def replace(
         self,
         rows: DataFrame,
-        partitions: Iterable[object] | None = None,
+        partitions: Sequence[object] | None = None,
         batch: Batch | None = None,
     ) -> None:
         """Take out the whole content, or the given partitions, and put the rows in."""
         version = self._current()
         if version.holds(batch):
             return
-        outgoing = set(version.folders_of(partitions))
-        kept = [folder for folder in version.folders if folder not in outgoing]
+        kept = version.folders_besides(partitions)
         if kept:
             self._check_columns(rows, StructType.fromJson(version.schema))
-        following = _Version(
-            number=version.number + 1,
-            schema=version.schema if kept else rows.schema.jsonValue(),
-            partition_by=self.partition_by,
-            folders=kept + self._write(rows),
-            batches=version.batches | ({batch.writer: batch.number} if batch else {}),
-        )
-        self._versions.create_text(f"{following.number:012d}.json", json.dumps(asdict(following)))
+        else:
+            version.schema = rows.schema.jsonValue()
+        if batch:
+            version.batches[batch.writer] = batch.number
+        # Rows that refill a single partition are together already.
+        if self.partition_by and len(partitions or ()) != 1:
+            rows = self._cluster(rows)
+        self._commit(version, kept + self._write(rows))
+
+    def drop(self, partitions: Sequence[object]) -> None:
+        """Take the partitions out without reading them."""
+        version = self._current()
+        if version.folders_of(partitions):
+            self._commit(version, version.folders_besides(partitions))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows in place of stored ones with the same keys, which must fix the partition.
 
         Only the partitions that the rows fall in are read and written again.
         """
-        if not self.exists():
+        if not self.partitions():
             self.append(rows)
             return
         rows = rows.persist()
@@ -135,7 +148,7 @@ class StoredTable:
 
     def compact(self, partitions: Sequence[object]) -> None:
         """Write the partitions anew, which merges the small files that a stream leaves."""
-        self.replace(self.read(partitions), partitions)
+        self.replace(self._cluster(self.read(partitions)), partitions)
 
     def partitions_in(self, rows: DataFrame) -> list[object]:
         """The values of the dividing column among the rows: one per day, panel or the like."""
@@ -154,6 +167,10 @@ class StoredTable:
         name = self._versions.last_name("*.json")
         return _Version(**json.loads(self._versions.read_text(name))) if name else _Version()
 
+    def _commit(self, base: _Version, folders: list[str]) -> None:
+        version = _Version(base.number + 1, base.schema, self.partition_by, folders, base.batches)
+        self._versions.create_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
+
     def _check_columns(self, rows: DataFrame, schema: StructType) -> None:
         stored = {column.name: column.dataType.simpleString() for column in schema}
         if dict(rows.dtypes) != stored:
@@ -161,10 +178,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid4().hex}"
-        if self.partition_by:
-            self._cluster(rows).write.parquet(self._data / write, partitionBy=self.partition_by)
-        else:
-            rows.write.parquet(self._data / write)
+        rows.write.parquet(self._data / write, partitionBy=self.partition_by)
         return self._folders_in(write)
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
@@ -173,7 +187,7 @@ class StoredTable:
         Rebalancing splits a heavy partition over many tasks. But it would leave all the folders
         of a small write to a single task, so those are dealt out to the cores instead.
         """
-        if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
+        if input_bytes(rows) <= _SMALL_WRITE_BYTES:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
         return rows.hint("rebalance", F.col(self.partition_by))
 

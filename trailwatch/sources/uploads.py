@@ -19,7 +19,6 @@ from trailwatch.functions.matching import has_substring
 from trailwatch.functions.signals import is_after_hours
 from trailwatch.functions.times import DAY, instant, utc_date
 from trailwatch.policy import DEFAULT_POLICY, Policy
-from trailwatch.sources.feeds import HISTORY_SOURCE
 from trailwatch.sources.schemas import HISTORY_FIELDS
 from trailwatch.sources.store import Batch, StoredTable
 
@@ -49,7 +48,7 @@ def shape_history_records(records: DataFrame, policy: Policy = DEFAULT_POLICY) -
     """Add the history columns that are derived from a record and never taken from its sender."""
     return records.withColumns(
         {
-            "source_type_s": F.lit(HISTORY_SOURCE),
+            "source_type_s": F.lit("History"),
             "application_name_s": F.coalesce("application_name_s", F.lit(_DEFAULT_APPLICATION)),
             "schema_name_s": F.substring_index("object_name_s", ".", 1),
             "is_sensitive_object_b": has_substring(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch.functions.times import utc_date
-from trailwatch.sources.feeds import history_time
+from trailwatch.sources.feeds import HISTORY_TIME
 from trailwatch.sources.readers import InputTable
 from trailwatch.sources.schemas import AUDIT_HISTORY
 
@@ -29,7 +29,7 @@ def source_coverage(feeds: Sequence[InputTable]) -> DataFrame:
 
 
 def _coverage(feed: InputTable) -> DataFrame:
-    time = history_time() if feed.schema is AUDIT_HISTORY else F.col("time_generated")
+    time = F.expr(HISTORY_TIME if feed.schema is AUDIT_HISTORY else "time_generated")
     return feed.read_or_empty().agg(
         F.lit(feed.schema.name).alias("feed"),
         F.lit(feed.exists).alias("is_present"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trailwatch.functions.times import MINUTE, interval, utc_date
+from trailwatch.functions.times import MINUTE, interval
 from trailwatch.operators.alerts import (
     ALERT_COLUMNS,
     ALERT_KEY,
@@ -22,43 +22,33 @@ from trailwatch.operators.alerts import (
     spread_over_evaluations,
     tally,
 )
+from trailwatch.operators.outbox import Outbox
 from trailwatch.policy import DEFAULT_POLICY, Policy
-from trailwatch.sources.store import StoredTable
-from trailwatch.streaming import sinks
+from trailwatch.streaming.sinks import RunningAggregate, start
 
 
-class AlertStream:
-    """Keeps a table of fired alerts equal to a replay over everything that has arrived.
+class AlertStream(RunningAggregate):
+    """Turns a stream of ``rule_matches`` into a table of alerts that equals a replay of them all.
 
     An alert is stored in the micro-batch of its first hit, and any later row updates it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schedule: Schedule = DEFAULT_SCHEDULE):
-        self._path = path
+    def __init__(
+        self, spark: SparkSession, path: str, schedule: Schedule = DEFAULT_SCHEDULE
+    ) -> None:
+        super().__init__(spark, path, ALERT_KEY, "window_start")
         self._schedule = schedule
-        self.sink = sinks.RunningAggregate(
-            partials=StoredTable(spark, f"{path}/tallies", "alert_date"),
-            results=StoredTable(spark, f"{path}/alerts", "alert_date"),
-            keys=ALERT_KEY,
-            partial=self._tally,
-            finish=self._fire,
-        )
 
-    def start(self, matches: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Follow a stream of ``rule_matches``."""
-        needed = matches.select("rule_name", "severity", "minimum", "user_name", "event_time")
-        return sinks.start(needed, self.sink, self._path, every)
+    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        needed = stream.select("rule_name", "severity", "minimum", "user_name", "event_time")
+        return super().start(needed, every)
 
-    def read(self) -> DataFrame:
-        """The alerts as they stand."""
-        return self.sink.results.read().select(*ALERT_COLUMNS)
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return spread_over_evaluations(tally(rows, self._schedule), self._schedule)
 
-    def _tally(self, matches: DataFrame) -> DataFrame:
-        return _dated(spread_over_evaluations(tally(matches, self._schedule), self._schedule))
-
-    def _fire(self, tallies: DataFrame) -> DataFrame:
-        keys = tallies.drop("events").columns
-        return _dated(fire(tallies.groupBy(*keys).agg(F.sum("events").alias("events"))))
+    def finish(self, partials: DataFrame) -> DataFrame:
+        slots = partials.groupBy(*partials.drop("events").columns)
+        return fire(slots.agg(F.sum("events").alias("events")))
 
 
 def final_alerts(
@@ -91,5 +81,8 @@ def final_alerts(
     )
 
 
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("alert_date", utc_date("window_start"))
+def start_deliveries(
+    alerts: DataFrame, routes: DataFrame, outbox: Outbox, every: timedelta | None = None
+) -> StreamingQuery:
+    """Hand a stream of alerts to the outbox, which ignores a micro-batch that is replayed."""
+    return start(alerts, lambda rows, _: outbox.deliver(rows, routes), outbox.table.path, every)

@@ -8,41 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trailwatch.functions.times import utc_date
 from trailwatch.operators.bursts import ENUMERATION_MINIMUM, OBJECT_ENUMERATION, object_sightings
-from trailwatch.sources.store import StoredTable
-from trailwatch.streaming import sinks
+from trailwatch.streaming.sinks import RunningAggregate
 
 _KEY = ("event_time", "user_name")
 
 
-class EnumerationStream:
+class EnumerationStream(RunningAggregate):
     """Keeps one finding per user and five minutes with at least ``minimum`` different objects."""
 
     def __init__(self, spark: SparkSession, path: str, minimum: int = ENUMERATION_MINIMUM) -> None:
-        self._path = path
+        super().__init__(spark, path, _KEY, "event_time")
         self._minimum = minimum
-        self.sink = sinks.RunningAggregate(
-            partials=StoredTable(spark, f"{path}/sightings", "event_date"),
-            results=StoredTable(spark, f"{path}/findings", "event_date"),
-            keys=_KEY,
-            partial=lambda sightings: sightings.distinct(),
-            finish=self._findings,
-        )
 
-    def start(self, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Follow a stream of events."""
-        sightings = object_sightings(events).withColumn("event_date", utc_date())
-        return sinks.start(sightings, self.sink, self._path, every)
+    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        return super().start(object_sightings(stream), every)
 
-    def read(self) -> DataFrame:
-        """The findings as they stand."""
-        return self.sink.results.read().drop("event_date")
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
 
-    def _findings(self, sightings: DataFrame) -> DataFrame:
+    def finish(self, partials: DataFrame) -> DataFrame:
         objects = F.col("distinct_objects")
         return (
-            sightings.groupBy(*_KEY, "event_date")
+            partials.groupBy(*_KEY)
             .agg(F.count_distinct("object_name").alias("distinct_objects"))
             .where(objects >= self._minimum)
             .withColumn("anomaly_score", OBJECT_ENUMERATION.score(objects))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from trailwatch.operators.grouping import union_all
 from trailwatch.sources.event_log import EventLog
 from trailwatch.streaming import sinks
 
@@ -17,5 +17,6 @@ def start_ingest(
     feeds: Sequence[DataFrame], log: EventLog, every: timedelta | None = None
 ) -> StreamingQuery:
     """Append streams of normalised events to the log. Columns that a feed lacks are null."""
-    events = reduce(lambda all_, feed: all_.unionByName(feed, allowMissingColumns=True), feeds)
+    events = union_all(feeds)
+    log.create(events)
     return sinks.start(events, log.append, log.table.path, every)

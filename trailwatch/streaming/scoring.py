@@ -12,7 +12,7 @@ from trailwatch.operators.enrichment import enrich
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources.event_log import EventLog
 from trailwatch.sources.store import Batch, StoredTable
-from trailwatch.streaming import sinks
+from trailwatch.streaming.ingest import start_ingest
 
 DETECTION_COLUMNS = (
     "record_id",
@@ -31,7 +31,6 @@ class ScoringStream:
     """Stores the events that raise a detection. It keeps no state, so lateness does not matter."""
 
     def __init__(self, spark: SparkSession, path: str, policy: Policy = DEFAULT_POLICY) -> None:
-        self._path = path
         self._policy = policy
         self._profiles = StoredTable(spark, f"{path}/profiles")
         self._baseline = StoredTable(spark, f"{path}/baseline")
@@ -46,7 +45,7 @@ class ScoringStream:
         """Score the stream against the edition that was prepared last."""
         scored = enrich(events, self._profiles.read(), self._baseline.read(), self._policy)
         detections = scored.where(is_anomaly()).select(*DETECTION_COLUMNS)
-        return sinks.start(detections, self._detections.append, self._path, every)
+        return start_ingest([detections], self._detections, every)
 
     def read(self) -> DataFrame:
         """The detections stored so far."""

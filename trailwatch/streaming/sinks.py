@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trailwatch.functions.times import interval
+from trailwatch.functions.times import interval, utc_date
 from trailwatch.sources.files import Folder
 from trailwatch.sources.store import Batch, StoredTable
 
 Sink = Callable[[DataFrame, Batch], None]
 
 
-def start(stream: DataFrame, sink: Sink, path: str, every: timedelta | None = None) -> StreamingQuery:
+def start(
+    stream: DataFrame, sink: Sink, path: str, every: timedelta | None = None
+) -> StreamingQuery:
     """Feed each micro-batch to the sink, under a name that stays the same when it is replayed.
 
     Progress is kept in ``<path>/progress``. With ``every``, the query polls until it is stopped;
@@ -34,38 +36,57 @@ def start(stream: DataFrame, sink: Sink, path: str, every: timedelta | None = No
     return writer.option("checkpointLocation", progress.path).start()
 
 
-@dataclass(frozen=True)
-class RunningAggregate:
-    """A sink that keeps an aggregate exact, however late its rows come.
+class RunningAggregate(ABC):
+    """Keeps an aggregate of a stream exact, however late its rows come.
 
     Spark's state store would have to either forget old keys or grow for ever. Here the state is a
     table of partial results, divided by day like the results. A micro-batch reads only the days
     that it touches, and recomputes only the keys that it touches.
 
-    ``partial`` condenses a micro-batch, and ``finish`` turns all partial rows of a key into at
-    most one result row. Both keep the ``keys`` and the tables' dividing column.
+    ``keys`` identify a result row, and ``time`` is the one among them that gives its day.
     """
 
-    partials: StoredTable
-    results: StoredTable
-    keys: Sequence[str]
-    partial: Callable[[DataFrame], DataFrame]
-    finish: Callable[[DataFrame], DataFrame]
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], time: str) -> None:
+        self._path = path
+        self._keys = list(keys)
+        self._time = time
+        self._partials = StoredTable(spark, f"{path}/partials", "day")
+        self._results = StoredTable(spark, f"{path}/results", "day")
 
-    def __call__(self, rows: DataFrame, batch: Batch) -> None:
-        if self.partials.holds(batch):
+    @abstractmethod
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """The partial results of one micro-batch."""
+
+    @abstractmethod
+    def finish(self, partials: DataFrame) -> DataFrame:
+        """At most one result per key, from all its partial results. More rows never undo one."""
+
+    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Follow the stream."""
+        self._results.create(self._dated(self.finish(self.condense(stream))).schema)
+        return start(stream, self._absorb, self._path, every)
+
+    def read(self) -> DataFrame:
+        """The results as they stand."""
+        return self._results.read().drop("day")
+
+    def _absorb(self, rows: DataFrame, batch: Batch) -> None:
+        if self._partials.holds(batch):
             return
-        fresh = self.partial(rows).persist()
+        fresh = self._dated(self.condense(rows)).persist()
         try:
-            # The partial rows are stored last. Until then, a replay computes the same results.
-            self.results.upsert(self.finish(self._with_earlier(fresh)), self.keys)
-            self.partials.append(fresh, batch)
+            # The partial results are stored last. Until then, a replay computes the same results.
+            self._results.upsert(self._dated(self.finish(self._with_earlier(fresh))), self._keys)
+            self._partials.append(fresh, batch)
         finally:
             fresh.unpersist()
 
     def _with_earlier(self, fresh: DataFrame) -> DataFrame:
-        if not self.partials.exists():
+        if not self._partials.exists():
             return fresh
-        same_days = self.partials.read(self.partials.partitions_in(fresh))
-        touched = fresh.select(*self.keys).distinct()
-        return fresh.unionByName(same_days.join(touched, list(self.keys), "left_semi"))
+        same_days = self._partials.read(self._partials.partitions_in(fresh))
+        touched = fresh.select(*self._keys).distinct()
+        return fresh.unionByName(same_days.join(touched, self._keys, "left_semi"))
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", utc_date(self._time))
