@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from tests.tables import Estate
 from trailwatch.session import build_session
+from trailwatch.sources.files import Folder
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +64,23 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Expects the enclosed job to die at its n-th commit, after that commit's files are written."""
+
+    @contextmanager
+    def stop(n: int):
+        commits, create_text = count(1), Folder.create_text
+
+        def create_or_die(folder: Folder, name: str, text: str) -> None:
+            if next(commits) == n:
+                raise RuntimeError("stopped by the test")
+            create_text(folder, name, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "create_text", create_or_die)
+            yield
+
+    return stop

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -31,6 +33,13 @@ def only(frame: DataFrame, *columns: str) -> dict:
     return row
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def sql_rows(name: str, data_dir: Path | str) -> list[dict]:
     """The result of the named SQL query over the tables in a folder."""
     with duckdb.connect() as database:
@@ -44,9 +53,10 @@ def sql_rows(name: str, data_dir: Path | str) -> list[dict]:
 
 def assert_matches_sql(frame: DataFrame, name: str, data_dir: Path | str) -> None:
     """Check a job's result against its SQL. What the SQL omits must still be among the columns."""
-    omitted = sql.omitted_columns(name)
+    expected, omitted = sql_rows(name, data_dir), sql.omitted_columns(name)
+    assert expected, "an empty result would prove nothing"
     assert set(omitted) <= set(frame.columns)
-    assert_same_rows(rows(frame.drop(*omitted)), sql_rows(name, data_dir))
+    assert_same_rows(rows(frame.drop(*omitted)), expected)
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:

@@ -48,7 +48,9 @@ class Estate:
             schema = pa.schema((c, _ARROW_TYPES[columns[c]]) for c in columns if c not in without)
             table = self.folder / f"{name}.parquet"
             table.mkdir(exist_ok=True)
-            pq.write_table(pa.Table.from_pylist(rows, schema), table / f"{next(_ids)}.parquet")
+            # A running stream must not see the file before it is complete.
+            pq.write_table(pa.Table.from_pylist(rows, schema), table / "_incoming")
+            (table / "_incoming").rename(table / f"{next(_ids)}.parquet")
         return self.path
 
     def complete(self, **tables: list[dict]) -> str:

@@ -1,18 +1,39 @@
-"""Every job that SQL can state gives the rows of its SQL."""
+"""Every job that SQL can state gives the rows of its SQL, on typical and on awkward data."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tests.results import assert_matches_sql, sql_rows
+from tests.awkward import AwkwardEstate
+from tests.results import assert_matches_sql, plan_of
+from tests.tables import Estate
 from trailwatch.plans import sql
 from trailwatch.plans.registry import JOBS
 
 STATED = [name for name in JOBS if name in sql.names()]
 
 
+@pytest.fixture(scope="module")
+def awkward_estate(tmp_path_factory):
+    return Estate(tmp_path_factory.mktemp("awkward") / "tables").add(**AwkwardEstate(1).tables())
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_job_on_the_sample_estate(spark, test_data, name):
     data_dir = test_data / "sf0.01"
-    assert sql_rows(name, data_dir), "an empty result would prove nothing"
-    assert_matches_sql(JOBS[name](spark, str(data_dir)), name, data_dir)
+    result = JOBS[name](spark, str(data_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, name, data_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_on_awkward_rows(spark, awkward_estate, name):
+    assert_matches_sql(JOBS[name](spark, awkward_estate), name, awkward_estate)
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - set(STATED)))
+def test_a_job_without_sql_takes_awkward_rows_or_none(spark, awkward_estate, estate, name):
+    assert JOBS[name](spark, awkward_estate).collect()
+    assert not JOBS[name](spark, estate.complete()).collect()
