@@ -133,9 +133,12 @@ def test_a_mistaken_policy_is_refused(document):
 
 
 def test_running_again_replaces_the_stored_table_and_its_view(spark, estate, out):
-    for expected in (1, 2):
-        events.unified_audit(spark, estate.complete(db_audit_log=[event()]), out=out, view="trail")
-        assert spark.sql("SELECT * FROM trail WHERE event_date = '2025-03-31'").count() == expected
+    events.unified_audit(spark, estate.complete(), view="trail")
+    for expected in (0, 1, 2):
+        events.unified_audit(spark, estate.path, out=out, view="trail")
+        for session in (spark, spark.newSession()):
+            assert session.table("trail").where("event_date = '2025-03-31'").count() == expected
+        estate.add(db_audit_log=[event()])
 
 
 def test_the_ranking_gives_repeats_a_place_each_and_ends_at_thirty_days(spark, estate):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.results import assert_matches_sql, plan_of, values
+from trailwatch.operators.grouping import top_per_group
 from trailwatch.operators.joins import MAX_BROADCAST_SETTING, lookup
 from trailwatch.plans.registry import JOBS
 
@@ -60,6 +61,13 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, test_data, co
     assert_matches_sql(JOBS[name](spark, str(data_dir)), name, data_dir)
 
 
+@pytest.mark.parametrize("limit", [3, 1200])
+def test_the_top_of_each_group_is_exact_for_any_limit(spark, limit):
+    numbers = spark.range(9000, numPartitions=3).selectExpr("id % 2 AS key", "id")
+    top = top_per_group(numbers, ["key"], ["id"], limit)
+    assert values(top, "id", "rank") == [(n, n // 2 + 1) for n in range(2 * limit)]
+
+
 @pytest.fixture
 def plan(spark, test_data):
     return lambda name: plan_of(JOBS[name](spark, str(test_data / "sf0.001")))

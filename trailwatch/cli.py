@@ -9,7 +9,7 @@ import argparse
 import inspect
 import re
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from pkgutil import resolve_name
 
@@ -22,8 +22,8 @@ _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
 def moment(text: str) -> datetime:
-    """An ISO 8601 date or time, in UTC unless it says otherwise."""
-    return as_utc(datetime.fromisoformat(text))
+    """The word ``now``, or an ISO 8601 date or time, in UTC unless it says otherwise."""
+    return datetime.now(UTC) if text == "now" else as_utc(datetime.fromisoformat(text))
 
 
 def duration(text: str) -> timedelta:

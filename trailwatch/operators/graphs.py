@@ -83,7 +83,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         end = F.coalesce("grandparent", "parent")
         moved = (start != F.col("node")) | (end != F.col("parent"))
         links = materialize(
-            lookup(lookup(links, least, ["node"]), above, ["parent"])
+            lookup(lookup(links, least, ["node"], salts=4), above, ["parent"], salts=4)
             .where(start != end)
             .groupBy(F.greatest(start, end).alias("node"), F.least(start, end).alias("parent"))
             .agg(F.bool_or(moved).alias("moved"))

@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailwatch.functions.columns import ColumnOrName
+from trailwatch.operators.joins import lookup
+from trailwatch.sources.scratch import materialize
 
 _SHARDS = 4096
+_LARGEST_AUTOMATIC_CUT = 1000
 
 Total = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
@@ -56,10 +59,24 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1.
 
-    For limits up to 1,000, Spark cuts each group inside every input partition before it shuffles.
+    A group is first cut inside every input partition, so it never reaches one task whole. Spark
+    does that by itself for limits up to 1,000.
     """
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn(rank_as, rank).where(F.col(rank_as) <= limit)
+
+    def cut(table: DataFrame, groups: Sequence[ColumnOrName]) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return table.withColumn(rank_as, rank).where(F.col(rank_as) <= limit)
+
+    if limit > _LARGEST_AUTOMATIC_CUT:
+        rows = cut(rows.withColumn("_part", F.spark_partition_id()), [*by, "_part"]).drop("_part")
+    return cut(rows, by)
+
+
+def mark_first(rows: DataFrame, order: Sequence[ColumnOrName], limit: int, mark: str) -> DataFrame:
+    """All rows, with a flag on exactly the first ``limit``, even if the cut runs through copies."""
+    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    first = numbered.orderBy(*order, "_row").limit(limit).select("_row", F.lit(True).alias(mark))
+    return lookup(numbered, first, ["_row"]).withColumn(mark, F.isnotnull(mark)).drop("_row")
 
 
 def tag_rows(rows: DataFrame, tests: Mapping[str, Column], tag_as: str) -> DataFrame:

@@ -19,14 +19,19 @@ JoinKind = Literal["left", "inner", "left_semi", "left_anti"]
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinKind = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: JoinKind = "left",
+    salts: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, a batch or a stream, to a table that has only a few rows per key.
 
     The table is broadcast only when its size is known to be small: either its files are below
     Spark's own threshold, or it is computed here and now and measures below
     ``spark.trailwatch.maxBroadcastBytes``. Any other table is joined by a salted shuffle, and so
-    is every table in a session that has broadcast joins switched off.
+    is every table in a session that has broadcast joins switched off. Each salt costs a copy of
+    the table, so pass fewer ``salts`` for a table that is not much smaller than ``rows``.
     """
     spark = table.sparkSession
     threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -37,7 +42,8 @@ def lookup(
         fits = _measured_bytes(table) <= limit
     if fits:
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how, int(spark.conf.get(SALTS_SETTING, str(_SALTS))))
+    salts = salts or int(spark.conf.get(SALTS_SETTING, str(_SALTS)))
+    return salted_join(rows, table, on, how, salts)
 
 
 def salted_join(

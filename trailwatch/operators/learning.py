@@ -44,7 +44,7 @@ def event_features(
     keys = ["user_name", "hour"]
     busy_hours = records.groupBy(*keys).count().where(F.col("count") >= min(_BUSY_LEVELS))
     pace = {f"{n}_events_in_hour": F.zeroifnull("count") >= n for n in _BUSY_LEVELS}
-    return lookup(records, busy_hours, keys).withColumns(pace).drop("hour", "count")
+    return lookup(records, busy_hours, keys, salts=4).withColumns(pace).drop("hour", "count")
 
 
 def train_weights(features: DataFrame) -> DataFrame:

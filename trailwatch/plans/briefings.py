@@ -12,10 +12,11 @@ from trailwatch.functions.signals import worst_first
 from trailwatch.functions.times import as_utc
 from trailwatch.models import Model, template_stand_in, unreliable_stand_in
 from trailwatch.operators import evidence, explanations
+from trailwatch.operators.grouping import mark_first
 from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources.markdown import save_report
-from trailwatch.sources.scratch import materialize, output_folder
+from trailwatch.sources.scratch import output_folder
 from trailwatch.sources.store import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -178,14 +179,12 @@ def risk_summary_run(
     model or no evidence, or the model fails twice, the earlier report stays the latest.
     """
     inputs = Inputs(spark, data_dir)
-    found = materialize(evidence.merged_evidence(inputs.labelled, inputs.structured, as_of, policy))
-    worst = found.orderBy(*worst_first(), "origin").limit(limit)
-    if model is not None and (summary := _summarise(worst, model)):
+    found = evidence.merged_evidence(inputs.labelled, inputs.structured, as_of, policy)
+    marked = mark_first(found, [*worst_first(), "origin"], limit, "in_report")
+    if model is not None and (summary := _summarise(marked.where("in_report"), model)):
         heading = f"# Database risk summary as of {as_utc(as_of):%Y-%m-%d %H:%M} UTC"
         save_report(spark, output_folder(spark, out, "risk_summary"), f"{heading}\n\n{summary}\n")
-    return worst.withColumn("in_report", F.lit(True)).unionByName(
-        found.exceptAll(worst).withColumn("in_report", F.lit(False))
-    )
+    return marked
 
 
 def _candidates(inputs: Inputs, as_of: datetime, policy: Policy) -> DataFrame:

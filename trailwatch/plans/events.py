@@ -108,17 +108,17 @@ def unified_audit(
 ) -> DataFrame:
     """Build the table of all events, flagged, labelled, scored and explained, as a SQL view.
 
-    With ``out``, the table is stored there by event day, and the view reads the stored rows.
-    Running again replaces both.
+    With ``out``, the table is stored there by event day, and the view is kept in the catalog.
+    Without, the view is computed on demand and lasts for the session. Running again replaces it.
     """
     inputs = Inputs(spark, data_dir)
     unified = inputs.enriched(inputs.events, as_of, policy).select(*UNIFIED_COLUMNS)
-    if out:
-        table = StoredTable(spark, out, "event_date")
-        table.replace(unified.withColumn("event_date", utc_date()))
-        unified = table.read()
-    unified.createOrReplaceTempView(view)
-    return unified.drop("event_date")
+    if not out:
+        unified.createOrReplaceTempView(view)
+        return unified
+    table = StoredTable(spark, out, "event_date")
+    table.publish(unified.withColumn("event_date", utc_date()), view)
+    return table.read().drop("event_date")
 
 
 def top_suspicious_events(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trailwatch.functions.times import DAY, WEEK, stretches
 from trailwatch.operators.baselines import merge_access_delivery
+from trailwatch.operators.grouping import union_all
 from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources import feeds, schemas
@@ -61,14 +62,12 @@ def history_refresh(
     log = HistoryLog(spark, output_folder(spark, out, "history"), policy)
     is_new_log = not log.records.exists()
     before = inputs.history if is_new_log else log.records.read()
-    batch = Batch(f"refresh {run_id}") if run_id else None
-    if batch and log.records.holds(batch):
-        uploads = uploads.limit(0)
-    if not dry_run:
-        if is_new_log:
-            log.adopt(before)
-        log.load(uploads, batch)
-    return load_report(before, upload_records(uploads, policy))
+    if dry_run:
+        return load_report(before, union_all([before, upload_records(uploads, policy)]))
+    if is_new_log:
+        log.adopt(before)
+    log.load(uploads, Batch(f"refresh {run_id}") if run_id else None)
+    return load_report(before, log.records.read())
 
 
 def retention_purge(

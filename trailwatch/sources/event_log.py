@@ -40,16 +40,25 @@ class EventLog:
 
         Whole days are dropped unread; only a day that the cut-off runs through is written again.
         """
-        before = self.table.read()
         cutoff = as_utc(as_of) - retention
         first_day = str(cutoff.date())
-        self.table.drop([day for day in self.table.partitions() if day < first_day])
+        expired_days = [day for day in self.table.partitions() if day < first_day]
+        removed = self.table.read([*expired_days, first_day]).where(~since(cutoff))
+
+        self.table.drop(expired_days)
         straddling = self.table.read([first_day])
         if cutoff.time() != time.min and not straddling.where(~since(cutoff)).isEmpty():
             self.table.replace(straddling.where(since(cutoff)), [first_day])
-        return before.groupBy("source_type", "event_date").agg(
-            F.count_if(since(cutoff)).alias("rows_kept"),
-            F.count_if(~since(cutoff)).alias("rows_removed"),
+
+        return (
+            self.table.read()
+            .withColumn("kept", F.lit(True))
+            .unionByName(removed.withColumn("kept", F.lit(False)))
+            .groupBy("source_type", "event_date")
+            .agg(
+                F.count_if("kept").alias("rows_kept"),
+                F.count_if(~F.col("kept")).alias("rows_removed"),
+            )
         )
 
 

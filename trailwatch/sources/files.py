@@ -18,6 +18,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def qualified(self, name: str) -> str:
+        """The full path, with scheme, which means the same in any session."""
+        return self._fs.makeQualified(self._hadoop_path(self / name)).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._fs.exists(self._hadoop_path(self / name))

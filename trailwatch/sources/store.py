@@ -124,6 +124,18 @@ class StoredTable:
             rows = self._cluster(rows)
         self._commit(version, kept + self._write(rows))
 
+    def publish(self, rows: DataFrame, view: str) -> None:
+        """Replace the content, and point a view in the catalog at it for other sessions to use."""
+        self.replace(rows)
+        if folders := self._current().folders:
+            path = self._data.qualified(folders[0].partition("/")[0]).replace("`", "``")
+            query = f"SELECT * FROM parquet.`{path}`"
+        else:
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in rows.dtypes)
+            query = f"SELECT {nulls} LIMIT 0"
+        self.spark.catalog.dropTempView(view)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
     def drop(self, partitions: Sequence[object]) -> None:
         """Take the partitions out without reading them."""
         version = self._current()

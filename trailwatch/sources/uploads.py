@@ -18,6 +18,7 @@ from trailwatch.functions.documents import (
 from trailwatch.functions.matching import has_substring
 from trailwatch.functions.signals import is_after_hours
 from trailwatch.functions.times import DAY, instant, utc_date
+from trailwatch.operators.grouping import union_all
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources.schemas import HISTORY_FIELDS
 from trailwatch.sources.store import Batch, StoredTable
@@ -73,20 +74,20 @@ def rejected_uploads(uploads: DataFrame) -> DataFrame:
     return uploads.where(F.isnull(_parsed_body())).withColumn("reason", reason)
 
 
-def load_report(before: DataFrame, added: DataFrame) -> DataFrame:
-    """Per event day, the history rows that were there before a load and those that it adds."""
-    is_new = F.col("is_new")
+def load_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per event day, the history's rows before and after a load, and what the load has added."""
+    sign = F.col("sign")
     return (
-        before.withColumn("is_new", F.lit(False))
-        .unionByName(added.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        union_all([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
         .groupBy(utc_date("event_time_t").alias("event_date"))
         .agg(
-            F.count_if(~is_new).alias("rows_before"),
-            F.count_if(is_new).alias("rows_added"),
-            F.count("*").alias("rows_after"),
-            F.count_if(is_new & F.col("is_sensitive_object_b")).alias("sensitive_added"),
-            F.count_if(is_new & F.col("is_after_hours_b")).alias("after_hours_added"),
+            F.count_if(sign < 0).alias("rows_before"),
+            F.sum(sign).alias("rows_added"),
+            F.count_if(sign > 0).alias("rows_after"),
+            F.sum(F.when(F.col("is_sensitive_object_b"), sign)).alias("sensitive_added"),
+            F.sum(F.when(F.col("is_after_hours_b"), sign)).alias("after_hours_added"),
         )
+        .fillna(0)
     )
 
 
