@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import random
 
-from tests.tables import CUSTOMERS, NOW, TABLES, TICK, profile
+from tests.tables import CUSTOMERS, NOON, NOW, TABLES, TICK, event, profile
 from trailwatch.functions.times import DAY, HOUR, MINUTE
 
 USERS = ["ada", "Ada", "ZOÉ", "zoé", "dba", "sleuth", "payer", "😀", " ada", "", None]
@@ -44,6 +44,8 @@ class AwkwardEstate:
         log = [self._event(i) for i in range(1500)]
         for i, burst in enumerate(["BATCH COMPLETED", "LOGIN FAILED"] * 6):
             log += [self._event(2000 + i) | {"action_name": burst}] * self._pick([4, 30, 60])
+        for i, time in enumerate([NOON - TICK, NOON]):
+            log += [event(None, None, time, record_id=2100 + i)] * 25
         terms = ["vault.", "SalaryBand", "salaryband", "", "a+b", "hr", "Transactions"]
         roles = ["customer_service", "fraud_analyst", "fraud_analyst", "reporting"] * 2
         return {
@@ -100,24 +102,24 @@ class AwkwardEstate:
         }
 
     def _entry(self, record_id: int) -> dict:
-        event = self._event(record_id) | {"action_id": self._pick(["PC", "SL", None])}
-        fields = [f"{key}:{value or ''}" for key, value in event.items()]
+        facts = self._event(record_id) | {"action_id": self._pick(["PC", "SL", None])}
+        fields = [f"{key}:{value or ''}" for key, value in facts.items()]
         fields += ["additional_information:", "session_server_principal_name:pool"]
         text = self._pick([" ", "\r\n"]).join(self._chance.sample(fields, len(fields)))
-        return event | {
+        return facts | {
             "source": self._pick(["MSSQL$A", "Backup", None]),
             "rendered_description": self._cut_now_and_then(self._pick(["Audit: ", ""]) + text),
         }
 
     def _past(self, record_id: int) -> dict:
-        event = self._event(record_id)
-        return {f"{key}_s": value for key, value in event.items()} | {
+        facts = self._event(record_id)
+        return {f"{key}_s": value for key, value in facts.items()} | {
             "record_id": record_id,
             "time_generated": self._time(),
             "event_time_t": self._pick([None, *[self._time()] * 5]),
             "source_type_s": self._pick(["History", "AzureSQL", None]),
-            "user_name_s": event["server_principal_name"],
-            "action_s": event["action_name"],
+            "user_name_s": facts["server_principal_name"],
+            "action_s": facts["action_name"],
             "risk_category_s": self._pick(["Normal", "PermissionChange", None]),
             "detection_name_s": self._pick(DETECTIONS),
             "is_privileged_user_b": self._pick([True, False, None]),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,24 +17,34 @@ STATED = [name for name in JOBS if name in sql.names()]
 
 
 @pytest.fixture(scope="module")
-def awkward_estate(tmp_path_factory):
-    return Estate(tmp_path_factory.mktemp("awkward") / "tables").add(**AwkwardEstate(1).tables())
+def estates(test_data, tmp_path_factory) -> dict[str, str]:
+    awkward = Estate(tmp_path_factory.mktemp("awkward") / "tables").add(**AwkwardEstate(1).tables())
+    return {"sample": str(test_data / "sf0.01"), "awkward": awkward}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_on_the_sample_estate(spark, test_data, name):
-    data_dir = test_data / "sf0.01"
-    result = JOBS[name](spark, str(data_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
-    assert_matches_sql(result, name, data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, estates):
+    """The selected comparisons, run side by side, since each one keeps only a core or two busy."""
+
+    def compare(name: str, data: str) -> None:
+        result = JOBS[name](spark.newSession(), estates[data])
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        assert_matches_sql(result, name, estates[data])
+
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    cases = ((item.callspec.params["name"], item.callspec.params["data"]) for item in selected)
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_on_awkward_rows(spark, awkward_estate, name):
-    assert_matches_sql(JOBS[name](spark, awkward_estate), name, awkward_estate)
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_a_job_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(STATED)))
-def test_a_job_without_sql_takes_awkward_rows_or_none(spark, awkward_estate, estate, name):
-    assert JOBS[name](spark, awkward_estate).collect()
+def test_a_job_without_sql_takes_awkward_rows_or_none(spark, estates, estate, name):
+    assert JOBS[name](spark, estates["awkward"]).collect()
     assert not JOBS[name](spark, estate.complete()).collect()

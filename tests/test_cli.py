@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.results import values
@@ -48,5 +50,12 @@ def test_a_result_is_exported_under_another_policy(spark, estate, tmp_path, out,
 def test_a_result_is_shown(estate, run, capsys):
     data_dir = estate.add(audit_history=[past("grace", time=NOW - 3 * DAY, target=CUSTOMERS)])
     run("first_time_access", data_dir, "--recent", "4d")
-    run("investigation_view", data_dir, "--categories", "--no-only-anomalies")
+    run("investigation_view", data_dir, "--selection", '{"users": ["grace"]}')
     assert capsys.readouterr().out.count("grace") == 2
+
+
+def test_a_search_is_given_as_json_and_its_result_sorted(estate, run, capsys):
+    data_dir = estate.complete(db_audit_log=[event(f"u{n}", time=NOW - n * DAY) for n in (3, 2, 1)])
+    search = '{"old": {"until": "2025-03-30"}}'
+    run("search_events", data_dir, "--searches", search, "--sort", "event_time")
+    assert re.findall(r"u\d", capsys.readouterr().out) == ["u2", "u3"]

@@ -11,6 +11,7 @@ from tests.tables import CUSTOMERS, NOON, NOW, TICK, at, event, past, profile
 from trailwatch.functions.times import DAY, WEEK
 from trailwatch.operators import hunting, panels
 from trailwatch.operators.hunting import Search
+from trailwatch.operators.reports import Selection
 from trailwatch.plans import context, dashboards, events, hunts
 from trailwatch.sources.store import StoredTable
 
@@ -89,12 +90,23 @@ def test_the_workbook_shows_zeros_and_runs_without_the_live_feed(spark, estate):
     assert list(tiles.values()).count(0) == 7
 
 
-def test_a_filter_that_is_switched_off_excludes_nothing(spark, estate):
+def test_an_omitted_filter_excludes_nothing(spark, estate):
     data_dir = estate.add(audit_history=[past("ada", source_type_s=None), past("Ada")])
-    everything = {"sources": None, "categories": None, "databases": None, "only_anomalies": False}
-    assert dashboards.investigation_view(spark, data_dir).isEmpty()
-    assert dashboards.investigation_view(spark, data_dir, **everything).count() == 2
-    assert dashboards.investigation_view(spark, data_dir, users=["ada"], **everything).count() == 1
+
+    def selected(**filters):
+        view = dashboards.investigation_view(spark, data_dir, selection=Selection(**filters))
+        return values(view, "user_name")
+
+    assert selected() == ["Ada", "ada"]
+    assert selected(users=["ada"]) == ["ada"]
+    assert selected(sources=["History"], detections=["None"]) == ["Ada"]
+    assert selected(only_anomalies=True) == []
+
+
+def test_a_timeline_can_follow_one_user_by_the_day(spark, estate):
+    log = [event(time=at("00:00") - TICK), event(time=at("00:00")), event(), event("bob")]
+    days = dashboards.event_timeline(spark, estate.add(db_audit_log=log), bucket=DAY, users=["ada"])
+    assert values(days) == [(NOW - 2 * DAY, 1), (NOW - DAY, 2)]
 
 
 def test_identity_context_is_optional_and_matches_names_exactly(spark, estate):

@@ -80,6 +80,11 @@ def test_time_bounds_and_columns_reach_the_scan(plan):
     assert f"ReadSchema: struct<{needed}>" in text
 
 
+def test_a_time_bound_reaches_the_scan_of_every_feed(plan):
+    scans = re.findall(r"PushedFilters: .*", plan("new_client_addresses"))
+    assert len(scans) == 3 and all("GreaterThanOrEqual" in scan for scan in scans)
+
+
 @pytest.mark.parametrize("name", ["alert_row_hits", "alert_cases", "alerts_missed_by_delay"])
 def test_all_alert_rules_share_one_scan(plan, name):
     assert plan(name).count("db_audit_log.parquet") == 1

@@ -239,3 +239,12 @@ def test_validation_lists_every_departure_from_the_schema(spark, estate):
     pq.write_table(pa.table({"alert_id": ["a"]}), estate.folder / "security_alerts.parquet")
     with pytest.raises(SchemaMismatch, match="alert_id is string, not bigint.*lacks.*entities"):
         events.source_validation(spark, estate.path)
+
+
+def test_narrower_types_pass_validation_and_can_be_read(spark, estate):
+    texts = dict.fromkeys(["alert_name", "alert_severity", "entities"], ["x"])
+    narrow = {"alert_id": pa.array([1], pa.int16()), "time_generated": [NOON.replace(tzinfo=None)]}
+    pq.write_table(pa.table(narrow | texts), estate.folder / "security_alerts.parquet")
+    assert events.source_validation(spark, estate.path).count() == 6
+    feed = context.external_alert_feed(spark, estate.path)
+    assert values(feed, "alert_id", "alert_time") == [(1, NOON)]

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import re
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
@@ -14,6 +15,8 @@ from pathlib import Path
 from pkgutil import resolve_name
 
 from trailwatch.functions.times import as_utc
+from trailwatch.operators.hunting import Search
+from trailwatch.operators.reports import Selection
 from trailwatch.plans.registry import JOBS, Job
 from trailwatch.policy import Policy
 from trailwatch.session import build_session
@@ -50,6 +53,21 @@ def importable(name: str) -> object:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def selection(document: str) -> Selection:
+    """Workbook filters as JSON, such as ``{"users": ["ada"], "only_anomalies": true}``."""
+    return Selection(**json.loads(document))
+
+
+def searches(document: str) -> dict[str, Search]:
+    """Named searches as JSON, such as ``{"drops": {"keywords": ["DROP"], "limit": 10}}``."""
+
+    def parse(filters: dict) -> Search:
+        times = {key: moment(filters[key]) for key in ("after", "until") if key in filters}
+        return Search(**filters | times)
+
+    return {name: parse(filters) for name, filters in json.loads(document).items()}
+
+
 # How an argument is given, by its annotation. Those of other types are for Python callers only.
 _OPTIONS = {
     "str": {},
@@ -58,9 +76,11 @@ _OPTIONS = {
     "bool": {"action": argparse.BooleanOptionalAction},
     "datetime": {"type": moment, "metavar": "TIME"},
     "timedelta": {"type": duration, "metavar": "SPAN"},
-    "Sequence[str]": {"nargs": "*", "metavar": "VALUE"},
+    "Sequence[str]": {"nargs": "+", "metavar": "VALUE"},
     "Sequence[datetime]": {"type": moment, "nargs": "+", "metavar": "TIME"},
     "Policy": {"type": policy_file, "metavar": "JSON_FILE"},
+    "Selection": {"type": selection, "metavar": "JSON"},
+    "Mapping[str, Search]": {"type": searches, "metavar": "JSON"},
     "Model": {"type": importable, "metavar": "MODULE:FUNCTION"},
 }
 
@@ -83,16 +103,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show the start of its result or export all of it."""
-    given = vars(build_parser().parse_args(arguments))
-    job, data_dir = JOBS[given.pop("job")], given.pop("data_dir")
-    export, export_format, show = given.pop("export"), given.pop("format"), given.pop("show")
-    # A filter that is given without values is switched off.
-    options = {name: None if value == [] else value for name, value in given.items()}
-    result = job(build_session(), data_dir, **options)
-    if export:
-        result.write.save(export, export_format)
+    given = build_parser().parse_args(arguments)
+    job = JOBS[given.job]
+    parameters = inspect.signature(job).parameters
+    result = job(build_session(), **{k: v for k, v in vars(given).items() if k in parameters})
+    if given.sort:
+        result = result.orderBy(*given.sort, ascending=False)
+    if given.export:
+        result.write.save(given.export, given.format)
     else:
-        result.show(show, truncate=60)
+        result.show(given.show, truncate=60)
 
 
 def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
@@ -102,6 +122,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         if parameter.kind is parameter.KEYWORD_ONLY and option is not None:
             command.add_argument("--" + name.replace("_", "-"), **option)
     result = command.add_argument_group("result")
+    result.add_argument("--sort", nargs="+", default=[], metavar="COLUMN", help="largest first")
     result.add_argument("--show", type=int, default=20, metavar="N", help="print the first N rows")
     result.add_argument("--export", default=None, metavar="PATH", help="write all to a new folder")
     result.add_argument("--format", choices=("parquet", "json"), default="parquet")

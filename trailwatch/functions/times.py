@@ -97,14 +97,19 @@ class Horizon:
     recent: timedelta = DAY
     lookback: timedelta = WEEK
 
+    @property
+    def start(self) -> datetime:
+        """The first instant of the baseline."""
+        return as_utc(self.as_of) - self.lookback
+
     def is_recent(self) -> Column:
         """Whether the event is in ``(as_of - recent, as_of]``."""
         return within(self.recent, self.as_of)
 
     def is_baseline(self) -> Column:
         """Whether the event is in ``[as_of - lookback, as_of - recent]``."""
-        end = as_utc(self.as_of)
-        return F.col("event_time").between(instant(end - self.lookback), instant(end - self.recent))
+        end = as_utc(self.as_of) - self.recent
+        return F.col("event_time").between(instant(self.start), instant(end))
 
 
 @dataclass(frozen=True)

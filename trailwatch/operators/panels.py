@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,15 +45,20 @@ class Panel:
         return counts.orderBy(F.desc("events"), *self.by).limit(self.top) if self.top else counts
 
 
+def timeline(bucket: timedelta, where: Column | bool = True) -> Panel:
+    """A panel of the events per time bucket. Empty buckets have no row."""
+    return Panel({"bucket_start": bucket_start(bucket)}, where)
+
+
 def dashboard_panels() -> dict[str, Panel]:
     """The dashboard's panels. They read flags, ``risk_category`` and ``is_privileged_user``."""
     user = {"user_name": "user_name"}
     target = {"object_name": "object_name"}
-    quarter_hour = {"bucket_start": bucket_start(15 * MINUTE)}
+    quarter_hours = timeline(15 * MINUTE)
     privileged = F.col("is_privileged_user")
     failed_login = (F.col("risk_category") == "Authentication") & mentions(["FAILED"])
     return {
-        "timeline": Panel(quarter_hour),
+        "timeline": quarter_hours,
         "sources": Panel({"source_type": "source_type"}),
         "top_users": Panel(user, F.col("user_name") != "", top=20),
         "top_privileged": Panel(user, privileged, top=10),
@@ -61,7 +67,7 @@ def dashboard_panels() -> dict[str, Panel]:
         "failed_logins": Panel(user | {"bucket_start": bucket_start(5 * MINUTE)}, failed_login),
         "after_hours": Panel(user | {"is_privileged_user": privileged}, F.col("is_after_hours")),
         "heatmap": Panel({"day_of_week": utc_day_of_week(), "hour_of_day": utc_hour()}),
-        "privileged_timeline": Panel(user | quarter_hour, privileged),
+        "privileged_timeline": Panel(user | quarter_hours.by, privileged),
     }
 
 

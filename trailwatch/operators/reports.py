@@ -7,8 +7,9 @@ same from one refresh to the next.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch.functions.columns import first_match
@@ -139,31 +140,38 @@ def top_anomalies(labelled: DataFrame, limit: int = 25) -> DataFrame:
     )
 
 
-def investigation_view(
-    labelled: DataFrame,
-    *,
-    users: Sequence[str] | None = None,
-    sources: Sequence[str] | None = None,
-    categories: Sequence[str] | None = None,
-    databases: Sequence[str] | None = None,
-    detections: Sequence[str] | None = None,
-    only_anomalies: bool = False,
-    limit: int = 500,
-) -> DataFrame:
-    """The worst events that pass the filters, compared exactly. An omitted one excludes nothing."""
-    choices = {
-        "user_name": users,
-        "source_type": sources,
-        "risk_category": categories,
-        "database_name": databases,
-        "detection_name": detections,
-    }
-    chosen = labelled.where(is_anomaly()) if only_anomalies else labelled
-    for name, values in choices.items():
-        if values is not None:
-            chosen = chosen.where(F.col(name).isin(list(values)))
+@dataclass(frozen=True, kw_only=True)
+class Selection:
+    """The workbook's filters. Values are compared exactly; an omitted filter excludes nothing."""
+
+    users: Sequence[str] | None = None
+    sources: Sequence[str] | None = None
+    categories: Sequence[str] | None = None
+    databases: Sequence[str] | None = None
+    detections: Sequence[str] | None = None
+    only_anomalies: bool = False
+
+    def test(self) -> Column:
+        """All filters as one condition."""
+        choices = {
+            "user_name": self.users,
+            "source_type": self.sources,
+            "risk_category": self.categories,
+            "database_name": self.databases,
+            "detection_name": self.detections,
+        }
+        selected = is_anomaly() if self.only_anomalies else F.lit(True)
+        for name, values in choices.items():
+            if values is not None:
+                selected &= F.col(name).isin(list(values))
+        return selected
+
+
+def investigation_view(labelled: DataFrame, selection: Selection, limit: int = 500) -> DataFrame:
+    """The worst of the selected events."""
     return (
-        chosen.select(
+        labelled.where(selection.test())
+        .select(
             "record_id",
             "event_time",
             "source_type",

@@ -22,6 +22,8 @@ from trailwatch.functions.vectors import using
 from trailwatch.operators.findings import BEHAVIOUR_LAYER, Detector
 from trailwatch.policy import DEFAULT_POLICY, Policy
 
+THRESHOLD = 1.5
+
 _MAX_PERIOD = 400
 _MIN_STRENGTH = 0.6
 _MIN_VARIATION = 1e-9
@@ -76,7 +78,7 @@ def detect_period(series: DataFrame, points: int) -> DataFrame:
 def decompose_anomalies(
     series: DataFrame,
     grid: Grid,
-    threshold: float = 1.5,
+    threshold: float = THRESHOLD,
     period: int | None = None,
     trend: Literal["mean", "line"] = "mean",
 ) -> DataFrame:
@@ -137,11 +139,12 @@ def daily_baseline(
     as_of: datetime,
     span: timedelta,
     policy: Policy = DEFAULT_POLICY,
+    threshold: float = THRESHOLD,
 ) -> DataFrame:
     """Each day's queries against their baseline, per key or, with no key, for the whole estate."""
     grid = Grid.ending(as_of, DAY, span)
     series = count_series(events.where(is_query(policy)), by, grid)
-    return decompose_anomalies(series, grid).select(
+    return decompose_anomalies(series, grid, threshold).select(
         *by,
         utc_date().alias("event_date"),
         F.col("count").alias("queries"),
@@ -159,13 +162,15 @@ def query_volume_anomaly(
     step: timedelta = 15 * MINUTE,
     span: timedelta = DAY,
     floor: int = 20,
+    threshold: float = THRESHOLD,
 ) -> DataFrame:
     """Slots in which a user ran more than ``floor`` queries, and far more than their baseline."""
     grid = Grid.ending(as_of, step, span)
     series = count_series(events.where(is_query(policy)), ["user_name"], grid)
+    busy = series.where(F.array_max("counts") > floor)
     summary = fill_in("{count} queries where {usual} were expected", usual=F.round("baseline", 1))
     return (
-        decompose_anomalies(series.where(F.array_max("counts") > floor), grid, trend="line")
+        decompose_anomalies(busy, grid, threshold, trend="line")
         .where((F.col("count") > floor) & (F.col("anomaly") == 1))
         .select(
             "event_time",

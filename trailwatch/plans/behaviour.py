@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailwatch.functions.times import DAY, HOUR, WEEK, since, within
+from trailwatch.functions.times import DAY, HOUR, WEEK, as_utc, since, within
 from trailwatch.operators import baselines, learning, peers, series, tuning
 from trailwatch.operators.enrichment import flag_content
 from trailwatch.plans.inputs import DEFAULT_AS_OF, REPORTING_PERIOD, Inputs
@@ -34,10 +34,12 @@ def user_daily_baseline(
     as_of: datetime = DEFAULT_AS_OF,
     span: timedelta = 90 * DAY,
     policy: Policy = DEFAULT_POLICY,
+    threshold: float = series.THRESHOLD,
 ) -> DataFrame:
     """Learn each user's usual number of queries per day, and flag the days that depart from it."""
     history = Inputs(spark, data_dir).labelled
-    return series.daily_baseline(history, ["user_name"], as_of, span, policy).drop("period")
+    days = series.daily_baseline(history, ["user_name"], as_of, span, policy, threshold)
+    return days.drop("period")
 
 
 def daily_volume_baseline(
@@ -47,9 +49,11 @@ def daily_volume_baseline(
     as_of: datetime = DEFAULT_AS_OF,
     span: timedelta = REPORTING_PERIOD,
     policy: Policy = DEFAULT_POLICY,
+    threshold: float = series.THRESHOLD,
 ) -> DataFrame:
     """Learn the whole estate's usual number of queries per day, and flag the outlying days."""
-    return series.daily_baseline(Inputs(spark, data_dir).labelled, [], as_of, span, policy)
+    history = Inputs(spark, data_dir).labelled
+    return series.daily_baseline(history, [], as_of, span, policy, threshold)
 
 
 def peer_comparison(
@@ -60,7 +64,7 @@ def peer_comparison(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Set each user's last week against that of the others in the same role."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, as_utc(as_of) - WEEK)
     last_week = flag_content(inputs.events.where(within(WEEK, as_of)), policy)
     return peers.peer_comparison(last_week, inputs.profiles)
 
@@ -85,11 +89,10 @@ def learned_anomaly_score(
 
     The weights are stored in ``out``. With ``train`` off, the stored ones are used as they are.
     """
-    inputs = Inputs(spark, data_dir)
-    split = as_of - scored
+    split = as_utc(as_of) - scored
     # Signals look at the whole hour around an event, so scoring alone needs that hour too.
-    history = inputs.labelled if train else inputs.labelled.where(since(split - HOUR))
-    features = learning.event_features(history, inputs.profiles, policy)
+    inputs = Inputs(spark, data_dir, None if train else split - HOUR)
+    features = learning.event_features(inputs.labelled, inputs.profiles, policy)
     weights = StoredTable(spark, output_folder(spark, out, "anomaly_model"))
     if train:
         weights.replace(learning.train_weights(features.where(~since(split))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,10 +56,15 @@ def sensitive_evidence(
 
 
 def user_evidence(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, limit: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    users: Sequence[str] | None = None,
+    limit: int = 20,
 ) -> DataFrame:
     """Collect every user's newest events of the last day, as the context of an anomaly."""
-    return evidence.user_evidence(Inputs(spark, data_dir).structured, as_of, limit=limit)
+    return evidence.user_evidence(Inputs(spark, data_dir).structured, as_of, users, limit)
 
 
 def evidence_bundles(

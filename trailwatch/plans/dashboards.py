@@ -6,25 +6,26 @@ Where a job takes ``start``, it reports on the events from then on; the default
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailwatch.functions.times import since
+from trailwatch.functions.times import MINUTE
 from trailwatch.operators import panels, reports, watchlists
 from trailwatch.operators.enrichment import classify_risk, flag_content
 from trailwatch.operators.profiles import with_profile
+from trailwatch.operators.reports import Selection
 from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs, period_start
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources import schemas
 from trailwatch.sources.scratch import output_folder
 from trailwatch.sources.store import StoredTable
 
-_SERIOUS_CATEGORIES = (
-    "SensitiveDataAccess",
-    "PermissionChange",
-    "BreakGlass",
-    "SegregationOfDuties",
+SERIOUS_IN_CORE_BANKING = Selection(
+    sources=("History", "AzureSQL"),
+    categories=("SensitiveDataAccess", "PermissionChange", "BreakGlass", "SegregationOfDuties"),
+    databases=("ledger", "cards", "lending"),
+    only_anomalies=True,
 )
 
 
@@ -59,12 +60,23 @@ def workbook_refresh(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Refresh the workbook's tiles, timeline and user split, each in a partition of its own."""
-    inputs = Inputs(spark, data_dir)
-    events = _workbook_events(inputs, period_start(as_of, start))
-    counts = panels.workbook_panels(events, inputs.profiles, policy)
+    inputs = Inputs(spark, data_dir, period_start(as_of, start))
+    counts = panels.workbook_panels(_workbook_events(inputs), inputs.profiles, policy)
     return _store_panels(counts, output_folder(spark, out, "workbook"))
 
 
+def event_timeline(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    bucket: timedelta = 15 * MINUTE,
+    users: Sequence[str] | None = None,
+) -> DataFrame:
+    """Count the events of all feeds over time, at any resolution, for everyone or a few users."""
+    panel = panels.timeline(bucket, Selection(users=users).test())
+    return panel.count(Inputs(spark, data_dir).events)
+
+
 def user_activity_ranking(
     spark: SparkSession,
     data_dir: str,
@@ -74,9 +86,8 @@ def user_activity_ranking(
     limit: int = 20,
 ) -> DataFrame:
     """Rank the busiest users, with their breadth of objects and whether they are privileged."""
-    inputs = Inputs(spark, data_dir)
-    events = _workbook_events(inputs, period_start(as_of, start))
-    return reports.user_activity_ranking(events, inputs.profiles, limit)
+    inputs = Inputs(spark, data_dir, period_start(as_of, start))
+    return reports.user_activity_ranking(_workbook_events(inputs), inputs.profiles, limit)
 
 
 def high_risk_log(
@@ -109,7 +120,7 @@ def sensitive_access_log(
     limit: int = 100,
 ) -> DataFrame:
     """Show the history's newest accesses to the customer table or its watched fields."""
-    history = Inputs(spark, data_dir).labelled.where(since(period_start(as_of, start)))
+    history = Inputs(spark, data_dir, period_start(as_of, start)).labelled
     return reports.sensitive_access_log(history, policy, limit)
 
 
@@ -122,7 +133,7 @@ def top_stored_anomalies(
     limit: int = 25,
 ) -> DataFrame:
     """Show the anomalies to which the analysts gave the highest scores."""
-    history = Inputs(spark, data_dir).labelled.where(since(period_start(as_of, start)))
+    history = Inputs(spark, data_dir, period_start(as_of, start)).labelled
     return reports.top_anomalies(history, limit).drop("source_type")
 
 
@@ -132,28 +143,12 @@ def investigation_view(
     *,
     as_of: datetime = DEFAULT_AS_OF,
     start: datetime | None = None,
-    users: Sequence[str] | None = None,
-    sources: Sequence[str] | None = ("History", "AzureSQL"),
-    categories: Sequence[str] | None = _SERIOUS_CATEGORIES,
-    databases: Sequence[str] | None = ("ledger", "cards", "lending"),
-    detections: Sequence[str] | None = None,
-    only_anomalies: bool = True,
+    selection: Selection = SERIOUS_IN_CORE_BANKING,
     limit: int = 500,
 ) -> DataFrame:
-    """Drill into the labelled history, worst first. A filter set to None excludes nothing.
-
-    It opens on the serious anomalies in the core banking databases.
-    """
-    return reports.investigation_view(
-        Inputs(spark, data_dir).labelled.where(since(period_start(as_of, start))),
-        users=users,
-        sources=sources,
-        categories=categories,
-        databases=databases,
-        detections=detections,
-        only_anomalies=only_anomalies,
-        limit=limit,
-    )
+    """Drill into the labelled history by user, source, category, database and detection."""
+    history = Inputs(spark, data_dir, period_start(as_of, start)).labelled
+    return reports.investigation_view(history, selection, limit)
 
 
 def catalog_exposure(
@@ -165,15 +160,14 @@ def catalog_exposure(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Tell the owner of each catalogued object how much it was touched, by how many, and when."""
-    inputs = Inputs(spark, data_dir)
-    events = inputs.events.where(since(period_start(as_of, start)))
+    inputs = Inputs(spark, data_dir, period_start(as_of, start))
     catalog = inputs.read(schemas.SENSITIVE_CATALOG)
-    return watchlists.catalog_exposure(events, inputs.profiles, catalog, policy)
+    return watchlists.catalog_exposure(inputs.events, inputs.profiles, catalog, policy)
 
 
-def _workbook_events(inputs: Inputs, start: datetime) -> DataFrame:
+def _workbook_events(inputs: Inputs) -> DataFrame:
     live = inputs.structured if inputs.has(schemas.DB_AUDIT_LOG) else None
-    return panels.history_with_live(inputs.labelled, live).where(since(start))
+    return panels.history_with_live(inputs.labelled, live)
 
 
 def _store_panels(counts: DataFrame, path: str) -> DataFrame:

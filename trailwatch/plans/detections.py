@@ -1,4 +1,7 @@
-"""Jobs that run one detection, or the whole catalogue, over the structured feed."""
+"""Jobs that run one detection, or the whole catalogue, over the structured feed.
+
+Where a job takes ``all_feeds``, that switch adds the host log and the history.
+"""
 
 from __future__ import annotations
 
@@ -26,10 +29,7 @@ def all_findings(
     policy: Policy = DEFAULT_POLICY,
     all_feeds: bool = False,
 ) -> DataFrame:
-    """Run all sixteen detections into one stored table, replacing those of the same as-of time.
-
-    With ``all_feeds``, the host log and the history are searched too.
-    """
+    """Run all sixteen detections into one stored table, replacing those of the same as-of time."""
     findings = _findings(Inputs(spark, data_dir), as_of, policy, all_feeds)
     return _store_run(findings, output_folder(spark, out, "findings"), as_of)
 
@@ -94,10 +94,10 @@ def break_glass_mentions(
 
 
 def break_glass_activity(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Find what the emergency account itself did."""
-    return _run_row_detector(Inputs(spark, data_dir), rules.BREAK_GLASS_ACTIVITY, policy)
+    return _run_row_detector(Inputs(spark, data_dir), rules.BREAK_GLASS_ACTIVITY, policy, all_feeds)
 
 
 def permission_escalation(
@@ -184,9 +184,11 @@ def query_volume_spikes(
     *,
     policy: Policy = DEFAULT_POLICY,
     minimum: int = bursts.QUERY_SPIKE_MINIMUM,
+    all_feeds: bool = False,
 ) -> DataFrame:
     """Find bulk extraction: many queries by a user in five minutes, and the rows they affected."""
-    return bursts.query_volume_spikes(Inputs(spark, data_dir).structured, policy, minimum=minimum)
+    events = _events(Inputs(spark, data_dir), all_feeds)
+    return bursts.query_volume_spikes(events, policy, minimum=minimum)
 
 
 def object_enumeration(
@@ -260,22 +262,31 @@ def query_volume_anomaly(
     *,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
+    threshold: float = series.THRESHOLD,
 ) -> DataFrame:
-    """Find the last day's quarter-hours in which a user ran far more queries than is their way."""
-    return series.query_volume_anomaly(Inputs(spark, data_dir).structured, as_of, policy)
+    """Find the last day's quarter-hours in which a user ran far more queries than usual."""
+    events = Inputs(spark, data_dir).structured
+    return series.query_volume_anomaly(events, as_of, policy, threshold=threshold)
+
+
+def _events(inputs: Inputs, all_feeds: bool) -> DataFrame:
+    return inputs.events if all_feeds else inputs.structured
 
 
 def _findings(
     inputs: Inputs, as_of: datetime, policy: Policy, all_feeds: bool = False
 ) -> DataFrame:
-    events = inputs.events if all_feeds else inputs.structured
+    events = _events(inputs, all_feeds)
     forbidden = inputs.read(schemas.FORBIDDEN_TERMS)
     return catalogue.all_findings(events, inputs.profiles, forbidden, as_of, policy)
 
 
-def _run_row_detector(inputs: Inputs, detector: rules.RowDetector, policy: Policy) -> DataFrame:
+def _run_row_detector(
+    inputs: Inputs, detector: rules.RowDetector, policy: Policy, all_feeds: bool = False
+) -> DataFrame:
     profiles = inputs.profiles if detector.rule.profile_test else None
-    return rules.row_findings(inputs.structured, [detector], profiles, policy).drop("detector")
+    findings = rules.row_findings(_events(inputs, all_feeds), [detector], profiles, policy)
+    return findings.drop("detector")
 
 
 def _store_run(rows: DataFrame, path: str, as_of: datetime) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailwatch.functions.times import MINUTE, since, utc_date
+from trailwatch.functions.times import MINUTE, utc_date
 from trailwatch.operators import reports, tuning
 from trailwatch.operators.enrichment import FLAG_COLUMNS, UNIFIED_COLUMNS
 from trailwatch.operators.profiles import policy_rows
@@ -131,6 +131,5 @@ def top_suspicious_events(
     limit: int = 25,
 ) -> DataFrame:
     """From the raw feeds, rank the most suspicious events of the last 30 days and say why."""
-    inputs = Inputs(spark, data_dir)
-    in_period = inputs.events.where(since(period_start(as_of, start)))
-    return reports.top_anomalies(inputs.enriched(in_period, as_of, policy), limit)
+    inputs = Inputs(spark, data_dir, period_start(as_of, start))
+    return reports.top_anomalies(inputs.enriched(inputs.events, as_of, policy), limit)

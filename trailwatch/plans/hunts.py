@@ -93,7 +93,8 @@ def new_client_addresses(
     spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """List the addresses that a user came from in the last day, but not in the week before."""
-    return baselines.new_client_addresses(Inputs(spark, data_dir).events, Horizon(as_of))
+    horizon = Horizon(as_of)
+    return baselines.new_client_addresses(Inputs(spark, data_dir, horizon.start).events, horizon)
 
 
 def grant_chain_reach(

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailwatch.functions.times import DAY, Horizon
+from trailwatch.functions.times import DAY, Horizon, as_utc, since
 from trailwatch.operators.enrichment import enrich, sensitive_baseline
 from trailwatch.operators.profiles import current_profiles
 from trailwatch.policy import Policy
@@ -22,15 +22,20 @@ REPORTING_PERIOD = 30 * DAY
 
 def period_start(as_of: datetime, start: datetime | None) -> datetime:
     """The start of a report's time range: as given, or else 30 days before ``as_of``."""
-    return start or as_of - REPORTING_PERIOD
+    return start or as_utc(as_of) - REPORTING_PERIOD
 
 
 class Inputs:
-    """Opens each table when it is first asked for."""
+    """Opens each table when it is first asked for.
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    With ``start``, the three audit feeds hold only the events from then on. The bound is put on
+    the stored columns, so that Parquet can skip whatever is older.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, start: datetime | None = None) -> None:
         self._spark = spark
         self._data_dir = data_dir
+        self._start = start
 
     def table(self, schema: schemas.TableSchema) -> InputTable:
         """The table of that schema."""
@@ -47,12 +52,12 @@ class Inputs:
     @cached_property
     def structured(self) -> DataFrame:
         """The events of the structured feed."""
-        return feeds.structured_events(self.read(schemas.DB_AUDIT_LOG))
+        return feeds.structured_events(self._live_feed(schemas.DB_AUDIT_LOG))
 
     @cached_property
     def host(self) -> DataFrame:
         """The events of the host log."""
-        return host_log_events(self.read(schemas.HOST_EVENT_LOG), self.action_codes)
+        return host_log_events(self._live_feed(schemas.HOST_EVENT_LOG), self.action_codes)
 
     @cached_property
     def action_codes(self) -> DataFrame:
@@ -62,7 +67,8 @@ class Inputs:
     @cached_property
     def history(self) -> DataFrame:
         """The history as it is stored."""
-        return self.read(schemas.AUDIT_HISTORY)
+        history = self.read(schemas.AUDIT_HISTORY)
+        return history.where(feeds.history_since(self._start)) if self._start else history
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -85,8 +91,14 @@ class Inputs:
 
     def baseline(self, as_of: datetime, policy: Policy) -> DataFrame:
         """Who touched which sensitive object, in any feed, in the week before the last day."""
-        return sensitive_baseline(self.events, Horizon(as_of), policy)
+        horizon = Horizon(as_of)
+        week = Inputs(self._spark, self._data_dir, horizon.start)
+        return sensitive_baseline(week.events, horizon, policy)
 
     def enriched(self, events: DataFrame, as_of: datetime, policy: Policy) -> DataFrame:
         """The events, flagged, labelled and scored against the profiles and the baseline."""
         return enrich(events, self.profiles, self.baseline(as_of, policy), policy)
+
+    def _live_feed(self, schema: schemas.TableSchema) -> DataFrame:
+        feed = self.read(schema)
+        return feed.where(since(self._start, "time_generated")) if self._start else feed

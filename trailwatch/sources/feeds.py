@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailwatch.functions.times import since
 from trailwatch.sources.schemas import AUDIT_HISTORY, DB_AUDIT_LOG, EVENT_COLUMNS, TableSchema
 
 # When a history row happened, or failing that, when it was loaded.
@@ -41,6 +43,12 @@ def structured_events(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def history_since(start: datetime) -> Column:
+    """Whether ``HISTORY_TIME`` is at or after the start, in a form that reaches the scan."""
+    undated = F.isnull("event_time_t")
+    return since(start, "event_time_t") | (undated & since(start, "time_generated"))
+
+
 def history_events(history: DataFrame) -> DataFrame:
     """One event per history row, without the stored labels."""
     return _complete(history, AUDIT_HISTORY).selectExpr(

@@ -26,6 +26,14 @@ FORMAT_OPTIONS = {
 }
 # What Spark fills a column with in the rows of a Parquet file that does not have it.
 _ABSENT = "(this file has no such column)"
+# The other Parquet types that Spark reads as a declared type without loss.
+_ALSO_READABLE = {
+    "smallint": ("tinyint",),
+    "int": ("tinyint", "smallint"),
+    "bigint": ("tinyint", "smallint", "int"),
+    "double": ("float",),
+    "timestamp": ("timestamp_ntz",),
+}
 
 
 class InputTable:
@@ -77,7 +85,7 @@ class InputTable:
         for name, declared in self.schema.columns.items():
             if name not in stored and name not in self.schema.optional:
                 problems.append(f"{self.schema.name} lacks the column {name}")
-            elif self._format == "parquet" and stored.get(name, declared) != declared:
+            elif self._format == "parquet" and not _reads_as(stored.get(name, declared), declared):
                 problems.append(f"{self.schema.name}.{name} is {stored[name]}, not {declared}")
         return problems
 
@@ -118,3 +126,7 @@ class InputTable:
         lines = self.spark.read.text(self._folder / self._name)
         with_key = lines.where(F.array_contains(F.json_object_keys("value"), name))
         return with_key.isEmpty() and not lines.isEmpty()
+
+
+def _reads_as(stored: str, declared: str) -> bool:
+    return stored == declared or stored in _ALSO_READABLE.get(declared, ())
