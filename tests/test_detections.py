@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.results import assert_same_rows, only, rows, values
 from tests.tables import CUSTOMERS, NOON, NOW, SECOND, TICK, Estate, at, event, past, profile
 from trailwatch.functions.times import DAY, MINUTE
-from trailwatch.operators import bursts, watchlists
+from trailwatch.operators import bursts, joins
 from trailwatch.plans import dashboards, detections, hunts
 from trailwatch.sources.store import StoredTable
 
@@ -256,5 +256,5 @@ def test_a_catalogue_of_any_length_counts_the_same(spark, estate, monkeypatch):
         (4, 0, 0, 0, 0),
         (5, 0, 0, 0, 0),
     ]
-    monkeypatch.setattr(watchlists, "_MAX_TERMS_IN_PATTERN", 2)
+    monkeypatch.setattr(joins, "MAX_LITERAL_ROWS", 2)
     assert_same_rows(rows(dashboards.catalog_exposure(spark, data_dir)), rows(short))

@@ -133,6 +133,14 @@ def test_awkward_host_records(spark, estate, text, column, expected):
     assert values(parse(spark, estate, text), column) == [expected]
 
 
+@pytest.mark.parametrize(("known", "expected"), [(0, "C1"), (5, "Action 1"), (500, "Action 1")])
+def test_action_codes_are_spelled_out_from_a_table_of_any_length(spark, estate, known, expected):
+    codes = [{"action_code": f"C{i}", "action_name": f"Action {i}"} for i in range(known)]
+    log = [host_entry("action_id:C1"), host_entry("action_id:Z")]
+    found = events.host_log_events(spark, estate.add(host_event_log=log, action_codes=codes))
+    assert values(found, "action_name") == [expected, "Z"]
+
+
 def test_a_huge_statement_in_a_host_record_is_kept_whole(spark, estate):
     statement = "a " * 300_000 + " " * 300_000 + "z"
     text = f"statement:{statement} additional_information: schema_name:s"

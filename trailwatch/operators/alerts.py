@@ -28,7 +28,8 @@ from trailwatch.operators.rules import (
     PERMISSION_ESCALATION,
     UNPRIVILEGED_SENSITIVE_ACCESS,
     Rule,
-    match_rules,
+    keep_by_profile,
+    match_events,
 )
 from trailwatch.policy import DEFAULT_POLICY, Policy
 
@@ -41,7 +42,8 @@ class AlertRule:
     """A rule that raises alerts. Severity 0 is the most urgent.
 
     Without a ``minimum`` every matching event is a hit. With one, a hit is a bucket in which one
-    user has that many matching events.
+    user has that many matching events. The rule's profile test may look only at the profile, so
+    that events can be counted before any profile is looked up.
     """
 
     name: str
@@ -112,13 +114,7 @@ def rule_matches(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Each event once per rule that it meets, with ``rule_name``, ``severity`` and ``minimum``."""
-    matches = match_rules(events, {each.name: each.rule for each in rules}, profiles, policy)
-    return matches.withColumns(
-        {
-            "severity": switch("rule_name", {each.name: each.severity for each in rules}),
-            "minimum": switch("rule_name", {each.name: each.minimum for each in rules}).cast("int"),
-        }
-    )
+    return _for_eligible_users(_event_matches(events, rules, policy), rules, profiles, policy)
 
 
 def tally(matches: DataFrame, schedule: Schedule, *totals: Column) -> DataFrame:
@@ -140,40 +136,56 @@ def fire(evaluated: DataFrame) -> DataFrame:
     """One alert per rule, user and evaluation that holds at least one hit."""
     hits = F.when(F.isnull("minimum"), F.col("events")).otherwise(1)
     return (
-        evaluated.where(_reaches_minimum("events"))
+        evaluated.where(_reaches_minimum())
         .groupBy("rule_name", "severity", "user_name", "window_start", "window_end")
         .agg(F.sum(hits).alias("hits"))
     )
 
 
-def evaluate_alerts(matches: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
-    """Replay the schedule over all ``rule_matches``. Alerts are never suppressed or resolved."""
-    return fire(spread_over_evaluations(tally(matches, schedule), schedule))
+def evaluate_alerts(
+    events: DataFrame,
+    profiles: DataFrame | None,
+    rules: Sequence[AlertRule] = ALERT_RULES,
+    schedule: Schedule = DEFAULT_SCHEDULE,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Replay the schedule over all the events. Alerts are never suppressed or resolved."""
+    tallies = tally(_event_matches(events, rules, policy), schedule)
+    fired = fire(spread_over_evaluations(tallies, schedule))
+    return _for_eligible_users(fired, rules, profiles, policy)
 
 
-def burst_hits(matches: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
+def burst_hits(
+    events: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The buckets in which a counting rule reached its minimum."""
     return (
-        tally(matches, schedule)
-        .where(F.col("events") >= F.col("minimum"))
+        tally(_event_matches(events, COUNTING_RULES, policy), schedule)
+        .where(_reaches_minimum())
         .select("rule_name", "severity", "user_name", F.col("slot").alias("bucket_start"), "events")
     )
 
 
-def missed_by_delay(matches: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
+def missed_by_delay(
+    events: DataFrame,
+    profiles: DataFrame | None,
+    rules: Sequence[AlertRule] = ALERT_RULES,
+    schedule: Schedule = DEFAULT_SCHEDULE,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
     """Hits that a scheduler would miss, since their rows come after the last evaluation has run.
 
-    The matches must carry ``received_at``.
+    The events must carry ``received_at``.
     """
     last_run = bucket_start(schedule.every, schedule.slot()) + F.lit(schedule.lookback)
     tallies = tally(
-        matches,
+        _event_matches(events, rules, policy),
         schedule,
         F.count_if(F.col("received_at") <= last_run).alias("seen_rows"),
         F.max("received_at").alias("last_received_at"),
     )
     falls_short = F.col("seen_rows") < F.coalesce("minimum", "events")
-    return tallies.where(_reaches_minimum("events") & falls_short).select(
+    missed = tallies.where(_reaches_minimum() & falls_short).select(
         "rule_name",
         "severity",
         "user_name",
@@ -182,14 +194,18 @@ def missed_by_delay(matches: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -
         "seen_rows",
         "last_received_at",
     )
+    return _for_eligible_users(missed, rules, profiles, policy)
 
 
-def missed_by_bucketing(matches: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
+def missed_by_bucketing(
+    events: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Bursts that reach a counting rule's minimum, but are split over two buckets that do not.
 
     Counts alone rule out nearly all pairs of buckets. Single events are fetched only for the rest,
     each of which by definition holds fewer than twice the minimum.
     """
+    matches = _event_matches(events, COUNTING_RULES, policy)
     keys = ["rule_name", "user_name", "boundary"]
     sides = F.explode(F.array("slot", F.col("slot") + F.lit(schedule.bucket)))
     minimum = F.col("minimum")
@@ -242,5 +258,21 @@ def alert_cases(alerts: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> Dat
     )
 
 
-def _reaches_minimum(count: str) -> Column:
-    return F.isnull("minimum") | (F.col(count) >= F.col("minimum"))
+def _event_matches(events: DataFrame, rules: Sequence[AlertRule], policy: Policy) -> DataFrame:
+    return match_events(events, {each.name: each.rule for each in rules}, policy).withColumns(
+        {
+            "severity": switch("rule_name", {each.name: each.severity for each in rules}),
+            "minimum": switch("rule_name", {each.name: each.minimum for each in rules}).cast("int"),
+        }
+    )
+
+
+def _for_eligible_users(
+    rows: DataFrame, rules: Sequence[AlertRule], profiles: DataFrame | None, policy: Policy
+) -> DataFrame:
+    eligible = keep_by_profile(rows, {each.name: each.rule for each in rules}, profiles, policy)
+    return eligible.select(*rows.columns)
+
+
+def _reaches_minimum() -> Column:
+    return F.isnull("minimum") | (F.col("events") >= F.col("minimum"))

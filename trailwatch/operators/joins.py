@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trailwatch.sources.scratch import estimated_bytes, materialize
 
 MAX_BROADCAST_SETTING = "spark.trailwatch.maxBroadcastBytes"
 SALTS_SETTING = "spark.trailwatch.joinSalts"
+MAX_LITERAL_ROWS = 200
 _MAX_BROADCAST_BYTES = 128 << 20
 _SALTS = 32
 
@@ -46,6 +47,12 @@ def lookup(
     return salted_join(rows, table, on, how, salts)
 
 
+def short_table(table: DataFrame) -> list[Row] | None:
+    """The rows of a table that is short enough to be written into an expression, else None."""
+    rows = table.take(MAX_LITERAL_ROWS + 1)
+    return rows if len(rows) <= MAX_LITERAL_ROWS else None
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinKind, salts: int
 ) -> DataFrame:

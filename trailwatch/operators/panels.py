@@ -111,14 +111,15 @@ def workbook_panels(
 ) -> DataFrame:
     """The panels 'overview', 'detections', 'timeline' and 'classes' of ``history_with_live``.
 
-    The first two are rows of tiles, which show their zeros.
+    The first two are rows of tiles, which show their zeros. Classes are first counted per user,
+    so that profiles are looked up for users and not for events.
     """
     detection = F.col("detection_name")
     overview = {
         "all_events": F.lit(True),
         "anomalies": is_anomaly(),
         "high_risk_anomalies": detection.isin(*SEVERE_DETECTIONS),
-        "privileged_anomalies": is_anomaly() & F.col("was_privileged"),
+        "privileged_anomalies": is_anomaly() & F.col("is_privileged_user"),
         "sensitive_accesses": has_term("object_name", policy.customer_objects),
         "break_glass_uses": is_break_glass(policy),
     }
@@ -126,7 +127,7 @@ def workbook_panels(
         *(F.when(test, _cell("overview", label)) for label, test in overview.items()),
         F.when(detection.isin(*TILED_DETECTIONS), _cell("detections", detection)),
         F.when(F.col("is_history"), _cell("timeline", F.col("source_type"), utc_date())),
-        F.when(F.col("user_name") != "", _cell("classes", user_class())),
+        F.when(F.col("user_name") != "", _cell("classes", F.col("user_name"))),
     )
     tiles = F.array(
         *(_cell("overview", label) for label in overview),
@@ -135,14 +136,19 @@ def workbook_panels(
     zeros = events.sparkSession.range(0, 1, numPartitions=1).select(
         F.inline(tiles), F.lit(0).alias("events")
     )
-    return (
-        with_profile(events.withColumnRenamed("is_privileged_user", "was_privileged"), profiles)
-        .select(F.inline(cells), F.lit(1).alias("events"))
+    counts = (
+        events.select(F.inline(cells), F.lit(1).alias("events"))
         .where(F.isnotnull("panel"))
         .unionByName(zeros)
         .groupBy("panel", "label", "event_date")
         .agg(F.sum("events").alias("events"))
     )
+    label = switch("panel", {"classes": user_class()}, otherwise=F.col("label"))
+    return (
+        with_profile(counts.withColumn("user_name", F.col("label")), profiles)
+        .groupBy("panel", label.alias("label"), "event_date")
+        .agg(F.sum("events").alias("events"))
+    )
 
 
 def _cell(panel: str, label: Column | str, day: Column | None = None) -> Column:

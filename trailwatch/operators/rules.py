@@ -58,10 +58,19 @@ def match_rules(
 
     Profiles are looked up only for the events that pass an event test.
     """
-    event_tests = {name: rule.event_test(policy) for name, rule in rules.items()}
-    hits = tag_rows(
-        events.withColumn("keywords", statement_keywords(policy)), event_tests, "rule_name"
-    )
+    return keep_by_profile(match_events(events, rules, policy), rules, profiles, policy)
+
+
+def match_events(events: DataFrame, rules: Mapping[str, Rule], policy: Policy) -> DataFrame:
+    """The first half of ``match_rules``, which applies the event tests."""
+    tests = {name: rule.event_test(policy) for name, rule in rules.items()}
+    return tag_rows(events.withColumn("keywords", statement_keywords(policy)), tests, "rule_name")
+
+
+def keep_by_profile(
+    hits: DataFrame, rules: Mapping[str, Rule], profiles: DataFrame | None, policy: Policy
+) -> DataFrame:
+    """The second half of ``match_rules``, which applies the profile tests."""
     profile_tests = {
         name: rule.profile_test(policy) for name, rule in rules.items() if rule.profile_test
     }

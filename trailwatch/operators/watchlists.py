@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from trailwatch.functions.matching import first_word, term_pattern, words
 from trailwatch.functions.signals import is_after_hours, touches
 from trailwatch.operators.findings import BEHAVIOUR_LAYER, SUBJECT_COLUMNS, Detector
-from trailwatch.operators.joins import lookup
+from trailwatch.operators.joins import lookup, short_table
 from trailwatch.operators.profiles import with_profile
 from trailwatch.policy import DEFAULT_POLICY, Policy
 
-_MAX_TERMS_IN_PATTERN = 200
-
 CROSS_DOMAIN_ACCESS = Detector(
     name="cross_domain_access",
     layer=BEHAVIOUR_LAYER,
@@ -30,8 +28,8 @@ def may_touch(table: DataFrame, term: str) -> Column:
 
     It spares a join most events. If the table is too long for one pattern, all events pass.
     """
-    terms = [text for (text,) in table.select(term).take(_MAX_TERMS_IN_PATTERN + 1)]
-    return touches(terms) if len(terms) <= _MAX_TERMS_IN_PATTERN else F.lit(True)
+    terms = short_table(table.select(term))
+    return F.lit(True) if terms is None else touches([text for (text,) in terms])
 
 
 def cross_domain_access(events: DataFrame, profiles: DataFrame, forbidden: DataFrame) -> DataFrame:

@@ -30,9 +30,10 @@ def scheduled_alerts(
 ) -> DataFrame:
     """Replay the alert schedule over the whole feed into an alert table, which it replaces."""
     inputs = Inputs(spark, data_dir)
-    matches = alerts.rule_matches(inputs.structured, inputs.profiles, rules, policy)
+    schedule = Schedule(every, lookback)
+    fired = alerts.evaluate_alerts(inputs.structured, inputs.profiles, rules, schedule, policy)
     table = StoredTable(spark, output_folder(spark, out, "alerts"))
-    table.replace(alerts.evaluate_alerts(matches, Schedule(every, lookback)))
+    table.replace(fired)
     return table.read()
 
 
@@ -62,8 +63,8 @@ def alert_cases(
 ) -> DataFrame:
     """Fold each user's overlapping alerts into cases, so that one incident is one item of work."""
     inputs = Inputs(spark, data_dir)
-    matches = alerts.rule_matches(inputs.structured, inputs.profiles, policy=policy)
-    return alerts.alert_cases(alerts.evaluate_alerts(matches))
+    fired = alerts.evaluate_alerts(inputs.structured, inputs.profiles, policy=policy)
+    return alerts.alert_cases(fired)
 
 
 def alert_row_hits(
@@ -88,8 +89,7 @@ def alert_burst_hits(
     spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Show the bursts behind the two rules that count: failed logins and query volume."""
-    events = Inputs(spark, data_dir).structured
-    return alerts.burst_hits(alerts.rule_matches(events, None, alerts.COUNTING_RULES, policy))
+    return alerts.burst_hits(Inputs(spark, data_dir).structured, policy=policy)
 
 
 def alerts_missed_by_delay(
@@ -98,13 +98,11 @@ def alerts_missed_by_delay(
     """Find the hits that scheduled alerting misses because their rows arrive too late."""
     inputs = Inputs(spark, data_dir)
     events = feeds.structured_events(inputs.read(schemas.DB_AUDIT_LOG), keep=["received_at"])
-    return alerts.missed_by_delay(alerts.rule_matches(events, inputs.profiles, policy=policy))
+    return alerts.missed_by_delay(events, inputs.profiles, policy=policy)
 
 
 def alerts_missed_by_bucketing(
     spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Find the bursts that the counting rules miss because a bucket boundary splits them."""
-    events = Inputs(spark, data_dir).structured
-    matches = alerts.rule_matches(events, None, alerts.COUNTING_RULES, policy)
-    return alerts.missed_by_bucketing(matches)
+    return alerts.missed_by_bucketing(Inputs(spark, data_dir).structured, policy=policy)

@@ -7,12 +7,14 @@ statement is taken out before the other keys are read, so its text cannot forge
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch.functions.columns import text_or_empty
 from trailwatch.functions.matching import has_term
-from trailwatch.operators.joins import lookup
+from trailwatch.operators.joins import lookup, short_table
 from trailwatch.sources.schemas import EVENT_COLUMNS
 
 # What marks an entry as an audit record: the program that wrote it or a word, and a field name.
@@ -51,14 +53,20 @@ def host_log_events(log: DataFrame, action_codes: DataFrame) -> DataFrame:
         F.regexp_replace(text, statement_field + "(?s)(.*)", "statement:$2").alias("other_fields"),
     )
     parsed = records.withColumns({name: _value(*field) for name, field in _FIELDS.items()})
-    names = action_codes.groupBy("action_code").agg(F.min("action_name").alias("action_name"))
     return (
-        lookup(parsed, names, ["action_code"])
+        _with_action_names(parsed, action_codes.select("action_code", "action_name"))
         .withColumn("action_name", F.coalesce("action_name", "action_code"))
         .select(*EVENT_COLUMNS)
     )
 
 
+def _with_action_names(records: DataFrame, names: DataFrame) -> DataFrame:
+    if (pairs := short_table(names)) is None:
+        return lookup(records, names, ["action_code"])
+    by_code = F.create_map(*map(F.lit, chain.from_iterable(pairs))).cast("map<string, string>")
+    return records.withColumn("action_name", by_code[F.col("action_code")])
+
+
 def _key(name: str) -> str:
     # With the literal in front, the regex engine skips through the text instead of stepping.
     return rf"{name}:(?<!\S{name}:)"
