@@ -13,6 +13,7 @@ from tests.results import assert_same_rows, only, rows, sql_rows, values
 from tests.tables import CUSTOMERS, NOON, NOW, SECOND, TICK, Estate, event, past, profile
 from trailwatch.functions.times import DAY, HOUR
 from trailwatch.plans import behaviour, events
+from trailwatch.sources.store import StoredTable
 
 SPLIT = NOW - 14 * DAY
 
@@ -41,6 +42,12 @@ def test_the_learned_score_ranks_held_out_anomalies_first(spark, test_data):
     assert (np.sign(anomalous[:, None] - ordinary[None, :]).mean() + 1) / 2 >= 0.8
 
 
+def test_a_short_history_never_makes_a_signal_reassuring(spark, test_data, out):
+    behaviour.learned_anomaly_score(spark, str(test_data / "sf0.01"), out=out)
+    weights = values(StoredTable(spark, out).read().where("signal <> 'intercept'"), "weight")
+    assert min(weights) >= 0 and max(weights) > 0
+
+
 def test_the_learned_score_cannot_peek_at_labels(spark, estate, tmp_path):
     honest = estate.complete(audit_history=labelled_weeks())
     noise = {"risk_category_s": "BreakGlass", "anomaly_score_d": 99, "behavior_explanation_s": "x"}

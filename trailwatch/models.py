@@ -67,11 +67,12 @@ def template_stand_in(request: Request) -> str:
     if not evidence:
         return "There is no evidence to go on."
     detections = Counter(item.get("detection_name") or _guess(item) for item in evidence)
-    lines = [f"{request.subject}: mainly {detections.most_common(1)[0][0]}."]
+    strongest = list({item["record_id"]: item for item in evidence}.values())[:3]
+    lines = [f"{request.subject}: the evidence is mostly {detections.most_common(1)[0][0]}."]
     lines += [
         f"At {item['event_time']}, {item['user_name'] or 'an unnamed user'} worked on "
         f"{item['object_name'] or 'an unnamed object'} [record {item['record_id']}]."
-        for item in evidence[:3]
+        for item in strongest
     ]
     return "\n".join([*lines, f"Events to review in all: {request.total_rows}."])
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +52,8 @@ def train_weights(features: DataFrame) -> DataFrame:
     """Fit the model to the labelled rows of ``event_features``; returns ``(signal, weight)``.
 
     Rows with equal signals and label are merged into one weighted row first, so the solver's
-    passes read a small table however long the history is.
+    passes read a small table however long the history is. Weights cannot be negative, or a short
+    history would teach that a kind of incident which it happens to lack is reassuring.
     """
     names = _signal_names(features)
     one_row = features.sparkSession.range(0, 1, numPartitions=1)
@@ -67,9 +69,13 @@ def train_weights(features: DataFrame) -> DataFrame:
         .groupBy(F.col("is_anomaly").cast("double").alias("label"), *names)
         .count()
     )
-    model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(
-        VectorAssembler(inputCols=names, outputCol="features").transform(examples)
+    solver = LogisticRegression(
+        weightCol="count",
+        regParam=1e-3,
+        tol=1e-4,
+        lowerBoundsOnCoefficients=Matrices.dense(1, len(names), [0.0] * len(names)),
     )
+    model = solver.fit(VectorAssembler(inputCols=names, outputCol="features").transform(examples))
     weights = F.map_from_arrays(
         F.lit([INTERCEPT, *names]), F.lit([model.intercept, *map(float, model.coefficients)])
     )

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from trailwatch.functions.times import utc_date
 from trailwatch.operators.alerts import ALERT_COLUMNS, ALERT_KEY
 from trailwatch.operators.joins import lookup
-from trailwatch.sources.scratch import materialize
+from trailwatch.sources.scratch import cached
 from trailwatch.sources.store import StoredTable
 
 MESSAGE_KEY = (*ALERT_KEY, "address")
@@ -22,31 +22,30 @@ _STORED = """
 
 
 def route_alerts(alerts: DataFrame, routes: DataFrame) -> DataFrame:
-    """One message per alert and address. Of several routes to an address, the lowest id wins.
-
-    Routes are settled per rule first, so the alerts themselves go through one plain lookup.
-    """
+    """One message per alert and address. Of several routes to an address, the lowest id wins."""
+    # A route without a rule serves every rule, so each alert also answers to the null name. Inside
+    # an array, a null is a join key like any other.
     open_routes = (
         routes.where("enabled")
         .select(
-            F.col("rule_name").alias("routed_rule"),
+            F.array("rule_name").alias("answers_to"),
             F.lower(F.trim("email_address")).alias("address"),
-            F.struct("route_id", "receiver_name").alias("route"),
+            "route_id",
+            "receiver_name",
         )
         .where(F.col("address") != "")
     )
-    # A route without a rule serves every rule, so each rule also answers to null.
-    either_name = F.explode(F.array("rule_name", F.lit(None))).alias("answers_to")
-    per_rule = (
-        alerts.select("rule_name")
-        .distinct()
-        .select("rule_name", either_name)
-        .join(open_routes, F.col("answers_to").eqNullSafe(F.col("routed_rule")))
-        .groupBy("rule_name", "address")
-        .agg(F.min("route").alias("route"))
-        .select("rule_name", "address", "route.*")
+    either_name = F.explode(F.array(F.array("rule_name"), F.array(F.lit(None))))
+    return (
+        lookup(alerts.withColumn("answers_to", either_name), open_routes, ["answers_to"], "inner")
+        .groupBy(*MESSAGE_KEY, "severity", "window_end")
+        .agg(
+            F.max("hits").alias("hits"),
+            F.min("route_id").alias("route_id"),
+            F.min_by("receiver_name", "route_id").alias("receiver_name"),
+        )
+        .select(*MESSAGE_COLUMNS)
     )
-    return lookup(alerts, per_rule, ["rule_name"], "inner").select(*MESSAGE_COLUMNS)
 
 
 class Outbox:
@@ -58,14 +57,11 @@ class Outbox:
 
     def deliver(self, alerts: DataFrame, routes: DataFrame) -> None:
         """Add the messages that the outbox lacks. Only the days of these alerts are looked at."""
-        each_once = alerts.groupBy(*ALERT_KEY, "severity", "window_end")
-        delivery = materialize(each_once.agg(F.max("hits").alias("hits")))
-        day = utc_date("window_start").alias("alert_date")
-        messages = route_alerts(delivery, routes)
-        if self.table.partitions():
-            earlier = self.table.read(self.table.partitions_in(delivery.select(day)))
-            messages = messages.join(earlier, list(MESSAGE_KEY), "left_anti")
-        self.table.append(messages.select(*MESSAGE_COLUMNS, day))
+        day = utc_date("window_start")
+        messages = route_alerts(alerts, routes).withColumn("alert_date", day)
+        with cached(messages):
+            earlier = self.table.read(self.table.partitions_in(messages))
+            self.table.append(messages.join(earlier, list(MESSAGE_KEY), "left_anti"))
 
     def read(self) -> DataFrame:
         """All messages."""

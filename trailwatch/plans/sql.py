@@ -1,22 +1,22 @@
 """A second, independent statement of what the jobs return, as DuckDB SQL for the tests.
 
-Each file holds one query over the input tables, with the default policy and as-of time. A query
-may select from other files by their names. Columns of prose or of estimates, which SQL cannot fix,
-are left out and named in a line ``-- omits: a, b``.
+Each ``.sql`` file beside the jobs holds one query over the input tables, with the default policy
+and as-of time. A query may select from other files by their names. Columns of prose or of
+estimates, which SQL cannot fix, are left out and named in a line ``-- omits: a, b``.
 """
 
 from __future__ import annotations
 
 import re
 from graphlib import TopologicalSorter
-from importlib import resources
+from pathlib import Path
 
-_FILES = resources.files(__name__)
+_FILES = {file.stem: file for file in Path(__file__).parent.glob("*/*.sql")}
 
 
 def names() -> list[str]:
     """The names of all queries, shared building blocks included."""
-    return sorted(file.name[:-4] for file in _FILES.iterdir() if file.name.endswith(".sql"))
+    return sorted(_FILES)
 
 
 def query(name: str) -> str:
@@ -42,4 +42,4 @@ def states_all_columns(name: str) -> bool:
 
 
 def _text(name: str) -> str:
-    return (_FILES / f"{name}.sql").read_text(encoding="utf-8")
+    return _FILES[name].read_text(encoding="utf-8")

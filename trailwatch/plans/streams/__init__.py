@@ -35,8 +35,10 @@ def stream_audit_ingest(
 ) -> DataFrame:
     """Collect the structured feed and the host log into one stored log, divided by event day."""
     inputs = Inputs(spark, data_dir)
-    host_log = inputs.table(schemas.HOST_EVENT_LOG).stream(files_per_batch)
-    live = [_live_events(inputs, files_per_batch), host_log_events(host_log, inputs.action_codes)]
+    live = [_live_events(inputs, files_per_batch)]
+    if inputs.has(schemas.HOST_EVENT_LOG):
+        host_log = inputs.table(schemas.HOST_EVENT_LOG).stream(files_per_batch)
+        live.append(host_log_events(host_log, inputs.action_codes))
     log = EventLog(spark, output_folder(spark, out, "audit_log"))
     start_ingest(live, log, every).awaitTermination()
     return log.read()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Cache the rows for a block. Their lineage is kept, so a lost part is computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size, which it derives from the sizes of the files read."""
     return _size(rows._jdf.queryExecution().optimizedPlan())

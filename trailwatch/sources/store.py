@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailwatch.sources.files import Folder
-from trailwatch.sources.scratch import input_bytes
+from trailwatch.sources.scratch import cached, input_bytes
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SMALL_WRITE_BYTES = 32 << 20
@@ -150,13 +150,10 @@ class StoredTable:
         if not self.partitions():
             self.append(rows)
             return
-        rows = rows.persist()
-        try:
+        with cached(rows):
             if touched := self.partitions_in(rows):
                 others = self.read(touched).join(rows, list(keys), "left_anti")
                 self.replace(rows.unionByName(others), touched)
-        finally:
-            rows.unpersist()
 
     def compact(self, partitions: Sequence[object]) -> None:
         """Write the partitions anew, which merges the small files that a stream leaves."""

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trailwatch.functions.times import interval, utc_date
 from trailwatch.sources.files import Folder
+from trailwatch.sources.scratch import cached
 from trailwatch.sources.store import Batch, StoredTable
 
 Sink = Callable[[DataFrame, Batch], None]
@@ -73,13 +74,11 @@ class RunningAggregate(ABC):
     def _absorb(self, rows: DataFrame, batch: Batch) -> None:
         if self._partials.holds(batch):
             return
-        fresh = self._dated(self.condense(rows)).persist()
-        try:
+        fresh = self._dated(self.condense(rows))
+        with cached(fresh):
             # The partial results are stored last. Until then, a replay computes the same results.
             self._results.upsert(self._dated(self.finish(self._with_earlier(fresh))), self._keys)
             self._partials.append(fresh, batch)
-        finally:
-            fresh.unpersist()
 
     def _with_earlier(self, fresh: DataFrame) -> DataFrame:
         if not self._partials.exists():
