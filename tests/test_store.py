@@ -83,9 +83,10 @@ def test_an_upsert_writes_only_the_partitions_that_it_changes(spark, table):
 def test_compaction_merges_files_and_keeps_rows(table, frame):
     for n in range(3):
         table.append(frame(("a", n)))
-    table.compact(["a"])
-    assert values(table.read(), "n") == [0, 1, 2]
-    assert len(table.read().inputFiles()) == 1
+    for max_pieces, files in [(3, 3), (2, 1)]:
+        table.compact(max_pieces)
+        assert values(table.read(), "n") == [0, 1, 2]
+        assert len(table.read().inputFiles()) == files
 
 
 def test_rows_of_another_shape_are_refused(spark, out, table, frame):

@@ -16,6 +16,7 @@ from trailwatch.plans import streams
 from trailwatch.plans.inputs import Inputs
 from trailwatch.sources import feeds, schemas
 from trailwatch.sources.event_log import EventLog
+from trailwatch.streaming import sinks
 from trailwatch.streaming.alerts import AlertStream
 
 LIVE_FEEDS = ("db_audit_log", "host_event_log")
@@ -96,7 +97,8 @@ def test_a_late_row_completes_a_burst(spark, estate, out):
     assert values(streams.stream_alerts(spark, estate.path, out=out), "hits") == [1, 1]
 
 
-def test_an_object_counts_once_over_all_deliveries(spark, estate, out):
+def test_an_object_counts_once_over_deliveries_and_compactions(spark, estate, out, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_PIECES_PER_DAY", 2)
     counts = []
     for objects in (range(5), range(3, 7), range(6, 8), range(10)):
         estate.add(db_audit_log=[event(target=f"t{i}") for i in objects])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch.functions.columns import fill_in
-from trailwatch.functions.signals import is_failed_login, touches
+from trailwatch.functions.signals import is_failed_login
 from trailwatch.functions.times import Horizon, utc_date
 from trailwatch.operators import baselines, bursts, rules, series, watchlists
 from trailwatch.operators.findings import (
@@ -49,11 +49,8 @@ def all_findings(
     Statements are read twice: once by all nine row detectors together, and once to set aside the
     small share of the events that five more detectors look at.
     """
-    is_watched = (
-        is_failed_login(policy)
-        | touches([*policy.customer_objects, *policy.unusual_for_admins])
-        | watchlists.may_touch(forbidden, "forbidden_term")
-    )
+    tables = [*policy.customer_objects, *policy.unusual_for_admins]
+    is_watched = is_failed_login(policy) | watchlists.may_touch(forbidden, "forbidden_term", tables)
     watched = materialize(events.where(is_watched).select(*SUBJECT_COLUMNS, "action_name"))
     horizon = Horizon(as_of)
     logins = bursts.failed_login_bursts(watched, policy)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +25,13 @@ CROSS_DOMAIN_ACCESS = Detector(
 )
 
 
-def may_touch(table: DataFrame, term: str) -> Column:
-    """A quick test that every event with one of the table's terms passes.
+def may_touch(table: DataFrame, term: str, also: Sequence[str] = ()) -> Column:
+    """A quick test that every event with one of the table's terms, or of ``also``, passes.
 
     It spares a join most events. If the table is too long for one pattern, all events pass.
     """
     terms = short_table(table.select(term))
-    return F.lit(True) if terms is None else touches([text for (text,) in terms])
+    return F.lit(True) if terms is None else touches([*also, *(text for (text,) in terms)])
 
 
 def cross_domain_access(events: DataFrame, profiles: DataFrame, forbidden: DataFrame) -> DataFrame:

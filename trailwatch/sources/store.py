@@ -11,6 +11,7 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -155,9 +156,11 @@ class StoredTable:
                 others = self.read(touched).join(rows, list(keys), "left_anti")
                 self.replace(rows.unionByName(others), touched)
 
-    def compact(self, partitions: Sequence[object]) -> None:
-        """Write the partitions anew, which merges the small files that a stream leaves."""
-        self.replace(self._cluster(self.read(partitions)), partitions)
+    def compact(self, max_pieces: int = 1) -> None:
+        """Merge each partition that is made of more writes than this, as a stream leaves them."""
+        pieces = Counter(map(_partition_of, self._current().folders))
+        if crowded := [partition for partition, n in pieces.items() if n > max_pieces]:
+            self.replace(self._cluster(self.read(crowded)), crowded)
 
     def partitions_in(self, rows: DataFrame) -> list[object]:
         """The values of the dividing column among the rows: one per day, panel or the like."""

@@ -15,6 +15,8 @@ from trailwatch.sources.files import Folder
 from trailwatch.sources.scratch import cached
 from trailwatch.sources.store import Batch, StoredTable
 
+MAX_PIECES_PER_DAY = 24
+
 Sink = Callable[[DataFrame, Batch], None]
 
 
@@ -79,6 +81,7 @@ class RunningAggregate(ABC):
             # The partial results are stored last. Until then, a replay computes the same results.
             self._results.upsert(self._dated(self.finish(self._with_earlier(fresh))), self._keys)
             self._partials.append(fresh, batch)
+        self._partials.compact(MAX_PIECES_PER_DAY)
 
     def _with_earlier(self, fresh: DataFrame) -> DataFrame:
         if not self._partials.exists():
