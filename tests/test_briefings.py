@@ -132,6 +132,12 @@ def test_literals_are_masked_even_when_cut_off(spark):
     assert masked == "SELECT TOP 50 a FROM t12345 WHERE n = N'?' AND id = ? OR x = '?'"
 
 
+def test_an_apostrophe_in_a_comment_does_not_unmask_a_literal(spark):
+    statement = F.lit("-- don't\nSET a = 'one' /* it's */, b = 'two'")
+    masked = only(spark.range(1).select(mask_literals(statement).alias("text")))["text"]
+    assert masked == "'?'\nSET a = '?' '?', b = '?'"
+
+
 def test_a_model_that_gets_worse_is_caught(spark, estate, tmp_path, out):
     escalation = past("ada", "GRANT x TO y", detection_name_s="Permission escalation")
     others = [past(), past(detection_name_s=None)]

@@ -138,6 +138,12 @@ def test_a_refresh_appends_unless_its_run_is_known(spark, refreshable, out):
     assert stored == [6, 6, 10]
 
 
+def test_a_refresh_after_a_backfill_still_takes_in_the_history_table(spark, refreshable, out):
+    storage.history_backfill(spark, refreshable, out=out)
+    report = storage.history_refresh(spark, refreshable, out=out)
+    assert (sum(values(report, "rows_before")), sum(values(report, "rows_after"))) == (4, 8)
+
+
 @pytest.mark.parametrize("as_of", [NOW, NOW + 7 * HOUR])
 def test_a_purge_removes_exactly_the_expired_rows(spark, estate, out, as_of):
     cutoff = as_of - 90 * DAY

@@ -48,9 +48,9 @@ def ask(model: Model, request: Request) -> Reply:
             answer = model(request._replace(attempt=attempt))
             if not isinstance(answer, str):
                 raise TypeError(f"the model returned {type(answer).__name__}, not text")
-            return Reply(attempt, answer, None)
+            return Reply(attempt, answer.encode(errors="replace").decode(), None)
         except Exception as error:
-            failure = f"{type(error).__name__}: {error}"
+            failure = repr(error)
     return Reply(MAX_ATTEMPTS, None, failure)
 
 

@@ -103,8 +103,12 @@ def check_citations(answers: DataFrame) -> DataFrame:
 
 
 def mask_literals(statement: ColumnOrName = "statement") -> Column:
-    """The statement with quoted text and long numbers hidden, since they can be customer data."""
-    unquoted = F.regexp_replace(statement, r"'(?:[^']++|'')*+(?:'|\z)", "'?'")
+    """The statement with quoted text, comments and long numbers hidden, as they can hold data.
+
+    This is a precaution, not a guarantee: the statement is not parsed.
+    """
+    free_text = r"(?s)'(?:[^']++|'')*+(?:'|\z)|--[^\n]*+|/\*.*?(?:\*/|\z)"
+    unquoted = F.regexp_replace(statement, free_text, "'?'")
     return F.regexp_replace(unquoted, r"(?<!\w)\d{5,}+(?!\w)", "?")
 
 

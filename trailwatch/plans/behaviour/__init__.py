@@ -24,7 +24,8 @@ def user_volume_periods(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Detect the rhythm, such as a weekly one, in each user's daily number of queries."""
-    return series.user_volume_periods(Inputs(spark, data_dir).labelled, as_of, policy, span)
+    history = Inputs.last(spark, data_dir, span, as_of).labelled
+    return series.user_volume_periods(history, as_of, policy, span)
 
 
 def user_daily_baseline(
@@ -37,7 +38,7 @@ def user_daily_baseline(
     threshold: float = series.THRESHOLD,
 ) -> DataFrame:
     """Learn each user's usual number of queries per day, and flag the days that depart from it."""
-    history = Inputs(spark, data_dir).labelled
+    history = Inputs.last(spark, data_dir, span, as_of).labelled
     days = series.daily_baseline(history, ["user_name"], as_of, span, policy, threshold)
     return days.drop("period")
 
@@ -52,7 +53,7 @@ def daily_volume_baseline(
     threshold: float = series.THRESHOLD,
 ) -> DataFrame:
     """Learn the whole estate's usual number of queries per day, and flag the outlying days."""
-    history = Inputs(spark, data_dir).labelled
+    history = Inputs.last(spark, data_dir, span, as_of).labelled
     return series.daily_baseline(history, [], as_of, span, policy, threshold)
 
 
@@ -64,7 +65,7 @@ def peer_comparison(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Set each user's last week against that of the others in the same role."""
-    inputs = Inputs(spark, data_dir, as_utc(as_of) - WEEK)
+    inputs = Inputs.last(spark, data_dir, WEEK, as_of)
     last_week = flag_content(inputs.events.where(within(WEEK, as_of)), policy)
     return peers.peer_comparison(last_week, inputs.profiles)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailwatch.functions.signals import worst_first
-from trailwatch.functions.times import as_utc
+from trailwatch.functions.times import DAY, as_utc
 from trailwatch.models import Model, template_stand_in, unreliable_stand_in
 from trailwatch.operators import evidence, explanations
 from trailwatch.operators.grouping import mark_first
@@ -32,14 +32,14 @@ def scored_evidence(
     limit: int = 25,
 ) -> DataFrame:
     """Pick the last day's strongest evidence, by a score that needs no baseline."""
-    return _candidates(Inputs(spark, data_dir), as_of, policy).orderBy(*worst_first()).limit(limit)
+    return _candidates(spark, data_dir, as_of, policy).orderBy(*worst_first()).limit(limit)
 
 
 def privileged_summary(
     spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Sum up what each privileged user did in the last day."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.last(spark, data_dir, DAY, as_of)
     return evidence.privileged_summary(inputs.structured, inputs.profiles, as_of)
 
 
@@ -52,7 +52,8 @@ def sensitive_evidence(
     limit: int = 50,
 ) -> DataFrame:
     """Collect the last day's newest accesses to sensitive customer data."""
-    return evidence.sensitive_evidence(Inputs(spark, data_dir).structured, as_of, policy, limit)
+    events = Inputs.last(spark, data_dir, DAY, as_of).structured
+    return evidence.sensitive_evidence(events, as_of, policy, limit)
 
 
 def user_evidence(
@@ -64,7 +65,8 @@ def user_evidence(
     limit: int = 20,
 ) -> DataFrame:
     """Collect every user's newest events of the last day, as the context of an anomaly."""
-    return evidence.user_evidence(Inputs(spark, data_dir).structured, as_of, users, limit)
+    events = Inputs.last(spark, data_dir, DAY, as_of).structured
+    return evidence.user_evidence(events, as_of, users, limit)
 
 
 def evidence_bundles(
@@ -76,7 +78,7 @@ def evidence_bundles(
     max_chars: int = evidence.MAX_BUNDLE_CHARS,
 ) -> DataFrame:
     """Pack each user's strongest evidence into one JSON array that fits a model request."""
-    candidates = _candidates(Inputs(spark, data_dir), as_of, policy)
+    candidates = _candidates(spark, data_dir, as_of, policy)
     return evidence.evidence_bundles(candidates, ["user_name"], max_chars)
 
 
@@ -125,7 +127,7 @@ def model_explanations(
     Literals are masked before statements leave the cluster. A text that cites nothing, or cites a
     record that it was not given, is withheld from ``explanation`` and only kept in ``out``.
     """
-    candidates = _candidates(Inputs(spark, data_dir), as_of, policy)
+    candidates = _candidates(spark, data_dir, as_of, policy)
     masked = candidates.withColumn("statement", explanations.mask_literals())
     folder = output_folder(spark, out, "explanations")
     answers = _ask_and_store(explanations.report_bundles(masked), model, folder, concurrency)
@@ -184,7 +186,7 @@ def risk_summary_run(
     It returns all the evidence, with ``in_report`` marking what the model sees. If there is no
     model or no evidence, or the model fails twice, the earlier report stays the latest.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.last(spark, data_dir, 2 * DAY, as_of)
     found = evidence.merged_evidence(inputs.labelled, inputs.structured, as_of, policy)
     marked = mark_first(found, [*worst_first(), "origin"], limit, "in_report")
     if model is not None and (summary := _summarise(marked.where("in_report"), model)):
@@ -193,7 +195,8 @@ def risk_summary_run(
     return marked
 
 
-def _candidates(inputs: Inputs, as_of: datetime, policy: Policy) -> DataFrame:
+def _candidates(spark: SparkSession, data_dir: str, as_of: datetime, policy: Policy) -> DataFrame:
+    inputs = Inputs.last(spark, data_dir, DAY, as_of)
     return evidence.evidence_candidates(inputs.structured, inputs.profiles, as_of, policy)
 
 

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailwatch.functions.times import DAY
 from trailwatch.operators import identity
 from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs
 from trailwatch.policy import DEFAULT_POLICY, Policy
@@ -20,7 +21,7 @@ def identity_context(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """List the last day's risky database users, with the identity service's view of them."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.last(spark, data_dir, DAY, as_of)
     principals = identity.risky_principals(inputs.structured, as_of, policy)
     activity = inputs.table(schemas.IDENTITY_ACTIVITY).read_or_empty()
     return identity.identity_context(principals, activity, as_of)
@@ -50,6 +51,7 @@ def external_alert_correlation(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Link the last day's risky database users to the other tools' alerts that name them."""
-    principals = identity.risky_principals(Inputs(spark, data_dir).structured, as_of, policy)
+    events = Inputs.last(spark, data_dir, DAY, as_of).structured
+    principals = identity.risky_principals(events, as_of, policy)
     feed = external_alert_feed(spark, data_dir, as_of=as_of)
     return identity.correlate_external_alerts(principals, feed)

@@ -166,8 +166,7 @@ def catalog_exposure(
 
 
 def _workbook_events(inputs: Inputs) -> DataFrame:
-    live = inputs.structured if inputs.has(schemas.DB_AUDIT_LOG) else None
-    return panels.history_with_live(inputs.labelled, live)
+    return panels.history_with_live(inputs.labelled, inputs.structured_if_present)
 
 
 def _store_panels(counts: DataFrame, path: str) -> DataFrame:

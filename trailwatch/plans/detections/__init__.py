@@ -225,8 +225,9 @@ def sensitive_object_anomaly(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Find the last day's accesses to customer data that the user's week before does not hold."""
-    events = Inputs(spark, data_dir).structured
-    return baselines.sensitive_object_anomaly(events, Horizon(as_of), policy)
+    horizon = Horizon(as_of)
+    events = Inputs(spark, data_dir, horizon.start).structured
+    return baselines.sensitive_object_anomaly(events, horizon, policy)
 
 
 def admin_unusual_objects(
@@ -237,8 +238,8 @@ def admin_unusual_objects(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Find administrators in business data that they did not touch in the week before."""
-    inputs = Inputs(spark, data_dir)
     horizon = Horizon(as_of)
+    inputs = Inputs(spark, data_dir, horizon.start)
     return baselines.admin_unusual_objects(inputs.structured, inputs.profiles, horizon, policy)
 
 
@@ -253,7 +254,8 @@ def first_time_access(
 ) -> DataFrame:
     """Find first-time accesses to customer data in the history, against a long baseline."""
     horizon = Horizon(as_of, recent, lookback)
-    return baselines.first_time_access(Inputs(spark, data_dir).labelled, horizon, policy)
+    history = Inputs(spark, data_dir, horizon.start).labelled
+    return baselines.first_time_access(history, horizon, policy)
 
 
 def query_volume_anomaly(
@@ -265,7 +267,7 @@ def query_volume_anomaly(
     threshold: float = series.THRESHOLD,
 ) -> DataFrame:
     """Find the last day's quarter-hours in which a user ran far more queries than usual."""
-    events = Inputs(spark, data_dir).structured
+    events = Inputs.last(spark, data_dir, DAY, as_of).structured
     return series.query_volume_anomaly(events, as_of, policy, threshold=threshold)
 
 

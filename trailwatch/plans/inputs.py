@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailwatch.functions.times import DAY, Horizon, as_utc, since
 from trailwatch.operators.enrichment import enrich, sensitive_baseline
 from trailwatch.operators.profiles import current_profiles
 from trailwatch.policy import Policy
 from trailwatch.sources import feeds, schemas
+from trailwatch.sources.event_log import EventLog
 from trailwatch.sources.host_log import host_log_events
 from trailwatch.sources.readers import InputTable
+from trailwatch.sources.uploads import HistoryLog
 
 # Jobs never read the clock, so that any run can be repeated. Scheduled runs pass their own time.
 DEFAULT_AS_OF = datetime(2025, 4, 1, tzinfo=UTC)
 REPORTING_PERIOD = 30 * DAY
 
+# Stored logs of these names in the data folder take the place of the raw feeds that fill them.
+LIVE_LOG = "live_log"
+HISTORY_LOG = "history_log"
+
 
 def period_start(as_of: datetime, start: datetime | None) -> datetime:
     """The start of a report's time range: as given, or else 30 days before ``as_of``."""
@@ -29,7 +36,7 @@ class Inputs:
     """Opens each table when it is first asked for.
 
     With ``start``, the three audit feeds hold only the events from then on. The bound is put on
-    the stored columns, so that Parquet can skip whatever is older.
+    the stored columns, so that Parquet can skip whatever is older, and on the days of stored logs.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, start: datetime | None = None) -> None:
@@ -37,6 +44,11 @@ class Inputs:
         self._data_dir = data_dir
         self._start = start
 
+    @classmethod
+    def last(cls, spark: SparkSession, data_dir: str, span: timedelta, as_of: datetime) -> Inputs:
+        """The inputs for a job that looks back no further than ``span``."""
+        return cls(spark, data_dir, as_utc(as_of) - span)
+
     def table(self, schema: schemas.TableSchema) -> InputTable:
         """The table of that schema."""
         return InputTable(self._spark, self._data_dir, schema)
@@ -52,12 +64,23 @@ class Inputs:
     @cached_property
     def structured(self) -> DataFrame:
         """The events of the structured feed."""
-        return feeds.structured_events(self._live_feed(schemas.DB_AUDIT_LOG))
+        if self._live_log is not None:
+            return self._live_log.where(F.col("source_type") == feeds.STRUCTURED_SOURCE)
+        return feeds.structured_events(self._raw_feed(schemas.DB_AUDIT_LOG))
+
+    @property
+    def structured_if_present(self) -> DataFrame | None:
+        """The same, or None if there is no such feed."""
+        is_present = self._live_log is not None or self.has(schemas.DB_AUDIT_LOG)
+        return self.structured if is_present else None
 
     @cached_property
     def host(self) -> DataFrame:
         """The events of the host log."""
-        return host_log_events(self._live_feed(schemas.HOST_EVENT_LOG), self.action_codes)
+        if self._live_log is not None:
+            parsed = self._live_log.where(F.col("source_type") == feeds.HOST_SOURCE)
+            return parsed.select(*schemas.EVENT_COLUMNS)
+        return host_log_events(self._raw_feed(schemas.HOST_EVENT_LOG), self.action_codes)
 
     @cached_property
     def action_codes(self) -> DataFrame:
@@ -67,7 +90,8 @@ class Inputs:
     @cached_property
     def history(self) -> DataFrame:
         """The history as it is stored."""
-        history = self.read(schemas.AUDIT_HISTORY)
+        log = self._history_log
+        history = self.read(schemas.AUDIT_HISTORY) if log is None else log
         return history.where(feeds.history_since(self._start)) if self._start else history
 
     @cached_property
@@ -78,10 +102,12 @@ class Inputs:
     @cached_property
     def events(self) -> DataFrame:
         """The events of all three feeds, or of those that are present."""
+        has_host = self._live_log is not None or self.has(schemas.HOST_EVENT_LOG)
+        has_history = self._history_log is not None or self.has(schemas.AUDIT_HISTORY)
         return feeds.union_events(
-            self.structured if self.has(schemas.DB_AUDIT_LOG) else None,
-            self.host if self.has(schemas.HOST_EVENT_LOG) else None,
-            feeds.history_events(self.history) if self.has(schemas.AUDIT_HISTORY) else None,
+            self.structured_if_present,
+            self.host if has_host else None,
+            feeds.history_events(self.history) if has_history else None,
         )
 
     @cached_property
@@ -99,6 +125,16 @@ class Inputs:
         """The events, flagged, labelled and scored against the profiles and the baseline."""
         return enrich(events, self.profiles, self.baseline(as_of, policy), policy)
 
-    def _live_feed(self, schema: schemas.TableSchema) -> DataFrame:
+    @cached_property
+    def _live_log(self) -> DataFrame | None:
+        log = EventLog(self._spark, f"{self._data_dir}/{LIVE_LOG}")
+        return log.read(self._start).drop("event_date") if log.table.exists() else None
+
+    @cached_property
+    def _history_log(self) -> DataFrame | None:
+        log = HistoryLog(self._spark, f"{self._data_dir}/{HISTORY_LOG}")
+        return log.read(self._start) if log.records.exists() else None
+
+    def _raw_feed(self, schema: schemas.TableSchema) -> DataFrame:
         feed = self.read(schema)
         return feed.where(since(self._start, "time_generated")) if self._start else feed

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trailwatch.functions.times import DAY, WEEK, stretches
 from trailwatch.operators.baselines import merge_access_delivery
 from trailwatch.operators.grouping import union_all
-from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs
+from trailwatch.plans.inputs import DEFAULT_AS_OF, HISTORY_LOG, Inputs
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources import feeds, schemas
 from trailwatch.sources.event_log import RETENTION, EventLog
@@ -37,7 +37,7 @@ def history_backfill(
     Bad uploads are set aside with a reason. Unless forced, the load is skipped if the log was
     filled in the last 80 days. No upload is ever loaded twice.
     """
-    log = HistoryLog(spark, output_folder(spark, out, "history"), policy)
+    log = HistoryLog(spark, output_folder(spark, out, HISTORY_LOG), policy)
     if not log.backfill(_uploads(Inputs(spark, data_dir), "backfill"), as_of, force):
         logger.warning("The history log was loaded recently, so the backfill was skipped")
     return log.records.read().select(*RECORD_COLUMNS)
@@ -54,18 +54,17 @@ def history_refresh(
 ) -> DataFrame:
     """Append the refresh uploads to the history log, and report the rows added per day.
 
-    A log that does not exist yet starts as the history table. Nothing is de-duplicated, so give
+    The first refresh of a log also takes in the history table. Nothing is de-duplicated, so give
     a run that may be retried a ``run_id``: each id loads once. A dry run writes nothing.
     """
     inputs = Inputs(spark, data_dir)
     uploads = _uploads(inputs, "refresh")
-    log = HistoryLog(spark, output_folder(spark, out, "history"), policy)
-    is_new_log = not log.records.exists()
-    before = inputs.history if is_new_log else log.records.read()
+    log = HistoryLog(spark, output_folder(spark, out, HISTORY_LOG), policy)
+    history = inputs.table(schemas.AUDIT_HISTORY).read_or_empty()
+    before = log.as_if_adopted(history)
     if dry_run:
         return load_report(before, union_all([before, upload_records(uploads, policy)]))
-    if is_new_log:
-        log.adopt(before)
+    log.adopt(history)
     log.load(uploads, Batch(f"refresh {run_id}") if run_id else None)
     return load_report(before, log.records.read())
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailwatch.functions.times import MINUTE, as_utc
 from trailwatch.operators.alerts import rule_matches
 from trailwatch.operators.outbox import Outbox
-from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs
+from trailwatch.plans.inputs import DEFAULT_AS_OF, LIVE_LOG, Inputs
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources import feeds, schemas
 from trailwatch.sources.event_log import EventLog
@@ -39,7 +39,7 @@ def stream_audit_ingest(
     if inputs.has(schemas.HOST_EVENT_LOG):
         host_log = inputs.table(schemas.HOST_EVENT_LOG).stream(files_per_batch)
         live.append(host_log_events(host_log, inputs.action_codes))
-    log = EventLog(spark, output_folder(spark, out, "audit_log"))
+    log = EventLog(spark, output_folder(spark, out, LIVE_LOG))
     start_ingest(live, log, every).awaitTermination()
     return log.read()
 

@@ -28,12 +28,10 @@ class EventLog:
         self.table.append(_dated(events), batch)
 
     def read(self, start: datetime | None = None) -> DataFrame:
-        """The events, or those from ``start`` on, for which no earlier day is even listed."""
+        """The events, or those from ``start`` on."""
         if start is None:
             return self.table.read()
-        first_day = str(as_utc(start).date())
-        days = [day for day in self.table.partitions() if day >= first_day]
-        return self.table.read(days).where(since(start))
+        return self.table.read_from(as_utc(start).date()).where(since(start))
 
     def purge(self, as_of: datetime, retention: timedelta = RETENTION) -> DataFrame:
         """Take the expired events out of the log, and account for them by source and day.

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from trailwatch.functions.times import since
 from trailwatch.sources.schemas import AUDIT_HISTORY, DB_AUDIT_LOG, EVENT_COLUMNS, TableSchema
 
+# The source_type of the two live feeds' events.
+STRUCTURED_SOURCE = "AzureSQL"
+HOST_SOURCE = "SqlServerVM"
+
 # When a history row happened, or failing that, when it was loaded.
 HISTORY_TIME = "coalesce(event_time_t, time_generated)"
 
@@ -23,7 +27,7 @@ def structured_events(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     return _complete(log, DB_AUDIT_LOG).selectExpr(
         "record_id",
-        "'AzureSQL' AS source_type",
+        f"'{STRUCTURED_SOURCE}' AS source_type",
         "time_generated AS event_time",
         *_texts(
             server_name="server_name",

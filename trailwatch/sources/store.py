@@ -94,6 +94,10 @@ class StoredTable:
             reader = reader.option("basePath", self._data.path)
         return reader.parquet(*paths).select(*schema.names)
 
+    def read_from(self, first: object) -> DataFrame:
+        """The partitions from ``first`` on, and the null one. Earlier ones are not even listed."""
+        return self.read([p for p in self.partitions() if p >= str(first) or p == NULL_PARTITION])
+
     def create(self, schema: StructType) -> None:
         """Make the table, empty, unless it exists. The first write would do so too."""
         if not self.exists():

@@ -17,7 +17,7 @@ from trailwatch.functions.documents import (
 )
 from trailwatch.functions.matching import has_substring
 from trailwatch.functions.signals import is_after_hours
-from trailwatch.functions.times import DAY, instant, utc_date
+from trailwatch.functions.times import DAY, as_utc, instant, utc_date
 from trailwatch.operators.grouping import union_all
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources.schemas import HISTORY_FIELDS
@@ -25,6 +25,7 @@ from trailwatch.sources.store import Batch, StoredTable
 
 RECORD_COLUMNS = ("upload_id", "record_no", "time_generated", *HISTORY_FIELDS)
 
+_ADOPTION = Batch("adopted history")
 _DEFAULT_APPLICATION = "SqlClient"
 _READERS = {"_s": json_text, "_t": json_instant, "_b": json_boolean, "_d": json_number}
 _DERIVED = ("source_type_s", "schema_name_s", "is_sensitive_object_b", "is_after_hours_b")
@@ -103,10 +104,23 @@ class HistoryLog:
         self.rejects = StoredTable(spark, f"{path}/rejects")
         self._policy = policy
 
+    def read(self, start: datetime | None = None) -> DataFrame:
+        """The log as a history table, optionally without the days before ``start``."""
+        rows = self.records.read_from(as_utc(start).date()) if start else self.records.read()
+        record_id = F.coalesce("record_id", F.xxhash64("upload_id", "record_no"))
+        return rows.withColumn("record_id", record_id)
+
     def adopt(self, history: DataFrame) -> None:
         """Take in the rows of an existing history table, once."""
         unnumbered = {"upload_id": F.lit(None).cast("long"), "record_no": F.lit(None).cast("int")}
-        self._append(history.withColumns(unnumbered), Batch("adopted history"))
+        self._append(history.withColumns(unnumbered), _ADOPTION)
+
+    def as_if_adopted(self, history: DataFrame) -> DataFrame:
+        """The rows that the log would hold after ``adopt``. Nothing is written."""
+        if not self.records.exists():
+            return history
+        stored = self.records.read()
+        return stored if self.records.holds(_ADOPTION) else union_all([stored, history])
 
     def load(self, uploads: DataFrame, batch: Batch | None = None) -> None:
         """Append every record of the acceptable uploads, and set the other uploads aside."""
