@@ -46,6 +46,8 @@ class AwkwardEstate:
             log += [self._event(2000 + i) | {"action_name": burst}] * self._pick([4, 30, 60])
         for i, time in enumerate([NOON - TICK, NOON]):
             log += [event(None, None, time, record_id=2100 + i)] * 25
+        for i, action in enumerate(["LOGIN FAILED", "LOGIN SUCCEEDED"]):
+            log += [event(time=NOON + i * MINUTE, record_id=2200 + i, action_name=action)] * 5
         terms = ["vault.", "SalaryBand", "salaryband", "", "a+b", "hr", "Transactions"]
         roles = ["customer_service", "fraud_analyst", "fraud_analyst", "reporting"] * 2
         return {

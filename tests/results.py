@@ -49,10 +49,12 @@ def sql_rows(name: str, data_dir: Path | str) -> list[dict]:
         return _plain(database.sql(sql.query(name)).to_arrow_table())
 
 
-def assert_matches_sql(frame: DataFrame, name: str, data_dir: Path | str) -> None:
+def assert_matches_sql(
+    frame: DataFrame, name: str, data_dir: Path | str, has_rows: bool = True
+) -> None:
     """Check a job's result against its SQL. What the SQL omits must still be among the columns."""
     expected, omitted = sql_rows(name, data_dir), sql.omitted_columns(name)
-    assert expected, "an empty result would prove nothing"
+    assert bool(expected) == has_rows, "a result that is empty by accident would prove nothing"
     assert set(omitted) <= set(frame.columns)
     assert_same_rows(rows(frame.drop(*omitted)), expected)
 

@@ -14,6 +14,8 @@ from trailwatch.plans import sql
 from trailwatch.plans.registry import JOBS
 
 STATED = [name for name in JOBS if name in sql.names()]
+# In the sample estate, no burst of failed logins ends in a success. In the awkward one, one does.
+KNOWN_EMPTY = {("logins_after_failures", "sample")}
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +31,7 @@ def comparisons(request, spark, estates):
     def compare(name: str, data: str) -> None:
         result = JOBS[name](spark.newSession(), estates[data])
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
-        assert_matches_sql(result, name, estates[data])
+        assert_matches_sql(result, name, estates[data], has_rows=(name, data) not in KNOWN_EMPTY)
 
     selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
     cases = ((item.callspec.params["name"], item.callspec.params["data"]) for item in selected)

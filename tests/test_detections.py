@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -189,6 +190,18 @@ def test_a_burst_needs_its_minimum_inside_one_bucket(spark, estate, job, minimum
     assert values(job(spark, estate.add(db_audit_log=log)), "user_name") == [""]
 
 
+def test_logins_after_failures_agree_with_counting_back_from_each_login(spark, estate):
+    chance = random.Random(6)
+    moments = [NOON + step * 20 * SECOND for step in range(600)]
+    failures, logins = chance.choices(moments, k=80), chance.choices(moments, k=80)
+    log = [event(time=time, action_name="LOGIN FAILED") for time in failures]
+    log += [event(time=time + TICK, action_name="LOGIN SUCCEEDED") for time in logins]
+    counted = {t: sum(t - 10 * MINUTE <= failure < t for failure in failures) for t in logins}
+    expected = sorted(("ada", t, logins.count(t), n) for t, n in counted.items() if n >= 5)
+    assert 0 < len(expected) < len(counted)
+    assert values(hunts.logins_after_failures(spark, estate.add(db_audit_log=log))) == expected
+
+
 def test_a_long_tour_is_counted_whole_but_listed_in_part(spark, estate):
     log = [event(target=f"t{i:04}") for i in range(9000)]
     found = only(detections.object_enumeration(spark, estate.add(db_audit_log=log * 2)))

@@ -8,12 +8,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailwatch.functions.matching import has_term
 from trailwatch.functions.signals import is_failed_login, is_query
-from trailwatch.functions.times import MINUTE, bucket_start
+from trailwatch.functions.times import MINUTE, SECOND, bucket_start
 from trailwatch.operators.findings import BEHAVIOUR_LAYER, RULE_LAYER, Detector
 from trailwatch.operators.grouping import count_and_list, top_per_group
 from trailwatch.policy import DEFAULT_POLICY, Policy
@@ -83,6 +83,36 @@ def failed_login_bursts(
     )
 
 
+def logins_after_failures(
+    events: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    span: timedelta = 10 * MINUTE,
+    minimum: int = FAILED_LOGIN_MINIMUM,
+) -> DataFrame:
+    """Seconds in which a user logged in after at least ``minimum`` failures in the span before.
+
+    Logins are counted per second, and each block of time is searched apart from all others with a
+    copy of the block before it. So no task holds more than two spans' seconds for a user.
+    """
+    failed, succeeded = is_failed_login(policy), F.col("action_name").isin(*policy.login_actions)
+    own_block = bucket_start(span)
+    before = (
+        Window.partitionBy("user_name", "block")
+        .orderBy(F.unix_seconds("event_time"))
+        .rangeBetween(-(span // SECOND), -1)
+    )
+    return (
+        events.where(failed | succeeded)
+        .groupBy("user_name", bucket_start(SECOND).alias("event_time"))
+        .agg(F.count_if(succeeded).alias("logins"), F.count_if(failed).alias("failures"))
+        .withColumn("block", F.explode(F.array(own_block, own_block + F.lit(span))))
+        .withColumn("failures_before", F.sum("failures").over(before))
+        .where((F.col("block") == own_block) & (F.col("logins") > 0))
+        .where(F.col("failures_before") >= minimum)
+        .select("user_name", "event_time", "logins", "failures_before")
+    )
+
+
 def query_volume_spikes(
     events: DataFrame,
     policy: Policy = DEFAULT_POLICY,

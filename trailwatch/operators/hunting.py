@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -143,6 +143,13 @@ def search_events(events: DataFrame, search: Search) -> DataFrame:
     return found if search.limit is None else found.limit(search.limit)
 
 
+def search_candidates(events: DataFrame, searches: Iterable[Search]) -> DataFrame:
+    """The events that pass the ``event_test`` of any of the searches."""
+    wanted = reduce(or_, (search.event_test() for search in searches))
+    # As a filter, this would sink into the host log's parser and parse once for every test.
+    return tag_rows(events, {"wanted": wanted}, "tag").drop("tag")
+
+
 def run_searches(events: DataFrame, searches: Mapping[str, Search]) -> DataFrame:
     """The results of several searches, named in ``search_name``."""
     return union_all(

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailwatch.functions.times import micros, utc_date, utc_week_start
+from trailwatch.functions.times import SECOND, micros, utc_date, utc_week_start
 from trailwatch.operators.bursts import QUERY_SPIKE_MINIMUM, query_volume_spikes
 from trailwatch.operators.enrichment import enrich
 from trailwatch.operators.grouping import union_all
@@ -82,7 +82,7 @@ def feed_delays(feeds: Mapping[str, DataFrame], allowed: timedelta) -> DataFrame
     delay = F.col("delay")
     return (
         union_all(feed.withColumn("feed", F.lit(name)) for name, feed in feeds.items())
-        .withColumn("delay", waited / micros(timedelta(seconds=1)))
+        .withColumn("delay", waited / micros(SECOND))
         .groupBy("feed", utc_date("time_generated").alias("event_date"))
         .agg(
             F.count("*").alias("row_count"),

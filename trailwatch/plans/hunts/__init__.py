@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailwatch.functions.times import DAY, HOUR, WEEK, Horizon
+from trailwatch.functions.times import DAY, HOUR, WEEK, Horizon, as_utc
 from trailwatch.operators import baselines, bursts, graphs, hunting
 from trailwatch.operators.enrichment import UNIFIED_COLUMNS, flag_content
 from trailwatch.operators.hunting import Search
@@ -47,9 +45,10 @@ def search_events(
 
     The feeds are searched once for all searches, and only what may be a result is enriched.
     """
-    inputs = Inputs(spark, data_dir)
     searches = searches or _everyday_searches(as_of, policy)
-    candidates = inputs.events.where(reduce(or_, map(Search.event_test, searches.values())))
+    starts = [search.after for search in searches.values()]
+    inputs = Inputs(spark, data_dir, min(map(as_utc, starts)) if all(starts) else None)
+    candidates = hunting.search_candidates(inputs.events, searches.values())
     unified = materialize(inputs.enriched(candidates, as_of, policy).select(*UNIFIED_COLUMNS))
     return hunting.run_searches(unified, searches).select(
         "search_name",
@@ -89,6 +88,17 @@ def statement_bursts(spark: SparkSession, data_dir: str, *, minimum: int = 20) -
     return bursts.statement_bursts(Inputs(spark, data_dir).events, minimum)
 
 
+def logins_after_failures(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    policy: Policy = DEFAULT_POLICY,
+    minimum: int = bursts.FAILED_LOGIN_MINIMUM,
+) -> DataFrame:
+    """Find logins that succeed within ten minutes of many failures, as if a guess had worked."""
+    return bursts.logins_after_failures(Inputs(spark, data_dir).events, policy, minimum=minimum)
+
+
 def new_client_addresses(
     spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -104,9 +104,10 @@ class Inputs:
         """The events of all three feeds, or of those that are present."""
         has_host = self._live_log is not None or self.has(schemas.HOST_EVENT_LOG)
         has_history = self._history_log is not None or self.has(schemas.AUDIT_HISTORY)
+        # The host log comes first because its tasks take longest, and so should start first.
         return feeds.union_events(
-            self.structured_if_present,
             self.host if has_host else None,
+            self.structured_if_present,
             feeds.history_events(self.history) if has_history else None,
         )
 

@@ -82,9 +82,10 @@ class Policy:
     private_fields: Words = ("SalaryBand", "CreditScore", "InternalRiskComment")
     identity_fields: Words = ("NationalIdentifier",)
 
-    # Audit actions. The first two lists are compared exactly, the others are matched as terms.
+    # Audit actions. The first three lists are compared exactly, the others are matched as terms.
     query_actions: Words = ("BATCH COMPLETED",)
     failed_login_actions: Words = ("DATABASE AUTHENTICATION FAILED", "LOGIN FAILED")
+    login_actions: Words = ("DATABASE AUTHENTICATION SUCCEEDED", "LOGIN SUCCEEDED")
     permission_actions: Words = ("PERMISSION CHANGE", "ROLE MEMBER CHANGE")
     escalation_actions: Words = (
         "ADD MEMBER",

@@ -23,7 +23,8 @@ _AUDIT_SOURCE = "(?i)^MSSQL"
 _AUDIT_WORDS = ("audit",)
 _AUDIT_FIELDS = ("server_principal_name", "action_id", "statement")
 
-# For each column, its key in the text and the characters that its value may hold.
+# For each column, its key in the text and the characters that its value may hold. The application
+# name may have several words, and ends before the first word that is a key.
 _FIELDS = {
     "database_name": ("database_name", r"([\w-]*)"),
     "user_name": ("server_principal_name", r"([\w@.\\-]*)"),
@@ -33,12 +34,13 @@ _FIELDS = {
     "object_name": ("object_name", r"([\w.-]*)"),
     "schema_name": ("schema_name", r"(\w*)"),
 }
+# The statement runs to the white space before the closing key, or else to the end.
 _STATEMENT_VALUE = r"((?:\S++|\s++(?!additional_information))*+)"
 
 
 def host_log_events(log: DataFrame, action_codes: DataFrame) -> DataFrame:
     """One event per audit record in the log. An action code without a name stands for itself."""
-    text = F.col("rendered_description")
+    text = text_or_empty("rendered_description")
     is_audit_record = (
         F.col("source").rlike(_AUDIT_SOURCE) | has_term(text, _AUDIT_WORDS)
     ) & has_term(text, _AUDIT_FIELDS)
