@@ -11,7 +11,7 @@ import pytest
 
 from tests.results import assert_same_rows, only, rows, values
 from tests.tables import NOON, NOW, TICK, at, blank_event, event, host_entry, past, profile
-from trailwatch.plans import context, events
+from trailwatch.plans import context, dashboards, events
 from trailwatch.sources import feeds
 from trailwatch.sources.validation import SchemaMismatch
 
@@ -72,6 +72,14 @@ def test_an_older_text_export_is_accepted(spark, tmp_path, file_format):
     assert found == {"server_name": "old-db", "affected_rows": None}
 
 
+def test_a_history_export_with_few_columns_is_completed(spark, tmp_path):
+    bare = [{"record_id": 1, "time_generated": NOON, "user_name_s": "ada"}]
+    data_dir = write_text_table(tmp_path, "audit_history", bare, "csv")
+    assert values(dashboards.filter_options(spark, data_dir)) == [("user", "ada")]
+    assert values(events.audit_events(spark, data_dir), "source_type") == ["History"]
+    assert dashboards.top_stored_anomalies(spark, data_dir).isEmpty()
+
+
 def test_the_older_server_column_counts_only_in_files_that_lack_the_new_one(spark, estate):
     estate.add(db_audit_log=[event("new", server_name=None, logical_server_name_s="unused")])
     estate.add(

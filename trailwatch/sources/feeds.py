@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch.functions.times import since
-from trailwatch.sources.schemas import AUDIT_HISTORY, DB_AUDIT_LOG, EVENT_COLUMNS, TableSchema
+from trailwatch.sources.schemas import AUDIT_HISTORY, DB_AUDIT_LOG, EVENT_COLUMNS
 
 # The source_type of the two live feeds' events.
 STRUCTURED_SOURCE = "AzureSQL"
@@ -25,7 +25,7 @@ def structured_events(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     ``keep`` passes further columns on.
     """
-    return _complete(log, DB_AUDIT_LOG).selectExpr(
+    return DB_AUDIT_LOG.complete(log).selectExpr(
         "record_id",
         f"'{STRUCTURED_SOURCE}' AS source_type",
         "time_generated AS event_time",
@@ -55,7 +55,7 @@ def history_since(start: datetime) -> Column:
 
 def history_events(history: DataFrame) -> DataFrame:
     """One event per history row, without the stored labels."""
-    return _complete(history, AUDIT_HISTORY).selectExpr(
+    return AUDIT_HISTORY.complete(history).selectExpr(
         *_history_event_columns(HISTORY_TIME), *_texts(raw_record="statement_s")
     )
 
@@ -63,7 +63,7 @@ def history_events(history: DataFrame) -> DataFrame:
 def labelled_history(history: DataFrame) -> DataFrame:
     """The history rows that have an event time, under plain names, with their stored labels."""
     return (
-        _complete(history, AUDIT_HISTORY)
+        AUDIT_HISTORY.complete(history)
         .where("event_time_t IS NOT NULL")
         .selectExpr(
             *_history_event_columns("event_time_t"),
@@ -89,16 +89,6 @@ def _texts(**origins: str) -> list[str]:
     return [f"coalesce({origin}, '') AS {name}" for name, origin in origins.items()]
 
 
-def _complete(table: DataFrame, schema: TableSchema) -> DataFrame:
-    """The table with a stand-in, or else null, for each optional column that it lacks."""
-    absent = set(schema.optional) - set(table.columns)
-    if not absent:
-        return table
-    nulls = {name: F.lit(None).cast(schema.columns[name]) for name in absent}
-    stand_ins = {name: F.expr(value) for name, value in schema.stand_ins.items() if name in absent}
-    return table.withColumns(nulls).withColumns(stand_ins)
-
-
 def _history_event_columns(event_time: str) -> list[str]:
     return [
         "record_id",

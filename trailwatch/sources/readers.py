@@ -109,7 +109,7 @@ class InputTable:
                 table = table.withColumn(name, filled)
             elif self._format == "json" and self._no_line_has(name):
                 table = table.withColumn(name, F.expr(stand_in))
-        return table
+        return self.schema.complete(table)
 
     def _stated_columns(self) -> dict[str, str]:
         """The columns in a Parquet footer or CSV header; none if there are no files yet."""

@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 EVENT_COLUMNS = (
     "record_id",
     "source_type",
@@ -40,6 +43,15 @@ class TableSchema:
         names = self.columns if names is None else names
         return ", ".join(f"`{name}` {self.columns.get(name, 'string')}" for name in names)
 
+    def complete(self, table: DataFrame) -> DataFrame:
+        """The table with a stand-in, or else null, for each optional column that it lacks."""
+        absent = sorted(set(self.optional) - set(table.columns))
+        if not absent:
+            return table
+        nulls = {name: F.lit(None).cast(self.columns[name]) for name in absent}
+        stand_ins = {name: F.expr(sql) for name, sql in self.stand_ins.items() if name in absent}
+        return table.withColumns(nulls).withColumns(stand_ins)
+
 
 DB_AUDIT_LOG = TableSchema(
     "db_audit_log",
