@@ -128,3 +128,20 @@ def test_a_stream_may_start_before_its_first_file(spark, estate, job):
     for feed in LIVE_FEEDS:
         (estate.folder / f"{feed}.parquet").mkdir()
     assert job(spark, estate.add(access_profiles=[])).isEmpty()
+
+
+def test_an_alert_reaches_the_outbox_once_its_window_has_closed(spark, estate, out, stop_at_commit):
+    def messages(*log):
+        estate.add(db_audit_log=list(log))
+        outbox = streams.stream_alert_outbox(spark, estate.path, out=out)
+        return values(outbox, "window_end", "hits")
+
+    route = {"route_id": 1, "email_address": "desk@bank.example", "enabled": True}
+    estate.add(alert_routes=[route], access_profiles=[])
+    hit = event("breakglass_admin")
+    assert messages(hit, event(time=at("12:14"))) == []
+    with stop_at_commit(2):
+        messages(hit, event(time=at("12:15")))
+    assert messages() == [(at("12:05"), 2)]
+    # This copy of the hit comes after its bucket has closed.
+    assert messages(hit, event(time=at("12:20"))) == [(at("12:05"), 2), (at("12:10"), 2)]
