@@ -48,6 +48,10 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """``create_bytes`` for UTF-8 text."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a small file under a draft name and rename it, so that it appears whole.
 
         Raises ``FileExistsError`` rather than replace a file.
@@ -55,7 +59,7 @@ class Folder:
         draft = self._hadoop_path(self / f"_draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._hadoop_path(self / name)):
