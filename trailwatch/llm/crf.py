@@ -54,7 +54,8 @@ def fit(
     for _ in range(passes):
         expected = forward_backward(weights[features].sum(axis=1), is_first, weights[-1])
         misses = np.repeat(tags - expected.marked, features.shape[1])
-        gradient = np.r_[np.bincount(features.ravel(), misses), observed_pairs - expected.both.sum()]
+        missed_pairs = observed_pairs - expected.both.sum()
+        gradient = np.r_[np.bincount(features.ravel(), misses), missed_pairs]
         signs = np.sign(gradient - penalty * weights)
         turned, kept = signs * last_signs < 0, signs * last_signs > 0
         steps = np.minimum(steps * np.select([turned, kept], [0.5, 1.2], 1.0), 1.0)

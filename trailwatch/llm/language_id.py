@@ -16,10 +16,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailwatch.llm.tables import let
+from trailwatch.functions.vectors import using
 from trailwatch.llm.texts import WordCache, split_words, whole_text, with_text_results
 from trailwatch.sources.scratch import materialize
 
@@ -141,12 +141,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _gram_counts(words: DataFrame, longest: int) -> DataFrame:
     """Count n-grams from the table of different words, which is far smaller than the texts."""
+
     # Slicing an array of letters takes constant time; slicing a string walks it from its start.
-    letters = F.split(F.concat(F.lit(" "), "feature", F.lit(" ")), "")
-    heads = let(
-        letters,
-        lambda all_: F.transform(all_, lambda _, i: F.array_join(F.slice(all_, i + 1, longest), "")),
-    )
+    def heads_of(letters: Column) -> Column:
+        return F.transform(letters, lambda _, i: F.array_join(F.slice(letters, i + 1, longest), ""))
+
+    heads = using(F.split(F.concat(F.lit(" "), "feature", F.lit(" ")), ""), heads_of)
     return (
         words.select("lang", "count", F.explode(heads).alias("head"))
         .groupBy("lang", "head")

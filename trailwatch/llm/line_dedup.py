@@ -22,8 +22,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailwatch.llm.tables import let, skew_join, spare_name
+from trailwatch.functions.vectors import using
+from trailwatch.llm.tables import skew_join, spare_name
 from trailwatch.llm.texts import WORD
+from trailwatch.operators.grouping import union_all
 from trailwatch.operators.joins import lookup
 from trailwatch.sources.scratch import materialize
 
@@ -89,13 +91,10 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     )
     members = materialize(_join_leaders(materialize(_crowded_shapes(texts, shapes, tree)), tree))
 
-    named = [
-        members.select("shape", "leader"),
-        members.select(F.col("leader").alias("shape"), F.lit(None)),
-        shapes.where(F.col("lines") >= tree.min_documents).select("shape", F.lit(None)),
-    ]
+    leaders = members.select(F.col("leader").alias("shape"))
+    frequent = shapes.where(F.col("lines") >= tree.min_documents).select("shape")
     candidates = (
-        named[0].union(named[1]).union(named[2])
+        union_all([members.select("shape", "leader"), leaders, frequent])
         .groupBy("shape")
         .agg(F.coalesce(F.max("leader"), F.col("shape")).alias("template_id"))
     )
@@ -145,7 +144,7 @@ def drop_recurring_lines(
         return F.array_join(F.flatten(runs), "\n")
 
     lines = F.split("text", "\n")
-    cleaned = F.when(dropped.isNull(), F.col("text")).otherwise(let(lines, between_dropped))
+    cleaned = F.when(dropped.isNull(), F.col("text")).otherwise(using(lines, between_dropped))
     return (
         docs.drop("dropped_lines")
         .join(per_document, _document() == F.col(key), "left")
@@ -173,7 +172,7 @@ def _masked_tokens(line: Column) -> Column:
         is_message = line.rlike("[0-9]") & (3 * numbers <= 2 * F.size(tokens))
         return F.when(is_message, masked).otherwise(tokens)
 
-    return let(F.regexp_extract_all(line, F.lit(WORD), 0), mask)
+    return using(F.regexp_extract_all(line, F.lit(WORD), 0), mask)
 
 
 def _examples_by_document(shapes: DataFrame) -> DataFrame:
@@ -189,7 +188,7 @@ def _example_tokens(texts_with_examples: DataFrame) -> DataFrame:
         )
 
     return (
-        texts_with_examples.select(F.inline(let(F.split("text", "\n"), pick)))
+        texts_with_examples.select(F.inline(using(F.split("text", "\n"), pick)))
         .dropDuplicates(["shape"])
         .withColumn("tokens", _masked_tokens(F.col("line")))
         .drop("example", "line")
@@ -257,7 +256,8 @@ def _spell_templates(
         .agg(F.collect_set("position").alias("variables"))
     )
     general = F.transform(
-        "tokens", lambda token, i: F.when(F.array_contains("variables", i), VARIABLE).otherwise(token)
+        "tokens",
+        lambda token, i: F.when(F.array_contains("variables", i), VARIABLE).otherwise(token),
     )
     return (
         _example_tokens(texts.join(_examples_by_document(leading), "document"))

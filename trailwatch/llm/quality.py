@@ -15,7 +15,7 @@ from math import log, tanh
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailwatch.llm.tables import let
+from trailwatch.functions.vectors import using
 from trailwatch.llm.texts import WORD
 from trailwatch.sources.scratch import materialize
 
@@ -48,7 +48,9 @@ class Rule:
 
 RULES = (
     Rule("length", good="n_words >= 100", bad="n_words < 20"),
-    Rule.on_ratio("word_length", "word_chars", "n_words", "BETWEEN 3 AND 9", "NOT BETWEEN 2 AND 14"),
+    Rule.on_ratio(
+        "word_length", "word_chars", "n_words", "BETWEEN 3 AND 9", "NOT BETWEEN 2 AND 14"
+    ),
     Rule.on_ratio("symbols", "n_symbols", "n_words", "< 0.03", "> 0.1"),
     Rule.on_ratio("letters", "n_letters", "word_chars", "> 0.9", "< 0.75"),
     Rule.on_ratio("capitals", "n_capitals", "n_letters", "< 0.15", "> 0.5"),
@@ -114,7 +116,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "word_chars": word_chars,
         "n_symbols": matches(r"[#*$%&|<>]"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": let(F.col("words"), _repeated_words),
+        "n_repeat_words": using(F.col("words"), _repeated_words),
         "n_lines": F.size("lines"),
         "n_letters": word_chars - matches(r"[^\p{L}\s\p{M}]"),
         "n_capitals": matches(r"\p{Lu}"),
@@ -219,4 +221,5 @@ def _repeated_words(words: Column) -> Column:
         gaps = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(_WINDOW)))
         return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
 
-    return F.when(count > 1, let(let(F.sort_array(windows), repeated_starts), covered)).otherwise(0)
+    starts = using(F.sort_array(windows), repeated_starts)
+    return F.when(count > 1, using(starts, covered)).otherwise(0)

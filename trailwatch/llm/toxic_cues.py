@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailwatch.llm.tables import let
 from trailwatch.llm.texts import whole_text
 from trailwatch.operators.grouping import top_per_group
 from trailwatch.sources.scratch import materialize
@@ -94,19 +93,16 @@ def _stems(token: Column) -> Column:
 
 def _occurrences(toxic: DataFrame, candidates: DataFrame) -> pa.Table:
     """Per candidate, the toxic documents that hold it and the variety of words on either side."""
-
-    def in_context(tokens: Column) -> Column:
-        return F.transform(
-            tokens,
-            lambda token, i: F.struct(
-                token.alias("token"),
-                F.hash(F.get(tokens, i - 1)).alias("before"),
-                F.hash(F.get(tokens, i + 1)).alias("after"),
-            ),
-        )
-
+    in_context = F.transform(
+        "tokens",
+        lambda token, i: F.struct(
+            token.alias("token"),
+            F.hash(F.get("tokens", i - 1)).alias("before"),
+            F.hash(F.get("tokens", i + 1)).alias("after"),
+        ),
+    )
     return (
-        toxic.select("doc_id", F.inline(let(F.col("tokens"), in_context)))
+        toxic.select("doc_id", F.inline(in_context))
         .withColumn("stem", F.explode(_stems(F.col("token"))))
         .join(F.broadcast(candidates), "stem")
         .groupBy("stem", "in_clean")
