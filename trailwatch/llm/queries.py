@@ -19,6 +19,7 @@ from trailwatch.llm import (
     language_id,
     line_dedup,
     mixing,
+    neighbours,
     quality,
     sharding,
     simhash,
@@ -150,6 +151,13 @@ def shard_assignments(spark: SparkSession, data_dir: str, *, shards: int = 40) -
     )
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str, *, k: int = 20) -> DataFrame:
+    """Index all embeddings, and find the nearest by inner product for every twentieth id."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    asked = embeddings.where(F.col("vec_id") % 20 == 0)
+    return neighbours.search(neighbours.build_graph(embeddings), asked, k)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
