@@ -159,6 +159,13 @@ def mix_sources(docs: DataFrame, schedules: Schedules, *, seed: int = 0, **optio
     )
 
 
+def in_stored_order(rows: DataFrame) -> DataFrame:
+    """Rows just read from files, back in the order of those files, which a scan does not keep."""
+    file, place = F.input_file_name(), spare_name(rows, "place")
+    origin = F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()
+    return rows.withColumn(place, F.struct(*origin)).orderBy(place).drop(place)
+
+
 def _lot(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "source", "text")
 
