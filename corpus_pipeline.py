@@ -1,9 +1,9 @@
 """From raw documents to a tokenised training sequence, in five stages.
 
 Each stage takes the session, what its predecessor kept and the data folder. All but the last give
-the columns of ``documents``. Every result is written to the cluster's shared folder and read back,
-so a lost executor costs at most the stage that is running. Null and empty texts, repeated rows and
-empty tables pass through as the docstrings of the operators say; other columns are dropped.
+the columns of ``documents``, which are written to the cluster's shared folder and read back, so a
+lost executor costs at most the stage that is running. Null and empty texts, repeated rows and empty
+tables are treated as the docstrings of the operators say; other columns are dropped.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row of the mix its token ids, with digests of them and of their decoding."""
-    return queries.encode_with_digests(docs)
+    """Give each row of the mix, in its order, token ids and digests of them and their decoding."""
+    return queries.encode_with_digests(mixing.in_stored_order(docs.select("doc_id", "text")))
 
 
 STAGES = [
@@ -57,6 +57,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the data folder's documents."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
