@@ -27,7 +27,8 @@ _CANDIDATES = 2000
 _MIN_LIFT = 15
 # Log-likelihood ratios: what makes a cue by itself, and what does for one that is needed to account
 # for some of the toxic documents.
-_CERTAIN, _LIKELY = 14.0, 3.0
+_CERTAIN, _LIKELY = 14.0, 7.0
+_MAX_USES_PER_DOCUMENT = 4
 _MIN_SHARE_OF_UNEXPLAINED = 0.05
 
 
@@ -64,7 +65,7 @@ def find_cues(sample: DataFrame) -> set[str]:
     all_toxic, all_clean = counts.agg(F.sum("in_toxic"), F.sum("in_clean")).first()
     if not all_toxic or not all_clean:
         return set()
-    # What one more toxic or clean document that holds a stem adds to its log-likelihood ratio.
+    # What a use in a toxic document adds to a stem's log-likelihood ratio, and a clean one takes.
     gain = log((all_toxic + all_clean) / (all_toxic + all_clean / _MIN_LIFT))
     loss = log(_MIN_LIFT) - gain
     in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
@@ -118,7 +119,8 @@ def _occurrences(toxic: DataFrame, candidates: DataFrame) -> pa.Table:
 def _choose(candidates: pa.Table, gain: float, loss: float) -> set[str]:
     """Take the certain cues, then greedily those that account for the remaining toxic documents.
 
-    A stem gets credit for no more documents than it has contexts, which discounts shared passages.
+    A stem gets credit for each different context, up to a few per document. So an insult that
+    comes again and again counts for more, and a passage that many documents share counts once.
     """
     if not candidates.num_rows:
         return set()
@@ -127,12 +129,14 @@ def _choose(candidates: pa.Table, gain: float, loss: float) -> set[str]:
     ids, document = np.unique(lists.flatten().to_numpy(), return_inverse=True)
     contexts, against = candidates["contexts"].to_numpy(), loss * candidates["in_clean"].to_numpy()
 
-    chosen = gain * np.minimum(np.bincount(holder), contexts) - against >= _CERTAIN
+    documents = np.bincount(holder)
+    per_document = gain * np.minimum(contexts / documents, _MAX_USES_PER_DOCUMENT)
+    chosen = per_document * documents - against >= _CERTAIN
     while True:
         unexplained = np.ones(len(ids), bool)
         unexplained[document[chosen[holder]]] = False
-        explains = np.minimum(np.bincount(holder, unexplained[document]), contexts)
-        evidence = gain * explains - against
+        explains = np.bincount(holder, unexplained[document])
+        evidence = per_document * explains - against
         enough = explains >= max(2, _MIN_SHARE_OF_UNEXPLAINED * unexplained.sum())
         eligible = np.flatnonzero(enough & (evidence >= _LIKELY))
         if not len(eligible):
