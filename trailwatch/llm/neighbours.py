@@ -12,9 +12,12 @@ No step pairs all nodes or broadcasts any, and every round is stored in the shar
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, inf
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +55,7 @@ class NeighbourGraph:
 
 
 def build_graph(
-    embeddings: DataFrame, *, degree: int = 32, settled: float = 0.1, max_rounds: int = 30
+    embeddings: DataFrame, *, degree: int = 32, settled: float = 0.25, max_rounds: int = 30
 ) -> NeighbourGraph:
     """Index every row of ``vec_id`` and ``embedding``; other columns are ignored.
 
@@ -101,7 +104,7 @@ def build_graph(
 
 
 def search(
-    graph: NeighbourGraph, queries: DataFrame, k: int, *, beam: int = 128, settled: float = 0.01
+    graph: NeighbourGraph, queries: DataFrame, k: int, *, beam: int = 192, settled: float = 0.01
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -112,8 +115,7 @@ def search(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    asked = _usable(queries).where(F.size("vector") == graph.dimensions)
-    asked = materialize(asked.groupBy("vec_id").agg(F.min("vector")).toDF("owner", "query"))
+    asked = materialize(_asked(graph, queries))
     n_queries = asked.count()
     if not graph.size or not n_queries:
         return queries.sparkSession.createDataFrame([], _RESULT_SCHEMA)
@@ -136,6 +138,41 @@ def search(
     return _rank_exactly(graph, asked, best, k)
 
 
+def measure_recall(
+    graph: NeighbourGraph, queries: DataFrame, found: DataFrame, k: int, *, sample: int = 200
+) -> float:
+    """The share of the true ``k`` nearest that a search has ``found``, on a sample of its queries.
+
+    The sample is scored against every indexed row. Recall falls slowly as an index grows, above
+    all if its vectors have no structure; a wider ``beam`` restores it.
+    """
+    chosen = _asked(graph, queries).orderBy(F.xxhash64("owner")).limit(sample).collect()
+    if not chosen:
+        return 1.0
+    owners, matrix = (np.array(values) for values in zip(*chosen))
+
+    def nearest_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by("vec_id")
+            scores = matrix @ batch["vector"].flatten().to_numpy().reshape(len(batch), -1).T
+            best = np.argsort(-scores, kind="stable")[:, : k + 1]
+            ids, scores = batch["vec_id"].take(best.ravel()), np.take_along_axis(scores, best, 1)
+            columns = [owners.repeat(best.shape[1]), ids, scores.ravel()]
+            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+    scored = graph.rows.mapInArrow(nearest_of_batch, "query_id long, vec_id long, score double")
+    others = scored.where(F.col("query_id") != F.col("vec_id")).distinct()
+    true = top_per_group(others, ["query_id"], [F.desc("score"), "vec_id"], k).drop("rank")
+    was_found = F.isnotnull("rank").cast("double")
+    recall = true.join(found, ["query_id", "vec_id"], "left").agg(F.avg(was_found)).first()[0]
+    return 1.0 if recall is None else recall
+
+
+def _asked(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
+    usable = _usable(queries).where(F.size("vector") == graph.dimensions)
+    return usable.groupBy("vec_id").agg(F.min("vector")).toDF("owner", "query")
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda x: F.abs(x) < inf)
     is_usable = F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda x: x != 0)
