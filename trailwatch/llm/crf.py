@@ -6,6 +6,7 @@ of the emissions of its marked tokens, plus the ``coupling`` for every two marke
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,27 +36,29 @@ def forward_backward(emissions: np.ndarray, is_first: np.ndarray, coupling: floa
 
 
 def fit(
-    features: np.ndarray,
+    features: Sequence[Sequence[int]],
+    words: np.ndarray,
     tags: np.ndarray,
     is_first: np.ndarray,
     *,
-    penalty: float = 0.05,
+    penalty: float = 0.5,
     passes: int = 60,
 ) -> tuple[np.ndarray, float]:
     """The weights and coupling that maximise the tags' likelihood, less an L2 penalty.
 
-    ``features`` has a row of feature numbers for each token. The gradient is the observed minus
+    Token ``i`` has the feature numbers ``features[words[i]]``. The gradient is the observed minus
     the expected counts, and each weight follows its sign with a step size of its own (Rprop).
     """
-    n_features = int(features.max()) + 1
+    feature = np.concatenate(features)
+    word = np.repeat(np.arange(len(features)), [len(own) for own in features])
     observed_pairs = np.count_nonzero(tags & np.roll(tags, 1) & ~is_first)
-    weights, last_signs = np.zeros(n_features + 1), np.zeros(n_features + 1)
-    steps = np.full(n_features + 1, 0.1)
+    weights = np.zeros(feature.max() + 2)
+    steps, last_signs = np.full_like(weights, 0.1), np.zeros_like(weights)
     for _ in range(passes):
-        expected = forward_backward(weights[features].sum(axis=1), is_first, weights[-1])
-        misses = np.repeat(tags - expected.marked, features.shape[1])
-        missed_pairs = observed_pairs - expected.both.sum()
-        gradient = np.r_[np.bincount(features.ravel(), misses), missed_pairs]
+        emissions = np.bincount(word, weights[feature])[words]
+        expected = forward_backward(emissions, is_first, weights[-1])
+        misses = np.bincount(words, tags - expected.marked, len(features))[word]
+        gradient = np.r_[np.bincount(feature, misses), observed_pairs - expected.both.sum()]
         signs = np.sign(gradient - penalty * weights)
         turned, kept = signs * last_signs < 0, signs * last_signs > 0
         steps = np.minimum(steps * np.select([turned, kept], [0.5, 1.2], 1.0), 1.0)

@@ -12,7 +12,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch.llm.texts import whole_text
@@ -20,7 +20,7 @@ from trailwatch.operators.grouping import top_per_group
 from trailwatch.sources.scratch import materialize
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
-_STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 11)
 _WORD_END = "$"
 _CANDIDATES = 2000
 # A cue is this many times as common in toxic documents as in clean ones.
@@ -56,12 +56,13 @@ def training_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
 
 def find_cues(sample: DataFrame) -> set[str]:
     """The cues of a ``training_sample``: whole words end in ``$``, and the others are prefixes."""
-    stems = F.array_distinct(F.flatten(F.transform(F.array_distinct("tokens"), _stems)))
-    counts = materialize(
-        sample.select("toxic", F.explode(stems).alias("stem"))
-        .groupBy("stem")
+    uses = (
+        sample.select("toxic", F.explode(F.array_distinct("tokens")).alias("token"))
+        .groupBy("token")
         .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
     )
+    totals = (F.sum(name).alias(name) for name in ("in_toxic", "in_clean"))
+    counts = materialize(_by_stem(uses).groupBy("stem").agg(*totals))
     all_toxic, all_clean = counts.agg(F.sum("in_toxic"), F.sum("in_clean")).first()
     if not all_toxic or not all_clean:
         return set()
@@ -79,17 +80,21 @@ def find_cues(sample: DataFrame) -> set[str]:
 
 def label_tokens(sample: DataFrame, cues: Collection[str]) -> DataFrame:
     """``tokens`` and ``tags`` of the sample, without the toxic documents that show no cue."""
-
-    def is_toxic(token: Column) -> Column:
-        return F.col("toxic") & F.exists(_stems(token), lambda stem: stem.isin(sorted(cues)))
-
-    tagged = sample.withColumn("tags", F.transform("tokens", is_toxic))
+    pattern = f"^(?:{'|'.join(sorted(cues)) or '(?!)'})"
+    tags = F.transform("tokens", lambda token: F.col("toxic") & token.rlike(pattern))
+    tagged = sample.withColumn("tags", tags)
     return tagged.where(~F.col("toxic") | F.array_contains("tags", True)).select("tokens", "tags")
 
 
-def _stems(token: Column) -> Column:
-    word = F.concat(token, F.lit(_WORD_END))
-    return F.array(word, *(F.substring(word, 1, length) for length in _STEM_LENGTHS))
+def _by_stem(tokens: DataFrame) -> DataFrame:
+    """Each row once for each ``stem`` of its token: its prefixes, and the whole word."""
+    length = F.col("length")
+    whole = F.concat("token", F.lit(_WORD_END))
+    return (
+        tokens.withColumn("length", F.explode(F.lit([0, *STEM_LENGTHS])))
+        .where(length <= F.length("token"))
+        .withColumn("stem", F.when(length > 0, F.left("token", length)).otherwise(whole))
+    )
 
 
 def _occurrences(toxic: DataFrame, candidates: DataFrame) -> pa.Table:
@@ -104,7 +109,7 @@ def _occurrences(toxic: DataFrame, candidates: DataFrame) -> pa.Table:
     )
     return (
         toxic.select("doc_id", F.inline(in_context))
-        .withColumn("stem", F.explode(_stems(F.col("token"))))
+        .transform(_by_stem)
         .join(F.broadcast(candidates), "stem")
         .groupBy("stem", "in_clean")
         .agg(
@@ -140,5 +145,7 @@ def _choose(candidates: pa.Table, gain: float, loss: float) -> set[str]:
         enough = explains >= max(2, _MIN_SHARE_OF_UNEXPLAINED * unexplained.sum())
         eligible = np.flatnonzero(enough & (evidence >= _LIKELY))
         if not len(eligible):
-            return set(candidates["stem"].filter(chosen).to_pylist())
+            break
         chosen[max(eligible, key=lambda index: (evidence[index], contexts[index]))] = True
+    cues = set(candidates["stem"].filter(chosen).to_pylist())
+    return {cue for cue in cues if not any(cue[:length] in cues for length in range(len(cue)))}

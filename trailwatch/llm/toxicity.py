@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import repeat
+from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch.llm import crf
 from trailwatch.llm.texts import WordCache, split_words, with_text_results
-from trailwatch.llm.toxic_cues import TOKEN, find_cues, label_tokens, training_sample
+from trailwatch.llm.toxic_cues import STEM_LENGTHS, TOKEN, find_cues, label_tokens, training_sample
+from trailwatch.sources.scratch import materialize
 
 _RESULTS = "score double, spans array<struct<start int, end int, probability double>>"
 _TOKENS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "emission": pa.float32()}))
@@ -23,60 +26,84 @@ _BIAS = ""
 _WINDOW_TOKENS = 32
 # Lower marginals are background. Adding them up would make every long text toxic.
 _SUSPECT = 0.1
+_SUREST = 1 - 1e-6
+_STEEPNESS = 4
+_PASSAGE_TOKENS = 200
+# The tolerances to choose from. At the first, a text is toxic if a toxic token is likely.
+_TOLERANCES = np.geomspace(log(2), 20, 20).tolist()
 _find_tokens = regex.compile(TOKEN).finditer
 
 
 def token_features(token: str) -> tuple[str, ...]:
     """A bias, the token, and its first and last letters, which reach its unseen forms."""
-    word = f"<{token}>"
-    return _BIAS, "=" + token, word[:4], word[:5], word[:6], word[:7], word[-5:]
+    prefixes = ("<" + token[:length] for length in STEM_LENGTHS if length <= len(token))
+    return _BIAS, "=" + token, ">" + token[-4:], *prefixes
+
+
+class _Reading(NamedTuple):
+    """A slice of texts with their tokens laid end to end, and what the field makes of them."""
+
+    words: pa.Array
+    word_bounds: np.ndarray
+    tokens_by_word: pa.ListArray
+    text_of: np.ndarray
+    marginals: np.ndarray
+    evidence: np.ndarray
 
 
 @dataclass
 class ToxicityTagger:
-    """The weights of the field. Untrained, it finds nothing toxic."""
+    """The weights of the field, and how much it tolerates. Untrained, it finds nothing toxic.
+
+    The evidence of a passage is minus the log of the chance that none of its suspect tokens is
+    toxic. A text has that of its worst passage, so no amount of clean text can dilute an insult.
+    It scores one half where the evidence reaches ``tolerance``.
+    """
 
     weights: dict[str, float] = field(default_factory=lambda: {_BIAS: -20.0})
     coupling: float = 0.0
+    tolerance: float = log(2)
+
+    def weigh(self, texts: pa.Array) -> list[pa.Array]:
+        """The evidence of each text."""
+        return [pa.array(self._read(texts).evidence)]
 
     def tag(self, texts: pa.Array) -> list[pa.Array]:
         """The score and the spans of each text."""
-        words, word_bounds = split_words(texts)
-        values, indices = self._cache.look_up(words)
-        per_word = values.take(indices)
-        tokens, first_tokens = per_word.values, per_word.offsets.to_numpy()
-        text_of = np.repeat(np.arange(len(texts)), np.diff(first_tokens[word_bounds]))
-        is_first = np.diff(text_of, prepend=-1) != 0
-        emissions = tokens.field("emission").to_numpy()
-        marginals = crf.forward_backward(emissions, is_first, self.coupling).marked
+        reading = self._read(texts)
+        return [pa.array(self.score(reading.evidence)), _spans(reading)]
 
-        highest, all_clean = np.zeros(len(texts)), np.ones(len(texts))
-        np.maximum.at(highest, text_of, marginals)
-        suspect = marginals >= _SUSPECT
-        np.multiply.at(all_clean, text_of[suspect], 1 - marginals[suspect])
-
-        toxic = np.flatnonzero(marginals >= 0.5)
-        opens = np.flatnonzero((np.diff(toxic, prepend=-2) > 1) | is_first[toxic])
-        chars_before = np.r_[0, np.cumsum(pc.utf8_length(words).to_numpy())]
-        word_of = first_tokens.searchsorted(toxic, side="right") - 1
-        origin = chars_before[word_of] - chars_before[word_bounds[text_of[toxic]]]
-        starts, ends = (origin + tokens.field(side).to_numpy()[toxic] for side in ("start", "end"))
-        spans = pa.StructArray.from_arrays(
-            [
-                starts[opens].astype(np.int32),
-                np.maximum.reduceat(ends, opens).astype(np.int32),
-                np.maximum.reduceat(marginals[toxic], opens),
-            ],
-            ["start", "end", "probability"],
-        )
-        span_bounds = text_of[toxic[opens]].searchsorted(np.arange(len(texts) + 1))
-        scores = pa.array(np.maximum(highest, 1 - all_clean))
-        return [scores, pa.ListArray.from_arrays(span_bounds, spans)]
+    def score(self, evidence: np.ndarray) -> np.ndarray:
+        """From 0 for no evidence towards 1."""
+        odds = (evidence / self.tolerance) ** _STEEPNESS
+        return odds / (1 + odds)
 
     def emission(self, token: str) -> float:
         """What tagging a token as toxic adds to the score of a tagging."""
         return sum(map(self.weights.get, token_features(token.lower()), repeat(0.0)))
 
+    def _read(self, texts: pa.Array) -> _Reading:
+        words, word_bounds = split_words(texts)
+        values, indices = self._cache.look_up(words)
+        by_word = values.take(indices)
+        lengths = np.diff(by_word.offsets.to_numpy()[word_bounds])
+        text_of = np.repeat(np.arange(len(texts)), lengths)
+        emissions = by_word.values.field("emission").to_numpy()
+        is_first = np.diff(text_of, prepend=-1) != 0
+        marginals = crf.forward_backward(emissions, is_first, self.coupling).marked
+
+        suspects = np.flatnonzero(marginals >= _SUSPECT)
+        surprises = -np.log1p(-np.minimum(marginals[suspects], _SUREST))
+        # Sums of single-precision terms are exact, so a score does not depend on earlier texts.
+        so_far = np.r_[0, np.cumsum(surprises.astype(np.float32), dtype=np.float64)]
+        # Texts are set a passage apart, so that no passage reaches into the text before.
+        places = suspects + _PASSAGE_TOKENS * text_of[suspects]
+        passages = so_far[1:] - so_far[places.searchsorted(places - _PASSAGE_TOKENS, "right")]
+        evidence = np.zeros(len(texts))
+        np.maximum.at(evidence, text_of, marginals)
+        np.maximum.at(evidence, text_of[suspects], passages)
+        return _Reading(words, word_bounds, by_word, text_of, marginals, evidence)
+
     @cached_property
     def _cache(self) -> WordCache:
         return WordCache(self._tokens_of)
@@ -90,25 +117,32 @@ def train_tagger(sequences: DataFrame, *, max_tokens: int = 400_000) -> Toxicity
     """Fit the field to rows of ``tokens`` and ``tags`` (true: toxic), two arrays of one length.
 
     The rows are cut into windows, and a sample by hash of at most ``max_tokens`` tokens is fitted.
-    A quarter of it is set aside for windows with a toxic token, which are rare. Null tokens and
-    tags are left out. Without any toxic token, the tagger stays untrained.
+    A quarter of it is set aside for windows with a toxic token, which are rare, and another for
+    clean uses of those tokens. Null tokens and tags are left out. Without any toxic token, the
+    tagger stays untrained.
     """
     pairs = F.filter(
         F.arrays_zip("tokens", "tags"), lambda p: F.isnotnull(p["tokens"]) & F.isnotnull(p["tags"])
     )
     starts = F.sequence(F.lit(1), F.greatest(F.size("pairs"), F.lit(1)), F.lit(_WINDOW_TOKENS))
     cut = F.transform(starts, lambda start: F.slice("pairs", start, _WINDOW_TOKENS))
-    windows = sequences.select(pairs.alias("pairs")).select(F.explode(cut).alias("window"))
+    paired = sequences.select(pairs.alias("pairs"))
+    windows = materialize(paired.select(F.explode(cut).alias("window")))
     has_toxic = F.array_contains(F.col("window.tags"), True)
     quarter = max_tokens // _WINDOW_TOKENS // 4
-    toxic, clean = (
-        windows.where(test).orderBy(F.xxhash64("window")).limit(limit).toArrow()
-        for test, limit in ((has_toxic, quarter), (~has_toxic, 3 * quarter))
-    )
-    if not toxic.num_rows:
+
+    def draw(test: Column, limit: int) -> pa.ListArray:
+        drawn = windows.where(test).orderBy(F.xxhash64("window")).limit(limit)
+        return drawn.toArrow()["window"].combine_chunks()
+
+    toxic = draw(has_toxic, quarter)
+    if not len(toxic):
         return ToxicityTagger()
+    offensive = pc.filter(*toxic.flatten().flatten()).unique().to_pylist()
+    is_hard = F.exists(F.col("window.tokens"), lambda token: token.isin(offensive))
+    clean = draw(~has_toxic & is_hard, quarter), draw(~has_toxic & ~is_hard, 2 * quarter)
+    sample = pa.concat_arrays([toxic, *clean])
 
-    sample = pa.concat_tables([toxic, clean])["window"].combine_chunks()
     tokens, tags = sample.flatten().flatten()
     coded, numbers = tokens.dictionary_encode(), {}
     features = [
@@ -116,7 +150,8 @@ def train_tagger(sequences: DataFrame, *, max_tokens: int = 400_000) -> Toxicity
         for token in coded.dictionary.to_pylist()
     ]
     weights, coupling = crf.fit(
-        np.array(features)[coded.indices.to_numpy()],
+        features,
+        coded.indices.to_numpy(),
         tags.to_numpy(zero_copy_only=False),
         np.diff(sample.value_parent_indices().to_numpy(), prepend=-1) != 0,
     )
@@ -133,20 +168,28 @@ def train_on_documents(
     """Train where only whole documents are labelled, by ``labels`` of ``doc_id`` and ``toxic``.
 
     It learns from at most ``documents_per_class`` toxic and as many clean documents, whose tokens
-    are labelled by the cues found in them. Labels that are not 0 or 1, or that name no document,
-    are ignored. Without documents of both classes, the tagger stays untrained.
+    are labelled by the cues found in them, and takes the tolerance that scores them best. Labels
+    that are not 0 or 1, or that name no document, are ignored. Without documents of both classes,
+    the tagger stays untrained.
     """
     sample = training_sample(docs, labels, documents_per_class)
-    return train_tagger(label_tokens(sample, find_cues(sample)), max_tokens=max_tokens)
+    tagger = train_tagger(label_tokens(sample, find_cues(sample)), max_tokens=max_tokens)
+    texts = sample.select("toxic", F.array_join("tokens", " ").alias("text"))
+    weighed = with_text_results(texts, tagger.weigh, "evidence double").drop("text")
+    toxic, evidence = (column.to_numpy() for column in weighed.toArrow().columns)
+    choices = [replace(tagger, tolerance=tolerance) for tolerance in _TOLERANCES]
+    errors = [np.square(choice.score(evidence) - toxic).sum() for choice in choices]
+    # The strictest that is within one document's error of the best.
+    return next(choice for choice, error in zip(choices, errors) if error <= min(errors) + 1)
 
 
 def score_toxicity(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
     """Add or replace ``score`` and ``spans``, from the whole ``text`` alone and without a shuffle.
 
     A span is a run of tokens whose marginals are at least one half, as code-point offsets from 0
-    with the end excluded, and its highest marginal. The score is the chance that at least one of
-    the suspect tokens is toxic, or the highest marginal if none is suspect. A null or empty text
-    scores 0 and has no spans. Every row, repeated or not, gives one row.
+    with the end excluded, and its highest marginal. ``ToxicityTagger`` says how the marginals add
+    up to the score. A null or empty text scores 0 and has no spans. Every row, repeated or not,
+    gives one row.
     """
     return with_text_results(docs, tagger.tag, _RESULTS)
 
@@ -155,3 +198,23 @@ def drop_toxic(docs: DataFrame, tagger: ToxicityTagger, threshold: float = 0.5)
     """The rows that score below the threshold, unchanged."""
     scored = score_toxicity(docs.select("text", F.struct("*").alias("row")), tagger)
     return scored.where(F.col("score") < threshold).select("row.*")
+
+
+def _spans(reading: _Reading) -> pa.ListArray:
+    toxic = np.flatnonzero(reading.marginals >= 0.5)
+    text_of, by_word = reading.text_of[toxic], reading.tokens_by_word
+    opens = np.flatnonzero((np.diff(toxic, prepend=-2) > 1) | (np.diff(text_of, prepend=-1) != 0))
+    chars_before = np.r_[0, np.cumsum(pc.utf8_length(reading.words).to_numpy())]
+    word_of = by_word.offsets.to_numpy().searchsorted(toxic, side="right") - 1
+    origin = chars_before[word_of] - chars_before[reading.word_bounds[text_of]]
+    starts, ends = (origin + by_word.values.field(at).to_numpy()[toxic] for at in ("start", "end"))
+    spans = pa.StructArray.from_arrays(
+        [
+            starts[opens].astype(np.int32),
+            np.maximum.reduceat(ends, opens).astype(np.int32),
+            np.maximum.reduceat(reading.marginals[toxic], opens),
+        ],
+        ["start", "end", "probability"],
+    )
+    bounds = text_of[opens].searchsorted(np.arange(len(reading.evidence) + 1))
+    return pa.ListArray.from_arrays(bounds, spans)
