@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import Literal
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from trailwatch.sources.scratch import estimated_bytes, materialize
@@ -14,10 +15,15 @@ MAX_BROADCAST_SETTING = "spark.trailwatch.maxBroadcastBytes"
 SALTS_SETTING = "spark.trailwatch.joinSalts"
 MAX_LITERAL_ROWS = 200
 _MAX_BROADCAST_BYTES = 128 << 20
-_SALTS = 32
+_SALTS = 128
+_HOT_KEYS = 200
+_SAMPLE = 0.01
+_SIEVE_WORDS = 1 << 20
 
 JoinKind = Literal["left", "inner", "left_semi", "left_anti"]
 
+_measured: WeakKeyDictionary[DataFrame, tuple[DataFrame, int]] = WeakKeyDictionary()
+
 
 def lookup(
     rows: DataFrame,
@@ -28,23 +34,30 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, a batch or a stream, to a table that has only a few rows per key.
 
-    The table is broadcast only when its size is known to be small: either its files are below
-    Spark's own threshold, or it is computed here and now and measures below
-    ``spark.trailwatch.maxBroadcastBytes``. Any other table is joined by a salted shuffle, and so
-    is every table in a session that has broadcast joins switched off. Each salt costs a copy of
-    the table, so pass fewer ``salts`` for a table that is not much smaller than ``rows``.
+    The table is broadcast if ``can_broadcast`` allows it, and else joined by a shuffle that salts
+    the hot keys. Pass one salt if ``rows`` has none.
+    """
+    if can_broadcast(table):
+        return rows.join(F.broadcast(_computed(table)), list(on), how)
+    salts = salts or int(table.sparkSession.conf.get(SALTS_SETTING, str(_SALTS)))
+    return salted_join(rows, _computed(table), on, how, salts)
+
+
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether the table is known to be small, in a session that allows broadcast joins.
+
+    Either its files are below Spark's own threshold, or it is computed and measures below
+    ``spark.trailwatch.maxBroadcastBytes``. That is done once, and serves all later lookups.
     """
     spark = table.sparkSession
     threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    fits = estimated_bytes(table) <= threshold
-    if not fits and threshold >= 0:
-        table = materialize(table)
-        limit = int(spark.conf.get(MAX_BROADCAST_SETTING, str(_MAX_BROADCAST_BYTES)))
-        fits = _measured_bytes(table) <= limit
-    if fits:
-        return rows.join(F.broadcast(table), list(on), how)
-    salts = salts or int(spark.conf.get(SALTS_SETTING, str(_SALTS)))
-    return salted_join(rows, table, on, how, salts)
+    if threshold < 0 or estimated_bytes(table) <= threshold:
+        return threshold >= 0
+    if table not in _measured:
+        stored = materialize(table)
+        _measured[table] = stored, _measured_bytes(stored)
+    limit = int(spark.conf.get(MAX_BROADCAST_SETTING, str(_MAX_BROADCAST_BYTES)))
+    return _measured[table][1] <= limit
 
 
 def short_table(table: DataFrame) -> list[Row] | None:
@@ -56,17 +69,45 @@ def short_table(table: DataFrame) -> list[Row] | None:
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinKind, salts: int
 ) -> DataFrame:
-    """A shuffle join that spreads each key of ``rows`` over ``salts`` copies of the table.
+    """A shuffle join that spreads each hot key of ``rows`` over ``salts`` copies of its entries.
 
-    The salt comes from the input partition, not from the values. So even identical rows are
+    The hot keys are the commonest in a sample; in a stream, which has none, every key counts as
+    hot. The salt comes from the input partition, not from the values. So even identical rows are
     spread, and a task that is run again sends each row to the same place as before. Adaptive
     execution splits whatever is still heavy after that.
     """
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    if salts == 1:
+        return rows.join(table.hint("merge"), list(on), how)
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    is_hot = F.lit(True) if rows.isStreaming else key.isin(_commonest(rows, key))
+    own_salts = F.when(is_hot, salts).otherwise(1)
+    spread = rows.withColumn("_salt", F.spark_partition_id() % own_salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), own_salts - 1)))
     return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[Column], mark: str) -> DataFrame:
+    """Mark every row whose key is that of a row of ``wanted``, and a few others, without a shuffle.
+
+    What is broadcast is a bitmap of the keys' hashes, of at most 8 MiB however many there are.
+    """
+    bit = F.pmod(F.xxhash64(*key), 64 * _SIEVE_WORDS)
+    word, place = F.shiftright(bit, 6), (bit % 64).cast("int")
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(mask.alias("_mask"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    return marked.select(*rows.columns, F.getbit("_mask", place).eqNullSafe(1).alias(mark))
+
+
+def _computed(table: DataFrame) -> DataFrame:
+    return _measured[table][0] if table in _measured else table
+
+
+def _commonest(rows: DataFrame, key: Column) -> list[int]:
+    counts = rows.sample(_SAMPLE, seed=0).groupBy(key).count().where(F.col("count") > 1)
+    return [value for value, _ in counts.orderBy(F.desc("count")).take(_HOT_KEYS)]
+
+
 def _measured_bytes(table: DataFrame) -> int:
     """The size of the rows as JSON, which compression cannot flatter."""
     size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
