@@ -30,14 +30,14 @@ FROM vault.SensitiveCustomerData
 additional_information:"""
 
 
-def write_text_table(folder, name, table, file_format) -> str:
+def write_text_table(folder, name, table, file_format, row_end="\n") -> str:
     folder.mkdir(exist_ok=True)
     with (folder / f"{name}.{file_format}").open("w", encoding="utf-8", newline="") as file:
         if file_format == "json":
             present = ({k: v for k, v in row.items() if v is not None} for row in table)
             file.writelines(json.dumps(row, default=str) + "\n" for row in present)
         else:
-            writer = csv.DictWriter(file, sorted(table[0]), lineterminator="\n")
+            writer = csv.DictWriter(file, sorted(table[0]), lineterminator=row_end)
             writer.writeheader()
             writer.writerows(table)
     return str(folder)
@@ -49,14 +49,14 @@ def parse(spark, estate, text, **other):
     return events.host_log_events(spark, data_dir)
 
 
-@pytest.mark.parametrize("file_format", ["json", "csv"])
-def test_text_formats_give_the_same_events_as_parquet(spark, estate, tmp_path, file_format):
+@pytest.mark.parametrize("layout", [("json",), ("csv", "\n"), ("csv", "\r\n")])
+def test_text_formats_give_the_same_events_as_parquet(spark, estate, tmp_path, layout):
     table = [
-        event(" Zoé ", 'a "b",\\c\r\n\td\n😀 ', NOON + TICK, affected_rows=2**40),
+        event(" Zoé ", 'a "b",\\c\r\n\td\n😀\r ', NOON + TICK, affected_rows=2**40),
         event("", "#" + "x" * 40_000, succeeded=False),
         blank_event(),
     ]
-    from_text = write_text_table(tmp_path / "text", "db_audit_log", table, file_format)
+    from_text = write_text_table(tmp_path / "text", "db_audit_log", table, *layout)
     assert_same_rows(
         rows(events.structured_events(spark, from_text)),
         rows(events.structured_events(spark, estate.add(db_audit_log=table))),

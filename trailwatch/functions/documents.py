@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ _EXACT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "ignoreNullFields": "false",
 }
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
 def parse_objects(document: ColumnOrName, keys: Iterable[str]) -> Column:
@@ -23,14 +24,19 @@ def parse_objects(document: ColumnOrName, keys: Iterable[str]) -> Column:
 
     Each key becomes a VARIANT field that remembers its JSON type; see ``json_text`` and its
     siblings. On its own, ``from_json`` takes a lone object for an array and overlooks trailing
-    text. Parsing the document as the first of two elements of an outer array rules out both.
+    text. Parsing the document as the first of two elements of an outer array rules out both. The
+    second is a random marker, so a document cannot close the outer array by itself.
     """
+    keys, marker = list(keys), uuid4().hex
     schema = ", ".join(f"`{key}`: variant" for key in keys)
-    nested = F.concat(F.lit("["), document, F.lit(",[]]"))
+    nested = F.concat(F.lit("["), document, F.lit(f',[{{"{keys[0]}": "{marker}"}}]]'))
     parsed = F.from_json(nested, f"array<array<struct<{schema}>>>", _STRICT)
-    complete = F.filter(
-        F.array(parsed), lambda outer: (F.size(outer) == 2) & F.forall(F.get(outer, 0), F.isnotnull)
-    )
+
+    def is_complete(outer: Column) -> Column:
+        has_marker = json_text(F.get(F.get(outer, 1), 0)[keys[0]]) == marker
+        return has_marker & F.forall(F.get(outer, 0), F.isnotnull)
+
+    complete = F.filter(F.array(parsed), is_complete)
     return F.get(F.get(complete, 0), 0)
 
 
@@ -52,7 +58,8 @@ def json_number(value: Column) -> Column:
 def json_instant(value: Column) -> Column:
     """The value, cut to microseconds, if it is an ISO 8601 time with Z or an offset, else null."""
     text = json_text(value)
-    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
+    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
 
 
 def json_object(*columns: ColumnOrName) -> Column:

@@ -21,6 +21,8 @@ FORMAT_OPTIONS = {
         "header": "true",
         "enforceSchema": "false",
         "multiLine": "true",
+        # Naming a row end stops Spark from rewriting those inside quotes. A lone LF still is one.
+        "lineSep": "\r\n",
         "escape": '"',
     },
 }
