@@ -67,6 +67,7 @@ class AwkwardEstate:
                 _row("sensitive_catalog", i, term, "S", "secret", "Desk")
                 for i, term in enumerate(terms)
             ],
+            "model_replies": self._with_repeats([self._reply(i) for i in range(300)]),
         }
 
     def _with_repeats(self, table: list[dict]) -> list[dict]:
@@ -138,6 +139,14 @@ class AwkwardEstate:
         name = self._pick(["Odd sign-in", "Odd sign-in", "", None])
         return _row("security_alerts", alert_id, self._time(), name, None, entities)
 
+    def _reply(self, reply_id: int) -> dict:
+        lines = [f"UserName={self._pick(USERS)}", f" Statement= {self._pick(WORDS)}\t", "ClientIp="]
+        lines += [f"EventTime={self._time():%Y-%m-%dT%H:%M:%SZ}", "username=ada", "Statement=a=b"]
+        lines += ["DatabaseName=ledger\r", "DatabaseName =cards", "RiskCategory=Normal", " \x0b"]
+        text = self._cut_now_and_then("\n".join(self._chance.choices(lines, k=self._pick([1, 4]))))
+        record_id = self._pick([None, 1, *[self._chance.randrange(4000, 4600)] * 8])
+        return _row("model_replies", reply_id, self._time(), "stand-in", record_id, text)
+
     def _upload(self, upload_id: int) -> dict:
         record = {
             "event_time": self._pick([self._time().isoformat(), "yesterday", 5, None]),

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 
 from tests.tables import Estate
 from trailwatch.session import build_session
+from trailwatch.sources import store
 from trailwatch.sources.files import Folder
 
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn600m"
@@ -73,6 +75,12 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def new_run(monkeypatch):
+    """Makes the library forget which files it has written, as a new process would."""
+    return lambda: monkeypatch.setattr(store, "_own_files", defaultdict(store._OwnFiles))
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Expects the enclosed job to die at its n-th commit, after that commit's files are written."""

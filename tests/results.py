@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -31,6 +32,12 @@ def only(frame: DataFrame, *columns: str) -> dict:
     return row
 
 
+def rows_on_disk(folder: Path | str) -> list[dict]:
+    """The rows of every Parquet file under a folder, whether or not a table still lists it."""
+    files = Path(folder).rglob("*.parquet")
+    return [row for file in files for row in _plain(pq.ParquetFile(file).read())]
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, as ``explain`` prints it."""
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(

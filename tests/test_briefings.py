@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import json
+import time
 from datetime import datetime
 from pathlib import Path
 from uuid import uuid4
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.results import only, rows, sql_rows, values
 from tests.tables import CUSTOMERS, NOON, SECOND, event, past
 from trailwatch import models
-from trailwatch.operators.explanations import SYSTEM_PROMPT, mask_literals
+from trailwatch.operators.explanations import SYSTEM_PROMPT, flag_drift
+from trailwatch.operators.grading import CITED_FIELDS
 from trailwatch.plans import briefings
+from trailwatch.sources.store import StoredTable
 
 REQUEST = models.Request("system", "task\n[]", 900, "anomaly", "ada", 1)
 
@@ -126,23 +128,66 @@ def test_an_ungrounded_explanation_is_withheld(spark, estate, tmp_path, answer,
     assert not any("hunter2" in call.read_text() for call in (tmp_path / "calls").iterdir())
 
 
-def test_literals_are_masked_even_when_cut_off(spark):
-    statement = "SELECT TOP 50 a FROM t12345 WHERE n = N'o''clock' AND id = 1234567 OR x = 'cu"
-    masked = only(spark.range(1).select(mask_literals(F.lit(statement)).alias("text")))["text"]
-    assert masked == "SELECT TOP 50 a FROM t12345 WHERE n = N'?' AND id = ? OR x = '?'"
-
-
-def test_an_apostrophe_in_a_comment_does_not_unmask_a_literal(spark):
-    statement = F.lit("-- don't\nSET a = 'one' /* it's */, b = 'two'")
-    masked = only(spark.range(1).select(mask_literals(statement).alias("text")))["text"]
-    assert masked == "'?'\nSET a = '?' '?', b = '?'"
+def test_a_hanging_model_gives_an_error(spark, estate):
+    data_dir = estate.complete(db_audit_log=[event("ada", "DROP TABLE t")])
+    found = briefings.explain_batch(
+        spark, data_dir, model=lambda _: time.sleep(3600), time_limit=SECOND / 20
+    )
+    timed_out = (2, None, "TimeoutError('no answer within 0.05 s')")
+    assert values(found, "attempts", "answer", "error_text") == [timed_out] * 4
+
+
+def test_a_restart_repeats_no_stored_call(spark, estate, tmp_path, monkeypatch, stop_at_commit):
+    monkeypatch.setattr("trailwatch.operators.answers.CALLS_PER_TASK", 8)
+    log = [event(f"u{n}", "DROP TABLE t -- private", record_id=n) for n in range(4)]
+    data_dir, calls, out = estate.complete(db_audit_log=log), tmp_path / "calls", tmp_path / "out"
+    options = {"model": recording(calls, "fine"), "out": str(out), "concurrency": 1, "mask": True}
+    with stop_at_commit(2):
+        briefings.explain_batch(spark, data_dir, **options)
+    stored = StoredTable(spark, f"{out}/replies").read().count()
+    assert values(briefings.explain_batch(spark, data_dir, **options), "answer") == ["fine"] * 16
+    prompts = [call.read_text() for call in calls.iterdir()]
+    assert 0 < stored < 16 and len(prompts) == 16 + (16 - stored)
+    assert not any("private" in prompt for prompt in prompts)
+
+
+def test_a_slow_decline_is_measured_against_a_fixed_reference(spark):
+    grades = [("Any", trial, 1.04 - 0.04 * trial) for trial in range(1, 7)]
+    trials = spark.createDataFrame(grades, "known_detection string, trial int, agreement double")
+    assert values(flag_drift(trials).where("has_drifted"), "trial") == [3, 4, 5, 6]
+    assert values(flag_drift(trials, reference_trial=4).where("has_drifted"), "trial") == [6]
+
+
+def test_a_reply_is_graded_by_its_evidence_lines(spark, estate):
+    anomaly = past("ada", "DROP  TABLE\nt", NOON + SECOND / 2, record_id=1, detection_name_s="Drop")
+    complete = (
+        "It is odd.\n UserName= ada\r\nEventTime=2025-03-31T12:00:00Z\nDatabaseName=ledger\n"
+        "Statement=TABLE\tt\nRiskCategory=Normal\nDetectionName=Drop\nClientIp= \nUserName =bob"
+    )
+    texts = [complete, f"ClientIp=::1\nUserName=Ada\n{complete}", complete[25:], " \n", None]
+    replies = [
+        {"reply_id": n, "replied_at": NOON, "record_id": 1 + n // 5, "reply": text}
+        for n, text in enumerate([*texts, complete])
+    ]
+    history = [anomaly, anomaly, past(record_id=2)]
+    graded = briefings.explanation_grades(
+        spark, estate.add(audit_history=history, model_replies=replies * 2)
+    )
+    everything = [field for field in CITED_FIELDS if field not in ("ObjectName", "ClientIp")]
+    assert values(graded, "reply_id", "citations", "wrong_fields", "missing_fields", "grade") == [
+        (0, 6, [], [], "grounded"),
+        (1, 8, ["UserName", "ClientIp"], [], "invented"),
+        (2, 5, [], ["UserName"], "incomplete"),
+        (3, 0, [], everything, "failed"),
+        (4, 0, [], everything, "failed"),
+    ]
 
 
 def test_a_model_that_gets_worse_is_caught(spark, estate, tmp_path, out):
     escalation = past("ada", "GRANT x TO y", detection_name_s="Permission escalation")
     others = [past(), past(detection_name_s=None)]
     data_dir = estate.add(audit_history=[escalation, escalation, *others])
-    columns = ("cases", "with_invented_records", "agreement", "earlier_agreement", "has_drifted")
+    columns = ("cases", "with_invented_records", "agreement", "reference_agreement", "has_drifted")
 
     first = briefings.explanation_drift_check(spark, data_dir, out=out)
     inventive = recording(tmp_path / "calls", "Permission escalation [record 7]")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.results import assert_same_rows, only, rows, values
 from tests.tables import CUSTOMERS, NOON, NOW, SECOND, TICK, Estate, at, event, past, profile
 from trailwatch.functions.times import DAY, MINUTE
-from trailwatch.operators import bursts, joins
+from trailwatch.operators import bursts, watchlists
 from trailwatch.plans import dashboards, detections, hunts
 from trailwatch.sources.store import StoredTable
 
@@ -192,16 +192,24 @@ def test_a_burst_needs_its_minimum_inside_one_bucket(spark, estate, job, minimum
 
 def test_logins_after_failures_agree_with_counting_back_from_each_login(spark, estate):
     chance = random.Random(6)
-    moments = [NOON + step * 20 * SECOND for step in range(600)]
-    failures, logins = chance.choices(moments, k=80), chance.choices(moments, k=80)
+    offsets = [0 * TICK, TICK, SECOND / 2, SECOND - TICK]
+    moments = [NOON + step * 150 * SECOND + offset for step in range(80) for offset in offsets]
+    failures, logins = chance.choices(moments, k=90), chance.choices(moments, k=200)
     log = [event(time=time, action_name="LOGIN FAILED") for time in failures]
-    log += [event(time=time + TICK, action_name="LOGIN SUCCEEDED") for time in logins]
-    counted = {t: sum(t - 10 * MINUTE <= failure < t for failure in failures) for t in logins}
+    log += [event(time=time, action_name="LOGIN SUCCEEDED") for time in logins]
+    counted = {t: sum(t - 10 * MINUTE <= failure <= t for failure in failures) for t in logins}
     expected = sorted(("ada", t, logins.count(t), n) for t, n in counted.items() if n >= 5)
     assert 0 < len(expected) < len(counted)
     assert values(hunts.logins_after_failures(spark, estate.add(db_audit_log=log))) == expected
 
 
+def test_an_attack_within_one_second_is_found(spark, estate):
+    log = [event(time=NOON + n * TICK, action_name="LOGIN FAILED") for n in range(1, 21)]
+    log += [event(time=NOON + n * TICK, action_name="LOGIN SUCCEEDED") for n in (0, 21)]
+    found = hunts.logins_after_failures(spark, estate.add(db_audit_log=log))
+    assert values(found) == [("ada", NOON + 21 * TICK, 1, 20)]
+
+
 def test_a_long_tour_is_counted_whole_but_listed_in_part(spark, estate):
     log = [event(target=f"t{i:04}") for i in range(9000)]
     found = only(detections.object_enumeration(spark, estate.add(db_audit_log=log * 2)))
@@ -215,16 +223,19 @@ def test_the_score_of_a_huge_burst_does_not_overflow(spark):
     assert values(spark.range(1).select(score), "score") == [2**31 - 1]
 
 
-def test_working_hours_are_taken_literally(spark, estate):
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_working_hours_may_run_across_midnight(spark, estate, configure, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     shifts = {"day": (8, 17), "almost": (0, 23), "always": (0, 24), "night": (22, 6)}
-    hours = (7, 8, 16, 17, 23)
+    shifts["never"] = (8, 8)
+    hours = (5, 6, 8, 16, 17, 22, 23)
     data_dir = estate.add(
         db_audit_log=[event(u, time=at(f"{h:02}:30")) for u in [*shifts, "nobody"] for h in hours],
         access_profiles=[profile(user, hours=shift) for user, shift in shifts.items()],
     )
     found = values(detections.outside_working_hours(spark, data_dir), "user_name", "hour_of_day")
-    by_day = [("almost", 23), ("day", 7), ("day", 17), ("day", 23)]
-    assert found == by_day + [("night", hour) for hour in hours]
+    outside = {"almost": [23], "day": [5, 6, 17, 22, 23], "never": hours, "night": [6, 8, 16, 17]}
+    assert found == [(user, hour) for user in outside for hour in outside[user]]
 
 
 def test_naming_the_customer_table_only_in_sql_is_never_known(spark, estate):
@@ -269,5 +280,6 @@ def test_a_catalogue_of_any_length_counts_the_same(spark, estate, monkeypatch):
         (4, 0, 0, 0, 0),
         (5, 0, 0, 0, 0),
     ]
-    monkeypatch.setattr(joins, "MAX_LITERAL_ROWS", 2)
+    # With a single slot, the quick test lets every event through.
+    monkeypatch.setattr(watchlists, "_WORD_SLOTS", 1)
     assert_same_rows(rows(dashboards.catalog_exposure(spark, data_dir)), rows(short))

@@ -98,7 +98,7 @@ def test_all_ways_to_find_a_term_agree_with_a_plain_scan(jumbles, term):
         "text",
         matching.has_term("text", [term]).alias("by_literal"),
         F.regexp_like("text", matching.term_pattern(F.lit([term]))).alias("by_column"),
-        F.array_contains(matching.words("text"), matching.first_word(F.lit(term))).alias("joins"),
+        F.array_contains(matching.words("text"), matching.longest_word(F.lit(term))).alias("joins"),
     )
     results = rows(found)
     assert any(row["by_literal"] for row in results)

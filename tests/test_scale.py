@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.results import assert_matches_sql, plan_of, values
+from tests.results import assert_matches_sql, plan_of, rows_on_disk, values
+from tests.tables import event, profile
+from trailwatch.operators import enrichment, panels
 from trailwatch.operators.grouping import top_per_group
+from trailwatch.operators.hunting import Search
 from trailwatch.operators.joins import MAX_BROADCAST_SETTING, lookup
+from trailwatch.plans.inputs import Inputs
 from trailwatch.plans.registry import JOBS
+from trailwatch.streaming.alerts import AlertStream
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 STRATEGIES = {
@@ -45,6 +51,8 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, configure):
     [
         "unified_audit",
         "all_findings",
+        "dashboard_refresh",
+        "search_events",
         "alert_outbox",
         "stream_alerts",
         "stream_alert_outbox",
@@ -90,7 +98,7 @@ def test_all_alert_rules_share_one_scan(plan, name):
     assert plan(name).count("db_audit_log.parquet") == 1
 
 
-@pytest.mark.parametrize("name", ["user_evidence", "evidence_bundles", "failed_login_bursts"])
+@pytest.mark.parametrize("name", ["user_evidence", "evidence_bundles"])
 def test_groups_are_cut_before_they_are_shuffled(plan, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan(name))
 
@@ -111,3 +119,69 @@ def test_groups_are_cut_before_they_are_shuffled(plan, name):
 def test_a_ranking_does_not_sort_its_whole_input(plan, name):
     text = plan(name)
     assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text
+
+
+def shuffles_of(plan: str, column: str) -> int:
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return sum(f"{column}#" in columns for columns in inputs)
+
+
+@pytest.fixture
+def scratch_rows(spark):
+    """Gives the rows that have been written to the shared folder since the test began."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("work-*"))
+    return lambda: [row for new in set(shared.glob("work-*")) - before for row in rows_on_disk(new)]
+
+
+@pytest.mark.parametrize("name", ["failed_login_bursts", "query_volume_spikes", "alert_burst_hits"])
+def test_the_action_reaches_the_only_scan(plan, name):
+    (pushed,) = re.findall(r"PushedFilters: .*", plan(name))
+    assert "EqualTo(action_name," in pushed
+
+
+def test_without_broadcasts_whole_events_are_shuffled_once(plan, configure):
+    configure({THRESHOLD: "-1"})
+    assert shuffles_of(plan("unified_audit"), "statement") == 1
+
+
+def test_a_baseline_too_long_for_profiles_is_whole(spark, test_data, configure, monkeypatch):
+    configure({THRESHOLD: "-1"})
+    monkeypatch.setattr(enrichment, "PAIRS_PER_PROFILE", 1)
+    data_dir = test_data / "sf0.01"
+    assert_matches_sql(JOBS["event_signals"](spark, str(data_dir)), "event_signals", data_dir)
+
+
+def test_dashboards_and_live_alerts_shuffle_only_counts(spark, test_data, configure, out):
+    configure({THRESHOLD: "-1"})
+    inputs = Inputs(spark, str(test_data / "sf0.001"))
+    classified = enrichment.classify_risk(enrichment.flag_content(inputs.events))
+    dashboard = panels.count_panels(classified, panels.dashboard_panels(), inputs.profiles)
+    tallies = AlertStream(spark, out, inputs.profiles).condense(inputs.events)
+    for text in map(plan_of, (dashboard, tallies)):
+        assert shuffles_of(text, "user_name") > 0
+        assert shuffles_of(text, "statement") == shuffles_of(text, "event_time") == 0
+
+
+def test_a_long_list_of_terms_changes_neither_plan_nor_scratch(spark, estate, scratch_rows):
+    def with_terms(numbers: range) -> str:
+        terms = [dict(term_id=n, role_name="clerk", forbidden_term=f"hr.T{n}x") for n in numbers]
+        found = JOBS["cross_domain_access"](spark, estate.add(forbidden_terms=terms))
+        assert values(found, "term_id") == [7]
+        return plan_of(found).partition("\n\n")[0]
+
+    log = [event(target="hr.T7x"), *(event(target=f"hr.Open{n}") for n in range(100))]
+    estate.complete(db_audit_log=log, access_profiles=[profile("ada", "clerk")])
+    assert with_terms(range(10)) == with_terms(range(10, 1000))
+    JOBS["all_findings"](spark, estate.path)
+    assert 1 <= sum("statement" in row for row in scratch_rows()) <= 3
+
+
+@pytest.mark.parametrize("search", [Search(limit=10), Search(order="score", limit=10)])
+def test_a_search_writes_no_copy_of_the_log(spark, test_data, scratch_rows, search):
+    data_dir = str(test_data / "sf0.001")
+    found = JOBS["search_events"](spark, data_dir, searches={"few": search})
+    assert "rangepartitioning" not in plan_of(found)
+    expected = search.rank(JOBS["unified_audit"](spark, data_dir))
+    assert values(found, *found.columns[1:]) == values(expected, *found.columns[1:])
+    assert not any("statement" in row for row in scratch_rows())

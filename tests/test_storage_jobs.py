@@ -8,14 +8,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.results import assert_same_rows, only, rows, values
+from tests.results import assert_same_rows, only, rows, rows_on_disk, values
 from tests.tables import NOON, NOW, TICK, at, event, past, upload
 from trailwatch.functions.times import DAY, HOUR, WEEK
-from trailwatch.operators.baselines import merge_access_delivery
 from trailwatch.plans import events, storage
 from trailwatch.sources.event_log import EventLog
-from trailwatch.sources.store import StoredTable
+from trailwatch.sources.store import Batch
 from trailwatch.sources.uploads import HistoryLog
+from trailwatch.streaming.access import AccessBaseline
 
 RECORD = {"event_time": "2025-03-30T20:00:00Z", "object_name": "pay.OldWireTransfers"}
 BODY = json.dumps([RECORD, {}], indent=2)
@@ -36,6 +36,8 @@ BROKEN = [
     ("[{}] and more", "the body holds something besides"),
     ("[{}]]", "the body holds something besides"),
     ("[{}],[{}]", "the body holds something besides"),
+    ('[{"user_name":"a"}],[]] junk', "the body holds something besides"),
+    ('[{}],[{"event_time": ""}]] junk', "the body holds something besides"),
 ]
 
 
@@ -83,6 +85,8 @@ def test_only_instants_with_a_zone_are_event_times(spark, estate):
     times = {
         "2025-01-01T05:59:59.9999999+05:30": at("2025-01-01 00:29:59.999999"),
         "2025-01-01T23:00:00-05:00": at("2025-01-02 04:00"),
+        "2025-03-01T10:00Z": at("2025-03-01 10:00"),
+        "2025-03-01T10:00-01:30": at("2025-03-01 11:30"),
         "2025-01-01T10:00:00": None,
         "2025-02-30T10:00:00Z": None,
         "2025-01-01": None,
@@ -159,7 +163,58 @@ def test_a_purge_removes_exactly_the_expired_rows(spark, estate, out, as_of):
     assert len(in_feeds) == 5
     kept = [row for row in in_feeds if row["event_time"] >= cutoff]
     assert_same_rows(rows(EventLog(spark, out).read().drop("event_date")), kept)
-    assert len(EventLog(spark, out).table.released_folders()) == 2
+    assert_same_rows(rows_on_disk(out), kept)
+
+
+def test_a_purge_names_the_expired_files_of_an_earlier_run(spark, estate, out, new_run, caplog):
+    data_dir = estate.add(audit_history=[past(time=NOW - 91 * DAY), past()])
+    EventLog(spark, out).append(events.audit_events(spark, data_dir))
+    new_run()
+    storage.retention_purge(spark, data_dir, out=out)
+    log = EventLog(spark, out)
+    (left,) = log.table.released_folders()
+    assert values(log.read(), "event_time") == [NOON]
+    assert [row["event_time"] for row in rows_on_disk(left)] == [NOW - 91 * DAY]
+    assert left in caplog.text
+
+
+@pytest.fixture
+def history_log(spark, estate, out) -> str:
+    """A history log with two expired rows, of which one is undated, and an expired reject."""
+    old = NOW - 91 * DAY
+    history = [past(time=old), past(), past(time=None, time_generated=old)]
+    uploads = [upload(BODY, "refresh"), upload("[", "refresh", received_at=old)]
+    estate.add(audit_history=history, history_uploads=uploads)
+    storage.history_refresh(spark, estate.path, out=out)
+    return out
+
+
+def test_a_purge_takes_a_history_log(spark, estate, history_log):
+    report = storage.retention_purge(spark, estate.path, out=history_log)
+    assert (sum(values(report, "rows_kept")), sum(values(report, "rows_removed"))) == (3, 2)
+    assert len(rows_on_disk(history_log)) == 3
+
+
+def test_the_whole_store_expires_and_the_inputs_stay(spark, estate, history_log, tmp_path):
+    second_cutoff, store = at("2025-03-22 12:00"), str(tmp_path / "store")
+    estate.add(db_audit_log=[event(time=second_cutoff - TICK), event(time=second_cutoff)] * 2)
+    inputs = {file: file.read_bytes() for file in estate.folder.glob("*/*")}
+
+    def purge() -> list[tuple]:
+        logs = {"audit_history": history_log}
+        report = values(storage.store_retention(spark, estate.path, out=store, logs=logs))
+        assert len(report) == 10 and {row[2:] for row in report[4:]} == {(0, 0, None)}
+        return [row[2:] for row in report[:4]]
+
+    uploaded = at("2025-03-30 20:00")
+    assert purge() == [
+        (2, 3, uploaded),
+        (0, 3, uploaded),
+        (0, 4, second_cutoff - TICK),
+        (2, 2, second_cutoff),
+    ]
+    assert [row["time_generated"] for row in rows_on_disk(store)] == [second_cutoff] * 2
+    assert [removed for removed, _, _ in purge()] == [0] * 4
 
 
 @pytest.mark.parametrize("commit", [1, 2])
@@ -170,6 +225,7 @@ def test_a_stopped_purge_can_be_run_again(spark, estate, out, stop_at_commit, co
     report = storage.retention_purge(spark, data_dir, out=out)
     assert values(report, "rows_kept", "rows_removed") == [(0, 1), (1, 0)]
     assert values(EventLog(spark, out).read(), "event_time") == [NOON]
+    assert [row["event_time"] for row in rows_on_disk(out)] == [NOON]
 
 
 def test_reading_the_log_from_a_time_opens_no_earlier_day(spark, estate, out):
@@ -193,7 +249,7 @@ def three_deliveries(estate):
 
 
 def test_deliveries_are_merged_once_despite_stops(spark, three_deliveries, out, stop_at_commit):
-    with stop_at_commit(2):
+    with stop_at_commit(3):
         storage.access_baseline_upsert(spark, three_deliveries, out=out)
     for _ in range(2):
         assert values(storage.access_baseline_upsert(spark, three_deliveries, out=out)) == [
@@ -204,7 +260,20 @@ def test_deliveries_are_merged_once_despite_stops(spark, three_deliveries, out,
 
 def test_deliveries_may_come_in_any_order(spark, estate, out):
     delivery = events.structured_events(spark, estate.add(db_audit_log=[event(target="t")]))
-    table = StoredTable(spark, out)
+    baseline = AccessBaseline(spark, out)
     for number in (5, 2, 5):
-        merge_access_delivery(table, delivery, number)
-    assert values(table.read(), "accesses", "first_delivery", "last_delivery") == [(2, 2, 5)]
+        baseline.merge(delivery, number, Batch(f"delivery {number}"))
+    merged = values(baseline.table.read(), "accesses", "first_delivery", "last_delivery")
+    assert merged == [(2, 2, 5)]
+
+
+def test_new_files_and_cut_offs_count_once(spark, estate, three_deliveries, out, stop_at_commit):
+    def accesses(*cutoffs) -> list[int]:
+        table = storage.access_baseline_upsert(spark, estate.path, out=out, cutoffs=cutoffs)
+        return values(table, "accesses")
+
+    with stop_at_commit(4):
+        accesses(NOW - WEEK, NOW - DAY)
+    assert accesses(NOW - 2 * WEEK) == [1, 2]
+    estate.add(db_audit_log=[event(target="t", received_at=NOW + n * WEEK) for n in (-9, 1)])
+    assert accesses(NOW - WEEK, NOW - DAY) == accesses(NOW - WEEK, NOW - DAY, NOW) == [1, 4]

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.results import values
+from tests.results import rows_on_disk, values
 from trailwatch.sources import scratch
 from trailwatch.sources.files import Folder
 from trailwatch.sources.markdown import save_report
@@ -68,16 +68,27 @@ def test_a_stopped_write_leaves_no_trace_in_the_table(table, frame, stop_at_comm
     assert values(table.read(), "n") == [1, 2]
 
 
-def test_an_upsert_writes_only_the_partitions_that_it_changes(spark, table):
-    def keyed(*triples):
-        return spark.createDataFrame(list(triples), "part string, n int, note string")
+def test_clearing_deletes_only_what_this_run_wrote(spark, out, frame, new_run):
+    StoredTable(spark, out, "part").append(frame(("a", 0)))
+    (foreign := Path(out, "data", "notes.txt")).write_text("someone else's")
+    new_run()
+    table = StoredTable(spark, out)
+    for n in (1, 2, 3):
+        table.replace(frame(("a", n)))
+    for keep_versions, on_disk in [(2, [0, 2, 3]), (1, [0, 3])]:
+        table.clear_own_files(keep_versions)
+        assert sorted(row["n"] for row in rows_on_disk(out)) == on_disk
+    assert foreign.exists() and len(table.released_folders()) == 1
 
-    table.upsert(keyed(("a", 1, "old"), ("a", 2, "old"), ("b", 1, "old")), ["part", "n"])
-    untouched = table.read(["b"]).inputFiles()
-    table.upsert(keyed(("a", 2, "new"), ("a", 3, "new")), ["part", "n"])
-    assert values(table.read(["a"]), "n", "note") == [(1, "old"), (2, "new"), (3, "new")]
-    assert table.read(["b"]).inputFiles() == untouched
-    assert [Path(folder).name for folder in table.released_folders()] == ["part=a"]
+
+def test_a_table_that_is_written_to_for_ever_stays_small(out, table, frame):
+    for n in range(20):
+        table.append(frame(("a", n)))
+        table.compact(2)
+        table.clear_own_files(3)
+        assert len(table.read().inputFiles()) <= 6
+        assert len([*Path(out).glob("versions/*")]) <= 3 and len([*Path(out).glob("data/*")]) <= 9
+    assert values(table.read(), "n") == list(range(20))
 
 
 def test_compaction_merges_files_and_keeps_rows(table, frame):

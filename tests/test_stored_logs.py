@@ -1,4 +1,4 @@
-"""Jobs that read the stored logs in place of the raw feeds."""
+"""Jobs that read the stored logs in place of the raw feeds, when they are told to."""
 
 from __future__ import annotations
 
@@ -12,19 +12,23 @@ from tests.results import assert_matches_sql, values
 from tests.tables import NOON, NOW, event, past, upload
 from trailwatch.functions.times import DAY
 from trailwatch.plans import briefings, events, storage, streams
-from trailwatch.plans.inputs import HISTORY_LOG, LIVE_LOG, Inputs
+from trailwatch.plans.inputs import DataFolder, Inputs
 from trailwatch.plans.registry import JOBS
 from trailwatch.sources.uploads import HistoryLog
 
 
+def with_logs(folder) -> DataFolder:
+    return DataFolder(str(folder), f"{folder}/live_log", f"{folder}/history_log")
+
+
 @pytest.fixture(scope="module")
 def logs_only(spark, test_data, tmp_path_factory):
     """A data folder with the stored logs of the smallest sample estate, but not its feeds."""
     raw, folder = test_data / "sf0.001", tmp_path_factory.mktemp("logs")
-    streams.stream_audit_ingest(spark, str(raw), out=str(folder / LIVE_LOG))
-    HistoryLog(spark, str(folder / HISTORY_LOG)).adopt(Inputs(spark, str(raw)).history)
+    streams.stream_audit_ingest(spark, str(raw), out=with_logs(folder).live_log)
+    HistoryLog(spark, with_logs(folder).history_log).adopt(Inputs(spark, str(raw)).history)
     shutil.copyfile(raw / "access_profiles.parquet", folder / "access_profiles.parquet")
-    return str(folder)
+    return with_logs(folder)
 
 
 @pytest.mark.parametrize(
@@ -45,9 +49,30 @@ def test_jobs_see_uploaded_rows_but_not_purged_ones(spark, estate):
         audit_history=[past("adopted")],
         history_uploads=[upload(json.dumps([{"user_name": "uploaded"}]), "refresh")],
     )
-    streams.stream_audit_ingest(spark, data_dir, out=f"{data_dir}/{LIVE_LOG}")
-    storage.retention_purge(spark, data_dir, out=f"{data_dir}/{LIVE_LOG}")
-    storage.history_refresh(spark, data_dir, out=f"{data_dir}/{HISTORY_LOG}")
-    seen = events.audit_events(spark, data_dir).where("record_id IS NOT NULL")
+    streams.stream_audit_ingest(spark, data_dir, out=with_logs(data_dir).live_log)
+    storage.retention_purge(spark, data_dir, out=with_logs(data_dir).live_log)
+    storage.history_refresh(spark, data_dir, out=with_logs(data_dir).history_log)
+    seen = events.audit_events(spark, with_logs(data_dir)).where("record_id IS NOT NULL")
     found = values(seen, "user_name", "event_time")
     assert found == [("adopted", NOON), ("live", NOON), ("uploaded", NOW)]
+
+
+def test_a_backfill_never_hides_the_history_table(spark, estate):
+    body = json.dumps([{"user_name": "uploaded", "event_time": "2025-03-01T10:00:00Z"}])
+    data_dir = estate.add(audit_history=[past("earlier")], history_uploads=[upload(body)])
+    storage.history_backfill(spark, data_dir, out=with_logs(data_dir).history_log)
+    assert values(events.labelled_history(spark, data_dir), "user_name") == ["earlier"]
+    both = events.labelled_history(spark, with_logs(data_dir))
+    assert values(both, "user_name") == ["earlier", "uploaded"]
+
+
+def test_a_stale_log_in_the_data_folder_hides_nothing(spark, estate):
+    data_dir = estate.add(db_audit_log=[event("collected")])
+    streams.stream_audit_ingest(spark, data_dir, out=with_logs(data_dir).live_log)
+    estate.add(db_audit_log=[event("newer")])
+    assert values(events.audit_events(spark, data_dir), "user_name") == ["collected", "newer"]
+
+
+def test_a_stored_history_view_serves_other_sessions(spark, estate, out):
+    events.labelled_history(spark, estate.add(audit_history=[past()]), view="lasting", out=out)
+    assert values(spark.newSession().table("lasting"), "user_name") == ["ada"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +12,8 @@ import pytest
 from tests.results import assert_matches_sql, values
 from tests.tables import CUSTOMERS, NOON, NOW, TABLES, at, event, host_entry
 from trailwatch.functions.times import DAY, MINUTE
-from trailwatch.operators.alerts import rule_matches
 from trailwatch.plans import streams
 from trailwatch.plans.inputs import Inputs
-from trailwatch.sources import feeds, schemas
 from trailwatch.sources.event_log import EventLog
 from trailwatch.streaming import sinks
 from trailwatch.streaming.alerts import AlertStream
@@ -73,9 +72,8 @@ def test_a_stored_but_unacknowledged_batch_is_not_doubled(spark, estate, out, mo
 
 def test_a_lone_hit_is_stored_at_once_and_a_late_row_updates_it(spark, estate, out):
     inputs = Inputs(spark, estate.complete(db_audit_log=[event("breakglass_admin", time=NOW)]))
-    live = feeds.structured_events(inputs.table(schemas.DB_AUDIT_LOG).stream())
-    stream = AlertStream(spark, out)
-    query = stream.start(rule_matches(live, inputs.profiles), every=MINUTE / 600)
+    stream = AlertStream(spark, out, inputs.profiles)
+    query = stream.start(inputs.live(all_feeds=False), every=MINUTE / 600)
     try:
         query.processAllAvailable()
         assert values(stream.read(), "window_start", "hits") == [(at("23:55"), 1), (NOW, 1)]
@@ -98,7 +96,7 @@ def test_a_late_row_completes_a_burst(spark, estate, out):
 
 
 def test_an_object_counts_once_over_deliveries_and_compactions(spark, estate, out, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_PIECES_PER_DAY", 2)
+    monkeypatch.setattr(sinks, "MAX_PIECES", 2)
     counts = []
     for objects in (range(5), range(3, 7), range(6, 8), range(10)):
         estate.add(db_audit_log=[event(target=f"t{i}") for i in objects])
@@ -130,18 +128,34 @@ def test_a_stream_may_start_before_its_first_file(spark, estate, job):
     assert job(spark, estate.add(access_profiles=[])).isEmpty()
 
 
-def test_an_alert_reaches_the_outbox_once_its_window_has_closed(spark, estate, out, stop_at_commit):
+def test_every_hit_reaches_the_outbox_once_however_late(spark, estate, out, stop_at_commit):
     def messages(*log):
         estate.add(db_audit_log=list(log))
         outbox = streams.stream_alert_outbox(spark, estate.path, out=out)
-        return values(outbox, "window_end", "hits")
+        return values(outbox, "window_start", "earlier_hits", "hits")
+
+    def about(time, earlier_hits, hits):
+        return [(start, earlier_hits, hits) for start in (time - 5 * MINUTE, time)]
 
     route = {"route_id": 1, "email_address": "desk@bank.example", "enabled": True}
     estate.add(alert_routes=[route], access_profiles=[])
-    hit = event("breakglass_admin")
-    assert messages(hit, event(time=at("12:14"))) == []
-    with stop_at_commit(2):
-        messages(hit, event(time=at("12:15")))
-    assert messages() == [(at("12:05"), 2)]
-    # This copy of the hit comes after its bucket has closed.
-    assert messages(hit, event(time=at("12:20"))) == [(at("12:05"), 2), (at("12:10"), 2)]
+    hit, late = event("breakglass_admin"), event("breakglass_admin", time=NOON - 3 * DAY)
+    assert messages(event(time=NOON + 30 * DAY)) == []
+    assert messages(hit) == about(NOON, 0, 1)
+    # The third commit comes after the messages are stored.
+    with stop_at_commit(3):
+        messages(late, hit, hit)
+    assert messages() == sorted(about(NOON - 3 * DAY, 0, 1) + about(NOON, 0, 1) + about(NOON, 1, 3))
+
+
+@pytest.mark.parametrize("job", [streams.stream_audit_ingest, streams.stream_alerts])
+def test_many_micro_batches_leave_few_files(spark, estate, out, monkeypatch, job):
+    monkeypatch.setattr(sinks, "MAX_PIECES", 2)
+    monkeypatch.setattr(sinks, "KEPT_VERSIONS", 2)
+    estate.complete()
+    for minute in range(9):
+        estate.add(db_audit_log=[event("breakglass_admin", time=NOON + minute * MINUTE)])
+    stored = job(spark, estate.path, out=out, files_per_batch=1)
+    assert_matches_sql(stored, job.__name__, estate.path)
+    for folder in [*Path(out).rglob("versions"), *Path(out).rglob("data")]:
+        assert len([*folder.iterdir()]) == 2

@@ -17,6 +17,7 @@ from pkgutil import resolve_name
 from trailwatch.functions.times import as_utc
 from trailwatch.operators.hunting import Search
 from trailwatch.operators.reports import Selection
+from trailwatch.plans.inputs import DataFolder
 from trailwatch.plans.registry import JOBS, Job
 from trailwatch.policy import Policy
 from trailwatch.session import build_session
@@ -81,6 +82,8 @@ _OPTIONS = {
     "Policy": {"type": policy_file, "metavar": "JSON_FILE"},
     "Selection": {"type": selection, "metavar": "JSON"},
     "Mapping[str, Search]": {"type": searches, "metavar": "JSON"},
+    "Mapping[str, str]": {"type": json.loads, "metavar": "JSON"},
+    "Thresholds": {"type": json.loads, "metavar": "JSON"},
     "Model": {"type": importable, "metavar": "MODULE:FUNCTION"},
 }
 
@@ -106,6 +109,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(arguments)
     job = JOBS[given.job]
     parameters = inspect.signature(job).parameters
+    given.data_dir = DataFolder(given.data_dir, given.live_log, given.history_log)
     result = job(build_session(), **{k: v for k, v in vars(given).items() if k in parameters})
     if given.sort:
         result = result.orderBy(*given.sort, ascending=False)
@@ -121,6 +125,9 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         option = _OPTIONS.get(parameter.annotation.removesuffix(" | None"))
         if parameter.kind is parameter.KEYWORD_ONLY and option is not None:
             command.add_argument("--" + name.replace("_", "-"), **option)
+    logs = command.add_argument_group("stored logs to read in place of the raw feeds")
+    logs.add_argument("--live-log", default=None, metavar="PATH")
+    logs.add_argument("--history-log", default=None, metavar="PATH")
     result = command.add_argument_group("result")
     result.add_argument("--sort", nargs="+", default=[], metavar="COLUMN", help="largest first")
     result.add_argument("--show", type=int, default=20, metavar="N", help="print the first N rows")

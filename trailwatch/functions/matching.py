@@ -64,16 +64,17 @@ def term_pattern(terms: ColumnOrName) -> Column:
 def words(text: ColumnOrName) -> Column:
     """The different runs of ASCII letters and digits in the text, lower-cased, and also ''.
 
-    A text that holds a term always has the ``first_word`` of that term among its words, which
+    A text that holds a term always has the ``longest_word`` of that term among its words, which
     turns the search for a table of terms into an equi-join.
     """
     spaced = F.lower(F.regexp_replace(text, r"\P{Alnum}+", " "))
     return F.array_distinct(F.split(F.concat(spaced, F.lit(" ")), " "))
 
 
-def first_word(term: ColumnOrName) -> Column:
-    """The first run of ASCII letters and digits, lower-cased, or '' if there is none."""
-    return F.lower(F.regexp_extract(term, r"\p{Alnum}+", 0))
+def longest_word(term: ColumnOrName) -> Column:
+    """The longest run of ASCII letters and digits, lower-cased, or '' if there is none."""
+    sized = F.transform(words(term), lambda word: F.struct(F.length(word), word.alias("word")))
+    return F.array_max(sized)["word"]
 
 
 def _padded(text: ColumnOrName) -> Column:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,14 +52,19 @@ def is_after_hours(policy: Policy, time: ColumnOrName = "event_time") -> Column:
     return ~utc_hour(time).between(policy.opening_hour, policy.closing_hour - 1)
 
 
+def has_action(names: Sequence[str]) -> Column:
+    """Whether the action is exactly one of these. As equalities, the test reaches the scan."""
+    return reduce(or_, (F.col("action_name") == name for name in names), F.lit(False))
+
+
 def is_query(policy: Policy) -> Column:
     """Whether the event is a completed query."""
-    return F.col("action_name").isin(*policy.query_actions)
+    return has_action(policy.query_actions)
 
 
 def is_failed_login(policy: Policy) -> Column:
     """Whether the event is a failed login."""
-    return F.col("action_name").isin(*policy.failed_login_actions)
+    return has_action(policy.failed_login_actions)
 
 
 def is_suspicious_delete(policy: Policy) -> Column:

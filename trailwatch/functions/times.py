@@ -36,6 +36,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def epoch_micros(moment: datetime) -> int:
+    """The microseconds from 1970 to the moment."""
+    return micros(as_utc(moment) - _EPOCH)
+
+
 def interval(span: timedelta) -> str:
     """The span as Spark's windows and watermarks take it."""
     return f"{micros(span)} microseconds"
@@ -49,7 +54,7 @@ def bucket_start(size: timedelta, time: ColumnOrName = "event_time") -> Column:
 
 def steps_since(origin: datetime, step: timedelta, time: ColumnOrName = "event_time") -> Column:
     """The number of whole steps from the origin to the time, negative before the origin."""
-    elapsed = F.unix_micros(time) - micros(as_utc(origin) - _EPOCH)
+    elapsed = F.unix_micros(time) - epoch_micros(origin)
     return ((elapsed - F.pmod(elapsed, micros(step))) / micros(step)).cast("int")
 
 
@@ -73,6 +78,13 @@ def utc_week_start(time: ColumnOrName = "event_time") -> Column:
     return F.trunc(utc_date(time), "week")
 
 
+def utc_text(time: ColumnOrName = "event_time") -> Column:
+    """The time cut to seconds, written like 2025-03-01T10:00:00Z."""
+    second = F.floor(F.pmod(F.unix_micros(time), micros(DAY)) / micros(SECOND))
+    clock = F.floor(second / 3600), F.floor(second / 60) % 60, second % 60
+    return F.format_string("%sT%02d:%02d:%02dZ", utc_date(time).cast("string"), *clock)
+
+
 def since(start: datetime, time: ColumnOrName = "event_time") -> Column:
     """Whether the time is at or after the start."""
     return column(time) >= instant(start)
@@ -142,4 +154,4 @@ class Grid:
     def slot_start(self, slot: ColumnOrName) -> Column:
         """The time at which the slot of that index starts."""
         offset = column(slot).cast("long") * micros(self.step)
-        return F.timestamp_micros(offset + micros(as_utc(self.start) - _EPOCH))
+        return F.timestamp_micros(offset + epoch_micros(self.start))

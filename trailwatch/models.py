@@ -1,7 +1,7 @@
 """The interface to a language model, and two stand-ins for running without one.
 
 A model is any picklable function from a ``Request`` to text. It is called on the executors, so it
-should build its client on first use. It may raise; it is then asked once more.
+should build its client on first use. If it raises or runs out of time, it is asked once more.
 """
 
 from __future__ import annotations
@@ -9,9 +9,13 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Callable
+from concurrent.futures import Future, wait
+from datetime import timedelta
+from threading import Thread
 from typing import NamedTuple
 
 MAX_ATTEMPTS = 2
+TIME_LIMIT = timedelta(seconds=120)
 
 
 class Request(NamedTuple):
@@ -41,11 +45,11 @@ class Reply(NamedTuple):
 Model = Callable[[Request], str]
 
 
-def ask(model: Model, request: Request) -> Reply:
+def ask(model: Model, request: Request, time_limit: timedelta = TIME_LIMIT) -> Reply:
     """Call the model, and once more if it fails. A failure is returned, not raised."""
     for attempt in range(1, MAX_ATTEMPTS + 1):
         try:
-            answer = model(request._replace(attempt=attempt))
+            answer = _call_within(time_limit, model, request._replace(attempt=attempt))
             if not isinstance(answer, str):
                 raise TypeError(f"the model returned {type(answer).__name__}, not text")
             return Reply(attempt, answer.encode(errors="replace").decode(), None)
@@ -77,6 +81,22 @@ def template_stand_in(request: Request) -> str:
     return "\n".join([*lines, f"Events to review in all: {request.total_rows}."])
 
 
+def _call_within(time_limit: timedelta, model: Model, request: Request) -> str:
+    """A call that overruns cannot be stopped. It is left to a thread that nothing waits for."""
+    outcome = Future()
+
+    def call() -> None:
+        try:
+            outcome.set_result(model(request))
+        except Exception as error:
+            outcome.set_exception(error)
+
+    Thread(target=call, daemon=True).start()
+    if not wait([outcome], time_limit.total_seconds()).done:
+        raise TimeoutError(f"no answer within {time_limit.total_seconds():g} s")
+    return outcome.result()
+
+
 def _guess(item: dict) -> str:
     """A rule of thumb for evidence whose label is withheld."""
     statement = item["statement"].upper()

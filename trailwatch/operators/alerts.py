@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 from math import gcd
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,9 +119,11 @@ def rule_matches(
     return _for_eligible_users(_event_matches(events, rules, policy), rules, profiles, policy)
 
 
-def tally(matches: DataFrame, schedule: Schedule, *totals: Column) -> DataFrame:
-    """The matches counted, as ``events``, per rule, user and ``slot``."""
-    keys = ["rule_name", "severity", "minimum", "user_name", schedule.slot().alias("slot")]
+def tally(
+    matches: DataFrame, schedule: Schedule, *totals: Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """The matches counted, as ``events``, per rule, user, ``slot`` and the columns ``by``."""
+    keys = ["rule_name", "severity", "minimum", "user_name", schedule.slot().alias("slot"), *by]
     return matches.groupBy(*keys).agg(F.count("*").alias("events"), *totals)
 
 
@@ -132,13 +136,13 @@ def spread_over_evaluations(tallies: DataFrame, schedule: Schedule) -> DataFrame
     )
 
 
-def fire(evaluated: DataFrame) -> DataFrame:
+def fire(evaluated: DataFrame, *totals: Column) -> DataFrame:
     """One alert per rule, user and evaluation that holds at least one hit."""
     hits = F.when(F.isnull("minimum"), F.col("events")).otherwise(1)
     return (
         evaluated.where(_reaches_minimum())
         .groupBy("rule_name", "severity", "user_name", "window_start", "window_end")
-        .agg(F.sum(hits).alias("hits"))
+        .agg(F.sum(hits).alias("hits"), *totals)
     )
 
 
@@ -155,12 +159,33 @@ def evaluate_alerts(
     return _for_eligible_users(fired, rules, profiles, policy)
 
 
+def tally_by_source(
+    events: DataFrame,
+    profiles: DataFrame | None,
+    rules: Sequence[AlertRule] = ALERT_RULES,
+    schedule: Schedule = DEFAULT_SCHEDULE,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Partial counts per evaluation and ``source_type``. Those of any cut of the events add up."""
+    tallies = tally(_event_matches(events, rules, policy), schedule, by=["source_type"])
+    return spread_over_evaluations(_for_eligible_users(tallies, rules, profiles, policy), schedule)
+
+
+def fire_across_sources(partials: DataFrame) -> DataFrame:
+    """The alerts of ``tally_by_source``, with the ``events`` and ``source_types`` behind each."""
+    events = F.sum("events").alias("events")
+    slots = partials.groupBy(*partials.drop("events", "source_type").columns)
+    sources = F.sort_array(F.array_distinct(F.flatten(F.collect_list("sources"))))
+    counted = slots.agg(events, F.collect_set("source_type").alias("sources"))
+    return fire(counted, events, sources.alias("source_types"))
+
+
 def burst_hits(
     events: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The buckets in which a counting rule reached its minimum."""
     return (
-        tally(_event_matches(events, COUNTING_RULES, policy), schedule)
+        tally(_counted_matches(events, policy), schedule)
         .where(_reaches_minimum())
         .select("rule_name", "severity", "user_name", F.col("slot").alias("bucket_start"), "events")
     )
@@ -205,7 +230,7 @@ def missed_by_bucketing(
     Counts alone rule out nearly all pairs of buckets. Single events are fetched only for the rest,
     each of which by definition holds fewer than twice the minimum.
     """
-    matches = _event_matches(events, COUNTING_RULES, policy)
+    matches = _counted_matches(events, policy)
     keys = ["rule_name", "user_name", "boundary"]
     sides = F.explode(F.array("slot", F.col("slot") + F.lit(schedule.bucket)))
     minimum = F.col("minimum")
@@ -267,6 +292,11 @@ def _event_matches(events: DataFrame, rules: Sequence[AlertRule], policy: Policy
     )
 
 
+def _counted_matches(events: DataFrame, policy: Policy) -> DataFrame:
+    counted = reduce(or_, (each.rule.event_test(policy) for each in COUNTING_RULES))
+    return _event_matches(events.where(counted), COUNTING_RULES, policy)
+
+
 def _for_eligible_users(
     rows: DataFrame, rules: Sequence[AlertRule], profiles: DataFrame | None, policy: Policy
 ) -> DataFrame:

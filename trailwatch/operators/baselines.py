@@ -19,7 +19,6 @@ from trailwatch.operators.joins import lookup
 from trailwatch.operators.profiles import with_profile
 from trailwatch.operators.rules import is_administrator
 from trailwatch.policy import DEFAULT_POLICY, Policy
-from trailwatch.sources.store import Batch, StoredTable
 
 PAIR = ("user_name", "object_name")
 
@@ -54,7 +53,7 @@ def first_time_access(
 
 
 def sensitive_object_anomaly(
-    events: DataFrame, horizon: Horizon, policy: Policy = DEFAULT_POLICY
+    events: DataFrame, horizon: Horizon, policy: Policy = DEFAULT_POLICY, keep: Sequence[str] = ()
 ) -> DataFrame:
     """``first_time_access`` as findings, plus recent events that name the table only in SQL."""
     return (
@@ -63,20 +62,24 @@ def sensitive_object_anomaly(
             events.where(has_term("object_name", policy.customer_objects)),
             horizon,
         )
-        .select(*SUBJECT_COLUMNS)
+        .select(*SUBJECT_COLUMNS, *keep)
         .transform(SENSITIVE_OBJECT_ANOMALY.report)
     )
 
 
 def admin_unusual_objects(
-    events: DataFrame, profiles: DataFrame, horizon: Horizon, policy: Policy = DEFAULT_POLICY
+    events: DataFrame,
+    profiles: DataFrame,
+    horizon: Horizon,
+    policy: Policy = DEFAULT_POLICY,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Administrators' recent events on business-sensitive objects outside their baseline."""
     watched = events.where(has_term("object_name", policy.unusual_for_admins))
     return (
         with_profile(_not_in_baseline(watched, watched, horizon), profiles)
         .where(is_administrator(policy))
-        .select(*SUBJECT_COLUMNS)
+        .select(*SUBJECT_COLUMNS, *keep)
         .transform(ADMIN_UNUSUAL_OBJECTS.report)
     )
 
@@ -137,11 +140,8 @@ def first_access_backtest(
     )
 
 
-def merge_access_delivery(table: StoredTable, events: DataFrame, delivery: int) -> None:
-    """Merge a delivery into the stored table of who has touched what.
-
-    Earlier deliveries are not read again. Deliveries may come in any order, and each counts once.
-    """
+def merge_accesses(known: DataFrame | None, events: DataFrame, delivery: int) -> DataFrame:
+    """The table of who has touched what, with one more delivery. They may come in any order."""
     accesses = events.where(F.col("object_name") != "").select(
         *PAIR,
         F.lit(1).cast("long").alias("accesses"),
@@ -150,16 +150,15 @@ def merge_access_delivery(table: StoredTable, events: DataFrame, delivery: int)
         F.lit(delivery).alias("first_delivery"),
         F.lit(delivery).alias("last_delivery"),
     )
-    if table.exists():
-        accesses = accesses.unionByName(table.read())
-    merged = accesses.groupBy(*PAIR).agg(
+    if known is not None:
+        accesses = accesses.unionByName(known)
+    return accesses.groupBy(*PAIR).agg(
         F.sum("accesses").alias("accesses"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.min("first_delivery").alias("first_delivery"),
         F.max("last_delivery").alias("last_delivery"),
     )
-    table.replace(merged, batch=Batch(f"delivery {delivery}"))
 
 
 def _not_in_baseline(candidates: DataFrame, precedents: DataFrame, horizon: Horizon) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailwatch.functions.matching import has_term
-from trailwatch.functions.signals import is_failed_login, is_query
+from trailwatch.functions.signals import has_action, is_failed_login, is_query
 from trailwatch.functions.times import MINUTE, SECOND, bucket_start
 from trailwatch.operators.findings import BEHAVIOUR_LAYER, RULE_LAYER, Detector
-from trailwatch.operators.grouping import count_and_list, top_per_group
+from trailwatch.operators.grouping import Total, count_and_list
 from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.sources.scratch import materialize
 
 BUCKET = 5 * MINUTE
 FAILED_LOGIN_MINIMUM = 5
@@ -66,19 +67,27 @@ def failed_login_bursts(
         .withColumn("event_time", bucket_start(bucket))
         .groupBy(*keys, "statement")
         .count()
+        .withColumn("message", F.struct("statement", "count"))
     )
-    copies = F.array_repeat("statement", F.least("count", F.lit(samples)).cast("int"))
-    sample = F.slice(F.sort_array(F.flatten(F.collect_list(copies))), 1, samples)
-    sampled = (
-        top_per_group(messages, keys, ["statement"], samples)
-        .groupBy(*keys)
-        .agg(sample.alias("sample_statements"))
+    copies = F.transform(
+        "messages",
+        lambda one: F.array_repeat(
+            one["statement"], F.least(one["count"], F.lit(samples)).cast("int")
+        ),
     )
+    sample = F.slice(F.flatten(copies), 1, samples).alias("sample_statements")
     return (
-        messages.groupBy(*keys)
-        .agg(F.sum("count").alias("failed_logins"))
+        count_and_list(
+            messages,
+            keys,
+            "message",
+            count_as="different",
+            list_as="messages",
+            limit=samples,
+            totals={"failed_logins": (F.sum, "count")},
+        )
         .where(F.col("failed_logins") >= minimum)
-        .join(sampled, keys)
+        .select(*keys, "failed_logins", sample)
         .transform(FAILED_LOGIN_BURSTS.report)
     )
 
@@ -89,26 +98,47 @@ def logins_after_failures(
     span: timedelta = 10 * MINUTE,
     minimum: int = FAILED_LOGIN_MINIMUM,
 ) -> DataFrame:
-    """Seconds in which a user logged in after at least ``minimum`` failures in the span before.
+    """Instants at which a user logged in after at least ``minimum`` failures in the span before.
 
-    Logins are counted per second, and each block of time is searched apart from all others with a
-    copy of the block before it. So no task holds more than two spans' seconds for a user.
+    The span includes both its ends, since a coarse clock gives a fast attack a single time. The
+    count at the start of the login's second is corrected by what happens within that second. So no
+    task holds more of one user than two spans' seconds, or one second's different instants.
     """
-    failed, succeeded = is_failed_login(policy), F.col("action_name").isin(*policy.login_actions)
-    own_block = bucket_start(span)
-    before = (
+    if span % SECOND:
+        raise ValueError("the span must be a whole number of seconds")
+    failed, succeeded = is_failed_login(policy), has_action(policy.login_actions)
+    time, kind, second = F.col("event_time"), F.col("kind"), ["user_name", "second"]
+    changes = F.when(succeeded, F.create_map(F.lit("logins"), time)).otherwise(
+        F.create_map(F.lit("failures"), time, F.lit("expiring"), time + F.lit(span))
+    )
+    instants = materialize(
+        events.where(failed | succeeded)
+        .select("user_name", F.explode(changes).alias("kind", "event_time"))
+        .groupBy("user_name", "event_time")
+        .agg(*(F.count_if(kind == name).alias(name) for name in ("logins", "failures", "expiring")))
+        .withColumn("second", bucket_start(SECOND))
+    )
+
+    own_block = bucket_start(span, "second")
+    earlier_seconds = (
         Window.partitionBy("user_name", "block")
-        .orderBy(F.unix_seconds("event_time"))
+        .orderBy(F.unix_seconds("second"))
         .rangeBetween(-(span // SECOND), -1)
     )
-    return (
-        events.where(failed | succeeded)
-        .groupBy("user_name", bucket_start(SECOND).alias("event_time"))
-        .agg(F.count_if(succeeded).alias("logins"), F.count_if(failed).alias("failures"))
+    at_start = (
+        instants.groupBy(*second)
+        .agg(F.sum("failures").alias("failures"))
         .withColumn("block", F.explode(F.array(own_block, own_block + F.lit(span))))
-        .withColumn("failures_before", F.sum("failures").over(before))
-        .where((F.col("block") == own_block) & (F.col("logins") > 0))
-        .where(F.col("failures_before") >= minimum)
+        .withColumn("at_start", F.zeroifnull(F.sum("failures").over(earlier_seconds)))
+        .where(F.col("block") == own_block)
+        .select(*second, "at_start")
+    )
+    so_far = Window.partitionBy(*second).orderBy("event_time")
+    within = F.sum(F.col("failures") - F.col("expiring")).over(so_far) + F.col("expiring")
+    return (
+        instants.join(at_start, second)
+        .withColumn("failures_before", F.col("at_start") + within)
+        .where((F.col("logins") > 0) & (F.col("failures_before") >= minimum))
         .select("user_name", "event_time", "logins", "failures_before")
     )
 
@@ -139,18 +169,25 @@ def object_enumeration(
     events: DataFrame, bucket: timedelta = BUCKET, minimum: int = ENUMERATION_MINIMUM
 ) -> DataFrame:
     """Buckets in which a user touched at least ``minimum`` different objects; 15 are listed."""
-    return (
-        count_and_list(
-            object_sightings(events, bucket),
-            ["event_time", "user_name"],
-            "object_name",
-            count_as="distinct_objects",
-            list_as="objects",
-            limit=15,
-        )
-        .where(F.col("distinct_objects") >= minimum)
-        .transform(OBJECT_ENUMERATION.report, bonus=F.col("distinct_objects"))
+    return enumerations(_objects_per_bucket(object_sightings(events, bucket)), minimum)
+
+
+def user_activity(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per user and bucket, the ``queries`` and what ``enumerations`` needs, in one narrow scan."""
+    rows = events.select(
+        bucket_start(BUCKET).alias("event_time"),
+        "user_name",
+        F.nullif("object_name", F.lit("")).alias("object_name"),
+        is_query(policy).cast("int").alias("queries"),
     )
+    listed = F.when(F.col("distinct_objects") >= ENUMERATION_MINIMUM, F.col("objects"))
+    return _objects_per_bucket(rows, queries=(F.sum, "queries")).withColumn("objects", listed)
+
+
+def enumerations(buckets: DataFrame, minimum: int = ENUMERATION_MINIMUM) -> DataFrame:
+    """The buckets that have enough ``distinct_objects``, as findings."""
+    objects = F.col("distinct_objects")
+    return OBJECT_ENUMERATION.report(buckets.where(objects >= minimum), bonus=objects)
 
 
 def vip_field_spikes(
@@ -203,6 +240,18 @@ def statement_bursts(events: DataFrame, minimum: int = 20) -> DataFrame:
     return _count(events, _user_and_bucket(MINUTE), "statements_per_min", minimum)
 
 
+def _objects_per_bucket(rows: DataFrame, **totals: Total) -> DataFrame:
+    return count_and_list(
+        rows,
+        ["event_time", "user_name"],
+        "object_name",
+        count_as="distinct_objects",
+        list_as="objects",
+        limit=15,
+        totals=totals,
+    )
+
+
 def _user_and_bucket(bucket: timedelta) -> list[Column]:
     return [F.col("user_name"), bucket_start(bucket).alias("bucket_start")]
 

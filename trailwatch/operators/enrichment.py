@@ -5,7 +5,7 @@ Every step keeps each row exactly once, passes other columns through, and works
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +23,12 @@ from trailwatch.functions.signals import (
     touches,
 )
 from trailwatch.functions.times import Horizon
-from trailwatch.operators.joins import lookup
+from trailwatch.operators.grouping import count_and_list
+from trailwatch.operators.joins import can_broadcast, lookup
 from trailwatch.operators.profiles import has_role, is_outside_scope, with_profile
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources.schemas import EVENT_COLUMNS
+from trailwatch.sources.scratch import materialize
 
 FLAG_COLUMNS = (
     "is_privileged_user",
@@ -48,6 +50,11 @@ UNIFIED_COLUMNS = (
 
 CHANGE_CATEGORIES = ("PermissionChange", "SchemaChange")
 
+PAIRS_PER_PROFILE = 64
+_PAIR = ("user_name", "object_name")
+
+Step = Callable[[DataFrame], DataFrame]
+
 # The phrase for each flag, in the order in which an explanation lists them.
 _PHRASES = {
     "is_privileged_user": "privileged user",
@@ -67,11 +74,18 @@ def enrich(
     ``baseline`` comes from ``sensitive_baseline``. It is a separate argument so that a slice or a
     stream of events can be judged against what all feeds have seen.
     """
-    return (
+    return enricher(profiles, baseline, policy)(events)
+
+
+def enricher(profiles: DataFrame, baseline: DataFrame, policy: Policy = DEFAULT_POLICY) -> Step:
+    """``enrich`` with its lookup tables prepared once, for any number of batches of events."""
+    with_context = _context_lookup(profiles, baseline)
+    return lambda events: (
         flag_content(events, policy)
         .transform(classify_risk, policy)
-        .transform(flag_profile, profiles)
-        .transform(flag_new_object, baseline)
+        .transform(with_context)
+        .transform(flag_outside_role)
+        .transform(flag_new_object)
         .transform(label_detection, policy)
         .transform(score_events, policy)
         .transform(explain_signals)
@@ -98,19 +112,16 @@ def flag_content(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     )
 
 
-def flag_profile(flagged: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the profile, and flag sensitive events that name none of its allowed schemas."""
+def flag_outside_role(flagged: DataFrame) -> DataFrame:
+    """Flag the sensitive events that name none of the schemas that the profile allows."""
     outside = F.col("is_sensitive_object") & is_outside_scope("object_name", "statement")
-    return with_profile(flagged, profiles).withColumn("is_outside_expected_role", outside)
+    return flagged.withColumn("is_outside_expected_role", outside)
 
 
-def flag_new_object(flagged: DataFrame, baseline: DataFrame) -> DataFrame:
+def flag_new_object(flagged: DataFrame) -> DataFrame:
     """Flag sensitive events, of any age, on an object that is not in the user's baseline."""
-    known = baseline.withColumn("in_baseline", F.lit(True))
-    is_new = F.col("is_sensitive_object") & (F.col("object_name") != "") & F.isnull("in_baseline")
-    return lookup(flagged, known, ["user_name", "object_name"]).withColumns(
-        {"is_new_object_for_user": is_new, "in_baseline": F.isnotnull("in_baseline")}
-    )
+    is_new = F.col("is_sensitive_object") & (F.col("object_name") != "") & ~F.col("in_baseline")
+    return flagged.withColumn("is_new_object_for_user", is_new)
 
 
 def leading_categories(policy: Policy) -> list[tuple[Column, str]]:
@@ -182,3 +193,37 @@ def explain_signals(flagged: DataFrame) -> DataFrame:
     """Add ``behavior_explanation``: a phrase and a semicolon for each true flag."""
     phrases = (F.when(F.col(flag), f"{text}; ").otherwise("") for flag, text in _PHRASES.items())
     return flagged.withColumn("behavior_explanation", F.concat(*phrases))
+
+
+def _context_lookup(profiles: DataFrame, baseline: DataFrame) -> Step:
+    """Adds the profile and ``in_baseline``, shuffling the events at most once as a rule.
+
+    A baseline that is too large to broadcast travels inside the profiles, as a short list per
+    user. Only if some user has more pairs than a list holds are those looked up by a second join.
+    """
+    pair, is_listed = F.struct(*_PAIR), F.lit(False)
+    unlisted = baseline.withColumn("is_known", F.lit(True))
+    if not can_broadcast(unlisted):
+        pairs = materialize(unlisted.withColumns({"user_key": F.lower("user_name"), "pair": pair}))
+        lists = count_and_list(
+            pairs,
+            ["user_key"],
+            "pair",
+            count_as="n_pairs",
+            list_as="pairs",
+            limit=PAIRS_PER_PROFILE,
+        )
+        profiles = materialize(profiles.join(lists, "user_key", "full"))
+        is_listed = F.array_contains("pairs", pair)
+        crowded = profiles.where(F.col("n_pairs") > PAIRS_PER_PROFILE)
+        overflow = pairs.join(crowded, "user_key", "left_semi").select(*_PAIR, "is_known")
+        unlisted = None if crowded.isEmpty() else overflow
+
+    def with_context(events: DataFrame) -> DataFrame:
+        rows, is_known = with_profile(events, profiles), is_listed
+        if unlisted is not None:
+            rows, is_known = lookup(rows, unlisted, _PAIR), is_listed | F.col("is_known")
+        rows = rows.withColumn("in_baseline", is_known.eqNullSafe(True))
+        return rows.drop("n_pairs", "pairs", "is_known")
+
+    return with_context

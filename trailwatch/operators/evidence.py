@@ -28,6 +28,7 @@ from trailwatch.operators.grouping import count_and_list, top_per_group
 from trailwatch.operators.identity import risky_events
 from trailwatch.operators.profiles import with_profile
 from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.sources.scratch import materialize
 
 MAX_BUNDLE_CHARS = 24_000
 EVENT_FIELDS = ("record_id", "event_time", "user_name", "database_name", "object_name", "client_ip")
@@ -155,8 +156,10 @@ def evidence_bundles(
     """Per group, the longest run of its worst evidence that fits in one valid JSON array.
 
     Whole objects are dropped from the end. Keys alone give every object a least length, so only
-    so many can ever fit; no more than those are ranked, however large the group is.
+    so many can ever fit; no more than those are ranked, however large the group is. The
+    evidence is computed once, for both the ranking and the count.
     """
+    evidence = materialize(evidence)
     shortest_object = sum(len(f'"{name}":0,') for name in fields)
     so_far = Window.partitionBy(*by).orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
     # Every object is followed by a comma or the closing bracket.

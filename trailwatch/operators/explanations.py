@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from trailwatch import models
-from trailwatch.functions.columns import ColumnOrName, fill_in, switch, text_or_empty
+from trailwatch.functions.columns import fill_in, switch, text_or_empty
 from trailwatch.functions.documents import json_object
+from trailwatch.functions.masking import masked
 from trailwatch.functions.matching import has_term
 from trailwatch.functions.signals import is_after_hours, is_anomaly, is_break_glass
 from trailwatch.functions.times import MINUTE, bucket_start
@@ -35,6 +38,7 @@ SYSTEM_PROMPT = (
 DIAGNOSES = (*TILED_DETECTIONS, "Failed login burst")
 WHOLE_ESTATE = "All users"
 REPORT_KINDS = ("anomaly", "daily_summary", "narrative", "case_summary")
+REQUEST_COLUMNS = tuple(name for name in models.Request._fields if name != "attempt")
 
 _TASKS = {
     "anomaly": "Explain this anomaly to an analyst in a short paragraph: what was done, which "
@@ -65,7 +69,10 @@ def explanation_prompts(bundles: DataFrame) -> DataFrame:
 
 
 def call_model(
-    prompts: DataFrame, model: models.Model, concurrency: int | None = None
+    prompts: DataFrame,
+    model: models.Model,
+    concurrency: int | None = None,
+    time_limit: timedelta = models.TIME_LIMIT,
 ) -> DataFrame:
     """Add ``attempts``, ``answer`` and ``error_text`` to prompts that have a ``subject``.
 
@@ -75,10 +82,10 @@ def call_model(
 
     @F.arrow_udf(from_arrow_type(_REPLY))
     def replies(requests: pa.Array) -> pa.Array:
-        answered = [models.ask(model, models.Request(**row)) for row in requests.to_pylist()]
-        return pa.array(answered, _REPLY)
+        asked = (models.Request(**row) for row in requests.to_pylist())
+        return pa.array([models.ask(model, request, time_limit) for request in asked], _REPLY)
 
-    request = F.struct(*(name for name in models.Request._fields if name != "attempt"))
+    request = F.struct(*REQUEST_COLUMNS)
     tasks = concurrency or prompts.sparkSession.sparkContext.defaultParallelism
     return (
         prompts.repartition(tasks)
@@ -102,16 +109,6 @@ def check_citations(answers: DataFrame) -> DataFrame:
     )
 
 
-def mask_literals(statement: ColumnOrName = "statement") -> Column:
-    """The statement with quoted text, comments and long numbers hidden, as they can hold data.
-
-    This is a precaution, not a guarantee: the statement is not parsed.
-    """
-    free_text = r"(?s)'(?:[^']++|'')*+(?:'|\z)|--[^\n]*+|/\*.*?(?:\*/|\z)"
-    unquoted = F.regexp_replace(statement, free_text, "'?'")
-    return F.regexp_replace(unquoted, r"(?<!\w)\d{5,}+(?!\w)", "?")
-
-
 def report_bundles(candidates: DataFrame) -> DataFrame:
     """Bundles with ``kind`` and ``subject``, each at the level that its kind of text is about.
 
@@ -140,7 +137,7 @@ def blind_cases(labelled: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     shown = json_object(
         *EVENT_FIELDS,
         "action_name",
-        mask_literals(excerpt()).alias("statement"),
+        masked(excerpt()).alias("statement"),
         "is_privileged_user",
         is_after_hours(policy).alias("is_after_hours"),
         is_break_glass(policy).alias("is_break_glass"),
@@ -181,9 +178,14 @@ def grade_diagnoses(answers: DataFrame) -> DataFrame:
     )
 
 
-def flag_drift(grades: DataFrame, earlier: DataFrame | None, tolerance: float = 0.05) -> DataFrame:
-    """Mark the detections whose agreement fell by more than the tolerance since earlier grades."""
-    earlier = grades.limit(0) if earlier is None else earlier
-    before = earlier.select("known_detection", F.col("agreement").alias("earlier_agreement"))
-    has_fallen = F.zeroifnull(F.col("earlier_agreement") - F.col("agreement")) > tolerance
-    return grades.join(before, "known_detection", "left").withColumn("has_drifted", has_fallen)
+def flag_drift(trials: DataFrame, reference_trial: int = 1, tolerance: float = 0.05) -> DataFrame:
+    """Mark the grades whose agreement is more than the tolerance below that of a fixed reference.
+
+    A detection's reference is its first ``trial`` from ``reference_trial`` on. It does not move, so
+    a slow decline is caught, and a fall stays flagged.
+    """
+    reference = F.first(F.when(F.col("trial") >= reference_trial, F.col("agreement")), True)
+    so_far = Window.partitionBy("known_detection").orderBy("trial")
+    has_fallen = F.zeroifnull(F.col("reference_agreement") - F.col("agreement")) > tolerance
+    compared = trials.withColumn("reference_agreement", reference.over(so_far))
+    return compared.withColumn("has_drifted", has_fallen)

@@ -85,6 +85,11 @@ def tag_rows(rows: DataFrame, tests: Mapping[str, Column], tag_as: str) -> DataF
     return rows.select(F.explode(tags).alias(tag_as), "*").where(F.isnotnull(tag_as))
 
 
+def keep_rows(rows: DataFrame, test: Column) -> DataFrame:
+    """A filter that stays where it is put, and so does not compute costly columns once per use."""
+    return tag_rows(rows, {"kept": test}, "_tag").drop("_tag")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name. Columns that a table lacks are null."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailwatch.functions.columns import switch
 from trailwatch.functions.matching import has_keyword, has_term
 from trailwatch.functions.signals import newest_first, worst_first
-from trailwatch.functions.times import Horizon, instant
+from trailwatch.functions.times import Horizon, as_utc, instant
 from trailwatch.operators.enrichment import CHANGE_CATEGORIES
-from trailwatch.operators.grouping import count_and_list, tag_rows, union_all
+from trailwatch.operators.grouping import count_and_list, keep_rows, tag_rows, union_all
 from trailwatch.operators.profiles import has_role, is_outside_scope, with_profile
 from trailwatch.policy import DEFAULT_POLICY, Policy
 
@@ -132,27 +133,51 @@ class Search:
             tests.append(F.col("statement").rlike(self.pattern))
         return reduce(and_, tests, F.lit(True))
 
+    def label_test(self) -> Column:
+        """The filter that needs the events to be enriched."""
+        if self.detections is None:
+            return F.lit(True)
+        return F.col("detection_name").isin(list(self.detections))
+
+    def is_ranked(self) -> bool:
+        """Whether the search has an order or a limit."""
+        return self.order is not None or self.limit is not None
+
+    def rank(self, found: DataFrame) -> DataFrame:
+        """The rows in the search's order and up to its limit."""
+        ordered = found.orderBy(*_ORDERS[self.order or "time"]()) if self.is_ranked() else found
+        return ordered if self.limit is None else ordered.limit(self.limit)
+
 
 def search_events(events: DataFrame, search: Search) -> DataFrame:
     """The events that the search finds, in its order and up to its limit."""
-    found = events.where(search.event_test())
-    if search.detections is not None:
-        found = found.where(F.col("detection_name").isin(list(search.detections)))
-    if search.order or search.limit is not None:
-        found = found.orderBy(*_ORDERS[search.order or "time"]())
-    return found if search.limit is None else found.limit(search.limit)
-
-
-def search_candidates(events: DataFrame, searches: Iterable[Search]) -> DataFrame:
-    """The events that pass the ``event_test`` of any of the searches."""
-    wanted = reduce(or_, (search.event_test() for search in searches))
-    # As a filter, this would sink into the host log's parser and parse once for every test.
-    return tag_rows(events, {"wanted": wanted}, "tag").drop("tag")
-
-
-def run_searches(events: DataFrame, searches: Mapping[str, Search]) -> DataFrame:
-    """The results of several searches, named in ``search_name``."""
-    return union_all(
-        search_events(events, search).select(F.lit(name).alias("search_name"), "*")
-        for name, search in searches.items()
-    )
+    return search.rank(events.where(search.event_test() & search.label_test()))
+
+
+def run_searches(
+    events_since: Callable[[datetime | None], DataFrame],
+    searches: Mapping[str, Search],
+    enrich: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The enriched results of several searches, named in ``search_name``. Nothing is written.
+
+    The searches without a ranking share one scan. A ranked search has its own, and if it needs no
+    labels it is cut to its limit before anything is enriched.
+    """
+    results = []
+    if plain := {name: search for name, search in searches.items() if not search.is_ranked()}:
+        starts = [search.after for search in plain.values()]
+        events = events_since(min(map(as_utc, starts)) if all(starts) else None)
+        found = tag_rows(events, {name: s.event_test() for name, s in plain.items()}, "search_name")
+        has_label = switch("search_name", {name: s.label_test() for name, s in plain.items()})
+        results.append(enrich(found).where(has_label))
+    for name, search in searches.items():
+        if not search.is_ranked():
+            continue
+        found = keep_rows(events_since(search.after), search.event_test())
+        if search.limit is not None and search.detections is None and search.order != "score":
+            found = search.rank(found)
+        # Tagging after the cut keeps the flags from sinking below it and undoing the top-k.
+        named = tag_rows(found, {name: F.lit(True)}, "search_name")
+        results.append(search.rank(enrich(named).where(search.label_test())))
+    return union_all(results)

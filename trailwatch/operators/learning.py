@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from trailwatch.functions.columns import first_match
 from trailwatch.functions.signals import NO_DETECTION, is_failed_login, says, touches
 from trailwatch.functions.times import HOUR, bucket_start
-from trailwatch.operators.enrichment import flag_content, flag_profile
+from trailwatch.operators.enrichment import flag_content, flag_outside_role
 from trailwatch.operators.joins import lookup
+from trailwatch.operators.profiles import with_profile
 from trailwatch.operators.rules import OUTSIDE_WORKING_HOURS
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources.scratch import materialize
@@ -37,15 +38,16 @@ def event_features(
     label = F.col("detection_name") if "detection_name" in events.columns else F.lit("")
     is_anomaly = first_match([(label == NO_DETECTION, False), (label != "", True)])
     signals = (test.eqNullSafe(True).alias(name) for name, test in _signals(policy).items())
+    flagged = flag_content(events.withColumn("is_anomaly", is_anomaly), policy)
     records = materialize(
-        flag_profile(flag_content(events.withColumn("is_anomaly", is_anomaly), policy), profiles)
+        flag_outside_role(with_profile(flagged, profiles))
         .select(*_EVENT_COLUMNS, bucket_start(HOUR).alias("hour"), *signals)
         .distinct()
     )
     keys = ["user_name", "hour"]
     busy_hours = records.groupBy(*keys).count().where(F.col("count") >= min(_BUSY_LEVELS))
     pace = {f"{n}_events_in_hour": F.zeroifnull("count") >= n for n in _BUSY_LEVELS}
-    return lookup(records, busy_hours, keys, salts=4).withColumns(pace).drop("hour", "count")
+    return lookup(records, busy_hours, keys).withColumns(pace).drop("hour", "count")
 
 
 def train_weights(features: DataFrame) -> DataFrame:

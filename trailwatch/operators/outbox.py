@@ -17,7 +17,8 @@ MESSAGE_COLUMNS = (*ALERT_COLUMNS, "address", "route_id", "receiver_name")
 
 _STORED = """
     rule_name string, severity int, user_name string, window_start timestamp, window_end timestamp,
-    hits bigint, address string, route_id bigint, receiver_name string, alert_date date
+    hits bigint, address string, route_id bigint, receiver_name string, earlier_hits bigint,
+    alert_date date
 """
 
 
@@ -55,14 +56,21 @@ class Outbox:
         self.table = StoredTable(spark, path, "alert_date")
         self.table.create(StructType.fromDDL(_STORED))
 
-    def deliver(self, alerts: DataFrame, routes: DataFrame) -> None:
-        """Add the messages that the outbox lacks. Only the days of these alerts are looked at."""
+    def deliver(self, alerts: DataFrame, routes: DataFrame, follow_ups: bool = False) -> None:
+        """Add the messages that the outbox lacks. Only the days of these alerts are looked at.
+
+        With ``follow_ups``, an alert that has more hits than its last message told gets another.
+        """
         day = utc_date("window_start")
         messages = route_alerts(alerts, routes).withColumn("alert_date", day)
         with cached(messages):
             earlier = self.table.read(self.table.partitions_in(messages))
-            self.table.append(messages.join(earlier, list(MESSAGE_KEY), "left_anti"))
+            told = earlier.groupBy(*MESSAGE_KEY).agg(F.max("hits").alias("earlier_hits"))
+            before = F.col("earlier_hits")
+            is_news = before < F.col("hits") if follow_ups else before == 0
+            known = messages.join(told, list(MESSAGE_KEY), "left").fillna(0, "earlier_hits")
+            self.table.append(known.where(is_news))
 
-    def read(self) -> DataFrame:
-        """All messages."""
-        return self.table.read().select(*MESSAGE_COLUMNS)
+    def read(self, follow_ups: bool = False) -> DataFrame:
+        """All messages; with ``follow_ups`` also the ``earlier_hits`` that each supersedes."""
+        return self.table.read().select(*MESSAGE_COLUMNS, *["earlier_hits"] * follow_ups)

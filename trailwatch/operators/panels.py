@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from trailwatch.functions.columns import ColumnOrName, column, switch
 from trailwatch.functions.matching import has_term
 from trailwatch.functions.signals import is_anomaly, is_break_glass, mentions
 from trailwatch.functions.times import MINUTE, bucket_start, utc_date, utc_day_of_week, utc_hour
-from trailwatch.operators.grouping import tag_rows, top_per_group
+from trailwatch.operators.grouping import tag_rows, union_all
 from trailwatch.operators.profiles import user_class, with_profile
 from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.sources.scratch import materialize
 
 # The detections that count as high-risk, and those that have a tile in the workbook.
 SEVERE_DETECTIONS = (
@@ -32,16 +34,24 @@ TILED_DETECTIONS = (*SEVERE_DETECTIONS, "Query volume anomaly", "Out-of-role dat
 
 @dataclass(frozen=True)
 class Panel:
-    """Counts the events that pass ``where`` per ``by``; with ``top``, only the largest groups."""
+    """Counts the events that pass ``where`` per ``by``; with ``top``, only the largest groups.
+
+    In ``count_panels``, a panel by user can keep 'only' the privileged users, or have it 'shown'.
+    """
 
     by: Mapping[str, ColumnOrName]
     where: Column | bool = True
     top: int | None = None
+    privilege: Literal["only", "shown"] | None = None
 
     def count(self, events: DataFrame) -> DataFrame:
         """This panel alone: its grouping columns and ``events``."""
         keys = [column(value).alias(name) for name, value in self.by.items()]
         counts = events.where(F.lit(self.where)).groupBy(*keys).agg(F.count("*").alias("events"))
+        return self.cut(counts)
+
+    def cut(self, counts: DataFrame) -> DataFrame:
+        """The groups that the panel shows."""
         return counts.orderBy(F.desc("events"), *self.by).limit(self.top) if self.top else counts
 
 
@@ -51,28 +61,30 @@ def timeline(bucket: timedelta, where: Column | bool = True) -> Panel:
 
 
 def dashboard_panels() -> dict[str, Panel]:
-    """The dashboard's panels. They read flags, ``risk_category`` and ``is_privileged_user``."""
+    """The dashboard's panels. They read the flags of the content and ``risk_category``."""
     user = {"user_name": "user_name"}
     target = {"object_name": "object_name"}
     quarter_hours = timeline(15 * MINUTE)
-    privileged = F.col("is_privileged_user")
     failed_login = (F.col("risk_category") == "Authentication") & mentions(["FAILED"])
     return {
         "timeline": quarter_hours,
         "sources": Panel({"source_type": "source_type"}),
         "top_users": Panel(user, F.col("user_name") != "", top=20),
-        "top_privileged": Panel(user, privileged, top=10),
+        "top_privileged": Panel(user, top=10, privilege="only"),
         "top_objects": Panel(target, F.col("object_name") != "", top=20),
         "sensitive_access": Panel(user | target, F.col("is_sensitive_object")),
         "failed_logins": Panel(user | {"bucket_start": bucket_start(5 * MINUTE)}, failed_login),
-        "after_hours": Panel(user | {"is_privileged_user": privileged}, F.col("is_after_hours")),
+        "after_hours": Panel(user, F.col("is_after_hours"), privilege="shown"),
         "heatmap": Panel({"day_of_week": utc_day_of_week(), "hour_of_day": utc_hour()}),
-        "privileged_timeline": Panel(user | quarter_hours.by, privileged),
+        "privileged_timeline": Panel(user | quarter_hours.by, privilege="only"),
     }
 
 
-def count_panels(events: DataFrame, panels: Mapping[str, Panel]) -> DataFrame:
-    """All panels as one table. The grouping columns that a panel does not use are null."""
+def count_panels(events: DataFrame, panels: Mapping[str, Panel], profiles: DataFrame) -> DataFrame:
+    """All groups of all panels as one table. The columns that a panel does not use are null.
+
+    Events are counted first, so only counts are shuffled, and only counts meet the profiles.
+    """
     keys = list(dict.fromkeys(key for panel in panels.values() for key in panel.by))
 
     def key_value(key: str) -> Column:
@@ -84,14 +96,22 @@ def count_panels(events: DataFrame, panels: Mapping[str, Panel]) -> DataFrame:
         .groupBy("panel", *map(key_value, keys))
         .agg(F.count("*").alias("events"))
     )
-    limits = {name: panel.top for name, panel in panels.items() if panel.top}
-    if not limits:
-        return counts
-    # Outside the ranked panels every row is a group of its own, and so comes first in it.
-    own_group = F.when(~F.col("panel").isin(*limits), F.struct(*keys))
-    order = [F.desc("events"), *keys]
-    ranked = top_per_group(counts, ["panel", own_group], order, max(limits.values()))
-    return ranked.where(F.col("rank") <= switch("panel", limits, otherwise=1)).drop("rank")
+    privilege = switch("panel", {name: panel.privilege for name, panel in panels.items()})
+    is_privileged = F.col("is_privileged_user")
+    shown = F.when(privilege == "shown", is_privileged).alias("is_privileged_user")
+    return (
+        with_profile(counts, profiles)
+        .where(is_privileged | ~privilege.eqNullSafe("only"))
+        .select(*counts.columns, shown)
+    )
+
+
+def cut_panels(counts: DataFrame, panels: Mapping[str, Panel]) -> DataFrame:
+    """The groups of ``count_panels`` that are shown. Only the panels with a top are ranked."""
+    counts, panel = materialize(counts), F.col("panel")
+    ranked = [name for name in panels if panels[name].top]
+    tops = (panels[name].cut(counts.where(panel == name)) for name in ranked)
+    return union_all([counts.where(~panel.isin(ranked)), *tops])
 
 
 def history_with_live(history: DataFrame, live: DataFrame | None) -> DataFrame:

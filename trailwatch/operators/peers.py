@@ -14,8 +14,8 @@ from trailwatch.sources.scratch import materialize
 
 MAIN_SCHEMAS = ("core", "payments", "risk", "hr", "vault")
 
-_MAX_PASSES = 20
-_MIN_GAIN = 0.01
+MAX_PASSES = 20
+MIN_GAIN = 0.01
 
 
 def peer_comparison(flagged: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -69,10 +69,13 @@ def learned_peer_groups(
     schemas: Sequence[str] = MAIN_SCHEMAS,
     groups: int = 8,
     min_events: int = 20,
+    max_passes: int = MAX_PASSES,
+    min_gain: float = MIN_GAIN,
 ) -> DataFrame:
     """Group active users by how their events are shared among schemas, with k-means.
 
-    ``distance`` is how far a user is from the mean of the group.
+    ``distance`` is how far a user is from the mean of the group. It stops after ``max_passes``, or
+    when a pass lowers the sum of squared distances by less than the share ``min_gain``.
     """
     schema = F.lower("schema_name")
     tests = {f"share_{name}": schema == name for name in schemas}
@@ -84,7 +87,8 @@ def learned_peer_groups(
         .agg(F.count("*").alias("events"), shares.alias("shares"))
         .where(F.col("events") >= min_events)
     )
-    return with_profile(_k_means(users, len(tests), groups), profiles).select(
+    grouped = _k_means(users, len(tests), groups, max_passes, min_gain)
+    return with_profile(grouped, profiles).select(
         "user_name",
         "role_name",
         "events",
@@ -94,7 +98,9 @@ def learned_peer_groups(
     )
 
 
-def _k_means(users: DataFrame, dimensions: int, groups: int) -> DataFrame:
+def _k_means(
+    users: DataFrame, dimensions: int, groups: int, max_passes: int, min_gain: float
+) -> DataFrame:
     """Lloyd's algorithm, one aggregation per pass; only the groups' centres leave the cluster.
 
     The first centres are the unit vectors, which group users by their largest share. No pass makes
@@ -104,11 +110,11 @@ def _k_means(users: DataFrame, dimensions: int, groups: int) -> DataFrame:
         raise ValueError(f"at least {dimensions} groups are needed, one for each share")
     centres = [[float(i == j) for j in range(dimensions)] for i in range(dimensions)]
     cost = float("inf")
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         assigned = _assign(users, centres)
         clusters = _summarise(assigned, dimensions)
         earlier_cost, cost = cost, sum(cluster.cost for cluster in clusters)
-        if cost == 0 or cost > earlier_cost * (1 - _MIN_GAIN):
+        if cost == 0 or cost > earlier_cost * (1 - min_gain):
             break
         centres = [cluster.mean for cluster in clusters]
         loosest = sorted(clusters, key=lambda cluster: cluster.cost, reverse=True)

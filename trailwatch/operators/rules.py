@@ -26,6 +26,7 @@ from trailwatch.operators.findings import (
     Detector,
 )
 from trailwatch.operators.grouping import tag_rows
+from trailwatch.operators.joins import can_broadcast, sieve
 from trailwatch.operators.profiles import has_role, is_outside_scope, with_profile
 from trailwatch.policy import DEFAULT_POLICY, Policy
 
@@ -86,18 +87,46 @@ def row_findings(
     detectors: Sequence[RowDetector],
     profiles: DataFrame | None = None,
     policy: Policy = DEFAULT_POLICY,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One finding per event and detector that it sets off, named in ``detector``."""
+    """One finding per event and detector that it sets off, named in ``detector``.
+
+    ``keep`` passes further columns of the event on.
+    """
+    if OUTSIDE_WORKING_HOURS in detectors and "may_be_off_duty" not in events.columns:
+        events = mark_off_duty(events, profiles, events)
     hits = match_rules(events, {each.name: each.rule for each in detectors}, profiles, policy)
     details = {name: value for each in detectors for name, value in each.details().items()}
     verdict = switch("rule_name", {each.name: each.verdict() for each in detectors})
     return (
         hits.withColumns(details)
         .withColumns({"detector": F.col("rule_name"), "verdict": verdict})
-        .select("detector", *SUBJECT_COLUMNS, *details, "verdict.*")
+        .select("detector", *SUBJECT_COLUMNS, *keep, *details, "verdict.*")
     )
 
 
+def is_off_duty() -> Column:
+    """Whether the event is outside the profile's hours. A start after the end is a night shift."""
+    too_early, too_late = utc_hour() < F.col("start_hour"), utc_hour() >= F.col("end_hour")
+    works_nights = F.col("start_hour") > F.col("end_hour")
+    return F.when(works_nights, too_early & too_late).otherwise(too_early | too_late)
+
+
+def mark_off_duty(events: DataFrame, profiles: DataFrame, activity: DataFrame) -> DataFrame:
+    """Add ``may_be_off_duty``, true for all off-duty events and few others, without a shuffle.
+
+    If the profiles cannot be broadcast, they meet only the hours in which each user was active.
+    ``activity`` gives those, as rows of ``user_name`` and ``event_time``.
+    """
+    if can_broadcast(profiles):
+        mark = is_off_duty().alias("may_be_off_duty")
+        return with_profile(events, profiles).select(*events.columns, mark)
+    user_and_hour = [F.col("user_name"), utc_hour().alias("hour")]
+    hours = activity.groupBy(*user_and_hour).agg(F.min("event_time").alias("event_time"))
+    off_duty = with_profile(hours, profiles).where(is_off_duty())
+    return sieve(events, off_duty, user_and_hour, "may_be_off_duty")
+
+
 def is_administrator(policy: Policy) -> Column:
     """Whether the user is privileged, and not an emergency account."""
     return F.col("is_privileged_user") & ~is_break_glass(policy)
@@ -197,10 +226,7 @@ SCHEMA_TAMPERING = RowDetector(
 OUTSIDE_WORKING_HOURS = RowDetector(
     name="outside_working_hours",
     layer=BEHAVIOUR_LAYER,
-    rule=Rule(
-        lambda _: F.lit(True),
-        lambda _: (utc_hour() < F.col("start_hour")) | (utc_hour() >= F.col("end_hour")),
-    ),
+    rule=Rule(lambda _: F.col("may_be_off_duty"), lambda _: is_off_duty()),
     details=lambda: {
         "hour_of_day": utc_hour(),
         "start_hour": F.col("start_hour"),

@@ -43,9 +43,15 @@ QUERY_VOLUME_ANOMALY = Detector(
 )
 
 
-def count_series(events: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
-    """For each key with events on the grid, ``counts``: one number per slot, zeros included."""
-    slots = events.where(grid.covers()).groupBy(*by, grid.slot().alias("slot")).count()
+def count_series(
+    events: DataFrame, by: Sequence[str], grid: Grid, weight: str | None = None
+) -> DataFrame:
+    """For each key with events on the grid, ``counts``: one number per slot, zeros included.
+
+    If the rows are counts themselves, ``weight`` names the column that holds them.
+    """
+    count = (F.sum(weight) if weight else F.count("*")).alias("count")
+    slots = events.where(grid.covers()).groupBy(*by, grid.slot().alias("slot")).agg(count)
     if by:
         # Series are few bytes but much arithmetic, so they must not be coalesced by size.
         slots = slots.repartition(events.sparkSession.sparkContext.defaultParallelism, *by)
@@ -163,10 +169,15 @@ def query_volume_anomaly(
     span: timedelta = DAY,
     floor: int = 20,
     threshold: float = THRESHOLD,
+    counted_in: str | None = None,
 ) -> DataFrame:
-    """Slots in which a user ran more than ``floor`` queries, and far more than their baseline."""
+    """Slots in which a user ran more than ``floor`` queries, and far more than their baseline.
+
+    With ``counted_in``, the rows are not events but buckets, whose queries that column counts.
+    """
     grid = Grid.ending(as_of, step, span)
-    series = count_series(events.where(is_query(policy)), ["user_name"], grid)
+    queries = events if counted_in else events.where(is_query(policy))
+    series = count_series(queries, ["user_name"], grid, counted_in)
     busy = series.where(F.array_max("counts") > floor)
     summary = fill_in("{count} queries where {usual} were expected", usual=F.round("baseline", 1))
     return (

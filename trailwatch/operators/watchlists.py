@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailwatch.functions.matching import first_word, term_pattern, words
-from trailwatch.functions.signals import is_after_hours, touches
+from trailwatch.functions.matching import longest_word, term_pattern, words
+from trailwatch.functions.signals import is_after_hours
 from trailwatch.operators.findings import BEHAVIOUR_LAYER, SUBJECT_COLUMNS, Detector
-from trailwatch.operators.joins import lookup, short_table
+from trailwatch.operators.grouping import keep_rows
+from trailwatch.operators.joins import lookup
 from trailwatch.operators.profiles import with_profile
 from trailwatch.policy import DEFAULT_POLICY, Policy
 
+_WORD_SLOTS = 1 << 18
+
 CROSS_DOMAIN_ACCESS = Detector(
     name="cross_domain_access",
     layer=BEHAVIOUR_LAYER,
@@ -25,23 +28,32 @@ CROSS_DOMAIN_ACCESS = Detector(
 )
 
 
-def may_touch(table: DataFrame, term: str, also: Sequence[str] = ()) -> Column:
-    """A quick test that every event with one of the table's terms, or of ``also``, passes.
+def may_touch(table: DataFrame, term: str) -> Column:
+    """A quick test that every event with one of the table's terms passes, and few others do.
 
-    It spares a join most events. If the table is too long for one pattern, all events pass.
+    It spares a join most events. The longest word of each term is hashed into a fixed number of
+    slots, and an event's words are looked up among those: the same work for a table of any length.
     """
-    terms = short_table(table.select(term))
-    return F.lit(True) if terms is None else touches([*also, *(text for (text,) in terms)])
 
+    def slot(word: Column) -> Column:
+        return F.pmod(F.hash(F.lower(word)), _WORD_SLOTS)
+
+    taken = _searchable(table, term).select(slot(F.col("word"))).distinct().collect()
+    # With a space at its end, every text has the empty word, which stands for terms without one.
+    event_words = F.split(F.concat(_searched_text(), F.lit(" ")), r"\P{Alnum}+")
+    return F.exists(event_words, lambda word: slot(word).isin([number for (number,) in taken]))
 
-def cross_domain_access(events: DataFrame, profiles: DataFrame, forbidden: DataFrame) -> DataFrame:
+
+def cross_domain_access(
+    events: DataFrame, profiles: DataFrame, forbidden: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """One finding per event and row of ``forbidden`` that bars the user's role from its term."""
     terms = _searchable(forbidden, "forbidden_term", "role_name", "term_id", "label")
-    candidates = events.where(may_touch(forbidden, "forbidden_term"))
+    candidates = keep_rows(events, may_touch(forbidden, "forbidden_term"))
     return (
         lookup(with_profile(candidates, profiles), terms, ["role_name"], "inner")
         .where(F.lower(_searched_text()).contains(F.col("word")) & _has_pattern())
-        .select(*SUBJECT_COLUMNS, "term_id", "label")
+        .select(*SUBJECT_COLUMNS, *keep, "term_id", "label")
         .transform(CROSS_DOMAIN_ACCESS.report)
     )
 
@@ -53,7 +65,7 @@ def catalog_exposure(
 
     Events meet catalogue rows through a shared word, so a longer catalogue adds no work per event.
     """
-    candidates = events.where(may_touch(catalog, "object_name"))
+    candidates = keep_rows(events, may_touch(catalog, "object_name"))
     event_words = candidates.withColumn("word", F.explode(words(_searched_text())))
     per_user = (
         lookup(event_words, _searchable(catalog, "object_name", "catalog_id"), ["word"], "inner")
@@ -88,7 +100,7 @@ def catalog_exposure(
 
 def _searchable(table: DataFrame, term: str, *keep: str) -> DataFrame:
     return table.where(F.col(term) != "").select(
-        *keep, first_word(term).alias("word"), term_pattern(F.array(term)).alias("pattern")
+        *keep, longest_word(term).alias("word"), term_pattern(F.array(term)).alias("pattern")
     )
 
 

@@ -1,4 +1,7 @@
-"""Jobs that replay the alert rules over the structured feed, and follow up on the alerts."""
+"""Jobs that replay the alert rules over the structured feed, and follow up on the alerts.
+
+With ``all_feeds``, a job also covers the host log and the history.
+"""
 
 from __future__ import annotations
 
@@ -10,47 +13,84 @@ from pyspark.sql import DataFrame, SparkSession
 from trailwatch.functions.times import DAY, stretches
 from trailwatch.operators import alerts
 from trailwatch.operators.alerts import ALERT_RULES, DEFAULT_SCHEDULE, AlertRule, Schedule
+from trailwatch.operators.grouping import union_all
 from trailwatch.operators.outbox import Outbox
-from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs
+from trailwatch.plans.inputs import DEFAULT_AS_OF, Data, Inputs
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources import feeds, schemas
+from trailwatch.sources.host_log import host_log_events
 from trailwatch.sources.scratch import output_folder
 from trailwatch.sources.store import StoredTable
+from trailwatch.streaming.alerts import AlertStream
 
 
 def scheduled_alerts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     out: str | None = None,
     rules: Sequence[AlertRule] = ALERT_RULES,
     every: timedelta = DEFAULT_SCHEDULE.every,
     lookback: timedelta = DEFAULT_SCHEDULE.lookback,
     policy: Policy = DEFAULT_POLICY,
+    all_feeds: bool = False,
 ) -> DataFrame:
     """Replay the alert schedule over the whole feed into an alert table, which it replaces."""
     inputs = Inputs(spark, data_dir)
-    schedule = Schedule(every, lookback)
-    fired = alerts.evaluate_alerts(inputs.structured, inputs.profiles, rules, schedule, policy)
+    events, schedule = inputs.watched(all_feeds), Schedule(every, lookback)
+    fired = alerts.evaluate_alerts(events, inputs.profiles, rules, schedule, policy)
     table = StoredTable(spark, output_folder(spark, out, "alerts"))
     table.replace(fired)
     return table.read()
 
 
+def estate_alerts(
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    out: str | None = None,
+    rules: Sequence[AlertRule] = ALERT_RULES,
+    every: timedelta = DEFAULT_SCHEDULE.every,
+    lookback: timedelta = DEFAULT_SCHEDULE.lookback,
+    policy: Policy = DEFAULT_POLICY,
+    stream: bool = False,
+    poll: timedelta | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Run the alert rules over all feeds together, and say which feeds are behind each alert.
+
+    A replay replaces the alert table. With ``stream``, the job reads the feeds as streams, resumes
+    where it stopped and ends in the same rows; with ``poll`` it then keeps looking for new files.
+    """
+    inputs, schedule = Inputs(spark, data_dir), Schedule(every, lookback)
+    folder = output_folder(spark, out, "estate_alerts")
+    if stream:
+        live = AlertStream(spark, folder, inputs.profiles, rules, schedule, policy)
+        live.start(inputs.live(True, files_per_batch), poll).awaitTermination()
+        return live.read()
+    partials = alerts.tally_by_source(inputs.events, inputs.profiles, rules, schedule, policy)
+    table = StoredTable(spark, folder)
+    table.replace(alerts.fire_across_sources(partials))
+    return table.read()
+
+
 def alert_outbox(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     out: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
+    all_feeds: bool = False,
 ) -> DataFrame:
     """Give every receiver of every fired alert one message in the outbox, and return the outbox.
 
     The last day's alerts are handed over first, so that they do not wait for the backlog.
     """
     folder = output_folder(spark, out, "outbox")
-    fired = scheduled_alerts(spark, data_dir, out=f"{folder}/alerts", policy=policy)
+    fired = scheduled_alerts(
+        spark, data_dir, out=f"{folder}/alerts", policy=policy, all_feeds=all_feeds
+    )
     routes = Inputs(spark, data_dir).read(schemas.ALERT_ROUTES)
     outbox = Outbox(spark, f"{folder}/messages")
     for delivery in reversed(stretches([as_of - DAY], "window_start")):
@@ -59,20 +99,21 @@ def alert_outbox(
 
 
 def alert_cases(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Fold each user's overlapping alerts into cases, so that one incident is one item of work."""
     inputs = Inputs(spark, data_dir)
-    fired = alerts.evaluate_alerts(inputs.structured, inputs.profiles, policy=policy)
+    fired = alerts.evaluate_alerts(inputs.watched(all_feeds), inputs.profiles, policy=policy)
     return alerts.alert_cases(fired)
 
 
 def alert_row_hits(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Show the events behind the five rules that alert on a single event."""
     inputs = Inputs(spark, data_dir)
-    return alerts.rule_matches(inputs.structured, inputs.profiles, alerts.ROW_RULES, policy).select(
+    events = inputs.watched(all_feeds)
+    return alerts.rule_matches(events, inputs.profiles, alerts.ROW_RULES, policy).select(
         "rule_name",
         "severity",
         "record_id",
@@ -86,23 +127,29 @@ def alert_row_hits(
 
 
 def alert_burst_hits(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Show the bursts behind the two rules that count: failed logins and query volume."""
-    return alerts.burst_hits(Inputs(spark, data_dir).structured, policy=policy)
+    return alerts.burst_hits(Inputs(spark, data_dir).watched(all_feeds), policy=policy)
 
 
 def alerts_missed_by_delay(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
-    """Find the hits that scheduled alerting misses because their rows arrive too late."""
-    inputs = Inputs(spark, data_dir)
-    events = feeds.structured_events(inputs.read(schemas.DB_AUDIT_LOG), keep=["received_at"])
+    """Find the hits that scheduled alerting misses because their rows arrive too late.
+
+    The history has no times of receipt, so here ``all_feeds`` adds only the host log.
+    """
+    inputs, keep = Inputs(spark, data_dir), ["received_at"]
+    events = feeds.structured_events(inputs.read(schemas.DB_AUDIT_LOG), keep)
+    if all_feeds:
+        host_log = inputs.table(schemas.HOST_EVENT_LOG).read_or_empty()
+        events = union_all([events, host_log_events(host_log, inputs.action_codes, keep)])
     return alerts.missed_by_delay(events, inputs.profiles, policy=policy)
 
 
 def alerts_missed_by_bucketing(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Find the bursts that the counting rules miss because a bucket boundary splits them."""
-    return alerts.missed_by_bucketing(Inputs(spark, data_dir).structured, policy=policy)
+    return alerts.missed_by_bucketing(Inputs(spark, data_dir).watched(all_feeds), policy=policy)

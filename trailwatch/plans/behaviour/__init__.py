@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailwatch.functions.times import DAY, HOUR, WEEK, as_utc, since, within
 from trailwatch.operators import baselines, learning, peers, series, tuning
 from trailwatch.operators.enrichment import flag_content
-from trailwatch.plans.inputs import DEFAULT_AS_OF, REPORTING_PERIOD, Inputs
+from trailwatch.plans.inputs import DEFAULT_AS_OF, REPORTING_PERIOD, Data, Inputs
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources.scratch import output_folder
 from trailwatch.sources.store import StoredTable
@@ -17,7 +17,7 @@ from trailwatch.sources.store import StoredTable
 
 def user_volume_periods(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     span: timedelta = 90 * DAY,
@@ -30,7 +30,7 @@ def user_volume_periods(
 
 def user_daily_baseline(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     span: timedelta = 90 * DAY,
@@ -45,7 +45,7 @@ def user_daily_baseline(
 
 def daily_volume_baseline(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     span: timedelta = REPORTING_PERIOD,
@@ -59,7 +59,7 @@ def daily_volume_baseline(
 
 def peer_comparison(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
@@ -70,15 +70,27 @@ def peer_comparison(
     return peers.peer_comparison(last_week, inputs.profiles)
 
 
-def learned_peer_groups(spark: SparkSession, data_dir: str, *, groups: int = 8) -> DataFrame:
-    """Group users by the schemas that they really work in, to show who is unlike their role."""
+def learned_peer_groups(
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    groups: int = 8,
+    max_passes: int = peers.MAX_PASSES,
+    min_gain: float = peers.MIN_GAIN,
+) -> DataFrame:
+    """Group users by the schemas that they really work in, to show who is unlike their role.
+
+    The grouping stops after ``max_passes``, or when a pass gains less than the share ``min_gain``.
+    """
     inputs = Inputs(spark, data_dir)
-    return peers.learned_peer_groups(inputs.structured, inputs.profiles, groups=groups)
+    return peers.learned_peer_groups(
+        inputs.structured, inputs.profiles, groups=groups, max_passes=max_passes, min_gain=min_gain
+    )
 
 
 def learned_anomaly_score(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     out: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
@@ -102,7 +114,7 @@ def learned_anomaly_score(
 
 def stored_label_drift(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
@@ -115,7 +127,7 @@ def stored_label_drift(
 
 def first_access_backtest(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
@@ -125,13 +137,13 @@ def first_access_backtest(
 
 
 def role_volume_thresholds(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Estimate each role's usual five-minute query volume, for tuning the volume alert."""
     inputs = Inputs(spark, data_dir)
     return tuning.role_volume_thresholds(inputs.structured, inputs.profiles, policy)
 
 
-def approx_object_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_object_audience(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Estimate how many users and addresses touch each object, by week and overall."""
     return tuning.approx_object_audience(Inputs(spark, data_dir).events)

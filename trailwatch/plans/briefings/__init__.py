@@ -1,31 +1,40 @@
-"""Jobs that collect evidence and have a language model explain it. See ``trailwatch.models``."""
+"""Jobs that collect evidence and have a language model explain it. See ``trailwatch.models``.
+
+``mask`` hides the values and comments in statements before they are packed for a model. A job that
+is run again with the same ``out`` and model asks only what has no stored answer yet; a new
+``model_name`` makes it ask everything afresh.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailwatch.functions.masking import masked
 from trailwatch.functions.signals import worst_first
 from trailwatch.functions.times import DAY, as_utc
-from trailwatch.models import Model, template_stand_in, unreliable_stand_in
+from trailwatch.models import TIME_LIMIT, Model, template_stand_in, unreliable_stand_in
 from trailwatch.operators import evidence, explanations
-from trailwatch.operators.grouping import mark_first
-from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs
+from trailwatch.operators.answers import AnswerLog
+from trailwatch.operators.grading import grade_replies
+from trailwatch.operators.grouping import mark_first, top_per_group
+from trailwatch.plans.inputs import DEFAULT_AS_OF, Data, Inputs
 from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.sources import schemas
 from trailwatch.sources.markdown import save_report
 from trailwatch.sources.scratch import output_folder
-from trailwatch.sources.store import StoredTable
+from trailwatch.sources.store import Batch, StoredTable
 
 logger = logging.getLogger(__name__)
 
 
 def scored_evidence(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
@@ -36,7 +45,7 @@ def scored_evidence(
 
 
 def privileged_summary(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: Data, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Sum up what each privileged user did in the last day."""
     inputs = Inputs.last(spark, data_dir, DAY, as_of)
@@ -45,7 +54,7 @@ def privileged_summary(
 
 def sensitive_evidence(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
@@ -58,7 +67,7 @@ def sensitive_evidence(
 
 def user_evidence(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     users: Sequence[str] | None = None,
@@ -71,35 +80,41 @@ def user_evidence(
 
 def evidence_bundles(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
     max_chars: int = evidence.MAX_BUNDLE_CHARS,
+    mask: bool = False,
 ) -> DataFrame:
     """Pack each user's strongest evidence into one JSON array that fits a model request."""
-    candidates = _candidates(spark, data_dir, as_of, policy)
+    candidates = _candidates(spark, data_dir, as_of, policy, mask)
     return evidence.evidence_bundles(candidates, ["user_name"], max_chars)
 
 
 def explain_batch(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     model: Model = unreliable_stand_in,
     out: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
     concurrency: int | None = None,
+    time_limit: timedelta = TIME_LIMIT,
+    model_name: str | None = None,
+    mask: bool = False,
 ) -> DataFrame:
     """Ask the model for all four kinds of text on every user's bundle, and store the exchange.
 
-    A failed call is tried once more; after that its error is kept in its row.
+    A call that fails or runs out of time is tried once more; then its error is kept in its row.
     """
-    bundles = evidence_bundles(spark, data_dir, as_of=as_of, policy=policy).withColumns(
+    bundles = evidence_bundles(spark, data_dir, as_of=as_of, policy=policy, mask=mask).withColumns(
         {"subject": F.col("user_name"), "kind": F.explode(F.lit(list(explanations.REPORT_KINDS)))}
     )
-    answers = _ask_and_store(bundles, model, output_folder(spark, out, "answers"), concurrency)
+    folder = output_folder(spark, out, "answers")
+    log = AnswerLog(f"{folder}/replies", model, model_name, concurrency, time_limit)
+    answers = _ask_and_store(bundles, log, folder)
     return answers.select(
         "user_name",
         "kind",
@@ -114,23 +129,25 @@ def explain_batch(
 
 def model_explanations(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     model: Model = template_stand_in,
     out: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
     concurrency: int | None = None,
+    time_limit: timedelta = TIME_LIMIT,
+    model_name: str | None = None,
 ) -> DataFrame:
     """Have the model explain the day's anomalies, cases and overall picture, citing the evidence.
 
     Literals are masked before statements leave the cluster. A text that cites nothing, or cites a
     record that it was not given, is withheld from ``explanation`` and only kept in ``out``.
     """
-    candidates = _candidates(spark, data_dir, as_of, policy)
-    masked = candidates.withColumn("statement", explanations.mask_literals())
+    candidates = _candidates(spark, data_dir, as_of, policy, mask=True)
     folder = output_folder(spark, out, "explanations")
-    answers = _ask_and_store(explanations.report_bundles(masked), model, folder, concurrency)
+    log = AnswerLog(f"{folder}/replies", model, model_name, concurrency, time_limit)
+    answers = _ask_and_store(explanations.report_bundles(candidates), log, folder)
     return explanations.check_citations(answers).select(
         "kind",
         "subject",
@@ -148,38 +165,56 @@ def model_explanations(
 
 def explanation_drift_check(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     model: Model = template_stand_in,
     out: str | None = None,
     policy: Policy = DEFAULT_POLICY,
     tolerance: float = 0.05,
     concurrency: int | None = None,
+    time_limit: timedelta = TIME_LIMIT,
+    model_name: str | None = None,
+    reference_trial: int = 1,
+    cases_per_detection: int | None = None,
 ) -> DataFrame:
     """Grade the model on the history's labelled anomalies, with the labels withheld.
 
     It reports, per detection, how often the model agrees with the analysts and how often it cites
-    records that do not exist. Drift is a fall in agreement since the last run stored in ``out``.
+    records that do not exist. Each completed run adds a numbered trial to the grades in ``out``,
+    and drift is a fall in agreement since ``reference_trial``. To pay for fewer calls, give
+    ``cases_per_detection``: every trial then asks about the same few anomalies.
     """
     folder = output_folder(spark, out, "drift_check")
-    cases = explanations.blind_cases(Inputs(spark, data_dir).labelled, policy)
-    answers = _ask_and_store(cases, model, f"{folder}/answers", concurrency)
-    grades = explanations.grade_diagnoses(answers)
     table = StoredTable(spark, f"{folder}/grades")
-    earlier = table.read() if table.exists() else None
-    table.replace(explanations.flag_drift(grades, earlier, tolerance))
-    return table.read()
+    trial = (table.last_number("trial") or 0) + 1
+    cases = explanations.blind_cases(Inputs(spark, data_dir).labelled, policy)
+    if cases_per_detection is not None:
+        by_lot = [F.xxhash64("subject"), "subject"]
+        cases = top_per_group(cases, ["known_detection"], by_lot, cases_per_detection).drop("rank")
+    log = AnswerLog(f"{folder}/replies/{trial}", model, model_name, concurrency, time_limit)
+    grades = explanations.grade_diagnoses(_ask_and_store(cases, log, f"{folder}/answers"))
+    table.append(grades.withColumn("trial", F.lit(trial)), Batch("trial", trial))
+    trials = explanations.flag_drift(table.read(), reference_trial, tolerance)
+    return trials.where(F.col("trial") == trial)
+
+
+def explanation_grades(spark: SparkSession, data_dir: Data) -> DataFrame:
+    """Check each recorded model reply against its anomaly: what it made up, and what it omitted."""
+    inputs = Inputs(spark, data_dir)
+    return grade_replies(inputs.read(schemas.MODEL_REPLIES), inputs.labelled)
 
 
 def risk_summary_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     model: Model | None = None,
     out: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     limit: int = 20,
     policy: Policy = DEFAULT_POLICY,
+    time_limit: timedelta = TIME_LIMIT,
+    mask: bool = False,
 ) -> DataFrame:
     """Collect the latest stored and live anomalies, and have the worst summed up in a report.
 
@@ -189,31 +224,36 @@ def risk_summary_run(
     inputs = Inputs.last(spark, data_dir, 2 * DAY, as_of)
     found = evidence.merged_evidence(inputs.labelled, inputs.structured, as_of, policy)
     marked = mark_first(found, [*worst_first(), "origin"], limit, "in_report")
-    if model is not None and (summary := _summarise(marked.where("in_report"), model)):
+    worst = _shown(marked.where("in_report"), mask)
+    if model is not None and (summary := _summarise(worst, model, time_limit)):
         heading = f"# Database risk summary as of {as_utc(as_of):%Y-%m-%d %H:%M} UTC"
         save_report(spark, output_folder(spark, out, "risk_summary"), f"{heading}\n\n{summary}\n")
     return marked
 
 
-def _candidates(spark: SparkSession, data_dir: str, as_of: datetime, policy: Policy) -> DataFrame:
+def _candidates(
+    spark: SparkSession, data_dir: Data, as_of: datetime, policy: Policy, mask: bool = False
+) -> DataFrame:
     inputs = Inputs.last(spark, data_dir, DAY, as_of)
-    return evidence.evidence_candidates(inputs.structured, inputs.profiles, as_of, policy)
+    found = evidence.evidence_candidates(inputs.structured, inputs.profiles, as_of, policy)
+    return _shown(found, mask)
 
 
-def _ask_and_store(
-    bundles: DataFrame, model: Model, path: str, concurrency: int | None
-) -> DataFrame:
+def _shown(found: DataFrame, mask: bool) -> DataFrame:
+    return found.withColumn("statement", masked()) if mask else found
+
+
+def _ask_and_store(bundles: DataFrame, log: AnswerLog, path: str) -> DataFrame:
     table = StoredTable(bundles.sparkSession, path)
-    prompts = explanations.explanation_prompts(bundles)
-    table.replace(explanations.call_model(prompts, model, concurrency))
+    table.replace(log.answer(explanations.explanation_prompts(bundles)))
     return table.read()
 
 
-def _summarise(worst: DataFrame, model: Model) -> str | None:
+def _summarise(worst: DataFrame, model: Model, time_limit: timedelta) -> str | None:
     topic = {"kind": F.lit("daily_summary"), "subject": F.lit(explanations.WHOLE_ESTATE)}
     bundle = evidence.evidence_bundles(worst.withColumns(topic), list(topic))
     prompt = explanations.explanation_prompts(bundle)
-    reply = explanations.call_model(prompt, model, concurrency=1).first()
+    reply = explanations.call_model(prompt, model, concurrency=1, time_limit=time_limit).first()
     if reply and reply.error_text:
         logger.warning("The model failed, so the earlier report stands: %s", reply.error_text)
     return reply.answer if reply else None

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailwatch.functions.times import DAY
 from trailwatch.operators import identity
-from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs
+from trailwatch.plans.inputs import DEFAULT_AS_OF, Data, Inputs
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources import schemas
 
 
 def identity_context(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
@@ -28,7 +28,7 @@ def identity_context(
 
 
 def identity_priority_ranking(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, limit: int = 50
+    spark: SparkSession, data_dir: Data, *, as_of: datetime = DEFAULT_AS_OF, limit: int = 50
 ) -> DataFrame:
     """Rank the users to whom the identity service gave the highest priority in the last week."""
     activity = Inputs(spark, data_dir).table(schemas.IDENTITY_ACTIVITY).read_or_empty()
@@ -36,7 +36,7 @@ def identity_priority_ranking(
 
 
 def external_alert_feed(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: Data, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """List the last week's named alerts from other security tools."""
     alerts = Inputs(spark, data_dir).table(schemas.SECURITY_ALERTS).read_or_empty()
@@ -45,7 +45,7 @@ def external_alert_feed(
 
 def external_alert_correlation(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,

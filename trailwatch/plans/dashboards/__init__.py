@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from trailwatch.functions.times import MINUTE
 from trailwatch.operators import panels, reports, watchlists
 from trailwatch.operators.enrichment import classify_risk, flag_content
-from trailwatch.operators.profiles import with_profile
 from trailwatch.operators.reports import Selection
-from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs, period_start
+from trailwatch.plans.inputs import DEFAULT_AS_OF, Data, Inputs, period_start
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources import schemas
 from trailwatch.sources.scratch import output_folder
@@ -30,13 +29,13 @@ SERIOUS_IN_CORE_BANKING = Selection(
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, out: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Refresh the dashboard's ten count panels, each stored in a partition of its own."""
     inputs = Inputs(spark, data_dir)
     classified = classify_risk(flag_content(inputs.events, policy), policy)
-    profiled = with_profile(classified, inputs.profiles)
-    counts = panels.count_panels(profiled, panels.dashboard_panels()).select(
+    page = panels.dashboard_panels()
+    counts = panels.cut_panels(panels.count_panels(classified, page, inputs.profiles), page).select(
         "panel",
         "bucket_start",
         "source_type",
@@ -52,7 +51,7 @@ def dashboard_refresh(
 
 def workbook_refresh(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     out: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
@@ -67,7 +66,7 @@ def workbook_refresh(
 
 def event_timeline(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     bucket: timedelta = 15 * MINUTE,
     users: Sequence[str] | None = None,
@@ -79,7 +78,7 @@ def event_timeline(
 
 def user_activity_ranking(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     start: datetime | None = None,
@@ -91,28 +90,28 @@ def user_activity_ranking(
 
 
 def high_risk_log(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """List the permission changes, schema changes and financial deletes of all feeds."""
     return reports.high_risk_log(Inputs(spark, data_dir).events, policy)
 
 
 def review_table(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY, limit: int = 500
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, limit: int = 500
 ) -> DataFrame:
     """Show the newest events: who did what, when, from where, and whether it needs a look."""
     inputs = Inputs(spark, data_dir)
     return reports.review_table(inputs.events, inputs.profiles, policy, limit)
 
 
-def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_options(spark: SparkSession, data_dir: Data) -> DataFrame:
     """List the users, detections and databases that the workbook lets a reader choose from."""
     return reports.filter_options(Inputs(spark, data_dir).history)
 
 
 def sensitive_access_log(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     start: datetime | None = None,
@@ -126,7 +125,7 @@ def sensitive_access_log(
 
 def top_stored_anomalies(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     start: datetime | None = None,
@@ -139,7 +138,7 @@ def top_stored_anomalies(
 
 def investigation_view(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     start: datetime | None = None,
@@ -153,7 +152,7 @@ def investigation_view(
 
 def catalog_exposure(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     start: datetime | None = None,

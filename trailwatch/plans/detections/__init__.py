@@ -1,28 +1,38 @@
 """Jobs that run one detection, or the whole catalogue, over the structured feed.
 
-Where a job takes ``all_feeds``, that switch adds the host log and the history.
+With ``all_feeds``, a job also covers the host log and the history.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailwatch.functions.times import DAY, Horizon, as_utc
-from trailwatch.operators import baselines, bursts, catalogue, rules, series, watchlists
-from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs
+from trailwatch.operators import (
+    baselines,
+    bursts,
+    catalogue,
+    role_tuning,
+    rules,
+    series,
+    watchlists,
+)
+from trailwatch.operators.role_tuning import Thresholds
+from trailwatch.plans.inputs import DEFAULT_AS_OF, Data, Inputs
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources import schemas
 from trailwatch.sources.markdown import write_sections
-from trailwatch.sources.scratch import output_folder
-from trailwatch.sources.store import StoredTable
+from trailwatch.sources.scratch import materialize, output_folder
+from trailwatch.sources.store import Batch, StoredTable
 
 
 def all_findings(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     out: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
@@ -30,270 +40,366 @@ def all_findings(
     all_feeds: bool = False,
 ) -> DataFrame:
     """Run all sixteen detections into one stored table, replacing those of the same as-of time."""
-    findings = _findings(Inputs(spark, data_dir), as_of, policy, all_feeds)
+    findings = _findings(Inputs(spark, data_dir), as_of, policy, all_feeds).drop("source_type")
     return _store_run(findings, output_folder(spark, out, "findings"), as_of)
 
 
+def estate_findings(
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    out: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Run all sixteen detections over all feeds together, and say where each event came from.
+
+    Bursts, series and baselines span the feeds. The findings replace those of the same as-of time.
+    """
+    findings = _findings(Inputs(spark, data_dir), as_of, policy, all_feeds=True)
+    return _store_run(findings, output_folder(spark, out, "estate_findings"), as_of)
+
+
+def role_tuned_findings(
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    out: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    thresholds: Thresholds | None = None,
+    exempt_roles: Sequence[str] = ("application",),
+    exempt_accounts: Sequence[str] = (),
+    policy: Policy = DEFAULT_POLICY,
+    all_feeds: bool = False,
+) -> DataFrame:
+    """Run the noisy detections with a volume threshold per role, setting service accounts aside.
+
+    A role's threshold lies just above its 99th percentile, unless ``thresholds`` names the role.
+    ``out`` gets the tables ``thresholds`` and ``findings``, the latter divided into 'open' and
+    'exempt'. Running again replaces both.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out, "tuned_findings")
+    events = inputs.watched(all_feeds)
+    activity = materialize(bursts.user_activity(events, policy))
+    chosen = role_tuning.learn_thresholds(activity, inputs.profiles)
+    if thresholds is not None:
+        chosen = role_tuning.override_thresholds(chosen, thresholds)
+    applied = StoredTable(spark, f"{folder}/thresholds")
+    applied.replace(chosen)
+
+    findings = role_tuning.tuned_findings(
+        events, activity, inputs.profiles, applied.read(), as_of, exempt_roles, exempt_accounts
+    )
+    status = F.when(F.col("is_exempt"), "exempt").otherwise("open")
+    table = StoredTable(spark, f"{folder}/findings", "status")
+    table.replace(findings.withColumn("status", status))
+    return table.read().drop("status")
+
+
 def daily_risk_ranking(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
     limit: int = 5,
+    all_feeds: bool = False,
+    findings: str | None = None,
 ) -> DataFrame:
-    """Rank each day's riskiest users and objects by their findings."""
-    return catalogue.daily_risk_ranking(_findings(Inputs(spark, data_dir), as_of, policy), limit)
+    """Rank each day's riskiest users and objects by their findings.
+
+    ``findings`` is where ``all_findings`` has stored this as-of time. Without it, they are made.
+    """
+    if findings:
+        found = _stored_run(spark, findings, as_of)
+    else:
+        found = _findings(Inputs(spark, data_dir), as_of, policy, all_feeds)
+    return catalogue.daily_risk_ranking(found, limit)
 
 
 def investigation_notes_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     out: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
+    all_feeds: bool = False,
+    findings: str | None = None,
 ) -> DataFrame:
     """Add a note per detection and user to the notes log, and write them up in Markdown.
 
     The log keeps the notes of every as-of time, each once. No language model is involved.
+    ``findings`` is where ``all_findings`` has stored this as-of time. Without it, they are made.
     """
+    if findings:
+        found = _stored_run(spark, findings, as_of)
+    else:
+        found = _findings(Inputs(spark, data_dir), as_of, policy, all_feeds)
     folder = output_folder(spark, out, "notes")
-    notes = catalogue.investigation_notes(_findings(Inputs(spark, data_dir), as_of, policy))
-    stored = _store_run(notes, f"{folder}/log", as_of)
+    stored = _store_run(catalogue.investigation_notes(found), f"{folder}/log", as_of)
     write_sections(stored, f"{folder}/reports")
     return stored
 
 
 def high_risk_statements(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Find statements that destroy data or change privileges."""
-    return _run_row_detector(Inputs(spark, data_dir), rules.HIGH_RISK_STATEMENTS, policy)
+    return _detect(spark, data_dir, rules.HIGH_RISK_STATEMENTS, policy, all_feeds)
 
 
 def broad_risk_statements(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Find risky statements with a wider net, which takes every DELETE and ALTER."""
-    return _run_row_detector(Inputs(spark, data_dir), rules.BROAD_RISK_STATEMENTS, policy)
+    return _detect(spark, data_dir, rules.BROAD_RISK_STATEMENTS, policy, all_feeds)
 
 
 def unprivileged_sensitive_access(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Find users and applications in standard roles who touch sensitive tables."""
-    return _run_row_detector(Inputs(spark, data_dir), rules.UNPRIVILEGED_SENSITIVE_ACCESS, policy)
+    return _detect(spark, data_dir, rules.UNPRIVILEGED_SENSITIVE_ACCESS, policy, all_feeds)
 
 
 def break_glass_mentions(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Find the emergency account's events, and other users' statements that name it."""
-    return _run_row_detector(Inputs(spark, data_dir), rules.BREAK_GLASS_MENTIONS, policy)
+    return _detect(spark, data_dir, rules.BREAK_GLASS_MENTIONS, policy, all_feeds)
 
 
 def break_glass_activity(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Find what the emergency account itself did."""
-    return _run_row_detector(Inputs(spark, data_dir), rules.BREAK_GLASS_ACTIVITY, policy, all_feeds)
+    return _detect(spark, data_dir, rules.BREAK_GLASS_ACTIVITY, policy, all_feeds)
 
 
 def permission_escalation(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Find grants, and changes to permissions or to the members of roles."""
-    return _run_row_detector(Inputs(spark, data_dir), rules.PERMISSION_ESCALATION, policy)
+    return _detect(spark, data_dir, rules.PERMISSION_ESCALATION, policy, all_feeds)
 
 
 def schema_tampering(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Find changes to the structure of tables, and to users and logins."""
-    return _run_row_detector(Inputs(spark, data_dir), rules.SCHEMA_TAMPERING, policy)
+    return _detect(spark, data_dir, rules.SCHEMA_TAMPERING, policy, all_feeds)
 
 
-def outside_working_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find events before the start or from the end of the user's own working hours.
-
-    The test is literal, so a shift that starts after it ends flags every hour.
-    """
-    return _run_row_detector(Inputs(spark, data_dir), rules.OUTSIDE_WORKING_HOURS, DEFAULT_POLICY)
+def outside_working_hours(
+    spark: SparkSession, data_dir: Data, *, all_feeds: bool = False
+) -> DataFrame:
+    """Find events outside the user's own working hours, which may run across midnight."""
+    return _detect(spark, data_dir, rules.OUTSIDE_WORKING_HOURS, DEFAULT_POLICY, all_feeds)
 
 
 def out_of_role_access(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Find accesses to sensitive objects outside the schemas that the user's profile allows."""
-    return _run_row_detector(Inputs(spark, data_dir), rules.OUT_OF_ROLE_ACCESS, policy)
+    return _detect(spark, data_dir, rules.OUT_OF_ROLE_ACCESS, policy, all_feeds)
 
 
-def cross_domain_access(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_domain_access(
+    spark: SparkSession, data_dir: Data, *, all_feeds: bool = False
+) -> DataFrame:
     """Find users who touch objects or fields that their role is barred from."""
     inputs = Inputs(spark, data_dir)
     forbidden = inputs.read(schemas.FORBIDDEN_TERMS)
-    return watchlists.cross_domain_access(inputs.structured, inputs.profiles, forbidden)
+    return watchlists.cross_domain_access(inputs.watched(all_feeds), inputs.profiles, forbidden)
 
 
 def sensitive_access_attempts(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """List front-line users' attempts on sensitive tables, and whether each was allowed."""
     inputs = Inputs(spark, data_dir)
-    return rules.sensitive_access_attempts(inputs.structured, inputs.profiles, policy)
+    return rules.sensitive_access_attempts(inputs.watched(all_feeds), inputs.profiles, policy)
 
 
 def admin_after_hours_access(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Find administrators who read customers' private data outside business hours."""
     inputs = Inputs(spark, data_dir)
-    return rules.admin_after_hours_access(inputs.structured, inputs.profiles, policy)
+    return rules.admin_after_hours_access(inputs.watched(all_feeds), inputs.profiles, policy)
 
 
 def financial_deletes(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Find attempts to delete from the tables that record money movement."""
-    return rules.financial_deletes(Inputs(spark, data_dir).structured, policy)
+    events = Inputs(spark, data_dir).watched(all_feeds)
+    return rules.financial_deletes(events, policy)
 
 
 def analyst_off_limits_access(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Find fraud analysts in staff data, and payments analysts in screening data."""
     inputs = Inputs(spark, data_dir)
-    return rules.analyst_off_limits_access(inputs.structured, inputs.profiles, policy)
+    return rules.analyst_off_limits_access(inputs.watched(all_feeds), inputs.profiles, policy)
 
 
 def failed_login_bursts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     policy: Policy = DEFAULT_POLICY,
     minimum: int = bursts.FAILED_LOGIN_MINIMUM,
+    all_feeds: bool = False,
 ) -> DataFrame:
     """Find password guessing: many failed logins by a user on a database in five minutes."""
-    return bursts.failed_login_bursts(Inputs(spark, data_dir).structured, policy, minimum=minimum)
+    events = Inputs(spark, data_dir).watched(all_feeds)
+    return bursts.failed_login_bursts(events, policy, minimum=minimum)
 
 
 def query_volume_spikes(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     policy: Policy = DEFAULT_POLICY,
     minimum: int = bursts.QUERY_SPIKE_MINIMUM,
     all_feeds: bool = False,
 ) -> DataFrame:
     """Find bulk extraction: many queries by a user in five minutes, and the rows they affected."""
-    events = _events(Inputs(spark, data_dir), all_feeds)
+    events = Inputs(spark, data_dir).watched(all_feeds)
     return bursts.query_volume_spikes(events, policy, minimum=minimum)
 
 
 def object_enumeration(
-    spark: SparkSession, data_dir: str, *, minimum: int = bursts.ENUMERATION_MINIMUM
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    minimum: int = bursts.ENUMERATION_MINIMUM,
+    all_feeds: bool = False,
 ) -> DataFrame:
     """Find reconnaissance: a user going through many different objects in five minutes."""
-    return bursts.object_enumeration(Inputs(spark, data_dir).structured, minimum=minimum)
+    events = Inputs(spark, data_dir).watched(all_feeds)
+    return bursts.object_enumeration(events, minimum=minimum)
 
 
 def vip_field_spikes(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Score the reads of customers' watched fields per user, object and ten minutes."""
-    return bursts.vip_field_spikes(Inputs(spark, data_dir).structured, policy)
+    events = Inputs(spark, data_dir).watched(all_feeds)
+    return bursts.vip_field_spikes(events, policy)
 
 
 def vip_lookup_counts(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Count each user's look-ups of VIP customers per ten minutes."""
-    return bursts.vip_lookup_counts(Inputs(spark, data_dir).structured, policy)
+    events = Inputs(spark, data_dir).watched(all_feeds)
+    return bursts.vip_lookup_counts(events, policy)
 
 
-def concurrent_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def concurrent_clients(
+    spark: SparkSession, data_dir: Data, *, all_feeds: bool = False
+) -> DataFrame:
     """Find accounts that are used from several addresses or applications within five minutes."""
-    return bursts.concurrent_clients(Inputs(spark, data_dir).structured)
+    events = Inputs(spark, data_dir).watched(all_feeds)
+    return bursts.concurrent_clients(events)
 
 
 def sensitive_object_anomaly(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
+    all_feeds: bool = False,
 ) -> DataFrame:
     """Find the last day's accesses to customer data that the user's week before does not hold."""
     horizon = Horizon(as_of)
-    events = Inputs(spark, data_dir, horizon.start).structured
+    events = Inputs(spark, data_dir, horizon.start).watched(all_feeds)
     return baselines.sensitive_object_anomaly(events, horizon, policy)
 
 
 def admin_unusual_objects(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
+    all_feeds: bool = False,
 ) -> DataFrame:
     """Find administrators in business data that they did not touch in the week before."""
     horizon = Horizon(as_of)
     inputs = Inputs(spark, data_dir, horizon.start)
-    return baselines.admin_unusual_objects(inputs.structured, inputs.profiles, horizon, policy)
+    events = inputs.watched(all_feeds)
+    return baselines.admin_unusual_objects(events, inputs.profiles, horizon, policy)
 
 
 def first_time_access(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     recent: timedelta = 2 * DAY,
     lookback: timedelta = 90 * DAY,
     policy: Policy = DEFAULT_POLICY,
+    all_feeds: bool = False,
 ) -> DataFrame:
     """Find first-time accesses to customer data in the history, against a long baseline."""
     horizon = Horizon(as_of, recent, lookback)
-    history = Inputs(spark, data_dir, horizon.start).labelled
-    return baselines.first_time_access(history, horizon, policy)
+    inputs = Inputs(spark, data_dir, horizon.start)
+    events = inputs.events if all_feeds else inputs.labelled
+    return baselines.first_time_access(events, horizon, policy)
 
 
 def query_volume_anomaly(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
     threshold: float = series.THRESHOLD,
+    all_feeds: bool = False,
 ) -> DataFrame:
     """Find the last day's quarter-hours in which a user ran far more queries than usual."""
-    events = Inputs.last(spark, data_dir, DAY, as_of).structured
+    events = Inputs.last(spark, data_dir, DAY, as_of).watched(all_feeds)
     return series.query_volume_anomaly(events, as_of, policy, threshold=threshold)
 
 
-def _events(inputs: Inputs, all_feeds: bool) -> DataFrame:
-    return inputs.events if all_feeds else inputs.structured
-
-
-def _findings(
-    inputs: Inputs, as_of: datetime, policy: Policy, all_feeds: bool = False
-) -> DataFrame:
-    events = _events(inputs, all_feeds)
-    forbidden = inputs.read(schemas.FORBIDDEN_TERMS)
+def _findings(inputs: Inputs, as_of: datetime, policy: Policy, all_feeds: bool) -> DataFrame:
+    events, forbidden = inputs.watched(all_feeds), inputs.read(schemas.FORBIDDEN_TERMS)
     return catalogue.all_findings(events, inputs.profiles, forbidden, as_of, policy)
 
 
-def _run_row_detector(
-    inputs: Inputs, detector: rules.RowDetector, policy: Policy, all_feeds: bool = False
+def _detect(
+    spark: SparkSession,
+    data_dir: Data,
+    detector: rules.RowDetector,
+    policy: Policy,
+    all_feeds: bool,
 ) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
     profiles = inputs.profiles if detector.rule.profile_test else None
-    findings = rules.row_findings(_events(inputs, all_feeds), [detector], profiles, policy)
+    findings = rules.row_findings(inputs.watched(all_feeds), [detector], profiles, policy)
     return findings.drop("detector")
 
 
 def _store_run(rows: DataFrame, path: str, as_of: datetime) -> DataFrame:
     """Store the rows beside those of other as-of times, and read them back."""
-    run = f"{as_utc(as_of):%Y%m%dT%H%M%SZ}"
-    table = StoredTable(rows.sparkSession, path, "as_of")
-    table.replace(rows.withColumn("as_of", F.lit(run)), [run])
+    run, table = _run_name(as_of), StoredTable(rows.sparkSession, path, "as_of")
+    edition = Batch(run, (table.last_number(run) or 0) + 1)
+    table.replace(rows.withColumn("as_of", F.lit(run)), [run], edition)
+    return _stored_run(rows.sparkSession, path, as_of)
+
+
+def _stored_run(spark: SparkSession, path: str, as_of: datetime) -> DataFrame:
+    run, table = _run_name(as_of), StoredTable(spark, path, "as_of")
+    if not table.holds(Batch(run)):
+        raise FileNotFoundError(f"{path} holds no run as of {run}")
     return table.read([run]).drop("as_of")
+
+
+def _run_name(as_of: datetime) -> str:
+    return f"{as_utc(as_of):%Y%m%dT%H%M%SZ}"

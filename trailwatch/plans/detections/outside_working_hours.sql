@@ -6,4 +6,6 @@ SELECT record_id, event_time, user_name, database_name, object_name, statement,
        'BehaviorAnomaly' AS risk_category,
        55 AS anomaly_score
 FROM profiled_events
-WHERE hour_of_day < start_hour OR hour_of_day >= end_hour
+WHERE if(start_hour <= end_hour,
+         hour_of_day NOT BETWEEN start_hour AND end_hour - 1,
+         hour_of_day BETWEEN end_hour AND start_hour - 1)

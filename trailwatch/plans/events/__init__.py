@@ -5,16 +5,19 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trailwatch.functions.times import MINUTE, utc_date
+from trailwatch.functions.masking import masking
+from trailwatch.functions.times import HOUR, MINUTE, utc_date
 from trailwatch.operators import reports, tuning
 from trailwatch.operators.enrichment import FLAG_COLUMNS, UNIFIED_COLUMNS
 from trailwatch.operators.profiles import policy_rows
-from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs, period_start
+from trailwatch.plans.inputs import DEFAULT_AS_OF, Data, Inputs, period_start
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources import schemas
+from trailwatch.sources.scratch import output_folder
 from trailwatch.sources.store import StoredTable
-from trailwatch.sources.validation import source_coverage
+from trailwatch.sources.validation import recent_records, source_coverage
 
 _EVENT_KEY = ("record_id", "source_type", "event_time", "user_name", "object_name")
 _FEEDS = (
@@ -27,14 +30,28 @@ _FEEDS = (
 )
 
 
-def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_validation(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Check every feed against its schema, and report how many rows and days it holds."""
     inputs = Inputs(spark, data_dir)
     return source_coverage([inputs.table(schema) for schema in _FEEDS])
 
 
+def recent_feed_records(
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    lookback: timedelta = HOUR,
+) -> DataFrame:
+    """Show the last hour's raw records of both live feeds, to confirm that auditing works."""
+    inputs = Inputs(spark, data_dir)
+    structured = inputs.table(schemas.DB_AUDIT_LOG).read_or_empty()
+    host_log = inputs.table(schemas.HOST_EVENT_LOG).read_or_empty()
+    return recent_records(structured, host_log, as_of, lookback)
+
+
 def feed_delays(
-    spark: SparkSession, data_dir: str, *, allowed: timedelta = 5 * MINUTE
+    spark: SparkSession, data_dir: Data, *, allowed: timedelta = 5 * MINUTE
 ) -> DataFrame:
     """Measure each day how long the live feeds' rows take to arrive, to set look-backs by."""
     inputs = Inputs(spark, data_dir)
@@ -42,31 +59,55 @@ def feed_delays(
     return tuning.feed_delays({feed.name: inputs.read(feed) for feed in live}, allowed)
 
 
-def structured_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def structured_events(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Read the managed databases' audit feed into the common event schema."""
     return Inputs(spark, data_dir).structured
 
 
-def host_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_log_events(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Parse the audit records in the database hosts' event log into the common event schema."""
     return Inputs(spark, data_dir).host
 
 
-def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_events(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Put the events of the structured feed, the host log and the history in one table."""
     return Inputs(spark, data_dir).events
 
 
 def labelled_history(
-    spark: SparkSession, data_dir: str, *, view: str = "labelled_history"
+    spark: SparkSession, data_dir: Data, *, view: str = "labelled_history", out: str | None = None
 ) -> DataFrame:
-    """Offer the history to SQL users as a view with plain names and the analysts' labels."""
-    labelled = Inputs(spark, data_dir).labelled
-    labelled.createOrReplaceTempView(view)
-    return labelled
+    """Offer the history to SQL users as a view with plain names and the analysts' labels.
+
+    With ``out`` the view outlasts the session, as that of ``unified_audit`` does.
+    """
+    return _publish(Inputs(spark, data_dir).labelled, view, out)
 
 
-def policy_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def masked_audit_export(
+    spark: SparkSession, data_dir: Data, *, out: str | None = None
+) -> DataFrame:
+    """Export the events of all feeds with the values and comments in their statements masked.
+
+    The export holds neither the original statement nor the raw record. Running again replaces it.
+    """
+    export = Inputs(spark, data_dir).events.select(
+        "record_id",
+        "source_type",
+        "event_time",
+        "database_name",
+        "user_name",
+        "client_ip",
+        "action_name",
+        "object_name",
+        F.inline(F.array(masking())),
+    )
+    table = StoredTable(spark, output_folder(spark, out, "masked_export"))
+    table.replace(export)
+    return table.read()
+
+
+def policy_tables(spark: SparkSession, data_dir: Data) -> DataFrame:
     """List the policy in force: roles, hours, privilege, schema scope and sensitive objects."""
     inputs = Inputs(spark, data_dir)
     return policy_rows(inputs.profiles, inputs.read(schemas.SENSITIVE_CATALOG))
@@ -74,7 +115,7 @@ def policy_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_signals(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
@@ -86,7 +127,7 @@ def event_signals(
 
 def event_labels(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
@@ -99,7 +140,7 @@ def event_labels(
 
 def unified_audit(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
@@ -113,17 +154,12 @@ def unified_audit(
     """
     inputs = Inputs(spark, data_dir)
     unified = inputs.enriched(inputs.events, as_of, policy).select(*UNIFIED_COLUMNS)
-    if not out:
-        unified.createOrReplaceTempView(view)
-        return unified
-    table = StoredTable(spark, out, "event_date")
-    table.publish(unified.withColumn("event_date", utc_date()), view)
-    return table.read().drop("event_date")
+    return _publish(unified, view, out)
 
 
 def top_suspicious_events(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     start: datetime | None = None,
@@ -133,3 +169,12 @@ def top_suspicious_events(
     """From the raw feeds, rank the most suspicious events of the last 30 days and say why."""
     inputs = Inputs(spark, data_dir, period_start(as_of, start))
     return reports.top_anomalies(inputs.enriched(inputs.events, as_of, policy), limit)
+
+
+def _publish(events: DataFrame, view: str, out: str | None) -> DataFrame:
+    if not out:
+        events.createOrReplaceTempView(view)
+        return events
+    table = StoredTable(events.sparkSession, out, "event_date")
+    table.publish(events.withColumn("event_date", utc_date()), view)
+    return table.read().drop("event_date")

@@ -7,19 +7,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailwatch.functions.times import DAY, HOUR, WEEK, Horizon, as_utc
+from trailwatch.functions.times import DAY, HOUR, WEEK, Horizon
 from trailwatch.operators import baselines, bursts, graphs, hunting
-from trailwatch.operators.enrichment import UNIFIED_COLUMNS, flag_content
+from trailwatch.operators.enrichment import enricher, flag_content
 from trailwatch.operators.hunting import Search
-from trailwatch.plans.inputs import DEFAULT_AS_OF, Inputs
+from trailwatch.plans.inputs import DEFAULT_AS_OF, Data, Inputs
 from trailwatch.policy import DEFAULT_POLICY, Policy
-from trailwatch.sources.scratch import materialize, output_folder
+from trailwatch.sources.scratch import output_folder
 from trailwatch.sources.store import StoredTable
 
 
 def hunting_sweep(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     out: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
@@ -35,7 +35,7 @@ def hunting_sweep(
 
 def search_events(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     searches: Mapping[str, Search] | None = None,
     as_of: datetime = DEFAULT_AS_OF,
@@ -43,14 +43,15 @@ def search_events(
 ) -> DataFrame:
     """Look events up in the unified table, by your own searches or five everyday ones.
 
-    The feeds are searched once for all searches, and only what may be a result is enriched.
+    Only what may be a result is enriched, and no copy of the log is written.
     """
-    searches = searches or _everyday_searches(as_of, policy)
-    starts = [search.after for search in searches.values()]
-    inputs = Inputs(spark, data_dir, min(map(as_utc, starts)) if all(starts) else None)
-    candidates = hunting.search_candidates(inputs.events, searches.values())
-    unified = materialize(inputs.enriched(candidates, as_of, policy).select(*UNIFIED_COLUMNS))
-    return hunting.run_searches(unified, searches).select(
+    inputs = Inputs(spark, data_dir)
+    found = hunting.run_searches(
+        lambda start: Inputs(spark, data_dir, start).events,
+        searches or _everyday_searches(as_of, policy),
+        enricher(inputs.profiles, inputs.baseline(as_of, policy), policy),
+    )
+    return found.select(
         "search_name",
         "record_id",
         "source_type",
@@ -66,31 +67,31 @@ def search_events(
 
 
 def user_footprints(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Profile each user over all feeds: volume, breadth, sensitive and late work, addresses."""
     inputs = Inputs(spark, data_dir)
     return hunting.user_footprints(flag_content(inputs.events, policy), inputs.profiles)
 
 
-def rare_objects(spark: SparkSession, data_dir: str, *, max_users: int = 2) -> DataFrame:
+def rare_objects(spark: SparkSession, data_dir: Data, *, max_users: int = 2) -> DataFrame:
     """Find the objects that hardly anybody ever touches."""
     return hunting.rare_objects(Inputs(spark, data_dir).events, max_users)
 
 
-def client_ip_fanout(spark: SparkSession, data_dir: str, *, minimum: int = 2) -> DataFrame:
+def client_ip_fanout(spark: SparkSession, data_dir: Data, *, minimum: int = 2) -> DataFrame:
     """Find accounts that are used from several addresses, and so may be shared."""
     return hunting.client_ip_fanout(Inputs(spark, data_dir).events, minimum)
 
 
-def statement_bursts(spark: SparkSession, data_dir: str, *, minimum: int = 20) -> DataFrame:
+def statement_bursts(spark: SparkSession, data_dir: Data, *, minimum: int = 20) -> DataFrame:
     """Find minutes in which one user causes many events, over all feeds."""
     return bursts.statement_bursts(Inputs(spark, data_dir).events, minimum)
 
 
 def logins_after_failures(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     policy: Policy = DEFAULT_POLICY,
     minimum: int = bursts.FAILED_LOGIN_MINIMUM,
@@ -100,7 +101,7 @@ def logins_after_failures(
 
 
 def new_client_addresses(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: Data, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """List the addresses that a user came from in the last day, but not in the week before."""
     horizon = Horizon(as_of)
@@ -108,14 +109,14 @@ def new_client_addresses(
 
 
 def grant_chain_reach(
-    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Trace how far access has spread from the emergency account through chains of grants."""
     return graphs.grant_chain_reach(Inputs(spark, data_dir).structured, policy)
 
 
 def shared_address_groups(
-    spark: SparkSession, data_dir: str, *, gateway_users: int = 10
+    spark: SparkSession, data_dir: Data, *, gateway_users: int = 10
 ) -> DataFrame:
     """Group the accounts that shared client addresses connect, as leads on account sharing."""
     return graphs.shared_address_groups(Inputs(spark, data_dir).structured, gateway_users)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import cached_property
 
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trailwatch.functions.times import DAY, Horizon, as_utc, since
 from trailwatch.operators.enrichment import enrich, sensitive_baseline
+from trailwatch.operators.grouping import union_all
 from trailwatch.operators.profiles import current_profiles
 from trailwatch.policy import Policy
 from trailwatch.sources import feeds, schemas
@@ -22,9 +25,22 @@ from trailwatch.sources.uploads import HistoryLog
 DEFAULT_AS_OF = datetime(2025, 4, 1, tzinfo=UTC)
 REPORTING_PERIOD = 30 * DAY
 
-# Stored logs of these names in the data folder take the place of the raw feeds that fill them.
-LIVE_LOG = "live_log"
-HISTORY_LOG = "history_log"
+
+@dataclass(frozen=True)
+class DataFolder:
+    """A folder of input tables, with stored logs that jobs are to read in place of raw feeds.
+
+    ``live_log`` stands for the structured feed and the host log, as far as ``stream_audit_ingest``
+    has collected them. ``history_log`` is read beside the history table until it has taken that
+    table in, and from then on in its place. A job reads no log that it is not given here.
+    """
+
+    path: str
+    live_log: str | None = None
+    history_log: str | None = None
+
+
+Data = str | DataFolder
 
 
 def period_start(as_of: datetime, start: datetime | None) -> datetime:
@@ -39,19 +55,19 @@ class Inputs:
     the stored columns, so that Parquet can skip whatever is older, and on the days of stored logs.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, start: datetime | None = None) -> None:
+    def __init__(self, spark: SparkSession, data_dir: Data, start: datetime | None = None) -> None:
         self._spark = spark
-        self._data_dir = data_dir
+        self._folder = data_dir if isinstance(data_dir, DataFolder) else DataFolder(data_dir)
         self._start = start
 
     @classmethod
-    def last(cls, spark: SparkSession, data_dir: str, span: timedelta, as_of: datetime) -> Inputs:
+    def last(cls, spark: SparkSession, data_dir: Data, span: timedelta, as_of: datetime) -> Inputs:
         """The inputs for a job that looks back no further than ``span``."""
         return cls(spark, data_dir, as_utc(as_of) - span)
 
     def table(self, schema: schemas.TableSchema) -> InputTable:
         """The table of that schema."""
-        return InputTable(self._spark, self._data_dir, schema)
+        return InputTable(self._spark, self._folder.path, schema)
 
     def has(self, schema: schemas.TableSchema) -> bool:
         """Whether the folder holds the table."""
@@ -91,7 +107,12 @@ class Inputs:
     def history(self) -> DataFrame:
         """The history as it is stored."""
         log = self._history_log
-        history = self.read(schemas.AUDIT_HISTORY) if log is None else log
+        if log is None:
+            history = self.read(schemas.AUDIT_HISTORY)
+        elif log.has_adopted() or not self.has(schemas.AUDIT_HISTORY):
+            history = log.read(self._start)
+        else:
+            history = union_all([log.read(self._start), self.read(schemas.AUDIT_HISTORY)])
         return history.where(feeds.history_since(self._start)) if self._start else history
 
     @cached_property
@@ -102,6 +123,12 @@ class Inputs:
     @cached_property
     def events(self) -> DataFrame:
         """The events of all three feeds, or of those that are present."""
+        return self.watched(all_feeds=True).select(*schemas.EVENT_COLUMNS)
+
+    def watched(self, all_feeds: bool) -> DataFrame:
+        """The events of the structured feed or of all feeds, with their outcomes where known."""
+        if not all_feeds:
+            return self.structured
         has_host = self._live_log is not None or self.has(schemas.HOST_EVENT_LOG)
         has_history = self._history_log is not None or self.has(schemas.AUDIT_HISTORY)
         # The host log comes first because its tasks take longest, and so should start first.
@@ -111,6 +138,23 @@ class Inputs:
             feeds.history_events(self.history) if has_history else None,
         )
 
+    def streams(
+        self, tables: Sequence[schemas.TableSchema], files_per_batch: int | None = None
+    ) -> list[DataFrame]:
+        """The events of these raw feeds as streams. Of several feeds, absent ones are left out."""
+        to_events = {
+            schemas.DB_AUDIT_LOG.name: feeds.structured_events,
+            schemas.HOST_EVENT_LOG.name: lambda log: host_log_events(log, self.action_codes),
+            schemas.AUDIT_HISTORY.name: feeds.history_events,
+        }
+        present = [schema for schema in tables if self.has(schema)] or tables
+        return [to_events[each.name](self.table(each).stream(files_per_batch)) for each in present]
+
+    def live(self, all_feeds: bool, files_per_batch: int | None = None) -> DataFrame:
+        """``watched`` as a stream, which always reads the raw feeds."""
+        others = [schemas.HOST_EVENT_LOG, schemas.AUDIT_HISTORY] if all_feeds else []
+        return feeds.union_events(*self.streams([schemas.DB_AUDIT_LOG, *others], files_per_batch))
+
     @cached_property
     def profiles(self) -> DataFrame:
         """Each user's current profile."""
@@ -119,7 +163,7 @@ class Inputs:
     def baseline(self, as_of: datetime, policy: Policy) -> DataFrame:
         """Who touched which sensitive object, in any feed, in the week before the last day."""
         horizon = Horizon(as_of)
-        week = Inputs(self._spark, self._data_dir, horizon.start)
+        week = Inputs(self._spark, self._folder, horizon.start)
         return sensitive_baseline(week.events, horizon, policy)
 
     def enriched(self, events: DataFrame, as_of: datetime, policy: Policy) -> DataFrame:
@@ -128,13 +172,13 @@ class Inputs:
 
     @cached_property
     def _live_log(self) -> DataFrame | None:
-        log = EventLog(self._spark, f"{self._data_dir}/{LIVE_LOG}")
-        return log.read(self._start).drop("event_date") if log.table.exists() else None
+        path = self._folder.live_log
+        return EventLog(self._spark, path).read(self._start).drop("event_date") if path else None
 
     @cached_property
-    def _history_log(self) -> DataFrame | None:
-        log = HistoryLog(self._spark, f"{self._data_dir}/{HISTORY_LOG}")
-        return log.read(self._start) if log.records.exists() else None
+    def _history_log(self) -> HistoryLog | None:
+        path = self._folder.history_log
+        return HistoryLog(self._spark, path) if path else None
 
     def _raw_feed(self, schema: schemas.TableSchema) -> DataFrame:
         feed = self.read(schema)

@@ -3,29 +3,46 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailwatch.functions.times import DAY, WEEK, stretches
-from trailwatch.operators.baselines import merge_access_delivery
+from trailwatch.functions.times import DAY, WEEK, instant, utc_date
 from trailwatch.operators.grouping import union_all
-from trailwatch.plans.inputs import DEFAULT_AS_OF, HISTORY_LOG, Inputs
+from trailwatch.plans.inputs import DEFAULT_AS_OF, Data, Inputs
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources import feeds, schemas
-from trailwatch.sources.event_log import RETENTION, EventLog
+from trailwatch.sources.event_log import EventLog
+from trailwatch.sources.retention import RETENTION, ExpiringLog
 from trailwatch.sources.scratch import output_folder
 from trailwatch.sources.store import Batch, StoredTable
-from trailwatch.sources.uploads import RECORD_COLUMNS, HistoryLog, load_report, upload_records
+from trailwatch.sources.uploads import (
+    RECORD_COLUMNS,
+    HistoryLog,
+    load_report,
+    parse_uploads,
+    upload_records,
+)
+from trailwatch.streaming.access import AccessBaseline
 
 logger = logging.getLogger(__name__)
 
+_STORED_FEEDS = (
+    schemas.DB_AUDIT_LOG,
+    schemas.HOST_EVENT_LOG,
+    schemas.AUDIT_HISTORY,
+    schemas.IDENTITY_ACTIVITY,
+    schemas.SECURITY_ALERTS,
+)
+_REHEARSED_PURGES = (DEFAULT_AS_OF, datetime(2025, 6, 20, 12, tzinfo=UTC))
+
 
 def history_backfill(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     out: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
@@ -37,7 +54,7 @@ def history_backfill(
     Bad uploads are set aside with a reason. Unless forced, the load is skipped if the log was
     filled in the last 80 days. No upload is ever loaded twice.
     """
-    log = HistoryLog(spark, output_folder(spark, out, HISTORY_LOG), policy)
+    log = HistoryLog(spark, output_folder(spark, out, "history_log"), policy)
     if not log.backfill(_uploads(Inputs(spark, data_dir), "backfill"), as_of, force):
         logger.warning("The history log was loaded recently, so the backfill was skipped")
     return log.records.read().select(*RECORD_COLUMNS)
@@ -45,7 +62,7 @@ def history_backfill(
 
 def history_refresh(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     out: str | None = None,
     dry_run: bool = False,
@@ -59,11 +76,12 @@ def history_refresh(
     """
     inputs = Inputs(spark, data_dir)
     uploads = _uploads(inputs, "refresh")
-    log = HistoryLog(spark, output_folder(spark, out, HISTORY_LOG), policy)
+    log = HistoryLog(spark, output_folder(spark, out, "history_log"), policy)
     history = inputs.table(schemas.AUDIT_HISTORY).read_or_empty()
     before = log.as_if_adopted(history)
     if dry_run:
-        return load_report(before, union_all([before, upload_records(uploads, policy)]))
+        records = upload_records(parse_uploads(uploads), policy)
+        return load_report(before, union_all([before, records]))
     log.adopt(history)
     log.load(uploads, Batch(f"refresh {run_id}") if run_id else None)
     return load_report(before, log.records.read())
@@ -71,7 +89,7 @@ def history_refresh(
 
 def retention_purge(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     out: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
@@ -79,32 +97,87 @@ def retention_purge(
 ) -> DataFrame:
     """Take expired events out of the stored audit log, and count what went and what stayed.
 
-    A log that does not exist yet is first filled from the feeds. The feeds are never changed.
+    ``out`` may be an event log or a history log. If there is none yet, one is first filled from
+    the feeds, which are never changed. Expired files are deleted if this run wrote them; those of
+    earlier runs leave the log and are named in a warning.
     """
-    log = EventLog(spark, output_folder(spark, out, "audit_log"))
-    if not log.table.exists():
-        log.append(Inputs(spark, data_dir).events)
-    return log.purge(as_of, retention)
+    path = output_folder(spark, out, "audit_log")
+    if not (StoredTable(spark, path).exists() or HistoryLog(spark, path).records.exists()):
+        EventLog(spark, path).append(Inputs(spark, data_dir).events)
+    return ExpiringLog.open(spark, path).purge(as_of, retention).drop("oldest_kept")
+
+
+def store_retention(
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    out: str | None = None,
+    logs: Mapping[str, str] | None = None,
+    as_of: Sequence[datetime] = _REHEARSED_PURGES,
+    retention: timedelta = RETENTION,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Expire the stored logs of all five feeds, as of each time in turn, and account for each.
+
+    ``logs`` gives the paths of existing logs by feed, such as a history log. The other logs are in
+    ``out``, and are filled from the input tables and uploads the first time. Files are deleted as
+    by ``retention_purge``.
+    """
+    folder, logs = output_folder(spark, out, "store"), logs or {}
+    if unknown := logs.keys() - {feed.name for feed in _STORED_FEEDS}:
+        raise ValueError(f"there is no feed named {', '.join(sorted(unknown))}")
+    moments = [as_of] if isinstance(as_of, datetime) else as_of
+
+    def expire(feed: schemas.TableSchema) -> DataFrame:
+        path = logs.get(feed.name, f"{folder}/{feed.name}")
+        if feed.name not in logs:
+            _store_feed(Inputs(spark, data_dir), feed, path, policy)
+        log = ExpiringLog.open(spark, path)
+        return union_all(
+            log.purge(moment, retention).agg(
+                F.lit(feed.name).alias("feed"),
+                instant(moment).alias("as_of"),
+                F.zeroifnull(F.sum("rows_removed")).alias("rows_removed"),
+                F.zeroifnull(F.sum("rows_kept")).alias("rows_kept"),
+                F.min("oldest_kept").alias("oldest_kept"),
+            )
+            for moment in moments
+        )
+
+    with ThreadPoolExecutor(len(_STORED_FEEDS)) as pool:
+        return union_all(pool.map(expire, _STORED_FEEDS))
 
 
 def access_baseline_upsert(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     out: str | None = None,
     cutoffs: Sequence[datetime] = (DEFAULT_AS_OF - WEEK, DEFAULT_AS_OF - DAY),
 ) -> DataFrame:
     """Keep the table of who has touched which object current, delivery by delivery.
 
-    The ``cutoffs`` divide the feed, by time of receipt, into deliveries numbered from 1. A
-    delivery that the table already holds is passed over.
+    The ``cutoffs`` divide the feed, by time of receipt, into deliveries numbered from 1. A run
+    reads only the files that are new to the table, so every row counts once, whatever its time of
+    receipt and however the cut-offs change.
     """
-    log = Inputs(spark, data_dir).read(schemas.DB_AUDIT_LOG)
-    table = StoredTable(spark, output_folder(spark, out, "access_baseline"))
-    for number, received in enumerate(stretches(cutoffs, "received_at"), start=1):
-        merge_access_delivery(table, feeds.structured_events(log.where(received)), number)
-    return table.read()
-
-
-def _uploads(inputs: Inputs, load_kind: str) -> DataFrame:
-    return inputs.read(schemas.HISTORY_UPLOADS).where(F.col("load_kind") == load_kind)
+    log = Inputs(spark, data_dir).table(schemas.DB_AUDIT_LOG).stream()
+    baseline = AccessBaseline(spark, output_folder(spark, out, "access_baseline"))
+    baseline.start(feeds.structured_events(log, keep=["received_at"]), cutoffs).awaitTermination()
+    return baseline.table.read()
+
+
+def _uploads(inputs: Inputs, *load_kinds: str) -> DataFrame:
+    return inputs.read(schemas.HISTORY_UPLOADS).where(F.col("load_kind").isin(*load_kinds))
+
+
+def _store_feed(inputs: Inputs, feed: schemas.TableSchema, path: str, policy: Policy) -> None:
+    rows, once = inputs.table(feed).read_or_empty(), Batch("first load")
+    if feed is not schemas.AUDIT_HISTORY:
+        dated = rows.withColumn("event_date", utc_date("time_generated"))
+        StoredTable(rows.sparkSession, path, "event_date").append(dated, once)
+        return
+    history = HistoryLog(rows.sparkSession, path, policy)
+    history.adopt(rows)
+    if inputs.has(schemas.HISTORY_UPLOADS):
+        history.load(_uploads(inputs, "backfill", "refresh"), once)

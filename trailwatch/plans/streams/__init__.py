@@ -1,7 +1,8 @@
 """Streaming jobs. Each resumes where an earlier run with the same ``out`` stopped.
 
 By default a job catches up with its input and returns what it has stored. With ``every``, it
-keeps polling for new files until it is stopped. ``files_per_batch`` bounds a micro-batch.
+keeps polling for new files until it is stopped. ``files_per_batch`` bounds a micro-batch, and
+``all_feeds`` adds the host log and the history to the structured feed. No row is ever too late.
 """
 
 from __future__ import annotations
@@ -10,88 +11,91 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailwatch.functions.times import MINUTE, as_utc
-from trailwatch.operators.alerts import rule_matches
+from trailwatch.functions.times import as_utc
+from trailwatch.operators.alerts import ALERT_COLUMNS
 from trailwatch.operators.outbox import Outbox
-from trailwatch.plans.inputs import DEFAULT_AS_OF, LIVE_LOG, Inputs
+from trailwatch.plans.inputs import DEFAULT_AS_OF, Data, Inputs
 from trailwatch.policy import DEFAULT_POLICY, Policy
-from trailwatch.sources import feeds, schemas
+from trailwatch.sources import schemas
 from trailwatch.sources.event_log import EventLog
-from trailwatch.sources.host_log import host_log_events
 from trailwatch.sources.scratch import output_folder
-from trailwatch.streaming.alerts import AlertStream, final_alerts, start_deliveries
+from trailwatch.streaming.alerts import AlertStream
 from trailwatch.streaming.enumeration import EnumerationStream
 from trailwatch.streaming.ingest import start_ingest
 from trailwatch.streaming.scoring import ScoringStream
+from trailwatch.streaming.sinks import tidy
 
 
 def stream_audit_ingest(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     out: str | None = None,
     every: timedelta | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Collect the structured feed and the host log into one stored log, divided by event day."""
-    inputs = Inputs(spark, data_dir)
-    live = [_live_events(inputs, files_per_batch)]
-    if inputs.has(schemas.HOST_EVENT_LOG):
-        host_log = inputs.table(schemas.HOST_EVENT_LOG).stream(files_per_batch)
-        live.append(host_log_events(host_log, inputs.action_codes))
-    log = EventLog(spark, output_folder(spark, out, LIVE_LOG))
+    tables = schemas.DB_AUDIT_LOG, schemas.HOST_EVENT_LOG
+    live = Inputs(spark, data_dir).streams(tables, files_per_batch)
+    log = EventLog(spark, output_folder(spark, out, "live_log"))
     start_ingest(live, log, every).awaitTermination()
     return log.read()
 
 
 def stream_alerts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     out: str | None = None,
     every: timedelta | None = None,
     files_per_batch: int | None = None,
     policy: Policy = DEFAULT_POLICY,
+    all_feeds: bool = False,
 ) -> DataFrame:
     """Run the alert rules on the live feed, and keep the table of fired alerts current."""
     inputs = Inputs(spark, data_dir)
-    matches = rule_matches(_live_events(inputs, files_per_batch), inputs.profiles, policy=policy)
-    stream = AlertStream(spark, output_folder(spark, out, "live_alerts"))
-    stream.start(matches, every).awaitTermination()
-    return stream.read()
+    folder = output_folder(spark, out, "live_alerts")
+    stream = AlertStream(spark, folder, inputs.profiles, policy=policy)
+    stream.start(inputs.live(all_feeds, files_per_batch), every).awaitTermination()
+    return stream.read().select(*ALERT_COLUMNS)
 
 
 def stream_alert_outbox(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     out: str | None = None,
     every: timedelta | None = None,
     files_per_batch: int | None = None,
-    lateness: timedelta = 10 * MINUTE,
     policy: Policy = DEFAULT_POLICY,
+    all_feeds: bool = False,
 ) -> DataFrame:
-    """Put each live alert in the outbox, with its final count, once its window has closed.
+    """Put each live alert in the outbox at once, and a follow-up whenever later rows add hits.
 
-    A window closes when the feed has moved ``lateness`` past its end; later rows are not counted.
+    A message tells all the alert's ``hits`` so far, and the ``earlier_hits`` of the one before it.
     """
-    inputs = Inputs(spark, data_dir)
-    live = _live_events(inputs, files_per_batch)
-    closed = final_alerts(live, inputs.profiles, lateness, policy=policy)
-    outbox = Outbox(spark, output_folder(spark, out, "live_outbox"))
-    start_deliveries(closed, inputs.read(schemas.ALERT_ROUTES), outbox, every).awaitTermination()
-    return outbox.read()
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out, "live_outbox")
+    outbox, routes = Outbox(spark, f"{folder}/messages"), inputs.read(schemas.ALERT_ROUTES)
+
+    def tell(changed: DataFrame) -> None:
+        outbox.deliver(changed, routes, follow_ups=True)
+        tidy(outbox.table)
+
+    stream = AlertStream(spark, f"{folder}/alerts", inputs.profiles, policy=policy, on_change=tell)
+    stream.start(inputs.live(all_feeds, files_per_batch), every).awaitTermination()
+    return outbox.read(follow_ups=True)
 
 
 def stream_event_scoring(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     out: str | None = None,
     every: timedelta | None = None,
     files_per_batch: int | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
+    all_feeds: bool = False,
 ) -> DataFrame:
     """Score live events as they come, and store those that raise a detection.
 
@@ -100,23 +104,20 @@ def stream_event_scoring(
     inputs = Inputs(spark, data_dir)
     stream = ScoringStream(spark, output_folder(spark, out, "live_scores"), policy)
     stream.prepare(inputs.profiles, inputs.baseline(as_of, policy), as_utc(as_of).isoformat())
-    stream.start(_live_events(inputs, files_per_batch), every).awaitTermination()
+    stream.start(inputs.live(all_feeds, files_per_batch), every).awaitTermination()
     return stream.read()
 
 
 def stream_object_enumeration(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     out: str | None = None,
     every: timedelta | None = None,
     files_per_batch: int | None = None,
+    all_feeds: bool = False,
 ) -> DataFrame:
     """Watch the live feed for users who go through many objects, counting late rows too."""
     stream = EnumerationStream(spark, output_folder(spark, out, "live_enumeration"))
-    stream.start(_live_events(Inputs(spark, data_dir), files_per_batch), every).awaitTermination()
+    stream.start(Inputs(spark, data_dir).live(all_feeds, files_per_batch), every).awaitTermination()
     return stream.read()
-
-
-def _live_events(inputs: Inputs, files_per_batch: int | None) -> DataFrame:
-    return feeds.structured_events(inputs.table(schemas.DB_AUDIT_LOG).stream(files_per_batch))

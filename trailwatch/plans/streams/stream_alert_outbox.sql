@@ -1,4 +1,2 @@
--- The messages of the alerts whose windows have closed, if the feed comes as one delivery.
-SELECT *
-FROM alert_outbox
-WHERE window_end <= (SELECT max(event_time) FROM structured_events) - INTERVAL 10 MINUTES
+-- The live messages if the feed comes as one delivery, so that none is a follow-up.
+SELECT *, 0::BIGINT AS earlier_hits FROM alert_outbox

@@ -1,17 +1,14 @@
-"""The stored log of normalised events, divided by event day, and its retention."""
+"""The stored log of normalised events, divided by event day."""
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trailwatch.functions.times import DAY, as_utc, since, utc_date
+from trailwatch.functions.times import as_utc, since, utc_date
 from trailwatch.sources.store import Batch, StoredTable
 
-RETENTION = 90 * DAY
-
 
 class EventLog:
     """A log that batch loads and streams append to. Repeated rows are kept."""
@@ -33,32 +30,6 @@ class EventLog:
             return self.table.read()
         return self.table.read_from(as_utc(start).date()).where(since(start))
 
-    def purge(self, as_of: datetime, retention: timedelta = RETENTION) -> DataFrame:
-        """Take the expired events out of the log, and account for them by source and day.
-
-        Whole days are dropped unread; only a day that the cut-off runs through is written again.
-        """
-        cutoff = as_utc(as_of) - retention
-        first_day = str(cutoff.date())
-        expired_days = [day for day in self.table.partitions() if day < first_day]
-        removed = self.table.read([*expired_days, first_day]).where(~since(cutoff))
-
-        self.table.drop(expired_days)
-        straddling = self.table.read([first_day])
-        if cutoff.time() != time.min and not straddling.where(~since(cutoff)).isEmpty():
-            self.table.replace(straddling.where(since(cutoff)), [first_day])
-
-        return (
-            self.table.read()
-            .withColumn("kept", F.lit(True))
-            .unionByName(removed.withColumn("kept", F.lit(False)))
-            .groupBy("source_type", "event_date")
-            .agg(
-                F.count_if("kept").alias("rows_kept"),
-                F.count_if(~F.col("kept")).alias("rows_removed"),
-            )
-        )
-
 
 def _dated(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", utc_date())

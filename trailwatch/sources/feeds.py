@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch.functions.times import since
-from trailwatch.sources.schemas import AUDIT_HISTORY, DB_AUDIT_LOG, EVENT_COLUMNS
+from trailwatch.sources.schemas import AUDIT_HISTORY, DB_AUDIT_LOG, EVENT_COLUMNS, TableSchema
 
 # The source_type of the two live feeds' events.
 STRUCTURED_SOURCE = "AzureSQL"
@@ -19,6 +19,12 @@ HOST_SOURCE = "SqlServerVM"
 # When a history row happened, or failing that, when it was loaded.
 HISTORY_TIME = "coalesce(event_time_t, time_generated)"
 
+_OUTCOMES = TableSchema(
+    "outcomes",
+    {"succeeded": "boolean", "affected_rows": "bigint"},
+    optional=("succeeded", "affected_rows"),
+)
+
 
 def structured_events(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One event per row of the structured feed, with ``succeeded`` and ``affected_rows``.
@@ -78,15 +84,20 @@ def labelled_history(history: DataFrame) -> DataFrame:
 
 
 def union_events(*feeds: DataFrame | None) -> DataFrame:
-    """All events of the feeds that are present, repeats included."""
-    present = [feed.selectExpr(*EVENT_COLUMNS) for feed in feeds if feed is not None]
+    """All events of the feeds that are present, repeats included.
+
+    ``succeeded`` and ``affected_rows`` are null where a feed does not record them.
+    """
+    present = [_OUTCOMES.complete(feed) for feed in feeds if feed is not None]
     if not present:
         raise ValueError("none of the audit feeds is present")
-    return reduce(DataFrame.unionByName, present)
+    columns = (*EVENT_COLUMNS, *_OUTCOMES.columns)
+    return reduce(DataFrame.unionByName, (feed.selectExpr(*columns) for feed in present))
 
 
 def _texts(**origins: str) -> list[str]:
-    return [f"coalesce({origin}, '') AS {name}" for name, origin in origins.items()]
+    # Unlike coalesce, this form lets a test for equality reach the scan.
+    return [f"if({origin} IS NULL, '', {origin}) AS {name}" for name, origin in origins.items()]
 
 
 def _history_event_columns(event_time: str) -> list[str]:

@@ -65,6 +65,10 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._hadoop_path(self / name)):
             raise FileExistsError(self / name)
 
+    def delete(self, name: str) -> None:
+        """Remove a file or folder. Callers pass only names that they have made in this run."""
+        self._fs.delete(self._hadoop_path(self / name), True)
+
     def temporary_child(self) -> str:
         """Make a uniquely named subfolder that goes away when the application ends."""
         child = self / f"work-{uuid4().hex}"

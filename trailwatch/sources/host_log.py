@@ -7,6 +7,7 @@ statement is taken out before the other keys are read, so its text cannot forge
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from trailwatch.sources.feeds import HOST_SOURCE
 from trailwatch.sources.schemas import EVENT_COLUMNS
 
 # What marks an entry as an audit record: the program that wrote it or a word, and a field name.
-_AUDIT_SOURCE = "(?i)^MSSQL"
+DATABASE_ENGINE = "(?i)^MSSQL"
 _AUDIT_WORDS = ("audit",)
 _AUDIT_FIELDS = ("server_principal_name", "action_id", "statement")
 
@@ -38,11 +39,14 @@ _FIELDS = {
 _STATEMENT_VALUE = r"((?:\S++|\s++(?!additional_information))*+)"
 
 
-def host_log_events(log: DataFrame, action_codes: DataFrame) -> DataFrame:
-    """One event per audit record in the log. An action code without a name stands for itself."""
+def host_log_events(log: DataFrame, action_codes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One event per audit record in the log. An action code without a name stands for itself.
+
+    ``keep`` passes further columns on.
+    """
     text = text_or_empty("rendered_description")
     is_audit_record = (
-        F.col("source").rlike(_AUDIT_SOURCE) | has_term(text, _AUDIT_WORDS)
+        F.col("source").rlike(DATABASE_ENGINE) | has_term(text, _AUDIT_WORDS)
     ) & has_term(text, _AUDIT_FIELDS)
     statement_field = _key("statement") + _STATEMENT_VALUE
 
@@ -54,12 +58,13 @@ def host_log_events(log: DataFrame, action_codes: DataFrame) -> DataFrame:
         text.alias("raw_record"),
         F.regexp_extract(text, statement_field, 1).alias("statement"),
         F.regexp_replace(text, statement_field + "(?s)(.*)", "statement:$2").alias("other_fields"),
+        *keep,
     )
     parsed = records.withColumns({name: _value(*field) for name, field in _FIELDS.items()})
     return (
         _with_action_names(parsed, action_codes.select("action_code", "action_name"))
         .withColumn("action_name", F.coalesce("action_name", "action_code"))
-        .select(*EVENT_COLUMNS)
+        .select(*EVENT_COLUMNS, *keep)
     )
 
 

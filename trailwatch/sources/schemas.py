@@ -158,6 +158,17 @@ SECURITY_ALERTS = TableSchema(
     },
 )
 
+MODEL_REPLIES = TableSchema(
+    "model_replies",
+    {
+        "reply_id": "bigint",
+        "replied_at": "timestamp",
+        "model_name": "string",
+        "record_id": "bigint",
+        "reply": "string",
+    },
+)
+
 SECURITY_INCIDENTS = TableSchema("security_incidents", {"time_generated": "timestamp"})
 
 SENSITIVE_CATALOG = TableSchema(

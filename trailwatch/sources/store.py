@@ -2,8 +2,8 @@
 
 Spark writes every batch of rows as Parquet into a new subfolder. A small version file, written
 last, lists the subfolders that make up the table. A job that stops halfway therefore leaves the
-table as it was, and a reader is never disturbed by a writer. Nothing is overwritten or deleted;
-``released_folders`` tells the owner of the storage what may be cleared away.
+table as it was. Nothing is overwritten. ``clear_own_files`` deletes what this run wrote and the
+table no longer needs; ``released_folders`` tells the owner of the storage what else may go.
 
 A table takes one writer at a time.
 """
@@ -11,8 +11,8 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -23,17 +23,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailwatch.sources.files import Folder
-from trailwatch.sources.scratch import cached, input_bytes
+from trailwatch.sources.scratch import input_bytes
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SMALL_WRITE_BYTES = 32 << 20
 
 
 class Batch(NamedTuple):
-    """Names a write, so that repeating it has no effect. A writer's numbers must rise."""
+    """Names a write, so that repeating it has no effect.
+
+    A writer's numbers must rise. One whose writes have steps numbers them with lists.
+    """
 
     writer: str
-    number: int = 0
+    number: int | list[int] = 0
 
 
 @dataclass
@@ -42,10 +45,12 @@ class _Version:
     schema: dict | None = None
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
+    batches: dict[str, int | list[int]] = field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
+        if batch is None or batch.writer not in self.batches:
+            return False
+        return self.batches[batch.writer] >= batch.number
 
     def folders_of(self, partitions: Sequence[object] | None) -> list[str]:
         if partitions is None:
@@ -57,6 +62,21 @@ class _Version:
         return sorted(set(self.folders) - set(self.folders_of(partitions)))
 
 
+@dataclass
+class _OwnFiles:
+    """The version files and folders that this run made, and the last version to use each folder."""
+
+    versions: set[int] = field(default_factory=set)
+    last_used: dict[str, int] = field(default_factory=dict)
+
+    def note_use(self, version: _Version) -> None:
+        used = {*version.folders, *map(_write_of, version.folders)}
+        self.last_used |= dict.fromkeys(used & self.last_used.keys(), version.number)
+
+
+_own_files: defaultdict[str, _OwnFiles] = defaultdict(_OwnFiles)
+
+
 class StoredTable:
     """A Parquet table in a folder, optionally divided by one date or text column."""
 
@@ -65,6 +85,7 @@ class StoredTable:
         self.path = str(path)
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
+        self._own = _own_files[self._data.qualified("")]
         current = self._current()
         self.partition_by = current.partition_by if current.number else partition_by
         if partition_by not in (None, self.partition_by):
@@ -78,6 +99,10 @@ class StoredTable:
         """Whether the write of that name has been completed."""
         return self._current().holds(batch)
 
+    def last_number(self, writer: str) -> int | list[int] | None:
+        """The number of that writer's latest completed write, if it has one."""
+        return self._current().batches.get(writer)
+
     def partitions(self) -> list[str]:
         """The values of the dividing column, as text and in order."""
         return sorted({_partition_of(folder) for folder in self._current().folders})
@@ -87,12 +112,7 @@ class StoredTable:
         version = self._current()
         if not version.number:
             raise FileNotFoundError(f"no stored table in {self.path}")
-        schema = StructType.fromJson(version.schema)
-        paths = [self._data / folder for folder in version.folders_of(partitions)]
-        reader = self.spark.read.schema(schema)
-        if paths:
-            reader = reader.option("basePath", self._data.path)
-        return reader.parquet(*paths).select(*schema.names)
+        return self._read(version, version.folders_of(partitions))
 
     def read_from(self, first: object) -> DataFrame:
         """The partitions from ``first`` on, and the null one. Earlier ones are not even listed."""
@@ -133,7 +153,7 @@ class StoredTable:
         """Replace the content, and point a view in the catalog at it for other sessions to use."""
         self.replace(rows)
         if folders := self._current().folders:
-            path = self._data.qualified(folders[0].partition("/")[0]).replace("`", "``")
+            path = self._data.qualified(_write_of(folders[0])).replace("`", "``")
             query = f"SELECT * FROM parquet.`{path}`"
         else:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in rows.dtypes)
@@ -147,24 +167,41 @@ class StoredTable:
         if version.folders_of(partitions):
             self._commit(version, version.folders_besides(partitions))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows in place of stored ones with the same keys, which must fix the partition.
+    def compact(
+        self, max_pieces: int = 1, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Merge the small writes that a stream leaves, optionally folding their rows.
 
-        Only the partitions that the rows fall in are read and written again.
+        A partition's pieces are merged when more than ``max_pieces`` of them have been merged
+        equally often. So after n writes it has O(log n) pieces, and no row was copied more often.
         """
-        if not self.partitions():
-            self.append(rows)
-            return
-        with cached(rows):
-            if touched := self.partitions_in(rows):
-                others = self.read(touched).join(rows, list(keys), "left_anti")
-                self.replace(rows.unionByName(others), touched)
-
-    def compact(self, max_pieces: int = 1) -> None:
-        """Merge each partition that is made of more writes than this, as a stream leaves them."""
-        pieces = Counter(map(_partition_of, self._current().folders))
-        if crowded := [partition for partition, n in pieces.items() if n > max_pieces]:
-            self.replace(self._cluster(self.read(crowded)), crowded)
+        version, tiers = self._current(), defaultdict(lambda: defaultdict(list))
+        for folder in version.folders:
+            merges = int(_write_of(folder).partition("-")[2] or 0)
+            tiers[merges][_partition_of(folder)].append(folder)
+        for merges, pieces in sorted(tiers.items()):
+            crowded = [one for tier in pieces.values() if len(tier) > max_pieces for one in tier]
+            if crowded:
+                rows = self._read(version, crowded)
+                merged = self._write(self._cluster(fold(rows) if fold else rows), merges + 1)
+                self._commit(version, sorted({*version.folders} - {*crowded}) + merged)
+                self.compact(max_pieces, fold)
+                return
+
+    def clear_own_files(self, keep_versions: int = 1) -> None:
+        """Delete what this run wrote and none of the last ``keep_versions`` versions uses.
+
+        A DataFrame that was opened on an older version can no longer be read.
+        """
+        current = self._current()
+        self._own.note_use(current)
+        outdated = max(0, current.number - max(1, keep_versions))
+        for folder in [name for name, used in self._own.last_used.items() if used <= outdated]:
+            self._data.delete(folder)
+            del self._own.last_used[folder]
+        for number in [number for number in self._own.versions if number <= outdated]:
+            self._versions.delete(_version_file(number))
+            self._own.versions.remove(number)
 
     def partitions_in(self, rows: DataFrame) -> list[object]:
         """The values of the dividing column among the rows: one per day, panel or the like."""
@@ -173,7 +210,7 @@ class StoredTable:
     def released_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which can go once no job uses the table."""
         live = set(self._current().folders)
-        live_writes = {folder.partition("/")[0] for folder in live}
+        live_writes = set(map(_write_of, live))
         released = []
         for write in self._data.names("write=*"):
             released += self._folders_in(write) if write in live_writes else [write]
@@ -185,17 +222,29 @@ class StoredTable:
 
     def _commit(self, base: _Version, folders: list[str]) -> None:
         version = _Version(base.number + 1, base.schema, self.partition_by, folders, base.batches)
-        self._versions.create_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
+        self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._own.versions.add(version.number)
+        self._own.note_use(version)
+
+    def _read(self, version: _Version, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        reader = self.spark.read.schema(schema)
+        if folders:
+            reader = reader.option("basePath", self._data.path)
+        return reader.parquet(*(self._data / folder for folder in folders)).select(*schema.names)
 
     def _check_columns(self, rows: DataFrame, schema: StructType) -> None:
         stored = {column.name: column.dataType.simpleString() for column in schema}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"the table in {self.path} has the columns {stored}: {rows.dtypes}")
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write=w{uuid4().hex}"
+    def _write(self, rows: DataFrame, merges: int = 0) -> list[str]:
+        write = f"write=w{uuid4().hex}-{merges}"
+        self._own.last_used[write] = 0
         rows.write.parquet(self._data / write, partitionBy=self.partition_by)
-        return self._folders_in(write)
+        folders = self._folders_in(write)
+        self._own.last_used |= dict.fromkeys(folders, 0)
+        return folders
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it is written as few, large files.
@@ -215,3 +264,11 @@ class StoredTable:
 
 def _partition_of(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _version_file(number: int) -> str:
+    return f"{number:012d}.json"

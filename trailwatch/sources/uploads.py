@@ -21,6 +21,7 @@ from trailwatch.functions.times import DAY, as_utc, instant, utc_date
 from trailwatch.operators.grouping import union_all
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources.schemas import HISTORY_FIELDS
+from trailwatch.sources.scratch import cached
 from trailwatch.sources.store import Batch, StoredTable
 
 RECORD_COLUMNS = ("upload_id", "record_no", "time_generated", *HISTORY_FIELDS)
@@ -33,17 +34,26 @@ _DERIVED = ("source_type_s", "schema_name_s", "is_sensitive_object_b", "is_after
 _UPLOADED = {name[:-2]: name[-2:] for name in HISTORY_FIELDS if name not in _DERIVED}
 
 
-def upload_records(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One history row per object in the uploads whose body is a complete JSON array of objects."""
-    objects = uploads.select(
+def parse_uploads(uploads: DataFrame) -> DataFrame:
+    """Add ``records``: the typed objects of a body that is a complete JSON array, else null."""
+
+    def typed(record: Column) -> Column:
+        values = (_READERS[kind](record[key]).alias(key + kind) for key, kind in _UPLOADED.items())
+        return F.struct(*values)
+
+    return uploads.withColumn("records", F.transform(parse_objects("body", _UPLOADED), typed))
+
+
+def upload_records(parsed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One history row per record of ``parse_uploads``."""
+    records = parsed.select(
         "upload_id",
         F.col("received_at").alias("time_generated"),
-        F.posexplode(_parsed_body()).alias("record_no", "record"),
+        F.posexplode_outer("records").alias("record_no", "record"),
     )
-    typed = objects.withColumns(
-        {key + suffix: _READERS[suffix](F.col("record")[key]) for key, suffix in _UPLOADED.items()}
-    )
-    return shape_history_records(typed, policy).select(*RECORD_COLUMNS)
+    # An inner explode would add a filter of its own, which parses each body once more.
+    flat = records.where(F.isnotnull("record_no")).select("*", "record.*")
+    return shape_history_records(flat, policy).select(*RECORD_COLUMNS)
 
 
 def shape_history_records(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -61,7 +71,7 @@ def shape_history_records(records: DataFrame, policy: Policy = DEFAULT_POLICY) -
     )
 
 
-def rejected_uploads(uploads: DataFrame) -> DataFrame:
+def rejected_uploads(parsed: DataFrame) -> DataFrame:
     """The uploads that ``upload_records`` leaves out, each with a ``reason``."""
     body = text_or_empty("body")
     reason = first_match(
@@ -72,7 +82,7 @@ def rejected_uploads(uploads: DataFrame) -> DataFrame:
         ],
         "the body holds something besides an array of objects",
     )
-    return uploads.where(F.isnull(_parsed_body())).withColumn("reason", reason)
+    return parsed.where(F.isnull("records")).drop("records").withColumn("reason", reason)
 
 
 def load_report(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -115,18 +125,24 @@ class HistoryLog:
         unnumbered = {"upload_id": F.lit(None).cast("long"), "record_no": F.lit(None).cast("int")}
         self._append(history.withColumns(unnumbered), _ADOPTION)
 
+    def has_adopted(self) -> bool:
+        """Whether the log has taken in a history table."""
+        return self.records.holds(_ADOPTION)
+
     def as_if_adopted(self, history: DataFrame) -> DataFrame:
         """The rows that the log would hold after ``adopt``. Nothing is written."""
         if not self.records.exists():
             return history
         stored = self.records.read()
-        return stored if self.records.holds(_ADOPTION) else union_all([stored, history])
+        return stored if self.has_adopted() else union_all([stored, history])
 
     def load(self, uploads: DataFrame, batch: Batch | None = None) -> None:
         """Append every record of the acceptable uploads, and set the other uploads aside."""
-        self.rejects.append(_not_yet_in(self.rejects, rejected_uploads(uploads)))
-        records = upload_records(uploads, self._policy)
-        self._append(records.withColumn("record_id", F.lit(None).cast("long")), batch)
+        parsed = parse_uploads(uploads)
+        with cached(parsed):
+            self.rejects.append(_not_yet_in(self.rejects, rejected_uploads(parsed)))
+            records = upload_records(parsed, self._policy)
+            self._append(records.withColumn("record_id", F.lit(None).cast("long")), batch)
 
     def backfill(
         self, uploads: DataFrame, as_of: datetime, force: bool = False, guard: timedelta = 80 * DAY
@@ -147,10 +163,6 @@ class HistoryLog:
         self.records.append(records.select("record_id", *RECORD_COLUMNS, day), batch)
 
 
-def _parsed_body() -> Column:
-    return parse_objects("body", _UPLOADED)
-
-
 def _not_yet_in(table: StoredTable, uploads: DataFrame) -> DataFrame:
     if not table.exists():
         return uploads

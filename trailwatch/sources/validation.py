@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailwatch.functions.times import utc_date
+from trailwatch.functions.columns import text_or_empty
+from trailwatch.functions.signals import newest_first
+from trailwatch.functions.times import utc_date, within
+from trailwatch.operators.grouping import union_all
 from trailwatch.sources.feeds import HISTORY_TIME
+from trailwatch.sources.host_log import DATABASE_ENGINE
 from trailwatch.sources.readers import InputTable
-from trailwatch.sources.schemas import AUDIT_HISTORY
+from trailwatch.sources.schemas import AUDIT_HISTORY, DB_AUDIT_LOG, HOST_EVENT_LOG, TableSchema
 
 
 class SchemaMismatch(ValueError):
@@ -25,7 +29,36 @@ def source_coverage(feeds: Sequence[InputTable]) -> DataFrame:
     """
     if problems := [problem for feed in feeds for problem in feed.schema_problems()]:
         raise SchemaMismatch("; ".join(problems))
-    return reduce(DataFrame.unionByName, map(_coverage, feeds))
+    return union_all(map(_coverage, feeds))
+
+
+def recent_records(
+    structured: DataFrame, host_log: DataFrame, as_of: datetime, lookback: timedelta
+) -> DataFrame:
+    """The latest raw rows of the structured feed, and the database engine's in the host log.
+
+    Newest come first. Columns that belong to the other feed are null.
+    """
+
+    def records(rows: DataFrame, feed: TableSchema, *columns: Column) -> DataFrame:
+        return rows.where(within(lookback, as_of, "time_generated")).select(
+            F.lit(feed.name).alias("feed"),
+            "record_id",
+            F.col("time_generated").alias("event_time"),
+            *columns,
+        )
+
+    def text(name: str) -> Column:
+        return text_or_empty(name).alias(name)
+
+    shown = "database_name", "database_principal_name", "action_name", "object_name", "statement"
+    of_host = text("computer"), F.col("event_code"), text("rendered_description")
+    by_engine = host_log.where(F.col("source").rlike(DATABASE_ENGINE))
+    both = [
+        records(structured, DB_AUDIT_LOG, *map(text, shown)),
+        records(by_engine, HOST_EVENT_LOG, *of_host),
+    ]
+    return union_all(both).orderBy(*newest_first(), "feed")
 
 
 def _coverage(feed: InputTable) -> DataFrame:

@@ -1,88 +1,45 @@
-"""The alert rules on a stream: a table that is always current, or a feed of final alerts."""
+"""The alert rules on a stream: a table that is always current, and messages as it changes."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from trailwatch.functions.times import MINUTE, interval
-from trailwatch.operators.alerts import (
-    ALERT_COLUMNS,
-    ALERT_KEY,
-    ALERT_RULES,
-    DEFAULT_SCHEDULE,
-    AlertRule,
-    Schedule,
-    fire,
-    rule_matches,
-    spread_over_evaluations,
-    tally,
-)
-from trailwatch.operators.outbox import Outbox
+from trailwatch.operators import alerts
+from trailwatch.operators.alerts import ALERT_RULES, DEFAULT_SCHEDULE, AlertRule, Schedule
 from trailwatch.policy import DEFAULT_POLICY, Policy
-from trailwatch.streaming.sinks import RunningAggregate, start
+from trailwatch.streaming.sinks import RunningAggregate
 
 
 class AlertStream(RunningAggregate):
-    """Turns a stream of ``rule_matches`` into a table of alerts that equals a replay of them all.
+    """Turns a stream of events into a table of alerts that equals a replay of them all.
 
-    An alert is stored in the micro-batch of its first hit, and any later row updates it.
+    An alert is stored in the micro-batch of its first hit, and any later row updates it. Events
+    are counted before any profile is looked up. ``on_change`` is given the new and updated alerts
+    of each micro-batch, and is given them again if that micro-batch is replayed.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schedule: Schedule = DEFAULT_SCHEDULE
+        self,
+        spark: SparkSession,
+        path: str,
+        profiles: DataFrame | None,
+        rules: Sequence[AlertRule] = ALERT_RULES,
+        schedule: Schedule = DEFAULT_SCHEDULE,
+        policy: Policy = DEFAULT_POLICY,
+        on_change: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        super().__init__(spark, path, ALERT_KEY, "window_start")
+        super().__init__(spark, path, alerts.ALERT_KEY, "window_start", on_change)
+        self._profiles = profiles
+        self._rules = rules
         self._schedule = schedule
-
-    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        needed = stream.select("rule_name", "severity", "minimum", "user_name", "event_time")
-        return super().start(needed, every)
+        self._policy = policy
 
     def condense(self, rows: DataFrame) -> DataFrame:
-        return spread_over_evaluations(tally(rows, self._schedule), self._schedule)
+        return alerts.tally_by_source(
+            rows, self._profiles, self._rules, self._schedule, self._policy
+        )
 
     def finish(self, partials: DataFrame) -> DataFrame:
-        slots = partials.groupBy(*partials.drop("events").columns)
-        return fire(slots.agg(F.sum("events").alias("events")))
-
-
-def final_alerts(
-    events: DataFrame,
-    profiles: DataFrame,
-    lateness: timedelta = 10 * MINUTE,
-    rules: Sequence[AlertRule] = ALERT_RULES,
-    schedule: Schedule = DEFAULT_SCHEDULE,
-    policy: Policy = DEFAULT_POLICY,
-) -> DataFrame:
-    """An append-mode stream that gives each alert once, when its window can no longer change.
-
-    This suits receivers who cannot take updates. The state is bounded by the watermark, at the
-    price that rows more than ``lateness`` behind the newest event may not be counted.
-    """
-    if schedule.every % schedule.bucket or schedule.lookback % schedule.bucket:
-        raise ValueError("the cadence and the look-back must be whole numbers of buckets")
-    timed = events.withWatermark("event_time", interval(lateness))
-    keys = ["rule_name", "severity", "user_name"]
-    minimum, count = F.col("minimum"), F.col("count")
-    return (
-        rule_matches(timed, profiles, rules, policy)
-        .groupBy(*keys, minimum, F.window("event_time", interval(schedule.bucket)))
-        .count()
-        .where(count >= F.zeroifnull(minimum))
-        .groupBy(*keys, schedule.evaluations("window"))
-        .agg(F.sum(F.when(F.isnull(minimum), count).otherwise(1)).alias("hits"))
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .select(*ALERT_COLUMNS)
-    )
-
-
-def start_deliveries(
-    alerts: DataFrame, routes: DataFrame, outbox: Outbox, every: timedelta | None = None
-) -> StreamingQuery:
-    """Hand a stream of alerts to the outbox, which ignores a micro-batch that is replayed."""
-    return start(alerts, lambda rows, _: outbox.deliver(rows, routes), outbox.table.path, every)
+        return alerts.fire_across_sources(partials)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trailwatch.functions.signals import is_anomaly
-from trailwatch.operators.enrichment import enrich
+from trailwatch.operators.enrichment import enricher
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources.event_log import EventLog
 from trailwatch.sources.store import Batch, StoredTable
@@ -43,9 +43,12 @@ class ScoringStream:
 
     def start(self, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Score the stream against the edition that was prepared last."""
-        scored = enrich(events, self._profiles.read(), self._baseline.read(), self._policy)
-        detections = scored.where(is_anomaly()).select(*DETECTION_COLUMNS)
-        return start_ingest([detections], self._detections, every)
+        enrich = enricher(self._profiles.read(), self._baseline.read(), self._policy)
+
+        def detections(batch: DataFrame) -> DataFrame:
+            return enrich(batch).where(is_anomaly()).select(*DETECTION_COLUMNS)
+
+        return start_ingest([events], self._detections, every, detections)
 
     def read(self) -> DataFrame:
         """The detections stored so far."""

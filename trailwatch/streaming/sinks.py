@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailwatch.functions.times import interval, utc_date
@@ -15,7 +16,9 @@ from trailwatch.sources.files import Folder
 from trailwatch.sources.scratch import cached
 from trailwatch.sources.store import Batch, StoredTable
 
-MAX_PIECES_PER_DAY = 24
+MAX_PIECES = 8
+# A reader may go on using a table as it was this many commits ago.
+KEPT_VERSIONS = 60
 
 Sink = Callable[[DataFrame, Batch], None]
 
@@ -39,20 +42,35 @@ def start(
     return writer.option("checkpointLocation", progress.path).start()
 
 
+def tidy(table: StoredTable, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Keep the folders and version files of a table that a stream writes to from piling up."""
+    table.compact(MAX_PIECES, fold)
+    table.clear_own_files(KEPT_VERSIONS)
+
+
 class RunningAggregate(ABC):
     """Keeps an aggregate of a stream exact, however late its rows come.
 
     Spark's state store would have to either forget old keys or grow for ever. Here the state is a
     table of partial results, divided by day like the results. A micro-batch reads only the days
-    that it touches, and recomputes only the keys that it touches.
+    that it touches, and writes only the keys that it touches: as new revisions, of which a reader
+    takes the latest and compaction drops the others.
 
     ``keys`` identify a result row, and ``time`` is the one among them that gives its day.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], time: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        time: str,
+        on_change: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         self._path = path
         self._keys = list(keys)
         self._time = time
+        self._on_change = on_change
         self._partials = StoredTable(spark, f"{path}/partials", "day")
         self._results = StoredTable(spark, f"{path}/results", "day")
 
@@ -66,22 +84,34 @@ class RunningAggregate(ABC):
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow the stream."""
-        self._results.create(self._dated(self.finish(self.condense(stream))).schema)
+        self._results.create(self._revised(self.condense(stream), 0).schema)
         return start(stream, self._absorb, self._path, every)
 
     def read(self) -> DataFrame:
         """The results as they stand."""
-        return self._results.read().drop("day")
+        return self._latest(self._results.read()).drop("day", "revision")
 
     def _absorb(self, rows: DataFrame, batch: Batch) -> None:
         if self._partials.holds(batch):
             return
         fresh = self._dated(self.condense(rows))
         with cached(fresh):
+            changed = self._revised(self._with_earlier(fresh), batch.number)
+            self._results.append(changed, batch)
+            if self._on_change:
+                self._on_change(changed)
             # The partial results are stored last. Until then, a replay computes the same results.
-            self._results.upsert(self._dated(self.finish(self._with_earlier(fresh))), self._keys)
             self._partials.append(fresh, batch)
-        self._partials.compact(MAX_PIECES_PER_DAY)
+        tidy(self._partials)
+        tidy(self._results, self._latest)
+
+    def _revised(self, partials: DataFrame, revision: int) -> DataFrame:
+        results = self._dated(self.finish(partials))
+        return results.withColumn("revision", F.lit(revision).cast("long"))
+
+    def _latest(self, results: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct("*"), "revision").alias("newest")
+        return results.groupBy(*self._keys).agg(newest).select("newest.*")
 
     def _with_earlier(self, fresh: DataFrame) -> DataFrame:
         if not self._partials.exists():
