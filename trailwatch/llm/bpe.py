@@ -155,7 +155,8 @@ def encode(docs: DataFrame, codec: BytePairCodec, *, decode_again: bool = False)
 
     ``decode_again`` also adds ``decoded``, the text that those ids give, in the same pass. A null
     or empty text has no ids. A special token that stands in a text gets its own id, and none is
-    added. Every row, repeated or not, gives one row.
+    added. Every row, repeated or not, gives one row with all its other columns, so an empty table
+    gives none.
     """
     schema = "ids array<int>" + ", decoded string" * decode_again
     return with_text_results(docs, partial(_encode_slice, codec, decode_again), schema)

@@ -134,7 +134,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with the score 0, and so is every text if the
     model has learned no language. A tie goes to the first language by name. Every row, repeated or
-    not, gives one row, and nothing is shuffled.
+    not, gives one row with all its other columns, so an empty table gives none. Nothing is
+    shuffled.
     """
     return with_text_results(docs, model.identify, "lang_pred string, score double")
 

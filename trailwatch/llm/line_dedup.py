@@ -23,8 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch.functions.vectors import using
-from trailwatch.llm.tables import skew_join, spare_name
-from trailwatch.llm.texts import WORD
+from trailwatch.llm.tables import WORD, skew_join, spare_name
 from trailwatch.operators.grouping import union_all
 from trailwatch.operators.joins import lookup
 from trailwatch.sources.scratch import materialize

@@ -16,8 +16,7 @@ from itertools import cycle, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailwatch.llm.tables import spare_name, with_prefix_sums
-from trailwatch.llm.texts import WORD
+from trailwatch.llm.tables import WORD, spare_name, with_prefix_sums
 from trailwatch.operators.grouping import top_per_group
 from trailwatch.sources.scratch import materialize
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch.functions.vectors import using
-from trailwatch.llm.texts import WORD
+from trailwatch.llm.tables import WORD
 from trailwatch.sources.scratch import materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1

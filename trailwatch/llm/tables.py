@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from trailwatch.sources.scratch import materialize
 
+# A word, for every operator that counts words: anything between ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
 _HOT_KEYS = 10_000
 _ROWS_PER_SALT = 250
 _MAX_SALTS = 10_000

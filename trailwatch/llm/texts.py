@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -18,7 +19,6 @@ from pyspark.sql.types import StructType
 from trailwatch.sources.files import Folder
 from trailwatch.sources.scratch import shared_folder
 
-WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 4 << 20
 _CACHE_BYTES = 64 << 20
 _WORDS_AT_ONCE = 10_000
@@ -44,7 +44,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder, name = Folder(spark, shared_folder(spark).temporary_child()), f"{package.name}.zip"
+        folder = Folder(spark, shared_folder(spark).temporary_child())
+        name = f"{package.name}-{uuid4().hex}.zip"
         folder.create_bytes(name, content.getvalue())
         context.addPyFile(folder.qualified(name))
     _equipped.add(context)

@@ -189,7 +189,7 @@ def score_toxicity(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
     A span is a run of tokens whose marginals are at least one half, as code-point offsets from 0
     with the end excluded, and its highest marginal. ``ToxicityTagger`` says how the marginals add
     up to the score. A null or empty text scores 0 and has no spans. Every row, repeated or not,
-    gives one row.
+    gives one row with all its other columns, so an empty table gives none.
     """
     return with_text_results(docs, tagger.tag, _RESULTS)
 
