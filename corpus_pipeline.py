@@ -2,8 +2,9 @@
 
 Each stage takes the session, what its predecessor kept and the data folder. All but the last give
 the columns of ``documents``, which are written to the cluster's shared folder and read back, so a
-lost executor costs at most the stage that is running. Null and empty texts, repeated rows and empty
-tables are treated as the docstrings of the operators say; other columns are dropped.
+lost executor costs at most the stage that is running. Every stage reads whole texts however long,
+gives no rows for an empty table, and drops any extra columns, whatever their names. A null ``lang``
+or ``n_chars`` plays no part, and a null ``source`` is a source like any other.
 """
 
 from __future__ import annotations
@@ -18,30 +19,45 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a tagger, trained on the data folder's labels, finds toxic."""
+    """Drop the documents that a tagger, trained on the data folder's labels, finds toxic.
+
+    Null and empty texts stay. Repeated rows stay or go together, and ids play no part.
+    """
     tagger = queries.toxicity_tagger(spark, sf_dir)
     return toxicity.drop_toxic(docs.select(*DOCUMENT_COLUMNS), tagger)
 
 
 def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take recurring lines out of the texts. Emptied documents stay, as copies of each other."""
+    """Take recurring lines out of all texts but the first that has them, and recount ``n_chars``.
+
+    Every row stays, also if it is repeated, has no id, or its text is null, empty or emptied.
+    """
     cleaned = line_dedup.drop_recurring_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Null and empty texts form one group. A repeated row stays once, and a row without an id goes.
+    """
     return simhash.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), **queries.SIMHASH)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it, in the order of the curriculum."""
+    """Give each document as often as the mix takes it, in the order of the curriculum.
+
+    Null and empty texts are never taken, repeated rows each count, and ties go to the smaller id.
+    """
     mixed = mixing.mix_sources(docs.select(*DOCUMENT_COLUMNS), **queries.MIX)
     return mixed.select(*DOCUMENT_COLUMNS)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row of the mix, in its order, token ids and digests of them and their decoding."""
+    """Give each row of the mix, in its order, token ids and digests of them and their decoding.
+
+    A null or empty text has no ids. A repeated row is encoded each time.
+    """
     return queries.encode_with_digests(mixing.in_stored_order(docs.select("doc_id", "text")))
 
 
