@@ -63,6 +63,15 @@ def test_text_formats_give_the_same_events_as_parquet(spark, estate, tmp_path, l
     )
 
 
+@pytest.mark.parametrize("longer", ["\n", "\r\n"])
+def test_csv_files_with_different_row_ends_stop_the_read(spark, tmp_path, longer):
+    for number, row_end in enumerate(["\n", "\r\n"]):
+        table = [event()] * (5 if row_end == longer else 1)
+        write_text_table(tmp_path / "db_audit_log.csv", number, table, "csv", row_end)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        values(events.structured_events(spark, str(tmp_path)), "action_name")
+
+
 @pytest.mark.parametrize("file_format", ["json", "csv"])
 def test_an_older_text_export_is_accepted(spark, tmp_path, file_format):
     old = event(logical_server_name_s="old-db")

@@ -21,8 +21,6 @@ FORMAT_OPTIONS = {
         "header": "true",
         "enforceSchema": "false",
         "multiLine": "true",
-        # Naming a row end stops Spark from rewriting those inside quotes. A lone LF still is one.
-        "lineSep": "\r\n",
         "escape": '"',
     },
 }
@@ -101,8 +99,19 @@ class InputTable:
             for replaceable in self.schema.stand_ins:
                 columns[replaceable].metadata = {"EXISTS_DEFAULT": f"'{_ABSENT}'"}
         reader = reader.options(**FORMAT_OPTIONS[self._format])
+        if self._format == "csv":
+            reader = reader.option("lineSep", self._row_end())
         return self._with_stand_ins(reader.load(self._folder / name, self._format, columns))
 
+    def _row_end(self) -> str:
+        """Unless it is told how rows end, Spark rewrites the line breaks inside quotes too.
+
+        All files of a table must end their rows as the first does. One that does not fails the
+        check of its header, and so stops the read.
+        """
+        header = self.spark.read.text(self._folder / self._name, lineSep="\n").first()
+        return "\r\n" if header and header.value.endswith("\r") else "\n"
+
     def _with_stand_ins(self, table: DataFrame) -> DataFrame:
         """Tell an absent column from a null. For Parquet this is decided file by file."""
         for name, stand_in in self.schema.stand_ins.items():
