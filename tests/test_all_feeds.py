@@ -28,7 +28,8 @@ def as_one_feed(test_data, estate) -> list[dict]:
         db_audit_log=[
             event(row["user_name"], time=row["event_time"]) | row | {"record_id": place}
             for place, row in enumerate(found)
-        ]
+        ],
+        audit_history=[],
     )
     return found
 

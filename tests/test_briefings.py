@@ -193,7 +193,7 @@ def test_a_model_that_gets_worse_is_caught(spark, estate, tmp_path, out):
     inventive = recording(tmp_path / "calls", "Permission escalation [record 7]")
     second = briefings.explanation_drift_check(spark, data_dir, out=out, model=inventive)
 
-    assert values(first, *columns) == [(1, 0, 1.0, None, False)]
+    assert values(first, *columns) == [(1, 0, 1.0, 1.0, False)]
     assert values(second, *columns) == [(1, 1, 0.0, 1.0, True)]
     (call,) = (tmp_path / "calls").iterdir()
     (shown,) = json.loads(call.read_text().splitlines()[-1])

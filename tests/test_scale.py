@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.results import assert_matches_sql, plan_of, rows_on_disk, values
 from tests.tables import event, profile
-from trailwatch.operators import enrichment, panels
+from trailwatch.operators import alerts, enrichment, panels
 from trailwatch.operators.grouping import top_per_group
 from trailwatch.operators.hunting import Search
 from trailwatch.operators.joins import MAX_BROADCAST_SETTING, lookup
@@ -137,7 +137,7 @@ def scratch_rows(spark):
 @pytest.mark.parametrize("name", ["failed_login_bursts", "query_volume_spikes", "alert_burst_hits"])
 def test_the_action_reaches_the_only_scan(plan, name):
     (pushed,) = re.findall(r"PushedFilters: .*", plan(name))
-    assert "EqualTo(action_name," in pushed
+    assert re.search(r"(EqualTo|In)\(action_name,", pushed)
 
 
 def test_without_broadcasts_whole_events_are_shuffled_once(plan, configure):
@@ -157,7 +157,7 @@ def test_dashboards_and_live_alerts_shuffle_only_counts(spark, test_data, config
     inputs = Inputs(spark, str(test_data / "sf0.001"))
     classified = enrichment.classify_risk(enrichment.flag_content(inputs.events))
     dashboard = panels.count_panels(classified, panels.dashboard_panels(), inputs.profiles)
-    tallies = AlertStream(spark, out, inputs.profiles).condense(inputs.events)
+    tallies = AlertStream(spark, out, inputs.profiles).condense(alerts.event_matches(inputs.events))
     for text in map(plan_of, (dashboard, tallies)):
         assert shuffles_of(text, "user_name") > 0
         assert shuffles_of(text, "statement") == shuffles_of(text, "event_time") == 0

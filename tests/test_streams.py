@@ -157,5 +157,6 @@ def test_many_micro_batches_leave_few_files(spark, estate, out, monkeypatch, job
         estate.add(db_audit_log=[event("breakglass_admin", time=NOON + minute * MINUTE)])
     stored = job(spark, estate.path, out=out, files_per_batch=1)
     assert_matches_sql(stored, job.__name__, estate.path)
-    for folder in [*Path(out).rglob("versions"), *Path(out).rglob("data")]:
-        assert len([*folder.iterdir()]) == 2
+    # Nine pieces have become three, which the last version but one still lists, and then one.
+    for name, entries in [("versions", 2), ("data", 3 + 1)]:
+        assert {len([*folder.iterdir()]) for folder in Path(out).rglob(name)} == {entries}

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,8 +51,8 @@ def is_after_hours(policy: Policy, time: ColumnOrName = "event_time") -> Column:
 
 
 def has_action(names: Sequence[str]) -> Column:
-    """Whether the action is exactly one of these. As equalities, the test reaches the scan."""
-    return reduce(or_, (F.col("action_name") == name for name in names), F.lit(False))
+    """Whether the action is exactly one of these."""
+    return F.col("action_name").isin(*names)
 
 
 def is_query(policy: Policy) -> Column:

@@ -5,9 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
 from math import gcd
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,7 +114,17 @@ def rule_matches(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Each event once per rule that it meets, with ``rule_name``, ``severity`` and ``minimum``."""
-    return _for_eligible_users(_event_matches(events, rules, policy), rules, profiles, policy)
+    return _for_eligible_users(event_matches(events, rules, policy), rules, profiles, policy)
+
+
+def event_matches(events: DataFrame, rules: Sequence[AlertRule], policy: Policy) -> DataFrame:
+    """``rule_matches`` before any profile is looked up. It needs no shuffle."""
+    return match_events(events, {each.name: each.rule for each in rules}, policy).withColumns(
+        {
+            "severity": switch("rule_name", {each.name: each.severity for each in rules}),
+            "minimum": switch("rule_name", {each.name: each.minimum for each in rules}).cast("int"),
+        }
+    )
 
 
 def tally(
@@ -154,20 +162,20 @@ def evaluate_alerts(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Replay the schedule over all the events. Alerts are never suppressed or resolved."""
-    tallies = tally(_event_matches(events, rules, policy), schedule)
+    tallies = tally(event_matches(events, rules, policy), schedule)
     fired = fire(spread_over_evaluations(tallies, schedule))
     return _for_eligible_users(fired, rules, profiles, policy)
 
 
 def tally_by_source(
-    events: DataFrame,
+    matches: DataFrame,
     profiles: DataFrame | None,
     rules: Sequence[AlertRule] = ALERT_RULES,
     schedule: Schedule = DEFAULT_SCHEDULE,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Partial counts per evaluation and ``source_type``. Those of any cut of the events add up."""
-    tallies = tally(_event_matches(events, rules, policy), schedule, by=["source_type"])
+    """``event_matches`` counted per evaluation and source. The counts of any parts add up."""
+    tallies = tally(matches, schedule, by=["source_type"])
     return spread_over_evaluations(_for_eligible_users(tallies, rules, profiles, policy), schedule)
 
 
@@ -185,7 +193,7 @@ def burst_hits(
 ) -> DataFrame:
     """The buckets in which a counting rule reached its minimum."""
     return (
-        tally(_counted_matches(events, policy), schedule)
+        tally(event_matches(events, COUNTING_RULES, policy), schedule)
         .where(_reaches_minimum())
         .select("rule_name", "severity", "user_name", F.col("slot").alias("bucket_start"), "events")
     )
@@ -204,7 +212,7 @@ def missed_by_delay(
     """
     last_run = bucket_start(schedule.every, schedule.slot()) + F.lit(schedule.lookback)
     tallies = tally(
-        _event_matches(events, rules, policy),
+        event_matches(events, rules, policy),
         schedule,
         F.count_if(F.col("received_at") <= last_run).alias("seen_rows"),
         F.max("received_at").alias("last_received_at"),
@@ -230,7 +238,7 @@ def missed_by_bucketing(
     Counts alone rule out nearly all pairs of buckets. Single events are fetched only for the rest,
     each of which by definition holds fewer than twice the minimum.
     """
-    matches = _counted_matches(events, policy)
+    matches = event_matches(events, COUNTING_RULES, policy)
     keys = ["rule_name", "user_name", "boundary"]
     sides = F.explode(F.array("slot", F.col("slot") + F.lit(schedule.bucket)))
     minimum = F.col("minimum")
@@ -283,20 +291,6 @@ def alert_cases(alerts: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> Dat
     )
 
 
-def _event_matches(events: DataFrame, rules: Sequence[AlertRule], policy: Policy) -> DataFrame:
-    return match_events(events, {each.name: each.rule for each in rules}, policy).withColumns(
-        {
-            "severity": switch("rule_name", {each.name: each.severity for each in rules}),
-            "minimum": switch("rule_name", {each.name: each.minimum for each in rules}).cast("int"),
-        }
-    )
-
-
-def _counted_matches(events: DataFrame, policy: Policy) -> DataFrame:
-    counted = reduce(or_, (each.rule.event_test(policy) for each in COUNTING_RULES))
-    return _event_matches(events.where(counted), COUNTING_RULES, policy)
-
-
 def _for_eligible_users(
     rows: DataFrame, rules: Sequence[AlertRule], profiles: DataFrame | None, policy: Policy
 ) -> DataFrame:

@@ -36,7 +36,7 @@ TILED_DETECTIONS = (*SEVERE_DETECTIONS, "Query volume anomaly", "Out-of-role dat
 class Panel:
     """Counts the events that pass ``where`` per ``by``; with ``top``, only the largest groups.
 
-    In ``count_panels``, a panel by user can keep 'only' the privileged users, or have it 'shown'.
+    A panel by user can keep 'only' the privileged users, or have their privilege 'shown'.
     """
 
     by: Mapping[str, ColumnOrName]
@@ -45,8 +45,12 @@ class Panel:
     privilege: Literal["only", "shown"] | None = None
 
     def count(self, events: DataFrame) -> DataFrame:
-        """This panel alone: its grouping columns and ``events``."""
+        """This panel alone, of events with their profiles: its grouping columns and ``events``."""
         keys = [column(value).alias(name) for name, value in self.by.items()]
+        if self.privilege == "shown":
+            keys.append(F.col("is_privileged_user"))
+        elif self.privilege == "only":
+            events = events.where("is_privileged_user")
         counts = events.where(F.lit(self.where)).groupBy(*keys).agg(F.count("*").alias("events"))
         return self.cut(counts)
 

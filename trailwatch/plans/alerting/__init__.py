@@ -68,7 +68,8 @@ def estate_alerts(
         live = AlertStream(spark, folder, inputs.profiles, rules, schedule, policy)
         live.start(inputs.live(True, files_per_batch), poll).awaitTermination()
         return live.read()
-    partials = alerts.tally_by_source(inputs.events, inputs.profiles, rules, schedule, policy)
+    matches = alerts.event_matches(inputs.events, rules, policy)
+    partials = alerts.tally_by_source(matches, inputs.profiles, rules, schedule, policy)
     table = StoredTable(spark, folder)
     table.replace(alerts.fire_across_sources(partials))
     return table.read()
@@ -130,7 +131,7 @@ def alert_burst_hits(
     spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Show the bursts behind the two rules that count: failed logins and query volume."""
-    return alerts.burst_hits(Inputs(spark, data_dir).watched(all_feeds), policy=policy)
+    return alerts.burst_hits(_counted(spark, data_dir, policy, all_feeds), policy=policy)
 
 
 def alerts_missed_by_delay(
@@ -152,4 +153,9 @@ def alerts_missed_by_bucketing(
     spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY, all_feeds: bool = False
 ) -> DataFrame:
     """Find the bursts that the counting rules miss because a bucket boundary splits them."""
-    return alerts.missed_by_bucketing(Inputs(spark, data_dir).watched(all_feeds), policy=policy)
+    return alerts.missed_by_bucketing(_counted(spark, data_dir, policy, all_feeds), policy=policy)
+
+
+def _counted(spark: SparkSession, data_dir: Data, policy: Policy, all_feeds: bool) -> DataFrame:
+    actions = [*policy.failed_login_actions, *policy.query_actions]
+    return Inputs(spark, data_dir, actions=actions).watched(all_feeds)

@@ -255,7 +255,7 @@ def failed_login_bursts(
     all_feeds: bool = False,
 ) -> DataFrame:
     """Find password guessing: many failed logins by a user on a database in five minutes."""
-    events = Inputs(spark, data_dir).watched(all_feeds)
+    events = Inputs(spark, data_dir, actions=policy.failed_login_actions).watched(all_feeds)
     return bursts.failed_login_bursts(events, policy, minimum=minimum)
 
 
@@ -268,7 +268,7 @@ def query_volume_spikes(
     all_feeds: bool = False,
 ) -> DataFrame:
     """Find bulk extraction: many queries by a user in five minutes, and the rows they affected."""
-    events = Inputs(spark, data_dir).watched(all_feeds)
+    events = Inputs(spark, data_dir, actions=policy.query_actions).watched(all_feeds)
     return bursts.query_volume_spikes(events, policy, minimum=minimum)
 
 

@@ -97,7 +97,8 @@ def logins_after_failures(
     minimum: int = bursts.FAILED_LOGIN_MINIMUM,
 ) -> DataFrame:
     """Find logins that succeed within ten minutes of many failures, as if a guess had worked."""
-    return bursts.logins_after_failures(Inputs(spark, data_dir).events, policy, minimum=minimum)
+    inputs = Inputs(spark, data_dir, actions=[*policy.failed_login_actions, *policy.login_actions])
+    return bursts.logins_after_failures(inputs.events, policy, minimum=minimum)
 
 
 def new_client_addresses(

@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailwatch.functions.signals import has_action
 from trailwatch.functions.times import DAY, Horizon, as_utc, since
 from trailwatch.operators.enrichment import enrich, sensitive_baseline
 from trailwatch.operators.grouping import union_all
@@ -53,12 +54,20 @@ class Inputs:
 
     With ``start``, the three audit feeds hold only the events from then on. The bound is put on
     the stored columns, so that Parquet can skip whatever is older, and on the days of stored logs.
+    Likewise, the scan of the structured feed skips all but the ``actions`` that a job names.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: Data, start: datetime | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: Data,
+        start: datetime | None = None,
+        actions: Sequence[str] = (),
+    ) -> None:
         self._spark = spark
         self._folder = data_dir if isinstance(data_dir, DataFolder) else DataFolder(data_dir)
         self._start = start
+        self._actions = actions
 
     @classmethod
     def last(cls, spark: SparkSession, data_dir: Data, span: timedelta, as_of: datetime) -> Inputs:
@@ -182,4 +191,6 @@ class Inputs:
 
     def _raw_feed(self, schema: schemas.TableSchema) -> DataFrame:
         feed = self.read(schema)
+        if schema is schemas.DB_AUDIT_LOG and self._actions and "" not in self._actions:
+            feed = feed.where(has_action(self._actions))
         return feed.where(since(self._start, "time_generated")) if self._start else feed

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from trailwatch.operators import alerts
 from trailwatch.operators.alerts import ALERT_RULES, DEFAULT_SCHEDULE, AlertRule, Schedule
@@ -36,6 +38,11 @@ class AlertStream(RunningAggregate):
         self._schedule = schedule
         self._policy = policy
 
+    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        matches = alerts.event_matches(stream, self._rules, self._policy)
+        needed = "rule_name", "severity", "minimum", "user_name", "event_time", "source_type"
+        return super().start(matches.select(*needed), every)
+
     def condense(self, rows: DataFrame) -> DataFrame:
         return alerts.tally_by_source(
             rows, self._profiles, self._rules, self._schedule, self._policy
