@@ -1,7 +1,7 @@
 """The arithmetic of the neighbour graph, on one block of bounded size at a time.
 
 A *list* holds the best nodes that its ``owner``, a node or a query, has met so far, best first.
-An entry is ``fresh`` in the round in which it joins the list.
+An entry is ``fresh`` in the pass in which it joins the list.
 """
 
 from __future__ import annotations

@@ -1,13 +1,13 @@
 """Approximate nearest neighbours by inner product, on one graph over all vectors.
 
 NN-descent (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic
-Similarity Measures", 2011) starts from random neighbours. In each round every node introduces the
+Similarity Measures", 2011) starts from random neighbours. In each pass every node introduces the
 members of its circle, its neighbours in both directions, to each other, and each keeps the best
 that it has met. A search is greedy: a query keeps a beam of the best nodes seen, and follows the
 links of those that have just entered it.
 
 Spark joins lists to links and to vectors, and NumPy scores what they bring to a block of nodes.
-No step pairs all nodes or broadcasts any, and every round is stored in the shared folder.
+No step pairs all nodes or broadcasts any, and every pass is stored in the shared folder.
 """
 
 from __future__ import annotations
@@ -55,17 +55,17 @@ class NeighbourGraph:
 
 
 def build_graph(
-    embeddings: DataFrame, *, degree: int = 32, settled: float = 0.25, max_rounds: int = 30
+    embeddings: DataFrame, *, degree: int = 32, settled: float = 0.25, max_passes: int = 30
 ) -> NeighbourGraph:
     """Index every row of ``vec_id`` and ``embedding``; other columns are ignored.
 
-    Each node looks for ``degree`` neighbours, until a round replaces less than the share
+    Each node looks for ``degree`` neighbours, until a pass replaces less than the share
     ``settled`` of them. Equal vectors are one node, so copies cost nothing and cannot crowd the
     lists. A row takes no part if its id or vector is null, or if the vector is zero, has a null or
     non-finite component, or has another length than most. Repeated rows count once.
     """
-    if degree < 2 or max_rounds < 1:
-        raise ValueError("degree must be at least 2, and max_rounds at least 1")
+    if degree < 2 or max_passes < 1:
+        raise ValueError("degree must be at least 2, and max_passes at least 1")
     ship_package(embeddings.sparkSession)
     usable = materialize(_usable(embeddings))
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
@@ -82,7 +82,7 @@ def build_graph(
 
     circles, lists = _random_circles(nodes, degree, size), None
     floors = nodes.withColumn("floor", F.lit(None).cast("double"))
-    for _ in range(max_rounds):
+    for _ in range(max_passes):
         proposals = _neighbours_of_neighbours(circles, floors, degree, block_size)
         lists = _merge(lists, proposals, degree, _block("owner", block_size))
         circles = materialize(_circles(lists, degree).hint("rebalance"))
