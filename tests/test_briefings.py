@@ -151,11 +151,11 @@ def test_a_restart_repeats_no_stored_call(spark, estate, tmp_path, monkeypatch,
     assert not any("private" in prompt for prompt in prompts)
 
 
-def test_a_slow_decline_is_measured_against_a_fixed_reference(spark):
+def test_a_slow_decline_is_measured_against_a_fixed_baseline(spark):
     grades = [("Any", trial, 1.04 - 0.04 * trial) for trial in range(1, 7)]
     trials = spark.createDataFrame(grades, "known_detection string, trial int, agreement double")
     assert values(flag_drift(trials).where("has_drifted"), "trial") == [3, 4, 5, 6]
-    assert values(flag_drift(trials, reference_trial=4).where("has_drifted"), "trial") == [6]
+    assert values(flag_drift(trials, baseline_trial=4).where("has_drifted"), "trial") == [6]
 
 
 def test_a_reply_is_graded_by_its_evidence_lines(spark, estate):
@@ -187,7 +187,7 @@ def test_a_model_that_gets_worse_is_caught(spark, estate, tmp_path, out):
     escalation = past("ada", "GRANT x TO y", detection_name_s="Permission escalation")
     others = [past(), past(detection_name_s=None)]
     data_dir = estate.add(audit_history=[escalation, escalation, *others])
-    columns = ("cases", "with_invented_records", "agreement", "reference_agreement", "has_drifted")
+    columns = ("cases", "with_invented_records", "agreement", "baseline_agreement", "has_drifted")
 
     first = briefings.explanation_drift_check(spark, data_dir, out=out)
     inventive = recording(tmp_path / "calls", "Permission escalation [record 7]")

@@ -67,8 +67,9 @@ def test_the_shared_scan_gives_what_each_panel_gives_alone(spark, test_data, tmp
     for _ in range(2):
         dashboards.dashboard_refresh(spark, data_dir, out=out)
     for name, panel in panels.dashboard_panels().items():
-        stored = values(StoredTable(spark, out).read([name]), *panel.by, "events")
-        assert stored and stored == values(panel.count(unified))
+        alone = panel.count(unified)
+        stored = values(StoredTable(spark, out).read([name]), *alone.columns)
+        assert stored and stored == values(alone)
 
 
 def test_the_workbook_shows_zeros_and_runs_without_the_live_feed(spark, estate):

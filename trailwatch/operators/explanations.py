@@ -178,14 +178,14 @@ def grade_diagnoses(answers: DataFrame) -> DataFrame:
     )
 
 
-def flag_drift(trials: DataFrame, reference_trial: int = 1, tolerance: float = 0.05) -> DataFrame:
-    """Mark the grades whose agreement is more than the tolerance below that of a fixed reference.
+def flag_drift(trials: DataFrame, baseline_trial: int = 1, tolerance: float = 0.05) -> DataFrame:
+    """Mark the grades whose agreement is more than the tolerance below that of a fixed baseline.
 
-    A detection's reference is its first ``trial`` from ``reference_trial`` on. It does not move, so
+    A detection's baseline is its first ``trial`` from ``baseline_trial`` on. It does not move, so
     a slow decline is caught, and a fall stays flagged.
     """
-    reference = F.first(F.when(F.col("trial") >= reference_trial, F.col("agreement")), True)
+    baseline = F.first(F.when(F.col("trial") >= baseline_trial, F.col("agreement")), True)
     so_far = Window.partitionBy("known_detection").orderBy("trial")
-    has_fallen = F.zeroifnull(F.col("reference_agreement") - F.col("agreement")) > tolerance
-    compared = trials.withColumn("reference_agreement", reference.over(so_far))
+    has_fallen = F.zeroifnull(F.col("baseline_agreement") - F.col("agreement")) > tolerance
+    compared = trials.withColumn("baseline_agreement", baseline.over(so_far))
     return compared.withColumn("has_drifted", has_fallen)

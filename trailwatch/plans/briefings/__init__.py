@@ -174,14 +174,14 @@ def explanation_drift_check(
     concurrency: int | None = None,
     time_limit: timedelta = TIME_LIMIT,
     model_name: str | None = None,
-    reference_trial: int = 1,
+    baseline_trial: int = 1,
     cases_per_detection: int | None = None,
 ) -> DataFrame:
     """Grade the model on the history's labelled anomalies, with the labels withheld.
 
     It reports, per detection, how often the model agrees with the analysts and how often it cites
     records that do not exist. Each completed run adds a numbered trial to the grades in ``out``,
-    and drift is a fall in agreement since ``reference_trial``. To pay for fewer calls, give
+    and drift is a fall in agreement since ``baseline_trial``. To pay for fewer calls, give
     ``cases_per_detection``: every trial then asks about the same few anomalies.
     """
     folder = output_folder(spark, out, "drift_check")
@@ -194,7 +194,7 @@ def explanation_drift_check(
     log = AnswerLog(f"{folder}/replies/{trial}", model, model_name, concurrency, time_limit)
     grades = explanations.grade_diagnoses(_ask_and_store(cases, log, f"{folder}/answers"))
     table.append(grades.withColumn("trial", F.lit(trial)), Batch("trial", trial))
-    trials = explanations.flag_drift(table.read(), reference_trial, tolerance)
+    trials = explanations.flag_drift(table.read(), baseline_trial, tolerance)
     return trials.where(F.col("trial") == trial)
 
 
