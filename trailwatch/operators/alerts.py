@@ -117,7 +117,9 @@ def rule_matches(
     return _for_eligible_users(event_matches(events, rules, policy), rules, profiles, policy)
 
 
-def event_matches(events: DataFrame, rules: Sequence[AlertRule], policy: Policy) -> DataFrame:
+def event_matches(
+    events: DataFrame, rules: Sequence[AlertRule] = ALERT_RULES, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """``rule_matches`` before any profile is looked up. It needs no shuffle."""
     return match_events(events, {each.name: each.rule for each in rules}, policy).withColumns(
         {
