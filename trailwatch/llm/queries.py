@@ -27,7 +27,7 @@ from trailwatch.llm import (
     toxicity,
 )
 from trailwatch.llm.mixing import Schedule
-from trailwatch.sources.scratch import materialize, output_folder
+from trailwatch.sources.scratch import estimated_bytes, materialize, output_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -40,11 +40,19 @@ MIX = {
     "budget": 1.5,
     "max_passes": 2,
 }
+_WORTH_DEALING_OUT = range(4 << 20, 128 << 20)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of a data folder's Parquet tables."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One of a data folder's Parquet tables.
+
+    A few files of some megabytes would leave most cores idle, so their rows are dealt out first.
+    """
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if estimated_bytes(table) in _WORTH_DEALING_OUT and len(table.inputFiles()) < cores:
+        return table.repartition(cores)
+    return table
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
