@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import document, folder_of, frame
-from tests.results import rows, values
+from tests.results import plan_of, rows, values
 from trailwatch.llm import mixing, queries
 from trailwatch.llm.mixing import Schedule
 
@@ -72,10 +72,17 @@ def test_positions_invert_the_cumulative_demand(spark, many_partitions, out):
 def test_odd_rows_are_repeated_as_often_as_any_other(spark):
     docs = [document(1, "twin")] * 3 + [document(1, "other"), document(None, "no id", source=None)]
     docs += [document(2, None), document(3, "")]
-    table = frame(spark, docs, clashing=["size", "lot", "uses", "position", "name"])
+    table = frame(spark, docs, clashing=["size", "key", "rank", "position", "name"])
     mixed = mixing.mix_sources(table, {"web": FLAT, None: FLAT}, budget=5)
     assert Counter(values(mixed, "text")) == {"twin": 6, "other": 2, "no id": 2}
-    assert set(values(mixed, "size", "lot", "uses", "name")) == {("extra",) * 4}
+    assert set(values(mixed, "size", "key", "rank", "name")) == {("extra",) * 4}
+
+
+def test_texts_are_shuffled_once_to_meet_the_plan_and_once_to_sort(spark, test_data, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = queries.read_table(spark, str(test_data / "sf0.001"), "documents")
+    plan = plan_of(mixing.mix_sources(docs, **queries.MIX))
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", plan)) == 2
 
 
 @pytest.mark.parametrize("knots", [(), ((0, 1),), ((0, 1), (2, 1), (1, 1)), ((0, -1), (1, 1))])

@@ -144,17 +144,21 @@ def mix_sources(docs: DataFrame, schedules: Schedules, *, seed: int = 0, **optio
 
     Options and odd rows are as in ``plan_mix``. A column named ``position`` is replaced.
     """
-    lot, uses = spare_name(docs, "lot"), spare_name(docs, "uses")
-    key = F.struct("doc_id", F.col(lot).alias("lot"))
-    plan = plan_mix(docs, schedules, seed=seed, **options).withColumnRenamed("lot", lot)
-    timetable = plan.select(key.alias(uses), F.explode("positions").alias("position"))
+    key, rank = spare_name(docs, "key"), spare_name(docs, "rank")
+
+    # As text, the key has one type on both sides, so the join reuses the ranking's shuffle.
+    def identity(lot: Column) -> Column:
+        return F.concat_ws(":", "doc_id", lot).alias(key)
+
+    plan = plan_mix(docs, schedules, seed=seed, **options)
+    timetable = plan.select(identity(F.col("lot")), F.explode("positions").alias("position"))
     # Repeated rows share a key, so one of them stands for all and is taken at all their times.
-    keyed = docs.drop("position").withColumn(lot, _lot(seed)).withColumn(uses, key)
+    keyed = docs.drop("position").select("*", identity(_lot(seed)))
     return (
-        top_per_group(keyed, [uses], [lot], 1, rank_as=lot)
-        .join(timetable, uses)
-        .orderBy("position", uses)
-        .drop(lot, uses)
+        top_per_group(keyed, [key], ["doc_id"], 1, rank_as=rank)
+        .join(timetable, key)
+        .orderBy("position", "doc_id", key)
+        .drop(key, rank)
     )
 
 
