@@ -62,6 +62,15 @@ def test_odd_rows_lose_only_their_recurring_lines(spark, keep_first):
     assert values(cleaned, "doc_id", "text", "document") == [expected.pop(6), *expected]
 
 
+@pytest.mark.parametrize(("copies", "left"), [(2, "Buy now\nfirst"), (3, "")])
+def test_exact_copies_stay_equal_unless_they_recur_themselves(spark, copies, left):
+    others = [f"{name}\nBuy now" for name in NAMES]
+    docs = [document(None, "Buy now"), *numbered(["Buy now\nfirst"] * (1 + copies) + others)]
+    cleaned = line_dedup.drop_recurring_lines(frame(spark, docs), TREE, keep_copies_equal=True)
+    texts = [row["text"] for row in rows(cleaned.orderBy("doc_id"))]
+    assert texts == ["", "Buy now\nfirst", *[left] * copies, *NAMES]
+
+
 def test_the_sample_corpus_loses_its_boilerplate_and_keeps_its_prose(spark, test_data):
     texts = {doc["doc_id"]: doc["text"].split("\n") for doc in stored(test_data / "sf0.01")}
     holders = defaultdict(set)

@@ -54,9 +54,9 @@ class RecurringLines:
     """What ``find_recurring_lines`` found. Both tables are lazy views of stored ones.
 
     ``lines`` has a row per line of a recurring template: ``document`` (``doc_id`` and a hash of
-    the text), ``line_no`` from 0, ``template_id`` and ``first_doc_id``. ``templates`` has a row
-    per recurring template: ``template_id``, ``template``, ``documents``, ``lines`` and
-    ``first_doc_id``.
+    the text), ``line_no`` from 0, ``template_id``, ``first_doc_id`` and that document's
+    ``first_text_hash``. ``templates`` has a row per recurring template: ``template_id``,
+    ``template``, ``documents``, ``lines`` and ``first_doc_id``.
     """
 
     lines: DataFrame
@@ -100,24 +100,30 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     hits = materialize(
         skew_join(lines.drop("leaf"), candidates, "shape", shapes.select("shape", "lines"))
     ).drop("shape")
+    first = F.when(F.isnotnull("document.doc_id"), F.col("document"))
     recurring = materialize(
         hits.groupBy("template_id")
         .agg(
             F.count_distinct("document.doc_id").alias("documents"),
             F.count("*").alias("lines"),
-            F.min("document.doc_id").alias("first_doc_id"),
+            F.min(first)["doc_id"].alias("first_doc_id"),
+            F.min(first)["text_hash"].alias("first_text_hash"),
         )
         .where(F.col("documents") >= tree.min_documents)
     )
-    firsts, counts = (recurring.select("template_id", name) for name in ("first_doc_id", "lines"))
+    firsts = recurring.select("template_id", "first_doc_id", "first_text_hash")
     return RecurringLines(
-        skew_join(hits, firsts, "template_id", counts),
+        skew_join(hits, firsts, "template_id", recurring.select("template_id", "lines")),
         _spell_templates(texts, shapes, members, recurring),
     )
 
 
 def drop_recurring_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), *, keep_first: bool = True
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    *,
+    keep_first: bool = True,
+    keep_copies_equal: bool = False,
 ) -> DataFrame:
     """Every row, with the lines of recurring templates taken out of ``text``.
 
@@ -126,10 +132,16 @@ def drop_recurring_lines(
     from 0 of the lines that went. Lines end at line feeds; blank lines stay, and the others stay
     exactly as they were. A null text stays null and has no lines, and a text that loses all its
     lines becomes empty. Repeated rows are treated alike, and an empty table gives no rows.
+
+    An exact copy that loses a line which its original keeps no longer looks like a copy. So before
+    a search for duplicates, pass ``keep_copies_equal``: a template then also stays in the exact
+    copies of its first document, unless they are enough to make it recur, and so lose every line.
     """
     unwanted = find_recurring_lines(docs, tree).lines
     if keep_first:
         unwanted = unwanted.where(~F.col("document.doc_id").eqNullSafe(F.col("first_doc_id")))
+        if keep_copies_equal:
+            unwanted = _spare_few_copies(unwanted, tree)
     key = spare_name(docs, "document")
     per_document = unwanted.groupBy(F.col("document").alias(key)).agg(
         F.sort_array(F.collect_set("line_no")).alias("dropped_lines")
@@ -158,6 +170,20 @@ def drop_recurring_lines(
     )
 
 
+def _spare_few_copies(later_lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Leave out the lines in copies of a template's first document, if too few to make it recur."""
+    is_copy = F.col("document.text_hash") == F.col("first_text_hash")
+    copied = materialize(later_lines.where(is_copy))
+    crowds = materialize(
+        copied.groupBy("template_id")
+        .agg(F.count_distinct("document.doc_id").alias("copies"), F.count("*").alias("lines"))
+        .where(F.col("copies") + 1 >= tree.min_documents)
+        .drop("copies")
+    )
+    in_crowds = skew_join(copied, crowds.select("template_id"), "template_id", crowds)
+    return later_lines.where(~is_copy).unionByName(in_crowds)
+
+
 def _document() -> Column:
     return F.struct("doc_id", F.hash("text").alias("text_hash"))
 
