@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import SCHEMA, document, folder_of, numbered, prose
-from tests.results import rows
+from tests.results import rows, values
 from trailwatch.llm import queries
 from trailwatch.sources.scratch import materialize
 
@@ -43,6 +43,15 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, many_pa
     assert all(len(row["ids"]) == row["n_tokens"] > 0 for row in results[-1])
 
 
+def test_a_copy_goes_although_its_original_keeps_a_recurring_passage(spark, tmp_path):
+    texts = [f"{prose(60, seed)}\n{prose(60, 99)}" for seed in range(8)]
+    folder = folder_of(tmp_path, numbered([*texts, texts[0], texts[3]]))
+    docs = queries.read_table(spark, folder, "documents")
+    trimmed = materialize(corpus_pipeline.drop_template_lines(spark, docs, folder))
+    unique = corpus_pipeline.drop_near_duplicates(spark, trimmed, folder)
+    assert values(unique, "doc_id") == list(range(8))
+
+
 @pytest.mark.parametrize(
     "query",
     [
