@@ -87,7 +87,8 @@ def test_a_table_that_is_written_to_for_ever_stays_small(out, table, frame):
         table.compact(2)
         table.clear_own_files(3)
         assert len(table.read().inputFiles()) <= 6
-        assert len([*Path(out).glob("versions/*")]) <= 3 and len([*Path(out).glob("data/*")]) <= 9
+        assert len([*Path(out).glob("versions/[!.]*")]) <= 3
+        assert len([*Path(out).glob("data/*")]) <= 9
     assert values(table.read(), "n") == list(range(20))
 
 

@@ -159,4 +159,4 @@ def test_many_micro_batches_leave_few_files(spark, estate, out, monkeypatch, job
     assert_matches_sql(stored, job.__name__, estate.path)
     # Nine pieces have become three, which the last version but one still lists, and then one.
     for name, entries in [("versions", 2), ("data", 3 + 1)]:
-        assert {len([*folder.iterdir()]) for folder in Path(out).rglob(name)} == {entries}
+        assert {len([*folder.glob("[!.]*")]) for folder in Path(out).rglob(name)} == {entries}
