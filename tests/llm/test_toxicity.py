@@ -14,7 +14,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, prose, stored
 from tests.results import rows, values
-from trailwatch.llm import crf, queries, toxicity
+from trailwatch.llm import crf, queries, toxic_cues, toxicity
 
 INSULTS = ["zorblax", "zorbling", "zorbled", "quwyx"]
 
@@ -68,6 +68,18 @@ def test_dropping_toxic_rows_leaves_the_others_unchanged(spark, tagger):
     assert values(toxicity.drop_toxic(docs, tagger)) == values(docs.where("doc_id < 2"))
 
 
+def test_the_training_sample_holds_the_lower_cased_tokens_of_whole_texts(spark):
+    docs = frame(spark, numbered([None, "“You ZORBLAX!” ΟΔΟΣ\nSTRAẞE-42", "Ab " * 50_000, "?!"]))
+    labels = spark.createDataFrame([(0, 0), (1, 1), (2, 0), (3, 1)], "doc_id long, toxic int")
+    sample = toxic_cues.training_sample(docs, labels.coalesce(1), per_class=2)
+    assert {row["doc_id"]: row["tokens"] for row in rows(sample)} == {
+        0: [],
+        1: ["you", "zorblax", "οδος", "straße", "42"],
+        2: ["ab"] * 50_000,
+        3: [],
+    }
+
+
 def test_the_words_of_a_much_copied_toxic_text_do_not_become_insults(spark):
     chance, copied = random.Random(9), prose(60, 999).split()
     clean = [prose(80, seed) for seed in range(150)]

@@ -12,14 +12,15 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailwatch.llm.texts import whole_text
+from trailwatch.llm.texts import with_text_results
 from trailwatch.operators.grouping import top_per_group
 from trailwatch.sources.scratch import materialize
 
-TOKEN = r"[\p{L}\p{M}\p{N}]+"
+TOKEN = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 STEM_LENGTHS = range(3, 11)
 _WORD_END = "$"
 _CANDIDATES = 2000
@@ -36,16 +37,17 @@ def training_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
     """``doc_id``, ``toxic`` and ``tokens`` of at most ``per_class`` documents with each label.
 
     They are chosen by a hash of the id. Of documents with the same MinHash only one stays, so
-    that the rare words of a much-copied text do not pass for cues.
+    that the rare words of a much-copied text do not pass for cues. Tokens are cut and lower-cased
+    in Python, so by the same Unicode tables as when a text is scored.
     """
     known = labels.select("doc_id", F.col("toxic").try_cast("int").alias("label")).dropna()
     clean, toxic = (
         known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(per_class)
         for label in (0, 1)
     )
-    tokens = F.transform(F.regexp_extract_all(whole_text(), F.lit(TOKEN), 0), lambda t: F.lower(t))
     chosen = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
-    sample = chosen.select("doc_id", (F.col("label") == 1).alias("toxic"), tokens.alias("tokens"))
+    tokenised = with_text_results(chosen, _lower_tokens, "tokens array<string>")
+    sample = tokenised.select("doc_id", (F.col("label") == 1).alias("toxic"), "tokens")
     shingles = F.transform(
         "tokens", lambda token, i: F.xxhash64(token, F.get("tokens", i + 1), F.get("tokens", i + 2))
     )
@@ -86,6 +88,11 @@ def label_tokens(sample: DataFrame, cues: Collection[str]) -> DataFrame:
     return tagged.where(~F.col("toxic") | F.array_contains("tags", True)).select("tokens", "tags")
 
 
+def _lower_tokens(texts: pa.Array) -> list[pa.Array]:
+    tokens = [[token.lower() for token in TOKEN.findall(text)] for text in texts.to_pylist()]
+    return [pa.array(tokens, pa.list_(pa.string()))]
+
+
 def _by_stem(tokens: DataFrame) -> DataFrame:
     """Each row once for each ``stem`` of its token: its prefixes, and the whole word."""
     length = F.col("length")

@@ -11,7 +11,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +30,6 @@ _STEEPNESS = 4
 _PASSAGE_TOKENS = 200
 # The tolerances to choose from. At the first, a text is toxic if a toxic token is likely.
 _TOLERANCES = np.geomspace(log(2), 20, 20).tolist()
-_find_tokens = regex.compile(TOKEN).finditer
 
 
 def token_features(token: str) -> tuple[str, ...]:
@@ -109,7 +107,7 @@ class ToxicityTagger:
         return WordCache(self._tokens_of)
 
     def _tokens_of(self, words: list[str]) -> pa.Array:
-        found = [[(*t.span(), self.emission(t[0])) for t in _find_tokens(word)] for word in words]
+        found = [[(*t.span(), self.emission(t[0])) for t in TOKEN.finditer(word)] for word in words]
         return pa.array(found, _TOKENS)
 
 
