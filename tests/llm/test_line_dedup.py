@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import document, frame, numbered, prose, stored
@@ -40,6 +42,20 @@ def test_variable_fields_are_generalised_within_a_leaf(spark, many_partitions):
     assert values(found.lines, "line_no") == sorted([0, 1, 2, 4] * 4)
 
 
+def test_a_crowded_leaf_gives_the_lines_that_comparing_all_pairs_gives(spark, many_partitions):
+    chance, common = random.Random(3), [f"w{a}{b}" for a in "abcde" for b in "abcdefgh"]
+    lines = [chance.choices(common, k=10) for _ in range(3000)]
+    for seed in range(30):
+        fixed = chance.choices(common, k=9)
+        lines += [[*fixed[:4], word, *fixed[4:]] for word in prose(8, seed).split()]
+    words = np.unique(lines, return_inverse=True)[1].reshape(len(lines), -1)
+    expected = [n for n, line in enumerate(words) if ((words == line).sum(axis=1) >= 6).sum() >= 7]
+    docs = frame(spark, numbered(f"2024-05-01 12:00 {' '.join(line)}" for line in lines))
+    found = values(line_dedup.find_recurring_lines(docs).lines.select("document.doc_id"), "doc_id")
+    assert len(found) == len(expected) == 240
+    assert found == expected
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_odd_rows_lose_only_their_recurring_lines(spark, keep_first):
     long = "\n".join(prose(6, seed) for seed in range(3000))

@@ -10,9 +10,9 @@ Online Log Parsing Approach with Fixed Depth Tree", 2017):
    what is left of the leader is the *template*.
 
 The original compares each line with every template of its leaf, one line after the other. Here a
-leaf is never gathered: each token at each position nominates the most frequent shape that has it
-there, and a shape is compared only with its well-nominated few. Shapes and leaves are 64-bit
-hashes, and only the shapes that share a leaf are ever split into rows of tokens.
+leaf is never gathered. A token at a position is a *cell*, and two similar shapes must share one of
+their rarest cells, so comparing only those that do loses no match. Shapes, leaves and cells are
+64-bit hashes, and only the shapes that share a leaf are ever split into rows of tokens.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ from trailwatch.operators.joins import lookup
 from trailwatch.sources.scratch import materialize
 
 VARIABLE = "<*>"
-# A leader must be nominated by this share of the positions that have to agree.
-_QUORUM = 0.25
 
 
 @dataclass(frozen=True)
@@ -234,40 +232,89 @@ def _crowded_shapes(texts: DataFrame, shapes: DataFrame, tree: TemplateTree) ->
 
 def _join_leaders(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each ``shape`` that has a ``leader``, and the ``variables``: the positions that differ."""
+    cells = materialize(_rarest_cells(shapes, tree))
+    return _best_matches(cells, cells, shapes, tree)
+
+
+def _needed(tree: TemplateTree) -> Column:
+    """In how many positions after the leading ones another shape must agree with ``tokens``."""
+    share = tree.similarity * (F.size("tokens") - tree.leading_tokens)
+    return F.greatest(F.ceil(F.round(share, 6)), F.lit(1)).cast("int")
+
+
+def _rarest_cells(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``cell``, ``shape`` and ``precedence`` for the cells through which a shape can find a match.
+
+    Of n cells that two shapes share, the rarest is among the n - 1 commonest of neither. So those
+    are left out, like the cells that only one shape has.
+    """
     # The more frequent shape leads, by powers of two; among equals the hash decides.
     precedence = F.shiftleft(F.ceil(F.log2("lines")), 56) + F.shiftrightunsigned("shape", 8)
-    needed = F.ceil(F.round(tree.similarity * (F.size("tokens") - tree.leading_tokens), 6))
     cells = (
-        shapes.select("*", precedence.alias("precedence"), F.posexplode("tokens"))
+        shapes.withColumns({"precedence": precedence, "needed": _needed(tree)})
+        .select("leaf", "shape", "precedence", "needed", F.posexplode("tokens"))
         .where(F.col("pos") >= tree.leading_tokens)
-        .select(F.xxhash64("leaf", "pos", "col").alias("cell"), "shape", "precedence")
+        .select(F.xxhash64("leaf", "pos", "col").alias("cell"), "shape", "precedence", "needed")
     )
-    shared = materialize(
-        cells.groupBy("cell")
-        .agg(F.max_by("shape", "precedence").alias("leader"), F.count("*").alias("shapes"))
-        .where(F.col("shapes") > 1)
+    shared = materialize(cells.groupBy("cell").count().where(F.col("count") > 1))
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "cell")), asc=False)
+    rarest = F.slice("cells", F.col("needed"), F.size("cells"))
+    return (
+        skew_join(cells, shared, "cell", shared)
+        .groupBy("shape", "precedence", "needed")
+        .agg(commonest_first["cell"].alias("cells"))
+        .select(F.explode(rarest).alias("cell"), "shape", "precedence")
     )
-    nominated = materialize(
-        skew_join(cells.drop("precedence"), shared.drop("shapes"), "cell", shared.drop("leader"))
-        .where(F.col("leader") != F.col("shape"))
-        .groupBy("shape", "leader")
-        .count()
-        .join(shapes.select("shape", "tokens"), "shape")
-        .where(F.col("count") >= _QUORUM * needed)
-        .drop("count")
+
+
+def _best_matches(
+    seekers: DataFrame, pool: DataFrame, shapes: DataFrame, tree: TemplateTree
+) -> DataFrame:
+    """For each seeker, as its ``leader``, the foremost similar shape of the pool that precedes it.
+
+    Both tables are rows of ``_rarest_cells``, and the pool includes the seekers. A seeker is first
+    compared with the head of each of its cells, and then with all others there that precede its
+    best match so far. So the many variants of one template are not compared in pairs.
+    """
+    pool = pool.select("cell", F.col("shape").alias("leader"), F.col("precedence").alias("rank"))
+    foremost = F.max_by("leader", "rank").alias("leader"), F.max("rank").alias("rank")
+    heads = materialize(
+        pool.groupBy("cell").agg(*foremost, F.count("*").alias("size")).where(F.col("size") > 1)
+    )
+    sizes = heads.select("cell", "size")
+    nominated = skew_join(seekers, heads, "cell", sizes).where(F.col("rank") > F.col("precedence"))
+    matches = materialize(_similar_pairs(nominated, shapes, tree))
+    unsure = materialize(
+        nominated.where(F.col("size") > 2)
+        .join(matches.groupBy("shape").agg(F.max("rank").alias("bar")), "shape", "left")
+        .withColumn("bar", F.coalesce("bar", "precedence"))
+        .where(F.col("rank") > F.col("bar"))
+        .select("shape", F.struct("cell", "bar", F.col("rank").alias("head")).alias("search"))
     )
+    if not unsure.isEmpty():
+        searches = unsure.select("search").distinct().select("search", "search.cell")
+        rivals = skew_join(searches, pool, "cell", sizes).where(
+            (F.col("rank") > F.col("search.bar")) & (F.col("rank") < F.col("search.head"))
+        )
+        pairs = skew_join(unsure, rivals, "search")
+        matches = matches.unionByName(_similar_pairs(pairs, shapes, tree))
+    best = F.max_by(F.struct("leader", "variables"), "rank")
+    return matches.groupBy("shape").agg(best.alias("best")).select("shape", "best.*")
+
+
+def _similar_pairs(pairs: DataFrame, shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The different rows of ``shape``, ``leader`` and ``rank`` that agree, with ``variables``."""
+    pairs = materialize(pairs.select("shape", "leader", "rank").distinct())
+    followers = pairs.join(shapes.select("shape", "tokens"), "shape")
     leaders = shapes.select(F.col("shape").alias("leader"), F.col("tokens").alias("leader_tokens"))
     differing = F.array_compact(
         F.transform("tokens", lambda token, i: F.when(token != F.get("leader_tokens", i), i))
     )
-    agreeing = F.size("tokens") - tree.leading_tokens - F.size("variables")
     return (
-        skew_join(nominated, leaders, "leader")
+        skew_join(followers, leaders, "leader", pairs.groupBy("leader").count())
         .withColumn("variables", differing)
-        .where(agreeing >= needed)
-        .groupBy("shape")
-        .agg(F.max(F.struct(agreeing, "leader", "variables")).alias("best"))
-        .select("shape", "best.leader", "best.variables")
+        .where(F.size("tokens") - tree.leading_tokens - F.size("variables") >= _needed(tree))
+        .select("shape", "leader", "rank", "variables")
     )
 
 
