@@ -56,6 +56,26 @@ def test_a_crowded_leaf_gives_the_lines_that_comparing_all_pairs_gives(spark, ma
     assert found == expected
 
 
+def test_a_template_with_two_word_fields_stays_in_one_piece(spark):
+    words = list(dict.fromkeys(prose(700, 4).split()))
+    posts = [f"Posted by {words[n % 100]} in the forum about {words[100 + n]}" for n in range(500)]
+    found = line_dedup.find_recurring_lines(frame(spark, numbered(posts)))
+    assert found.lines.count() == 500
+    assert values(found.templates, "template") == ["Posted by <*> in the forum about <*>"]
+
+
+def test_lines_are_not_counted_under_a_line_that_joined_another_template(spark):
+    # Each kind is similar only to those next to it, and the more frequent one leads.
+    kinds = {"a b c d e": 9, "a b c x y": 5, "p q c x y": 3, "p r c x y": 1, "p r c v w": 1}
+    lines = [f"Sent from {kind}" for kind, times in kinds.items() for _ in range(times)]
+    lines[-2] += f"\n{lines[-2]}"
+    found = line_dedup.find_recurring_lines(frame(spark, numbered(lines)), TREE)
+    assert values(found.templates, "template", "documents") == [
+        ("Sent from a b c <*> <*>", 14),
+        ("Sent from p <*> c x y", 4),
+    ]
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_odd_rows_lose_only_their_recurring_lines(spark, keep_first):
     long = "\n".join(prose(6, seed) for seed in range(3000))

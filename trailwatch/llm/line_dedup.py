@@ -5,9 +5,9 @@ Online Log Parsing Approach with Fixed Depth Tree", 2017):
 
 1. Tokens with a digit are variable fields. A line with those masked is its *shape*.
 2. The number of tokens and the leading tokens lead to a *leaf*.
-3. Within a leaf, a shape joins a more frequent one, its *leader*, if they agree in enough of the
-   remaining positions. The positions at which any member differs become variable fields too, and
-   what is left of the leader is the *template*.
+3. Within a leaf, the more frequent shapes come first. Each joins the first *leader* with which it
+   agrees in enough of the remaining positions, or else becomes a leader. The positions at which any
+   member differs become variable fields too, and what is left of the leader is the *template*.
 
 The original compares each line with every template of its leaf, one line after the other. Here a
 leaf is never gathered. A token at a position is a *cell*, and two similar shapes must share one of
@@ -86,7 +86,7 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
             F.count("*").alias("lines"), F.min(F.struct("document", "line_no")).alias("example")
         )
     )
-    members = materialize(_join_leaders(materialize(_crowded_shapes(texts, shapes, tree)), tree))
+    members = _join_leaders(materialize(_crowded_shapes(texts, shapes, tree)), tree)
 
     leaders = members.select(F.col("leader").alias("shape"))
     frequent = shapes.where(F.col("lines") >= tree.min_documents).select("shape")
@@ -231,9 +231,24 @@ def _crowded_shapes(texts: DataFrame, shapes: DataFrame, tree: TemplateTree) ->
 
 
 def _join_leaders(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each ``shape`` that has a ``leader``, and the ``variables``: the positions that differ."""
-    cells = materialize(_rarest_cells(shapes, tree))
-    return _best_matches(cells, cells, shapes, tree)
+    """Each ``shape`` that has a ``leader``, and the ``variables``: the positions that differ.
+
+    A leader follows no one. A shape whose best match is itself a follower searches again, without
+    the shapes that have been placed. Each pass places at least the foremost shape that has a match.
+    """
+    seekers = pool = materialize(_rarest_cells(shapes, tree))
+    members = []
+    while True:
+        matches = materialize(_best_matches(seekers, pool, shapes, tree))
+        followers = matches.select(F.col("shape").alias("leader"), F.lit(True).alias("chained"))
+        matches = materialize(skew_join(matches, followers, "leader", how="left"))
+        placed, chained = matches.where(F.isnull("chained")), matches.where("chained")
+        members.append(placed.drop("chained"))
+        if chained.isEmpty():
+            return union_all(members)
+        seekers = materialize(seekers.join(chained, "shape", "left_semi"))
+        sought = skew_join(pool, seekers.select("cell").distinct(), "cell")
+        pool = materialize(sought.join(placed, "shape", "left_anti"))
 
 
 def _needed(tree: TemplateTree) -> Column:
