@@ -30,8 +30,9 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take recurring lines out of all texts but the first that has them, and recount ``n_chars``.
 
-    Exact copies stay equal or are emptied, so the next stage still finds them. Every row stays,
-    also if it is repeated, has no id, or its text is null, empty or emptied.
+    Exact copies stay equal or are emptied, so the next stage still finds them, and near copies that
+    lose passages to their original are emptied. Every row stays, also if it is repeated, has no id,
+    or its text is null, empty or emptied.
     """
     cleaned = line_dedup.drop_recurring_lines(docs, keep_copies_equal=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)

@@ -76,6 +76,13 @@ def test_lines_are_not_counted_under_a_line_that_joined_another_template(spark):
     ]
 
 
+def test_a_passage_recurs_in_two_different_texts_and_a_short_line_does_not(spark):
+    passage, short, copied = prose(51, 1), prose(50, 2), prose(80, 3)
+    texts = [f"ada\n{passage}\n{short}", f"bob\n{passage}\n{short}", copied, copied]
+    cleaned = line_dedup.drop_recurring_lines(frame(spark, numbered(texts)))
+    assert [row["dropped_lines"] for row in rows(cleaned.orderBy("doc_id"))] == [[], [1], [], []]
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_odd_rows_lose_only_their_recurring_lines(spark, keep_first):
     long = "\n".join(prose(6, seed) for seed in range(3000))

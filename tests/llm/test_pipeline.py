@@ -52,6 +52,19 @@ def test_a_copy_goes_although_its_original_keeps_a_recurring_passage(spark, tmp_
     assert values(unique, "doc_id") == list(range(8))
 
 
+def test_near_copies_leave_no_remnants_and_other_texts_keep_their_own_lines(spark, tmp_path):
+    first, second, short, own = prose(200, 1), prose(90, 2), prose(30, 3), prose(15, 4)
+    original = f"{first}\n{second}\n{short}"
+    others = [f"{first}\n{prose(8, 5)}", f"{second}\n{short}\n{own}"]
+    near_copies = [f"{original} indeed", f"{first}\nwell {second}\n{short}"]
+    folder = folder_of(tmp_path, numbered([original, *others, "", *near_copies, original]))
+    docs = queries.read_table(spark, folder, "documents")
+    trimmed = materialize(corpus_pipeline.drop_template_lines(spark, docs, folder))
+    unique = corpus_pipeline.drop_near_duplicates(spark, trimmed, folder)
+    expected = [original, prose(8, 5), f"{short}\n{own}", ""]
+    assert values(unique, "doc_id", "text") == list(enumerate(expected))
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -22,13 +22,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailwatch.functions.vectors import using
+from trailwatch.functions.vectors import indexes, using
 from trailwatch.llm.tables import WORD, skew_join, spare_name
 from trailwatch.operators.grouping import union_all
 from trailwatch.operators.joins import lookup
 from trailwatch.sources.scratch import materialize
 
 VARIABLE = "<*>"
+# A line with more new word pairs than a few edits make can be a document's own.
+_EDITED_PAIRS = 10
 
 
 @dataclass(frozen=True)
@@ -36,14 +38,18 @@ class TemplateTree:
     """How lines are grouped into templates, and in how many documents a template must recur.
 
     ``similarity`` is the share of the positions after the ``leading_tokens`` that must agree.
+    Short lines coincide by chance, so they need ``min_documents``. A line of more than
+    ``passage_words`` words is a *passage*, and recurs as soon as two different texts have it.
     """
 
     min_documents: int = 7
     leading_tokens: int = 2
     similarity: float = 0.6
+    passage_words: int = 50
 
     def __post_init__(self) -> None:
-        if self.min_documents < 2 or self.leading_tokens < 0 or not 0 < self.similarity <= 1:
+        is_negative = self.leading_tokens < 0 or self.passage_words < 0
+        if self.min_documents < 2 or is_negative or not 0 < self.similarity <= 1:
             raise ValueError(f"out of range: {self}")
 
 
@@ -52,8 +58,8 @@ class RecurringLines:
     """What ``find_recurring_lines`` found. Both tables are lazy views of stored ones.
 
     ``lines`` has a row per line of a recurring template: ``document`` (``doc_id`` and a hash of
-    the text), ``line_no`` from 0, ``template_id``, ``first_doc_id`` and that document's
-    ``first_text_hash``. ``templates`` has a row per recurring template: ``template_id``,
+    the text), ``line_no`` from 0, ``is_passage``, ``template_id``, ``first_doc_id`` and that
+    document's ``first_text_hash``. ``templates`` has a row per recurring template: ``template_id``,
     ``template``, ``documents``, ``lines`` and ``first_doc_id``.
     """
 
@@ -77,19 +83,20 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
             "document",
             "line_no",
             leaf.alias("leaf"),
+            (F.size(tokens) > tree.passage_words).alias("is_passage"),
             F.when(F.size(tokens) > 0, F.xxhash64(tokens)).alias("shape"),
         )
     )
     lines = all_lines.where(F.isnotnull("shape"))
     shapes = materialize(
-        lines.groupBy("leaf", "shape").agg(
+        lines.groupBy("leaf", "is_passage", "shape").agg(
             F.count("*").alias("lines"), F.min(F.struct("document", "line_no")).alias("example")
         )
     )
     members = _join_leaders(materialize(_crowded_shapes(texts, shapes, tree)), tree)
 
     leaders = members.select(F.col("leader").alias("shape"))
-    frequent = shapes.where(F.col("lines") >= tree.min_documents).select("shape")
+    frequent = shapes.where(_could_recur(tree)).select("shape")
     candidates = (
         union_all([members.select("shape", "leader"), leaders, frequent])
         .groupBy("shape")
@@ -100,14 +107,15 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     ).drop("shape")
     first = F.when(F.isnotnull("document.doc_id"), F.col("document"))
     recurring = materialize(
-        hits.groupBy("template_id")
+        hits.groupBy("template_id", "is_passage")
         .agg(
             F.count_distinct("document.doc_id").alias("documents"),
             F.count("*").alias("lines"),
             F.min(first)["doc_id"].alias("first_doc_id"),
             F.min(first)["text_hash"].alias("first_text_hash"),
+            (F.min(first["text_hash"]) != F.max(first["text_hash"])).alias("texts_differ"),
         )
-        .where(F.col("documents") >= tree.min_documents)
+        .where(F.col("documents") >= _enough(F.col("is_passage") & F.col("texts_differ"), tree))
     )
     firsts = recurring.select("template_id", "first_doc_id", "first_text_hash")
     return RecurringLines(
@@ -134,12 +142,20 @@ def drop_recurring_lines(
     An exact copy that loses a line which its original keeps no longer looks like a copy. So before
     a search for duplicates, pass ``keep_copies_equal``: a template then also stays in the exact
     copies of its first document, unless they are enough to make it recur, and so lose every line.
+    And a near copy that loses passages to its original loses its other lines too, if they mostly
+    repeat that original and none is its own.
     """
     unwanted = find_recurring_lines(docs, tree).lines
     if keep_first:
         unwanted = unwanted.where(~F.col("document.doc_id").eqNullSafe(F.col("first_doc_id")))
         if keep_copies_equal:
-            unwanted = _spare_few_copies(unwanted, tree)
+            unwanted = materialize(_spare_few_copies(unwanted, tree))
+            remnants = materialize(_remnant_lines(docs, unwanted))
+            unwanted = unwanted.select(*remnants.columns).unionByName(remnants)
+    return _without_lines(docs, unwanted)
+
+
+def _without_lines(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     key = spare_name(docs, "document")
     per_document = unwanted.groupBy(F.col("document").alias(key)).agg(
         F.sort_array(F.collect_set("line_no")).alias("dropped_lines")
@@ -182,6 +198,59 @@ def _spare_few_copies(later_lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return later_lines.where(~is_copy).unionByName(in_crowds)
 
 
+def _remnant_lines(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """All lines of the documents that lose a passage to a text which the rest of them repeats."""
+    texts = docs.select(_document().alias("document"), "doc_id", "text")
+    original = F.struct(
+        F.col("first_doc_id").alias("doc_id"), F.col("first_text_hash").alias("text_hash")
+    )
+    losses = materialize(
+        unwanted.where(F.col("is_passage") & F.expr("document.text_hash != first_text_hash"))
+        .select("document", original.alias("original"))
+        .distinct()
+    )
+    trimmed = _without_lines(texts.join(losses, "document"), unwanted)
+    rests = trimmed.select("document", "original", "n_lines", "text")
+    originals = texts.select(F.col("document").alias("original"), F.col("text").alias("whole"))
+    originals = originals.join(losses, "original", "left_semi")
+
+    def is_remnant(lines: Column) -> Column:
+        def has_little(new: Column) -> Column:
+            def is_own(line: Column) -> Column:
+                edited = F.greatest(F.size(line) / 2, F.lit(_EDITED_PAIRS))
+                return F.size(F.array_intersect(line, new)) > edited
+
+            pairs = F.size(F.array_distinct(F.flatten(lines)))
+            return (2 * F.size(new) < pairs) & ~F.exists(lines, is_own)
+
+        return using(F.array_except(F.flatten(lines), _word_pairs(F.col("whole"))), has_little)
+
+    lines = F.transform(F.split("text", "\n"), _word_pairs)
+    return (
+        skew_join(rests, originals, "original", losses.groupBy("original").count())
+        .where(F.when(F.col("text").rlike(WORD), using(lines, is_remnant)))
+        .select("document", F.explode(indexes(F.col("n_lines"))).alias("line_no"))
+    )
+
+
+def _word_pairs(text: Column) -> Column:
+    """A hash of each word together with the next."""
+
+    def pair_up(words: Column) -> Column:
+        seconds = F.slice(words, 2, F.size(words))
+        return F.transform(seconds, lambda second, i: F.xxhash64(F.get(words, i), second))
+
+    return using(F.regexp_extract_all(text, F.lit(WORD), 0), pair_up)
+
+
+def _enough(is_passage: Column, tree: TemplateTree) -> Column:
+    return F.when(is_passage, 2).otherwise(tree.min_documents)
+
+
+def _could_recur(tree: TemplateTree) -> Column:
+    return F.col("lines") >= _enough(F.col("is_passage"), tree)
+
+
 def _document() -> Column:
     return F.struct("doc_id", F.hash("text").alias("text_hash"))
 
@@ -221,9 +290,9 @@ def _example_tokens(texts_with_examples: DataFrame) -> DataFrame:
 def _crowded_shapes(texts: DataFrame, shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """The shapes, with tokens, of the leaves in which several shapes could add up to a template."""
     leaves = materialize(
-        shapes.groupBy("leaf")
+        shapes.groupBy("leaf", "is_passage")
         .agg(F.count("*").alias("shapes"), F.sum("lines").alias("lines"))
-        .where((F.col("shapes") > 1) & (F.col("lines") >= tree.min_documents))
+        .where((F.col("shapes") > 1) & _could_recur(tree))
     )
     crowded = skew_join(shapes, leaves.select("leaf"), "leaf", leaves.select("leaf", "shapes"))
     wanted = _examples_by_document(crowded)
