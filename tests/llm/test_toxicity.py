@@ -96,6 +96,17 @@ def test_the_words_of_a_much_copied_toxic_text_do_not_become_insults(spark):
     assert values(toxicity.drop_toxic(unseen, trained), "doc_id") == [0, 1]
 
 
+def test_every_insult_of_a_large_vocabulary_is_labelled(spark):
+    chance = random.Random(10)
+    insults = ["".join(chance.choices("jqvwxyz", k=12)) for _ in range(600)]
+    docs = [(n, True, chance.sample(insults, 80)) for n in range(300)]
+    docs += [(n, False, prose(400, n).split()) for n in range(300, 700)]
+    sample = spark.createDataFrame(docs, "doc_id long, toxic boolean, tokens array<string>")
+    labelled = rows(toxic_cues.label_tokens(sample, toxic_cues.find_cues(sample)))
+    tagged = {token for row in labelled for token, tag in zip(row["tokens"], row["tags"]) if tag}
+    assert len(tagged) == 600 and tagged == set(insults)
+
+
 def test_held_out_documents_are_scored_as_their_labels_say(spark, test_data):
     labels = {row["doc_id"]: row["toxic"] for row in stored(test_data / "sf0.1", "labels")}
     found = rows(queries.toxicity_scores(spark, str(test_data / "sf0.1")))

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from trailwatch.llm.texts import with_text_results
 from trailwatch.operators.grouping import top_per_group
+from trailwatch.operators.joins import lookup
 from trailwatch.sources.scratch import materialize
 
 TOKEN = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 STEM_LENGTHS = range(3, 11)
 _WORD_END = "$"
-_CANDIDATES = 2000
 # A cue is this many times as common in toxic documents as in clean ones.
 _MIN_LIFT = 15
 # Log-likelihood ratios: what makes a cue by itself, and what does for one that is needed to account
@@ -72,12 +72,14 @@ def find_cues(sample: DataFrame) -> set[str]:
     gain = log((all_toxic + all_clean) / (all_toxic + all_clean / _MIN_LIFT))
     loss = log(_MIN_LIFT) - gain
     in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
-    candidates = (
-        counts.where((in_toxic > 1) & (in_toxic / all_toxic >= _MIN_LIFT * in_clean / all_clean))
-        .orderBy(F.desc(gain * in_toxic - loss * in_clean), "stem")
-        .limit(_CANDIDATES)
+    candidates = counts.where(
+        (in_toxic > 1) & (in_toxic / all_toxic >= _MIN_LIFT * in_clean / all_clean)
     )
-    return _choose(_occurrences(sample.where("toxic"), candidates), gain, loss)
+    # A stem with fewer uses than this can never be chosen, so it need not be collected.
+    needed = F.floor((_LIKELY + loss * in_clean) / gain)
+    candidates = materialize(candidates.where(_MAX_USES_PER_DOCUMENT * in_toxic >= needed))
+    found = _occurrences(sample.where("toxic"), candidates).where(F.col("contexts") >= needed)
+    return _choose(found.toArrow().sort_by("stem"), gain, loss)
 
 
 def label_tokens(sample: DataFrame, cues: Collection[str]) -> DataFrame:
@@ -104,7 +106,7 @@ def _by_stem(tokens: DataFrame) -> DataFrame:
     )
 
 
-def _occurrences(toxic: DataFrame, candidates: DataFrame) -> pa.Table:
+def _occurrences(toxic: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per candidate, the toxic documents that hold it and the variety of words on either side."""
     in_context = F.transform(
         "tokens",
@@ -114,17 +116,14 @@ def _occurrences(toxic: DataFrame, candidates: DataFrame) -> pa.Table:
             F.hash(F.get("tokens", i + 1)).alias("after"),
         ),
     )
+    uses = _by_stem(toxic.select("doc_id", F.inline(in_context)))
     return (
-        toxic.select("doc_id", F.inline(in_context))
-        .transform(_by_stem)
-        .join(F.broadcast(candidates), "stem")
+        lookup(uses, candidates, ["stem"], "inner")
         .groupBy("stem", "in_clean")
         .agg(
             F.collect_set(F.xxhash64("doc_id")).alias("documents"),
             F.least(F.count_distinct("before"), F.count_distinct("after")).alias("contexts"),
         )
-        .toArrow()
-        .sort_by("stem")
     )
 
 
