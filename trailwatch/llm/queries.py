@@ -1,9 +1,9 @@
 """Each operator applied to the tables of a data folder, with the settings used in production.
 
 A data folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``,
-``n_chars``), ``labels.parquet`` (``doc_id``, ``toxic``) and ``embeddings.parquet`` (``vec_id``,
-``embedding``). Tokenizer files are in ``tokenizer_dir``, by default the folder that the
-environment variable ``TOKENIZER_DIR`` names.
+``n_chars``), ``labels.parquet`` (``doc_id``, ``toxic``), ``benchmark.parquet`` (``item_id``,
+``text``) and ``embeddings.parquet`` (``vec_id``, ``embedding``). Tokenizer files are in
+``tokenizer_dir``, by default the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from trailwatch.llm import (
     bpe,
+    clustering,
+    jaccard,
     language_id,
+    lexical_search,
     line_dedup,
     mixing,
     neighbours,
@@ -32,6 +35,7 @@ from trailwatch.sources.scratch import estimated_bytes, materialize, output_fold
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 SIMHASH = {"shingle_words": 3, "max_distance": 2}
+JACCARD = jaccard.Similarity(shingle_words=3, percent=90)
 # Mean weights of 5, 2 and 1: the heavy sources lead early in training, and the light ones catch up.
 MIX = {
     "schedules": mixing.in_rotation(
@@ -166,6 +170,35 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, *, k: int = 20) -> Da
     return neighbours.search(neighbours.build_graph(embeddings), asked, k)
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """Rank all documents for every benchmark item by BM25, to show where it may have leaked."""
+    index = lexical_search.build_index(read_table(spark, data_dir, "documents"))
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"), k)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str, *, k: int = 16) -> DataFrame:
+    """Give every embedding its cluster, with how tight that is and a digest of its centroid.
+
+    An inertia beyond 64 bits is null here; ``clustering.cluster_vectors`` has it exactly.
+    """
+    found = clustering.cluster_vectors(read_table(spark, data_dir, "embeddings"), k, dimensions=64)
+    total = found.clusters.agg(F.sum("inertia").try_cast("long")).first()[0]
+    spelled = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").try_cast("long").alias("cluster_inertia"),
+        F.lit(total).cast("long").alias("inertia"),
+        F.sha2(spelled, 256).alias("centroid_sha256"),
+    )
+    members = found.members.join(F.broadcast(clusters), "cluster")
+    return members.select("vec_id", "cluster", "distance", *clusters.columns[1:], "measured")
+
+
+def similar_text_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the first of those that chains of nearly equal word triples lead to."""
+    return jaccard.jaccard_components(read_table(spark, data_dir, "documents"), JACCARD)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
