@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
+from pyspark.sql import functions as F
+
 from tests.results import rows_on_disk, values
 from tests.tables import event, host_entry, past
 from trailwatch.functions.masking import masked
@@ -16,6 +20,8 @@ CASES = [
     ("'-- /*' - 1 / 2 /*/ open", "'?' - ? / ?  ", 3, 1),
     ("[it's 1] \"a--b\" [open 7 \"8", "[it's 1] \"a--b\" [open ? \"?", 2, 0),
     ("0x1F 1.5e-3 .5 12_a3 é4 5é6 😀7 ٣", "? ?-? .? ?_a3 é4 ?é6 😀? ٣", 7, 0),
+    ("[a] [b 'c]' 1] [d -- e\n['f'", "[a] [b 'c]'?'f'?'", 2, 0),
+    ("[a][b 'c' -- d\n[2", "[a][b '?'  \n[?", 2, 1),
     ("a-b " * 20_000 + "'" + "''x" * 20_000, "a-b " * 20_000 + "'?'", 1, 0),
 ]
 
@@ -27,6 +33,14 @@ def test_values_and_comments_are_masked_from_left_to_right(spark, estate):
     assert found == [(n, *case[1:]) for n, case in enumerate(CASES)]
 
 
+def test_unclosed_brackets_take_linear_time(spark):
+    statement = F.concat(F.lit("[a]"), F.repeat(F.lit("["), 400_000), F.lit(" 'secret'"))
+    started = time.monotonic()
+    assert values(spark.range(1).select(masked(statement))) == [("[a]" + "[" * 400_000 + " '?'",)]
+    # Looking for the end of each bracket would take half an hour.
+    assert time.monotonic() - started < 30
+
+
 def test_the_export_of_all_feeds_holds_no_secret_and_is_replaced(spark, estate, out):
     secret = "SET PASSWORD = 'hunter2'"
     data_dir = estate.add(

@@ -17,9 +17,15 @@ from trailwatch.functions.vectors import using
 _STRING = r"'(?:[^']++|'')*+'?"
 _COMMENT = r"--[^\r\n]*+|/\*(?s:.*?)(?:\*/|\z)"
 _NUMBER = r"[0-9][A-Za-z0-9.]*+"
-_QUOTED_NAME = r'\[[^\]]*+\]|"[^"]*+"'
+_QUOTED_NAME = r'"[^"]*+"'
+_BRACKETED_NAME = r"\[[^\]]*+\]"
 _WORD = r"[\p{L}_][\p{L}0-9_]*+"
-_KEPT = rf"(?:{_QUOTED_NAME}|{_WORD}|[^'0-9/-]|-(?!-)|/(?!\*))++"
+_PLAIN = rf"{_QUOTED_NAME}|{_WORD}|[^'0-9/\[-]|-(?!-)|/(?!\*)"
+_HIDDEN = f"{_STRING}|{_COMMENT}|{_NUMBER}"
+# After one bracket that is never closed, none is. The rest is then cut without looking for an end
+# to each, which would take quadratic time.
+_PIECE_OR_REST = rf"{_HIDDEN}|(?:{_BRACKETED_NAME}|{_PLAIN})++|\[(?s:.*+)"
+_PIECE_OF_REST = rf"{_HIDDEN}|(?:\[|{_PLAIN})++"
 
 
 def masking(statement: ColumnOrName = "statement") -> Column:
@@ -37,8 +43,14 @@ def masking(statement: ColumnOrName = "statement") -> Column:
             F.size(F.filter(pieces, _is_comment)).alias("removed_comments"),
         )
 
-    pattern = "|".join([_STRING, _COMMENT, _NUMBER, _KEPT])
-    return using(F.regexp_extract_all(statement, F.lit(pattern), 0), summary)
+    def with_rest_cut(pieces: Column) -> Column:
+        last = F.try_element_at(pieces, F.lit(-1))
+        rest = F.regexp_extract_all(last, F.lit(_PIECE_OF_REST), 0)
+        cut = F.concat(F.slice(pieces, 1, F.size(pieces) - 1), rest)
+        return F.when(last.startswith("[") & ~last.contains("]"), cut).otherwise(pieces)
+
+    pieces = F.regexp_extract_all(statement, F.lit(_PIECE_OR_REST), 0)
+    return using(using(pieces, with_rest_cut), summary)
 
 
 def masked(statement: ColumnOrName = "statement") -> Column:
