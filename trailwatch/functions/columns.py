@@ -45,3 +45,13 @@ def fill_in(template: str, **values: Column) -> Column:
         if name:
             parts.append(column(values.get(name, name)).cast("string"))
     return F.concat(*parts)
+
+
+def sql_text(text: str) -> str:
+    """The text as a literal of Spark SQL, in which nothing is substituted either."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
+def sql_name(name: str) -> str:
+    """The name or path as a quoted identifier of Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"

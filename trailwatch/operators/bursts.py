@@ -20,6 +20,7 @@ from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources.scratch import materialize
 
 BUCKET = 5 * MINUTE
+FIELD_BUCKET = 10 * MINUTE
 FAILED_LOGIN_MINIMUM = 5
 QUERY_SPIKE_MINIMUM = 50
 ENUMERATION_MINIMUM = 8
@@ -193,13 +194,24 @@ def enumerations(buckets: DataFrame, minimum: int = ENUMERATION_MINIMUM) -> Data
 def vip_field_spikes(
     events: DataFrame,
     policy: Policy = DEFAULT_POLICY,
-    bucket: timedelta = 10 * MINUTE,
+    bucket: timedelta = FIELD_BUCKET,
     minimum: int = 1,
 ) -> DataFrame:
     """Reads of the customer table's watched fields per user, object and bucket, with one sample."""
+    return count_field_reads(events.where(reads_watched_fields(policy)), bucket, minimum)
+
+
+def reads_watched_fields(policy: Policy) -> Column:
+    """Whether the event reads a VIP marker or a private field of the customer table."""
+    return _reads_fields(policy, [*policy.vip_markers, *policy.private_fields])
+
+
+def count_field_reads(
+    reads: DataFrame, bucket: timedelta = FIELD_BUCKET, minimum: int = 1
+) -> DataFrame:
+    """``vip_field_spikes`` for events that have passed ``reads_watched_fields``."""
     return (
-        events.where(_reads_fields(policy, [*policy.vip_markers, *policy.private_fields]))
-        .withColumn("event_time", bucket_start(bucket))
+        reads.withColumn("event_time", bucket_start(bucket))
         .groupBy("event_time", "user_name", "database_name", "object_name")
         .agg(F.count("*").alias("hits"), F.min("statement").alias("statement"))
         .where(F.col("hits") >= minimum)
@@ -210,7 +222,7 @@ def vip_field_spikes(
 def vip_lookup_counts(
     events: DataFrame,
     policy: Policy = DEFAULT_POLICY,
-    bucket: timedelta = 10 * MINUTE,
+    bucket: timedelta = FIELD_BUCKET,
     minimum: int = 1,
 ) -> DataFrame:
     """Look-ups of VIP customers per user and bucket."""

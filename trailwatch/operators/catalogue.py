@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch.functions.columns import fill_in
-from trailwatch.functions.signals import is_failed_login, statement_keywords, touches
-from trailwatch.functions.times import Horizon, utc_date
-from trailwatch.operators import baselines, bursts, rules, series, watchlists
+from trailwatch.functions.times import utc_date
+from trailwatch.operators import bursts
 from trailwatch.operators.findings import (
     BEHAVIOUR_LAYER,
     RULE_LAYER,
     SUBJECT_COLUMNS,
     VERDICT_COLUMNS,
-    Detector,
 )
-from trailwatch.operators.grouping import keep_rows, top_per_group, union_all
+from trailwatch.operators.grouping import top_per_group, union_all
+from trailwatch.operators.sweep import DETECTORS, Sweep
 from trailwatch.policy import DEFAULT_POLICY, Policy
-from trailwatch.sources.scratch import materialize
 
 FINDING_COLUMNS = (
     "detector",
@@ -56,53 +51,18 @@ def all_findings(
     """Every finding of every detector, with ``FINDING_COLUMNS``. One event can give several.
 
     A finding about a time bucket has no ``record_id`` or ``source_type``, and holds its samples as
-    a JSON array.
-
-    The events are scanned twice: without their statements for the two detectors that count all of
-    them, and with their statements to set aside those that any of the other fourteen may report.
+    a JSON array. Each statement is searched once; see ``trailwatch.operators.sweep``.
     """
-    activity = materialize(bursts.user_activity(events, policy))
-    tests = [
-        *(each.rule.event_test(policy) for each in rules.ROW_DETECTORS),
-        is_failed_login(policy),
-        touches([*policy.customer_objects, *policy.unusual_for_admins]),
-        watchlists.may_touch(forbidden, "forbidden_term"),
-    ]
-    marked = rules.mark_off_duty(events, profiles, activity)
-    suspects = materialize(
-        keep_rows(marked.withColumn("keywords", statement_keywords(policy)), reduce(or_, tests))
-        .select(*SUBJECT_COLUMNS, "source_type", "action_name", "may_be_off_duty")
-    )
-
-    horizon, keep = Horizon(as_of), ["source_type"]
-    logins = bursts.failed_login_bursts(suspects, policy)
-    separate = {
-        bursts.FAILED_LOGIN_BURSTS: logins.withColumn("statement", F.to_json("sample_statements")),
-        bursts.VIP_FIELD_SPIKES: bursts.vip_field_spikes(suspects, policy),
-        baselines.SENSITIVE_OBJECT_ANOMALY: baselines.sensitive_object_anomaly(
-            suspects, horizon, policy, keep
-        ),
-        baselines.ADMIN_UNUSUAL_OBJECTS: baselines.admin_unusual_objects(
-            suspects, profiles, horizon, policy, keep
-        ),
-        watchlists.CROSS_DOMAIN_ACCESS: watchlists.cross_domain_access(
-            suspects, profiles, forbidden, keep
-        ),
-    }
-    row_findings = rules.row_findings(suspects, rules.ROW_DETECTORS, profiles, policy, keep)
-    findings = union_all([row_findings, activity_findings(activity, as_of), _named(separate)])
-    detectors = (*rules.ROW_DETECTORS, *separate)
-    fixed_rules = [each.name for each in detectors if each.layer == RULE_LAYER]
-    layer = F.when(F.col("detector").isin(fixed_rules), RULE_LAYER).otherwise(BEHAVIOUR_LAYER)
-    layered = findings.withColumn("layer", layer).select(*FINDING_COLUMNS)
+    sweep = Sweep(events, profiles, forbidden, as_of, policy)
+    findings = union_all([sweep.event_findings(), sweep.bucket_findings()])
+    layered = findings.withColumn("layer", layer_of_detector()).select(*FINDING_COLUMNS)
     return layered.fillna("", SUBJECT_COLUMNS)
 
 
-def activity_findings(activity: DataFrame, as_of: datetime) -> DataFrame:
-    """The enumerations and volume anomalies in ``bursts.user_activity``, named in ``detector``."""
-    volume = series.query_volume_anomaly(activity, as_of, counted_in="queries")
-    tours = bursts.enumerations(activity).withColumn("object_name", F.to_json("objects"))
-    return _named({bursts.OBJECT_ENUMERATION: tours, series.QUERY_VOLUME_ANOMALY: volume})
+def layer_of_detector() -> Column:
+    """The layer of the detector that the column ``detector`` names."""
+    fixed_rules = [each.name for each in DETECTORS if each.layer == RULE_LAYER]
+    return F.when(F.col("detector").isin(fixed_rules), RULE_LAYER).otherwise(BEHAVIOUR_LAYER)
 
 
 def daily_risk_ranking(findings: DataFrame, limit: int = 5) -> DataFrame:
@@ -157,10 +117,6 @@ def investigation_notes(findings: DataFrame) -> DataFrame:
     )
 
 
-def _named(findings: Mapping[Detector, DataFrame]) -> DataFrame:
-    return union_all(rows.withColumn("detector", F.lit(by.name)) for by, rows in findings.items())
-
-
 def _with_single_objects(findings: DataFrame) -> DataFrame:
     """The findings with ``object_name`` blanked where it holds a list of objects."""
     is_list = F.col("detector") == bursts.OBJECT_ENUMERATION.name

@@ -78,7 +78,7 @@ def salted_join(
     """
     if salts == 1:
         return rows.join(table.hint("merge"), list(on), how)
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    key = F.xxhash64(*(F.col(name).try_cast(dict(rows.dtypes)[name]) for name in on))
     is_hot = F.lit(True) if rows.isStreaming else key.isin(_commonest(rows, key))
     own_salts = F.when(is_hot, salts).otherwise(1)
     spread = rows.withColumn("_salt", F.spark_partition_id() % own_salts)

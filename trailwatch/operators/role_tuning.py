@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailwatch.operators import bursts, catalogue, rules
+from trailwatch.operators import bursts, rules, sweep
 from trailwatch.operators.grouping import union_all
 from trailwatch.operators.joins import lookup
 from trailwatch.operators.profiles import has_role, with_profile
@@ -64,7 +64,7 @@ def tuned_findings(
     A user whose role has no threshold keeps the fixed one. An exemption marks rows, and drops none.
     """
     spikes = activity.where(F.col("queries") > 0).withColumn("detector", F.lit("volume_spike"))
-    by_bucket = catalogue.activity_findings(activity, as_of)
+    by_bucket = sweep.activity_findings(activity, as_of)
     single = events.withColumn("detector", F.lit(rules.OUTSIDE_WORKING_HOURS.name))
     candidates = union_all(
         [

@@ -95,7 +95,19 @@ def row_findings(
     """
     if OUTSIDE_WORKING_HOURS in detectors and "may_be_off_duty" not in events.columns:
         events = mark_off_duty(events, profiles, events)
-    hits = match_rules(events, {each.name: each.rule for each in detectors}, profiles, policy)
+    hits = match_events(events, {each.name: each.rule for each in detectors}, policy)
+    return report_hits(hits, detectors, profiles, policy, keep)
+
+
+def report_hits(
+    hits: DataFrame,
+    detectors: Sequence[RowDetector],
+    profiles: DataFrame | None,
+    policy: Policy,
+    keep: Sequence[str],
+) -> DataFrame:
+    """``row_findings`` for events that have passed the event test named in ``rule_name``."""
+    hits = keep_by_profile(hits, {each.name: each.rule for each in detectors}, profiles, policy)
     details = {name: value for each in detectors for name, value in each.details().items()}
     verdict = switch("rule_name", {each.name: each.verdict() for each in detectors})
     return (

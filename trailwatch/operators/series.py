@@ -23,6 +23,7 @@ from trailwatch.operators.findings import BEHAVIOUR_LAYER, Detector
 from trailwatch.policy import DEFAULT_POLICY, Policy
 
 THRESHOLD = 1.5
+VOLUME_STEP = 15 * MINUTE
 
 _MAX_PERIOD = 400
 _MIN_STRENGTH = 0.6
@@ -165,7 +166,7 @@ def query_volume_anomaly(
     events: DataFrame,
     as_of: datetime,
     policy: Policy = DEFAULT_POLICY,
-    step: timedelta = 15 * MINUTE,
+    step: timedelta = VOLUME_STEP,
     span: timedelta = DAY,
     floor: int = 20,
     threshold: float = THRESHOLD,

@@ -44,12 +44,16 @@ def may_touch(table: DataFrame, term: str) -> Column:
     return F.exists(event_words, lambda word: slot(word).isin([number for (number,) in taken]))
 
 
-def cross_domain_access(
-    events: DataFrame, profiles: DataFrame, forbidden: DataFrame, keep: Sequence[str] = ()
-) -> DataFrame:
+def cross_domain_access(events: DataFrame, profiles: DataFrame, forbidden: DataFrame) -> DataFrame:
     """One finding per event and row of ``forbidden`` that bars the user's role from its term."""
+    return barred(keep_rows(events, may_touch(forbidden, "forbidden_term")), profiles, forbidden)
+
+
+def barred(
+    candidates: DataFrame, profiles: DataFrame, forbidden: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``cross_domain_access`` for events that have passed a quick test already."""
     terms = _searchable(forbidden, "forbidden_term", "role_name", "term_id", "label")
-    candidates = keep_rows(events, may_touch(forbidden, "forbidden_term"))
     return (
         lookup(with_profile(candidates, profiles), terms, ["role_name"], "inner")
         .where(F.lower(_searched_text()).contains(F.col("word")) & _has_pattern())

@@ -19,6 +19,7 @@ from trailwatch.operators import (
     role_tuning,
     rules,
     series,
+    verdicts,
     watchlists,
 )
 from trailwatch.operators.role_tuning import Thresholds
@@ -60,6 +61,32 @@ def estate_findings(
     return _store_run(findings, output_folder(spark, out, "estate_findings"), as_of)
 
 
+def event_verdicts(
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+    all_feeds: bool = False,
+) -> DataFrame:
+    """Tell of every event whether it is normal, or which rules and behaviour detectors cover it."""
+    inputs = Inputs(spark, data_dir)
+    events, forbidden = inputs.watched(all_feeds), inputs.read(schemas.FORBIDDEN_TERMS)
+    return verdicts.event_verdicts(events, inputs.profiles, forbidden, as_of, policy).select(
+        "record_id",
+        "event_time",
+        "user_name",
+        "client_ip",
+        "database_name",
+        "object_name",
+        "action_name",
+        "statement",
+        "verdict",
+        "detectors",
+        "top_score",
+    )
+
+
 def role_tuned_findings(
     spark: SparkSession,
     data_dir: Data,

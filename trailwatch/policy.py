@@ -177,6 +177,14 @@ class Policy:
         lists = (getattr(self, f.name) for f in fields(self) if f.name.endswith("_keywords"))
         return tuple(dict.fromkeys(keyword for keywords in lists for keyword in keywords))
 
+    @property
+    def terms(self) -> Words:
+        """Every name in any list but those of keywords and actions, once."""
+        others = ("_keywords", "_actions")
+        values = (getattr(self, f.name) for f in fields(self) if not f.name.endswith(others))
+        lists = (value for value in values if not isinstance(value, int))
+        return tuple(dict.fromkeys(term for terms in lists for term in terms))
+
     @classmethod
     def from_json(cls, document: str) -> Policy:
         """The default policy with the settings of a JSON object put in."""
