@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.tables import TABLES
 from trailwatch.plans import sql
@@ -45,15 +48,49 @@ def plan_of(frame: DataFrame) -> str:
     )
 
 
+def scan_metric(frame: DataFrame, name: str) -> int:
+    """Run the query, and sum one of Spark's metrics over all its scans of files."""
+    settings, adaptive = frame.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = settings.get(adaptive)
+    settings.set(adaptive, "false")
+    try:
+        fresh = frame.select("*")
+        fresh.collect()
+    finally:
+        settings.set(adaptive, before)
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (leaves.apply(place).metrics() for place in range(leaves.size()))
+    of_scans = (each for each in metrics if each.contains("numFiles") and each.contains(name))
+    return sum(each.apply(name).value() for each in of_scans)
+
+
+@contextmanager
+def jobs_run(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that afterwards holds the ids of the Spark jobs that the block has started."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def sql_rows(name: str, data_dir: Path | str) -> list[dict]:
     """The result of the named SQL query over the tables in a folder."""
+    return query_rows(sql.query(name), data_dir)
+
+
+def query_rows(query: str, data_dir: Path | str) -> list[dict]:
+    """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:
         for table in TABLES:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 database.read_parquet(str(files)).create_view(table)
-        return _plain(database.sql(sql.query(name)).to_arrow_table())
+        return _plain(database.sql(query).to_arrow_table())
 
 
 def assert_matches_sql(

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import csv
 import json
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.results import assert_same_rows, only, rows, values
+from tests.results import assert_same_rows, jobs_run, only, plan_of, rows, values
 from tests.tables import NOON, NOW, TICK, at, blank_event, event, host_entry, past, profile
 from trailwatch.plans import context, dashboards, events
+from trailwatch.plans.inputs import Inputs
 from trailwatch.sources import feeds
 from trailwatch.sources.validation import SchemaMismatch
 
@@ -99,6 +101,46 @@ def test_the_older_server_column_counts_only_in_files_that_lack_the_new_one(spar
     assert found == [("new", ""), ("old", "old-db")]
 
 
+def test_old_and_new_json_rows_mix_as_parquet_files_do(spark, estate, tmp_path, out):
+    new = [event("new"), event("unset", server_name=None), event("blank", server_name="")]
+    new = [row | {"logical_server_name_s": "unused"} for row in new]
+    old = [event("old", '{"server_name": 1}', logical_server_name_s="old-db"), blank_event()]
+    del old[0]["server_name"]
+    estate.add(db_audit_log=new * 2)
+    estate.add(db_audit_log=old * 2, without=("server_name",))
+    expected = rows(events.structured_events(spark, estate.path))
+    assert {row["server_name"] for row in expected} == {"db-1", "", "old-db"}
+
+    folder = tmp_path / "db_audit_log.json"
+    folder.mkdir()
+    for name, table in {"new": new, "old": old, "both": old + new}.items():
+        lines = (json.dumps(row, default=str) + "\n" for row in table)
+        (folder / f"{name}.json").write_text("".join(lines))
+    assert_same_rows(rows(events.structured_events(spark, str(tmp_path))), expected)
+
+    stream = Inputs(spark, str(tmp_path)).live(all_feeds=False).writeStream
+    stream = stream.option("checkpointLocation", f"{out}/progress").trigger(availableNow=True)
+    stream.start(f"{out}/rows").awaitTermination()
+    assert_same_rows(rows(spark.read.parquet(f"{out}/rows")), expected)
+
+
+def test_a_history_row_in_json_is_named_history_only_without_the_key(spark, tmp_path):
+    sources = [{}, {"source_type_s": None}, {"source_type_s": "Zoé"}, {"source_type_s": 7}]
+    lines = (json.dumps({"record_id": n} | source) for n, source in enumerate(sources))
+    (tmp_path / "audit_history.json").write_text("\n".join(lines))
+    found = values(events.audit_events(spark, str(tmp_path)), "record_id", "source_type")
+    assert found == list(enumerate(["History", "", "Zoé", "7"]))
+
+
+def test_json_is_scanned_once_and_only_for_the_columns_in_use(spark, tmp_path):
+    data_dir = write_text_table(tmp_path, "db_audit_log", [event()], "json")
+    with jobs_run(spark) as jobs:
+        servers = events.structured_events(spark, data_dir).select("server_name")
+    assert jobs == []
+    read = "ReadSchema: struct<server_name:variant,logical_server_name_s:string>"
+    assert re.findall("ReadSchema: .*", plan_of(servers)) == [read]
+
+
 def test_a_malformed_line_stops_the_read(spark, tmp_path):
     (tmp_path / "db_audit_log.json").write_text('{"record_id": 1}\n{"record_id": \n')
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):

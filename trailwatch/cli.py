@@ -109,7 +109,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(arguments)
     job = JOBS[given.job]
     parameters = inspect.signature(job).parameters
-    given.data_dir = DataFolder(given.data_dir, given.live_log, given.history_log)
+    given.data_dir = DataFolder(given.data_dir, given.live_log, given.history_log, given.feed_store)
     result = job(build_session(), **{k: v for k, v in vars(given).items() if k in parameters})
     if given.sort:
         result = result.orderBy(*given.sort, ascending=False)
@@ -128,6 +128,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     logs = command.add_argument_group("stored logs to read in place of the raw feeds")
     logs.add_argument("--live-log", default=None, metavar="PATH")
     logs.add_argument("--history-log", default=None, metavar="PATH")
+    logs.add_argument("--feed-store", default=None, metavar="PATH")
     result = command.add_argument_group("result")
     result.add_argument("--sort", nargs="+", default=[], metavar="COLUMN", help="largest first")
     result.add_argument("--show", type=int, default=20, metavar="N", help="print the first N rows")

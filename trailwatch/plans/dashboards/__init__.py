@@ -146,7 +146,7 @@ def investigation_view(
     limit: int = 500,
 ) -> DataFrame:
     """Drill into the labelled history by user, source, category, database and detection."""
-    history = Inputs(spark, data_dir, period_start(as_of, start)).labelled
+    history = Inputs(spark, data_dir, period_start(as_of, start), users=selection.users).labelled
     return reports.investigation_view(history, selection, limit)
 
 

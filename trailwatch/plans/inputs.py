@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailwatch.functions.matching import has_substring
 from trailwatch.functions.signals import has_action
 from trailwatch.functions.times import DAY, Horizon, as_utc, since
 from trailwatch.operators.enrichment import enrich, sensitive_baseline
@@ -18,13 +21,19 @@ from trailwatch.operators.profiles import current_profiles
 from trailwatch.policy import Policy
 from trailwatch.sources import feeds, schemas
 from trailwatch.sources.event_log import EventLog
+from trailwatch.sources.feed_store import USER_COLUMNS, FeedStore
 from trailwatch.sources.host_log import host_log_events
 from trailwatch.sources.readers import InputTable
+from trailwatch.sources.scratch import output_folder
 from trailwatch.sources.uploads import HistoryLog
+from trailwatch.sources.validation import check_schemas
+
+logger = logging.getLogger(__name__)
 
 # Jobs never read the clock, so that any run can be repeated. Scheduled runs pass their own time.
 DEFAULT_AS_OF = datetime(2025, 4, 1, tzinfo=UTC)
 REPORTING_PERIOD = 30 * DAY
+FIRST_LOAD = "initial"
 
 
 @dataclass(frozen=True)
@@ -33,12 +42,14 @@ class DataFolder:
 
     ``live_log`` stands for the structured feed and the host log, as far as ``stream_audit_ingest``
     has collected them. ``history_log`` is read beside the history table until it has taken that
-    table in, and from then on in its place. A job reads no log that it is not given here.
+    table in, and from then on in its place. ``feed_store``, which ``feed_load`` fills, stands for
+    all raw feeds. A job reads no log that it is not given here.
     """
 
     path: str
     live_log: str | None = None
     history_log: str | None = None
+    feed_store: str | None = None
 
 
 Data = str | DataFolder
@@ -54,7 +65,8 @@ class Inputs:
 
     With ``start``, the three audit feeds hold only the events from then on. The bound is put on
     the stored columns, so that Parquet can skip whatever is older, and on the days of stored logs.
-    Likewise, the scan of the structured feed skips all but the ``actions`` that a job names.
+    Likewise, the scan of the structured feed skips all but the ``actions`` that a job names, and
+    all three scans skip most rows that are not of its ``users``. The job must still test both.
     """
 
     def __init__(
@@ -63,11 +75,14 @@ class Inputs:
         data_dir: Data,
         start: datetime | None = None,
         actions: Sequence[str] = (),
+        users: Sequence[str] | None = None,
     ) -> None:
         self._spark = spark
-        self._folder = data_dir if isinstance(data_dir, DataFolder) else DataFolder(data_dir)
+        self.folder = data_dir if isinstance(data_dir, DataFolder) else DataFolder(data_dir)
         self._start = start
         self._actions = actions
+        # The empty name also stands for null, which a filter on the stored column would lose.
+        self._users = list(users) if users and "" not in users else []
 
     @classmethod
     def last(cls, spark: SparkSession, data_dir: Data, span: timedelta, as_of: datetime) -> Inputs:
@@ -76,7 +91,8 @@ class Inputs:
 
     def table(self, schema: schemas.TableSchema) -> InputTable:
         """The table of that schema."""
-        return InputTable(self._spark, self._folder.path, schema)
+        stored = schema in schemas.FEEDS and self.folder.feed_store
+        return InputTable(self._spark, stored or self.folder.path, schema)
 
     def has(self, schema: schemas.TableSchema) -> bool:
         """Whether the folder holds the table."""
@@ -117,11 +133,12 @@ class Inputs:
         """The history as it is stored."""
         log = self._history_log
         if log is None:
-            history = self.read(schemas.AUDIT_HISTORY)
+            history = self.table(schemas.AUDIT_HISTORY).read(self._start)
         elif log.has_adopted() or not self.has(schemas.AUDIT_HISTORY):
             history = log.read(self._start)
         else:
             history = union_all([log.read(self._start), self.read(schemas.AUDIT_HISTORY)])
+        history = self._of_users(history, schemas.AUDIT_HISTORY)
         return history.where(feeds.history_since(self._start)) if self._start else history
 
     @cached_property
@@ -136,12 +153,14 @@ class Inputs:
 
     def watched(self, all_feeds: bool) -> DataFrame:
         """The events of the structured feed or of all feeds, with their outcomes where known."""
-        if not all_feeds:
-            return self.structured
+        return feeds.union_events(*self.each_feed()) if all_feeds else self.structured
+
+    def each_feed(self) -> tuple[DataFrame | None, ...]:
+        """The events of the host log, the structured feed and the history; None where absent."""
         has_host = self._live_log is not None or self.has(schemas.HOST_EVENT_LOG)
         has_history = self._history_log is not None or self.has(schemas.AUDIT_HISTORY)
         # The host log comes first because its tasks take longest, and so should start first.
-        return feeds.union_events(
+        return (
             self.host if has_host else None,
             self.structured_if_present,
             feeds.history_events(self.history) if has_history else None,
@@ -172,25 +191,55 @@ class Inputs:
     def baseline(self, as_of: datetime, policy: Policy) -> DataFrame:
         """Who touched which sensitive object, in any feed, in the week before the last day."""
         horizon = Horizon(as_of)
-        week = Inputs(self._spark, self._folder, horizon.start)
+        week = Inputs(self._spark, self.folder, horizon.start)
         return sensitive_baseline(week.events, horizon, policy)
 
     def enriched(self, events: DataFrame, as_of: datetime, policy: Policy) -> DataFrame:
         """The events, flagged, labelled and scored against the profiles and the baseline."""
         return enrich(events, self.profiles, self.baseline(as_of, policy), policy)
 
+    def store_feeds(
+        self, path: str, tables: Sequence[schemas.TableSchema], load: str = FIRST_LOAD
+    ) -> FeedStore:
+        """Check those of the raw feeds that are present, and add them to a store as one load."""
+        store = FeedStore(self._spark, path)
+        delivered = [InputTable(self._spark, self.folder.path, schema) for schema in tables]
+        check_schemas(delivered)
+
+        def add(feed: InputTable) -> None:
+            if feed.exists and not store.load(feed.schema, feed.read(), load):
+                logger.warning("Skipped %s, which has a load %s already", feed.schema.name, load)
+
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(add, delivered))
+        return store
+
+    def with_feed_store(self, out: str | None) -> DataFolder:
+        """The folder, if it names a feed store; else with one that its audit feeds are put in."""
+        if self.folder.feed_store:
+            return self.folder
+        store = self.store_feeds(output_folder(self._spark, out, "feeds"), schemas.AUDIT_FEEDS)
+        return replace(self.folder, feed_store=store.path)
+
     @cached_property
     def _live_log(self) -> DataFrame | None:
-        path = self._folder.live_log
+        path = self.folder.live_log
         return EventLog(self._spark, path).read(self._start).drop("event_date") if path else None
 
     @cached_property
     def _history_log(self) -> HistoryLog | None:
-        path = self._folder.history_log
+        path = self.folder.history_log
         return HistoryLog(self._spark, path) if path else None
 
     def _raw_feed(self, schema: schemas.TableSchema) -> DataFrame:
-        feed = self.read(schema)
+        feed = self._of_users(self.table(schema).read(self._start), schema)
         if schema is schemas.DB_AUDIT_LOG and self._actions and "" not in self._actions:
             feed = feed.where(has_action(self._actions))
         return feed.where(since(self._start, "time_generated")) if self._start else feed
+
+    def _of_users(self, feed: DataFrame, schema: schemas.TableSchema) -> DataFrame:
+        if not self._users:
+            return feed
+        if schema is schemas.HOST_EVENT_LOG:
+            return feed.where(has_substring("rendered_description", self._users))
+        return feed.where(F.col(USER_COLUMNS[schema.name]).isin(self._users))

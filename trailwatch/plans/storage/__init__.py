@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trailwatch.functions.times import DAY, WEEK, instant, utc_date
 from trailwatch.operators.grouping import union_all
-from trailwatch.plans.inputs import DEFAULT_AS_OF, Data, Inputs
+from trailwatch.plans.inputs import DEFAULT_AS_OF, FIRST_LOAD, Data, Inputs
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources import feeds, schemas
 from trailwatch.sources.event_log import EventLog
@@ -40,6 +40,19 @@ _STORED_FEEDS = (
 _REHEARSED_PURGES = (DEFAULT_AS_OF, datetime(2025, 6, 20, 12, tzinfo=UTC))
 
 
+def feed_load(
+    spark: SparkSession, data_dir: Data, *, out: str | None = None, load: str = FIRST_LOAD
+) -> DataFrame:
+    """Add a delivery of raw feeds to a feed store, and report the rows and days that it now holds.
+
+    The report is that of ``source_validation``, but is measured as the rows are written, and so
+    costs no scan. Give each delivery its own name as ``load``: a name counts once per feed.
+    """
+    inputs = Inputs(spark, data_dir)
+    path = output_folder(spark, out or inputs.folder.feed_store, "feeds")
+    return inputs.store_feeds(path, schemas.FEEDS, load).coverage()
+
+
 def history_backfill(
     spark: SparkSession,
     data_dir: Data,

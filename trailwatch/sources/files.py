@@ -56,13 +56,18 @@ class Folder:
 
         Raises ``FileExistsError`` rather than replace a file.
         """
-        draft = self._hadoop_path(self / f"_draft-{uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._fs.create(self._hadoop_path(self / draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._hadoop_path(self / name)):
+        self.rename(draft, name)
+
+    def rename(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its name. Raises ``FileExistsError`` if that is taken."""
+        paths = self._hadoop_path(self / draft), self._hadoop_path(self / name)
+        if self.has(name) or not self._fs.rename(*paths):
             raise FileExistsError(self / name)
 
     def delete(self, name: str) -> None:

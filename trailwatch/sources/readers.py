@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, VariantType
 
+from trailwatch.functions.columns import sql_name, sql_text
+from trailwatch.functions.times import as_utc
 from trailwatch.sources.files import Folder
+from trailwatch.sources.loads import DAY_COLUMN
 from trailwatch.sources.schemas import TableSchema
 
 # A malformed row stops the read: an audit trail must not lose rows silently.
@@ -52,9 +57,15 @@ class InputTable:
         """Whether the folder holds the table in any format."""
         return self._format is not None
 
-    def read(self) -> DataFrame:
-        """The table with its declared types. Raises ``FileNotFoundError`` if it is absent."""
-        return self._load(self.spark.read, self._name)
+    def read(self, start: datetime | None = None) -> DataFrame:
+        """The table with its declared types. Raises ``FileNotFoundError`` if it is absent.
+
+        If it has a folder per day, as in a ``FeedStore``, the days before ``start`` are left out.
+        """
+        table = self._load(self.spark.read, self._name)
+        if start and (DAY_COLUMN, "date") in table.dtypes:
+            table = table.where(F.col(DAY_COLUMN) >= as_utc(start).date())
+        return table.drop("load", DAY_COLUMN)
 
     def read_or_empty(self) -> DataFrame:
         """The table, or no rows with the same columns if it is absent."""
@@ -72,6 +83,22 @@ class InputTable:
         single_file = self.exists and self._folder.has_file(self._name)
         return self._load(reader, f"{{{self._name}}}" if single_file else self._name)
 
+    def as_sql(self, or_empty: bool = False) -> str:
+        """A query that reads the files as they are whenever it runs. No column may be optional."""
+        columns = self.schema.columns
+        if or_empty and not self.exists:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        self._require()
+        path, options = sql_name(self._folder.qualified(self._name)), self._options()
+        if self._format == "json":
+            settings = ", ".join(sql_text(part) for option in options.items() for part in option)
+            parsed = f"from_json(value, {sql_text(self.schema.ddl())}, map({settings}))"
+            return f"SELECT inline(array({parsed})) FROM text.{path} WHERE trim(value) <> ''"
+        typed = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items())
+        settings = ", ".join(f"{name} = {sql_text(value)}" for name, value in options.items())
+        return f"SELECT {typed} FROM {self._format}.{path}" + (settings and f" WITH ({settings})")
+
     def schema_problems(self) -> list[str]:
         """How the files depart from the declared schema, in words.
 
@@ -90,19 +117,26 @@ class InputTable:
         return problems
 
     def _load(self, reader: DataFrameReader | DataStreamReader, name: str) -> DataFrame:
-        if not self.exists:
-            raise FileNotFoundError(f"no table {self.schema.name} in {self._folder.path}")
+        self._require()
         # CSV columns are matched by position, so there the schema follows the header.
         header = self._stated_columns() if self._format == "csv" else None
         columns = StructType.fromDDL(self.schema.ddl(header or None))
-        if self._format == "parquet":
-            for replaceable in self.schema.stand_ins:
+        for replaceable in self.schema.stand_ins:
+            if self._format == "parquet":
                 columns[replaceable].metadata = {"EXISTS_DEFAULT": f"'{_ABSENT}'"}
-        reader = reader.options(**FORMAT_OPTIONS[self._format])
-        if self._format == "csv":
-            reader = reader.option("lineSep", self._row_end())
+            elif self._format == "json":
+                columns[replaceable].dataType = VariantType()
+        reader = reader.options(**self._options())
         return self._with_stand_ins(reader.load(self._folder / name, self._format, columns))
 
+    def _require(self) -> None:
+        if not self.exists:
+            raise FileNotFoundError(f"no table {self.schema.name} in {self._folder.path}")
+
+    def _options(self) -> dict[str, str]:
+        row_end = {"lineSep": self._row_end()} if self._format == "csv" else {}
+        return FORMAT_OPTIONS[self._format] | row_end
+
     def _row_end(self) -> str:
         """Unless it is told how rows end, Spark rewrites the line breaks inside quotes too.
 
@@ -113,13 +147,17 @@ class InputTable:
         return "\r\n" if header and header.value.endswith("\r") else "\n"
 
     def _with_stand_ins(self, table: DataFrame) -> DataFrame:
-        """Tell an absent column from a null. For Parquet this is decided file by file."""
+        """Tell an absent column from a null: file by file in Parquet, and row by row in JSON.
+
+        Read as a variant, JSON's ``null`` is a value, and only an absent key is null.
+        """
         for name, stand_in in self.schema.stand_ins.items():
             if self._format == "parquet":
                 filled = F.expr(f"if({name} = '{_ABSENT}', {stand_in}, {name})")
                 table = table.withColumn(name, filled)
-            elif self._format == "json" and self._no_line_has(name):
-                table = table.withColumn(name, F.expr(stand_in))
+            elif self._format == "json":
+                stated = f"CAST({name} AS {self.schema.columns[name]})"
+                table = table.withColumn(name, F.expr(f"if({name} IS NULL, {stand_in}, {stated})"))
         return self.schema.complete(table)
 
     def _stated_columns(self) -> dict[str, str]:
@@ -133,11 +171,6 @@ class InputTable:
             return {}
         return {name.lower(): kind for name, kind in stated.dtypes}
 
-    def _no_line_has(self, name: str) -> bool:
-        lines = self.spark.read.text(self._folder / self._name)
-        with_key = lines.where(F.array_contains(F.json_object_keys("value"), name))
-        return with_key.isEmpty() and not lines.isEmpty()
-
 
 def _reads_as(stored: str, declared: str) -> bool:
     return stored == declared or stored in _ALSO_READABLE.get(declared, ())

@@ -23,6 +23,8 @@ EVENT_COLUMNS = (
     "statement",
     "raw_record",
 )
+_EVENT_TYPES = {"record_id": "bigint", "event_time": "timestamp"}
+EVENT_SCHEMA = ", ".join(f"{name} {_EVENT_TYPES.get(name, 'string')}" for name in EVENT_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -171,6 +173,9 @@ MODEL_REPLIES = TableSchema(
 
 SECURITY_INCIDENTS = TableSchema("security_incidents", {"time_generated": "timestamp"})
 
+AUDIT_FEEDS = (DB_AUDIT_LOG, HOST_EVENT_LOG, AUDIT_HISTORY)
+FEEDS = (*AUDIT_FEEDS, IDENTITY_ACTIVITY, SECURITY_ALERTS, SECURITY_INCIDENTS)
+
 SENSITIVE_CATALOG = TableSchema(
     "sensitive_catalog",
     {

@@ -27,9 +27,19 @@ def source_coverage(feeds: Sequence[InputTable]) -> DataFrame:
 
     Raises ``SchemaMismatch``, listing every problem, if a feed departs from its schema.
     """
+    check_schemas(feeds)
+    return union_all(map(_coverage, feeds))
+
+
+def check_schemas(feeds: Sequence[InputTable]) -> None:
+    """Raise ``SchemaMismatch`` if any feed that is present departs from its schema."""
     if problems := [problem for feed in feeds for problem in feed.schema_problems()]:
         raise SchemaMismatch("; ".join(problems))
-    return union_all(map(_coverage, feeds))
+
+
+def time_of(feed: TableSchema) -> Column:
+    """When a row of the raw feed happened."""
+    return F.expr(HISTORY_TIME if feed is AUDIT_HISTORY else "time_generated")
 
 
 def recent_records(
@@ -62,7 +72,7 @@ def recent_records(
 
 
 def _coverage(feed: InputTable) -> DataFrame:
-    time = F.expr(HISTORY_TIME if feed.schema is AUDIT_HISTORY else "time_generated")
+    time = time_of(feed.schema)
     return feed.read_or_empty().agg(
         F.lit(feed.schema.name).alias("feed"),
         F.lit(feed.exists).alias("is_present"),
