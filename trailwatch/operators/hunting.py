@@ -20,6 +20,7 @@ from trailwatch.operators.enrichment import CHANGE_CATEGORIES
 from trailwatch.operators.grouping import count_and_list, keep_rows, tag_rows, union_all
 from trailwatch.operators.profiles import has_role, is_outside_scope, with_profile
 from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.sources.term_index import INDEXED_COLUMNS, Demand
 
 _ORDERS = {"time": newest_first, "score": worst_first}
 
@@ -133,6 +134,11 @@ class Search:
             tests.append(F.col("statement").rlike(self.pattern))
         return reduce(and_, tests, F.lit(True))
 
+    def demand(self) -> Demand:
+        """What an index of terms can know of the search."""
+        indexed = [terms for name, terms in self.terms if name in INDEXED_COLUMNS]
+        return indexed if self.keywords is None else [*indexed, self.keywords]
+
     def label_test(self) -> Column:
         """The filter that needs the events to be enriched."""
         if self.detections is None:
@@ -155,7 +161,7 @@ def search_events(events: DataFrame, search: Search) -> DataFrame:
 
 
 def run_searches(
-    events_since: Callable[[datetime | None], DataFrame],
+    events_since: Callable[[datetime | None, Sequence[Demand]], DataFrame],
     searches: Mapping[str, Search],
     enrich: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
@@ -167,14 +173,15 @@ def run_searches(
     results = []
     if plain := {name: search for name, search in searches.items() if not search.is_ranked()}:
         starts = [search.after for search in plain.values()]
-        events = events_since(min(map(as_utc, starts)) if all(starts) else None)
+        demands = [search.demand() for search in plain.values()]
+        events = events_since(min(map(as_utc, starts)) if all(starts) else None, demands)
         found = tag_rows(events, {name: s.event_test() for name, s in plain.items()}, "search_name")
         has_label = switch("search_name", {name: s.label_test() for name, s in plain.items()})
         results.append(enrich(found).where(has_label))
     for name, search in searches.items():
         if not search.is_ranked():
             continue
-        found = keep_rows(events_since(search.after), search.event_test())
+        found = keep_rows(events_since(search.after, [search.demand()]), search.event_test())
         if search.limit is not None and search.detections is None and search.order != "score":
             found = search.rank(found)
         # Tagging after the cut keeps the flags from sinking below it and undoing the top-k.

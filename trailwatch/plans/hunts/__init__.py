@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trailwatch.functions.times import DAY, HOUR, WEEK, Horizon
+from trailwatch.functions.signals import newest_first
+from trailwatch.functions.times import DAY, HOUR, WEEK, Horizon, as_utc
 from trailwatch.operators import baselines, bursts, graphs, hunting
-from trailwatch.operators.enrichment import enricher, flag_content
+from trailwatch.operators.enrichment import enricher, flag_content, sensitive_baseline
+from trailwatch.operators.grouping import tag_rows
 from trailwatch.operators.hunting import Search
-from trailwatch.plans.inputs import DEFAULT_AS_OF, Data, Inputs
+from trailwatch.operators.joins import lookup
+from trailwatch.plans.inputs import DEFAULT_AS_OF, FIRST_LOAD, Data, Inputs
 from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.sources import feeds
 from trailwatch.sources.scratch import output_folder
 from trailwatch.sources.store import StoredTable
+from trailwatch.sources.term_index import Demand, IndexedLog, holds_term
+
+_WATCHED_TERMS = ("TRUNCATE", "WireTransfers", "breakglass")
 
 
 def hunting_sweep(
@@ -40,16 +48,27 @@ def search_events(
     searches: Mapping[str, Search] | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
+    indexed_log: str | None = None,
 ) -> DataFrame:
     """Look events up in the unified table, by your own searches or five everyday ones.
 
-    Only what may be a result is enriched, and no copy of the log is written.
+    Only what may be a result is enriched, and no copy of the log is written. With ``indexed_log``,
+    which ``term_index`` fills, a search for terms or keywords reads only the days that hold them,
+    besides the week that the scores' baseline needs.
     """
-    inputs = Inputs(spark, data_dir)
+
+    def events_since(start: datetime | None, demands: Sequence[Demand]) -> DataFrame:
+        if not indexed_log:
+            return Inputs(spark, data_dir, start).events
+        events = IndexedLog(spark, indexed_log).read_for(demands)
+        return events.where(F.col("event_date") >= as_utc(start).date()) if start else events
+
+    horizon = Horizon(as_of)
+    baseline = sensitive_baseline(events_since(horizon.start, [[]]), horizon, policy)
     found = hunting.run_searches(
-        lambda start: Inputs(spark, data_dir, start).events,
+        events_since,
         searches or _everyday_searches(as_of, policy),
-        enricher(inputs.profiles, inputs.baseline(as_of, policy), policy),
+        enricher(Inputs(spark, data_dir).profiles, baseline, policy),
     )
     return found.select(
         "search_name",
@@ -66,6 +85,63 @@ def search_events(
     )
 
 
+def term_index(
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    out: str | None = None,
+    load: str = FIRST_LOAD,
+    terms: Sequence[str] = _WATCHED_TERMS,
+) -> DataFrame:
+    """Add the feeds' events to an indexed log, and list how many events of each day hold each term.
+
+    The history and the live feeds are a load each, and count once per name of ``load``. The rows of
+    ``terms`` also tell, by a look-up in the log, how many users are behind those events.
+    """
+    log = _indexed_log(spark, data_dir, output_folder(spark, out, "indexed_log"), load)
+    tests = {term.encode().lower().decode(): holds_term([term]) for term in terms}
+    users = (
+        tag_rows(log.look_up(*terms), tests, "term")
+        .groupBy("term", "event_date")
+        .agg(F.count_distinct("user_name").alias("found_users"))
+    )
+    return lookup(log.index(), users, ["term", "event_date"], salts=1)
+
+
+def term_lookup(
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    terms: Sequence[str] = DEFAULT_POLICY.break_glass_accounts,
+    indexed_log: str | None = None,
+) -> DataFrame:
+    """Fetch all events that name any of some terms, reading only the days that hold them.
+
+    ``indexed_log`` is where ``term_index`` has stored the events. Without it, a log is made first.
+    """
+    if indexed_log:
+        return IndexedLog(spark, indexed_log).look_up(*terms)
+    path = output_folder(spark, None, "indexed_log")
+    return _indexed_log(spark, data_dir, path, FIRST_LOAD).look_up(*terms)
+
+
+def user_trail(
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    users: Sequence[str] = DEFAULT_POLICY.break_glass_accounts,
+    start: datetime | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Fetch all that some users did in any feed, newest first, skipping other users' row groups.
+
+    It reads the data folder's feed store; without one, the feeds are first stored in ``out``.
+    """
+    stored = Inputs(spark, data_dir).with_feed_store(out)
+    events = Inputs(spark, stored, start, users=users).events
+    return events.where(F.col("user_name").isin(list(users))).orderBy(*newest_first())
+
+
 def user_footprints(
     spark: SparkSession, data_dir: Data, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -123,6 +199,15 @@ def shared_address_groups(
     return graphs.shared_address_groups(Inputs(spark, data_dir).structured, gateway_users)
 
 
+def _indexed_log(spark: SparkSession, data_dir: Data, path: str, load: str) -> IndexedLog:
+    log, (*live, history) = IndexedLog(spark, path), Inputs(spark, data_dir).each_feed()
+    if history is not None:
+        log.load(history, f"{load}-history")
+    if history is None or any(feed is not None for feed in live):
+        log.load(feeds.union_events(*live), f"{load}-live")
+    return log
+
+
 def _everyday_searches(as_of: datetime, policy: Policy) -> dict[str, Search]:
     return {
         "last_hour": Search(after=as_of - HOUR, until=as_of),
