@@ -16,15 +16,16 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trailwatch.functions.columns import ColumnOrName, column
+from trailwatch.functions.columns import ColumnOrName, column, sql_name, sql_text
 
 _TERM_START, _TERM_END = r"\P{Alnum}", r"(?!\p{Alnum})"
 _KEYWORD_START, _KEYWORD_END = r"\W", r"(?!\w)"
+_ANY_TERM_FROM, _ANY_TERM_TO = f"(?:^|{_TERM_START})(?i:", f"){_TERM_END}"
 
 
 def has_term(text: ColumnOrName, terms: Iterable[str]) -> Column:
     """Whether the text holds any of the terms. Terms are plain text; an empty one never matches."""
-    return _padded(text).rlike(_TERM_START + _any_of(terms) + _TERM_END)
+    return _padded(text).rlike(term_regex(terms))
 
 
 def has_prefix(text: ColumnOrName, prefixes: Iterable[str]) -> Column:
@@ -39,7 +40,17 @@ def has_substring(text: ColumnOrName, parts: Iterable[str]) -> Column:
 
 def has_keyword(text: ColumnOrName, keywords: Iterable[str]) -> Column:
     """Whether the text holds any of the keywords."""
-    return _padded(text).rlike(_KEYWORD_START + _any_keyword(keywords) + _KEYWORD_END)
+    return _padded(text).rlike(keyword_regex(keywords))
+
+
+def term_regex(terms: Iterable[str]) -> str:
+    """The pattern behind ``has_term``, for a text with a space put in front."""
+    return _TERM_START + _any_of(terms) + _TERM_END
+
+
+def keyword_regex(keywords: Iterable[str]) -> str:
+    """The pattern behind ``has_keyword``, for a text with a space put in front."""
+    return _KEYWORD_START + _any_keyword(keywords) + _KEYWORD_END
 
 
 def keywords_in(text: ColumnOrName, vocabulary: Iterable[str]) -> Column:
@@ -58,7 +69,14 @@ def term_pattern(terms: ColumnOrName) -> Column:
     """A pattern for ``regexp_like`` that finds any term of an array column of non-empty terms."""
     escaped = F.transform(terms, lambda term: F.regexp_replace(term, r"\p{Punct}", r"\\$0"))
     choices = F.array_join(escaped, "|")
-    return F.concat(F.lit(f"(?:^|{_TERM_START})(?i:"), choices, F.lit(f"){_TERM_END}"))
+    return F.concat(F.lit(_ANY_TERM_FROM), choices, F.lit(_ANY_TERM_TO))
+
+
+def term_pattern_sql(terms: str) -> str:
+    """``term_pattern`` of the named column, as Spark SQL."""
+    escape = r"term -> regexp_replace(term, r'\p{Punct}', r'\\$0')"
+    choices = f"array_join(transform({sql_name(terms)}, {escape}), '|')"
+    return f"concat({sql_text(_ANY_TERM_FROM)}, {choices}, {sql_text(_ANY_TERM_TO)})"
 
 
 def words(text: ColumnOrName) -> Column:

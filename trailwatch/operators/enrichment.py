@@ -6,6 +6,7 @@ Every step keeps each row exactly once, passes other columns through, and works
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,7 @@ UNIFIED_COLUMNS = (
 )
 
 CHANGE_CATEGORIES = ("PermissionChange", "SchemaChange")
+LOGIN_TERMS = ("LOGIN",)
 
 PAIRS_PER_PROFILE = 64
 _PAIR = ("user_name", "object_name")
@@ -56,7 +58,7 @@ _PAIR = ("user_name", "object_name")
 Step = Callable[[DataFrame], DataFrame]
 
 # The phrase for each flag, in the order in which an explanation lists them.
-_PHRASES = {
+PHRASES = {
     "is_privileged_user": "privileged user",
     "is_sensitive_object": "sensitive object",
     "is_after_hours": "after-hours",
@@ -79,8 +81,31 @@ def enrich(
 
 def enricher(profiles: DataFrame, baseline: DataFrame, policy: Policy = DEFAULT_POLICY) -> Step:
     """``enrich`` with its lookup tables prepared once, for any number of batches of events."""
-    with_context = _context_lookup(profiles, baseline)
-    return lambda events: (
+    return partial(_enrich, with_context=_context_lookup(profiles, baseline), policy=policy)
+
+
+def enrich_in_place(
+    events: DataFrame,
+    key: Sequence[str],
+    profiles: DataFrame,
+    horizon: Horizon,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """``enrich`` for a whole log that is bucketed by ``key``, which holds the user and the object.
+
+    The profile and the baseline are looked up once per key. Only that short table is shuffled, to
+    the log's buckets, where each task hashes its part. The events are neither moved nor sorted.
+    """
+    is_precedent = horizon.is_baseline() & touches(policy.sensitive_objects)
+    keys = materialize(events.groupBy(*key).agg(F.bool_or(is_precedent).alias("in_baseline")))
+    baseline = keys.where("in_baseline").select(*_PAIR, "in_baseline").distinct()
+    context = with_profile(lookup(keys.drop("in_baseline"), baseline, _PAIR), profiles)
+    context = context.fillna(False, ["in_baseline"]).hint("shuffle_hash")
+    return _enrich(events, lambda flagged: flagged.join(context, list(key), "left"), policy)
+
+
+def _enrich(events: DataFrame, with_context: Step, policy: Policy) -> DataFrame:
+    return (
         flag_content(events, policy)
         .transform(classify_risk, policy)
         .transform(with_context)
@@ -141,7 +166,7 @@ def classify_risk(flagged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
         *leading_categories(policy),
         (F.col("is_sensitive_object"), "SensitiveDataAccess"),
         (says(policy.modification_keywords), "DataModification"),
-        (mentions(["LOGIN"]), "Authentication"),
+        (mentions(LOGIN_TERMS), "Authentication"),
     ]
     return flagged.withColumn("risk_category", first_match(ladder, "Normal"))
 
@@ -172,11 +197,9 @@ def label_detection(classified: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
     return classified.withColumn("detection_name", first_match(ladder, NO_DETECTION))
 
 
-def score_events(
-    flagged: DataFrame, policy: Policy = DEFAULT_POLICY, without: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``anomaly_score``: the uncapped sum of the weights of the true flags."""
-    weights = {
+def weights(policy: Policy) -> dict[str, int]:
+    """What each flag adds to the score."""
+    return {
         "is_privileged_user": policy.privileged_weight,
         "is_sensitive_object": policy.sensitive_weight,
         "is_after_hours": policy.after_hours_weight,
@@ -185,13 +208,20 @@ def score_events(
         "is_new_object_for_user": policy.new_object_weight,
         "is_break_glass": policy.break_glass_weight,
     }
-    score = sum(F.col(flag).cast("int") * weights[flag] for flag in weights if flag not in without)
+
+
+def score_events(
+    flagged: DataFrame, policy: Policy = DEFAULT_POLICY, without: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``anomaly_score``: the uncapped sum of the weights of the true flags."""
+    points = weights(policy)
+    score = sum(F.col(flag).cast("int") * points[flag] for flag in points if flag not in without)
     return flagged.withColumn("anomaly_score", score)
 
 
 def explain_signals(flagged: DataFrame) -> DataFrame:
     """Add ``behavior_explanation``: a phrase and a semicolon for each true flag."""
-    phrases = (F.when(F.col(flag), f"{text}; ").otherwise("") for flag, text in _PHRASES.items())
+    phrases = (F.when(F.col(flag), f"{text}; ").otherwise("") for flag, text in PHRASES.items())
     return flagged.withColumn("behavior_explanation", F.concat(*phrases))
 
 

@@ -11,7 +11,7 @@ from trailwatch.functions.columns import fill_in
 from trailwatch.functions.matching import term_pattern
 from trailwatch.operators.joins import lookup
 
-_ALL_SCHEMAS = "all"
+ALL_SCHEMAS = "all"
 
 
 def current_profiles(directory: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def current_profiles(directory: DataFrame) -> DataFrame:
     )
     listed = F.transform(F.split(F.lower("expected_schemas"), ","), lambda name: F.trim(name))
     schemas = F.sort_array(F.array_distinct(F.array_remove(listed, "")))
-    restricts = (F.size(schemas) > 0) & ~F.array_contains(schemas, _ALL_SCHEMAS)
+    restricts = (F.size(schemas) > 0) & ~F.array_contains(schemas, ALL_SCHEMAS)
     return (
         directory.groupBy(F.lower("user_name").alias("user_key"))
         .agg(F.max_by(entry, "profile_id").alias("entry"))

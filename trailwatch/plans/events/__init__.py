@@ -1,4 +1,8 @@
-"""Jobs that normalise the feeds and build the unified audit table."""
+"""Jobs that normalise the feeds and build the unified audit table.
+
+With ``bucketed_log``, a job scores the events that ``bucketed_unified_audit`` has stored there, in
+place of the feeds, and shuffles none of them.
+"""
 
 from __future__ import annotations
 
@@ -8,32 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailwatch.functions.masking import masking
-from trailwatch.functions.times import HOUR, MINUTE, utc_date
+from trailwatch.functions.times import HOUR, MINUTE, Horizon, utc_date
 from trailwatch.operators import reports, tuning
-from trailwatch.operators.enrichment import FLAG_COLUMNS, UNIFIED_COLUMNS
+from trailwatch.operators.enrichment import FLAG_COLUMNS, UNIFIED_COLUMNS, enrich_in_place
+from trailwatch.operators.live_view import DEFAULT_NAME, LiveView
 from trailwatch.operators.profiles import policy_rows
-from trailwatch.plans.inputs import DEFAULT_AS_OF, Data, Inputs, period_start
+from trailwatch.plans.inputs import DEFAULT_AS_OF, FIRST_LOAD, Data, Inputs, period_start
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources import schemas
+from trailwatch.sources.bucketed_log import BUCKET_KEY, BucketedLog
 from trailwatch.sources.scratch import output_folder
 from trailwatch.sources.store import StoredTable
 from trailwatch.sources.validation import recent_records, source_coverage
 
 _EVENT_KEY = ("record_id", "source_type", "event_time", "user_name", "object_name")
-_FEEDS = (
-    schemas.DB_AUDIT_LOG,
-    schemas.HOST_EVENT_LOG,
-    schemas.AUDIT_HISTORY,
-    schemas.IDENTITY_ACTIVITY,
-    schemas.SECURITY_ALERTS,
-    schemas.SECURITY_INCIDENTS,
-)
 
 
 def source_validation(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Check every feed against its schema, and report how many rows and days it holds."""
     inputs = Inputs(spark, data_dir)
-    return source_coverage([inputs.table(schema) for schema in _FEEDS])
+    return source_coverage([inputs.table(schema) for schema in schemas.FEEDS])
 
 
 def recent_feed_records(
@@ -119,10 +117,11 @@ def event_signals(
     *,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
+    bucketed_log: str | None = None,
 ) -> DataFrame:
     """Give every event the six flags that its score is made of."""
-    inputs = Inputs(spark, data_dir)
-    return inputs.enriched(inputs.events, as_of, policy).select(*_EVENT_KEY, *FLAG_COLUMNS)
+    enriched = _enriched(spark, data_dir, as_of, policy, bucketed_log)
+    return enriched.select(*_EVENT_KEY, *FLAG_COLUMNS)
 
 
 def event_labels(
@@ -131,10 +130,10 @@ def event_labels(
     *,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
+    bucketed_log: str | None = None,
 ) -> DataFrame:
     """Give every event its risk category and its most urgent detection."""
-    inputs = Inputs(spark, data_dir)
-    enriched = inputs.enriched(inputs.events, as_of, policy)
+    enriched = _enriched(spark, data_dir, as_of, policy, bucketed_log)
     return enriched.select(*_EVENT_KEY, "risk_category", "detection_name")
 
 
@@ -146,17 +145,57 @@ def unified_audit(
     policy: Policy = DEFAULT_POLICY,
     view: str = "unified_audit",
     out: str | None = None,
+    bucketed_log: str | None = None,
 ) -> DataFrame:
     """Build the table of all events, flagged, labelled, scored and explained, as a SQL view.
 
     With ``out``, the table is stored there by event day, and the view is kept in the catalog.
     Without, the view is computed on demand and lasts for the session. Running again replaces it.
     """
-    inputs = Inputs(spark, data_dir)
-    unified = inputs.enriched(inputs.events, as_of, policy).select(*UNIFIED_COLUMNS)
+    unified = _enriched(spark, data_dir, as_of, policy, bucketed_log).select(*UNIFIED_COLUMNS)
     return _publish(unified, view, out)
 
 
+def publish_unified_view(
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+    view: str = DEFAULT_NAME,
+    out: str | None = None,
+) -> DataFrame:
+    """Save the unified table as a SQL function of the as-of time, which shows new loads at once.
+
+    It reads the data folder's feed store; without one, the feeds are first stored in ``out``. No
+    scored row is stored. Running again replaces the definition. Returns a reading at ``as_of``.
+    """
+    inputs = Inputs(spark, data_dir)
+    live = LiveView(spark, inputs.with_feed_store(out).feed_store, view)
+    live.publish(inputs.table(schemas.ACCESS_PROFILES), inputs.table(schemas.ACTION_CODES), policy)
+    return live.read(as_of)
+
+
+def bucketed_unified_audit(
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+    out: str | None = None,
+    load: str = FIRST_LOAD,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add the feeds' events to a bucketed log, and score the whole log without shuffling it.
+
+    This pays where profiles and baseline are too large to broadcast, and the log is scored more
+    than once: for each new load, as-of time or policy. A ``load`` of the same name counts once.
+    """
+    path = output_folder(spark, out, "bucketed_log")
+    BucketedLog(spark, path).load(Inputs(spark, data_dir).events, load, buckets)
+    return _enriched(spark, data_dir, as_of, policy, path).select(*UNIFIED_COLUMNS)
+
+
 def top_suspicious_events(
     spark: SparkSession,
     data_dir: Data,
@@ -171,6 +210,16 @@ def top_suspicious_events(
     return reports.top_anomalies(inputs.enriched(inputs.events, as_of, policy), limit)
 
 
+def _enriched(
+    spark: SparkSession, data_dir: Data, as_of: datetime, policy: Policy, bucketed_log: str | None
+) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    if not bucketed_log:
+        return inputs.enriched(inputs.events, as_of, policy)
+    events = BucketedLog(spark, bucketed_log).read()
+    return enrich_in_place(events, BUCKET_KEY, inputs.profiles, Horizon(as_of), policy)
+
+
 def _publish(events: DataFrame, view: str, out: str | None) -> DataFrame:
     if not out:
         events.createOrReplaceTempView(view)

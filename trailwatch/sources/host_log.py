@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch.functions.columns import text_or_empty
@@ -21,8 +21,8 @@ from trailwatch.sources.schemas import EVENT_COLUMNS
 
 # What marks an entry as an audit record: the program that wrote it or a word, and a field name.
 DATABASE_ENGINE = "(?i)^MSSQL"
-_AUDIT_WORDS = ("audit",)
-_AUDIT_FIELDS = ("server_principal_name", "action_id", "statement")
+AUDIT_WORDS = ("audit",)
+AUDIT_FIELDS = ("server_principal_name", "action_id", "statement")
 
 # For each column, its key in the text and the characters that its value may hold. The application
 # name may have several words, and ends before the first word that is a key.
@@ -37,6 +37,14 @@ _FIELDS = {
 }
 # The statement runs to the white space before the closing key, or else to the end.
 _STATEMENT_VALUE = r"((?:\S++|\s++(?!additional_information))*+)"
+# With the literal in front, the regex engine skips through the text instead of stepping.
+_KEY = r"{0}:(?<!\S{0}:)"
+
+# A value is optional so that the first occurrence of its key wins, even when it is empty.
+FIELD_PATTERNS = {name: f"{_KEY.format(key)}(?:{value})?" for name, (key, value) in _FIELDS.items()}
+STATEMENT_FIELD = _KEY.format("statement") + _STATEMENT_VALUE
+# The pattern and replacement that empty the first statement field.
+WITHOUT_STATEMENT = (STATEMENT_FIELD + "(?s)(.*)", "statement:$2")
 
 
 def host_log_events(log: DataFrame, action_codes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -46,9 +54,8 @@ def host_log_events(log: DataFrame, action_codes: DataFrame, keep: Sequence[str]
     """
     text = text_or_empty("rendered_description")
     is_audit_record = (
-        F.col("source").rlike(DATABASE_ENGINE) | has_term(text, _AUDIT_WORDS)
-    ) & has_term(text, _AUDIT_FIELDS)
-    statement_field = _key("statement") + _STATEMENT_VALUE
+        F.col("source").rlike(DATABASE_ENGINE) | has_term(text, AUDIT_WORDS)
+    ) & has_term(text, AUDIT_FIELDS)
 
     records = log.where(is_audit_record).select(
         "record_id",
@@ -56,11 +63,13 @@ def host_log_events(log: DataFrame, action_codes: DataFrame, keep: Sequence[str]
         F.col("time_generated").alias("event_time"),
         text_or_empty("computer").alias("server_name"),
         text.alias("raw_record"),
-        F.regexp_extract(text, statement_field, 1).alias("statement"),
-        F.regexp_replace(text, statement_field + "(?s)(.*)", "statement:$2").alias("other_fields"),
+        F.regexp_extract(text, STATEMENT_FIELD, 1).alias("statement"),
+        F.regexp_replace(text, *WITHOUT_STATEMENT).alias("other_fields"),
         *keep,
     )
-    parsed = records.withColumns({name: _value(*field) for name, field in _FIELDS.items()})
+    parsed = records.withColumns(
+        {name: F.regexp_extract("other_fields", field, 1) for name, field in FIELD_PATTERNS.items()}
+    )
     return (
         _with_action_names(parsed, action_codes.select("action_code", "action_name"))
         .withColumn("action_name", F.coalesce("action_name", "action_code"))
@@ -73,13 +82,3 @@ def _with_action_names(records: DataFrame, names: DataFrame) -> DataFrame:
         return lookup(records, names, ["action_code"])
     by_code = F.create_map(*map(F.lit, chain.from_iterable(pairs))).cast("map<string, string>")
     return records.withColumn("action_name", by_code[F.col("action_code")])
-
-
-def _key(name: str) -> str:
-    # With the literal in front, the regex engine skips through the text instead of stepping.
-    return rf"{name}:(?<!\S{name}:)"
-
-
-def _value(key: str, value: str) -> Column:
-    # The value is optional so that the first occurrence of the key wins, even when it is empty.
-    return F.regexp_extract("other_fields", f"{_key(key)}(?:{value})?", 1)
