@@ -19,7 +19,10 @@ TIME_LIMIT = timedelta(seconds=120)
 
 
 class Request(NamedTuple):
-    """One call. A real model needs the prompts and ``max_tokens``; the rest is context."""
+    """One call. A real model needs the prompts and ``max_tokens``; the rest is context.
+
+    ``tokens`` and ``minute`` are set where a quota is kept: the call's charge, and when it is made.
+    """
 
     system_prompt: str
     user_prompt: str
@@ -28,6 +31,8 @@ class Request(NamedTuple):
     subject: str
     total_rows: int
     attempt: int = 1
+    tokens: int = 0
+    minute: int = 0
 
     def evidence(self) -> list[dict]:
         """The evidence, which is the last line of the user prompt."""
@@ -49,15 +54,21 @@ def ask(model: Model, request: Request, time_limit: timedelta = TIME_LIMIT) -> R
     """Call the model, and once more if it fails. A failure is returned, not raised."""
     for attempt in range(1, MAX_ATTEMPTS + 1):
         try:
-            answer = _call_within(time_limit, model, request._replace(attempt=attempt))
-            if not isinstance(answer, str):
-                raise TypeError(f"the model returned {type(answer).__name__}, not text")
-            return Reply(attempt, answer.encode(errors="replace").decode(), None)
+            answer = call_once(model, request._replace(attempt=attempt), time_limit)
+            return Reply(attempt, answer, None)
         except Exception as error:
             failure = repr(error)
     return Reply(MAX_ATTEMPTS, None, failure)
 
 
+def call_once(model: Model, request: Request, time_limit: timedelta) -> str:
+    """The model's answer as valid text. Raises if it fails, overruns or gives something else."""
+    answer = _call_within(time_limit, model, request)
+    if not isinstance(answer, str):
+        raise TypeError(f"the model returned {type(answer).__name__}, not text")
+    return answer.encode(errors="replace").decode()
+
+
 def unreliable_stand_in(request: Request) -> str:
     """Rehearses outages: always fails if ``total_rows`` divides by 7, and once if by 3."""
     if request.total_rows % 7 == 0 or (request.total_rows % 3 == 0 and request.attempt == 1):

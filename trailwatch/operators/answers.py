@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch.models import TIME_LIMIT, Model
@@ -40,9 +40,7 @@ class AnswerLog:
         """
         spark = prompts.sparkSession
         table = StoredTable(spark, self.path)
-        name = F.lit(self.name or _name_of(self.model)).alias("model")
-        request = F.struct(name, *REQUEST_COLUMNS)
-        keyed = materialize(prompts.withColumn("request_key", F.sha2(F.to_json(request), 256)))
+        keyed = materialize(prompts.select("*", request_key(self.model, self.name)))
         missing = keyed.select("request_key", *REQUEST_COLUMNS).distinct()
         if table.exists():
             answered = table.read().where(F.isnotnull("answer"))
@@ -61,6 +59,12 @@ class AnswerLog:
         return replied.select(*prompts.columns, *(f"reply.{name}" for name in _REPLY_COLUMNS))
 
 
+def request_key(model: Model, name: str | None = None) -> Column:
+    """A digest of a prompt's request and of the model's name, under which its answer is stored."""
+    request = F.struct(F.lit(name or _name_of(model)).alias("model"), *REQUEST_COLUMNS)
+    return F.sha2(F.to_json(request), 256).alias("request_key")
+
+
 def _name_of(model: Model) -> str:
     named = model if hasattr(model, "__qualname__") else type(model)
     return f"{named.__module__}.{named.__qualname__}"

@@ -38,7 +38,9 @@ SYSTEM_PROMPT = (
 DIAGNOSES = (*TILED_DETECTIONS, "Failed login burst")
 WHOLE_ESTATE = "All users"
 REPORT_KINDS = ("anomaly", "daily_summary", "narrative", "case_summary")
-REQUEST_COLUMNS = tuple(name for name in models.Request._fields if name != "attempt")
+REQUEST_COLUMNS = tuple(
+    name for name in models.Request._fields if name not in models.Request._field_defaults
+)
 
 _TASKS = {
     "anomaly": "Explain this anomaly to an analyst in a short paragraph: what was done, which "

@@ -16,17 +16,19 @@ from pyspark.sql import functions as F
 
 from trailwatch.functions.masking import masked
 from trailwatch.functions.signals import worst_first
-from trailwatch.functions.times import DAY, as_utc
+from trailwatch.functions.times import DAY, MINUTE, as_utc
 from trailwatch.models import TIME_LIMIT, Model, template_stand_in, unreliable_stand_in
 from trailwatch.operators import evidence, explanations
 from trailwatch.operators.answers import AnswerLog
+from trailwatch.operators.dispatch import Dispatcher, with_charges
 from trailwatch.operators.grading import grade_replies
 from trailwatch.operators.grouping import mark_first, top_per_group
 from trailwatch.plans.inputs import DEFAULT_AS_OF, Data, Inputs
 from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.quota import TOKENS_PER_MINUTE, Clock, MeteredStandIn, StandInClock, SystemClock
 from trailwatch.sources import schemas
 from trailwatch.sources.markdown import save_report
-from trailwatch.sources.scratch import output_folder
+from trailwatch.sources.scratch import materialize, output_folder
 from trailwatch.sources.store import Batch, StoredTable
 
 logger = logging.getLogger(__name__)
@@ -127,6 +129,52 @@ def explain_batch(
     )
 
 
+def model_quota_dispatch(
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    model: Model | None = None,
+    quota: int = TOKENS_PER_MINUTE,
+    clock: Clock | None = None,
+    out: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+    concurrency: int = Dispatcher.concurrency,
+    batch_minutes: int | None = None,
+    time_limit: timedelta = TIME_LIMIT,
+    model_name: str | None = None,
+    mask: bool = False,
+) -> DataFrame:
+    """Work off the prompts of ``explain_batch`` within a quota of tokens per minute, worst first.
+
+    A call that is refused for quota is sent again after a pause, so no prompt is lost. Answers are
+    stored every ``batch_minutes``. Without a model this is a rehearsal, in which a stand-in answers
+    and nothing really waits; ``send_minute`` then tells how long a real run would take. A prompt
+    that fails twice for another reason has no answer; its error is in the stored ``replies``.
+    """
+    candidates = materialize(_candidates(spark, data_dir, as_of, policy, mask))
+    bundles = evidence.evidence_bundles(candidates, ["user_name"]).withColumns(
+        {"subject": F.col("user_name"), "kind": F.explode(F.lit(list(explanations.REPORT_KINDS)))}
+    )
+    prompts = explanations.explanation_prompts(bundles).drop("bundle")
+    clock = clock or (SystemClock() if model else StandInClock())
+    usual_batch = DAY // MINUTE if isinstance(clock, StandInClock) else Dispatcher.batch_minutes
+    dispatcher = Dispatcher(
+        f"{output_folder(spark, out, 'dispatch')}/replies",
+        model or MeteredStandIn(quota),
+        quota,
+        clock,
+        model_name,
+        concurrency,
+        batch_minutes or usual_batch,
+        time_limit,
+    )
+    urgency = [F.desc("top_score"), "user_name", "kind"]
+    return dispatcher.answer(with_charges(prompts, candidates, ["user_name"]), urgency).select(
+        "user_name", "kind", "top_score", "queue_position", "tokens", "send_minute", "answer"
+    )
+
+
 def model_explanations(
     spark: SparkSession,
     data_dir: Data,
