@@ -59,7 +59,7 @@ def cluster_vectors(
     the floor of its members' mean, or leaves it if it has none; a last pass assigns the vectors.
 
     Embeddings that are null, of another length, or have a null or non-finite component take no
-    part. A repeated row counts each time, and a row without an id is the last choice for a centroid.
+    part. A repeated row counts each time, and a row without an id is the last to be a centroid.
     Ties go to the smaller cluster. With fewer than ``k`` vectors there are as many centroids, and
     with none both tables are empty. Other columns are ignored. A vector that is too long for exact
     distances is an error, and calls for a smaller ``scale``.
