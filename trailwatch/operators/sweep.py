@@ -12,7 +12,6 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +57,9 @@ DETECTORS = (
 class Sweep:
     """Scans the events when it is made, and derives any findings from the two tables it stores.
 
-    ``activity`` counts all events per user and bucket, without reading their statements.
     ``suspects`` has the events that ``passed`` any test, with the statement whole as ``text`` and
-    its gist as ``statement``.
+    its gist as ``statement``. The two detectors that count all events read no statement, and run
+    alongside that search.
     """
 
     def __init__(
@@ -73,11 +72,15 @@ class Sweep:
     ) -> None:
         self._profiles, self._forbidden, self._policy = profiles, forbidden, policy
         self._horizon = Horizon(as_of)
-        store_alongside = inheritable_thread_target(events.sparkSession)(materialize)
+
+        def count_all() -> DataFrame:
+            activity = materialize(bursts.user_activity(events, policy))
+            return materialize(activity_findings(activity, as_of))
+
         with ThreadPoolExecutor(1) as pool:
-            activity = pool.submit(store_alongside, bursts.user_activity(events, policy))
+            counting = pool.submit(count_all)
             self.suspects = materialize(self._search(events))
-            self.activity = activity.result()
+            self._by_activity = counting.result()
 
     def candidates(self, detectors: Iterable[Detector], name_as: str = "detector") -> DataFrame:
         """Each suspect once for every one of these detectors whose event test it passed."""
@@ -105,7 +108,7 @@ class Sweep:
             [
                 _named(logins, bursts.FAILED_LOGIN_BURSTS),
                 _named(bursts.count_field_reads(reads), bursts.VIP_FIELD_SPIKES),
-                activity_findings(self.activity, self._horizon.as_of),
+                self._by_activity,
             ]
         )
 
