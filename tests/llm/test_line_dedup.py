@@ -4,20 +4,60 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import insort
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import document, frame, numbered, prose, stored
 from tests.results import plan_of, rows, values
 from trailwatch.llm import line_dedup, queries
-from trailwatch.llm.line_dedup import TemplateTree
+from trailwatch.llm.line_dedup import VARIABLE, TemplateTree
 
 NAMES = ["ada", "bob", "cyd", "dee"]
 TREE = TemplateTree(min_documents=4)
 
 
+def dropped_by_a_sequential_tree(spark, texts: dict[int, str], tree=TemplateTree()) -> dict:
+    """Takes the shapes one by one, and compares each with every leader of its leaf."""
+    places = defaultdict(list)
+    for doc_id, text in texts.items():
+        for line_no, line in enumerate(text.split("\n")):
+            tokens = re.findall(r"[^ \t-\r]+", line)
+            masked = [VARIABLE if re.search("[0-9]", token) else token for token in tokens]
+            is_message = 3 * sum(map(str.__ne__, tokens, masked)) <= 2 * len(tokens)
+            places[tuple(masked if is_message else tokens)].append((doc_id, line_no))
+    places.pop((), None)
+
+    table = pa.table({"tokens": list(places), "lines": [len(each) for each in places.values()]})
+    precedence = F.ceil(F.log2("lines")), F.shiftrightunsigned(F.xxhash64("tokens"), 8)
+    leaves = defaultdict(lambda: defaultdict(list))
+    for row in rows(spark.createDataFrame(table).orderBy(*precedence, ascending=False)):
+        shape, depth = tuple(row["tokens"]), tree.leading_tokens
+        needed = max(1, round(tree.similarity * (len(shape) - depth), 6))
+        templates = leaves[len(shape), shape[:depth]]
+        similar = (t for t in templates if sum(map(str.__eq__, t[depth:], shape[depth:])) >= needed)
+        templates[next(similar, shape)].append(shape)
+
+    recurring = []
+    for members in (members for templates in leaves.values() for members in templates.values()):
+        lines = [place for shape in members for place in places[shape]]
+        if len({doc_id for doc_id, _ in lines}) >= tree.min_documents:
+            recurring.append(lines)
+        elif len(members[0]) > tree.passage_words:
+            alone = (places[shape] for shape in members)
+            recurring += [own for own in alone if len({texts[doc_id] for doc_id, _ in own}) > 1]
+    dropped = {doc_id: [] for doc_id in texts}
+    for lines in recurring:
+        for doc_id, line_no in lines:
+            if doc_id != min(lines)[0]:
+                insort(dropped[doc_id], line_no)
+    return dropped
+
+
 def test_variable_fields_are_generalised_within_a_leaf(spark, many_partitions):
     pages = [
         [
@@ -56,6 +96,16 @@ def test_a_crowded_leaf_gives_the_lines_that_comparing_all_pairs_gives(spark, ma
     assert found == expected
 
 
+def test_a_tangled_leaf_is_parsed_as_by_a_sequential_tree(spark, many_partitions):
+    chance, tree = random.Random(5), TemplateTree(min_documents=3)
+    lines = (chance.choices("abcd", k=chance.randint(3, 11)) for _ in range(900))
+    texts = {n: f"{n} at {' '.join(line)}" for n, line in enumerate(lines)}
+    cleaned = line_dedup.drop_recurring_lines(frame(spark, numbered(texts.values())), tree)
+    found = dict(values(cleaned, "doc_id", "dropped_lines"))
+    assert found == dropped_by_a_sequential_tree(spark, texts, tree)
+    assert 100 < sum(map(len, found.values())) < 800
+
+
 def test_a_template_with_two_word_fields_stays_in_one_piece(spark):
     words = list(dict.fromkeys(prose(700, 4).split()))
     posts = [f"Posted by {words[n % 100]} in the forum about {words[100 + n]}" for n in range(500)]
@@ -83,6 +133,21 @@ def test_a_passage_recurs_in_two_different_texts_and_a_short_line_does_not(spark
     assert [row["dropped_lines"] for row in rows(cleaned.orderBy("doc_id"))] == [[], [1], [], []]
 
 
+def test_passages_that_are_merely_similar_keep_their_own_words(spark):
+    shared = prose(125, 1)
+    first, second, third = (f"{shared} {prose(75, seed)}" for seed in (2, 3, 4))
+    # The repeats inside one text make the leaf crowded, but the template is in too few documents.
+    texts = ["\n".join([first] * 5), second, third, f"{third}\nelsewhere", f"{first}\nagain"]
+    found = line_dedup.find_recurring_lines(frame(spark, numbered(texts)))
+    assert values(found.templates, "template", "documents") == sorted([(first, 2), (third, 2)])
+    assert set(values(found.lines, "document.doc_id", "first_doc_id")) == {
+        (0, 0),
+        (4, 0),
+        (2, 2),
+        (3, 2),
+    }
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_odd_rows_lose_only_their_recurring_lines(spark, keep_first):
     long = "\n".join(prose(6, seed) for seed in range(3000))
@@ -123,6 +188,10 @@ def test_the_sample_corpus_loses_its_boilerplate_and_keeps_its_prose(spark, test
     cleaned = queries.deduplicated_lines(spark, str(test_data / "sf0.01"))
     assert not re.search("Python|Arrow", plan_of(cleaned))
 
+    whole = {doc_id: "\n".join(lines) for doc_id, lines in texts.items()}
+    expected = dropped_by_a_sequential_tree(spark, whole)
+    assert dict(values(cleaned, "doc_id", "dropped_lines")) == expected
+
     boilerplate, unique = [], []
     for row in rows(cleaned):
         lines, dropped = texts.pop(row["doc_id"]), set(row["dropped_lines"])

@@ -39,7 +39,8 @@ class TemplateTree:
 
     ``similarity`` is the share of the positions after the ``leading_tokens`` that must agree.
     Short lines coincide by chance, so they need ``min_documents``. A line of more than
-    ``passage_words`` words is a *passage*, and recurs as soon as two different texts have it.
+    ``passage_words`` words is a *passage*, and also recurs if just two different texts have it in
+    the same shape. Two that are merely similar both stay, so neither loses words of its own.
     """
 
     min_documents: int = 7
@@ -96,30 +97,22 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     members = _join_leaders(materialize(_crowded_shapes(texts, shapes, tree)), tree)
 
     leaders = members.select(F.col("leader").alias("shape"))
-    frequent = shapes.where(_could_recur(tree)).select("shape")
-    candidates = (
+    least = F.when(F.col("is_passage"), 2).otherwise(tree.min_documents)
+    frequent = shapes.where(F.col("lines") >= least).select("shape")
+    candidates = materialize(
         union_all([members.select("shape", "leader"), leaders, frequent])
         .groupBy("shape")
-        .agg(F.coalesce(F.max("leader"), F.col("shape")).alias("template_id"))
+        .agg(F.coalesce(F.max("leader"), F.col("shape")).alias("leader"))
     )
-    hits = materialize(
-        skew_join(lines.drop("leaf"), candidates, "shape", shapes.select("shape", "lines"))
-    ).drop("shape")
-    first = F.when(F.isnotnull("document.doc_id"), F.col("document"))
-    recurring = materialize(
-        hits.groupBy("template_id", "is_passage")
-        .agg(
-            F.count_distinct("document.doc_id").alias("documents"),
-            F.count("*").alias("lines"),
-            F.min(first)["doc_id"].alias("first_doc_id"),
-            F.min(first)["text_hash"].alias("first_text_hash"),
-            (F.min(first["text_hash"]) != F.max(first["text_hash"])).alias("texts_differ"),
-        )
-        .where(F.col("documents") >= _enough(F.col("is_passage") & F.col("texts_differ"), tree))
-    )
-    firsts = recurring.select("template_id", "first_doc_id", "first_text_hash")
+    sizes = shapes.select("shape", "lines")
+    hits = materialize(skew_join(lines.drop("leaf"), candidates, "shape", sizes))
+    recurring = _recurring_templates(hits, tree)
+    general = recurring.where(F.isnull("shape")).drop("shape")
+    of_shapes = union_all(
+        [skew_join(candidates, general, "leader"), recurring.where(F.isnotnull("shape"))]
+    ).select("shape", "template_id", "first_doc_id", "first_text_hash")
     return RecurringLines(
-        skew_join(hits, firsts, "template_id", recurring.select("template_id", "lines")),
+        skew_join(hits.drop("leader"), of_shapes, "shape", sizes).drop("shape"),
         _spell_templates(texts, shapes, members, recurring),
     )
 
@@ -155,6 +148,31 @@ def drop_recurring_lines(
     return _without_lines(docs, unwanted)
 
 
+def _recurring_templates(hits: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The templates that recur. One that is a single passage has its ``shape``, the others null."""
+    whole, shape = F.lit(None), F.col("shape")
+    scopes = F.when(F.col("is_passage"), F.array(whole, shape)).otherwise(F.array(whole))
+    first = F.when(F.isnotnull("document.doc_id"), F.col("document"))
+    is_shared_passage = F.isnotnull(shape) & F.col("texts_differ") & (F.col("documents") > 1)
+    found = materialize(
+        hits.select("leader", "document", F.explode(scopes).alias("shape"))
+        .groupBy("leader", "shape")
+        .agg(
+            F.count_distinct("document.doc_id").alias("documents"),
+            F.count("*").alias("lines"),
+            F.min(first)["doc_id"].alias("first_doc_id"),
+            F.min(first)["text_hash"].alias("first_text_hash"),
+            (F.min(first["text_hash"]) != F.max(first["text_hash"])).alias("texts_differ"),
+        )
+        .where(is_shared_passage | (F.col("documents") >= tree.min_documents))
+    )
+    general = found.where(F.isnull(shape))
+    covering = general.select("leader", F.lit(True).alias("is_covered"))
+    passages = skew_join(found.where(F.isnotnull(shape)), covering, "leader", how="left")
+    recurring = general.unionByName(passages.where(F.isnull("is_covered")).drop("is_covered"))
+    return materialize(recurring.withColumn("template_id", F.coalesce(shape, "leader")))
+
+
 def _without_lines(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     key = spare_name(docs, "document")
     per_document = unwanted.groupBy(F.col("document").alias(key)).agg(
@@ -243,14 +261,6 @@ def _word_pairs(text: Column) -> Column:
     return using(F.regexp_extract_all(text, F.lit(WORD), 0), pair_up)
 
 
-def _enough(is_passage: Column, tree: TemplateTree) -> Column:
-    return F.when(is_passage, 2).otherwise(tree.min_documents)
-
-
-def _could_recur(tree: TemplateTree) -> Column:
-    return F.col("lines") >= _enough(F.col("is_passage"), tree)
-
-
 def _document() -> Column:
     return F.struct("doc_id", F.hash("text").alias("text_hash"))
 
@@ -290,9 +300,9 @@ def _example_tokens(texts_with_examples: DataFrame) -> DataFrame:
 def _crowded_shapes(texts: DataFrame, shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """The shapes, with tokens, of the leaves in which several shapes could add up to a template."""
     leaves = materialize(
-        shapes.groupBy("leaf", "is_passage")
+        shapes.groupBy("leaf")
         .agg(F.count("*").alias("shapes"), F.sum("lines").alias("lines"))
-        .where((F.col("shapes") > 1) & _could_recur(tree))
+        .where((F.col("shapes") > 1) & (F.col("lines") >= tree.min_documents))
     )
     crowded = skew_join(shapes, leaves.select("leaf"), "leaf", leaves.select("leaf", "shapes"))
     wanted = _examples_by_document(crowded)
@@ -405,15 +415,18 @@ def _similar_pairs(pairs: DataFrame, shapes: DataFrame, tree: TemplateTree) -> D
 def _spell_templates(
     texts: DataFrame, shapes: DataFrame, members: DataFrame, recurring: DataFrame
 ) -> DataFrame:
-    leading = recurring.join(shapes.select("shape", "example"), F.expr("shape = template_id"))
+    leading = recurring.withColumns(
+        {"is_general": F.isnull("shape"), "shape": F.col("template_id")}
+    ).join(shapes.select("shape", "example"), "shape")
     variables = (
         members.select(F.col("leader").alias("shape"), F.explode("variables").alias("position"))
         .groupBy("shape")
         .agg(F.collect_set("position").alias("variables"))
     )
+    own_variables = F.when(F.col("is_general"), F.col("variables"))
     general = F.transform(
         "tokens",
-        lambda token, i: F.when(F.array_contains("variables", i), VARIABLE).otherwise(token),
+        lambda token, i: F.when(F.array_contains(own_variables, i), VARIABLE).otherwise(token),
     )
     return (
         _example_tokens(texts.join(_examples_by_document(leading), "document"))
