@@ -155,7 +155,8 @@ class Dispatcher:
             outcomes = [vars(ticket) | {"request_key": key} for key, ticket in tickets.items()]
             yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
 
-        dealt = due.repartition(self.concurrency, "request_key")
+        # Read from a table, the stage cannot lose its input and be started a second time.
+        dealt = materialize(due.repartition(self.concurrency)).coalesce(self.concurrency)
         return dealt.sortWithinPartitions("position").mapInArrow(work, from_arrow_schema(_OUTCOME))
 
     def _replies(self, spark: SparkSession) -> DataFrame:
