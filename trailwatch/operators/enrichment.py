@@ -96,10 +96,9 @@ def enrich_in_place(
     The profile and the baseline are looked up once per key. Only that short table is shuffled, to
     the log's buckets, where each task hashes its part. The events are neither moved nor sorted.
     """
-    is_precedent = horizon.is_baseline() & touches(policy.sensitive_objects)
-    keys = materialize(events.groupBy(*key).agg(F.bool_or(is_precedent).alias("in_baseline")))
-    baseline = keys.where("in_baseline").select(*_PAIR, "in_baseline").distinct()
-    context = with_profile(lookup(keys.drop("in_baseline"), baseline, _PAIR), profiles)
+    keys = materialize(events.select(*key).distinct())
+    baseline = sensitive_baseline(events, horizon, policy).withColumn("in_baseline", F.lit(True))
+    context = with_profile(lookup(keys, materialize(baseline), _PAIR), profiles)
     context = context.fillna(False, ["in_baseline"]).hint("shuffle_hash")
     return _enrich(events, lambda flagged: flagged.join(context, list(key), "left"), policy)
 
