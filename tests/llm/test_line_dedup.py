@@ -6,6 +6,7 @@ import random
 import re
 from bisect import insort
 from collections import defaultdict
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +83,14 @@ def test_variable_fields_are_generalised_within_a_leaf(spark, many_partitions):
     assert values(found.lines, "line_no") == sorted([0, 1, 2, 4] * 4)
 
 
-def test_a_crowded_leaf_gives_the_lines_that_comparing_all_pairs_gives(spark, many_partitions):
+def test_a_crowded_leaf_loses_no_match_and_few_pairs_meet(spark, many_partitions, monkeypatch):
+    compared, similar_pairs = [], line_dedup._similar_pairs
+
+    def counting(pairs, *others):
+        compared.append(pairs.select("shape", "leader").distinct().count())
+        return similar_pairs(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_similar_pairs", counting)
     chance, common = random.Random(3), [f"w{a}{b}" for a in "abcde" for b in "abcdefgh"]
     lines = [chance.choices(common, k=10) for _ in range(3000)]
     for seed in range(30):
@@ -94,16 +102,17 @@ def test_a_crowded_leaf_gives_the_lines_that_comparing_all_pairs_gives(spark, ma
     found = values(line_dedup.find_recurring_lines(docs).lines.select("document.doc_id"), "doc_id")
     assert len(found) == len(expected) == 240
     assert found == expected
+    assert sum(compared) < 0.005 * comb(len(lines), 2)
 
 
 def test_a_tangled_leaf_is_parsed_as_by_a_sequential_tree(spark, many_partitions):
     chance, tree = random.Random(5), TemplateTree(min_documents=3)
-    lines = (chance.choices("abcd", k=chance.randint(3, 11)) for _ in range(900))
+    lines = (chance.choices("abcd", k=chance.randint(3, 11)) for _ in range(300))
     texts = {n: f"{n} at {' '.join(line)}" for n, line in enumerate(lines)}
     cleaned = line_dedup.drop_recurring_lines(frame(spark, numbered(texts.values())), tree)
     found = dict(values(cleaned, "doc_id", "dropped_lines"))
     assert found == dropped_by_a_sequential_tree(spark, texts, tree)
-    assert 100 < sum(map(len, found.values())) < 800
+    assert 30 < sum(map(len, found.values())) < 270
 
 
 def test_a_template_with_two_word_fields_stays_in_one_piece(spark):

@@ -10,9 +10,9 @@ Online Log Parsing Approach with Fixed Depth Tree", 2017):
    member differs become variable fields too, and what is left of the leader is the *template*.
 
 The original compares each line with every template of its leaf, one line after the other. Here a
-leaf is never gathered. A token at a position is a *cell*, and two similar shapes must share one of
-their rarest cells, so comparing only those that do loses no match. Shapes, leaves and cells are
-64-bit hashes, and only the shapes that share a leaf are ever split into rows of tokens.
+leaf is never gathered. A short run of tokens at its position is a *cell*, and two similar shapes
+must share one of their rarest cells, so comparing only those that do loses no match. Shapes, leaves
+and cells are 64-bit hashes, and only the shapes of crowded leaves are ever split into rows.
 """
 
 from __future__ import annotations
@@ -339,16 +339,23 @@ def _needed(tree: TemplateTree) -> Column:
 def _rarest_cells(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """``cell``, ``shape`` and ``precedence`` for the cells through which a shape can find a match.
 
-    Of n cells that two shapes share, the rarest is among the n - 1 commonest of neither. So those
-    are left out, like the cells that only one shape has.
+    A token that differs spoils one cell. Cells are as wide as they can be while similar shapes
+    still share one, since unrelated lines agree far less often in a run than in one token. Of n
+    cells that two shapes share, the rarest is among the n - 1 commonest of neither. So those are
+    left out, like the cells that only one shape has.
     """
     # The more frequent shape leads, by powers of two; among equals the hash decides.
     precedence = F.shiftleft(F.ceil(F.log2("lines")), 56) + F.shiftrightunsigned("shape", 8)
+    compared, width, count = F.col("compared"), F.col("width"), F.col("count")
+    run = F.slice("tokens", tree.leading_tokens + 1 + F.col("place") * width, width)
     cells = (
-        shapes.withColumns({"precedence": precedence, "needed": _needed(tree)})
-        .select("leaf", "shape", "precedence", "needed", F.posexplode("tokens"))
-        .where(F.col("pos") >= tree.leading_tokens)
-        .select(F.xxhash64("leaf", "pos", "col").alias("cell"), "shape", "precedence", "needed")
+        shapes.withColumn("compared", F.size("tokens") - tree.leading_tokens)
+        .withColumn("may_differ", compared - _needed(tree))
+        .withColumn("width", (compared / (F.col("may_differ") + 1)).cast("int"))
+        .withColumn("count", (compared / width).cast("int"))
+        .withColumns({"precedence": precedence, "needed": count - F.col("may_differ")})
+        .withColumn("place", F.explode(indexes(count)))
+        .select(F.xxhash64("leaf", "place", run).alias("cell"), "shape", "precedence", "needed")
     )
     shared = materialize(cells.groupBy("cell").count().where(F.col("count") > 1))
     commonest_first = F.sort_array(F.collect_list(F.struct("count", "cell")), asc=False)
@@ -399,13 +406,15 @@ def _best_matches(
 def _similar_pairs(pairs: DataFrame, shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """The different rows of ``shape``, ``leader`` and ``rank`` that agree, with ``variables``."""
     pairs = materialize(pairs.select("shape", "leader", "rank").distinct())
-    followers = pairs.join(shapes.select("shape", "tokens"), "shape")
-    leaders = shapes.select(F.col("shape").alias("leader"), F.col("tokens").alias("leader_tokens"))
+    tokens = shapes.select("shape", "tokens")
+    followers = lookup(tokens, pairs, ["shape"], "inner", salts=1)
+    demand = pairs.groupBy("leader").count()
+    leaders = lookup(tokens.toDF("leader", "leader_tokens"), demand, ["leader"], "left_semi", 1)
     differing = F.array_compact(
         F.transform("tokens", lambda token, i: F.when(token != F.get("leader_tokens", i), i))
     )
     return (
-        skew_join(followers, leaders, "leader", pairs.groupBy("leader").count())
+        skew_join(followers, leaders, "leader", demand)
         .withColumn("variables", differing)
         .where(F.size("tokens") - tree.leading_tokens - F.size("variables") >= _needed(tree))
         .select("shape", "leader", "rank", "variables")
