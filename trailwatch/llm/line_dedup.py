@@ -271,10 +271,12 @@ def _masked_tokens(line: Column) -> Column:
     def mask(tokens: Column) -> Column:
         masked = F.transform(tokens, lambda t: F.when(t.rlike("[0-9]"), VARIABLE).otherwise(t))
         numbers = F.size(F.filter(tokens, lambda token: token.rlike("[0-9]")))
-        is_message = line.rlike("[0-9]") & (3 * numbers <= 2 * F.size(tokens))
-        return F.when(is_message, masked).otherwise(tokens)
+        return F.when(3 * numbers <= 2 * F.size(tokens), masked).otherwise(tokens)
 
-    return using(F.regexp_extract_all(line, F.lit(WORD), 0), mask)
+    # Most lines have no digit and no white space but blanks, and those split much faster.
+    in_full = using(F.regexp_extract_all(line, F.lit(WORD), 0), mask)
+    at_blanks = F.array_remove(F.split(line, " "), "")
+    return F.when(line.rlike(r"[0-9\x09-\x0D]"), in_full).otherwise(at_blanks)
 
 
 def _examples_by_document(shapes: DataFrame) -> DataFrame:
