@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 
 from trailwatch.functions.vectors import indexes, using
 from trailwatch.llm.tables import WORD, skew_join, spare_name
-from trailwatch.operators.grouping import union_all
+from trailwatch.operators.grouping import keep_rows, union_all
 from trailwatch.operators.joins import lookup
 from trailwatch.sources.scratch import materialize
 
 VARIABLE = "<*>"
-# A line with more new word pairs than a few edits make can be a document's own.
-_EDITED_PAIRS = 10
+# A line is an edited copy if one word has changed, or at most this share of its word pairs is new.
+_PAIRS_PER_EDIT = 2
+_EDITED_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -135,8 +136,8 @@ def drop_recurring_lines(
     An exact copy that loses a line which its original keeps no longer looks like a copy. So before
     a search for duplicates, pass ``keep_copies_equal``: a template then also stays in the exact
     copies of its first document, unless they are enough to make it recur, and so lose every line.
-    And a near copy that loses passages to its original loses its other lines too, if they mostly
-    repeat that original and none is its own.
+    And a near copy, which shares over half of all word pairs with a text that it loses a passage
+    to, also loses the other lines that this text has, but for small edits. Its own lines stay.
     """
     unwanted = find_recurring_lines(docs, tree).lines
     if keep_first:
@@ -174,23 +175,19 @@ def _recurring_templates(hits: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _without_lines(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    key = spare_name(docs, "document")
+    key, split = spare_name(docs, "document"), spare_name(docs, "lines")
     per_document = unwanted.groupBy(F.col("document").alias(key)).agg(
         F.sort_array(F.collect_set("line_no")).alias("dropped_lines")
     )
-    dropped = F.col("dropped_lines")
-
-    def between_dropped(lines: Column) -> Column:
-        befores = F.array_prepend(dropped, -1)
-        afters = F.array_append(dropped, F.size(lines))
-        runs = F.zip_with(befores, afters, lambda a, b: F.slice(lines, a + 2, b - a - 1))
-        return F.array_join(F.flatten(runs), "\n")
-
-    lines = F.split("text", "\n")
-    cleaned = F.when(dropped.isNull(), F.col("text")).otherwise(using(lines, between_dropped))
+    # No lambda here is nested in another, since Spark cannot pass such a text on to a Python UDF.
+    dropped, lines = F.col("dropped_lines"), F.col(split)
+    befores, afters = F.array_prepend(dropped, -1), F.array_append(dropped, F.size(lines))
+    runs = F.zip_with(befores, afters, lambda a, b: F.slice(lines, a + 2, b - a - 1))
+    cleaned = F.when(dropped.isNull(), F.col("text")).otherwise(F.array_join(F.flatten(runs), "\n"))
     return (
         docs.drop("dropped_lines")
         .join(per_document, _document() == F.col(key), "left")
+        .withColumn(split, F.split("text", "\n"))
         .withColumns(
             {
                 "text": cleaned,
@@ -198,7 +195,7 @@ def _without_lines(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
                 "dropped_lines": F.coalesce(dropped, F.array()),
             }
         )
-        .drop(key)
+        .drop(key, split)
     )
 
 
@@ -217,8 +214,8 @@ def _spare_few_copies(later_lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _remnant_lines(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """All lines of the documents that lose a passage to a text which the rest of them repeats."""
-    texts = docs.select(_document().alias("document"), "doc_id", "text")
+    """What a near copy shares, but for small edits, with the text that it loses a passage to."""
+    texts = docs.select(_document().alias("document"), "text")
     original = F.struct(
         F.col("first_doc_id").alias("doc_id"), F.col("first_text_hash").alias("text_hash")
     )
@@ -227,38 +224,43 @@ def _remnant_lines(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
         .select("document", original.alias("original"))
         .distinct()
     )
-    trimmed = _without_lines(texts.join(losses, "document"), unwanted)
-    rests = trimmed.select("document", "original", "n_lines", "text")
-    originals = texts.select(F.col("document").alias("original"), F.col("text").alias("whole"))
-    originals = originals.join(losses, "original", "left_semi")
-
-    def is_remnant(lines: Column) -> Column:
-        def has_little(new: Column) -> Column:
-            def is_own(line: Column) -> Column:
-                edited = F.greatest(F.size(line) / 2, F.lit(_EDITED_PAIRS))
-                return F.size(F.array_intersect(line, new)) > edited
-
-            pairs = F.size(F.array_distinct(F.flatten(lines)))
-            return (2 * F.size(new) < pairs) & ~F.exists(lines, is_own)
-
-        return using(F.array_except(F.flatten(lines), _word_pairs(F.col("whole"))), has_little)
-
-    lines = F.transform(F.split("text", "\n"), _word_pairs)
+    demand = materialize(losses.groupBy("original").count())
+    originals = lookup(texts.toDF("original", "whole"), demand, ["original"], "left_semi", salts=1)
+    copies = lookup(texts, losses, ["document"], "inner", salts=1)
+    pairs = skew_join(copies, originals.dropDuplicates(["original"]), "original", demand)
+
+    own, known = F.array_distinct(F.flatten("lines")), F.col("known")
+    shared = F.size(F.array_intersect(own, known))
+    near_copies = keep_rows(
+        pairs.select(
+            "document",
+            _word_pairs("text").alias("lines"),
+            F.array_distinct(F.flatten(_word_pairs("whole"))).alias("known"),
+        ),
+        3 * shared > F.size(own) + F.size(known),
+    )
+    edits = F.size(F.array_intersect("line", "new"))
+    allowed = F.greatest(F.lit(_PAIRS_PER_EDIT), _EDITED_SHARE * F.size("line"))
     return (
-        skew_join(rests, originals, "original", losses.groupBy("original").count())
-        .where(F.when(F.col("text").rlike(WORD), using(lines, is_remnant)))
-        .select("document", F.explode(indexes(F.col("n_lines"))).alias("line_no"))
+        near_copies.select("document", F.array_except(own, known).alias("new"), "lines")
+        .select("document", "new", F.posexplode("lines").alias("line_no", "line"))
+        .where((edits <= allowed) & (2 * edits <= F.size("line")))
+        .select("document", "line_no")
     )
 
 
-def _word_pairs(text: Column) -> Column:
-    """A hash of each word together with the next."""
+def _word_pairs(text: str) -> Column:
+    """For each line, a hash of each word together with the next. Its two ends count as words."""
 
     def pair_up(words: Column) -> Column:
-        seconds = F.slice(words, 2, F.size(words))
-        return F.transform(seconds, lambda second, i: F.xxhash64(F.get(words, i), second))
+        seconds = F.array_append(words, "")
+        firsts = F.array_prepend(words, "")
+        return F.when(F.size(words) > 0, F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b)))
+
+    def of_line(line: Column) -> Column:
+        return F.coalesce(using(F.regexp_extract_all(line, F.lit(WORD), 0), pair_up), F.array())
 
-    return using(F.regexp_extract_all(text, F.lit(WORD), 0), pair_up)
+    return F.transform(F.split(text, "\n"), of_line)
 
 
 def _document() -> Column:
