@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
@@ -40,6 +41,9 @@ def test_each_source_comes_near_its_target(spark, tmp_path, mixed_bag, many_part
             assert row["source_size"] == totals[name]
             assert row["target"] == pytest.approx(targets[name])
             assert row["taken"] == row["size"] * len(row["positions"]) <= 2 * row["size"]
+    uses = [(*use, row["size"]) for row in plan for use in zip(row["positions"], row["offsets"])]
+    _, offsets, lengths = zip(*sorted(uses))
+    assert [*offsets, sum(row["taken"] for row in plan)] == [0, *accumulate(lengths)]
     again = mixing.plan_mix(frame(spark, docs[::-1]), **queries.MIX)
     assert values(again, "doc_id", "positions") == [(r["doc_id"], r["positions"]) for r in plan]
 
@@ -66,7 +70,9 @@ def test_positions_invert_the_cumulative_demand(spark, many_partitions, out):
         assert own == pytest.approx(times)
 
     mixed.write.parquet(out)
-    assert rows(mixing.in_stored_order(spark.read.parquet(out))) == sequence
+    for table in (mixed, spark.read.parquet(out)):
+        numbered = rows(mixing.with_row_numbers(table, "step").orderBy("step"))
+        assert numbered == [row | {"step": step} for step, row in enumerate(sequence)]
 
 
 def test_odd_rows_are_repeated_as_often_as_any_other(spark):

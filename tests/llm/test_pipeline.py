@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import SCHEMA, document, folder_of, numbered, prose
@@ -34,6 +35,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, many_pa
     assert all(list(result[0]) == SCHEMA.names for result in results[:-1])
     assert all(row["n_chars"] == len(row["text"]) for row in results[1] if row["text"] is not None)
 
+    results[-1].sort(key=lambda row: row["position"])
     clean, trimmed, unique, mixed, encoded = ([row["doc_id"] for row in r] for r in results)
     assert sorted(clean) == sorted(trimmed) == sorted([*range(60), 7, 75, 76, 77, 78, 100])
     assert [row["doc_id"] for row in results[1] if "archive" in (row["text"] or "")] == [0]
@@ -43,6 +45,17 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, many_pa
     assert all(len(row["ids"]) == row["n_tokens"] > 0 for row in results[-1])
 
 
+def test_stages_chain_without_storage_and_ignore_clashing_columns(spark, tmp_path):
+    names = "document original key rank position file base ids fingerprint _metadata".split()
+    texts = [f"{prose(20, n)}\nPage {n} of the archive" for n in range(8)]
+    folder = folder_of(tmp_path, numbered([*texts, texts[1], None, ""]))
+    table = queries.read_table(spark, folder, "documents")
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        table = stage(spark, table.withColumns(dict.fromkeys(names, F.lit("extra"))), folder)
+    positions, doc_ids = zip(*values(table, "position", "doc_id"))
+    assert positions == tuple(range(12)) and set(doc_ids) == set(range(8))
+
+
 def test_a_copy_goes_although_its_original_keeps_a_recurring_passage(spark, tmp_path):
     texts = [f"{prose(60, seed)}\n{prose(60, 99)}" for seed in range(8)]
     folder = folder_of(tmp_path, numbered([*texts, texts[0], texts[3]]))
@@ -65,6 +78,17 @@ def test_near_copies_leave_no_remnants_and_other_texts_keep_their_own_lines(spar
     assert values(unique, "doc_id", "text") == list(enumerate(expected))
 
 
+def test_lines_that_occur_once_stay_however_much_else_is_shared(spark, tmp_path):
+    passage, opening = prose(400, 1), prose(125, 2)
+    own_lines = "\n".join(["Hi", *(prose(11, seed) for seed in range(10, 20))])
+    own_ending = f"{opening} {prose(75, 3)}"
+    rests = [f"{opening} {prose(75, 4)}", own_lines, own_ending]
+    folder = folder_of(tmp_path, numbered(f"{passage}\n{rest}" for rest in rests))
+    docs = queries.read_table(spark, folder, "documents")
+    trimmed = values(corpus_pipeline.drop_template_lines(spark, docs, folder), "doc_id", "text")
+    assert trimmed[1:] == [(1, own_lines), (2, own_ending)]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -78,9 +102,12 @@ def test_near_copies_leave_no_remnants_and_other_texts_keep_their_own_lines(spar
         queries.source_mix,
         queries.shard_assignments,
         queries.nearest_neighbours,
+        queries.benchmark_matches,
+        queries.embedding_clusters,
         corpus_pipeline.run,
     ],
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     tables = {"labels": LABELS.empty_table(), "embeddings": EMBEDDINGS.empty_table()}
+    tables["benchmark"] = pa.schema({"item_id": pa.int64(), "text": pa.string()}).empty_table()
     assert rows(query(spark, folder_of(tmp_path, [], **tables))) == []

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from trailwatch.llm.tables import WORD, spare_name, with_prefix_sums
 from trailwatch.operators.grouping import top_per_group
+from trailwatch.operators.joins import lookup
 from trailwatch.sources.scratch import materialize
 
 MAX_SOURCES = 100_000
@@ -162,11 +163,39 @@ def mix_sources(docs: DataFrame, schedules: Schedules, *, seed: int = 0, **optio
     )
 
 
-def in_stored_order(rows: DataFrame) -> DataFrame:
-    """Rows just read from files, back in the order of those files, which a scan does not keep."""
-    file, place = F.input_file_name(), spare_name(rows, "place")
-    origin = F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()
-    return rows.withColumn(place, F.struct(*origin)).orderBy(place).drop(place)
+def with_stream_offsets(plan: DataFrame) -> DataFrame:
+    """Run a plan's curriculum without the texts: range-sort all uses, and lay them end to end.
+
+    Every row of ``plan_mix`` gets ``offsets``, where in the training stream each of its uses
+    starts, in the unit of ``size``. ``taken`` is then what that stream holds of the document.
+    """
+    rows = materialize(plan.withColumn("row", F.monotonically_increasing_id()))
+    uses = rows.select("row", "doc_id", "lot", "size", F.explode("positions").alias("position"))
+    stream = with_prefix_sums(uses, ["position", "doc_id", "lot", "row"], {"offset": F.col("size")})
+    placed = stream.groupBy("row").agg(
+        F.sum("size").alias("in_stream"), F.sort_array(F.collect_list("offset")).alias("offsets")
+    )
+    outcome = {"taken": F.zeroifnull("in_stream"), "offsets": F.coalesce("offsets", F.array())}
+    return rows.join(placed, "row", "left").withColumns(outcome).drop("row", "in_stream")
+
+
+def with_row_numbers(rows: DataFrame, name: str) -> DataFrame:
+    """Add or replace a column that numbers the rows of a sequence from 0, without moving them.
+
+    A scan does not keep the order of its files, so a Parquet table that has just been read is
+    numbered by file and by row within it. Anything else is stored first, in its present order.
+    """
+    plan = rows._jdf.queryExecution().analyzed()
+    is_parquet = {file.rpartition(".")[2] for file in rows.inputFiles()} == {"parquet"}
+    stored = rows if is_parquet and plan.children().isEmpty() else materialize(rows)
+    file, base = spare_name(rows, "file"), spare_name(rows, "base")
+    origin = stored.metadataColumn("_metadata")
+    placed = stored.withColumns({file: origin["file_path"], name: origin["row_index"]})
+    # One row per file, whose names are numbered with a growing number of digits.
+    files = placed.groupBy(file).count().withColumn("digits", F.length(file))
+    bases = with_prefix_sums(files, ["digits", file], {base: F.col("count")}).select(file, base)
+    numbered = lookup(placed, materialize(bases), [file], "inner", salts=1)
+    return numbered.withColumn(name, F.col(base) + F.col(name)).drop(file, base)
 
 
 def _lot(seed: int) -> Column:

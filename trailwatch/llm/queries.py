@@ -74,10 +74,10 @@ def bpe_round_trip(
 
 
 def encode_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each row's ids under the word tokenizer, with their digest and that of their decoding."""
+    """Replace each ``text`` by its ids under the word tokenizer, and digests of the round trip."""
     codec = bpe.BytePairCodec.from_file(_tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
     return bpe.encode(docs, codec, decode_again=True).select(
-        "doc_id",
+        *docs.drop("text").columns,
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
@@ -142,9 +142,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide how much of every document the training mix takes, and at which times."""
+    """Decide how much of every document the training mix takes, when, and where in its stream."""
     plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), **MIX)
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+    return mixing.with_stream_offsets(plan).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "positions", "offsets"
+    )
 
 
 def shard_assignments(spark: SparkSession, data_dir: str, *, shards: int = 40) -> DataFrame:
