@@ -30,9 +30,9 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take recurring lines out of all texts but the first that has them, and recount ``n_chars``.
 
-    Exact copies stay equal or are emptied, so the next stage still finds them, and near copies that
-    lose passages to their original are emptied. Every row stays, also if it is repeated, has no id,
-    or its text is null, empty or emptied.
+    Exact copies stay equal or are emptied, so the next stage still finds them. A near copy that
+    loses a passage to its original keeps only the lines that are its own. Every row stays, also if
+    it is repeated, has no id, or its text is null, empty or emptied.
     """
     cleaned = line_dedup.drop_recurring_lines(docs, keep_copies_equal=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
@@ -56,11 +56,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row of the mix, in its order, token ids and digests of them and their decoding.
+    """Give each row of the mix its token ids, and digests of them and of their decoding.
 
+    ``position`` numbers the rows from 0 in the order of the mix; sort by it to get the curriculum.
     A null or empty text has no ids. A repeated row is encoded each time.
     """
-    return queries.encode_with_digests(mixing.in_stored_order(docs.select("doc_id", "text")))
+    sequence = mixing.with_row_numbers(docs, "position")
+    return queries.encode_with_digests(sequence.select("doc_id", "position", "text"))
 
 
 STAGES = [
