@@ -78,7 +78,8 @@ def test_the_sample_corpus_has_the_components_of_brute_force(spark, test_data):
     assert any(doc_id != component_id for doc_id, _, component_id in found)
 
 
-def test_odd_rows_ties_and_chains(spark, many_partitions):
+def test_odd_rows_ties_and_chains_without_broadcasts(spark, many_partitions, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     words, long = [f"w{n}" for n in range(60)], prose(40_000, 1)
     # Sets of 18 and 20 triples tie with the threshold; 16 and 18 just miss it.
     nested = [" ".join(words[: triples + 2]) for triples in (16, 18, 20, 22, 24)]

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import zlib
-from math import log
+from collections import Counter, defaultdict
+from itertools import product
+from math import exp, log
+from statistics import fmean
 
 import pytest
+import regex
 
 from tests.llm.corpus import document, frame, numbered, stored
 from tests.results import rows, values
@@ -59,3 +63,36 @@ def test_held_out_documents_get_their_language(spark, test_data):
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in found)
     right = [row["lang_pred"] == truth[row["doc_id"]] for row in found if row["held_out"]]
     assert sum(right) / len(right) > 0.98
+
+
+def test_training_and_scoring_equal_a_plain_version(spark, test_data):
+    docs, least = stored(test_data / "sf0.001"), 3e-4
+
+    def words(text: str) -> list[str]:
+        return regex.findall(r"\p{L}[\p{L}\p{M}]*", text.lower())
+
+    def features(word: str, order: int) -> list[str]:
+        starts = range(len(word) + 3 - order)
+        return [f" {word} "[at : at + order] for at in starts] if order else [word]
+
+    counts, known = defaultdict(Counter), defaultdict(dict)
+    for doc, order in product(docs[::2], range(5)):
+        for word in words(doc["text"]):
+            counts[doc["lang"], order].update(filter(" ".__ne__, features(word, order)))
+    for (lang, order), seen in counts.items():
+        total = seen.total()
+        for feature in (feature for feature in seen if seen[feature] / total >= least):
+            known[order, feature][lang] = seen[feature] / total
+
+    def word_score(word: str, lang: str) -> float:
+        for order in (0, 4, 3, 2, 1):
+            if found := [known[order, f] for f in features(word, order) if (order, f) in known]:
+                return fmean(log(shares.get(lang, least / 10)) for shares in found)
+        return 0.0
+
+    model = language_id.train_language_model(frame(spark, docs[::2]), min_frequency=least)
+    for row in rows(language_id.identify_language(frame(spark, docs[1::4]), model)):
+        own = words(row["text"])
+        means = {lang: exp(fmean(word_score(w, lang) for w in own)) for lang in model.languages}
+        assert row["lang_pred"] == max(means, key=means.get)
+        assert row["score"] == pytest.approx(max(means.values()) / sum(means.values()), rel=1e-4)

@@ -6,13 +6,29 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.llm.corpus import frame, numbered, prose
-from trailwatch.llm import line_dedup, mixing, queries, sharding, simhash
+from trailwatch.llm import (
+    clustering,
+    jaccard,
+    lexical_search,
+    line_dedup,
+    mixing,
+    queries,
+    sharding,
+    simhash,
+)
 
 OPERATORS = {
     "near duplicates": simhash.drop_near_duplicates,
     "recurring lines": line_dedup.drop_recurring_lines,
     "mixing": lambda docs: mixing.mix_sources(docs, **queries.MIX),
     "sharding": lambda docs: sharding.assign_shards(docs, 5),
+    "search": lambda docs: lexical_search.search(
+        lexical_search.build_index(docs), docs.withColumnRenamed("doc_id", "item_id"), 3
+    ),
+    "clustering": lambda docs: clustering.cluster_vectors(
+        docs.selectExpr("doc_id AS vec_id", "array(doc_id, n_chars) AS embedding"), 3, 2
+    ).members,
+    "similar texts": jaccard.jaccard_components,
 }
 
 

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,3 +80,21 @@ def test_the_verdicts_agree_with_labels_that_the_model_never_saw(spark, test_dat
     for label in (0, 1):
         right = [row["kept"] == label for row in voted if labels[row["doc_id"]] == label]
         assert len(right) > 20 and sum(right) / len(right) > 0.95
+
+
+def test_the_verdicts_equal_those_of_fitting_document_by_document(spark, mixed_bag):
+    judged = rows(quality.assess_quality(frame(spark, mixed_bag))[0])
+    ayes, noes = (np.array([row["votes"] for row in judged]) == vote for vote in (1, -1))
+    share, on_good, on_bad = 0.8, 0.8, 0.8
+    for _ in range(200):
+        if_good = share * (on_good**ayes * (1 - on_good) ** noes).prod(axis=1)
+        if_bad = (1 - share) * (on_bad**noes * (1 - on_bad) ** ayes).prod(axis=1)
+        good = if_good / (if_good + if_bad)
+        share = (good.sum() + 4) / (len(good) + 5)
+        on_good = (good @ ayes + 4) / (good @ (ayes | noes) + 5)
+        on_bad = ((1 - good) @ noes + 4) / ((1 - good) @ (ayes | noes) + 5)
+    assert [row["quality"] for row in judged] == pytest.approx(good, abs=1e-4)
+    texts = {doc["doc_id"]: doc["text"] for doc in mixed_bag}
+    for row, chance in zip(judged, good):
+        words, *_, repeated = plain_counts(texts[row["doc_id"]])
+        assert row["kept"] == (words >= 50 and 2 * repeated <= words and chance >= 0.5)

@@ -63,6 +63,20 @@ def test_spans_point_at_the_offending_words(spark, tagger):
         assert row["text"] or row["score"] == 0
 
 
+def test_document_scores_equal_those_from_all_taggings(spark, tagger):
+    chance, words = random.Random(12), [*INSULTS, "you", "you", "zorb", "quw", "fine", "day"]
+    texts = [" ".join(chance.choices(words, k=chance.randint(1, 9))) for _ in range(200)]
+    for row in rows(toxicity.score_toxicity(frame(spark, numbered(texts)), tagger)):
+        emissions = [tagger.emission(token) for token in row["text"].split()]
+        taggings = np.array(list(product([0, 1], repeat=len(emissions))))
+        neighbours = (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1)
+        chances = np.exp(taggings @ emissions + tagger.coupling * neighbours)
+        marginals = chances @ taggings / chances.sum()
+        all_clean = np.prod(np.maximum(1 - marginals[marginals >= 0.1], 1e-6))
+        odds = (max(marginals.max(), -np.log(all_clean)) / tagger.tolerance) ** 4
+        assert row["score"] == pytest.approx(odds / (1 + odds), rel=1e-3, abs=1e-9)
+
+
 def test_dropping_toxic_rows_leaves_the_others_unchanged(spark, tagger):
     docs = frame(spark, numbered(["fine", None, "you quwyx"]), clashing=["score", "row"])
     assert values(toxicity.drop_toxic(docs, tagger)) == values(docs.where("doc_id < 2"))
