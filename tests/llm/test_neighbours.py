@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from math import inf, nan
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import folder_of
-from tests.results import values
+from tests.results import plan_of, values
 from trailwatch.llm import neighbours, queries
 
 
@@ -43,6 +44,47 @@ def test_a_narrow_walk_over_many_blocks_finds_nearly_all_neighbours(spark):
     assert all(score == pytest.approx(vectors[q] @ vectors[i]) for q, _, i, score in results)
 
 
+def test_a_long_vector_draws_all_queries_but_no_task_gets_them_all(spark, monkeypatch, tmp_path):
+    matrix = np.random.default_rng(11).uniform(0.1, 1, (600, 4))
+    matrix[7] *= 1000
+    embeddings = spark.createDataFrame(table_of([*enumerate(matrix)]))
+    graph = neighbours.build_graph(embeddings, degree=4, max_passes=2)
+    sizes, score_requests = tmp_path / "sizes", neighbours.score_requests
+
+    def noting_size(requests, vectors, length):
+        with open(sizes, "a") as file:
+            file.write(f"{len(requests)}\n")
+        return score_requests(requests, vectors, length)
+
+    monkeypatch.setattr(neighbours, "score_requests", noting_size)
+    monkeypatch.setattr(neighbours, "_COMPONENTS_PER_TASK", 50 * 2 * 4 * 100)
+    found = neighbours.search(graph, embeddings.where("vec_id % 2 = 0"), 1, beam=100)
+    assert values(found, "vec_id") == [7] * 300
+    assert max(map(int, sizes.read_text().split())) < 80
+
+
+def test_walks_end_one_by_one_and_no_hop_shuffles_the_index(spark, monkeypatch):
+    matrix = np.random.default_rng(12).normal(size=(600, 4))
+    embeddings = spark.createDataFrame(table_of([*enumerate(matrix)]))
+    graph = neighbours.build_graph(embeddings, degree=6, max_passes=2)
+    plans, beams, merge = [], [], neighbours._merge
+
+    def watching(lists, proposals, *others):
+        plans.append(plan_of(proposals))
+        beams.append(merge(lists, proposals, *others))
+        return beams[-1]
+
+    monkeypatch.setattr(neighbours, "_merge", watching)
+    neighbours.search(graph, embeddings.where("vec_id < 40"), 1, beam=20)
+    walkers = [hop.count() for hop in beams]
+    assert walkers == sorted(walkers, reverse=True) and walkers[0] == 40 > walkers[-1]
+    assert not any(map(any, values(beams[-1], "fresh")))
+    # The plan also shows the one shuffle by which the cached index was made.
+    of_index = r"\) Exchange\nInput .*\b(?:vector|links)#.*\nArguments: hashpartitioning\(block.*"
+    for plan in plans:
+        assert all("REPARTITION_BY_NUM" in shuffle for shuffle in re.findall(of_index, plan))
+
+
 def test_a_small_odd_table_gives_all_candidates_in_exact_order(spark, tmp_path):
     usable = {0: [1, 0], 3: [1, 0], 2: [1, 5], 1: [1, 0], -20: [-2, 1], 7: [2.0**100, 0]}
     unusable = {20: None, 40: [0, -0.0], 60: [1, None], 80: [nan, 1], 100: [-inf, 1], 120: []}

@@ -6,12 +6,15 @@ An entry is ``fresh`` in the pass in which it joins the list.
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 LIST_SCHEMA = "owner long, nodes array<long>, scores array<double>, fresh array<boolean>"
+REACH_SCHEMA = "owner long, reached array<long>"
 _NUMBERS_AT_ONCE = 1 << 18
 _MAX_PENDING = 1 << 21
 
@@ -115,6 +118,17 @@ def score_requests(requests: pa.Table, vectors: pa.Table, length: int) -> pa.Tab
     return proposals.best().to_lists()
 
 
+def follow_links(requests: pa.Table, block: pa.Table) -> pa.Table:
+    """For each request, the different nodes that the ``links`` of its ``nodes`` lead to."""
+    rows = pc.index_in(_values(requests, "nodes"), block["node"].combine_chunks())
+    links = block["links"].combine_chunks().take(rows)
+    sizes = requests["nodes"].combine_chunks().value_lengths().to_numpy()
+    bounds, ends = links.offsets.to_numpy()[np.r_[0, sizes.cumsum()]], links.flatten().to_numpy()
+    ordered = (np.sort(ends[start:stop]) for start, stop in pairwise(bounds))
+    reached = pa.array([nodes[_opens_run(nodes)] for nodes in ordered], pa.list_(pa.int64()))
+    return pa.table({"owner": requests["owner"], "reached": reached})
+
+
 def _lookup_table(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nodes in ascending order, their vectors, and the rows that they came from."""
     nodes = vectors["node"].to_numpy()

@@ -7,13 +7,15 @@ that it has met. A search is greedy: a query keeps a beam of the best nodes seen
 links of those that have just entered it.
 
 Spark joins lists to links and to vectors, and NumPy scores what they bring to a block of nodes.
-No step pairs all nodes or broadcasts any, and every pass is stored in the shared folder.
+No step pairs all nodes or broadcasts any, and every pass is stored in the shared folder. A search
+divides the index into blocks once, and from then on moves only requests.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import ceil, inf
 
 import numpy as np
@@ -25,14 +27,17 @@ from trailwatch.functions.columns import ColumnOrName, column
 from trailwatch.functions.vectors import total, using
 from trailwatch.llm.neighbour_lists import (
     LIST_SCHEMA,
+    REACH_SCHEMA,
+    follow_links,
     introduce_neighbours,
     merge_lists,
     score_requests,
 )
 from trailwatch.llm.tables import skew_join, with_prefix_sums
 from trailwatch.llm.texts import ship_package
-from trailwatch.operators.grouping import top_per_group
-from trailwatch.sources.scratch import materialize
+from trailwatch.operators.grouping import top_per_group, union_all
+from trailwatch.operators.joins import lookup
+from trailwatch.sources.scratch import cached, materialize
 
 _RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 # What one task may be handed: the components of vectors, and the entries of lists.
@@ -103,15 +108,14 @@ def build_graph(
     return NeighbourGraph(rows, nodes, links, size, dimensions, degree, block_size)
 
 
-def search(
-    graph: NeighbourGraph, queries: DataFrame, k: int, *, beam: int = 192, settled: float = 0.01
-) -> DataFrame:
+def search(graph: NeighbourGraph, queries: DataFrame, k: int, *, beam: int = 192) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Queries are rows like those of the index, and take part on the same terms; a query never finds
-    its own id. The walk ends when a hop changes less than the share ``settled`` of all results.
-    Scores are then taken in double precision from the original vectors, and ties go to the smaller
-    id. An empty index, or no queries, give no rows.
+    its own id. Each query walks until no link leads to anything better than its own ``beam`` of
+    nodes; a beam as large as the index makes the search exact. Scores are then taken in double
+    precision from the original vectors, and ties go to the smaller id. An empty index, or no
+    queries, give no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -122,18 +126,7 @@ def search(
 
     # Twice the nodes needed are kept, since the exact scores may order near ties differently.
     wanted = 2 * (k + 1)
-    beam = max(beam, wanted)
-    groups = ceil(n_queries / _share_per_task(asked, n_queries, _ENTRIES_PER_TASK // (8 * beam)))
-    visits_per_block = n_queries * min(1, 2 * graph.degree * beam * graph.block_size / graph.size)
-    lanes = ceil(visits_per_block * max(graph.dimensions, 8 * beam) / _COMPONENTS_PER_TASK)
-
-    candidates, beams = _entry_points(graph, asked, beam), None
-    while True:
-        scored = _visit(graph, candidates, beam, lanes)
-        beams = _merge(beams, scored, beam, F.pmod(F.xxhash64("owner"), groups))
-        if _fresh_share(beams, k + 1) <= settled:
-            break
-        candidates = _next_candidates(graph, asked, beams)
+    beams = _walk(graph, asked, n_queries, max(beam, wanted))
     best = beams.select("owner", F.explode(F.slice("nodes", 1, wanted)).alias("node"))
     return _rank_exactly(graph, asked, best, k)
 
@@ -263,16 +256,39 @@ def _entry_points(graph: NeighbourGraph, asked: DataFrame, beam: int) -> DataFra
     )
 
 
-def _next_candidates(graph: NeighbourGraph, asked: DataFrame, beams: DataFrame) -> DataFrame:
-    """Per query, the nodes outside its beam that the beam's fresh nodes link to."""
-    reached = (
-        beams.select("owner", F.inline(F.arrays_zip(F.col("nodes").alias("node"), "fresh")))
-        .where("fresh")
-        .join(graph.links, "node")
-        .groupBy("owner")
-        .agg(F.flatten(F.collect_list("links")).alias("reached"))
-    )
-    return reached.join(beams, "owner").join(asked, "owner").select(
+def _walk(graph: NeighbourGraph, asked: DataFrame, walkers: int, beam: int) -> DataFrame:
+    """Every query's last beam. A query retires once it has followed all nodes of its beam."""
+    block = _block("node", graph.block_size)
+    # With spare tasks, few blocks are hashed to the same one.
+    tasks = 2 * ceil(graph.size / graph.block_size)
+    index = graph.nodes.join(graph.links, "node").withColumn("block", block)
+    index = index.repartition(tasks, "block").sortWithinPartitions("block")
+    most = max(1, _COMPONENTS_PER_TASK // max(graph.dimensions, 2 * graph.degree * beam))
+    is_walking = F.array_contains("fresh", True)
+
+    with cached(index):
+        index.count()
+        candidates, beams, retired = _entry_points(graph, asked, beam), None, []
+        while walkers:
+            ask = partial(_ask_blocks, graph.block_size, tasks, most if walkers > most else None)
+            score = partial(score_requests, length=beam)
+            scored = ask(candidates, index.drop("links"), score, LIST_SCHEMA)
+            share = _share_per_task(asked, walkers, _ENTRIES_PER_TASK // (8 * beam))
+            merged = _merge(beams, scored, beam, F.pmod(F.xxhash64("owner"), ceil(walkers / share)))
+            retired.append(merged.where(~is_walking))
+            beams = merged.where(is_walking)
+            if walkers := beams.count():
+                fresh = F.filter("nodes", lambda _, place: F.col("fresh")[place]).alias("nodes")
+                steps = beams.select("owner", fresh)
+                reached = ask(steps, index.drop("vector"), follow_links, REACH_SCHEMA)
+                candidates = _next_candidates(asked, beams, reached)
+    return union_all(retired)
+
+
+def _next_candidates(asked: DataFrame, beams: DataFrame, reached: DataFrame) -> DataFrame:
+    """Per query, the nodes that it has ``reached`` in any block and that are not in its beam."""
+    gathered = reached.groupBy("owner").agg(F.flatten(F.collect_list("reached")).alias("reached"))
+    return gathered.join(beams, "owner").join(asked, "owner").select(
         "owner",
         "query",
         F.array_min("scores").alias("floor"),
@@ -280,38 +296,52 @@ def _next_candidates(graph: NeighbourGraph, asked: DataFrame, beams: DataFrame)
     )
 
 
-def _visit(graph: NeighbourGraph, candidates: DataFrame, beam: int, lanes: int) -> DataFrame:
-    """Send each query once to each block that holds candidates of it, and score them there."""
-
-    def by_block(nodes: Column) -> Column:
-        def opens_run(node: Column, i: Column) -> Column:
-            before = _block(F.get(nodes, i - 1), graph.block_size)
-            return F.when(~_block(node, graph.block_size).eqNullSafe(before), i)
-
-        def runs(starts: Column) -> Column:
-            ends = F.array_append(F.slice(starts, 2, F.size(starts)), F.size(nodes))
-            return F.transform(starts, lambda at, i: F.slice(nodes, at + 1, ends[i] - at))
+def _ask_blocks(
+    block_size: int,
+    tasks: int,
+    most: int | None,
+    queries: DataFrame,
+    index: DataFrame,
+    answer: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Send each query once to each block that holds some of its ``nodes``, and answer it there.
 
-        return using(F.array_compact(F.transform(nodes, opens_run)), runs)
+    The index is divided into ``tasks`` by block already, and stays where it is. But a long vector
+    draws all queries. So a block that more than ``most`` of them ask is copied to further *lanes*.
+    """
 
-    runs = F.explode(using(F.sort_array("nodes"), by_block))
-    requests = candidates.withColumn("nodes", runs).withColumns(
-        {
-            "block": _block(F.get("nodes", 0), graph.block_size),
-            "lane": F.pmod(F.hash("owner"), lanes),
-        }
-    )
-    vectors = graph.nodes.select(
-        _block("node", graph.block_size).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
-        "node",
-        "vector",
-    )
-    return (
-        requests.groupBy("block", "lane")
-        .cogroup(vectors.groupBy("block", "lane"))
-        .applyInArrow(lambda rows, held: score_requests(rows, held, beam), LIST_SCHEMA)
-    )
+    def in_groups(requests: DataFrame, held: DataFrame, *key: str) -> DataFrame:
+        both = requests.groupBy(*key).cogroup(held.groupBy(*key))
+        return both.applyInArrow(lambda asking, block: answer(asking, block), schema)
+
+    runs = F.explode(using(F.sort_array("nodes"), lambda nodes: _runs_by_block(nodes, block_size)))
+    requests = queries.withColumn("nodes", runs)
+    requests = requests.withColumn("block", _block(F.get("nodes", 0), block_size))
+    if most is None:
+        return in_groups(requests.repartition(tasks, "block"), index, "block")
+
+    requests = materialize(requests)
+    lanes = F.ceil(F.count("*") / most).alias("lanes")
+    crowded = materialize(requests.groupBy("block").agg(lanes).where(F.col("lanes") > 1))
+    lane = F.pmod(F.xxhash64("owner"), F.coalesce("lanes", F.lit(1)))
+    requests = lookup(requests, crowded, ["block"]).withColumn("lane", lane).drop("lanes")
+    further = crowded.select("block", F.explode(F.expr("sequence(1, lanes - 1)")).alias("lane"))
+    copies = lookup(index, further, ["block"], "inner", salts=1)
+    at_home = in_groups(requests.where("lane = 0").repartition(tasks, "block"), index, "block")
+    return at_home.union(in_groups(requests.where("lane > 0"), copies, "block", "lane"))
+
+
+def _runs_by_block(nodes: Column, block_size: int) -> Column:
+    def opens_run(node: Column, i: Column) -> Column:
+        before = _block(F.get(nodes, i - 1), block_size)
+        return F.when(~_block(node, block_size).eqNullSafe(before), i)
+
+    def runs(starts: Column) -> Column:
+        ends = F.array_append(F.slice(starts, 2, F.size(starts)), F.size(nodes))
+        return F.transform(starts, lambda at, i: F.slice(nodes, at + 1, ends[i] - at))
+
+    return using(F.array_compact(F.transform(nodes, opens_run)), runs)
 
 
 def _rank_exactly(graph: NeighbourGraph, asked: DataFrame, best: DataFrame, k: int) -> DataFrame:
