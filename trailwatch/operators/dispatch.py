@@ -33,7 +33,6 @@ cloudpickle.register_pickle_by_value(quota)
 
 _CHARS_PER_TOKEN = 4
 _CHARGED_FIELDS = ("user_name", "database_name", "object_name", "client_ip", "statement")
-_REPLY_SCHEMA = "request_key string, minute bigint, answer string, error_text string"
 _OUTCOME = pa.schema(
     {
         "request_key": pa.string(),
@@ -76,13 +75,17 @@ class Dispatcher:
     patience: int = 8
 
     def answer(self, prompts: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-        """Add ``queue_position``, ``send_minute``, ``answer`` and ``error_text`` to the prompts.
+        """Add ``queue_position``, ``send_minute``, ``attempts``, ``answer`` and ``error_text``.
 
-        They need the columns of a request and ``tokens``, their charge. Equal requests are sent
-        once, and those with a stored answer not at all. Minutes count from the first call that the
-        folder knows of. A call that fails twice, other than by refusal, leaves its error instead of
-        an answer, and is tried again by the next run.
+        The prompts need the columns of a request. Their charge is the column ``tokens``, or else is
+        estimated from their length. Equal requests are sent once, and those with a stored answer
+        not at all. Minutes count from the first call that the folder knows of. Refusals are no
+        attempts. A call that fails twice leaves its error, and is tried again by the next run.
         """
+        if "tokens" not in prompts.columns:
+            size = F.length("system_prompt") + F.length("user_prompt")
+            charge = F.col("max_tokens") + F.ceil(size / _CHARS_PER_TOKEN)
+            prompts = prompts.withColumn("tokens", charge)
         spark, key = prompts.sparkSession, request_key(self.model, self.name)
         everything = timetable(materialize(prompts.select("*", key)), order, self.tokens_per_minute)
         queue = materialize(everything.rows.withColumnRenamed("position", "queue_position"))
@@ -100,12 +103,13 @@ class Dispatcher:
 
         replies = self._replies(spark)
         origin = replies.agg(F.min("minute")).first()[0] or 0
-        best = F.max(F.struct(F.isnotnull("answer"), "minute", "answer", "error_text"))
+        best = F.max(F.struct(F.isnotnull("answer"), *_OUTCOME.names[1:]))
         latest = replies.groupBy("request_key").agg(best.alias("reply"))
         return queue.join(latest, "request_key").select(
             *prompts.columns,
             "queue_position",
             (F.col("reply.minute") - origin).alias("send_minute"),
+            (F.col("reply.failures") + F.isnotnull("reply.answer").cast("int")).alias("attempts"),
             "reply.answer",
             "reply.error_text",
         )
@@ -125,7 +129,7 @@ class Dispatcher:
             settled, resume_at = outcomes.agg(F.count_if(is_settled), pause).first()
             if settled:
                 with Loads(outcomes.sparkSession, self.path).adding(str(start)) as draft:
-                    outcomes.where(is_settled).drop("failures").write.parquet(draft.path)
+                    outcomes.where(is_settled).write.parquet(draft.path)
             if resume_at is None:
                 return start + batch.minutes
             free_from = max(start + batch.minutes, resume_at)
@@ -161,4 +165,4 @@ class Dispatcher:
 
     def _replies(self, spark: SparkSession) -> DataFrame:
         stored = [self.path] if Loads(spark, self.path).names() else []
-        return spark.read.schema(_REPLY_SCHEMA).parquet(*stored).drop("load")
+        return spark.read.schema(from_arrow_schema(_OUTCOME)).parquet(*stored).drop("load")

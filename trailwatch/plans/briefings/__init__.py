@@ -3,6 +3,9 @@
 ``mask`` hides the values and comments in statements before they are packed for a model. A job that
 is run again with the same ``out`` and model asks only what has no stored answer yet; a new
 ``model_name`` makes it ask everything afresh.
+
+With ``quota``, a job keeps to that many tokens per minute of the ``clock``, and asks about the
+worst evidence first. Such runs store their answers apart from those made without a quota.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailwatch.functions.masking import masked
@@ -106,6 +109,8 @@ def explain_batch(
     time_limit: timedelta = TIME_LIMIT,
     model_name: str | None = None,
     mask: bool = False,
+    quota: int | None = None,
+    clock: Clock | None = None,
 ) -> DataFrame:
     """Ask the model for all four kinds of text on every user's bundle, and store the exchange.
 
@@ -116,7 +121,7 @@ def explain_batch(
     )
     folder = output_folder(spark, out, "answers")
     log = AnswerLog(f"{folder}/replies", model, model_name, concurrency, time_limit)
-    answers = _ask_and_store(bundles, log, folder)
+    answers = _ask_and_store(bundles, log, folder, quota, clock)
     return answers.select(
         "user_name",
         "kind",
@@ -150,7 +155,7 @@ def model_quota_dispatch(
     A call that is refused for quota is sent again after a pause, so no prompt is lost. Answers are
     stored every ``batch_minutes``. Without a model this is a rehearsal, in which a stand-in answers
     and nothing really waits; ``send_minute`` then tells how long a real run would take. A prompt
-    that fails twice for another reason has no answer; its error is in the stored ``replies``.
+    that fails twice for another reason has no answer; its error is stored in ``out``.
     """
     candidates = materialize(_candidates(spark, data_dir, as_of, policy, mask))
     bundles = evidence.evidence_bundles(candidates, ["user_name"]).withColumns(
@@ -160,7 +165,7 @@ def model_quota_dispatch(
     clock = clock or (SystemClock() if model else StandInClock())
     usual_batch = DAY // MINUTE if isinstance(clock, StandInClock) else Dispatcher.batch_minutes
     dispatcher = Dispatcher(
-        f"{output_folder(spark, out, 'dispatch')}/replies",
+        f"{output_folder(spark, out, 'dispatch')}/replies-metered",
         model or MeteredStandIn(quota),
         quota,
         clock,
@@ -169,8 +174,8 @@ def model_quota_dispatch(
         batch_minutes or usual_batch,
         time_limit,
     )
-    urgency = [F.desc("top_score"), "user_name", "kind"]
-    return dispatcher.answer(with_charges(prompts, candidates, ["user_name"]), urgency).select(
+    charged = with_charges(prompts, candidates, ["user_name"])
+    return dispatcher.answer(charged, _urgency(charged)).select(
         "user_name", "kind", "top_score", "queue_position", "tokens", "send_minute", "answer"
     )
 
@@ -186,6 +191,8 @@ def model_explanations(
     concurrency: int | None = None,
     time_limit: timedelta = TIME_LIMIT,
     model_name: str | None = None,
+    quota: int | None = None,
+    clock: Clock | None = None,
 ) -> DataFrame:
     """Have the model explain the day's anomalies, cases and overall picture, citing the evidence.
 
@@ -195,7 +202,7 @@ def model_explanations(
     candidates = _candidates(spark, data_dir, as_of, policy, mask=True)
     folder = output_folder(spark, out, "explanations")
     log = AnswerLog(f"{folder}/replies", model, model_name, concurrency, time_limit)
-    answers = _ask_and_store(explanations.report_bundles(candidates), log, folder)
+    answers = _ask_and_store(explanations.report_bundles(candidates), log, folder, quota, clock)
     return explanations.check_citations(answers).select(
         "kind",
         "subject",
@@ -224,6 +231,8 @@ def explanation_drift_check(
     model_name: str | None = None,
     baseline_trial: int = 1,
     cases_per_detection: int | None = None,
+    quota: int | None = None,
+    clock: Clock | None = None,
 ) -> DataFrame:
     """Grade the model on the history's labelled anomalies, with the labels withheld.
 
@@ -240,7 +249,8 @@ def explanation_drift_check(
         by_lot = [F.xxhash64("subject"), "subject"]
         cases = top_per_group(cases, ["known_detection"], by_lot, cases_per_detection).drop("rank")
     log = AnswerLog(f"{folder}/replies/{trial}", model, model_name, concurrency, time_limit)
-    grades = explanations.grade_diagnoses(_ask_and_store(cases, log, f"{folder}/answers"))
+    answers = _ask_and_store(cases, log, f"{folder}/answers", quota, clock)
+    grades = explanations.grade_diagnoses(answers)
     table.append(grades.withColumn("trial", F.lit(trial)), Batch("trial", trial))
     trials = explanations.flag_drift(table.read(), baseline_trial, tolerance)
     return trials.where(F.col("trial") == trial)
@@ -291,12 +301,33 @@ def _shown(found: DataFrame, mask: bool) -> DataFrame:
     return found.withColumn("statement", masked()) if mask else found
 
 
-def _ask_and_store(bundles: DataFrame, log: AnswerLog, path: str) -> DataFrame:
+def _ask_and_store(
+    bundles: DataFrame, log: AnswerLog, path: str, quota: int | None, clock: Clock | None
+) -> DataFrame:
+    prompts = explanations.explanation_prompts(bundles)
+    if quota is None:
+        answers = log.answer(prompts)
+    else:
+        dispatcher = Dispatcher(
+            f"{log.path}-metered",
+            log.model,
+            quota,
+            clock or SystemClock(),
+            log.name,
+            log.concurrency or Dispatcher.concurrency,
+            time_limit=log.time_limit,
+        )
+        answers = dispatcher.answer(prompts, _urgency(prompts))
     table = StoredTable(bundles.sparkSession, path)
-    table.replace(log.answer(explanations.explanation_prompts(bundles)))
+    table.replace(answers)
     return table.read()
 
 
+def _urgency(prompts: DataFrame) -> list[Column]:
+    by_score = [F.desc("top_score")] if "top_score" in prompts.columns else []
+    return [*by_score, F.col("subject"), F.col("kind")]
+
+
 def _summarise(worst: DataFrame, model: Model, time_limit: timedelta) -> str | None:
     topic = {"kind": F.lit("daily_summary"), "subject": F.lit(explanations.WHOLE_ESTATE)}
     bundle = evidence.evidence_bundles(worst.withColumns(topic), list(topic))
