@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import json
+import subprocess
+import sys
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.results import assert_same_rows, only, rows, rows_on_disk, values
@@ -189,10 +193,26 @@ def history_log(spark, estate, out) -> str:
     return out
 
 
+def test_another_process_lists_what_stays_on_disk(spark, estate, history_log, tmp_path):
+    job = ["-m", "trailwatch", "retention_purge", estate.path, "--out", history_log, "--leftovers"]
+    command = [sys.executable, *job, "--export", str(tmp_path / "leftovers")]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
+    listed = rows_on_disk(tmp_path / "leftovers")
+    # Two expired rows, the reject, and the old copy of an undated row that was written again.
+    assert sum(row["rows_on_disk"] for row in listed) == 4 and len(rows_on_disk(history_log)) == 7
+
+    doomed = [file for row in listed for file in Path(row["folder"]).rglob("*.parquet")]
+    others = set(Path(history_log).rglob("*.parquet")) - set(doomed)
+    assert sum(pq.read_metadata(file).num_rows for file in others) == 3
+    in_use = HistoryLog(spark, history_log).read().inputFiles()
+    assert {Path(urlparse(file).path) for file in in_use} <= others
+
+
 def test_a_purge_takes_a_history_log(spark, estate, history_log):
     report = storage.retention_purge(spark, estate.path, out=history_log)
     assert (sum(values(report, "rows_kept")), sum(values(report, "rows_removed"))) == (3, 2)
     assert len(rows_on_disk(history_log)) == 3
+    assert storage.retention_purge(spark, estate.path, out=history_log, leftovers=True).isEmpty()
 
 
 def test_the_whole_store_expires_and_the_inputs_stay(spark, estate, history_log, tmp_path):

@@ -107,17 +107,21 @@ def retention_purge(
     out: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     retention: timedelta = RETENTION,
+    leftovers: bool = False,
 ) -> DataFrame:
     """Take expired events out of the stored audit log, and count what went and what stayed.
 
     ``out`` may be an event log or a history log. If there is none yet, one is first filled from
     the feeds, which are never changed. Expired files are deleted if this run wrote them; those of
-    earlier runs leave the log and are named in a warning.
+    earlier runs leave the log but stay on disk. With ``leftovers``, the result is not the counts
+    but those folders, for you to delete.
     """
     path = output_folder(spark, out, "audit_log")
     if not (StoredTable(spark, path).exists() or HistoryLog(spark, path).records.exists()):
         EventLog(spark, path).append(Inputs(spark, data_dir).events)
-    return ExpiringLog.open(spark, path).purge(as_of, retention).drop("oldest_kept")
+    log = ExpiringLog.open(spark, path)
+    account = log.purge(as_of, retention).drop("oldest_kept")
+    return log.leftovers() if leftovers else account
 
 
 def store_retention(
@@ -129,12 +133,13 @@ def store_retention(
     as_of: Sequence[datetime] = _REHEARSED_PURGES,
     retention: timedelta = RETENTION,
     policy: Policy = DEFAULT_POLICY,
+    leftovers: bool = False,
 ) -> DataFrame:
     """Expire the stored logs of all five feeds, as of each time in turn, and account for each.
 
     ``logs`` gives the paths of existing logs by feed, such as a history log. The other logs are in
-    ``out``, and are filled from the input tables and uploads the first time. Files are deleted as
-    by ``retention_purge``.
+    ``out``, and are filled from the input tables and uploads the first time. Files are deleted, and
+    ``leftovers`` listed, as by ``retention_purge``.
     """
     folder, logs = output_folder(spark, out, "store"), logs or {}
     if unknown := logs.keys() - {feed.name for feed in _STORED_FEEDS}:
@@ -146,7 +151,7 @@ def store_retention(
         if feed.name not in logs:
             _store_feed(Inputs(spark, data_dir), feed, path, policy)
         log = ExpiringLog.open(spark, path)
-        return union_all(
+        accounts = union_all(
             log.purge(moment, retention).agg(
                 F.lit(feed.name).alias("feed"),
                 instant(moment).alias("as_of"),
@@ -156,6 +161,7 @@ def store_retention(
             )
             for moment in moments
         )
+        return log.leftovers() if leftovers else accounts
 
     with ThreadPoolExecutor(len(_STORED_FEEDS)) as pool:
         return union_all(pool.map(expire, _STORED_FEEDS))

@@ -2,7 +2,7 @@
 
 An expired row leaves the log for every reader at once. Its files are deleted if this run wrote
 them. trailwatch deletes nothing that an earlier run made, so it names such folders in a warning
-and in ``StoredTable.released_folders``, for the owner of the storage to remove.
+and in ``ExpiringLog.leftovers``, for the owner of the storage to remove.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailwatch.functions.times import DAY, as_utc, since, utc_date
@@ -92,6 +92,28 @@ class ExpiringLog:
             _clear(self.rejects)
         return account
 
+    def leftovers(self) -> DataFrame:
+        """Each ``folder`` that has left the log but is still on disk, with its ``rows_on_disk``.
+
+        Once the owner of the storage has deleted these, no file of the log holds a purged row.
+        """
+        spark, tables = self.table.spark, filter(None, (self.table, self.rejects))
+        folders = [folder for table in tables for folder in table.released_folders()]
+        files = spark.read.schema("unread int").parquet(*folders, recursiveFileLookup=True)
+
+        def from_write_on(path: str, depth: int) -> Column:
+            return F.regexp_extract(path, rf".*/(write=[^/]+(?:/[^/]+){{0,{depth}}})", 1)
+
+        # A released folder is a whole write, or one day of it.
+        either = F.array(*(from_write_on("_metadata.file_path", depth) for depth in (0, 1)))
+        counts = files.select(F.explode(either).alias("name")).groupBy("name").count()
+        listed = spark.createDataFrame([(folder,) for folder in folders], "folder string")
+        return (
+            listed.withColumn("name", from_write_on("folder", 1))
+            .join(counts, "name", "left")
+            .select("folder", F.zeroifnull("count").alias("rows_on_disk"))
+        )
+
 
 def _clear(table: StoredTable) -> None:
     table.clear_own_files()
