@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from inspect import signature
 
 from tests.awkward import AwkwardEstate
 from tests.results import assert_matches_sql, plan_of, values
@@ -48,7 +49,8 @@ def test_under_a_policy_of_unrelated_lists_each_detector_finds_what_it_does_alon
     shown = "event_time", "user_name", "statement", "anomaly_score", "reason"
     search_nothing = {"failed_login_bursts", "object_enumeration", "query_volume_anomaly"}
     for name in {each.name for each in sweep.DETECTORS} - search_nothing:
-        alone = values(JOBS[name](spark, data_dir, policy=policy), *shown)
+        options = {"policy": policy} if "policy" in signature(JOBS[name]).parameters else {}
+        alone = values(JOBS[name](spark, data_dir, **options), *shown)
         assert values(together.where(together.detector == name), *shown) == alone, name
 
 

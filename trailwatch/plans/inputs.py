@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
@@ -28,8 +27,6 @@ from trailwatch.sources.scratch import output_folder
 from trailwatch.sources.uploads import HistoryLog
 from trailwatch.sources.validation import check_schemas
 
-logger = logging.getLogger(__name__)
-
 # Jobs never read the clock, so that any run can be repeated. Scheduled runs pass their own time.
 DEFAULT_AS_OF = datetime(2025, 4, 1, tzinfo=UTC)
 REPORTING_PERIOD = 30 * DAY
@@ -207,8 +204,8 @@ class Inputs:
         check_schemas(delivered)
 
         def add(feed: InputTable) -> None:
-            if feed.exists and not store.load(feed.schema, feed.read(), load):
-                logger.warning("Skipped %s, which has a load %s already", feed.schema.name, load)
+            if feed.exists:
+                store.load(feed.schema, feed.read(), load)
 
         with ThreadPoolExecutor() as pool:
             list(pool.map(add, delivered))

@@ -39,19 +39,18 @@ class BucketedLog:
         self._spark = spark
         self._loads = Loads(spark, path)
 
-    def load(self, events: DataFrame, name: str, buckets: int | None = None) -> bool:
-        """Add the events as one file per bucket. False if a load of that name is there.
+    def load(self, events: DataFrame, name: str, buckets: int | None = None) -> None:
+        """Add the events as one file per bucket, unless a load of that name is there.
 
         The first load fixes the number of ``buckets``, by default that of the session's shuffle
         partitions. A bucket is read by one task, so allow one for every few hundred megabytes.
         """
         buckets = self._fix_buckets(buckets)
-        if self._loads.has(name):
-            return False
+        if not self._loads.admits(name):
+            return
         rows = _salted(events.select(*EVENT_COLUMNS), buckets).repartition(buckets, *BUCKET_KEY)
         with self._loads.adding(name) as draft, self._passing_table() as table:
             rows.write.bucketBy(buckets, *BUCKET_KEY).saveAsTable(table, "parquet", path=draft.path)
-        return True
 
     def read(self) -> DataFrame:
         """The events with their ``salt``, which Spark knows to be divided by ``BUCKET_KEY``."""

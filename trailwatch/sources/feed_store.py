@@ -49,11 +49,11 @@ class FeedStore:
         self.path = str(path)
         self._row_group_bytes = row_group_bytes
 
-    def load(self, feed: TableSchema, rows: DataFrame, name: str) -> bool:
-        """Add the rows, repeats included, in one scan. False if a load of that name is there."""
+    def load(self, feed: TableSchema, rows: DataFrame, name: str) -> None:
+        """Add the rows, repeats included, in one scan, unless a load of that name is there."""
         loads = self._loads(feed)
-        if loads.has(name):
-            return False
+        if not loads.admits(name):
+            return
         time, measured = time_of(feed), Observation()
         typed = (F.col(column).cast(kind) for column, kind in feed.columns.items())
         dated = feed.complete(rows).select(*typed).withColumn(DAY_COLUMN, utc_date(time))
@@ -73,7 +73,6 @@ class FeedStore:
             else:
                 self._write_columns(feed, draft)
                 draft.create_text(_RECEIPT, json.dumps({"row_count": 0, "days": []}))
-        return True
 
     def declare(self, feed: TableSchema) -> str:
         """The feed's full path. If it has no load yet, it gets a file with just its columns."""

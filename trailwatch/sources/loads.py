@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from trailwatch.sources.files import Folder
 from trailwatch.sources.scratch import input_bytes
 
+logger = logging.getLogger(__name__)
+
 DAY_COLUMN = "event_date"
 ROW_GROUP_BYTES = 16 << 20
 _SMALL_LOAD_BYTES = 32 << 20
@@ -39,6 +42,12 @@ class Loads:
         """Whether the load has been completed."""
         return self.folder.has(_subfolder(name))
 
+    def admits(self, name: str) -> bool:
+        """Whether the name is still free. If not, a warning says that the new rows are ignored."""
+        if is_taken := self.has(name):
+            logger.warning("%s has a load %r already, so nothing is added", self.folder.path, name)
+        return not is_taken
+
     def path_of(self, name: str) -> str:
         """Where the load's files are."""
         return self.folder / _subfolder(name)

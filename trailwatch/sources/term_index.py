@@ -45,7 +45,7 @@ class IndexedLog:
         Each step is done once per name, so a load can be repeated, or resumed after a stop. Until
         its index is there, look-ups read all of its days.
         """
-        if not self._events.has(name):
+        if self._events.admits(name):
             dated = gathered_by_day(events.select(*EVENT_COLUMNS, utc_date().alias(DAY_COLUMN)))
             with self._events.adding(name) as draft:
                 write_by_day(dated, draft.path, ["user_name", "event_time"], ["user_name"])
