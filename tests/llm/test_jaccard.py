@@ -101,7 +101,8 @@ def test_links_that_bypass_the_typical_holders_are_found(spark, compared, simila
     assert all(compared)
 
 
-def test_the_join_gives_every_link_and_counts_copies(spark, many_partitions):
+def test_the_join_gives_every_link_and_counts_copies(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(jaccard, "_TILE", 2)
     docs, similarity = tangle(2) + [document(150, None), document(151, "")], Similarity(1, 70, 3)
     sets, links = all_links(docs, similarity)
     found = jaccard.jaccard_join(frame(spark, docs), similarity)

@@ -129,6 +129,7 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 # A set under one of its rarest n-grams. ``rest`` counts that n-gram and all commoner ones.
 _ENTRY = ("class_id", "size", "rest")
+_TILE = 250
 
 
 class _Sets:
@@ -168,18 +169,21 @@ class _Sets:
         """The pairs of a seeker and an entry of another ``group`` that pass the third filter.
 
         That filter looks only at ``size`` and ``rest``. So it is applied once to all entries that
-        agree in both, and a crowd that fails it is never paired.
+        agree in both, and a crowd that fails it is never paired. One that passes is met in tiles.
         """
         cell = F.struct("shingle", "size", "rest").alias("cell")
         others = entries.select(cell, F.struct("class_id", "group").alias("other"))
         cells = materialize(others.groupBy("cell").count())
+        tiles, tile = F.ceil(F.col("count") / _TILE), F.struct("cell", "part").alias("tile")
         visits = materialize(
-            skew_join(seekers, cells.select("cell.shingle", "cell"), "shingle")
+            skew_join(seekers, cells.select("cell.shingle", "*"), "shingle")
             .where(_leaves_room(F.col("cell"), self._similarity))
-            .select("cell", "class_id", "group")
+            .withColumn("part", F.explode(F.sequence(F.lit(0), tiles - 1)))
+            .select(tile, "class_id", "group")
         )
-        both_sides = cells.unionByName(visits.groupBy("cell").count())
-        met = skew_join(visits, others, "cell", both_sides.groupBy("cell").agg(F.max("count")))
+        tiled = skew_join(others, cells, "cell", cells)
+        tiled = tiled.withColumn("part", F.pmod(F.xxhash64("other"), tiles)).select(tile, "other")
+        met = skew_join(visits, tiled, "tile")
         return _pairs(met.where(F.col("group") != F.col("other.group")), F.col("other.class_id"))
 
     def links_among(self, pairs: DataFrame) -> DataFrame:
