@@ -398,7 +398,7 @@ def _best_matches(
     )
     if not unsure.isEmpty():
         searches = unsure.select("search").distinct().select("search", "search.cell")
-        rivals = skew_join(searches, pool, "cell", sizes).where(
+        rivals = skew_join(pool, searches, "cell", sizes).where(
             (F.col("rank") > F.col("search.bar")) & (F.col("rank") < F.col("search.head"))
         )
         pairs = skew_join(unsure, rivals, "search")
