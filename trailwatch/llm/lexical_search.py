@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from trailwatch.llm import max_sketches
 from trailwatch.llm.tables import skew_join, with_prefix_sums
 from trailwatch.llm.texts import ship_package, whole_text, with_text_results
-from trailwatch.llm.words import lowered_words, word_bytes, word_hashes
+from trailwatch.llm.words import count_words, lowered_words, word_bytes, word_hashes
 from trailwatch.operators.grouping import top_per_group, union_all
 from trailwatch.operators.joins import lookup
 from trailwatch.sources.scratch import materialize
@@ -78,7 +78,7 @@ def build_index(docs: DataFrame, scoring: Bm25 = Bm25()) -> LexicalIndex:
     each time. A row without an id counts in the statistics, but is never found.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    lengths = texts.select(F.regexp_count(whole_text(), F.lit(TERM)).alias("length"))
+    lengths = with_text_results(texts, _lengths, "length long")
     totals = lengths.agg(F.count_if(F.col("length") > 0), F.zeroifnull(F.sum("length"))).first()
     entries = with_text_results(
         texts,
@@ -119,6 +119,10 @@ def search(
     )
 
 
+def _lengths(texts: pa.Array) -> list[pa.Array]:
+    return [pa.array(count_words(texts, _IN_TERM))]
+
+
 def _entries(scoring: Bm25, documents: int, total_length: int, texts: pa.Array) -> list[pa.Array]:
     words, bounds = lowered_words(texts, _IN_TERM)
     lengths = np.diff(bounds)

@@ -22,9 +22,7 @@ def lowered_words(texts: pa.Array, in_word: np.ndarray) -> tuple[pa.DictionaryAr
     """
     data, offsets = _content(texts)
     inside = in_word[data]
-    continues = np.concatenate([[False], inside])
-    continues[offsets] = False
-    opens = inside & ~continues[:-1]
+    opens = _openings(inside, offsets)
     letters = _LOWER_CASE[data[inside]]
     edges = np.append(np.flatnonzero(opens[inside]), len(letters))
     buffers = pa.py_buffer(edges), pa.py_buffer(letters)
@@ -32,6 +30,12 @@ def lowered_words(texts: pa.Array, in_word: np.ndarray) -> tuple[pa.DictionaryAr
     return words.dictionary_encode(), np.flatnonzero(opens).searchsorted(offsets)
 
 
+def count_words(texts: pa.Array, in_word: np.ndarray) -> np.ndarray:
+    """How many words ``lowered_words`` finds in each text."""
+    data, offsets = _content(texts)
+    return np.diff(np.flatnonzero(_openings(in_word[data], offsets)).searchsorted(offsets))
+
+
 def word_hashes(words: pa.Array) -> np.ndarray:
     """64 bits for each non-empty word: the sum of a pseudo-random number per byte and place."""
     data, offsets = _content(words)
@@ -47,6 +51,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def _openings(inside: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    continues = np.concatenate([[False], inside])
+    continues[offsets] = False
+    return inside & ~continues[:-1]
+
+
 def _content(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = texts.cast(pa.large_string())
     _, offsets, content = texts.buffers()
