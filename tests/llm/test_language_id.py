@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import product
@@ -14,15 +16,20 @@ import regex
 from tests.llm.corpus import document, frame, numbered, stored
 from tests.results import rows, values
 from trailwatch.llm import language_id, queries
+from trailwatch.llm.language_tables import LanguageTable
 
 FLOOR = 0.001
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def small_model(spark, **options):
     docs = [document(1, "Abab, abab abab cd!", "xx"), document(2, "cd ÉFÉ", "yy")]
     docs += [document(3, "zzz", None), document(4, None, "none"), document(5, "123", "digits")]
-    return language_id.train_language_model(frame(spark, docs), min_frequency=10 * FLOOR)
+    return language_id.train_language_model(frame(spark, docs), min_frequency=10 * FLOOR, **options)
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return small_model(spark)
 
 
 def test_a_word_backs_off_to_its_longest_known_grams(model):
@@ -34,10 +41,12 @@ def test_a_word_backs_off_to_its_longest_known_grams(model):
     assert model.evidence("zzz") == []
     # " abab " has five pairs of characters and " cd " has three.
     expected = [log(6 / 18), log(FLOOR)]
-    assert model.log_frequencies[model.gram_rows["ab"]] == pytest.approx(expected, rel=1e-6)
+    assert model.log_frequencies(model.gram_rows["ab"]) == pytest.approx(expected, rel=1e-6)
 
 
-def test_scores_follow_the_mean_log_frequencies(spark, model):
+@pytest.mark.parametrize("as_table", [False, True])
+def test_scores_follow_the_mean_log_frequencies(spark, model, as_table):
+    model = small_model(spark, max_bytes=0) if as_table else model
     texts = ["CD", "abab cd", "qféq", "漢字", "cd " * 50_000 + "abab " * 10_000]
     texts += [None, "", "1 + 2 😀"]
     docs = frame(spark, numbered(texts) * 2, clashing=["score", "lang_pred"])
@@ -56,6 +65,38 @@ def test_without_labelled_text_every_language_is_undetermined(spark):
     assert values(found, "lang_pred", "score") == [("und", 0)]
 
 
+def test_a_model_that_is_too_large_stays_a_table_with_equal_results(spark, test_data, configure):
+    docs = stored(test_data / "sf0.001")
+    seen, unseen = frame(spark, docs[::2]), frame(spark, docs[1::4])
+    local = language_id.train_language_model(seen, min_frequency=3e-4)
+    just_too_few = len(pickle.dumps(local))
+    table = language_id.train_language_model(seen, min_frequency=3e-4, max_bytes=just_too_few)
+    assert isinstance(table, LanguageTable)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    expected, found = (
+        values(language_id.identify_language(unseen, each), "doc_id", "lang_pred", "score")
+        for each in (local, table)
+    )
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], rel=1e-4)
+
+
+def test_two_hundred_languages_take_memory_by_their_entries(spark):
+    rng = random.Random(0)
+
+    # Made-up languages, each with twelve letters of its own.
+    def text(language: int) -> str:
+        letters = [chr(0x4E00 + 12 * language + i) for i in range(12)]
+        return " ".join("".join(rng.choices(letters, k=4)) for _ in range(120))
+
+    seen, unseen = ([document(n, text(n), f"l{n}") for n in range(200)] for _ in range(2))
+    model = language_id.train_language_model(frame(spark, seen))
+    # A dense table would take 800 bytes per feature.
+    assert len(pickle.dumps(model)) < 50 * (len(model.word_rows) + len(model.gram_rows))
+    found = language_id.identify_language(frame(spark, unseen).coalesce(1), model)
+    assert values(found, "doc_id", "lang_pred") == [(n, f"l{n}") for n in range(200)]
+
+
 def test_held_out_documents_get_their_language(spark, test_data):
     truth = {doc["doc_id"]: doc["lang"] for doc in stored(test_data / "sf0.01")}
     found = rows(queries.predicted_languages(spark, str(test_data / "sf0.01")))

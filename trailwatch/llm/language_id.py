@@ -16,28 +16,43 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailwatch.functions.vectors import using
+from trailwatch.llm.language_tables import (
+    LETTERS,
+    UNDETERMINED,
+    WORD_ORDER,
+    LanguageTable,
+    gram_heads,
+)
 from trailwatch.llm.texts import WordCache, split_words, whole_text, with_text_results
+from trailwatch.operators.joins import lookup
 from trailwatch.sources.scratch import materialize
 
-UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
-_LETTERS = r"\p{L}[\p{L}\p{M}]*"
-_WORD_ORDER = 0
-_find_words = regex.compile(_LETTERS).findall
+MAX_MODEL_BYTES = 256 << 20
+# What a worker needs at most for a feature of one language, and for a language's sums in a batch.
+_BYTES_PER_ENTRY, _BYTES_PER_LANGUAGE = 160, 256 << 10
+_CELLS_AT_ONCE = 4 << 20
+_find_words = regex.compile(LETTERS).findall
 
 
 @dataclass
 class LanguageModel:
-    """Log frequencies, with a row for each word or n-gram and a column for each language."""
+    """A sparse table with a row for each word or n-gram, and an entry per language that knows it.
+
+    Row ``r`` has the entries ``starts[r]:starts[r + 1]`` of ``language_of`` and ``gains``. A gain
+    is by how much a log frequency exceeds ``floor``, which is that of anything unknown. The floor
+    adds the same to every language's score, so scoring leaves it out.
+    """
 
     languages: list[str]
     word_rows: dict[str, int]
     gram_rows: dict[str, int]
-    log_frequencies: np.ndarray
+    starts: np.ndarray
+    language_of: np.ndarray
+    gains: np.ndarray
+    floor: float
     longest_gram: int
 
     def identify(self, texts: pa.Array) -> list[pa.Array]:
@@ -45,16 +60,25 @@ class LanguageModel:
         if not self.languages:
             return [pa.repeat(UNDETERMINED, len(texts)), pa.repeat(0.0, len(texts))]
         words, bounds = split_words(texts)
-        values, indices = self._cache.look_up(words)
-        columns = values.flatten().to_numpy().reshape(-1, len(self.languages) + 1).T
         text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        counts, *sums = (np.bincount(text_of, column[indices], len(texts)) for column in columns)
-        means = np.array(sums) / np.maximum(counts, 1)
+        totals = np.zeros((len(self.languages) + 1, len(texts)))
+        for part in self._parts(len(words)):
+            values, indices = self._cache.look_up(words[part])
+            columns = values.flatten().to_numpy().reshape(-1, len(totals)).T
+            for total, column in zip(totals, columns):
+                total += np.bincount(text_of[part], column[indices], len(texts))
+        counts, means = totals[0], totals[1:] / np.maximum(totals[0], 1)
         best = np.where(counts > 0, means.argmax(axis=0), len(self.languages))
         share = 1 / np.exp(means - means.max(axis=0)).sum(axis=0)
         names = pa.array([*self.languages, UNDETERMINED])
         return [names.take(best), pa.array(np.where(counts > 0, share, 0.0))]
 
+    def log_frequencies(self, row: int) -> np.ndarray:
+        """The log frequency of one word or n-gram in each language."""
+        entries = slice(*self.starts[row : row + 2])
+        gains = np.bincount(self.language_of[entries], self.gains[entries], len(self.languages))
+        return self.floor + gains
+
     def evidence(self, word: str) -> list[int]:
         """The rows that score a word: its own, or else those of its longest known n-grams."""
         if word in self.word_rows:
@@ -81,73 +105,101 @@ class LanguageModel:
                 rows += evidence
         owners, sizes, rows = (np.array(values, np.int64) for values in (owners, sizes, rows))
         owner, divisor = np.repeat(owners, sizes), np.repeat(sizes, sizes)
-        sums = [np.bincount(owner, f[rows] / divisor, len(pieces)) for f in self.log_frequencies.T]
-        table = np.column_stack([np.bincount(owners, minlength=len(pieces)), *sums])
-        return pa.FixedSizeListArray.from_arrays(table.astype(np.float32).ravel(), table.shape[1])
+        width = len(self.languages) + 1
+        table = np.bincount(owners * width, minlength=len(pieces) * width).astype(np.float64)
+        for part in self._parts(len(rows)):
+            first = self.starts[rows[part]]
+            lengths = self.starts[rows[part] + 1] - first
+            entries = np.repeat(first - np.cumsum(lengths) + lengths, lengths)
+            entries += np.arange(len(entries))
+            cells = np.repeat(owner[part] * width + 1, lengths) + self.language_of[entries]
+            shares = self.gains[entries] / np.repeat(divisor[part], lengths)
+            table += np.bincount(cells, shares, len(table))
+        return pa.FixedSizeListArray.from_arrays(table.astype(np.float32), width)
+
+    def _parts(self, n: int) -> list[slice]:
+        """Runs of n items, so short that a value per item and language takes bounded memory."""
+        step = max(1, _CELLS_AT_ONCE // len(self.languages))
+        return [slice(start, start + step) for start in range(0, n, step)]
 
 
 def train_language_model(
-    docs: DataFrame, *, longest_gram: int = 4, min_frequency: float = 5e-6
-) -> LanguageModel:
+    docs: DataFrame,
+    *,
+    longest_gram: int = 4,
+    min_frequency: float = 5e-6,
+    max_bytes: int = MAX_MODEL_BYTES,
+) -> LanguageModel | LanguageTable:
     """Count the words and n-grams of every whole ``text`` that has a ``lang``.
 
     Words are runs of letters, lower-cased. A language keeps the words, and the n-grams of each
     length, that make up at least ``min_frequency`` of their kind. So it has at most
     ``1 / min_frequency`` of each kind whatever the size of the corpus, and rarer words are left to
     the backoff. What a language lacks counts as a tenth of that frequency. Repeated rows count
-    again. More than ``MAX_LANGUAGES`` languages are an error.
+    again.
+
+    The model is measured before it is collected. If a worker would need more than ``max_bytes``
+    for it, it stays a table in Spark, which gives the same results for any number of languages.
     """
     if longest_gram < 1 or not 0 < min_frequency < 1:
         raise ValueError("longest_gram must be positive, and min_frequency between 0 and 1")
-    found = F.regexp_extract_all(whole_text(), F.lit(_LETTERS), 0)
+    found = F.regexp_extract_all(whole_text(), F.lit(LETTERS), 0)
     words = materialize(
         docs.where(F.isnotnull("lang"))
         .select(F.col("lang").cast("string").alias("lang"), F.explode(found).alias("word"))
-        .groupBy("lang", F.lit(_WORD_ORDER).alias("order"), F.lower("word").alias("feature"))
+        .groupBy("lang", F.lit(WORD_ORDER).alias("order"), F.lower("word").alias("feature"))
         .count()
     )
     counts = words.unionByName(materialize(_gram_counts(words, longest_gram)))
     totals = materialize(counts.groupBy("lang", "order").agg(F.sum("count").alias("total")))
-    names = totals.where(F.col("order") == _WORD_ORDER).take(MAX_LANGUAGES + 1)
-    if len(names) > MAX_LANGUAGES:
-        raise ValueError(f"a model can have at most {MAX_LANGUAGES} languages")
-    kept = (
-        counts.join(F.broadcast(totals), ["lang", "order"])
-        .select("lang", "order", "feature", (F.col("count") / F.col("total")).alias("frequency"))
-        .where(F.col("frequency") >= min_frequency)
-        .toArrow()
+    frequency, floor = F.col("count") / F.col("total"), log(min_frequency / 10)
+    gains = materialize(
+        lookup(counts, totals, ["lang", "order"], "inner")
+        .where(frequency >= min_frequency)
+        .select("lang", "order", "feature", (F.log(frequency) - floor).alias("gain"))
     )
 
-    languages, word_rows, gram_rows, rows = sorted(row.lang for row in names), {}, {}, []
-    for order, feature in zip(kept["order"].to_pylist(), kept["feature"].to_pylist()):
-        known = word_rows if order == _WORD_ORDER else gram_rows
-        rows.append(known.setdefault(feature, len(word_rows) + len(gram_rows)))
-    shape = len(word_rows) + len(gram_rows), len(languages)
-    table = np.full(shape, log(min_frequency / 10), np.float32)
-    columns = pc.index_in(kept["lang"], pa.array(languages, pa.string())).to_numpy()
-    table[rows, columns] = np.log(kept["frequency"].to_numpy())
-    return LanguageModel(languages, word_rows, gram_rows, table, longest_gram)
+    names = totals.where(F.col("order") == WORD_ORDER).select("lang")
+    n_languages, first = names.agg(F.count("*"), F.min("lang")).first()
+    size = gains.agg(F.sum(F.octet_length("feature") + _BYTES_PER_ENTRY)).first()[0] or 0
+    if size + n_languages * _BYTES_PER_LANGUAGE > max_bytes:
+        return LanguageTable(gains, n_languages, first, longest_gram)
+    languages = sorted(row.lang for row in names.collect())
+    return _sparse_model(gains.toArrow(), languages, floor, longest_gram)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel | LanguageTable) -> DataFrame:
     """Add or replace ``lang_pred`` and ``score`` (0 to 1), from the whole ``text`` alone.
 
     A text that is null or has no letter is ``und`` with the score 0, and so is every text if the
     model has learned no language. A tie goes to the first language by name. Every row, repeated or
     not, gives one row with all its other columns, so an empty table gives none. Nothing is
-    shuffled.
+    shuffled unless the model is a table.
     """
+    if isinstance(model, LanguageTable):
+        return model.identify(docs)
     return with_text_results(docs, model.identify, "lang_pred string, score double")
 
 
-def _gram_counts(words: DataFrame, longest: int) -> DataFrame:
-    """Count n-grams from the table of different words, which is far smaller than the texts."""
+def _sparse_model(
+    entries: pa.Table, languages: list[str], floor: float, longest_gram: int
+) -> LanguageModel:
+    word_rows, gram_rows, rows = {}, {}, []
+    for order, feature in zip(entries["order"].to_pylist(), entries["feature"].to_pylist()):
+        known = word_rows if order == WORD_ORDER else gram_rows
+        rows.append(known.setdefault(feature, len(word_rows) + len(gram_rows)))
+    by_row = np.argsort(rows, kind="stable")
+    starts = np.searchsorted(np.take(rows, by_row), np.arange(len(word_rows) + len(gram_rows) + 1))
+    language_of = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()[by_row]
+    gains = entries["gain"].to_numpy()[by_row].astype(np.float32)
+    return LanguageModel(
+        languages, word_rows, gram_rows, starts, language_of, gains, floor, longest_gram
+    )
 
-    # Slicing an array of letters takes constant time; slicing a string walks it from its start.
-    def heads_of(letters: Column) -> Column:
-        return F.transform(letters, lambda _, i: F.array_join(F.slice(letters, i + 1, longest), ""))
 
-    heads = using(F.split(F.concat(F.lit(" "), "feature", F.lit(" ")), ""), heads_of)
+def _gram_counts(words: DataFrame, longest: int) -> DataFrame:
+    """Count n-grams from the table of different words, which is far smaller than the texts."""
+    heads = gram_heads("feature", longest)
     return (
         words.select("lang", "count", F.explode(heads).alias("head"))
         .groupBy("lang", "head")
