@@ -1,16 +1,16 @@
 from __future__ import annotations
 
 import os
-from collections import defaultdict
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
 from tests.tables import Estate
 from trailwatch.session import build_session
-from trailwatch.sources import store
+from trailwatch.sources import partitioned
 from trailwatch.sources.files import Folder
 
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn600m"
@@ -78,7 +78,7 @@ def configure(spark):
 @pytest.fixture
 def new_run(monkeypatch):
     """Makes the library forget which files it has written, as a new process would."""
-    return lambda: monkeypatch.setattr(store, "_own_files", defaultdict(store._OwnFiles))
+    return lambda: monkeypatch.setattr(partitioned, "RUN", uuid4().hex)
 
 
 @pytest.fixture

@@ -17,7 +17,6 @@ from tests.tables import NOON, NOW, TICK, at, event, past, upload
 from trailwatch.functions.times import DAY, HOUR, WEEK
 from trailwatch.plans import events, storage
 from trailwatch.sources.event_log import EventLog
-from trailwatch.sources.store import Batch
 from trailwatch.sources.uploads import HistoryLog
 from trailwatch.streaming.access import AccessBaseline
 
@@ -112,7 +111,7 @@ def test_a_second_backfill_needs_force_or_eighty_days(spark, estate, out):
     assert backfill(as_of=NOW + 80 * DAY) == 8
 
 
-@pytest.mark.parametrize("commit", [1, 2])
+@pytest.mark.parametrize("commit", [1, 2, 3, 4])
 def test_a_stopped_backfill_can_be_run_again(spark, estate, out, stop_at_commit, commit):
     data_dir = estate.add(history_uploads=[upload(BODY), upload(None)])
     with stop_at_commit(commit):
@@ -176,7 +175,7 @@ def test_a_purge_names_the_expired_files_of_an_earlier_run(spark, estate, out, n
     new_run()
     storage.retention_purge(spark, data_dir, out=out)
     log = EventLog(spark, out)
-    (left,) = log.table.released_folders()
+    (left,) = values(log.table.leftovers(), "folder")
     assert values(log.read(), "event_time") == [NOON]
     assert [row["event_time"] for row in rows_on_disk(left)] == [NOW - 91 * DAY]
     assert left in caplog.text
@@ -198,8 +197,8 @@ def test_another_process_lists_what_stays_on_disk(spark, estate, history_log, tm
     command = [sys.executable, *job, "--export", str(tmp_path / "leftovers")]
     subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
     listed = rows_on_disk(tmp_path / "leftovers")
-    # Two expired rows, the reject, and the old copy of an undated row that was written again.
-    assert sum(row["rows_on_disk"] for row in listed) == 4 and len(rows_on_disk(history_log)) == 7
+    # Two expired rows and the reject.
+    assert sum(row["rows_on_disk"] for row in listed) == 3 and len(rows_on_disk(history_log)) == 6
 
     doomed = [file for row in listed for file in Path(row["folder"]).rglob("*.parquet")]
     others = set(Path(history_log).rglob("*.parquet")) - set(doomed)
@@ -237,7 +236,7 @@ def test_the_whole_store_expires_and_the_inputs_stay(spark, estate, history_log,
     assert [removed for removed, _, _ in purge()] == [0] * 4
 
 
-@pytest.mark.parametrize("commit", [1, 2])
+@pytest.mark.parametrize("commit", [1, 2, 3])
 def test_a_stopped_purge_can_be_run_again(spark, estate, out, stop_at_commit, commit):
     data_dir = estate.add(audit_history=[past(time=NOW - 91 * DAY), past()])
     with stop_at_commit(commit):
@@ -282,11 +281,22 @@ def test_deliveries_may_come_in_any_order(spark, estate, out):
     delivery = events.structured_events(spark, estate.add(db_audit_log=[event(target="t")]))
     baseline = AccessBaseline(spark, out)
     for number in (5, 2, 5):
-        baseline.merge(delivery, number, Batch(f"delivery {number}"))
-    merged = values(baseline.table.read(), "accesses", "first_delivery", "last_delivery")
+        baseline.merge(delivery, number, f"delivery {number}")
+    merged = values(baseline.read(), "accesses", "first_delivery", "last_delivery")
     assert merged == [(2, 2, 5)]
 
 
+def test_a_delivery_writes_only_the_buckets_of_its_pairs(spark, estate, out):
+    def files_after(*targets: str) -> set[str]:
+        estate.add(db_audit_log=[event(target=target) for target in targets])
+        table = storage.access_baseline_upsert(spark, estate.path, out=out, cutoffs=())
+        return set(table.inputFiles())
+
+    before, after = files_after(*(f"t{i}" for i in range(40))), files_after("t7")
+    assert len(before) > 10 and len(before - after) == len(after - before) == 1
+    assert values(spark.read.parquet(out), "accesses") == [1] * 39 + [2]
+
+
 def test_new_files_and_cut_offs_count_once(spark, estate, three_deliveries, out, stop_at_commit):
     def accesses(*cutoffs) -> list[int]:
         table = storage.access_baseline_upsert(spark, estate.path, out=out, cutoffs=cutoffs)

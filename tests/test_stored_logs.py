@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-import re
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -38,9 +38,13 @@ def test_the_logs_give_the_results_of_the_feeds(spark, test_data, logs_only, nam
     assert_matches_sql(JOBS[name](spark, logs_only), name, test_data / "sf0.001")
 
 
-def test_a_job_about_the_last_day_opens_no_earlier_one(spark, logs_only):
-    files = briefings.user_evidence(spark, logs_only).inputFiles()
-    assert min(re.search(r"event_date=([\d-]+)", file).group(1) for file in files) == "2025-03-31"
+def test_a_job_about_the_last_day_opens_no_earlier_one(spark, estate):
+    data = with_logs(estate.complete(db_audit_log=[event("early", time=NOON - DAY), event("late")]))
+    streams.stream_audit_ingest(spark, data.path, out=data.live_log)
+    (earlier,) = Path(data.live_log).glob("event_date=2025-03-30/*.parquet")
+    # The file is corrupted on purpose, so that a job which opens it fails.
+    earlier.write_text("not Parquet")
+    assert values(briefings.user_evidence(spark, data), "user_name") == ["late"]
 
 
 def test_jobs_see_uploaded_rows_but_not_purged_ones(spark, estate):

@@ -12,15 +12,20 @@ import pytest
 from tests.results import assert_matches_sql, values
 from tests.tables import CUSTOMERS, NOON, NOW, TABLES, at, event, host_entry
 from trailwatch.functions.times import DAY, MINUTE
-from trailwatch.plans import streams
+from trailwatch.plans import storage, streams
 from trailwatch.plans.inputs import Inputs
-from trailwatch.sources.event_log import EventLog
-from trailwatch.streaming import sinks
 from trailwatch.streaming.alerts import AlertStream
 
 LIVE_FEEDS = ("db_audit_log", "host_event_log")
 
 
+def forget_last(out: str, log: str) -> None:
+    """Takes the last micro-batch out of one of Spark's logs, as if the query had died before."""
+    entry = max(Path(out).rglob(f"{log}/[0-9]"))
+    entry.unlink()
+    entry.with_name(f".{entry.name}.crc").unlink(missing_ok=True)
+
+
 @pytest.fixture(scope="module")
 def shuffled(test_data, tmp_path_factory):
     """The smallest sample estate, with each live feed dealt at random into three files."""
@@ -41,11 +46,10 @@ def shuffled(test_data, tmp_path_factory):
     ("job", "commit"),
     [
         # Each of these commits falls in the second of the three micro-batches.
-        (streams.stream_audit_ingest, 3),
         (streams.stream_event_scoring, 5),
-        (streams.stream_alerts, 4),
         (streams.stream_alerts, 5),
-        (streams.stream_object_enumeration, 4),
+        (streams.stream_alerts, 6),
+        (streams.stream_object_enumeration, 6),
     ],
 )
 def test_a_stream_that_dies_in_mid_batch_resumes(spark, shuffled, out, stop_at_commit, job, commit):
@@ -55,19 +59,21 @@ def test_a_stream_that_dies_in_mid_batch_resumes(spark, shuffled, out, stop_at_c
     assert_matches_sql(stored, job.__name__, shuffled)
 
 
-def test_a_stored_but_unacknowledged_batch_is_not_doubled(spark, estate, out, monkeypatch):
-    data_dir = estate.add(db_audit_log=[event()] * 2, host_event_log=[host_entry("statement:")])
-    append = EventLog.append
-
-    def append_and_die(*arguments):
-        append(*arguments)
-        raise RuntimeError("stopped by the test")
-
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(EventLog, "append", append_and_die)
-        streams.stream_audit_ingest(spark, data_dir, out=out)
-    log = streams.stream_audit_ingest(spark, data_dir, out=out)
-    assert values(log, "succeeded") == [None, True, True]
+@pytest.mark.parametrize(
+    ("job", "logs"),
+    [
+        (streams.stream_audit_ingest, ["commits"]),
+        (streams.stream_audit_ingest, ["commits", "_spark_metadata"]),
+        (streams.stream_event_scoring, ["commits"]),
+        (streams.stream_alerts, ["commits"]),
+    ],
+)
+def test_a_stored_but_unacknowledged_batch_is_not_doubled(spark, shuffled, out, new_run, job, logs):
+    job(spark, shuffled, out=out, files_per_batch=2)
+    for log in logs:
+        forget_last(out, log)
+    new_run()
+    assert_matches_sql(job(spark, shuffled, out=out), job.__name__, shuffled)
 
 
 def test_a_lone_hit_is_stored_at_once_and_a_late_row_updates_it(spark, estate, out):
@@ -95,8 +101,7 @@ def test_a_late_row_completes_a_burst(spark, estate, out):
     assert values(streams.stream_alerts(spark, estate.path, out=out), "hits") == [1, 1]
 
 
-def test_an_object_counts_once_over_deliveries_and_compactions(spark, estate, out, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_PIECES", 2)
+def test_an_object_counts_once_over_deliveries(spark, estate, out):
     counts = []
     for objects in (range(5), range(3, 7), range(6, 8), range(10)):
         estate.add(db_audit_log=[event(target=f"t{i}") for i in objects])
@@ -142,21 +147,33 @@ def test_every_hit_reaches_the_outbox_once_however_late(spark, estate, out, stop
     hit, late = event("breakglass_admin"), event("breakglass_admin", time=NOON - 3 * DAY)
     assert messages(event(time=NOON + 30 * DAY)) == []
     assert messages(hit) == about(NOON, 0, 1)
-    # The third commit comes after the messages are stored.
+    # The third commit is that of the messages, once the alerts are stored.
     with stop_at_commit(3):
         messages(late, hit, hit)
+    messages()
+    forget_last(out, "commits")
     assert messages() == sorted(about(NOON - 3 * DAY, 0, 1) + about(NOON, 0, 1) + about(NOON, 1, 3))
 
 
-@pytest.mark.parametrize("job", [streams.stream_audit_ingest, streams.stream_alerts])
-def test_many_micro_batches_leave_few_files(spark, estate, out, monkeypatch, job):
-    monkeypatch.setattr(sinks, "MAX_PIECES", 2)
-    monkeypatch.setattr(sinks, "KEPT_VERSIONS", 2)
+@pytest.mark.parametrize(
+    ("job", "table"), [(streams.stream_audit_ingest, ""), (streams.stream_alerts, "results")]
+)
+def test_a_plain_read_gives_each_row_once(spark, estate, out, job, table):
     estate.complete()
-    for minute in range(9):
+    for minute in range(6):
         estate.add(db_audit_log=[event("breakglass_admin", time=NOON + minute * MINUTE)])
-    stored = job(spark, estate.path, out=out, files_per_batch=1)
-    assert_matches_sql(stored, job.__name__, estate.path)
-    # Nine pieces have become three, which the last version but one still lists, and then one.
-    for name, entries in [("versions", 2), ("data", 3 + 1)]:
-        assert {len([*folder.glob("[!.]*")]) for folder in Path(out).rglob(name)} == {entries}
+    columns = job(spark, estate.path, out=out, files_per_batch=1).columns
+    plain = spark.read.parquet(f"{out}/{table}")
+    assert_matches_sql(plain.select(*columns), job.__name__, estate.path)
+    assert len(plain.inputFiles()) == (1 if table else 6)
+
+
+def test_a_stream_goes_on_once_its_expired_days_are_deleted(spark, estate, out):
+    estate.add(db_audit_log=[event("expired", time=NOW - 91 * DAY), event("kept")])
+    streams.stream_audit_ingest(spark, estate.path, out=out)
+    (left,) = values(storage.retention_purge(spark, estate.path, out=out, leftovers=True), "folder")
+    assert Path(left).parent == Path(out)
+    shutil.rmtree(left)
+    log = streams.stream_audit_ingest(spark, estate.add(db_audit_log=[event("new")]), out=out)
+    assert values(log, "user_name") == ["kept", "new"]
+    assert storage.retention_purge(spark, estate.path, out=out, leftovers=True).isEmpty()

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from trailwatch.functions.times import utc_date
 from trailwatch.operators.alerts import ALERT_COLUMNS, ALERT_KEY
 from trailwatch.operators.joins import lookup
+from trailwatch.sources.partitioned import DayLog
 from trailwatch.sources.scratch import cached
-from trailwatch.sources.store import StoredTable
 
 MESSAGE_KEY = (*ALERT_KEY, "address")
 MESSAGE_COLUMNS = (*ALERT_COLUMNS, "address", "route_id", "receiver_name")
@@ -53,7 +53,7 @@ class Outbox:
     """The stored messages, divided by the day of their alert. A message is added only once."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, "alert_date")
+        self.table = DayLog(spark, path, "window_start", "alert_date")
         self.table.create(StructType.fromDDL(_STORED))
 
     def deliver(self, alerts: DataFrame, routes: DataFrame, follow_ups: bool = False) -> None:
@@ -63,6 +63,7 @@ class Outbox:
         """
         day = utc_date("window_start")
         messages = route_alerts(alerts, routes).withColumn("alert_date", day)
+        self.table.resume()
         with cached(messages):
             earlier = self.table.read(self.table.partitions_in(messages))
             told = earlier.groupBy(*MESSAGE_KEY).agg(F.max("hits").alias("earlier_hits"))

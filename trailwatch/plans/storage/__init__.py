@@ -16,9 +16,9 @@ from trailwatch.plans.inputs import DEFAULT_AS_OF, FIRST_LOAD, Data, Inputs
 from trailwatch.policy import DEFAULT_POLICY, Policy
 from trailwatch.sources import feeds, schemas
 from trailwatch.sources.event_log import EventLog
+from trailwatch.sources.partitioned import DayLog
 from trailwatch.sources.retention import RETENTION, ExpiringLog
 from trailwatch.sources.scratch import output_folder
-from trailwatch.sources.store import Batch, StoredTable
 from trailwatch.sources.uploads import (
     RECORD_COLUMNS,
     HistoryLog,
@@ -96,7 +96,7 @@ def history_refresh(
         records = upload_records(parse_uploads(uploads), policy)
         return load_report(before, union_all([before, records]))
     log.adopt(history)
-    log.load(uploads, Batch(f"refresh {run_id}") if run_id else None)
+    log.load(uploads, f"refresh-{run_id}" if run_id else None)
     return load_report(before, log.records.read())
 
 
@@ -117,8 +117,9 @@ def retention_purge(
     but those folders, for you to delete.
     """
     path = output_folder(spark, out, "audit_log")
-    if not (StoredTable(spark, path).exists() or HistoryLog(spark, path).records.exists()):
-        EventLog(spark, path).append(Inputs(spark, data_dir).events)
+    stored = EventLog(spark, path)
+    if stored.table.is_unused():
+        stored.append(Inputs(spark, data_dir).events, FIRST_LOAD)
     log = ExpiringLog.open(spark, path)
     account = log.purge(as_of, retention).drop("oldest_kept")
     return log.leftovers() if leftovers else account
@@ -183,7 +184,7 @@ def access_baseline_upsert(
     log = Inputs(spark, data_dir).table(schemas.DB_AUDIT_LOG).stream()
     baseline = AccessBaseline(spark, output_folder(spark, out, "access_baseline"))
     baseline.start(feeds.structured_events(log, keep=["received_at"]), cutoffs).awaitTermination()
-    return baseline.table.read()
+    return baseline.read()
 
 
 def _uploads(inputs: Inputs, *load_kinds: str) -> DataFrame:
@@ -191,12 +192,12 @@ def _uploads(inputs: Inputs, *load_kinds: str) -> DataFrame:
 
 
 def _store_feed(inputs: Inputs, feed: schemas.TableSchema, path: str, policy: Policy) -> None:
-    rows, once = inputs.table(feed).read_or_empty(), Batch("first load")
+    rows = inputs.table(feed).read_or_empty()
     if feed is not schemas.AUDIT_HISTORY:
         dated = rows.withColumn("event_date", utc_date("time_generated"))
-        StoredTable(rows.sparkSession, path, "event_date").append(dated, once)
+        DayLog(rows.sparkSession, path, "time_generated").append(dated, FIRST_LOAD)
         return
     history = HistoryLog(rows.sparkSession, path, policy)
     history.adopt(rows)
     if inputs.has(schemas.HISTORY_UPLOADS):
-        history.load(_uploads(inputs, "backfill", "refresh"), once)
+        history.load(_uploads(inputs, "backfill", "refresh"), FIRST_LOAD)

@@ -23,7 +23,6 @@ from trailwatch.streaming.alerts import AlertStream
 from trailwatch.streaming.enumeration import EnumerationStream
 from trailwatch.streaming.ingest import start_ingest
 from trailwatch.streaming.scoring import ScoringStream
-from trailwatch.streaming.sinks import tidy
 
 
 def stream_audit_ingest(
@@ -79,7 +78,6 @@ def stream_alert_outbox(
 
     def tell(changed: DataFrame) -> None:
         outbox.deliver(changed, routes, follow_ups=True)
-        tidy(outbox.table)
 
     stream = AlertStream(spark, f"{folder}/alerts", inputs.profiles, policy=policy, on_change=tell)
     stream.start(inputs.live(all_feeds, files_per_batch), every).awaitTermination()

@@ -6,30 +6,28 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailwatch.functions.times import as_utc, since, utc_date
-from trailwatch.sources.store import Batch, StoredTable
+from trailwatch.functions.times import since, utc_date
+from trailwatch.sources.loads import DAY_COLUMN
+from trailwatch.sources.partitioned import DayLog
 
 
 class EventLog:
-    """A log that batch loads and streams append to. Repeated rows are kept."""
+    """A log that either batch loads or one stream append to. Repeated rows are kept."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, "event_date")
+        self.table = DayLog(spark, path)
 
-    def create(self, events: DataFrame) -> None:
-        """Make the log for events of this shape, so that it can be read before any has come."""
-        self.table.create(_dated(events).schema)
-
-    def append(self, events: DataFrame, batch: Batch | None = None) -> None:
+    def append(self, events: DataFrame, load: str | None = None) -> None:
         """Store each event under its own day, however late it comes."""
-        self.table.append(_dated(events), batch)
+        self.table.append(dated(events), load)
 
     def read(self, start: datetime | None = None) -> DataFrame:
         """The events, or those from ``start`` on."""
         if start is None:
             return self.table.read()
-        return self.table.read_from(as_utc(start).date()).where(since(start))
+        return self.table.read_from(start).where(since(start))
 
 
-def _dated(events: DataFrame) -> DataFrame:
-    return events.withColumn("event_date", utc_date())
+def dated(events: DataFrame) -> DataFrame:
+    """The events with the UTC day that a log stores them under."""
+    return events.withColumn(DAY_COLUMN, utc_date())

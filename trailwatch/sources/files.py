@@ -34,6 +34,12 @@ class Folder:
         """The last path components of everything that matches a glob, in order."""
         return [status.getPath().getName() for status in self._glob(pattern)]
 
+    def paths(self, pattern: str) -> list[str]:
+        """The relative paths of everything that matches a glob, in order."""
+        depth = pattern.count("/") + 1
+        found = (status.getPath().toString() for status in self._glob(pattern))
+        return sorted("/".join(path.split("/")[-depth:]) for path in found)
+
     def last_name(self, pattern: str) -> str | None:
         """The last of ``names(pattern)``, without fetching the others."""
         matches = self._glob(pattern)
@@ -67,6 +73,8 @@ class Folder:
     def rename(self, draft: str, name: str) -> None:
         """Give a finished file or folder its name. Raises ``FileExistsError`` if that is taken."""
         paths = self._hadoop_path(self / draft), self._hadoop_path(self / name)
+        if "/" in name:
+            self._fs.mkdirs(paths[1].getParent())
         if self.has(name) or not self._fs.rename(*paths):
             raise FileExistsError(self / name)
 

@@ -60,11 +60,20 @@ class Loads:
         self.folder.rename(draft, final)
 
 
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each value together, so that they are written as few, large files.
+
+    Rebalancing splits a heavy value over many tasks. But it would leave all the folders of a small
+    write to a single task, so those are dealt out to the cores instead.
+    """
+    if input_bytes(rows) <= _SMALL_LOAD_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", F.col(column))
+
+
 def gathered_by_day(rows: DataFrame) -> DataFrame:
     """Bring each day's rows together, so that they make few files. A heavy day is split."""
-    if input_bytes(rows) <= _SMALL_LOAD_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, DAY_COLUMN)
-    return rows.hint("rebalance", F.col(DAY_COLUMN))
+    return gathered_by(rows, DAY_COLUMN)
 
 
 def write_by_day(

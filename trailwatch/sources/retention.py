@@ -1,68 +1,66 @@
 """Taking expired rows out of stored logs.
 
-An expired row leaves the log for every reader at once. Its files are deleted if this run wrote
-them. trailwatch deletes nothing that an earlier run made, so it names such folders in a warning
-and in ``ExpiringLog.leftovers``, for the owner of the storage to remove.
+An expired row leaves the log for every job at once. Its files are deleted if this run wrote them.
+trailwatch deletes nothing that an earlier run made, so it names such folders in a warning and in
+``ExpiringLog.leftovers``, for the owner of the storage to remove.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime, time, timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailwatch.functions.times import DAY, as_utc, since, utc_date
-from trailwatch.sources.feeds import HISTORY_TIME
+from trailwatch.operators.grouping import union_all
+from trailwatch.sources.loads import DAY_COLUMN
+from trailwatch.sources.partitioned import DayLog
 from trailwatch.sources.scratch import materialize
-from trailwatch.sources.store import NULL_PARTITION, StoredTable
 from trailwatch.sources.uploads import HistoryLog
 
 logger = logging.getLogger(__name__)
 
 RETENTION = 90 * DAY
+_FOLDERS_IN_A_WARNING = 20
 
 
 @dataclass(frozen=True)
 class ExpiringLog:
-    """A stored table divided by day, with SQL for a row's time and for its source.
+    """A log divided by day, with SQL for a row's source.
 
     ``rejects`` are the uploads that a history log set aside. They expire by their time of receipt.
     """
 
-    table: StoredTable
-    row_time: str
+    table: DayLog
     source_type: str = "''"
-    rejects: StoredTable | None = None
+    rejects: DayLog | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> ExpiringLog:
         """The history log, event log or stored feed at a path. Anything else is refused."""
-        history, table = HistoryLog(spark, path), StoredTable(spark, path)
+        history = HistoryLog(spark, path)
         if history.records.exists():
-            source_type = "coalesce(source_type_s, '')"
-            return cls(history.records, HISTORY_TIME, source_type, history.rejects)
-        columns = table.read([]).columns
-        if table.partition_by != "event_date" or not {"event_time", "time_generated"} & {*columns}:
+            return cls(history.records, "coalesce(source_type_s, '')", history.rejects)
+        columns = DayLog(spark, path).schema().names
+        times = [name for name in ("event_time", "time_generated") if name in columns]
+        if DAY_COLUMN not in columns or not times:
             raise ValueError(f"the table in {path} is not a log")
-        return cls(
-            table,
-            "event_time" if "event_time" in columns else "time_generated",
-            "source_type" if "source_type" in columns else "''",
-        )
+        source_type = "source_type" if "source_type" in columns else "''"
+        return cls(DayLog(spark, path, times[0]), source_type)
 
     def purge(self, as_of: datetime, retention: timedelta = RETENTION) -> DataFrame:
         """Remove the rows from before ``as_of - retention``, and account for them.
 
         Gives ``rows_kept``, ``rows_removed`` and ``oldest_kept`` per ``source_type`` and
-        ``event_date``. Whole days are dropped; only the day that the cut-off runs through and the
-        undated rows are written again. A purge that was stopped is finished by the next.
+        ``event_date``. A purge that was stopped is finished by the next.
         """
         cutoff = as_utc(as_of) - retention
-        row_time = F.expr(self.row_time)
+        row_time = F.expr(self.table.row_time)
         is_kept = since(cutoff, row_time)
+        self.table.resume()
         account = materialize(
             self.table.read()
             .groupBy(
@@ -75,52 +73,27 @@ class ExpiringLog:
                 F.min(F.when(is_kept, row_time)).alias("oldest_kept"),
             )
         )
-
-        first_day, days = str(cutoff.date()), self.table.partitions()
-        self.table.drop([day for day in days if day != NULL_PARTITION and day < first_day])
-        may_be_mixed = {NULL_PARTITION} | ({first_day} if cutoff.time() != time.min else set())
-        if mixed := sorted(may_be_mixed.intersection(days)):
-            rows = self.table.read(mixed)
-            if not rows.where(~is_kept).isEmpty():
-                self.table.replace(rows.where(is_kept), mixed)
-        _clear(self.table)
-
-        if self.rejects is not None and self.rejects.exists():
-            rejects, is_recent = self.rejects.read(), since(cutoff, "received_at")
-            if not rejects.where(~is_recent).isEmpty():
-                self.rejects.replace(rejects.where(is_recent))
-            _clear(self.rejects)
+        for table in self._tables():
+            table.expire(cutoff)
+        if any(table.holds_other_runs() for table in self._tables()):
+            self._warn_of_leftovers()
         return account
 
     def leftovers(self) -> DataFrame:
         """Each ``folder`` that has left the log but is still on disk, with its ``rows_on_disk``.
 
-        Once the owner of the storage has deleted these, no file of the log holds a purged row.
+        They hold no row of the log, so the owner of the storage may delete them all.
         """
-        spark, tables = self.table.spark, filter(None, (self.table, self.rejects))
-        folders = [folder for table in tables for folder in table.released_folders()]
-        files = spark.read.schema("unread int").parquet(*folders, recursiveFileLookup=True)
-
-        def from_write_on(path: str, depth: int) -> Column:
-            return F.regexp_extract(path, rf".*/(write=[^/]+(?:/[^/]+){{0,{depth}}})", 1)
-
-        # A released folder is a whole write, or one day of it.
-        either = F.array(*(from_write_on("_metadata.file_path", depth) for depth in (0, 1)))
-        counts = files.select(F.explode(either).alias("name")).groupBy("name").count()
-        listed = spark.createDataFrame([(folder,) for folder in folders], "folder string")
-        return (
-            listed.withColumn("name", from_write_on("folder", 1))
-            .join(counts, "name", "left")
-            .select("folder", F.zeroifnull("count").alias("rows_on_disk"))
-        )
-
-
-def _clear(table: StoredTable) -> None:
-    table.clear_own_files()
-    if left := table.released_folders():
-        logger.warning(
-            "Expired rows may still be on disk. These folders are no longer part of %s, but an "
-            "earlier run wrote them, so they are left for you to delete: %s",
-            table.path,
-            ", ".join(left),
-        )
+        return union_all(table.leftovers() for table in self._tables())
+
+    def _tables(self) -> list[DayLog]:
+        return [table for table in (self.table, self.rejects) if table and table.exists()]
+
+    def _warn_of_leftovers(self) -> None:
+        if left := self.leftovers().orderBy("folder").take(_FOLDERS_IN_A_WARNING):
+            logger.warning(
+                "Expired rows of %s are still on disk. This run did not write them, so they are "
+                "left for you to delete. The first of their folders are: %s",
+                self.table.path,
+                ", ".join(row.folder for row in left),
+            )

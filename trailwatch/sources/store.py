@@ -2,8 +2,8 @@
 
 Spark writes every batch of rows as Parquet into a new subfolder. A small version file, written
 last, lists the subfolders that make up the table. A job that stops halfway therefore leaves the
-table as it was. Nothing is overwritten. ``clear_own_files`` deletes what this run wrote and the
-table no longer needs; ``released_folders`` tells the owner of the storage what else may go.
+table as it was. Nothing is overwritten or deleted; ``released_folders`` tells the owner of the
+storage what may go.
 
 A table takes one writer at a time.
 """
@@ -11,32 +11,26 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import json
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailwatch.sources.files import Folder
-from trailwatch.sources.scratch import input_bytes
+from trailwatch.sources.loads import gathered_by
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SMALL_WRITE_BYTES = 32 << 20
 
 
 class Batch(NamedTuple):
-    """Names a write, so that repeating it has no effect.
-
-    A writer's numbers must rise. One whose writes have steps numbers them with lists.
-    """
+    """Names a write, so that repeating it has no effect. A writer's numbers must rise."""
 
     writer: str
-    number: int | list[int] = 0
+    number: int = 0
 
 
 @dataclass
@@ -45,7 +39,7 @@ class _Version:
     schema: dict | None = None
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
-    batches: dict[str, int | list[int]] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
         if batch is None or batch.writer not in self.batches:
@@ -62,21 +56,6 @@ class _Version:
         return sorted(set(self.folders) - set(self.folders_of(partitions)))
 
 
-@dataclass
-class _OwnFiles:
-    """The version files and folders that this run made, and the last version to use each folder."""
-
-    versions: set[int] = field(default_factory=set)
-    last_used: dict[str, int] = field(default_factory=dict)
-
-    def note_use(self, version: _Version) -> None:
-        used = {*version.folders, *map(_write_of, version.folders)}
-        self.last_used |= dict.fromkeys(used & self.last_used.keys(), version.number)
-
-
-_own_files: defaultdict[str, _OwnFiles] = defaultdict(_OwnFiles)
-
-
 class StoredTable:
     """A Parquet table in a folder, optionally divided by one date or text column."""
 
@@ -85,7 +64,6 @@ class StoredTable:
         self.path = str(path)
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
-        self._own = _own_files[self._data.qualified("")]
         current = self._current()
         self.partition_by = current.partition_by if current.number else partition_by
         if partition_by not in (None, self.partition_by):
@@ -99,7 +77,7 @@ class StoredTable:
         """Whether the write of that name has been completed."""
         return self._current().holds(batch)
 
-    def last_number(self, writer: str) -> int | list[int] | None:
+    def last_number(self, writer: str) -> int | None:
         """The number of that writer's latest completed write, if it has one."""
         return self._current().batches.get(writer)
 
@@ -114,15 +92,6 @@ class StoredTable:
             raise FileNotFoundError(f"no stored table in {self.path}")
         return self._read(version, version.folders_of(partitions))
 
-    def read_from(self, first: object) -> DataFrame:
-        """The partitions from ``first`` on, and the null one. Earlier ones are not even listed."""
-        return self.read([p for p in self.partitions() if p >= str(first) or p == NULL_PARTITION])
-
-    def create(self, schema: StructType) -> None:
-        """Make the table, empty, unless it exists. The first write would do so too."""
-        if not self.exists():
-            self._commit(_Version(schema=schema.jsonValue()), [])
-
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add the rows."""
         self.replace(rows, partitions=(), batch=batch)
@@ -146,7 +115,7 @@ class StoredTable:
             version.batches[batch.writer] = batch.number
         # Rows that refill a single partition are together already.
         if self.partition_by and len(partitions or ()) != 1:
-            rows = self._cluster(rows)
+            rows = gathered_by(rows, self.partition_by)
         self._commit(version, kept + self._write(rows))
 
     def publish(self, rows: DataFrame, view: str) -> None:
@@ -161,52 +130,6 @@ class StoredTable:
         self.spark.catalog.dropTempView(view)
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
-    def drop(self, partitions: Sequence[object]) -> None:
-        """Take the partitions out without reading them."""
-        version = self._current()
-        if version.folders_of(partitions):
-            self._commit(version, version.folders_besides(partitions))
-
-    def compact(
-        self, max_pieces: int = 1, fold: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Merge the small writes that a stream leaves, optionally folding their rows.
-
-        A partition's pieces are merged when more than ``max_pieces`` of them have been merged
-        equally often. So after n writes it has O(log n) pieces, and no row was copied more often.
-        """
-        version, tiers = self._current(), defaultdict(lambda: defaultdict(list))
-        for folder in version.folders:
-            merges = int(_write_of(folder).partition("-")[2] or 0)
-            tiers[merges][_partition_of(folder)].append(folder)
-        for merges, pieces in sorted(tiers.items()):
-            crowded = [one for tier in pieces.values() if len(tier) > max_pieces for one in tier]
-            if crowded:
-                rows = self._read(version, crowded)
-                merged = self._write(self._cluster(fold(rows) if fold else rows), merges + 1)
-                self._commit(version, sorted({*version.folders} - {*crowded}) + merged)
-                self.compact(max_pieces, fold)
-                return
-
-    def clear_own_files(self, keep_versions: int = 1) -> None:
-        """Delete what this run wrote and none of the last ``keep_versions`` versions uses.
-
-        A DataFrame that was opened on an older version can no longer be read.
-        """
-        current = self._current()
-        self._own.note_use(current)
-        outdated = max(0, current.number - max(1, keep_versions))
-        for folder in [name for name, used in self._own.last_used.items() if used <= outdated]:
-            self._data.delete(folder)
-            del self._own.last_used[folder]
-        for number in [number for number in self._own.versions if number <= outdated]:
-            self._versions.delete(_version_file(number))
-            self._own.versions.remove(number)
-
-    def partitions_in(self, rows: DataFrame) -> list[object]:
-        """The values of the dividing column among the rows: one per day, panel or the like."""
-        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
-
     def released_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which can go once no job uses the table."""
         live = set(self._current().folders)
@@ -223,8 +146,6 @@ class StoredTable:
     def _commit(self, base: _Version, folders: list[str]) -> None:
         version = _Version(base.number + 1, base.schema, self.partition_by, folders, base.batches)
         self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
-        self._own.versions.add(version.number)
-        self._own.note_use(version)
 
     def _read(self, version: _Version, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
@@ -238,23 +159,10 @@ class StoredTable:
         if dict(rows.dtypes) != stored:
             raise ValueError(f"the table in {self.path} has the columns {stored}: {rows.dtypes}")
 
-    def _write(self, rows: DataFrame, merges: int = 0) -> list[str]:
-        write = f"write=w{uuid4().hex}-{merges}"
-        self._own.last_used[write] = 0
+    def _write(self, rows: DataFrame) -> list[str]:
+        write = f"write=w{uuid4().hex}"
         rows.write.parquet(self._data / write, partitionBy=self.partition_by)
-        folders = self._folders_in(write)
-        self._own.last_used |= dict.fromkeys(folders, 0)
-        return folders
-
-    def _cluster(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that it is written as few, large files.
-
-        Rebalancing splits a heavy partition over many tasks. But it would leave all the folders
-        of a small write to a single task, so those are dealt out to the cores instead.
-        """
-        if input_bytes(rows) <= _SMALL_WRITE_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
-        return rows.hint("rebalance", F.col(self.partition_by))
+        return self._folders_in(write)
 
     def _folders_in(self, write: str) -> list[str]:
         if not self.partition_by:

@@ -17,16 +17,17 @@ from trailwatch.functions.documents import (
 )
 from trailwatch.functions.matching import has_substring
 from trailwatch.functions.signals import is_after_hours
-from trailwatch.functions.times import DAY, as_utc, instant, utc_date
+from trailwatch.functions.times import DAY, instant, utc_date
 from trailwatch.operators.grouping import union_all
 from trailwatch.policy import DEFAULT_POLICY, Policy
+from trailwatch.sources.feeds import HISTORY_TIME
+from trailwatch.sources.partitioned import DayLog
 from trailwatch.sources.schemas import HISTORY_FIELDS
 from trailwatch.sources.scratch import cached
-from trailwatch.sources.store import Batch, StoredTable
 
 RECORD_COLUMNS = ("upload_id", "record_no", "time_generated", *HISTORY_FIELDS)
 
-_ADOPTION = Batch("adopted history")
+_ADOPTION = "adopted-history"
 _DEFAULT_APPLICATION = "SqlClient"
 _READERS = {"_s": json_text, "_t": json_instant, "_b": json_boolean, "_d": json_number}
 _DERIVED = ("source_type_s", "schema_name_s", "is_sensitive_object_b", "is_after_hours_b")
@@ -110,13 +111,13 @@ class HistoryLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, policy: Policy = DEFAULT_POLICY) -> None:
-        self.records = StoredTable(spark, f"{path}/records", "event_date")
-        self.rejects = StoredTable(spark, f"{path}/rejects")
+        self.records = DayLog(spark, f"{path}/records", HISTORY_TIME)
+        self.rejects = DayLog(spark, f"{path}/rejects", "received_at")
         self._policy = policy
 
     def read(self, start: datetime | None = None) -> DataFrame:
         """The log as a history table, optionally without the days before ``start``."""
-        rows = self.records.read_from(as_utc(start).date()) if start else self.records.read()
+        rows = self.records.read_from(start) if start else self.records.read()
         record_id = F.coalesce("record_id", F.xxhash64("upload_id", "record_no"))
         return rows.withColumn("record_id", record_id)
 
@@ -127,7 +128,7 @@ class HistoryLog:
 
     def has_adopted(self) -> bool:
         """Whether the log has taken in a history table."""
-        return self.records.holds(_ADOPTION)
+        return self.records.has(_ADOPTION)
 
     def as_if_adopted(self, history: DataFrame) -> DataFrame:
         """The rows that the log would hold after ``adopt``. Nothing is written."""
@@ -136,13 +137,14 @@ class HistoryLog:
         stored = self.records.read()
         return stored if self.has_adopted() else union_all([stored, history])
 
-    def load(self, uploads: DataFrame, batch: Batch | None = None) -> None:
+    def load(self, uploads: DataFrame, name: str | None = None) -> None:
         """Append every record of the acceptable uploads, and set the other uploads aside."""
         parsed = parse_uploads(uploads)
         with cached(parsed):
-            self.rejects.append(_not_yet_in(self.rejects, rejected_uploads(parsed)))
+            rejects = _not_yet_in(self.rejects, rejected_uploads(parsed))
+            self.rejects.append(rejects.withColumn("event_date", utc_date("received_at")))
             records = upload_records(parsed, self._policy)
-            self._append(records.withColumn("record_id", F.lit(None).cast("long")), batch)
+            self._append(records.withColumn("record_id", F.lit(None).cast("long")), name)
 
     def backfill(
         self, uploads: DataFrame, as_of: datetime, force: bool = False, guard: timedelta = 80 * DAY
@@ -151,6 +153,7 @@ class HistoryLog:
 
         Unless forced, it is skipped if the log has rows loaded within ``guard`` before ``as_of``.
         """
+        self.records.resume()
         if self.records.exists() and not force:
             loaded_lately = F.col("time_generated") > instant(as_of - guard)
             if not self.records.read().where(loaded_lately).isEmpty():
@@ -158,12 +161,13 @@ class HistoryLog:
         self.load(_not_yet_in(self.records, uploads))
         return True
 
-    def _append(self, records: DataFrame, batch: Batch | None) -> None:
+    def _append(self, records: DataFrame, name: str | None) -> None:
         day = utc_date("event_time_t").alias("event_date")
-        self.records.append(records.select("record_id", *RECORD_COLUMNS, day), batch)
+        self.records.append(records.select("record_id", *RECORD_COLUMNS, day), name)
 
 
-def _not_yet_in(table: StoredTable, uploads: DataFrame) -> DataFrame:
+def _not_yet_in(table: DayLog, uploads: DataFrame) -> DataFrame:
+    table.resume()
     if not table.exists():
         return uploads
     return uploads.join(table.read().select("upload_id").distinct(), "upload_id", "left_anti")

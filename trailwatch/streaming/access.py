@@ -12,40 +12,59 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trailwatch.functions.times import epoch_micros
 from trailwatch.operators.baselines import PAIR, merge_accesses
-from trailwatch.sources.store import Batch, StoredTable
+from trailwatch.sources.partitioned import ReplacedPartitions
 from trailwatch.streaming import sinks
 
+# Part of the stored layout: a table must always be written with the same number.
+_BUCKETS = 32
 _EARLIEST, _LATEST = -(2**63), 2**63 - 1
 
 
 class AccessBaseline:
     """Merges the rows of new files into a stored table, one delivery at a time.
 
-    Each merge records up to which time of receipt it has taken its micro-batch. After a stop the
-    rest is merged from there, even if the cut-offs have changed meanwhile.
+    The table is divided into buckets by a hash of user and object, and a merge reads and writes
+    only those that it has pairs for. Its name tells up to which time of receipt it has taken its
+    micro-batch. After a stop the rest is merged from there, even if the cut-offs have changed.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path)
+        self.table = ReplacedPartitions(spark, path, "bucket")
 
     def start(self, events: DataFrame, cutoffs: Sequence[datetime]) -> StreamingQuery:
         """Catch up with a stream of events, which the cut-offs divide by ``received_at``."""
-        self.table.create(merge_accesses(None, events, 0).schema)
+        self._open(events)
         ends = [*sorted(map(epoch_micros, cutoffs)), _LATEST]
         needed = events.select(*PAIR, "event_time", "received_at")
-        return sinks.start(needed, partial(self._absorb, ends), self.table.path)
+        return sinks.for_each_batch(needed, partial(self._absorb, ends), self.table.path)
 
-    def merge(self, events: DataFrame, delivery: int, batch: Batch) -> None:
-        """Merge one delivery, unless the table holds that batch. Earlier ones are not read."""
-        known = self.table.read() if self.table.exists() else None
-        self.table.replace(merge_accesses(known, events, delivery), batch=batch)
+    def merge(self, events: DataFrame, delivery: int, load: str) -> None:
+        """Merge one delivery, unless the table holds that load. Earlier ones are not read."""
+        self._open(events)
+        if not self.table.has(load):
+            buckets = self.table.partitions_in(_bucketed(events.where("object_name <> ''")))
+            known = self.table.read(buckets).drop("bucket")
+            self.table.replace(_bucketed(merge_accesses(known, events, delivery)), load)
 
-    def _absorb(self, ends: list[int], events: DataFrame, batch: Batch) -> None:
-        number, merged_until = self.table.last_number(batch.writer) or (None, None)
-        start = merged_until if number == batch.number else _EARLIEST
+    def read(self) -> DataFrame:
+        """One row per user and object."""
+        return self.table.read().drop("bucket")
+
+    def _open(self, events: DataFrame) -> None:
+        self.table.create(_bucketed(merge_accesses(None, events, 0)).schema)
+        self.table.resume()
+
+    def _absorb(self, ends: list[int], events: DataFrame, batch: str) -> None:
+        prefix = f"{batch}-until-"
+        last = self.table.last_load(prefix)
+        start = _EARLIEST + (int(last.removeprefix(prefix)) if last else 0)
         received = F.unix_micros("received_at")
         for delivery, end in enumerate(ends, start=1):
             if end > start:
                 rows = events.where((received >= start) & (received < end))
-                self.merge(rows, delivery, Batch(batch.writer, [batch.number, end]))
+                self.merge(rows, delivery, f"{prefix}{end - _EARLIEST:020d}")
                 start = end
+
+
+def _bucketed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(*PAIR), F.lit(_BUCKETS)).cast("int"))

@@ -2,33 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from trailwatch.operators.grouping import union_all
-from trailwatch.sources.event_log import EventLog
-from trailwatch.sources.store import Batch
+from trailwatch.sources.event_log import EventLog, dated
 from trailwatch.streaming import sinks
 
 
 def start_ingest(
-    feeds: Sequence[DataFrame],
-    log: EventLog,
-    every: timedelta | None = None,
-    shape: Callable[[DataFrame], DataFrame] = lambda events: events,
+    feeds: Sequence[DataFrame], log: EventLog, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Append streams of normalised events to the log, each micro-batch as ``shape`` gives it.
-
-    Columns that a feed lacks are null.
-    """
-
-    def store(events: DataFrame, batch: Batch) -> None:
-        log.append(shape(events), batch)
-        sinks.tidy(log.table)
-
-    stream = union_all(feeds)
-    log.create(shape(stream))
-    return sinks.start(stream, store, log.table.path, every)
+    """Append streams of normalised events to the log. Columns that a feed lacks are null."""
+    return sinks.append_to(log.table, dated(union_all(feeds)), every)

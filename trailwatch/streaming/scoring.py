@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from trailwatch.functions.signals import is_anomaly
 from trailwatch.operators.enrichment import enricher
 from trailwatch.policy import DEFAULT_POLICY, Policy
-from trailwatch.sources.event_log import EventLog
+from trailwatch.sources.event_log import EventLog, dated
 from trailwatch.sources.store import Batch, StoredTable
-from trailwatch.streaming.ingest import start_ingest
+from trailwatch.streaming import sinks
 
 DETECTION_COLUMNS = (
     "record_id",
@@ -44,11 +44,17 @@ class ScoringStream:
     def start(self, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Score the stream against the edition that was prepared last."""
         enrich = enricher(self._profiles.read(), self._baseline.read(), self._policy)
+        log = self._detections.table
 
-        def detections(batch: DataFrame) -> DataFrame:
-            return enrich(batch).where(is_anomaly()).select(*DETECTION_COLUMNS)
+        def detections(rows: DataFrame) -> DataFrame:
+            return dated(enrich(rows).where(is_anomaly()).select(*DETECTION_COLUMNS))
 
-        return start_ingest([events], self._detections, every, detections)
+        # Only within a micro-batch can the lookups sample the events for hot users.
+        def store(rows: DataFrame, batch: str) -> None:
+            log.append(detections(rows), batch)
+
+        log.create(detections(events).schema)
+        return sinks.for_each_batch(events, store, log.path, every)
 
     def read(self) -> DataFrame:
         """The detections stored so far."""

@@ -1,60 +1,55 @@
-"""Running a stream into stored tables, exactly once across stops and restarts."""
+"""Running a stream into plain Parquet folders, exactly once across stops and restarts.
+
+Every query keeps its checkpoint in ``_progress`` in its folder. With ``every``, it polls until it
+is stopped; without, it ends once it has caught up with its input.
+"""
 
 from __future__ import annotations
 
-import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trailwatch.functions.times import interval, utc_date
-from trailwatch.sources.files import Folder
-from trailwatch.sources.scratch import cached
-from trailwatch.sources.store import Batch, StoredTable
+from trailwatch.sources.partitioned import DayLog, ReplacedPartitions
 
-MAX_PIECES = 8
-# A reader may go on using a table as it was this many commits ago.
-KEPT_VERSIONS = 60
 
-Sink = Callable[[DataFrame, Batch], None]
+def append_to(log: DayLog, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    """Write the stream to the log through Spark's Parquet sink, without a shuffle."""
+    if log.last_load(""):
+        raise ValueError(f"the log in {log.path} is written by batch loads")
+    log.create(stream.schema)
+    return _writer(stream, log.path, every).start(log.path, "parquet", partitionBy=log.column)
 
 
-def start(
-    stream: DataFrame, sink: Sink, path: str, every: timedelta | None = None
+def for_each_batch(
+    stream: DataFrame,
+    store: Callable[[DataFrame, str], None],
+    path: str,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Feed each micro-batch to the sink, under a name that stays the same when it is replayed.
-
-    Progress is kept in ``<path>/progress``. With ``every``, the query polls until it is stopped;
-    without, it ends once it has caught up with its input.
-    """
-    progress = Folder(stream.sparkSession, f"{path}/progress")
+    """Hand each micro-batch to ``store``, with a name that stays the same when it is replayed."""
 
     def deliver(rows: DataFrame, number: int) -> None:
-        query_id = json.loads(progress.read_text("metadata"))["id"]
-        sink(rows, Batch(query_id, number))
+        store(rows, f"batch-{number:012d}")
 
-    trigger = {"processingTime": interval(every)} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(deliver).trigger(**trigger)
-    return writer.option("checkpointLocation", progress.path).start()
+    return _writer(stream, path, every).foreachBatch(deliver).start()
 
 
-def tidy(table: StoredTable, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Keep the folders and version files of a table that a stream writes to from piling up."""
-    table.compact(MAX_PIECES, fold)
-    table.clear_own_files(KEPT_VERSIONS)
+def _writer(stream: DataFrame, path: str, every: timedelta | None) -> DataStreamWriter:
+    trigger = {"processingTime": interval(every)} if every else {"availableNow": True}
+    return stream.writeStream.trigger(**trigger).option("checkpointLocation", f"{path}/_progress")
 
 
 class RunningAggregate(ABC):
     """Keeps an aggregate of a stream exact, however late its rows come.
 
-    Spark's state store would have to either forget old keys or grow for ever. Here the state is a
-    table of partial results, divided by day like the results. A micro-batch reads only the days
-    that it touches, and writes only the keys that it touches: as new revisions, of which a reader
-    takes the latest and compaction drops the others.
+    A watermark would drop late rows, and without one Spark's state would grow for ever. So each
+    micro-batch appends its partial results to ``partials``, by day and batch, and the days that it
+    touches are aggregated anew and replace those in ``results``. No other day is read or written.
 
     ``keys`` identify a result row, and ``time`` is the one among them that gives its day.
     """
@@ -71,8 +66,8 @@ class RunningAggregate(ABC):
         self._keys = list(keys)
         self._time = time
         self._on_change = on_change
-        self._partials = StoredTable(spark, f"{path}/partials", "day")
-        self._results = StoredTable(spark, f"{path}/results", "day")
+        self._partials = DayLog(spark, f"{path}/partials", time, "day")
+        self.results = ReplacedPartitions(spark, f"{path}/results", "day")
 
     @abstractmethod
     def condense(self, rows: DataFrame) -> DataFrame:
@@ -84,41 +79,20 @@ class RunningAggregate(ABC):
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow the stream."""
-        self._results.create(self._revised(self.condense(stream), 0).schema)
-        return start(stream, self._absorb, self._path, every)
+        self.results.create(self._dated(self.finish(self.condense(stream))).schema)
+        return for_each_batch(stream, self._absorb, self._path, every)
 
     def read(self) -> DataFrame:
-        """The results as they stand."""
-        return self._latest(self._results.read()).drop("day", "revision")
-
-    def _absorb(self, rows: DataFrame, batch: Batch) -> None:
-        if self._partials.holds(batch):
-            return
-        fresh = self._dated(self.condense(rows))
-        with cached(fresh):
-            changed = self._revised(self._with_earlier(fresh), batch.number)
-            self._results.append(changed, batch)
+        """The results as they stand, readable until a micro-batch replaces one of their days."""
+        return self.results.read().drop("day")
+
+    def _absorb(self, rows: DataFrame, batch: str) -> None:
+        self._partials.append(self._dated(self.condense(rows)), batch)
+        if days := self._partials.days_of(batch):
+            self.results.replace(self._dated(self.finish(self._partials.read(days))), batch)
             if self._on_change:
-                self._on_change(changed)
-            # The partial results are stored last. Until then, a replay computes the same results.
-            self._partials.append(fresh, batch)
-        tidy(self._partials)
-        tidy(self._results, self._latest)
-
-    def _revised(self, partials: DataFrame, revision: int) -> DataFrame:
-        results = self._dated(self.finish(partials))
-        return results.withColumn("revision", F.lit(revision).cast("long"))
-
-    def _latest(self, results: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct("*"), "revision").alias("newest")
-        return results.groupBy(*self._keys).agg(newest).select("newest.*")
-
-    def _with_earlier(self, fresh: DataFrame) -> DataFrame:
-        if not self._partials.exists():
-            return fresh
-        same_days = self._partials.read(self._partials.partitions_in(fresh))
-        touched = fresh.select(*self._keys).distinct()
-        return fresh.unionByName(same_days.join(touched, self._keys, "left_semi"))
+                touched = self._partials.read_load(batch).select(*self._keys).distinct()
+                self._on_change(self.results.read(days).join(touched, self._keys, "left_semi"))
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("day", utc_date(self._time))
