@@ -99,3 +99,23 @@ def stop_at_commit(monkeypatch):
             yield
 
     return stop
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Expects the enclosed code to die instead of its n-th move or deletion of a partition."""
+
+    @contextmanager
+    def stop(method: str, n: int):
+        calls, original = count(1), getattr(Folder, method)
+
+        def act_or_die(folder: Folder, *names: str) -> None:
+            if "/load=" in names[-1] and next(calls) == n:
+                raise RuntimeError("stopped by the test")
+            original(folder, *names)
+
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="by the test"):
+            patch.setattr(Folder, method, act_or_die)
+            yield
+
+    return stop

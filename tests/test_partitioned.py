@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-from itertools import count
 from pathlib import Path
 
 import pytest
@@ -12,7 +10,6 @@ from tests.results import rows_on_disk, values
 from tests.tables import NOON, TICK
 from trailwatch.functions.times import DAY
 from trailwatch.sources.event_log import dated
-from trailwatch.sources.files import Folder
 from trailwatch.sources.partitioned import DayLog, ReplacedPartitions
 
 
@@ -21,26 +18,6 @@ def frame(spark):
     return lambda *rows: dated(spark.createDataFrame(list(rows), "event_time timestamp, n int"))
 
 
-@pytest.fixture
-def stop_at(monkeypatch):
-    """Expects the enclosed code to die instead of its n-th move or deletion of a partition."""
-
-    @contextmanager
-    def stop(method: str, n: int):
-        calls, original = count(1), getattr(Folder, method)
-
-        def act_or_die(folder: Folder, *names: str) -> None:
-            if "/load=" in names[-1] and next(calls) == n:
-                raise RuntimeError("stopped by the test")
-            original(folder, *names)
-
-        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="by the test"):
-            patch.setattr(Folder, method, act_or_die)
-            yield
-
-    return stop
-
-
 def files_in(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
@@ -61,6 +38,8 @@ def test_an_empty_log_keeps_its_columns_and_refuses_others(spark, out, frame):
     assert log.read().dtypes == frame().dtypes and log.read().isEmpty()
     with pytest.raises(ValueError, match="has the columns"):
         log.append(frame().drop("n"))
+    with pytest.raises(ValueError, match="is taken"):
+        DayLog(spark, f"{out}-other").append(frame().withColumnRenamed("n", "Load"))
 
 
 def test_a_load_that_stops_among_its_moves_is_finished(spark, out, frame, stop_at, new_run):

@@ -145,6 +145,13 @@ def test_a_refresh_appends_unless_its_run_is_known(spark, refreshable, out):
     assert stored == [6, 6, 10]
 
 
+def test_a_half_adopted_history_counts_once_in_the_report(spark, refreshable, out, stop_at):
+    with stop_at("rename", 2):
+        storage.history_refresh(spark, refreshable, out=out)
+    report = storage.history_refresh(spark, refreshable, out=out)
+    assert (sum(values(report, "rows_before")), sum(values(report, "rows_after"))) == (2, 6)
+
+
 def test_a_refresh_after_a_backfill_still_takes_in_the_history_table(spark, refreshable, out):
     storage.history_backfill(spark, refreshable, out=out)
     report = storage.history_refresh(spark, refreshable, out=out)

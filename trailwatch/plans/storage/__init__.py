@@ -91,6 +91,8 @@ def history_refresh(
     uploads = _uploads(inputs, "refresh")
     log = HistoryLog(spark, output_folder(spark, out, "history_log"), policy)
     history = inputs.table(schemas.AUDIT_HISTORY).read_or_empty()
+    if not dry_run:
+        log.records.resume()
     before = log.as_if_adopted(history)
     if dry_run:
         records = upload_records(parse_uploads(uploads), policy)

@@ -51,6 +51,8 @@ class PartitionedFolder:
 
     def create(self, schema: StructType) -> None:
         """Make the table, empty, unless it exists. One with other columns is refused."""
+        if _LOAD in map(str.lower, schema.names):
+            raise ValueError(f"the column name {_LOAD!r} is taken by the folders of {self.path}")
         if not self.exists():
             self.folder.create_text(_SCHEMA, schema.json())
         elif _types(schema) != (stored := _types(self.schema())):
