@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+import gc
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import pytest
@@ -10,9 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.llm.workers import live_caches
 from tests.results import values
 from trailwatch.llm import texts
 from trailwatch.llm.tables import skew_join, with_prefix_sums
+from trailwatch.llm.toxicity import ToxicityTagger, score_toxicity
 
 
 @settings(deadline=None, database=None)
@@ -44,6 +47,37 @@ def test_a_cache_of_any_size_gives_the_same_values(max_bytes, computed):
     assert len(calls) == computed
 
 
+def test_a_full_cache_frees_what_it_forgets_and_keeps_its_oldest_words():
+    max_bytes, calls = 1 << 20, []
+
+    def numbers(words):
+        calls.extend(words)
+        return pa.array(map(int, words), pa.int64())
+
+    gc.collect()
+    cache, before = texts.WordCache(numbers, max_bytes), pa.total_allocated_bytes()
+
+    def look_up(asked):
+        found, indices = cache.look_up(pa.array(map(str, asked), pa.large_string()))
+        return found.take(indices).to_pylist()
+
+    sizes = [500] * 150 + [30_000] * 3
+    for start, end in pairwise(accumulate(sizes, initial=0)):
+        asked = [*range(start, end), *range(0, end, 997)]
+        assert look_up(asked) == asked
+        # A tenth is allowed for the padding of buffers.
+        assert pa.total_allocated_bytes() - before < 1.1 * max_bytes
+    assert calls.count("0") == 1
+
+
+def test_a_worker_drops_the_last_jobs_model_before_it_starts_the_next(spark):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    docs = spark.range(tasks, numPartitions=tasks).selectExpr("string(id) AS text")
+    assert len(values(score_toxicity(docs, ToxicityTagger()), "score")) == tasks
+    counted = texts.with_text_results(docs, live_caches, "caches long")
+    assert values(counted, "caches") == [0] * tasks
+
+
 @pytest.mark.parametrize("by", [None, "part"])
 def test_prefix_sums_run_across_partitions(spark, many_partitions, by):
     rows = spark.range(300).selectExpr("id", "nullif(least(id % 5, 2), 0) AS part", "1 AS bases")

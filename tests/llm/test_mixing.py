@@ -95,3 +95,10 @@ def test_texts_are_shuffled_once_to_meet_the_plan_and_once_to_sort(spark, test_d
 def test_a_schedule_must_cover_training_with_no_negative_weight(knots):
     with pytest.raises(ValueError):
         Schedule(knots)
+
+
+def test_a_mix_starts_no_python_workers(spark):
+    docs = spark.range(4).selectExpr("id AS doc_id", "'a b' AS text", "string(id % 2) AS source")
+    plan = mixing.plan_mix(docs, mixing.in_rotation([Schedule.ramp(1, 1)]))
+    assert values(plan, "taken") == [2] * 4
+    assert "Python" not in plan_of(plan) and "ExistingRDD" not in plan_of(plan)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 import struct
+import tracemalloc
 import zlib
 from hashlib import sha256
 from itertools import accumulate
@@ -55,6 +56,19 @@ def test_both_encoders_and_the_decoder_agree_with_the_library(name):
     assert codec.decode(ids).to_pylist() == [library.decode(each, False) for each in expected]
 
 
+def test_decoding_does_not_copy_the_texts_through_python():
+    codec = bpe.BytePairCodec.from_file(tokenizer_file(WORD_TOKENIZER))
+    ids = codec.encode(pa.array(["international understanding " * 1000] * 50))
+    codec.decode(ids[:1])
+    tracemalloc.start()
+    try:
+        decoded = codec.decode(ids)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < decoded.nbytes
+
+
 def test_rules_that_reach_across_words_get_whole_texts():
     config = json.loads(Path(tokenizer_file(BYTE_TOKENIZER)).read_text())
     config["pre_tokenizer"] |= {"use_regex": False, "add_prefix_space": True}

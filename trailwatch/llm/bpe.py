@@ -113,8 +113,12 @@ class BytePairCodec(Encoder):
             offsets = np.r_[0, np.cumsum(strings.is_valid())][offsets]
             strings = strings.drop_null()
         lists = pa.ListArray.from_arrays(offsets, strings)
-        joined = pc.binary_join(lists, b"" if self._decodes_bytes else b" ").to_pylist()
-        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
+        joined = pc.binary_join(lists, b"" if self._decodes_bytes else b" ")
+        try:
+            return joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            # Only ids that break off inside a character need their texts copied through Python.
+            return pa.array([text.as_py().decode(errors="replace") for text in joined], pa.string())
 
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         return pa.array([self._encode_text(text) for text in texts], IDS)

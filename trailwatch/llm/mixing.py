@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import cycle, pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +23,9 @@ from trailwatch.operators.joins import lookup
 from trailwatch.sources.scratch import materialize
 
 MAX_SOURCES = 100_000
-_SOURCE_SCHEMA = (
-    "name string, source_size long, target double, "
-    "phases array<struct<met double, time double, rate double, slope double>>"
+_PHASES = pa.list_(pa.struct(dict.fromkeys(("met", "time", "rate", "slope"), pa.float64())))
+_SOURCE = pa.struct(
+    {"name": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "phases": _PHASES}
 )
 
 Source = str | None
@@ -216,7 +217,8 @@ def _source_table(
         {source: max_passes * size for source, size in sizes.items()},
     )
     rows = [(source, sizes[source], targets[source], chosen[source].phases()) for source in sizes]
-    return sized.sparkSession.createDataFrame(rows, _SOURCE_SCHEMA)
+    # A list of rows would start a second set of Python workers, which stay on every executor.
+    return sized.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(rows, _SOURCE)))
 
 
 def _time_of(share: Column) -> Column:

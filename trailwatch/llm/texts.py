@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -21,6 +22,7 @@ from trailwatch.sources.scratch import shared_folder
 
 SLICE_BYTES = 4 << 20
 _CACHE_BYTES = 64 << 20
+_BLOCKS_PER_CACHE = 32
 _WORDS_AT_ONCE = 10_000
 # The last byte but one of each white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -57,7 +59,7 @@ def with_text_results(
     """Add or replace the columns of ``schema``, which ``compute`` makes from a slice of texts.
 
     Only the text goes to Python. ``compute`` is broadcast, so it must be of bounded size, and
-    what it caches lasts from one task of a worker to the next.
+    what it caches lasts from one task of a worker to the next. Its working memory does not.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(compute)
@@ -65,9 +67,15 @@ def with_text_results(
 
     @F.arrow_udf(fields)
     def text_results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A reused worker still holds the last job's model, which forms a cycle with its cache.
+        gc.collect()
+        # Arrow keeps freed pages until asked, also while a worker idles through stages of the JVM.
+        pool = pa.default_memory_pool()
         for batch in batches:
             for part in slices(batch):
+                pool.release_unused()
                 yield pa.StructArray.from_arrays(shared.value(batch[part]), fields.names)
+        pool.release_unused()
 
     results = text_results(whole_text())
     return docs.withColumns({name: results[name] for name in fields.names})
@@ -105,7 +113,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class WordCache:
     """Remembers what a function gives for each word, in Arrow arrays of bounded size.
 
-    When it is full it keeps its older half, where the frequent words are.
+    It grows and shrinks by small blocks, so it is never in memory twice and what it forgets is
+    freed at once. When it is full it keeps its older half, where the frequent words are.
     """
 
     def __init__(
@@ -113,25 +122,41 @@ class WordCache:
     ) -> None:
         self._compute = compute
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.large_string())
-        self._values = compute([])
+        self._no_values = compute([])
+        self._blocks: list[pa.RecordBatch] = []
 
     def look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The values of the different words, and for each word the index of its value."""
         coded = words.dictionary_encode()
-        matches = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
-        known = np.flatnonzero(matches >= 0)
+        known, recalled = self._recall(coded.dictionary)
         rows = np.full(len(coded.dictionary), -1)
-        rows[matches[known]] = known
+        rows[known] = np.arange(len(known))
         new = coded.dictionary.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(new))
-        computed = (
+        rows[rows < 0] = len(known) + np.arange(len(new))
+        parts = (
             self._compute(new[start : start + _WORDS_AT_ONCE].to_pylist())
             for start in range(0, len(new), _WORDS_AT_ONCE)
         )
-        values = pa.concat_arrays([self._values, *computed])
-        self._words, self._values = pa.concat_arrays([self._words, new]), values
-        while len(self._words) and self._words.nbytes + self._values.nbytes > self._max_bytes:
-            half = len(self._words) // 2
-            self._words, self._values = self._words[:half], self._values[:half]
-        return values.take(rows), coded.indices.to_numpy()
+        computed = pa.concat_arrays([self._no_values, *parts])
+        self._remember(pa.record_batch({"word": new, "value": computed}))
+        return pa.concat_arrays([*recalled, computed]).take(rows), coded.indices.to_numpy()
+
+    def _recall(self, words: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
+        """The indices of those words that are known, and their values in the same order."""
+        stored = pa.chunked_array([block["word"] for block in self._blocks], words.type)
+        matches = pc.index_in(stored, words).fill_null(-1).to_numpy()
+        values, start = [], 0
+        for block in self._blocks:
+            wanted = np.flatnonzero(matches[start : start + len(block)] >= 0)
+            values.append(block["value"].take(wanted))
+            start += len(block)
+        return matches[matches >= 0], values
+
+    def _remember(self, entries: pa.RecordBatch) -> None:
+        blocks = self._blocks
+        if blocks and blocks[-1].nbytes < self._max_bytes / _BLOCKS_PER_CACHE:
+            entries = pa.concat_batches([blocks.pop(), entries])
+        blocks.append(entries)
+        filled = np.cumsum([block.nbytes for block in blocks])
+        if filled[-1] > self._max_bytes:
+            del blocks[filled.searchsorted(self._max_bytes / 2, "right") :]
